@@ -1,0 +1,141 @@
+"""Hand the assets of a media catalog from one account to another."""
+
+from __future__ import annotations
+
+import argparse
+import logging
+import sys
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ownershift.arguments import DEFAULT_BATCH_SIZE, MATCH_ALL, Migration
+from ownershift.errors import MigrationError
+from ownershift.operators.reports import plan_stats
+from ownershift.plans.batches import BatchReview, migrate_batch, migrate_in_rounds, prepare_batch
+from ownershift.plans.catalog import load_catalog
+from ownershift.plans.file_moves import move_files, move_listed_files
+from ownershift.plans.migration import MigrationJob
+from ownershift.plans.rollback import roll_back
+from ownershift.session import build_session
+from ownershift.sources.workspace import Workspace
+
+
+def _migration(options: argparse.Namespace) -> Migration:
+    return Migration(options.src_user, options.dest_user, options.filter, options.batch)
+
+
+def _print_counts(rows: DataFrame, column: str) -> None:
+    for value, count in sorted(rows.groupBy(column).count().collect()):
+        print(f"{value}: {count}")
+
+
+def _print_review(review: BatchReview) -> None:
+    lines = {"num_assets": review.num_assets, **review.stats}
+    lines |= {name: getattr(review, name) for name in ("asset_review", "file_review", "move_script")}
+    for name, value in lines.items():
+        print(f"{name}: {value}")
+
+
+def _load(workspace: Workspace, options: argparse.Namespace) -> None:
+    """Check a catalog and store it in the workspace."""
+    _print_counts(load_catalog(workspace, options.data_dir), "problem")
+
+
+def _plan(workspace: Workspace, options: argparse.Namespace) -> None:
+    """Plan the next batch and write it out for review."""
+    _print_review(prepare_batch(MigrationJob(workspace, _migration(options))))
+
+
+def _apply(workspace: Workspace, options: argparse.Namespace) -> None:
+    """Apply the stored plan to the catalog."""
+    MigrationJob.from_saved(workspace).apply()
+    _status(workspace, options)
+
+
+def _move(workspace: Workspace, options: argparse.Namespace) -> None:
+    """Move the files of the applied rows, or those of another stored move list."""
+    if options.table:
+        outcomes = move_listed_files(workspace, options.table, options.media_dir)
+    else:
+        outcomes = move_files(workspace, options.media_dir)
+    _print_counts(outcomes, "status")
+
+
+def _migrate(workspace: Workspace, options: argparse.Namespace) -> None:
+    """Plan one batch, ask for confirmation, apply it and move its files."""
+
+    def confirm(review: BatchReview) -> bool:
+        _print_review(review)
+        if options.yes:
+            return True
+        print("Apply this plan? [y/N]", flush=True)
+        return sys.stdin.readline().strip().lower() in ("y", "yes")
+
+    outcomes = migrate_batch(workspace, _migration(options), options.media_dir, confirm)
+    if outcomes is None:
+        print("The plan stays pending.")
+    else:
+        _print_counts(outcomes, "status")
+
+
+def _drain(workspace: Workspace, options: argparse.Namespace) -> None:
+    """Plan and apply growing batches until nothing is left; no file is moved."""
+    migration = Migration(options.src_user, options.dest_user, options.filter)
+    migrate_in_rounds(workspace, migration).orderBy("round_no").show()
+
+
+def _rollback(workspace: Workspace, options: argparse.Namespace) -> None:
+    """Undo the applied batches; "move --table reverse_move" then takes the files back."""
+    _print_counts(roll_back(workspace), "outcome")
+
+
+def _status(workspace: Workspace, options: argparse.Namespace) -> None:
+    """Show how many rows are applied and pending, and how many moves are outstanding."""
+    for name, value in plan_stats(*workspace.latest().ledgers()).first().asDict().items():
+        print(f"{name}: {value}")
+
+
+def _batch_size(text: str) -> int | None:
+    return None if text == "all" else int(text)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="ownershift", description=__doc__)
+    parser.add_argument("workspace", help="folder that holds the catalog versions and ledgers")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(run: Callable) -> argparse.ArgumentParser:
+        added = commands.add_parser(run.__name__[1:], help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        return added
+
+    load, plan, _, move, migrate, drain, *_ = map(
+        command, (_load, _plan, _apply, _move, _migrate, _drain, _rollback, _status)
+    )
+    load.add_argument("data_dir", help="folder with the Parquet tables app_user, asset, asset_file")
+    for each in (plan, migrate, drain):
+        each.add_argument("--from", dest="src_user", required=True, help="email of the source")
+        each.add_argument("--to", dest="dest_user", required=True, help="email of the destination")
+        each.add_argument("--filter", default=MATCH_ALL, help="SQL condition on the asset table")
+    for each in (plan, migrate):
+        each.add_argument(
+            "--batch", type=_batch_size, default=DEFAULT_BATCH_SIZE, help='number of assets, or "all"'
+        )
+    for each in (move, migrate):
+        each.add_argument("--media-dir", required=True, help="the media root as executors see it")
+    migrate.add_argument("--yes", action="store_true", help="apply without asking")
+    move.add_argument("--table", help="a stored move list, such as reverse_move or bulk_move")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return the exit code."""
+    options = _parser().parse_args(argv)
+    logging.basicConfig(format="%(levelname)s: %(message)s")
+    try:
+        options.run(Workspace(spark or build_session(), options.workspace), options)
+    except MigrationError as error:
+        print(f"error: {error}", file=sys.stderr)
+        return 1
+    return 0

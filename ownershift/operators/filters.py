@@ -9,25 +9,33 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
-from contextlib import AbstractContextManager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ownershift.errors import InvalidFilter
 from ownershift.session import scoped_settings
 
+# Spark binds these into a condition at the moment it is applied, so they need not outlast that.
+_STANDARD_SQL = {
+    "spark.sql.ansi.enabled": "true",
+    "spark.sql.parser.escapedStringLiterals": "false",
+    "spark.sql.session.timeZone": "UTC",
+}
+
 _QUOTED_OR_COMMENT = re.compile(
-    r"""(?P<string>'(?:[^']|'')*')|"(?P<name>(?:[^"]|"")*)"|(?P<kept>`[^`]*`)|--[^\r\n]*|/\*.*?\*/""",
-    re.DOTALL,
+    r"""(?P<string> '(?:[^']|'')*' )
+      | "(?P<name> (?:[^"]|"")* )"
+      | (?P<spark_name> `[^`]*` )
+      | --[^\r\n]* | /\*.*?\*/""",
+    re.DOTALL | re.VERBOSE,
 )
-_STRING = re.compile(r"(`[^`]*`)|'(?:[^']|'')*'")
 _CALL = re.compile(r"(\w+|`)\s*\(")
 _SUBQUERY = re.compile(r"\(\s*(?:select|from|with|table|values)\b", re.IGNORECASE)
 
-# Words that may open a parenthesis in a queued filter. None has a side effect or fails on a row.
+# The words that may stand before a parenthesis in a queued filter.
 _SAFE_CALLS = frozenset(
     "and or not in like ilike between lower upper length trim coalesce date year month day".split()
 )
@@ -49,23 +57,11 @@ def _requote(text: str) -> str:
             return "`" + match["name"].replace('""', '"').replace("`", "``") + "`"
         if match["string"] is not None:
             return match["string"].replace("\\", "\\\\")
-        return match["kept"] or " "
+        return match["spark_name"] or " "
 
     return _QUOTED_OR_COMMENT.sub(respell, text)
 
 
-def _filter_rules(spark: SparkSession, strict: bool) -> AbstractContextManager[None]:
-    """Spark binds these settings into a condition when it is applied, so they can be restored."""
-    return scoped_settings(
-        spark,
-        {
-            "spark.sql.session.timeZone": "UTC",
-            "spark.sql.parser.escapedStringLiterals": "false",
-            "spark.sql.ansi.enabled": str(strict).lower(),
-        },
-    )
-
-
 def _where(asset: DataFrame, text: str) -> DataFrame:
     condition = _requote(text)
     try:
@@ -73,61 +69,66 @@ def _where(asset: DataFrame, text: str) -> DataFrame:
         asset.where(condition)
         return asset.where(f"({condition})")
     except PySparkException as error:
-        raise InvalidFilter(f"cannot use the filter {text!r}: {error}") from error
+        reason = str(error).strip().partition("\n")[0]
+        raise InvalidFilter(f"cannot use the filter {text!r}: {reason}") from error
 
 
 def filter_expression(asset: DataFrame, text: str) -> DataFrame:
     """The assets for which the filter is true. A broken filter fails here, before any job runs."""
     if text is None:
         raise InvalidFilter("a filter must be given; 1=1 matches every asset")
-    with _filter_rules(asset.sparkSession, strict=True):
+    with scoped_settings(asset.sparkSession, _STANDARD_SQL):
         return _where(asset.alias("asset"), text)
 
 
 def _is_plain_condition(text: str) -> bool:
-    code = _STRING.sub(lambda match: "``" if match[1] else "0 ", _requote(text))
+    code = _QUOTED_OR_COMMENT.sub(lambda match: "``" if match.lastgroup else " ", text)
     calls = {word.lower() for word in _CALL.findall(code)}
-    return calls <= _SAFE_CALLS and "/*" not in code and not _SUBQUERY.search(code)
+    return calls <= _SAFE_CALLS and not _SUBQUERY.search(code)
+
+
+def _trial_row(asset: DataFrame, values: dict[str, str]) -> DataFrame:
+    columns = (
+        f"{values.get(dtype, f'CAST(NULL AS {dtype})')} AS `{name}`" for name, dtype in asset.dtypes
+    )
+    return asset.sparkSession.range(1, numPartitions=1).selectExpr(*columns).alias("asset")
 
 
 def usable_filters(asset: DataFrame, texts: Iterable[str]) -> list[str]:
     """Those filters from a request queue that are well-formed and safe to run beside the others.
 
     Queued text comes from other people, so it may hold no subquery and call only a few harmless
-    functions. Each filter is also tried on one row, which exposes a malformed date or pattern.
+    functions. It may not treat a text column as a number or a time, which would fail on some rows.
+    Last, it is tried on one row, which exposes a malformed date or pattern.
     """
-    values = (
-        f"{_TRIAL_VALUES.get(dtype, f'CAST(NULL AS {dtype})')} AS `{name}`"
-        for name, dtype in asset.dtypes
-    )
-    trial_row = asset.sparkSession.range(1, numPartitions=1).selectExpr(*values).alias("asset")
+    trial_row = _trial_row(asset, _TRIAL_VALUES)
+    # Spark compares and matches binary values like text, but never converts them to other types.
+    opaque_row = _trial_row(asset, _TRIAL_VALUES | {"string": _TRIAL_VALUES["binary"]})
 
     def resolves(text: str) -> bool:
         try:
-            _where(trial_row, text)
+            _where(opaque_row, text)
         except InvalidFilter:
             return False
         return True
 
-    def run(candidates: Sequence[str]) -> list[str]:
+    def those_that_run(candidates: Sequence[str]) -> list[str]:
         try:
-            trial_row.selectExpr(*(_requote(text) for text in candidates)).collect()
+            trial_row.selectExpr(*map(_requote, candidates)).collect()
         except (PySparkException, Py4JJavaError):
             half = len(candidates) // 2
-            return run(candidates[:half]) + run(candidates[half:]) if half else []
+            halves = (candidates[:half], candidates[half:]) if half else ()
+            return [text for part in halves for text in those_that_run(part)]
         return list(candidates)
 
-    with _filter_rules(asset.sparkSession, strict=True):
-        return run([text for text in texts if _is_plain_condition(text) and resolves(text)])
+    with scoped_settings(asset.sparkSession, _STANDARD_SQL):
+        return those_that_run(list(filter(resolves, filter(_is_plain_condition, texts))))
 
 
 def filter_each_by_own(asset: DataFrame, texts: Sequence[str]) -> DataFrame:
-    """Keep each row for which its own ``asset_filter`` is among the usable ``texts`` and is true.
-
-    A value that cannot be converted counts as no match, so no filter can fail another's job.
-    """
+    """Keep each row whose own ``asset_filter`` is among the usable ``texts`` and is true for it."""
     matches = F.when(F.lit(False), False)
     for text in texts:
         matches = matches.when(F.col("asset_filter") == text, F.expr(_requote(text)))
-    with _filter_rules(asset.sparkSession, strict=False):
+    with scoped_settings(asset.sparkSession, _STANDARD_SQL):
         return asset.alias("asset").where(matches)

@@ -10,7 +10,10 @@ from ownershift.functions.paths import canonical, has_parent_segment, is_under
 from ownershift.operators.ledger import ledger_key
 from ownershift.schemas import THUMB
 
-DONE_STATUSES = ("noop", "moved", "already_moved")
+
+def is_done() -> Column:
+    """Whether a move's ``status`` means that the file is where the catalog expects it."""
+    return F.col("status").isin("noop", "moved", "already_moved")
 
 
 def stays_in_tree(path: Column) -> Column:

@@ -3,35 +3,38 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ownershift.operators.manifest import outstanding_moves
 from ownershift.operators.move_history import logged_progress
-from ownershift.operators.moves import DONE_STATUSES, record_progress, screen_moves
+from ownershift.operators.moves import is_done, record_progress, screen_moves
 from ownershift.schemas import LEDGER_TABLES
-from ownershift.sources.media_tree import judge_moves, perform_moves
+from ownershift.sources.media_tree import judge_moves, perform_moves, require_media_root
 from ownershift.sources.scratch import stage
 from ownershift.sources.workspace import Draft, Workspace
 
 log = logging.getLogger(__name__)
 
 
-def run_moves(draft: Draft, moves: DataFrame, media_dir: str) -> DataFrame:
-    """Carry out ``(kind, row_id, old_path, new_path)`` and store each status in ``move_outcome``.
+def run_moves(moves: DataFrame, media_dir: str, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Carry out ``(kind, row_id, old_path, new_path)`` while ``store`` writes each one's status.
 
     Every move is judged, and the verdicts are stored, before any file is touched. A task that is
     lost and run again therefore reports what the first attempt would have. No file is overwritten,
     and a failed move does not stop the others.
     """
+    require_media_root(moves.sparkSession, media_dir)
     verdicts = stage(judge_moves(screen_moves(moves), media_dir))
     to_do = verdicts.withColumn("status", F.nullif("status", F.lit("moved")))
     tally = Observation()
     outcomes = perform_moves(to_do, media_dir).observe(
-        tally, F.count("*").alias("all"), F.count_if(~_is_done()).alias("failed")
+        tally, F.count("*").alias("all"), F.count_if(~is_done()).alias("failed")
     )
-    stored = draft.replace("move_outcome", outcomes)
+    stored = store(outcomes)
     if not tally.get["all"]:
         log.warning("there were no files to move")
     elif tally.get["failed"]:
@@ -39,10 +42,6 @@ def run_moves(draft: Draft, moves: DataFrame, media_dir: str) -> DataFrame:
     return stored
 
 
-def _is_done():
-    return F.col("status").isin(*DONE_STATUSES)
-
-
 def _flag_moved_rows(draft: Draft, progress: DataFrame) -> list[DataFrame]:
     counted = [record_progress(ledger, progress) for ledger in draft.ledgers()]
     flagged = (ledger.drop("moves", "moves_done") for ledger in counted)
@@ -57,11 +56,19 @@ def move_files(workspace: Workspace, media_dir: str) -> DataFrame:
     has reached its place counts as done.
     """
     with workspace.change() as draft:
-        outcomes = run_moves(draft, outstanding_moves(*draft.ledgers()), media_dir)
-        _flag_moved_rows(draft, outcomes.withColumn("is_done", _is_done()))
+        moves = outstanding_moves(*draft.ledgers())
+        outcomes = run_moves(moves, media_dir, partial(draft.replace, "move_outcome"))
+        _flag_moved_rows(draft, outcomes.withColumn("is_done", is_done()))
     return outcomes
 
 
+def move_listed_files(workspace: Workspace, table: str, media_dir: str) -> DataFrame:
+    """Carry out a stored move list, such as that of a rollback or a bulk job; safe to repeat."""
+    with workspace.change() as draft:
+        moves = draft.read(table).select("kind", "row_id", "old_path", "new_path")
+        return run_moves(moves, media_dir, partial(draft.replace, "move_outcome"))
+
+
 def record_logged_moves(workspace: Workspace, move_log: DataFrame) -> list[DataFrame]:
     """Flag the rows whose moves another mover has logged as done.
 

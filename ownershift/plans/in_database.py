@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from contextlib import ExitStack
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -12,9 +13,11 @@ from ownershift.errors import ApplyRefused
 from ownershift.operators import ledger
 from ownershift.operators.accounts import resolve_users
 from ownershift.operators.apply import refusal_causes
-from ownershift.operators.manifest import move_manifest
+from ownershift.operators.manifest import move_manifest, outstanding_moves
+from ownershift.operators.moves import is_done, record_progress
 from ownershift.operators.planning import plan_asset_files, plan_assets
 from ownershift.operators.selection import join_children, select_assets
+from ownershift.plans.file_moves import run_moves
 from ownershift.schemas import ASSET_PATHS, LEDGER_TABLES, SCHEMAS, THUMB, WORK_TABLES, PathKind
 from ownershift.sources.database import Database, quote
 from ownershift.sources.scratch import stage
@@ -52,13 +55,12 @@ class DatabaseMigration:
             "file_ledger": ledger.absent_from(files, plan_asset_files(children, handover)),
             "migration_state": ledger.state_row(database.spark, migration),
         }
-        with ExitStack() as uploads:
-            inserts = [uploads.enter_context(database.upload(*item)) for item in additions.items()]
-            with database.transaction() as execute:
-                for name in (*stale, "migration_state"):
-                    execute(f"DELETE FROM {database.table(name)}")
-                for insert in inserts:
-                    execute(insert)
+        with self._uploaded(additions) as sent, database.transaction() as execute:
+            for name in (*stale, "migration_state"):
+                execute(f"DELETE FROM {database.table(name)}")
+            for name, rows in additions.items():
+                columns = ", ".join(map(quote, rows.columns))
+                execute(f"INSERT INTO {database.table(name)} ({columns}) {sent[name]}")
 
     def apply(self) -> None:
         """Update the pending rows' assets and files and flag the ledgers, or raise ``ApplyRefused``."""
@@ -84,6 +86,26 @@ class DatabaseMigration:
         """The file moves of all ledger rows that are not flagged as moved."""
         return move_manifest(*map(self.database.read, LEDGER_TABLES))
 
+    def move_files(self, media_dir: str) -> DataFrame:
+        """Move the files of applied rows, flag the rows that are done, and return each status."""
+        ledgers = {name: stage(ledger.filter_unmoved(self.database.read(name))) for name in LEDGER_TABLES}
+        outcomes = run_moves(outstanding_moves(*ledgers.values()), media_dir, stage)
+        progress = outcomes.withColumn("is_done", is_done())
+        finished = {
+            name: record_progress(rows, progress).where("is_file_moved").select(ledger.ledger_key(rows))
+            for name, rows in ledgers.items()
+        }
+        with self._uploaded(finished) as sent, self.database.transaction() as execute:
+            for name, keys in finished.items():
+                flagged = f'UPDATE {self.database.table(name)} SET "is_file_moved" = TRUE'
+                execute(f"{flagged} WHERE {quote(keys.columns[0])} IN ({sent[name]})")
+        return outcomes
+
+    @contextmanager
+    def _uploaded(self, tables: dict[str, DataFrame]) -> Iterator[dict[str, str]]:
+        with ExitStack() as uploads:
+            yield {name: uploads.enter_context(self.database.upload(tables[name])) for name in tables}
+
     def _stale_ledgers(self) -> tuple[str, ...]:
         """The ledgers to empty: both if they belong to another migration, else none."""
         saved = ledger.saved_migration(self.database.read("migration_state"))

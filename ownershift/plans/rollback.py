@@ -17,8 +17,8 @@ def roll_back(workspace: Workspace) -> DataFrame:
     """Give applied rows their old values back, sparing those that have changed since.
 
     One commit holds both catalog tables, the ledgers without the restored rows, and the way back
-    for their files: the table ``reverse_move``, which ``file_moves.run_moves`` can carry out, and
-    the export ``move_script``. Returns each applied row's outcome with its present owner and path.
+    for their files: the table ``reverse_move``, which ``move_listed_files`` can carry out, and the
+    export ``move_script``. Returns each applied row's outcome with its present owner and path.
     """
     with workspace.change() as draft:
         asset_ledger, file_ledger = draft.ledgers()

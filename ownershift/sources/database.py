@@ -87,19 +87,18 @@ class Database:
             execute(f"CREATE TABLE {self.table(name)} ({columns}, PRIMARY KEY ({quote(schema.names[0])}))")
 
     @contextmanager
-    def upload(self, name: str, rows: DataFrame) -> Iterator[str]:
-        """Send rows for a work table ahead, and yield the statement that inserts them.
+    def upload(self, rows: DataFrame) -> Iterator[str]:
+        """Send rows ahead of a transaction, and yield a query that gives them.
 
         Executors cannot share a transaction, so they fill a table made for this call alone. The
-        statement drops the copies that a retried task may have left there.
+        query drops the copies that a retried task may have left there.
         """
-        carrier, schema = f"upload_{uuid.uuid4().hex}", SCHEMAS[name]
-        names = ", ".join(map(quote, schema.names))
-        values = ", ".join(f"CAST({quote(column.name)} AS {self._type(column)})" for column in schema)
+        carrier = f"upload_{uuid.uuid4().hex}"
+        values = (f"CAST({quote(column.name)} AS {self._type(column)})" for column in rows.schema)
         self.append(carrier, rows.limit(0))
         try:
             self.append(carrier, rows)
-            yield f"INSERT INTO {self.table(name)} ({names}) SELECT DISTINCT {values} FROM {quote(carrier)}"
+            yield f"SELECT DISTINCT {', '.join(values)} FROM {quote(carrier)}"
         finally:
             with self.transaction() as execute:
                 execute(f"DROP TABLE {quote(carrier)}")

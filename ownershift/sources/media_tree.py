@@ -20,6 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ownershift.errors import InvalidArgument
 from ownershift.functions.paths import MEDIA_ROOT, account_path
 from ownershift.schemas import MEDIA_FILE
 
@@ -95,6 +96,17 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(min(shuffle_partitions, 4 * spark.sparkContext.defaultParallelism), *keys)
 
 
+def require_media_root(spark: SparkSession, media_dir: str) -> None:
+    """Fail unless an executor finds the folder; otherwise every file would count as missing."""
+
+    def look(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, base = FileSystem.from_uri(media_dir)
+        yield pa.record_batch({"found": [storage.get_file_info(base).type == FileType.Directory]})
+
+    if not spark.range(1, numPartitions=1).mapInArrow(look, "found boolean").collect()[0].found:
+        raise InvalidArgument(f"the executors find no media root at {media_dir}")
+
+
 def _set_statuses(
     step: Callable[[MediaTree, str, str], str], media_dir: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
