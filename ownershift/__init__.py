@@ -10,28 +10,30 @@ from ownershift.errors import (
     MigrationError,
     UnknownAccount,
 )
-from ownershift.plans.batches import BatchReview, migrate_batch, migrate_in_rounds, prepare_batch
+from ownershift.plans.batches import BatchReview, migrate_batch, migrate_in_rounds, review_plan
 from ownershift.plans.catalog import load_catalog
 from ownershift.plans.file_moves import move_files
 from ownershift.plans.in_database import DatabaseMigration
 from ownershift.plans.migration import MigrationJob, migrate
 from ownershift.plans.rollback import roll_back
 from ownershift.session import build_session
-from ownershift.sources.database import Database
+from ownershift.sources.jdbc import JdbcDatabase
+from ownershift.sources.sqlite import SqliteDatabase
 from ownershift.sources.workspace import Workspace
 
 __all__ = [
     "ApplyRefused",
     "BatchReview",
     "ConcurrentWrite",
-    "Database",
     "DatabaseMigration",
     "InvalidArgument",
     "InvalidFilter",
     "InvalidTable",
+    "JdbcDatabase",
     "Migration",
     "MigrationError",
     "MigrationJob",
+    "SqliteDatabase",
     "UnknownAccount",
     "Workspace",
     "build_session",
@@ -40,6 +42,6 @@ __all__ = [
     "migrate_batch",
     "migrate_in_rounds",
     "move_files",
-    "prepare_batch",
+    "review_plan",
     "roll_back",
 ]

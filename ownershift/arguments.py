@@ -16,7 +16,7 @@ class Migration:
     """Hand the assets of ``src_user`` that match ``asset_filter`` to ``dest_user``.
 
     Accounts are named by their exact email. The filter is a SQL condition on the asset table. Each
-    plan takes the ``batch_size`` matching assets with the smallest ids, or all of them for ``None``.
+    plan takes the ``batch_size`` matching assets with the smallest ids; ``None`` takes them all.
     """
 
     src_user: str

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import itertools
 import sys
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from functools import reduce
 
@@ -17,13 +18,15 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ownershift.distributed.sizes import hot_key_rows
 from ownershift.distributed.skew import lookup
-from ownershift.sources.scratch import stage, stage_and_measure
+from ownershift.sources.scratch import Pile, stage, store_and_measure
 
 # Tasks receive this module's functions with the job, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _EDGES_PER_CHUNK = 500_000
+_HOPS_BEFORE_SHORTCUT = 8
 
 
 def _collapse(edges: pa.Table) -> pa.RecordBatch:
@@ -59,6 +62,8 @@ def _collapse_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each node of the text-valued edges ``(a, b)``: ``(node, component)``.
 
+    The label is one of the component's own nodes.
+
     Each pass ranks the nodes by a new hash and collapses every bounded chunk of edges into stars.
     A node that falls into several stars ties their roots together, and those ties are the next,
     smaller graph. It shrinks by a constant factor on average, so even a long chain takes only
@@ -69,7 +74,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         a_rank, b_rank, root_rank = (F.xxhash64(F.lit(seed), end) for end in ("a", "b", "root"))
         ranked = edges.distinct().withColumns({"a_rank": a_rank, "b_rank": b_rank})
         stars = stage(ranked.mapInArrow(_collapse_chunks, "node string, root string"))
-        parents, measured = stage_and_measure(
+        parents, measured = store_and_measure(
             stars.groupBy("node").agg(
                 F.min_by("root", root_rank).alias("component"),
                 (F.min("root") != F.max("root")).alias("is_tie"),
@@ -90,27 +95,73 @@ def _inherit_labels(coarse: DataFrame, fine: DataFrame) -> DataFrame:
 
 
 def hops_from(members: DataFrame) -> DataFrame:
-    """Breadth-first distances over ``(node, link, is_start)``; sharing a link is one hop.
+    """Breadth-first distances over stored rows ``(node, link, is_start)``; a shared link is a hop.
 
     Returns ``(node, hops)`` for each reachable node that is not a start. The walk goes from nodes
-    to links to nodes, so a link with many members never turns into pairs, and each pass keeps only
-    the rows that are still unreached.
+    to links to nodes, so a link with many members never turns into pairs. Each pass takes one hop
+    and keeps only the frontier, whose ``hops`` are set, and the rows that are still unreached.
     """
-    frontier, unreached = members.where("is_start"), members.where(~F.col("is_start"))
-    found = []
+    rows = members.select("node", "link", F.when(F.col("is_start"), 0).alias("hops"))
+    found = Pile(rows.select("node", "hops").limit(0))
+    next_shortcut = _HOPS_BEFORE_SHORTCUT
     for hops in itertools.count(1):
-        unreached = unreached.select("node", "link")
-        touched = lookup(unreached, frontier.select("link").distinct(), "link", "left_semi")
-        reached = touched.select("node", F.lit(hops).alias("hops")).distinct()
-        marked, measured = stage_and_measure(
-            lookup(unreached, reached, "node"), rows=F.count("*"), reached=F.count("hops")
+        rows, measured = store_and_measure(
+            _take_one_hop(rows, hops), rows=F.count("*"), reached=F.count("hops")
         )
-        frontier = marked.where(F.col("hops").isNotNull())
-        unreached = marked.where(F.col("hops").isNull())
-        found.append(frontier.select("node", "hops"))
+        found.add(rows.select("node", "hops").dropna())
         if measured["reached"] in (0, measured["rows"]):
             break
-    return reduce(DataFrame.union, found).distinct()
+        if hops == next_shortcut:
+            finished, rows = _finish_small_components(rows)
+            found.add(finished)
+            next_shortcut *= 2
+    return found.rows.distinct()
+
+
+def _take_one_hop(rows: DataFrame, hops: int) -> DataFrame:
+    frontier_links = rows.where(F.isnotnull("hops")).select("link").distinct()
+    unreached = rows.where(F.isnull("hops")).select("node", "link")
+    touched = lookup(unreached, frontier_links, "link", "left_semi")
+    return lookup(unreached, touched.select("node", F.lit(hops).alias("hops")).distinct(), "node")
+
+
+def _finish_small_components(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Walk each component of bounded size to its end in one task, so that a chain costs one pass.
+
+    Returns the distances found, and the rows of the larger components that still have a frontier.
+    """
+    edges = rows.select(F.concat(F.lit("node "), "node"), F.concat(F.lit("link "), "link"))
+    components = connected_components(edges.toDF("a", "b")).toDF("end", "component")
+    by_link = rows.withColumn("end", F.concat(F.lit("link "), "link"))
+    labelled = stage(lookup(by_link, components, "end").drop("end"))
+    fits_one_task = F.count("*") <= hot_key_rows(rows.sparkSession)
+    active = (
+        labelled.groupBy("component")
+        .agg(fits_one_task.alias("fits"), F.count("hops").alias("frontier"))
+        .where(F.col("frontier") > 0)
+    )
+    walking = stage(lookup(labelled, active, "component", "inner"))
+    small = walking.where("fits").groupBy("component")
+    finished = stage(small.applyInArrow(_walk_component, "node string, hops int"))
+    return finished, walking.where("NOT fits").select(rows.columns)
+
+
+def _walk_component(rows: pa.Table) -> pa.Table:
+    links_of, nodes_of, distance = defaultdict(list), defaultdict(list), {}
+    for row in rows.to_pylist():
+        links_of[row["node"]].append(row["link"])
+        nodes_of[row["link"]].append(row["node"])
+        if row["hops"] is not None:
+            distance[row["node"]] = row["hops"]
+    waiting = deque(distance)
+    while waiting:
+        node = waiting.popleft()
+        for link in links_of[node]:
+            for other in nodes_of.pop(link, ()):
+                if other not in distance:
+                    distance[other] = distance[node] + 1
+                    waiting.append(other)
+    return pa.table({"node": list(distance), "hops": pa.array(distance.values(), pa.int32())})
 
 
 def follow_chains(edges: DataFrame) -> DataFrame:
@@ -126,12 +177,10 @@ def follow_chains(edges: DataFrame) -> DataFrame:
     Each pass doubles the stride of the pointers. A node is ``fed`` while some pointer of full
     stride lands on it; once a pass leaves as many nodes fed as before, only rings are left.
     """
-    walks = edges.select(
-        "node", "target", F.lit(1).alias("hops"), F.lit(0).alias("height"), F.lit(False).alias("ended")
-    )
+    walks = edges.withColumns({"hops": F.lit(1), "height": F.lit(0), "ended": F.lit(False)})
     fed_before = None
     while True:
-        walks, measured = stage_and_measure(_double_stride(walks), fed=F.count_if("fed"))
+        walks, measured = store_and_measure(_double_stride(walks), fed=F.count_if("fed"))
         if measured["fed"] in (0, fed_before):
             break
         fed_before = measured["fed"]

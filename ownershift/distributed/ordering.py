@@ -10,23 +10,24 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ownershift.distributed.skew import hot_keys, input_bytes
+from ownershift.distributed import sizes
+from ownershift.distributed.skew import hot_keys
 from ownershift.sources.scratch import stage
 from ownershift.sources.tables import small_table
 
-TOP_K_ROWS = "spark.ownershift.topKRows"
-_DEFAULT_TOP_K_ROWS = 100_000
 _BYTES_PER_SCAN_TASK = 128 * 2**20
 
 
+def _scan_tasks(rows: DataFrame) -> int:
+    return max(1, math.ceil(sizes.input_bytes(rows) / _BYTES_PER_SCAN_TASK))
+
+
 def _top_k_fits_one_task(rows: DataFrame, count: int) -> bool:
     """A built-in top-k sends ``count`` rows from every scan task to the task that merges them."""
-    scan_tasks = max(1, math.ceil(input_bytes(rows) / _BYTES_PER_SCAN_TASK))
-    limit = int(rows.sparkSession.conf.get(TOP_K_ROWS, str(_DEFAULT_TOP_K_ROWS)))
-    return count * scan_tasks <= limit
+    return count * _scan_tasks(rows) <= sizes.hot_key_rows(rows.sparkSession)
 
 
 def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -34,43 +35,59 @@ def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
 
 
-def _up_to_current_row(by: Sequence[str], order: Sequence[str]):
-    return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+def _rows_up_to(by: Sequence[str], order: Sequence[str], last: int = 0) -> WindowSpec:
+    return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
 
 
 def running_total(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], weight: Column, name: str
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    weight: Column,
+    name: str,
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the sum of ``weight`` over each row and those before it in its group (keys not null)."""
-    if not hot_keys(rows, by):
-        return rows.withColumn(name, F.sum(weight).over(_up_to_current_row(by, order)))
+    """Add the sum of ``weight`` over each row and those before it in its group (keys not null).
+
+    ``like`` is a stored table with the same hot groups, for ``rows`` that are costly to compute.
+    """
+    if not hot_keys(rows if like is None else like, by):
+        return rows.withColumn(name, F.sum(weight).over(_rows_up_to(by, order)))
     # Slice borders differ from run to run, so they are stored before being used twice.
     sliced = stage(_sliced(rows, [*by, *order]))
     piece = [*by, "_slice"]
     totals = sliced.groupBy(*piece).agg(F.sum(weight).alias("_total"))
-    before = F.sum("_total").over(_up_to_current_row(by, ["_slice"])) - F.col("_total")
-    total = F.col("_before") + F.sum(weight).over(_up_to_current_row(piece, order))
+    before = F.sum("_total").over(_rows_up_to(by, ["_slice"])) - F.col("_total")
+    total = F.col("_before") + F.sum(weight).over(_rows_up_to(piece, order))
     offsets = totals.select(*piece, before.alias("_before"))
     return sliced.join(offsets, piece).select(*rows.columns, total.alias(name))
 
 
-def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+def number_rows(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], like: DataFrame | None = None
+) -> DataFrame:
     """Add ``position``, which counts from 1 within each group."""
-    return running_total(rows, by, order, F.lit(1), "position")
+    return running_total(rows, by, order, F.lit(1), "position", like)
+
+
+def _top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
+    """Spark trims each group to the limit in every task before the shuffle."""
+    position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
 def first_per_group(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], count: int
 ) -> DataFrame:
-    """The first ``count`` rows of each group, with their ``position``."""
-    trimmed_up_to = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if count <= trimmed_up_to and _top_k_fits_one_task(rows, count):
-        # Spark trims each group to the limit before the shuffle.
-        position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-        numbered = rows.withColumn("position", position)
-    else:
-        numbered = number_rows(rows, by, order)
-    return numbered.where(F.col("position") <= count)
+    """The first ``count`` rows of each group of a scanned table, with their ``position``."""
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        return number_rows(rows, by, order).where(F.col("position") <= count)
+    if not _top_k_fits_one_task(rows, count):
+        # Merged in two levels, each of which hears from the square root of the scan's tasks.
+        lane = F.spark_partition_id() % (math.isqrt(_scan_tasks(rows)) + 1)
+        in_lanes = _top_rows(rows.withColumn("_lane", lane), [*by, "_lane"], order, count)
+        rows = in_lanes.drop("_lane", "position")
+    return _top_rows(rows, by, order, count)
 
 
 def smallest(rows: DataFrame, key: str, count: int) -> DataFrame:
@@ -94,17 +111,16 @@ def smallest(rows: DataFrame, key: str, count: int) -> DataFrame:
 def carry_forward(rows: DataFrame, order: Sequence[str], value: Column, name: str) -> DataFrame:
     """Add the last non-null ``value`` among all earlier rows, in one order over the whole table."""
     sliced = stage(_sliced(rows, order)).withColumn("_value", value)
-    closing = (
-        sliced.where(F.col("_value").isNotNull())
-        .groupBy("_slice")
-        .agg(F.max_by("_value", F.struct(*order)).alias("_carried"))
-    )
-    closing_values = {row["_slice"]: row.asDict(True)["_carried"] for row in closing.collect()}
+    last_in_slice = F.max_by("_value", F.when(F.isnotnull("_value"), F.struct(*order)))
+    closing = sliced.groupBy("_slice").agg(last_in_slice.alias("_carried"))
+
     opening, carried = [], None
-    for number in range(sliced.agg(F.max("_slice")).first()[0] or 0):
-        carried = closing_values.get(number, carried)
-        opening.append({"_slice": number + 1, "_carried": carried})
-    earlier = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    last_value = F.coalesce(F.last("_value", ignorenulls=True).over(earlier), "_carried")
-    opening_table = F.broadcast(small_table(rows.sparkSession, opening, closing.schema))
-    return sliced.join(opening_table, "_slice", "left").select(*rows.columns, last_value.alias(name))
+    for summary in sorted(closing.toArrow().to_pylist(), key=lambda row: row["_slice"]):
+        opening.append(summary | {"_carried": carried})
+        if summary["_carried"] is not None:
+            carried = summary["_carried"]
+    one_per_slice = F.broadcast(small_table(rows.sparkSession, opening, closing.schema))
+
+    earlier = F.last("_value", ignorenulls=True).over(_rows_up_to(["_slice"], order, last=-1))
+    filled = sliced.join(one_per_slice, "_slice")
+    return filled.select(*rows.columns, F.coalesce(earlier, "_carried").alias(name))

@@ -11,54 +11,33 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ownershift.distributed import sizes
 from ownershift.sources.tables import small_table
 
-HOT_KEY_ROWS = "spark.ownershift.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 50_000
-_STORED_BYTES_PER_ROW = 300
 _PROBE_HITS_PER_HOT_KEY = 100
 _HOT_KEY_SCHEMA = StructType().add("_key_hash", "long").add("_parts", "long")
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The stored size of everything that ``rows`` reads. This runs no job."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
-
-
-def _will_be_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's own size check lets it broadcast the table, so that nothing is shuffled."""
-    plan = table._jdf.queryExecution().optimizedPlan()
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(plan.stats().sizeInBytes()) <= limit
-
-
-def _hot_key_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-
-
-def _too_small_to_skew(rows: DataFrame) -> bool:
-    return input_bytes(rows) < _hot_key_rows(rows) * _STORED_BYTES_PER_ROW
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Map the hash of each hot key to the number of parts that it should be split into.
 
     A key is hot if it has more than ``spark.ownershift.hotKeyRows`` rows and more than an even
     share of one shuffle partition. So there are fewer hot keys than partitions, at any data size.
     """
-    if _too_small_to_skew(rows):
+    if sizes.is_small(rows):
         return {}
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fraction = min(1.0, _PROBE_HITS_PER_HOT_KEY / _hot_key_rows(rows))
+    partitions = sizes.shuffle_partitions(rows.sparkSession)
+    hot_rows = sizes.hot_key_rows(rows.sparkSession)
+    fraction = min(1.0, _PROBE_HITS_PER_HOT_KEY / hot_rows)
     probe = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(fraction, seed=0)
+    # The rollup adds the total under the key None.
     counts = probe.rollup("key_hash").agg(F.count("*").alias("hits"))
     hits = dict(counts.orderBy(F.desc("hits")).limit(partitions + 1).collect())
-    fair_share = max(hits.pop(None, 0) / partitions, _hot_key_rows(rows) * fraction)
+    fair_share = max(hits.pop(None, 0) / partitions, hot_rows * fraction)
     return {key: math.ceil(2 * n / fair_share) for key, n in hits.items() if n > fair_share}
 
 
@@ -75,7 +54,7 @@ def _salt(
     hot_table = F.broadcast(small_table(split.sparkSession, entries, _HOT_KEY_SCHEMA))
     parts = F.coalesce("_parts", F.lit(1))
 
-    def with_salt(side: DataFrame, value) -> DataFrame:
+    def with_salt(side: DataFrame, value: Column) -> DataFrame:
         marked = side.withColumn("_key_hash", F.xxhash64(*on)).join(hot_table, "_key_hash", "left")
         return marked.select(*side.columns, value.alias(salt))
 
@@ -99,12 +78,13 @@ def lookup(
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``, and the key columns have the
     same names and types on both sides. ``spread_by`` names columns that tell the rows of one key
-    apart (all of them by default). ``like`` is a frame with the same hot keys that is cheaper to
-    scan than ``rows``.
+    apart (all of them by default). Finding the hot keys scans the key columns once more; where
+    ``rows`` are costly to compute, ``like`` gives a stored table with the same hot keys.
     """
     on = [on] if isinstance(on, str) else list(on)
     probed = rows if like is None else like
-    hot = {} if _too_small_to_skew(probed) or _will_be_broadcast(table) else hot_keys(probed, on)
+    can_skew = not sizes.is_small(probed) and not sizes.will_be_broadcast(table)
+    hot = hot_keys(probed, on) if can_skew else {}
     if not hot:
         return rows.join(table, on, how)
     rows, table = _salt(rows, table, on, hot, spread_by or rows.columns, "_salt")

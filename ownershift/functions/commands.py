@@ -10,7 +10,9 @@ from ownershift.functions.paths import dirname
 
 def shell_quote(text: Column) -> Column:
     """The text in double quotes, with every character that a shell would expand escaped."""
-    escaped = F.regexp_replace(text, r'["$`\\]', r"\\$0")
+    # Few paths need it, and four plain searches cost far less than the pattern.
+    is_special = text.contains('"') | text.contains("$") | text.contains("`") | text.contains("\\")
+    escaped = F.when(is_special, F.regexp_replace(text, r'["$`\\]', r"\\$0")).otherwise(text)
     return F.concat(F.lit('"'), escaped, F.lit('"'))
 
 

@@ -22,14 +22,15 @@ def storage_label() -> Column:
 
 @dataclass(frozen=True, eq=False)
 class Owner:
-    """An account as expressions: literals for one migration, columns for many at once."""
+    """An account: plain values for one migration, or columns for many at once."""
 
-    id: Column
-    label: Column
+    id: str | Column
+    label: str | Column
 
     def folder(self, tree: str) -> Column:
         """The account's folder in a tree. The library goes by label, the other trees by id."""
-        return F.concat(F.lit(f"{MEDIA_ROOT}/{tree}/"), self.label if tree == LIBRARY else self.id)
+        name = self.label if tree == LIBRARY else self.id
+        return F.concat(F.lit(f"{MEDIA_ROOT}/{tree}/"), F.lit(name))
 
 
 @dataclass(frozen=True, eq=False)
@@ -42,7 +43,7 @@ class Handover:
 
     @classmethod
     def per_row(cls) -> Handover:
-        """The handover named by each row's ``src_id``, ``src_label``, ``dest_id``, ``dest_label``."""
+        """The handover in each row's ``src_id``, ``src_label``, ``dest_id`` and ``dest_label``."""
         return cls(
             Owner(F.col("src_id"), F.col("src_label")), Owner(F.col("dest_id"), F.col("dest_label"))
         )

@@ -22,10 +22,15 @@ def is_under(path: Column, folder: str = MEDIA_ROOT) -> Column:
     return path.startswith(f"{folder}/")
 
 
+def _without_last_bytes(text: Column, count: Column | int) -> Column:
+    """Cutting by bytes spares Spark from decoding the text to count its characters."""
+    return F.substr(text.cast("binary"), F.lit(1), F.octet_length(text) - count).cast("string")
+
+
 def before_last_slash(path: Column) -> Column:
     """The text before the last slash, or empty text if there is none."""
     last_segment = F.substring_index(path, "/", -1)
-    return F.left(path, F.length(path) - F.length(last_segment) - 1)
+    return _without_last_bytes(path, F.octet_length(last_segment) + 1)
 
 
 def dirname(path: Column) -> Column:
@@ -34,8 +39,7 @@ def dirname(path: Column) -> Column:
     It never ends in a slash, so both ``/a`` and ``a`` give empty text. One closing slash counts as
     part of the last segment: ``/a/b/`` gives ``/a``.
     """
-    without_last_character = F.left(path, F.length(path) - 1)
-    return F.rtrim(before_last_slash(without_last_character), F.lit("/"))
+    return F.rtrim(before_last_slash(_without_last_bytes(path, 1)), F.lit("/"))
 
 
 def canonical(path: Column) -> Column:

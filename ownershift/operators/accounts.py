@@ -18,9 +18,9 @@ def accounts_by_email(app_user: DataFrame) -> DataFrame:
 
 
 def find_accounts(app_user: DataFrame, *emails: str) -> dict[str, Owner]:
-    """The accounts with exactly these emails, as literals that filters can push down to a scan."""
+    """The accounts with exactly these emails, as values that a filter can push down to a scan."""
     found = accounts_by_email(app_user.where(F.col("email").isin(*emails))).collect()
-    return {row.email: Owner(F.lit(row.id), F.lit(row.label)) for row in found}
+    return {row.email: Owner(row.id, row.label) for row in found}
 
 
 def resolve_users(

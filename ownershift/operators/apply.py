@@ -1,22 +1,30 @@
-"""Merge planned rows into the catalog, and find what stands in the way."""
+"""Merge planned rows into the catalog, and compare rows with what the catalog holds now."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ownershift.distributed.skew import join_many, lookup
+from ownershift.distributed.bloom import narrow, sift
+from ownershift.distributed.sizes import will_be_broadcast
 from ownershift.functions.folders import Owner
 from ownershift.operators.ledger import filter_pending
-from ownershift.operators.selection import filter_owner
 from ownershift.schemas import ASSET_PATHS
 
 
 def update_by_id(table: DataFrame, changes: DataFrame) -> DataFrame:
-    """Set the columns of ``changes`` in the rows with the same ``id``; a null is set like any value.
+    """Set the columns of ``changes`` in the rows with the same ``id``, nulls included.
 
-    Other rows and columns stay, and a change without a row does nothing.
+    Other rows and columns stay, and a change without a row does nothing. Where the changes are too
+    many to broadcast, rows that they cannot concern are led past the join's shuffle.
     """
+    if will_be_broadcast(changes):
+        return _updated(table, changes)
+    concerned, others = sift(table, changes.select("id"))
+    return _updated(concerned, changes).union(others)
+
+
+def _updated(table: DataFrame, changes: DataFrame) -> DataFrame:
     names = [name for name in changes.columns if name != "id"]
     joined = table.join(changes.select("id", F.struct(*names).alias("_change")), "id", "left")
     change = F.col("_change")
@@ -25,16 +33,14 @@ def update_by_id(table: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def with_current(rows: DataFrame, key: str, table: DataFrame, *columns: str) -> DataFrame:
-    """Add ``current``: the ``columns`` of the catalog row whose id is ``key``, null if it is gone.
-
-    The catalog is first narrowed to those ids, so a small ledger never makes it shuffle.
-    """
+    """Add ``current``: the ``columns`` of the catalog row whose id is ``key``, or null if gone."""
     current = table.select(F.col("id").alias(key), F.struct(*columns).alias("current"))
-    return rows.join(current.join(rows.select(key), key, "left_semi"), key, "left")
+    return rows.join(narrow(current, rows.select(key)), key, "left")
 
 
-def asset_changes(ledger_rows: DataFrame, owner_id: Column) -> DataFrame:
-    """What asset ledger rows write into ``asset``: the given owner and their three new paths."""
+def asset_changes(ledger_rows: DataFrame, owner: Owner | None = None) -> DataFrame:
+    """What asset ledger rows write into ``asset``: their new paths, and their own or this owner."""
+    owner_id = F.col("new_owner_id") if owner is None else F.lit(owner.id)
     paths = (F.col(kind.new).alias(kind.column) for kind in ASSET_PATHS)
     return ledger_rows.select(F.col("asset_id").alias("id"), owner_id.alias("ownerId"), *paths)
 
@@ -45,8 +51,11 @@ def file_changes(ledger_rows: DataFrame) -> DataFrame:
 
 
 def apply_assets(asset: DataFrame, asset_ledger: DataFrame, dest: Owner) -> DataFrame:
-    """The asset table with the pending rows applied. Edits made since the plan are overwritten."""
-    return update_by_id(asset, asset_changes(filter_pending(asset_ledger), dest.id))
+    """The asset table with the pending rows applied. Edits made since the plan are overwritten.
+
+    The new owner is the destination as it is now; the ledger's copy of its id is not used.
+    """
+    return update_by_id(asset, asset_changes(filter_pending(asset_ledger), dest))
 
 
 def apply_asset_files(asset_file: DataFrame, file_ledger: DataFrame) -> DataFrame:
@@ -54,99 +63,19 @@ def apply_asset_files(asset_file: DataFrame, file_ledger: DataFrame) -> DataFram
     return update_by_id(asset_file, file_changes(filter_pending(file_ledger)))
 
 
-def checksum_holders(asset: DataFrame, *keys: Column | str) -> DataFrame:
-    """Per ``keys`` and checksum, just enough about its assets for ``is_held_by_another``."""
-    holders = asset.groupBy(*keys, "checksum")
-    return holders.agg(F.min("id").alias("first_holder"), F.max("id").alias("last_holder"))
-
-
-def is_held_by_another(asset_id: Column) -> Column:
-    """After a join with ``checksum_holders``: true if some other asset has the content."""
-    return (F.col("first_holder") != asset_id) | (F.col("last_holder") != asset_id)
-
-
-def refusal_causes(
-    asset: DataFrame,
-    asset_file: DataFrame,
-    asset_ledger: DataFrame,
-    file_ledger: DataFrame,
-    dest: Owner,
-) -> DataFrame:
-    """``(table_name, row_id, cause)`` for each pending row that forbids the apply.
-
-    ``duplicate``: the destination owns another asset with the same checksum. ``null_path``: the row
-    would put null into a required path. A row whose catalog row is gone forbids nothing.
-    """
-    changes = asset_changes(filter_pending(asset_ledger), dest.id)
-    pending = asset.select("id", "checksum").join(changes, "id")
-    held = checksum_holders(filter_owner(asset, dest))
-    causes = F.array(
-        F.when(is_held_by_another(F.col("id")), "duplicate"),
-        F.when(F.col("originalPath").isNull(), "null_path"),
-    )
-    assets = lookup(pending, held, "checksum", spread_by=["id"], like=asset).select(
-        F.lit("asset").alias("table_name"),
-        F.col("id").alias("row_id"),
-        F.explode(causes).alias("cause"),
-    )
-    pathless = file_changes(filter_pending(file_ledger)).where(F.col("path").isNull())
-    files = asset_file.join(pathless, "id", "left_semi").select(
-        F.lit("asset_file"), "id", F.lit("null_path")
-    )
-    return assets.where(F.col("cause").isNotNull()).union(files)
-
-
-def duplicate_clashes(asset: DataFrame, asset_ledger: DataFrame, dest: Owner) -> DataFrame:
-    """Each pending asset beside each other asset of the destination that has its content."""
-    pending = asset.select(F.col("id").alias("asset_id"), "checksum").join(
-        filter_pending(asset_ledger), "asset_id", "left_semi"
-    )
-    existing = filter_owner(asset, dest).select(
-        F.col("id").alias("existing_id"),
-        "checksum",
-        F.col("deletedAt").isNotNull().alias("existing_trashed"),
-    )
-    return (
-        join_many(pending, existing, "checksum")
-        .where(F.col("asset_id") != F.col("existing_id"))
-        .withColumn("checksum_hex", F.lower(F.hex("checksum")))
-        .select("asset_id", "existing_id", "checksum_hex", "existing_trashed")
-    )
-
-
-def judge_rows(asset: DataFrame, asset_ledger: DataFrame) -> DataFrame:
-    """The pending rows, each with its own ``outcome``, for merges that go ahead row by row.
-
-    It is ``gone`` without an asset, ``invalid`` without a new owner or original, ``duplicate`` if
-    the row's new owner has the content already, and otherwise ``applied``.
-    """
-    pending = filter_pending(asset_ledger)
-    receivers = pending.select(F.col("new_owner_id").alias("ownerId")).distinct()
-    received = lookup(asset, receivers, "ownerId", "left_semi", spread_by=["id"])
-    held = checksum_holders(received, F.col("ownerId").alias("new_owner_id"))
-    rows = with_current(pending, "asset_id", asset, "checksum").select("*", "current.checksum")
-    outcome = (
-        F.when(F.col("current").isNull(), "gone")
-        .when(F.col("new_owner_id").isNull() | F.col("new_original_path").isNull(), "invalid")
-        .when(is_held_by_another(F.col("asset_id")), "duplicate")
-        .otherwise("applied")
-    )
-    judged = lookup(rows, held, ["new_owner_id", "checksum"], spread_by=["asset_id"])
-    return judged.select(*pending.columns, outcome.alias("outcome"))
-
-
 def changed_values(before: DataFrame, after: DataFrame, table_name: str) -> DataFrame:
     """One row per value that differs between two versions of a table, over all its columns."""
     names = [name for name in before.columns if name != "id"]
-    differences = ", ".join(
-        f"IF(old.`{name}` <=> new.`{name}`, NULL, named_struct('column_name', '{name}', "
-        f"'old_value', string(old.`{name}`), 'new_value', string(new.`{name}`)))"
-        for name in names
+    unchanged = {name: f"old.`{name}` <=> new.`{name}`" for name in names}
+    cells = ", ".join(
+        f"'{name}', string(old.`{name}`), string(new.`{name}`), {unchanged[name]}" for name in names
     )
+    values = f"stack({len(names)}, {cells}) AS (column_name, old_value, new_value, is_same)"
     return (
         before.alias("old")
         .join(after.alias("new"), "id")
-        .selectExpr("id", f"explode(array({differences})) AS difference")
-        .where(F.col("difference").isNotNull())
-        .select(F.lit(table_name).alias("table_name"), F.col("id").alias("row_id"), "difference.*")
+        .where(f"NOT ({' AND '.join(unchanged.values())})")
+        .select(F.lit(table_name).alias("table_name"), F.col("id").alias("row_id"), F.expr(values))
+        .where(~F.col("is_same"))
+        .drop("is_same")
     )

@@ -15,10 +15,12 @@ from itertools import batched, chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ownershift.distributed.bloom import narrow
 from ownershift.distributed.ordering import number_rows, running_total
+from ownershift.distributed.sizes import reusable
 from ownershift.distributed.skew import lookup
 from ownershift.functions.folders import Handover
-from ownershift.operators.filters import filter_each_by_own, usable_filters
+from ownershift.operators.filters import columns_mentioned, filter_each_by_own, usable_filters
 from ownershift.operators.manifest import changed_paths
 from ownershift.operators.planning import plan_asset_files, plan_assets
 from ownershift.operators.reconcile import size_totals, with_listing
@@ -28,7 +30,7 @@ from ownershift.schemas import ASSET_PATH_COLUMNS
 from ownershift.sources.scratch import stage
 
 FILTERS_PER_PASS = 128
-SELECTED_COLUMNS = ("id", "ownerId", "checksum", *ASSET_PATH_COLUMNS)
+_MIGRATED_COLUMNS = ("id", "ownerId", "isExternal", "checksum", *ASSET_PATH_COLUMNS)
 _CONTENT = ("dest_id", "checksum")
 
 
@@ -47,6 +49,7 @@ class BulkRequests:
         asset: DataFrame,
         filters_per_pass: int = FILTERS_PER_PASS,
     ) -> BulkRequests:
+        """Find each source's standing request, and check every distinct filter once."""
         standing = stage(standing_requests(migration_request, app_user))
         texts = (row[0] for row in standing.select("asset_filter").distinct().toLocalIterator())
         groups = [usable_filters(asset, sorted(part)) for part in batched(texts, filters_per_pass)]
@@ -57,17 +60,16 @@ class BulkRequests:
         return replace(self, rows=self.rows.where(condition))
 
     def columns_used(self, asset: DataFrame) -> list[str]:
-        """The asset columns that a selection needs, and any that a filter may name."""
-        text = " ".join(chain.from_iterable(self.filter_groups)).lower()
-        needed = (*SELECTED_COLUMNS, "isExternal")
-        return [name for name in asset.columns if name in needed or name.lower() in text]
+        """The asset columns that a migration needs, and any that a filter may name."""
+        mentioned = columns_mentioned(asset.columns, *chain.from_iterable(self.filter_groups))
+        return list(dict.fromkeys([*_MIGRATED_COLUMNS, *mentioned]))
 
     def rejected(self) -> DataFrame:
         """The requests that cannot run, with their ``cause``."""
         cause = F.when(~F.col("filter_valid"), "invalid_filter").when(
             F.col("batch_size") < 0, "invalid_batch"
         )
-        return self.rows.withColumn("cause", cause).where(F.col("cause").isNotNull())
+        return self.rows.withColumn("cause", cause).where(F.isnotnull("cause"))
 
     def matching(self, asset: DataFrame, *columns: Column | str) -> DataFrame:
         """Chosen asset and request ``columns`` for each asset that its owner's request matches."""
@@ -99,12 +101,15 @@ def overview(requests: BulkRequests, asset: DataFrame) -> DataFrame:
     return sized.select("request_id", "src_user", "dest_user", "filter_valid", *totals)
 
 
-def select_batches(requests: BulkRequests, asset: DataFrame, *extra: str) -> DataFrame:
-    """The next batch of every request: one row per asset, with its request and accounts."""
-    kept = dict.fromkeys((*SELECTED_COLUMNS, *extra, *CALL_ORDER, *ACCOUNT_COLUMNS))
+def select_batches(requests: BulkRequests, asset: DataFrame, *columns: str) -> DataFrame:
+    """The next batch of every request: one row per asset, with its request and accounts.
+
+    Beside ``id`` and ``ownerId``, only the named ``columns`` of assets or requests are kept.
+    """
+    kept = dict.fromkeys(("id", "ownerId", *columns, *CALL_ORDER, *ACCOUNT_COLUMNS))
     wanting = requests.where(F.col("batch_size") > 0)
     candidates = wanting.matching(filter_eligible(asset), *kept, "batch_size")
-    numbered = number_rows(candidates, ["ownerId"], ["id"])
+    numbered = number_rows(candidates, ["ownerId"], ["id"], like=asset)
     return numbered.where(F.col("position") <= F.col("batch_size")).select(*kept)
 
 
@@ -120,76 +125,95 @@ def file_ledger(selected: DataFrame, asset_file: DataFrame, *extra: str) -> Data
     return plan_asset_files(children, Handover.per_row(), "request_id", *extra)
 
 
-def with_clashes(selected: DataFrame, asset: DataFrame) -> DataFrame:
-    """Add ``is_clash``: the destination has the content, or gets it from an earlier request.
+def _contested(selected: DataFrame, asset: DataFrame) -> DataFrame:
+    """The content that a destination holds already, or would get from several requests.
 
-    ``held`` is added too, and counts the destination's assets with that content.
+    ``held`` counts its own copies, and ``first_arrival`` is the earliest request that brings one.
     """
-    moment = F.struct(*CALL_ORDER)
-    holdings = asset.select("id", F.col("ownerId").alias("dest_id"), "checksum")
-    held = lookup(holdings, selected.select("dest_id").distinct(), "dest_id", "left_semi")
-    claims = (
-        selected.select(*_CONTENT, moment.alias("arrival"))
-        .unionByName(held.select(*_CONTENT), allowMissingColumns=True)
+    holdings = asset.select("ownerId", "checksum").toDF(*_CONTENT)
+    held = narrow(holdings, selected.select(*_CONTENT))
+    return (
+        selected.select(*_CONTENT, F.struct(*CALL_ORDER).alias("arrival"))
+        .unionByName(held, allowMissingColumns=True)
         .groupBy(*_CONTENT)
-        .agg(F.count_if(F.isnull("arrival")).alias("held"), F.min("arrival").alias("first_arrival"))
-        .where(F.isnotnull("first_arrival"))
+        .agg(
+            F.count_if(F.isnull("arrival")).alias("held"),
+            F.min("arrival").alias("first_arrival"),
+            F.max("arrival").alias("last_arrival"),
+        )
+        .where("first_arrival IS NOT NULL AND (held > 0 OR first_arrival < last_arrival)")
+        .drop("last_arrival")
     )
-    is_clash = (F.col("held") > 0) | (F.col("first_arrival") < moment)
-    claimed = lookup(selected, claims, _CONTENT, spread_by=["id"])
-    return claimed.select(*selected.columns, "held", is_clash.alias("is_clash"))
+
+
+def _is_clash() -> Column:
+    comes_late = F.col("first_arrival") < F.struct(*CALL_ORDER)
+    return F.coalesce((F.col("held") > 0) | comes_late, F.lit(False))
+
+
+def _with_contest(selected: DataFrame, asset: DataFrame, how: str) -> DataFrame:
+    return lookup(selected, _contested(selected, asset), _CONTENT, how, spread_by=["id"])
+
+
+def without_clashes(selected: DataFrame, asset: DataFrame) -> DataFrame:
+    """The selected assets whose content the destination neither holds nor gets earlier."""
+    return _with_contest(selected, asset, "left").where(~_is_clash()).select(selected.columns)
 
 
 def duplicate_check(selected: DataFrame, asset: DataFrame) -> DataFrame:
     """The clashing assets, with how many copies are ``held`` and how many ``incoming`` first."""
-    lots = selected.groupBy(*_CONTENT, *CALL_ORDER).agg(F.count("*").alias("copies"))
-    incoming = running_total(lots, _CONTENT, CALL_ORDER, F.col("copies"), "so_far").select(
-        "request_id", "checksum", (F.col("so_far") - F.col("copies")).alias("incoming")
-    )
-    clashing = with_clashes(selected, asset).where("is_clash")
-    counted = lookup(clashing, incoming, ["request_id", "checksum"], spread_by=["id"], like=selected)
-    return counted.select(F.col("id").alias("asset_id"), "request_id", "dest_id", "held", "incoming")
+    claims = selected.select("id", *_CONTENT, *CALL_ORDER)
+    contenders = reusable(_with_contest(claims, asset, "inner"))
+    lots = contenders.groupBy(*_CONTENT, *CALL_ORDER).agg(F.count("*").alias("copies"))
+    totals = running_total(lots, _CONTENT, CALL_ORDER, F.col("copies"), "so_far")
+    incoming = totals.selectExpr("request_id", "checksum", "so_far - copies AS incoming")
+    clashing = contenders.where(_is_clash()).withColumnRenamed("id", "asset_id")
+    counted = lookup(clashing, incoming, ["request_id", "checksum"], spread_by=["asset_id"])
+    return counted.select("asset_id", "request_id", "dest_id", "held", "incoming")
 
 
 def refused_requests(selected: DataFrame, asset: DataFrame) -> DataFrame:
     """``(request_id, clashes)`` for the requests that are refused whole because of a clash."""
-    clashing = with_clashes(selected, asset).where("is_clash")
+    clashing = _with_contest(selected, asset, "inner").where(_is_clash())
     return clashing.groupBy("request_id").agg(F.count("*").alias("clashes"))
 
 
-def with_acceptance(selected: DataFrame, refused: DataFrame) -> DataFrame:
-    """Add ``is_accepted``: the asset's request is not among the refused ones."""
-    judged = lookup(selected, refused, "request_id", spread_by=["id"])
-    return judged.select(*selected.columns, F.isnull("clashes").alias("is_accepted"))
-
+def accepted_assets(selected: DataFrame, refused: DataFrame) -> DataFrame:
+    """The selected assets whose request is not among the refused ones."""
+    return lookup(selected, refused, "request_id", "left_anti", spread_by=["id"])
 
-def owner_balance(judged: DataFrame, asset: DataFrame, app_user: DataFrame) -> DataFrame:
-    """Each owner's asset count before and after a judged selection is applied."""
 
-    def entries(rows: DataFrame, owner: str, entry: str) -> DataFrame:
-        return rows.select(F.col(owner).alias("owner_id"), F.lit(entry).alias("entry"))
-
-    accepted = F.col("is_accepted")
-    transfers = judged.select(
-        F.stack(
-            F.lit(2),
-            *("src_id", F.when(accepted, "given").otherwise("refused")),
-            *("dest_id", F.when(accepted, "received")),
-        )
+def owner_balance(selected: DataFrame, asset: DataFrame, app_user: DataFrame) -> DataFrame:
+    """Each owner's asset count before and after the accepted part of a selection is applied."""
+    is_accepted = F.isnull("clashes")
+    giving = F.col("src_id"), F.when(is_accepted, "given").otherwise("refused")
+    receiving = F.col("dest_id"), F.when(is_accepted, "received")
+    transfers = (
+        selected.groupBy("request_id", "src_id", "dest_id")
+        .count()
+        .join(refused_requests(selected, asset), "request_id", "left")
+        .select(F.stack(F.lit(2), *giving, *receiving).alias("owner_id", "entry"), "count")
     )
-    totals = (
-        F.count_if(F.col("entry") == entry).alias(f"assets_{entry}")
-        for entry in ("before", "given", "received", "refused")
+    accounts = app_user.select("id", F.lit("before"), F.lit(0))
+    holdings = asset.select("ownerId", F.lit("before"), F.lit(1))
+
+    def total(entry: str) -> Column:
+        amount = F.when(F.col("entry") == entry, F.col("count")).otherwise(0)
+        return F.sum(amount).alias(f"assets_{entry}")
+
+    return (
+        transfers.union(accounts)
+        .union(holdings)
+        .groupBy("owner_id")
+        .agg(*map(total, ("before", "given", "received", "refused")))
+        .withColumn("assets_after", F.expr("assets_before - assets_given + assets_received"))
     )
-    after = F.col("assets_before") - F.col("assets_given") + F.col("assets_received")
-    book = entries(app_user, "id", "known").union(entries(asset, "ownerId", "before"))
-    return book.union(transfers).groupBy("owner_id").agg(*totals).withColumn("assets_after", after)
 
 
 def move_volume(selected: DataFrame, asset_file: DataFrame, media_file: DataFrame) -> DataFrame:
     """The moves, files and bytes that a selection brings to each destination, by kind."""
     assets = asset_ledger(selected).withColumnRenamed("new_owner_id", "dest_id")
     moves = changed_paths(assets, file_ledger(selected, asset_file, "dest_id"), "dest_id")
-    per_path = stage(moves.groupBy("dest_id", "kind", F.col("old_path").alias("path")).count())
-    per_kind = with_listing(per_path, media_file).groupBy("dest_id", "kind")
-    return per_kind.agg(F.sum("count").alias("moves"), *size_totals())
+    per_path = reusable(moves.groupBy("dest_id", "kind", F.col("old_path").alias("path")).count())
+    sized = with_listing(per_path, narrow(media_file, per_path.select("path")))
+    return sized.groupBy("dest_id", "kind").agg(F.sum("count").alias("moves"), *size_totals())

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ownershift.distributed.bloom import narrow
+from ownershift.distributed.sizes import reusable
 from ownershift.distributed.skew import lookup
 from ownershift.errors import InvalidTable
 from ownershift.functions.times import utc_day
@@ -29,14 +31,16 @@ def check_columns(name: str, stored: StructType, declared: StructType) -> None:
 def check_rows(name: str, rows: DataFrame, declared: StructType) -> None:
     """Fail if a required column holds a null or the key repeats. This reads the table once."""
     key = declared.names[0]
-    required = (field.name for field in declared if not field.nullable)
-    null_column = F.coalesce(*(F.when(F.isnull(column), column) for column in required))
-    per_key = rows.groupBy(key).agg(F.count("*").alias("copies"), F.min(null_column).alias("gap"))
-    broken = per_key.where((F.col("copies") > 1) | F.isnotnull("gap")).first()
-    if broken and broken.gap:
-        raise InvalidTable(f"{name}.{broken.gap} is null in the row with {key} {broken[key]!r}")
-    if broken:
-        raise InvalidTable(f"{name} has {broken.copies} rows with the {key} {broken[key]!r}")
+    required = [field.name for field in declared if not field.nullable]
+    null_at = F.coalesce(*(F.when(F.isnull(column), at) for at, column in enumerate(required)))
+    per_key = rows.groupBy(key).agg(F.count("*").alias("copies"), F.min(null_at).alias("null_at"))
+    broken = per_key.where((F.col("copies") > 1) | F.isnotnull("null_at")).orderBy(key).first()
+    if broken is None:
+        return
+    if broken.null_at is not None:
+        column = required[broken.null_at]
+        raise InvalidTable(f"{name}.{column} is null in the row with {key} {broken[key]!r}")
+    raise InvalidTable(f"{name} has {broken.copies} rows with the {key} {broken[key]!r}")
 
 
 def _dangling(rows: DataFrame, column: str, target: DataFrame) -> DataFrame:
@@ -45,12 +49,12 @@ def _dangling(rows: DataFrame, column: str, target: DataFrame) -> DataFrame:
 
 
 def _repeated(rows: DataFrame, *columns: str) -> DataFrame:
-    repeats = rows.groupBy(*columns).count().where(F.col("count") > 1).select(*columns)
-    return lookup(rows.select("id", *columns), repeats, columns, "left_semi")
+    repeats = reusable(rows.groupBy(*columns).count().where(F.col("count") > 1).select(*columns))
+    return lookup(narrow(rows.select("id", *columns), repeats), repeats, columns, "left_semi")
 
 
 def catalog_findings(app_user: DataFrame, asset: DataFrame, asset_file: DataFrame) -> DataFrame:
-    """``(table_name, row_id, problem)`` for dangling ids and for content or originals held twice."""
+    """``(table_name, row_id, problem)`` for dangling ids and for content or paths held twice."""
     findings = {
         ("asset", "unknown_owner"): _dangling(asset, "ownerId", app_user),
         ("asset", "unknown_live_video"): _dangling(asset, "livePhotoVideoId", asset),
@@ -58,13 +62,16 @@ def catalog_findings(app_user: DataFrame, asset: DataFrame, asset_file: DataFram
         ("asset", "shared_original"): _repeated(asset, "originalPath"),
         ("asset_file", "unknown_asset"): _dangling(asset_file, "assetId", asset),
     }
-    parts = (rows.select(F.lit(table), "id", F.lit(problem)) for (table, problem), rows in findings.items())
+    parts = (
+        rows.select(F.lit(table), "id", F.lit(problem))
+        for (table, problem), rows in findings.items()
+    )
     return reduce(DataFrame.union, parts).toDF("table_name", "row_id", "problem")
 
 
 def misfiled_imports(asset: DataFrame) -> DataFrame:
     """Uploads by day into an account other than the one that holds most of that device's assets."""
-    daily = (
+    daily = reusable(
         filter_internal(asset)
         .groupBy(
             F.col("deviceId").alias("device_id"),
@@ -78,12 +85,13 @@ def misfiled_imports(asset: DataFrame) -> DataFrame:
         )
     )
     shares = daily.groupBy("device_id", "owner_id").agg(F.sum("assets").alias("share"))
+    largest, total = F.max("share"), F.sum("share")
     homes = shares.groupBy("device_id").agg(
         F.max_by("owner_id", "share").alias("home_id"),
-        (2 * F.max("share") > F.sum("share")).alias("has_majority"),
+        ((2 * largest > total) & (largest < total)).alias("has_strays"),
     )
     return (
-        lookup(daily, homes.where("has_majority"), "device_id", "inner")
+        lookup(daily, homes.where("has_strays"), "device_id", "inner")
         .where(F.col("owner_id") != F.col("home_id"))
         .select("device_id", "owner_id", "upload_day", "home_id", "assets", "first_at", "last_at")
     )

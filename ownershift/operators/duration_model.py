@@ -12,8 +12,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ownershift.distributed.bloom import narrow
+from ownershift.errors import InvalidTable
 from ownershift.functions.paths import tree_of
 from ownershift.operators.move_history import each_attempt_once, succeeded
+from ownershift.operators.reconcile import size_totals, with_listing
+from ownershift.sources.scratch import store_and_measure
 
 # Sizes at which the line may bend, as powers of two: 256 KiB, 2 MiB and 16 MiB.
 _BENDS = (18, 21, 24)
@@ -44,7 +48,7 @@ def _with_features(moves: DataFrame) -> DataFrame:
 
 
 def fit(attempts: DataFrame) -> PipelineModel:
-    """Fit the model to at least one timed attempt. Its size is fixed, however many volumes occur."""
+    """Fit the model to at least one timed attempt. Its size does not grow with the volumes."""
     hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES)
     examples = hasher.transform(_with_features(attempts)).withColumn("label", F.log("duration_ms"))
     line = LinearRegression(solver="normal", regParam=1e-3, standardization=False).fit(examples)
@@ -52,7 +56,7 @@ def fit(attempts: DataFrame) -> PipelineModel:
 
 
 def predict(model: PipelineModel, moves: DataFrame) -> DataFrame:
-    """Add ``predicted_ms`` from ``old_path``, ``volume`` and ``size_bytes``; the last two may be null."""
+    """Add ``predicted_ms`` from ``old_path`` and, where known, ``volume`` and ``size_bytes``."""
     log_ms = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_LONGEST_LOG_MS))
     predicted = model.transform(_with_features(moves))
     return predicted.select(*moves.columns, F.exp(log_ms).alias("predicted_ms"))
@@ -61,3 +65,29 @@ def predict(model: PipelineModel, moves: DataFrame) -> DataFrame:
 def log_error(predicted_ms: Column) -> Column:
     """An aggregate: the mean factor by which predictions miss ``duration_ms``, as a logarithm."""
     return F.avg(F.abs(F.log(predicted_ms / F.col("duration_ms"))))
+
+
+def forecast(moves: DataFrame, media_file: DataFrame, move_log: DataFrame) -> DataFrame:
+    """Per kind of move, the files still at their old path, their bytes and the time to move them.
+
+    ``expected_ms`` is for one file after another. The model gives a typical time, which leaves out
+    the rare slow moves, and an upcoming move's volume is not known. So the predictions are scaled
+    by the factor that makes them add up to the true total of the logged moves.
+    """
+    attempts, logged = store_and_measure(timed_successes(move_log), total=F.sum("duration_ms"))
+    if logged["total"] is None:
+        raise InvalidTable("move_log has no successful attempt to learn from")
+    model = fit(attempts)
+
+    def predict_for_any_volume(rows: DataFrame) -> DataFrame:
+        return predict(model, rows.withColumn("volume", F.lit(None).cast("string")))
+
+    predicted_total = F.sum("predicted_ms")
+    factor = logged["total"] / predict_for_any_volume(attempts).agg(predicted_total).first()[0]
+    files = moves.where("old_path != new_path").selectExpr("kind", "old_path AS path")
+    found = with_listing(files.distinct(), narrow(media_file, files.select("path")), like=files)
+    return (
+        predict_for_any_volume(found.where("listed").withColumnRenamed("path", "old_path"))
+        .groupBy("kind")
+        .agg(*size_totals(), F.round(predicted_total * factor).cast("long").alias("expected_ms"))
+    )

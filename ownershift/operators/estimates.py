@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import math
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ownershift.distributed.bloom import BloomFilter, narrow
 from ownershift.distributed.ordering import first_per_group
+from ownershift.distributed.sizes import reusable
 from ownershift.distributed.skew import lookup
 from ownershift.functions.paths import before_last_slash, tree_of
 from ownershift.operators.ledger import filter_pending
@@ -17,11 +17,6 @@ from ownershift.operators.manifest import ledger_moves
 from ownershift.operators.reconcile import listed_files
 from ownershift.operators.selection import filter_eligible
 
-# A split-block Bloom filter: each key sets one bit in each word of one block. At this load about
-# one absent key in two thousand passes.
-_BLOOM_WORDS = [f"word_{number}" for number in range(8)]
-_BLOOM_KEYS_PER_BLOCK = 28
-
 # Theta sketches count exactly up to 2**14 values, and with a standard error below 1% beyond.
 _THETA_LOG_SIZE = 14
 
@@ -52,46 +47,31 @@ def batch_boundaries(
     return ranked.where(first_cut <= last_cut).select("owner_id", cuts, boundary, total)
 
 
-def _bloom_block(blocks: int) -> Column:
-    return F.pmod(F.xxhash64("dest_id", "checksum"), F.lit(blocks))
-
-
-def _bloom_bits() -> list[Column]:
-    """The bit that a row's key sets in each word of its block."""
-    return [
-        F.expr(f"shiftleft(1L, int(xxhash64(checksum, dest_id) >>> {6 * number} & 63))")
-        for number in range(len(_BLOOM_WORDS))
-    ]
-
-
 def duplicate_screen(asset: DataFrame, standing: DataFrame) -> DataFrame:
     """Whether the destination may hold each requested asset's content; never a false "no".
 
-    What the destinations hold is folded into a Bloom filter of under three bytes per asset. The
-    filter is a table of blocks that is joined like any other, so it never has to fit one machine.
+    What the destinations hold is folded into a Bloom filter of a few bytes per asset, so that
+    their assets are never shuffled. About one "yes" in two thousand assets is a false alarm.
     """
-    holdings = asset.select("id", F.col("ownerId").alias("dest_id"), "checksum")
-    held = lookup(holdings, standing.select("dest_id").distinct(), "dest_id", "left_semi")
-    block, bits = _bloom_block(held.count() // _BLOOM_KEYS_PER_BLOCK + 1), _bloom_bits()
-    words = (F.bit_or(bit).alias(word) for word, bit in zip(_BLOOM_WORDS, bits))
-    bloom = held.groupBy(block.alias("block")).agg(*words)
-
+    holdings = asset.select(F.col("ownerId").alias("dest_id"), "checksum")
+    held = BloomFilter(narrow(holdings, standing.select("dest_id")))
     destinations = standing.select(F.col("src_id").alias("ownerId"), "dest_id")
     requested = lookup(filter_eligible(asset), destinations, "ownerId", "inner", spread_by=["id"])
-    probed = lookup(requested.withColumn("block", block), bloom, "block", spread_by=["id"])
-    hits = (F.col(word).bitwiseAND(bit) != 0 for word, bit in zip(_BLOOM_WORDS, bits))
-    maybe_held = F.coalesce(reduce(and_, hits), F.lit(False)).alias("maybe_held")
-    return probed.select(F.col("id").alias("asset_id"), "dest_id", maybe_held)
+    requested = requested.select(F.col("id").alias("asset_id"), "dest_id", "checksum")
+    if not held.can_be_broadcast:
+        requested = reusable(requested)
+    return held.flag(requested, "maybe_held", spread_by=["asset_id"]).drop("checksum")
 
 
 def file_size_quantiles(media_file: DataFrame, accuracy: int = 2000) -> DataFrame:
-    """The median, 90th and 99th percentile of file size per tree, within ``1 / accuracy`` in rank."""
+    """The median, 90th and 99th percentile of file size per tree, to ``1 / accuracy`` in rank."""
     quantiles = {"p50_bytes": 0.5, "p90_bytes": 0.9, "p99_bytes": 0.99}
     sizes = F.percentile_approx("size_bytes", list(quantiles.values()), accuracy)
+    named_sizes = (sizes[index].alias(name) for index, name in enumerate(quantiles))
     return (
         listed_files(media_file.where(F.isnotnull("size_bytes")))
         .groupBy(tree_of(F.col("path")).alias("subtree"))
-        .agg(F.count("*").alias("files"), *(sizes[i].alias(name) for i, name in enumerate(quantiles)))
+        .agg(F.count("*").alias("files"), *named_sizes)
     )
 
 
@@ -113,8 +93,10 @@ def directory_counts(media_file: DataFrame) -> DataFrame:
     )
 
 
-def review_sample(asset_ledger: DataFrame, file_ledger: DataFrame, size: int, seed: int) -> DataFrame:
-    """``size`` pending moves of each kind, drawn fairly and the same for any order of the input."""
+def review_sample(
+    asset_ledger: DataFrame, file_ledger: DataFrame, size: int, seed: int
+) -> DataFrame:
+    """``size`` pending moves of each kind, drawn fairly and the same for any order of the rows."""
     moves = ledger_moves(filter_pending(asset_ledger), filter_pending(file_ledger)).drop("command")
     totals = moves.groupBy("kind").agg(F.count("*").alias("kind_total"))
     shuffled = moves.withColumn("draw", F.xxhash64(F.lit(seed), "kind", "row_id"))

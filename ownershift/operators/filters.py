@@ -8,10 +8,12 @@ backslash, and a bare date means midnight UTC.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,6 +64,17 @@ def _requote(text: str) -> str:
     return _QUOTED_OR_COMMENT.sub(respell, text)
 
 
+@contextmanager
+def _errors_unlogged() -> Iterator[None]:
+    """PySpark logs a long stack trace for each bad expression, even one that the caller handles."""
+    logger = PySparkLogger.getLogger("SQLQueryContextLogger")
+    was_disabled, logger.disabled = logger.disabled, True
+    try:
+        yield
+    finally:
+        logger.disabled = was_disabled
+
+
 def _where(asset: DataFrame, text: str) -> DataFrame:
     condition = _requote(text)
     try:
@@ -77,10 +90,16 @@ def filter_expression(asset: DataFrame, text: str) -> DataFrame:
     """The assets for which the filter is true. A broken filter fails here, before any job runs."""
     if text is None:
         raise InvalidFilter("a filter must be given; 1=1 matches every asset")
-    with scoped_settings(asset.sparkSession, _STANDARD_SQL):
+    with scoped_settings(asset.sparkSession, _STANDARD_SQL), _errors_unlogged():
         return _where(asset.alias("asset"), text)
 
 
+def columns_mentioned(columns: Iterable[str], *texts: str) -> list[str]:
+    """Those ``columns`` that any of the filters may use, so that the others need not be read."""
+    words = set(re.findall(r"\w+|\*", " ".join(texts).lower()))
+    return [name for name in columns if name.lower() in words or "*" in words]
+
+
 def _is_plain_condition(text: str) -> bool:
     code = _QUOTED_OR_COMMENT.sub(lambda match: "``" if match.lastgroup else " ", text)
     calls = {word.lower() for word in _CALL.findall(code)}
@@ -121,8 +140,9 @@ def usable_filters(asset: DataFrame, texts: Iterable[str]) -> list[str]:
             return [text for part in halves for text in those_that_run(part)]
         return list(candidates)
 
-    with scoped_settings(asset.sparkSession, _STANDARD_SQL):
-        return those_that_run(list(filter(resolves, filter(_is_plain_condition, texts))))
+    with scoped_settings(asset.sparkSession, _STANDARD_SQL), _errors_unlogged():
+        well_formed = [text for text in texts if _is_plain_condition(text) and resolves(text)]
+        return those_that_run(well_formed)
 
 
 def filter_each_by_own(asset: DataFrame, texts: Sequence[str]) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ownershift.distributed.bloom import narrow
 from ownershift.distributed.skew import join_many, lookup
 from ownershift.functions.folders import Owner, storage_label
 from ownershift.functions.paths import (
@@ -23,7 +26,7 @@ from ownershift.operators.apply import with_current
 from ownershift.operators.ledger import filter_pending, ledger_key
 from ownershift.operators.manifest import catalog_paths
 from ownershift.operators.selection import filter_eligible, join_children
-from ownershift.schemas import ASSET_PATHS, THUMB
+from ownershift.schemas import OLD_ASSET_VALUES, THUMB
 
 
 def unsafe_paths(asset: DataFrame, asset_file: DataFrame) -> DataFrame:
@@ -74,13 +77,17 @@ def _is_stranded(column: str, folder: Column) -> Column:
 
 
 def rewrite_hazards(app_user: DataFrame, asset: DataFrame, asset_file: DataFrame) -> DataFrame:
-    """``(asset_id, hazard, owner_id)`` where a rewrite would miss a path or change too much of it."""
+    """``(asset_id, hazard, owner_id)`` where a rewrite would miss a path or change too much."""
     owner, original = Owner(F.col("ownerId"), F.col("label")), F.col("originalPath")
     upload, library = owner.folder(UPLOAD), owner.folder(LIBRARY)
+
+    def for_either_folder(test: Callable[[Column, Column], Column]) -> Column:
+        return test(original, upload) | test(original, library)
+
     tests = {
-        "no_folder": ~original.contains(upload) & ~original.contains(library),
-        "partial_name": _begins_longer_name(original, upload) | _begins_longer_name(original, library),
-        "inner_match": _occurs_later(original, upload) | _occurs_later(original, library),
+        "no_folder": ~for_either_folder(F.contains),
+        "partial_name": for_either_folder(_begins_longer_name),
+        "inner_match": for_either_folder(_occurs_later),
         "stranded_sidecar": _is_stranded("sidecarPath", upload),
         "stranded_encoded": _is_stranded("encodedVideoPath", owner.folder(ENCODED_VIDEO)),
     }
@@ -88,48 +95,58 @@ def rewrite_hazards(app_user: DataFrame, asset: DataFrame, asset_file: DataFrame
     hazard = F.explode(F.array(*(F.when(holds, name) for name, holds in tests.items())))
     own = owned.select("asset_id", hazard.alias("hazard"), F.col("ownerId").alias("owner_id"))
     thumbs = (
-        join_children(asset_file, owned, "ownerId")
+        join_children(asset_file, owned, "ownerId", selective=False)
         .where(_is_stranded("path", owner.folder(THUMBS)))
         .select("assetId", F.lit("stranded_thumb"), "ownerId")
     )
     return own.where(F.isnotnull("hazard")).union(thumbs.distinct())
 
 
-def target_collisions(
+def taken_targets(
     moves: DataFrame, asset: DataFrame, asset_file: DataFrame, media_file: DataFrame
 ) -> DataFrame:
-    """The moves whose target is on disk, named by the catalog, or the target of another move."""
+    """``(new_path, on_disk, in_catalog, planned_twice)`` for each target that is not free."""
+    targets = moves.select("new_path")
 
-    def claims(rows: DataFrame, column: str, claimant: str) -> DataFrame:
-        return rows.select(F.col(column).alias("new_path"), F.lit(claimant).alias("claimant"))
+    def claims(paths: DataFrame, claimant: str) -> DataFrame:
+        on_targets = narrow(paths.select(F.col("path").alias("new_path")), targets)
+        return on_targets.withColumn("claimant", F.lit(claimant))
 
     def claimed(claimant: str) -> Column:
         return F.count_if(F.col("claimant") == claimant)
 
-    taken = (
-        claims(media_file, "path", "disk")
-        .union(claims(catalog_paths(asset, asset_file), "path", "catalog"))
-        .union(claims(moves, "new_path", "plan"))
+    return (
+        targets.withColumn("claimant", F.lit("plan"))
+        .union(claims(media_file, "disk"))
+        .union(claims(catalog_paths(asset, asset_file), "catalog"))
         .groupBy("new_path")
         .agg(
+            (claimed("plan") > 0).alias("is_target"),
             (claimed("disk") > 0).alias("on_disk"),
             (claimed("catalog") > 0).alias("in_catalog"),
             (claimed("plan") > 1).alias("planned_twice"),
         )
-        .join(moves.select("new_path").distinct(), "new_path", "left_semi")
-        .where("on_disk OR in_catalog OR planned_twice")
+        .where("is_target AND (on_disk OR in_catalog OR planned_twice)")
+        .drop("is_target")
     )
+
+
+def target_collisions(
+    moves: DataFrame, asset: DataFrame, asset_file: DataFrame, media_file: DataFrame
+) -> DataFrame:
+    """The moves whose target is on disk, named by the catalog, or the target of another move."""
+    taken = taken_targets(moves, asset, asset_file, media_file)
     return lookup(moves, taken, "new_path", "inner").select(*moves.columns, *taken.columns[1:])
 
 
 def target_directories(moves: DataFrame, media_file: DataFrame) -> DataFrame:
     """Each directory that the moves put files into, and whether it holds files already."""
-    targets = moves.groupBy(dirname(F.col("new_path")).alias("target_dir"))
-    used = media_file.select(dirname(F.col("path")).alias("target_dir")).distinct()
+    paths = moves.select("new_path", F.lit(True)).union(media_file.select("path", F.lit(False)))
     return (
-        targets.agg(F.count("*").alias("moves"))
-        .join(used.withColumn("has_files", F.lit(True)), "target_dir", "left")
-        .fillna({"has_files": False})
+        paths.toDF("path", "is_move")
+        .groupBy(dirname(F.col("path")).alias("target_dir"))
+        .agg(F.count_if("is_move").alias("moves"), F.bool_or(~F.col("is_move")).alias("has_files"))
+        .where(F.col("moves") > 0)
     )
 
 
@@ -142,7 +159,8 @@ def _stale_values(name: str, ledger: DataFrame, table: DataFrame, old: dict[str,
         for column, planned in compared.items()
         for cell in (F.lit(column), planned, F.col("current")[column])
     )
-    values = F.stack(F.lit(len(compared)), *cells).alias("column_name", "planned_from", "current_value")
+    names = ("column_name", "planned_from", "current_value")
+    values = F.stack(F.lit(len(compared)), *cells).alias(*names)
     return (
         rows.select(F.lit(name).alias("ledger"), F.col(key).alias("row_id"), "current", values)
         .where(F.isnotnull("current") | (F.col("column_name") == "id"))
@@ -154,8 +172,7 @@ def _stale_values(name: str, ledger: DataFrame, table: DataFrame, old: dict[str,
 def stale_plan_rows(
     asset: DataFrame, asset_file: DataFrame, asset_ledger: DataFrame, file_ledger: DataFrame
 ) -> DataFrame:
-    """Each value edited since it was planned. A row that is gone shows as a change of its ``id``."""
-    old_values = {"ownerId": "old_owner_id", **{kind.column: kind.old for kind in ASSET_PATHS}}
-    assets = _stale_values("asset", asset_ledger, asset, old_values)
+    """Each value edited since it was planned. A row that is gone shows as a changed ``id``."""
+    assets = _stale_values("asset", asset_ledger, asset, OLD_ASSET_VALUES)
     files = _stale_values("asset_file", file_ledger, asset_file, {THUMB.column: THUMB.old})
     return assets.union(files)

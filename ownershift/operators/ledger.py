@@ -39,15 +39,14 @@ def ledger_key(ledger: DataFrame) -> str:
     return "asset_file_id" if "asset_file_id" in ledger.columns else "asset_id"
 
 
-def absent_from(ledger: DataFrame, rows: DataFrame) -> DataFrame:
-    """The planned ``rows`` that the ledger lacks. A stored row wins, even if it is stale."""
-    key = ledger_key(ledger)
-    return rows.join(ledger.select(key), key, "left_anti")
+def not_in_ledger(rows: DataFrame, ledger: DataFrame, key: str = "id") -> DataFrame:
+    """The ``rows`` whose ``key`` has no row in the ledger. A stored row wins, even a stale one."""
+    return rows.join(ledger.select(F.col(ledger_key(ledger)).alias(key)), key, "left_anti")
 
 
 def insert_if_absent(ledger: DataFrame, rows: DataFrame) -> DataFrame:
-    """The ledger plus the rows it lacks, which makes planning safe to repeat."""
-    return ledger.unionByName(absent_from(ledger, rows))
+    """The ledger plus those planned rows that it lacks, which makes planning safe to repeat."""
+    return ledger.unionByName(not_in_ledger(rows, ledger, ledger_key(ledger)))
 
 
 def both_ledgers(asset_rows: DataFrame, file_rows: DataFrame, *columns: str) -> DataFrame:
@@ -70,11 +69,11 @@ def latest_state(state: DataFrame) -> DataFrame:
 
 def saved_migration(state: DataFrame) -> Migration | None:
     """The arguments of the last plan, or ``None`` before the first."""
-    rows = latest_state(state).select("src_user", "dest_user", "asset_filter", "batch_size").take(1)
-    if not rows:
+    row = latest_state(state).select("src_user", "dest_user", "asset_filter", "batch_size").first()
+    if row is None:
         return None
-    *identity, batch_size = rows[0]
-    return Migration(*identity, None if batch_size == _NO_LIMIT else batch_size)
+    batch_size = None if row.batch_size == _NO_LIMIT else row.batch_size
+    return Migration(row.src_user, row.dest_user, row.asset_filter, batch_size)
 
 
 def require_saved_migration(state: DataFrame) -> Migration:

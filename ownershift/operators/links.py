@@ -18,9 +18,9 @@ _SHARED_LINKS = {"stack": "stackId", "duplicate": "duplicateId"}
 _CLIP = "livePhotoVideoId"
 
 
-def _tagged(tag: str, column: str) -> Column:
+def _tagged(kind: str, value: Column | str) -> Column:
     """Keeps ids of different kinds apart, even if their text is equal."""
-    return F.concat(F.lit(f"{tag}:"), column)
+    return F.concat(F.lit(f"{kind}:"), value)
 
 
 def _shared_links(asset: DataFrame, *columns: Column | str) -> DataFrame:
@@ -28,27 +28,38 @@ def _shared_links(asset: DataFrame, *columns: Column | str) -> DataFrame:
     return asset.select(*columns, F.explode(links).alias("link")).where(F.isnotnull("link"))
 
 
-def _with_clip(asset: DataFrame, *clip_columns: Column) -> DataFrame:
-    """The live photos whose motion clip is among the same assets."""
-    clips = asset.select(F.col("id").alias(_CLIP), *clip_columns)
-    return lookup(asset.where(F.isnotnull(_CLIP)), clips, _CLIP, "inner", spread_by=["id"])
+def _live_links(asset: DataFrame, column: str, link: Column) -> DataFrame:
+    """``(id, column, link)`` for both halves of each live photo whose clip is among the assets."""
+    clips = asset.select(F.col("id").alias(_CLIP), F.col(column).alias("of_clip"))
+    pairs = lookup(asset.where(F.isnotnull(_CLIP)), clips, _CLIP, "inner", spread_by=["id"])
+    return pairs.select(F.stack(F.lit(2), "id", column, _CLIP, "of_clip"), link)
 
 
 def linked_groups(asset: DataFrame) -> DataFrame:
-    """Each asset with the smallest id, the size and the number of owners of its linked group."""
-    node = _tagged("asset", "id")
-    edges = _shared_links(asset, node).union(_with_clip(asset).select(node, _tagged("asset", _CLIP)))
-    components = connected_components(edges.toDF("a", "b"))
-    linked = stage(asset.select("id", "ownerId", node.alias("node")).join(components, "node"))
-    groups = linked.groupBy("component").agg(
+    """Each asset with the smallest id, the size and the number of owners of its linked group.
+
+    The graph has the links as its nodes, and only an asset with several links adds edges to it. So
+    it is far smaller than the catalog.
+    """
+    memberships = _shared_links(asset, "id", "ownerId").union(
+        _live_links(asset, "ownerId", _tagged("live", _CLIP))
+    )
+    # An asset has at most four: a stack, a look-alike group, its clip's link and its own.
+    links = F.sort_array(F.collect_set("link"))
+    linked = stage(
+        memberships.groupBy("id", "ownerId").agg(links[0].alias("node"), links.alias("links"))
+    )
+    edges = linked.select("node", F.explode("links")).toDF("a", "b").where("a != b")
+    labelled = lookup(linked.drop("links"), connected_components(edges), "node")
+    members = stage(labelled.select("id", "ownerId", F.coalesce("component", "node").alias("root")))
+    groups = members.groupBy("root").agg(
         F.min("id").alias("group_id"),
         F.count("*").alias("group_size"),
         F.count_distinct("ownerId").alias("owners"),
     )
-    members = lookup(linked.select("id", "component"), groups, "component")
     return (
         asset.select("id")
-        .join(members, "id", "left")
+        .join(lookup(members.select("id", "root"), groups, "root"), "id", "left")
         .fillna(1, ["group_size", "owners"])
         .withColumn("group_id", F.coalesce("group_id", "id"))
         .select(F.col("id").alias("asset_id"), "group_id", "group_size", "owners")
@@ -56,19 +67,18 @@ def linked_groups(asset: DataFrame) -> DataFrame:
 
 
 def widen_selection(candidates: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The ``chosen`` candidates and all others linked to them, with the fewest ``hops`` needed."""
+    """``(id, hops)`` for the ``chosen`` candidates and for all others that are linked to them."""
     starts = chosen.select("id", F.lit(0).alias("hops"))
     marked = candidates.join(starts, "id", "left").withColumn("is_start", F.isnotnull("hops"))
     # Two photos that share a clip are two hops apart, so each photo has a link of its own.
-    live = _with_clip(marked, F.col("is_start").alias("clip_is_start")).select(
-        F.stack(F.lit(2), "id", "is_start", _CLIP, "clip_is_start"), _tagged("live", "id")
+    members = _shared_links(marked, F.col("id").alias("node"), "is_start").union(
+        _live_links(marked, "is_start", _tagged("live", "id"))
     )
-    members = _shared_links(marked, F.col("id").alias("node"), "is_start").union(live)
-    return candidates.join(starts.union(hops_from(stage(members))), "id")
+    return starts.union(hops_from(stage(members)))
 
 
 def split_links(asset: DataFrame, asset_ledger: DataFrame) -> DataFrame:
-    """The live photos, stacks and look-alike groups that the pending plan leaves with several owners."""
+    """The live photos, stacks and look-alike groups that have several owners after the apply."""
     planned = filter_pending(asset_ledger).select(F.col("asset_id").alias("id"), "new_owner_id")
     clips = asset.select(F.col(_CLIP).alias("id"), F.lit(True).alias("is_clip")).distinct()
     own_clip_link = F.when(F.col("is_clip") & ~F.col("id").eqNullSafe(F.col(_CLIP)), F.col("id"))

@@ -44,10 +44,16 @@ def catalog_paths(asset: DataFrame, asset_file: DataFrame, *shared: str) -> Data
     return paths.where(is_present(F.col("path")))
 
 
-def paths_of_assets(assets: DataFrame, asset_file: DataFrame, *columns: str) -> DataFrame:
-    """The catalog paths of some assets, each with ``asset_id`` and that asset's ``columns``."""
+def paths_of_assets(
+    assets: DataFrame, asset_file: DataFrame, *columns: str, selective: bool = True
+) -> DataFrame:
+    """The catalog paths of some assets, each with ``asset_id`` and that asset's ``columns``.
+
+    ``selective`` is as for ``join_children``.
+    """
     parents = assets.withColumn("asset_id", F.col("id"))
-    children = join_children(asset_file, parents, *columns).withColumnRenamed("assetId", "asset_id")
+    files = join_children(asset_file, parents, *columns, selective=selective)
+    children = files.withColumnRenamed("assetId", "asset_id")
     return catalog_paths(parents, children, "asset_id", *columns)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ownershift.distributed.bloom import narrow
 from ownershift.distributed.skew import lookup
 from ownershift.operators.manifest import ledger_moves, outstanding_moves
 
@@ -26,7 +27,9 @@ def _bytes_moved() -> Column:
     return F.coalesce(total, F.lit(0)).alias("bytes_moved")
 
 
-def logged_progress(asset_ledger: DataFrame, file_ledger: DataFrame, move_log: DataFrame) -> DataFrame:
+def logged_progress(
+    asset_ledger: DataFrame, file_ledger: DataFrame, move_log: DataFrame
+) -> DataFrame:
     """``(kind, row_id, is_done)``: a move is done if it is onto itself or has ever succeeded."""
     successes = move_log.where(succeeded()).select(*_PAIR, F.lit(True).alias("logged")).distinct()
     is_done = F.coalesce("logged", F.col("old_path") == F.col("new_path"), F.lit(False))
@@ -35,16 +38,17 @@ def logged_progress(asset_ledger: DataFrame, file_ledger: DataFrame, move_log: D
 
 
 def retry_list(asset_ledger: DataFrame, file_ledger: DataFrame, move_log: DataFrame) -> DataFrame:
-    """The due moves that have never succeeded, each with its number of attempts and the last one."""
+    """The due moves that never succeeded, each with its number of attempts and the last one."""
     due = outstanding_moves(asset_ledger, file_ledger).where(F.col("old_path") != F.col("new_path"))
-    attempts = each_attempt_once(move_log, *_PAIR, "started_at", "exit_code", "message")
+    tries = narrow(move_log, due.select(_PAIR))
+    attempts = each_attempt_once(tries, *_PAIR, "started_at", "exit_code", "message")
     history = attempts.groupBy(*_PAIR).agg(
         F.count("*").alias("attempts"),
         F.count_if(succeeded()).alias("successes"),
         F.max(F.struct("started_at", "attempt_id", "exit_code", "message")).alias("last"),
     )
     return (
-        lookup(due, history.join(due.select(_PAIR).distinct(), _PAIR, "left_semi"), _PAIR)
+        lookup(due, history, _PAIR)
         .fillna(0, ["attempts", "successes"])
         .where(F.col("successes") == 0)
         .select(
@@ -60,8 +64,11 @@ def retry_list(asset_ledger: DataFrame, file_ledger: DataFrame, move_log: DataFr
 def run_summary(move_log: DataFrame) -> DataFrame:
     """How each run went; ``repeats`` counts attempts at a move that had succeeded before."""
     moment = F.struct("started_at", "attempt_id")
-    first_successes = move_log.where(succeeded()).groupBy(*_PAIR).agg(F.min(moment).alias("done_at"))
-    attempts = each_attempt_once(move_log, "run_id", *_PAIR, "started_at", "exit_code", "size_bytes")
+    successes = move_log.where(succeeded())
+    first_successes = successes.groupBy(*_PAIR).agg(F.min(moment).alias("done_at"))
+    attempts = each_attempt_once(
+        move_log, "run_id", *_PAIR, "started_at", "exit_code", "size_bytes"
+    )
     return (
         lookup(attempts, first_successes, _PAIR, spread_by=["attempt_id"], like=move_log)
         .groupBy("run_id")

@@ -40,9 +40,9 @@ def screen_moves(moves: DataFrame) -> DataFrame:
     )
     shared = uses.groupBy("path").count().where(F.col("count") > 1).select("path")
     contested = lookup(uses, shared, "path", "left_semi").select("kind", "row_id").distinct()
-    return screened.join(
-        contested.withColumn("clash", F.lit("conflict")), ["kind", "row_id"], "left"
-    ).select(*moves.columns, F.coalesce("status", "clash").alias("status"))
+    conflicts = contested.withColumn("clash", F.lit("conflict"))
+    judged = screened.join(conflicts, ["kind", "row_id"], "left")
+    return judged.select(*moves.columns, F.coalesce("status", "clash").alias("status"))
 
 
 def record_progress(ledger: DataFrame, moves: DataFrame) -> DataFrame:
@@ -53,7 +53,8 @@ def record_progress(ledger: DataFrame, moves: DataFrame) -> DataFrame:
     key = ledger_key(ledger)
     own_moves = moves.where((F.col("kind") == THUMB.name) == (key == "asset_file_id"))
     counts = own_moves.groupBy(F.col("row_id").alias(key)).agg(
-        F.count("*").cast("int").alias("moves"), F.count_if("is_done").cast("int").alias("moves_done")
+        F.count("*").cast("int").alias("moves"),
+        F.count_if("is_done").cast("int").alias("moves_done"),
     )
     finished = F.col("is_db_migrated") & (F.col("moves") == F.col("moves_done"))
     return (

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ownershift.distributed.sizes import reusable
 from ownershift.distributed.skew import lookup
 from ownershift.sources.scratch import stage
 
@@ -24,8 +25,8 @@ def _owner_blocks(holdings: DataFrame, owners_per_block: int) -> DataFrame:
 
 def _shared_counts(blocks: DataFrame) -> DataFrame:
     """``(owner_a, owner_b, shared)`` from the tiles that two blocks of one checksum span."""
-    block = F.col("block")
-    rows = blocks.select("checksum", block, F.explode(F.sequence(block, F.col("blocks") - 1)), "owners")
+    block, last_block = F.col("block"), F.col("blocks") - 1
+    rows = blocks.select("checksum", block, F.explode(F.sequence(block, last_block)), "owners")
     columns = blocks.select("checksum", F.explode(F.sequence(F.lit(0), block)), block, "owners")
     tile = ["checksum", "row", "column"]
     tiles = (
@@ -50,7 +51,7 @@ def shared_content_pairs(asset: DataFrame, owners_per_block: int = OWNERS_PER_BL
     that, holders are cut into tiles of bounded size that spread over the cluster, and equal tiles
     of different checksums are counted first and expanded only once.
     """
-    holdings = stage(asset.select(F.col("ownerId").alias("owner"), "checksum").distinct())
+    holdings = reusable(asset.select(F.col("ownerId").alias("owner"), "checksum").distinct())
     pairs = sized = stage(_shared_counts(_owner_blocks(holdings, owners_per_block)))
     sizes = holdings.groupBy("owner").count()
     for side in "ab":

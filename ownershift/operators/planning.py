@@ -61,7 +61,7 @@ def plan_assets(selected: DataFrame, handover: Handover, *extra: str) -> DataFra
     values = {
         "asset_id": F.col("id"),
         "old_owner_id": F.col("ownerId"),
-        "new_owner_id": handover.dest.id,
+        "new_owner_id": F.lit(handover.dest.id),
         **{kind.old: F.col(kind.column) for kind in ASSET_PATHS},
         **{kind.new: path for kind, path in rewritten_paths(handover).items()},
         **_new_row_state(selected),

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ownershift.distributed.bloom import narrow
+from ownershift.distributed.sizes import reusable
 from ownershift.distributed.skew import lookup
 from ownershift.functions.paths import LIBRARY, account_path, is_present, is_under
 from ownershift.operators.accounts import join_owner
@@ -21,9 +23,19 @@ def listed_files(media_file: DataFrame) -> DataFrame:
     return media_file.groupBy("path").agg(F.max("size_bytes").alias("size_bytes"))
 
 
-def with_listing(rows: DataFrame, media_file: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def listed_among(paths: DataFrame, media_file: DataFrame) -> DataFrame:
+    """``(path)``: the distinct values of a one-column table at which the listing has a file."""
+    wanted = paths.toDF("path")
+    listed = narrow(media_file.select("path"), wanted).distinct()
+    return listed.join(wanted.distinct(), "path", "left_semi")
+
+
+def with_listing(
+    rows: DataFrame, media_file: DataFrame, like: DataFrame | None = None
+) -> DataFrame:
     """Add ``listed`` (true or null) and ``size_bytes`` for each row's ``path``."""
-    return lookup(rows, listed_files(media_file).withColumn("listed", F.lit(True)), "path", like=like)
+    listing = listed_files(media_file).withColumn("listed", F.lit(True))
+    return lookup(rows, listing, "path", like=like)
 
 
 def size_totals() -> tuple[Column, Column]:
@@ -34,7 +46,7 @@ def size_totals() -> tuple[Column, Column]:
 
 def storage_by_owner(asset: DataFrame, asset_file: DataFrame, media_file: DataFrame) -> DataFrame:
     """The distinct paths, existing files and bytes of each owner's own assets, by kind."""
-    named = paths_of_assets(filter_internal(asset), asset_file, "ownerId")
+    named = paths_of_assets(filter_internal(asset), asset_file, "ownerId", selective=False)
     paths = named.select(F.col("ownerId").alias("owner_id"), "kind", "path").distinct()
     sized = with_listing(paths, media_file, like=catalog_paths(asset, asset_file))
     return sized.groupBy("owner_id", "kind").agg(F.count("*").alias("paths"), *size_totals())
@@ -44,16 +56,16 @@ def missing_files(asset: DataFrame, asset_file: DataFrame, media_file: DataFrame
     """The catalog paths under the media root at which there is no file, each with its owner."""
     paths = catalog_paths(asset.withColumn("assetId", F.col("id")), asset_file, "assetId")
     in_tree = paths.where(is_under(F.col("path")))
-    missing = lookup(in_tree, media_file.select("path").distinct(), "path", "left_anti")
+    missing = reusable(lookup(in_tree, media_file.select("path").distinct(), "path", "left_anti"))
     owners = asset.select(F.col("id").alias("assetId"), F.col("ownerId").alias("owner_id"))
-    owned = lookup(missing, owners, "assetId", like=asset_file)
+    owned = lookup(missing, narrow(owners, missing.select("assetId")), "assetId")
     return owned.select("kind", "row_id", "owner_id", "path")
 
 
 def _inventory(asset: DataFrame, asset_file: DataFrame, media_file: DataFrame) -> DataFrame:
     """One row per path: whether it is ``listed`` on disk, ``named`` by the catalog, and its size.
 
-    An aggregate instead of a join, so a path that very many rows share collapses before the shuffle.
+    An aggregate instead of a join, so a path that many rows share collapses before the shuffle.
     """
     own_paths = F.explode(F.array(*(kind.column for kind in ASSET_PATHS))).alias("path")
     named = asset.select(own_paths).union(asset_file.select("path")).where(F.isnotnull("path"))
@@ -74,7 +86,7 @@ def orphan_files(
     file_ledger: DataFrame,
     media_file: DataFrame,
 ) -> DataFrame:
-    """The files that no catalog row names; ``awaits_move`` marks those a migration has yet to move."""
+    """The files that no catalog row names; ``awaits_move`` marks those still to be moved."""
     due = (filter_unmoved(filter_applied(ledger)) for ledger in (asset_ledger, file_ledger))
     waiting = path_pairs(*due).select(F.col("old_path").alias("path")).distinct()
     return (
@@ -86,8 +98,10 @@ def orphan_files(
     )
 
 
-def lost_file_candidates(asset: DataFrame, asset_file: DataFrame, media_file: DataFrame) -> DataFrame:
-    """Missing files for which an unclaimed file lies at the same place in another account's folder."""
+def lost_file_candidates(
+    asset: DataFrame, asset_file: DataFrame, media_file: DataFrame
+) -> DataFrame:
+    """Missing files for which an unclaimed one lies at the same place in another account folder."""
     place = account_path(F.col("path"))
     unmatched = stage(
         _inventory(asset, asset_file, media_file)
@@ -99,8 +113,10 @@ def lost_file_candidates(asset: DataFrame, asset_file: DataFrame, media_file: Da
         .groupBy("tree", "rest")
         .agg(F.min("path").alias("found_path"), F.count("*").alias("candidates"))
     )
-    found = lookup(unmatched.where(~F.col("listed")), strays, ["tree", "rest"], "inner")
-    located = lookup(catalog_paths(asset, asset_file), found, "path", "inner")
+    missing = unmatched.where(~F.col("listed"))
+    found = lookup(missing, strays, ["tree", "rest"], "inner")
+    naming = narrow(catalog_paths(asset, asset_file), missing.select("path"))
+    located = lookup(reusable(naming), found, "path", "inner")
     return located.select("kind", "row_id", "path", "found_path", "candidates")
 
 
@@ -110,7 +126,7 @@ def misplaced_files(app_user: DataFrame, asset: DataFrame, asset_file: DataFrame
     by_label = (place.tree == LIBRARY) & is_present(F.col("label"))
     home = F.when(by_label, F.col("label")).otherwise(F.col("ownerId"))
     owned = join_owner(filter_eligible(asset), app_user)
-    paths = paths_of_assets(owned, asset_file, "ownerId", "label")
+    paths = paths_of_assets(owned, asset_file, "ownerId", "label", selective=False)
     return paths.where(F.when(place.folder != home, place.fits)).select(
         "kind",
         "row_id",
@@ -121,7 +137,7 @@ def misplaced_files(app_user: DataFrame, asset: DataFrame, asset_file: DataFrame
 
 
 def _with_catalog_paths(ledger: DataFrame, table: DataFrame, *kinds: PathKind) -> DataFrame:
-    """Applied rows with ``catalog``: a map from kind to the current path, null if the row is gone."""
+    """Applied rows with ``catalog``: a map from kind to current path, null if the row is gone."""
     columns = [kind.column for kind in kinds]
     rows = with_current(filter_applied(ledger), ledger_key(ledger), table, *columns)
     entries = (part for kind in kinds for part in (F.lit(kind.name), F.col("current")[kind.column]))
@@ -135,7 +151,7 @@ def verify_moves(
     file_ledger: DataFrame,
     media_file: DataFrame,
 ) -> DataFrame:
-    """A ``verdict`` on every applied move, from where the catalog and the disk have the file now."""
+    """A ``verdict`` on every applied move, from where the catalog and the disk have the file."""
     old, new = F.col("old_path"), F.col("new_path")
     checked = moves = stage(
         ledger_moves(
@@ -147,8 +163,7 @@ def verify_moves(
         .where(is_present(old) & is_present(new))
         .drop("command")
     )
-    involved = moves.select(F.explode(F.array(old, new)).alias("path")).distinct()
-    listed = media_file.select("path").distinct().join(involved, "path", "left_semi")
+    listed = stage(listed_among(moves.select(F.explode(F.array(old, new))), media_file))
     for end in ("old", "new"):
         at_end = listed.select(F.col("path").alias(f"{end}_path"), F.lit(True).alias(f"at_{end}"))
         checked = lookup(checked, at_end, f"{end}_path", spread_by=["row_id"], like=moves)

@@ -20,7 +20,10 @@ def _emails(app_user: DataFrame) -> DataFrame:
 
 
 def owner_overview(
-    asset: DataFrame, app_user: DataFrame, asset_filter: str = MATCH_ALL, src_user: str | None = None
+    asset: DataFrame,
+    app_user: DataFrame,
+    asset_filter: str = MATCH_ALL,
+    src_user: str | None = None,
 ) -> DataFrame:
     """``(src_user, num_assets)`` for each account with a matching asset, or for one email.
 

@@ -46,8 +46,9 @@ def validate_calls(migration_request: DataFrame, app_user: DataFrame) -> DataFra
     """
     calls, accounts = with_defaults(migration_request), accounts_by_email(app_user)
     for side in ("src", "dest"):
-        named = accounts.toDF(f"{side}_user", f"{side}_id", f"{side}_label")
-        calls = lookup(calls, named, f"{side}_user", spread_by=["request_id"], like=migration_request)
+        email = f"{side}_user"
+        named = accounts.toDF(email, f"{side}_id", f"{side}_label")
+        calls = lookup(calls, named, email, spread_by=["request_id"], like=migration_request)
     return calls.select(*migration_request.columns, *ACCOUNT_COLUMNS, _status().alias("status"))
 
 

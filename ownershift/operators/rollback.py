@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ownershift.distributed.sizes import reusable
 from ownershift.distributed.skew import lookup
 from ownershift.functions.commands import move_command
 from ownershift.operators.apply import with_current
 from ownershift.operators.ledger import filter_applied
 from ownershift.operators.manifest import ledger_moves
-from ownershift.schemas import ASSET_PATH_COLUMNS, ASSET_PATHS
+from ownershift.schemas import NEW_ASSET_VALUES, OLD_ASSET_VALUES
 
 
 def _outcome(can_restore: Column) -> Column:
@@ -27,46 +25,42 @@ def filter_restored(judged: DataFrame) -> DataFrame:
 
 
 def judge_assets(asset: DataFrame, asset_ledger: DataFrame) -> DataFrame:
-    """The applied rows with an ``outcome``: ``restored`` only if nothing changed since the apply."""
+    """The applied rows with an ``outcome``: ``restored`` only if nothing has changed since."""
     applied = filter_applied(asset_ledger)
-    written = {"ownerId": "new_owner_id", **{kind.column: kind.new for kind in ASSET_PATHS}}
-    unchanged = (F.col("current")[name].eqNullSafe(F.col(new)) for name, new in written.items())
-    can_restore = reduce(and_, unchanged, F.col("old_owner_id").isNotNull())
-    rows = with_current(applied, "asset_id", asset, "ownerId", *ASSET_PATH_COLUMNS)
+    rows = with_current(applied, "asset_id", asset, *NEW_ASSET_VALUES)
+    current = F.array(*(F.col("current")[name] for name in NEW_ASSET_VALUES))
+    can_restore = F.isnotnull("old_owner_id") & (current == F.array(*NEW_ASSET_VALUES.values()))
     return rows.select(*applied.columns, _outcome(can_restore))
 
 
-def judge_files(asset_file: DataFrame, file_ledger: DataFrame, judged_assets: DataFrame) -> DataFrame:
+def judge_files(
+    asset_file: DataFrame, file_ledger: DataFrame, judged_assets: DataFrame
+) -> DataFrame:
     """The applied rows with an ``outcome``: an unchanged file goes back only with its asset."""
     applied = filter_applied(file_ledger)
     parents = judged_assets.select(
         F.col("asset_id").alias("assetId"), F.col("outcome").alias("parent_outcome")
     )
-    rows = with_current(applied, "asset_file_id", asset_file, "assetId", "path")
+    rows = reusable(with_current(applied, "asset_file_id", asset_file, "assetId", "path"))
     can_restore = (F.col("path") == F.col("new_path")) & (F.col("parent_outcome") == "restored")
     joined = lookup(rows.select("*", "current.*"), parents, "assetId", spread_by=["asset_file_id"])
     return joined.select(*applied.columns, _outcome(can_restore))
 
 
-def restored_assets(judged_assets: DataFrame) -> DataFrame:
-    """What the rollback writes into ``asset``."""
-    return filter_restored(judged_assets).select(
-        F.col("asset_id").alias("id"),
-        F.col("old_owner_id").alias("ownerId"),
-        *(F.col(kind.old).alias(kind.column) for kind in ASSET_PATHS),
-    )
+def old_assets(ledger_rows: DataFrame) -> DataFrame:
+    """What undoing asset ledger rows writes into ``asset``."""
+    values = (F.col(old).alias(name) for name, old in OLD_ASSET_VALUES.items())
+    return ledger_rows.select(F.col("asset_id").alias("id"), *values)
 
 
-def restored_files(judged_files: DataFrame) -> DataFrame:
-    """What the rollback writes into ``asset_file``."""
-    return filter_restored(judged_files).select(
-        F.col("asset_file_id").alias("id"), F.col("old_path").alias("path")
-    )
+def old_files(ledger_rows: DataFrame) -> DataFrame:
+    """What undoing file ledger rows writes into ``asset_file``."""
+    return ledger_rows.select(F.col("asset_file_id").alias("id"), F.col("old_path").alias("path"))
 
 
-def reverse_moves(judged_assets: DataFrame, judged_files: DataFrame) -> DataFrame:
-    """The moves that take the files of restored rows back to where they came from."""
-    forward = ledger_moves(filter_restored(judged_assets), filter_restored(judged_files))
+def reverse_moves(asset_rows: DataFrame, file_rows: DataFrame) -> DataFrame:
+    """The moves that take the files of ledger rows back to where they came from."""
+    forward = ledger_moves(asset_rows, file_rows)
     return forward.select(
         "kind",
         "row_id",

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ownershift.arguments import MATCH_ALL
+from ownershift.distributed.bloom import narrow
 from ownershift.distributed.ordering import smallest
 from ownershift.distributed.skew import lookup
 from ownershift.errors import InvalidArgument
@@ -56,10 +57,16 @@ def select_assets(
     return next_batch(filter_eligible(filter_owner(matching, owner)), batch_size)
 
 
-def join_children(asset_file: DataFrame, parents: DataFrame, *columns: str) -> DataFrame:
-    """The derived files of ``parents`` (one row per ``asset_id``), with the parents' ``columns``."""
+def join_children(
+    asset_file: DataFrame, parents: DataFrame, *columns: str, selective: bool = True
+) -> DataFrame:
+    """The derived files of ``parents`` (one row per ``asset_id``), with their parent's ``columns``.
+
+    Other assets' files are dropped before the join. Turn ``selective`` off where the parents are
+    most of the catalog, so that this would only add work.
+    """
     keyed = parents.select(F.col("asset_id").alias("assetId"), *columns)
-    joined = lookup(
-        asset_file, keyed, "assetId", "inner" if columns else "left_semi", spread_by=["id"]
-    )
+    files = narrow(asset_file, keyed.select("assetId")) if selective else asset_file
+    how = "inner" if columns else "left_semi"
+    joined = lookup(files, keyed, "assetId", how, spread_by=["id"])
     return joined.select(*asset_file.columns, *columns)

@@ -22,6 +22,7 @@ def single_uploads(asset: DataFrame) -> DataFrame:
 
 
 def _joined(sessions: DataFrame) -> DataFrame:
+    """One session for all that share an uploader and a ``part``."""
     return sessions.groupBy(*UPLOADER, "part").agg(
         F.min("first_at").alias("first_at"),
         F.max("last_at").alias("last_at"),

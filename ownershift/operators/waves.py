@@ -2,26 +2,47 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ownershift.distributed.skew import lookup
 from ownershift.functions.commands import move_command
 from ownershift.functions.folders import Handover, Owner, rewrite_thumb
-from ownershift.operators.bulk import BulkRequests, select_batches, with_clashes
+from ownershift.operators.bulk import BulkRequests, select_batches, without_clashes
 from ownershift.operators.manifest import changed_paths
 from ownershift.operators.planning import rewritten_paths
 from ownershift.operators.selection import join_children
 from ownershift.schemas import ASSET_PATH_COLUMNS, ASSET_PATHS
-from ownershift.sources.scratch import stage
+from ownershift.sources.scratch import Pile, stage, store_and_measure
+
+
+def _last_waves(requests: DataFrame) -> DataFrame:
+    """``(ownerId, last_wave)``: the last wave in which each account gives or receives."""
+    roles = requests.select(F.explode(F.array("src_id", "dest_id")).alias("ownerId"), "wave")
+    return roles.groupBy("ownerId").agg(F.max("wave").alias("last_wave"))
 
 
 def _assets_in_play(requests: BulkRequests, asset: DataFrame) -> DataFrame:
-    """The assets of every account that gives or receives, with the last wave in which it does."""
-    roles = requests.rows.select(F.explode(F.array("src_id", "dest_id")).alias("ownerId"), "wave")
-    accounts = roles.groupBy("ownerId").agg(F.max("wave").alias("last_wave"))
-    narrow = asset.select(requests.columns_used(asset))
-    return lookup(narrow, accounts, "ownerId", "inner", spread_by=["id"])
+    """The assets of every account that takes part, stored so that a wave reads only its own."""
+    used = asset.select(requests.columns_used(asset))
+    owned = lookup(used, _last_waves(requests.rows), "ownerId", "inner", spread_by=["id"])
+    first_paths = {kind.old: F.col(kind.column) for kind in ASSET_PATHS}
+    stored = stage(owned.sortWithinPartitions("last_wave"))
+    return stored.withColumns({"route": F.array("ownerId"), **first_paths})
+
+
+def _hand_over(selected: DataFrame) -> DataFrame:
+    paths = rewritten_paths(Handover.per_row())
+    return selected.withColumns(
+        {
+            "ownerId": F.col("dest_id"),
+            "last_wave": F.col("dest_last_wave"),
+            "route": F.array_append("route", F.col("dest_id")),
+            **{kind.column: path for kind, path in paths.items()},
+        }
+    )
 
 
 def run_waves(requests: BulkRequests, asset: DataFrame) -> DataFrame:
@@ -30,28 +51,27 @@ def run_waves(requests: BulkRequests, asset: DataFrame) -> DataFrame:
     Each comes with its final owner and paths, its ``route`` of owner ids and its first paths under
     the ledger's ``old_`` names. A clashing asset stays where it is.
 
-    An account gives only once, after all it receives. So when a wave looks at an account, nothing
-    has left it yet, and its assets are simply its own plus all arrivals so far. No wave rewrites
-    the catalog: each reads the accounts still in play and stores only the assets that it moved.
+    An account gives only once, in its last wave. So when a wave looks at an account, nothing has
+    left it yet, and its assets are simply its own plus all arrivals so far. No wave rewrites the
+    catalog: each reads the accounts still in play and stores only the assets that it moved.
     """
-    last_wave = requests.rows.agg(F.max("wave")).first()[0] or 0
-    first_paths = {kind.old: F.col(kind.column) for kind in ASSET_PATHS}
-    in_play = stage(_assets_in_play(requests, asset).sortWithinPartitions("last_wave"))
-    in_play = in_play.withColumns({"route": F.array("ownerId"), **first_paths})
-    arrivals = in_play.drop("last_wave").limit(0)
-    handed_over = {
-        "ownerId": F.col("dest_id"),
-        "route": F.array_append("route", F.col("dest_id")),
-        **{kind.column: path for kind, path in rewritten_paths(Handover.per_row()).items()},
-    }
-    for wave in range(1, last_wave + 1):
-        holdings = in_play.where(F.col("last_wave") >= wave).drop("last_wave").union(arrivals)
-        due = requests.where(F.col("wave") == wave)
-        selected = stage(select_batches(due, holdings, *holdings.columns))
-        moved = with_clashes(selected, holdings).where(~F.col("is_clash")).withColumns(handed_over)
-        arrivals = arrivals.union(stage(moved.select(arrivals.columns)))
+    in_play = _assets_in_play(requests, asset)
+    onward = _last_waves(requests.rows).toDF("dest_id", "dest_last_wave")
+    rows, measured = store_and_measure(
+        lookup(requests.rows, onward, "dest_id", spread_by=["request_id"]), waves=F.max("wave")
+    )
+    arrivals = Pile(in_play.limit(0))
+    for wave in range(1, (measured["waves"] or 0) + 1):
+        due = replace(requests, rows=rows.where(F.col("wave") == wave))
+        holdings = in_play.union(arrivals.rows).where(F.col("last_wave") >= wave)
+        on_offer = holdings.where(F.col("last_wave") == wave)
+        selected = stage(select_batches(due, on_offer, *in_play.columns, "dest_last_wave"))
+        moved = _hand_over(without_clashes(selected, holdings))
+        arrivals.add(stage(moved.select(in_play.columns)))
+
+    first_paths = (kind.old for kind in ASSET_PATHS)
     final = F.struct("ownerId", *ASSET_PATH_COLUMNS, "route", *first_paths)
-    latest = arrivals.groupBy("id").agg(F.max_by(final, F.size("route")).alias("final"))
+    latest = arrivals.rows.groupBy("id").agg(F.max_by(final, F.size("route")).alias("final"))
     return latest.select("id", "final.*")
 
 
@@ -70,6 +90,7 @@ def follow_routes(asset_file: DataFrame, moved: DataFrame) -> DataFrame:
 
 def direct_moves(moved: DataFrame, files: DataFrame) -> DataFrame:
     """One move per changed path, straight from the first to the final place."""
-    assets = moved.withColumnsRenamed({"id": "asset_id", **{k.column: k.new for k in ASSET_PATHS}})
+    ledger_names = {kind.column: kind.new for kind in ASSET_PATHS}
+    assets = moved.withColumnsRenamed({"id": "asset_id", **ledger_names})
     command = move_command(F.col("old_path"), F.col("new_path"))
     return changed_paths(assets, files).withColumn("command", command)

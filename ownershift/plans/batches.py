@@ -4,18 +4,23 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ownershift.arguments import DEFAULT_BATCH_SIZE, Migration
+from ownershift.distributed.sizes import is_small
 from ownershift.operators.manifest import move_manifest
 from ownershift.operators.reports import plan_stats
+from ownershift.plans.apply import apply_pending
+from ownershift.plans.catalog import store_by_owner
 from ownershift.plans.file_moves import move_files
+from ownershift.plans.in_database import DatabaseMigration
 from ownershift.plans.migration import PROGRESS_NOTE, MigrationJob
 from ownershift.plans.steps import export_move_script, export_review
+from ownershift.schemas import BATCH_REPORT
 from ownershift.session import concurrently
+from ownershift.sources.scratch import scratch_scope
 from ownershift.sources.tables import small_table
 from ownershift.sources.workspace import Draft, Workspace
 
@@ -33,27 +38,30 @@ class BatchReview:
     move_script: str
 
 
-def prepare_batch(job: MigrationJob) -> BatchReview:
-    """Plan the next batch, and commit it together with its review files and move list."""
-    with job.workspace.change() as draft:
-        selected = job.select(draft)
-        num_assets, _ = concurrently(
-            draft.spark, job.matching(draft).count, lambda: job.plan_into(draft, selected)
-        )
-        stats, *_ = concurrently(
-            draft.spark,
-            plan_stats(*draft.ledgers()).first,
-            lambda: export_review(draft),
-            lambda: export_move_script(draft, move_manifest(*draft.ledgers())),
-        )
+Confirm = Callable[[BatchReview], bool]
+
+
+def _write_review(draft: Draft, num_assets: int, ledgers: list[DataFrame]) -> BatchReview:
+    stats, *_ = concurrently(
+        draft.spark,
+        plan_stats(*ledgers).first,
+        lambda: export_review(draft, *ledgers),
+        lambda: export_move_script(draft, move_manifest(*ledgers)),
+    )
     exports = map(draft.export_path, ("asset_ledger_review", "file_ledger_review", "move_script"))
     review = BatchReview(num_assets, stats.asDict(), *exports)
-    log.info("planned %s: %s", job.migration, review)
+    log.info("planned: %s", review)
     return review
 
 
+def review_plan(job: MigrationJob) -> BatchReview:
+    """Export the pending rows and the move list as they are stored now, and count them."""
+    with job.workspace.change() as draft:
+        return _write_review(draft, job.matching(draft).count(), draft.ledgers())
+
+
 def migrate_batch(
-    workspace: Workspace, migration: Migration, media_dir: str, confirm: Callable[[BatchReview], bool]
+    workspace: Workspace, migration: Migration, media_dir: str, confirm: Confirm
 ) -> DataFrame | None:
     """Plan one batch and, if ``confirm`` agrees, apply it and then move its files.
 
@@ -61,57 +69,68 @@ def migrate_batch(
     it again takes the next batch. A refused apply raises before any file moves.
     """
     job = MigrationJob(workspace, migration)
-    if not confirm(prepare_batch(job)):
+    job.plan()
+    if not confirm(review_plan(job)):
         return None
     job.apply()
     return move_files(workspace, media_dir)
 
 
-def growing_batch_size(round_no: int) -> int:
-    """2, 10, 100 and so on: a mistake shows while little has changed, yet few batches are needed."""
-    return max(DEFAULT_BATCH_SIZE, 10 ** (round_no - 1))
+def migrate_database_batch(
+    job: DatabaseMigration, workspace: Workspace, media_dir: str, confirm: Confirm
+) -> DataFrame | None:
+    """``migrate_batch`` for a catalog in a database; the workspace only takes the review files."""
+    job.plan()
+    with workspace.change() as draft:
+        review = _write_review(draft, job.matching().count(), job.ledgers())
+    if not confirm(review):
+        return None
+    job.apply()
+    return job.move_files(media_dir)
+
+
+def growing_batch_size(number: int) -> int:
+    """2, 10, 100 and so on: a mistake shows while little has changed, yet few batches suffice."""
+    return max(DEFAULT_BATCH_SIZE, 10 ** (number - 1))
 
 
 def migrate_in_rounds(
-    workspace: Workspace, migration: Migration, batch_size: Callable[[int], int] = growing_batch_size
+    workspace: Workspace,
+    migration: Migration,
+    batch_size: Callable[[int], int] = growing_batch_size,
 ) -> DataFrame:
-    """Plan and apply batch after batch, and return the table ``round_report``.
+    """Plan and apply batch after batch, and return the table ``batch_report``.
 
     Each batch is one commit, so after a stop the job carries on behind the last one. It ends when a
-    plan leaves nothing pending, or with a batch that is refused, which is reported and left pending.
+    plan leaves nothing pending, or with a refused batch, which is reported and left pending.
     """
     job = MigrationJob(workspace, migration)
-    while True:
+    current = workspace.latest()
+    if current.is_attached("asset") and not is_small(job.matching(current)):
+        # Sorted once, or else every batch would rewrite the whole catalog.
         with workspace.change() as draft:
-            applied = _run_next_batch(job, draft, batch_size)
-        if not applied:
-            return workspace.read("round_report")
-
-
-def _run_next_batch(job: MigrationJob, draft: Draft, batch_size: Callable[[int], int]) -> bool:
-    job.reset_if_changed(draft)
-    round_no = draft.notes.get(PROGRESS_NOTE, 0) + 1
-    job.migration = replace(job.migration, batch_size=batch_size(round_no))
-    selected = job.select(draft)
+            store_by_owner(draft, draft.read("asset"), draft.read("asset_file"))
+    while True:
+        with scratch_scope(), workspace.change() as draft:
+            job.reset_if_changed(draft)
+            number = draft.notes.get(PROGRESS_NOTE, 0) + 1
+            has_work = _plan_and_report(job.with_batch_size(batch_size(number)), draft, number)
+            if not has_work or apply_pending(draft, job.handover.dest) is not None:
+                return draft.read("batch_report")
+            draft.notes[PROGRESS_NOTE] = number
+
+
+def _plan_and_report(job: MigrationJob, draft: Draft, number: int) -> bool:
+    """Plan the batch with this number; report it and return true if that leaves rows pending."""
+    spark, selected = draft.spark, job.select(draft)
     num_assets, _ = concurrently(
-        draft.spark, job.matching(draft).count, lambda: job.extend(draft, selected)
-    )
-    stats = plan_stats(*draft.ledgers())
-    counts = stats.first().asDict()
-    has_work = bool(counts["asset_pending"] or counts["asset_file_pending"])
-    report = small_table(draft.spark, [counts] if has_work else [], stats.schema).select(
-        F.lit(round_no).alias("round_no"),
-        F.lit(job.migration.batch_size).cast("long").alias("batch_size"),
-        F.lit(num_assets).cast("long").alias("num_assets"),
-        "*",
-    )
-    if round_no > 1:
-        report = draft.read("round_report").where(F.col("round_no") < round_no).union(report)
-    applied, _ = concurrently(
-        draft.spark,
-        lambda: has_work and not job.apply_into(draft),
-        lambda: draft.replace("round_report", report),
+        spark, job.matching(draft).count, lambda: job.extend(draft, selected)
     )
-    if applied:
-        draft.notes[PROGRESS_NOTE] = round_no
-    return applied
+    line = plan_stats(*draft.ledgers()).first().asDict()
+    line.update(round_no=number, batch_size=job.migration.batch_size, num_assets=num_assets)
+    has_work = line["asset_pending"] + line["asset_file_pending"] > 0
+    report = small_table(spark, [line] if has_work else [], BATCH_REPORT)
+    if number > 1:
+        report = draft.read("batch_report").where(f"round_no < {number}").union(report)
+    draft.replace("batch_report", report)
+    return has_work

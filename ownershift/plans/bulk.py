@@ -11,14 +11,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ownershift.distributed.sizes import reusable
 from ownershift.operators import bulk, waves
 from ownershift.operators.apply import asset_changes, file_changes
 from ownershift.operators.ledger import mark_migrated
 from ownershift.operators.manifest import ledger_moves
 from ownershift.operators.requests import filter_accepted, transfer_chains, validate_calls
-from ownershift.plans.steps import export_move_script, update_table
+from ownershift.plans.steps import write_changes
 from ownershift.schemas import ASSET_PATH_COLUMNS
-from ownershift.session import concurrently
 from ownershift.sources.scratch import stage
 from ownershift.sources.workspace import Draft, Workspace
 
@@ -26,7 +26,7 @@ from ownershift.sources.workspace import Draft, Workspace
 def triage_calls(workspace: Workspace, migration_request: DataFrame) -> DataFrame:
     """Sort the queue into ``accepted_call`` and ``quarantined_call``, and return both together."""
     with workspace.change() as draft:
-        calls = validate_calls(migration_request, draft.read("app_user"))
+        calls = reusable(validate_calls(migration_request, draft.read("app_user")))
         draft.replace_all(
             accepted_call=filter_accepted(calls), quarantined_call=calls.where("status != 'ok'")
         )
@@ -34,7 +34,8 @@ def triage_calls(workspace: Workspace, migration_request: DataFrame) -> DataFram
 
 
 def _standing(draft: Draft, migration_request: DataFrame) -> bulk.BulkRequests:
-    return bulk.BulkRequests.from_queue(migration_request, draft.read("app_user"), draft.read("asset"))
+    app_user, asset = draft.read("app_user"), draft.read("asset")
+    return bulk.BulkRequests.from_queue(migration_request, app_user, asset)
 
 
 def plan_all(workspace: Workspace, migration_request: DataFrame) -> DataFrame:
@@ -44,8 +45,10 @@ def plan_all(workspace: Workspace, migration_request: DataFrame) -> DataFrame:
     """
     with workspace.change() as draft:
         requests = _standing(draft, migration_request)
-        planned = bulk.asset_ledger(bulk.select_batches(requests, draft.read("asset")))
-        draft.replace_all(bulk_asset_ledger=planned, quarantined_request=requests.rejected())
+        selected = bulk.select_batches(requests, draft.read("asset"), *ASSET_PATH_COLUMNS)
+        draft.replace_all(
+            bulk_asset_ledger=bulk.asset_ledger(selected), quarantined_request=requests.rejected()
+        )
         draft.truncate("bulk_file_ledger")
     return draft.read("bulk_asset_ledger")
 
@@ -58,9 +61,9 @@ def migrate_all(workspace: Workspace, migration_request: DataFrame) -> None:
     """
     with workspace.change() as draft:
         asset, requests = draft.read("asset"), _standing(draft, migration_request)
-        selected = stage(bulk.select_batches(requests, asset))
+        selected = stage(bulk.select_batches(requests, asset, "checksum", *ASSET_PATH_COLUMNS))
         refused = stage(bulk.refused_requests(selected, asset))
-        accepted = bulk.with_acceptance(selected, refused).where("is_accepted")
+        accepted = bulk.accepted_assets(selected, refused)
         duplicates = requests.rows.join(refused, "request_id", "left_semi")
         draft.replace_all(
             bulk_asset_ledger=mark_migrated(bulk.asset_ledger(accepted)),
@@ -70,8 +73,8 @@ def migrate_all(workspace: Workspace, migration_request: DataFrame) -> None:
             ),
         )
         assets, files = draft.read("bulk_asset_ledger"), draft.read("bulk_file_ledger")
-        changes = asset_changes(assets, F.col("new_owner_id")), file_changes(files)
-        _write_outcome(draft, *changes, ledger_moves(assets, files))
+        moves = ledger_moves(assets, files)
+        write_changes(draft, asset_changes(assets), file_changes(files), "bulk_move", moves)
 
 
 def migrate_in_waves(workspace: Workspace, migration_request: DataFrame) -> DataFrame:
@@ -85,23 +88,15 @@ def migrate_in_waves(workspace: Workspace, migration_request: DataFrame) -> Data
         requests = _standing(draft, migration_request)
         order = transfer_chains(requests.rows).select("src_user", "wave")
         ordered = replace(requests, rows=stage(requests.rows.join(order, "src_user")))
-        on_rings = ordered.rows.where(F.isnull("wave")).drop("wave").withColumn("cause", F.lit("ring"))
+        on_rings = ordered.rows.where(F.isnull("wave")).withColumn("cause", F.lit("ring"))
         runnable = ordered.where(F.isnotnull("wave"))
         draft.replace_all(
             wave_transfer=waves.run_waves(runnable, draft.read("asset")),
-            quarantined_request=runnable.rejected().drop("wave").unionByName(on_rings),
+            quarantined_request=runnable.rejected().unionByName(on_rings).drop("wave"),
         )
         moved = draft.read("wave_transfer")
         files = stage(waves.follow_routes(draft.read("asset_file"), moved))
-        changes = moved.select("id", "ownerId", *ASSET_PATH_COLUMNS), file_changes(files)
-        _write_outcome(draft, *changes, waves.direct_moves(moved, files))
+        assets = moved.select("id", "ownerId", *ASSET_PATH_COLUMNS)
+        moves = waves.direct_moves(moved, files)
+        write_changes(draft, assets, file_changes(files), "bulk_move", moves)
     return moved
-
-
-def _write_outcome(draft: Draft, assets: DataFrame, files: DataFrame, moves: DataFrame) -> None:
-    concurrently(
-        draft.spark,
-        lambda: update_table(draft, "asset", assets),
-        lambda: update_table(draft, "asset_file", files),
-        lambda: export_move_script(draft, draft.replace("bulk_move", moves)),
-    )

@@ -6,19 +6,33 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from ownershift.distributed.skew import lookup
 from ownershift.operators.catalog_checks import catalog_findings, check_columns, check_rows
-from ownershift.schemas import CATALOG_TABLES, SCHEMAS
+from ownershift.schemas import CATALOG_TABLES, LEDGER_TABLES, SCHEMAS
 from ownershift.session import concurrently
 from ownershift.sources.tables import read_table, read_tables, table_path
-from ownershift.sources.workspace import Workspace
+from ownershift.sources.workspace import Draft, Workspace
+
+
+def store_by_owner(draft: Draft, asset: DataFrame, asset_file: DataFrame) -> None:
+    """Store assets and their derived files in the order of owner and asset id.
+
+    A batch is a range in that order. So planning reads only the source account's files, and
+    applying rewrites only those of the batch. A large account simply spans many files.
+    """
+    owners = asset.selectExpr("id AS assetId", "ownerId")
+    files = lookup(asset_file, owners, "assetId", spread_by=["id"])
+    draft.replace_all(
+        asset=asset.orderBy("ownerId", "id"),
+        asset_file=files.orderBy("ownerId", "assetId", "id").select(asset_file.columns),
+    )
 
 
 def load_catalog(workspace: Workspace, data_dir: str) -> DataFrame:
     """Store the catalog of a data folder as one version, and return its ``catalog_finding`` table.
 
     A missing column, wrong type, repeated id or null in a required column stops the load. Findings
-    do not: every row is stored as it is. Rows are clustered by owner, so that planning reads and
-    applying rewrites only the files of the source account; a large account spans many files.
+    do not: every row is stored as it is.
     """
     spark = workspace.spark
 
@@ -29,10 +43,17 @@ def load_catalog(workspace: Workspace, data_dir: str) -> DataFrame:
     concurrently(spark, *(partial(check, name) for name in CATALOG_TABLES))
     app_user, asset, asset_file = read_tables(spark, data_dir, *CATALOG_TABLES)
     with workspace.change() as draft:
-        draft.replace_all(
-            app_user=app_user,
-            asset=asset.orderBy("ownerId", "id"),
-            asset_file=asset_file.orderBy("path", "id"),
-            catalog_finding=catalog_findings(app_user, asset, asset_file),
+        concurrently(
+            spark,
+            lambda: draft.replace("app_user", app_user),
+            lambda: store_by_owner(draft, asset, asset_file),
+            lambda: draft.replace("catalog_finding", catalog_findings(app_user, asset, asset_file)),
         )
     return workspace.read("catalog_finding")
+
+
+def compact(workspace: Workspace) -> None:
+    """Merge the small files that many batches leave, and put the catalog back in owner order."""
+    with workspace.change() as draft:
+        store_by_owner(draft, draft.read("asset"), draft.read("asset_file"))
+        draft.replace_all(**{name: draft.read(name).hint("rebalance") for name in LEDGER_TABLES})

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ownershift.operators import duration_model
-from ownershift.session import concurrently
-from ownershift.sources.scratch import stage_and_measure
+from ownershift.sources.scratch import store_and_measure
 from ownershift.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -26,29 +26,25 @@ def train_duration_model(workspace: Workspace, move_log: DataFrame) -> DataFrame
     every prediction is one millisecond.
     """
     held_out = F.col("attempt_id") % HOLD_OUT_EVERY == 0
-    attempts, training = stage_and_measure(
+    attempts, measured = store_and_measure(
         duration_model.timed_successes(move_log),
         median=F.percentile_approx(F.when(~held_out, F.col("duration_ms")), 0.5),
     )
     with workspace.change() as draft:
-        if training["median"] is None:
+        if measured["median"] is None:
             log.warning("the move log has no successful attempt to learn from")
             return draft.replace("held_out_move", attempts.withColumn("predicted_ms", F.lit(1.0)))
         model = duration_model.fit(attempts.where(~held_out))
-        errors = Observation()
-        predicted = duration_model.predict(model, attempts.where(held_out)).observe(
-            errors,
-            duration_model.log_error(F.col("predicted_ms")).alias("model_error"),
-            duration_model.log_error(F.lit(training["median"])).alias("baseline_error"),
+        draft.export("duration_model", model.save)
+        predictions, errors = store_and_measure(
+            duration_model.predict(model, attempts.where(held_out)),
+            partial(draft.replace, "held_out_move"),
+            model_error=duration_model.log_error(F.col("predicted_ms")),
+            baseline_error=duration_model.log_error(F.lit(measured["median"])),
         )
-        stored, _ = concurrently(
-            draft.spark,
-            lambda: draft.replace("held_out_move", predicted),
-            lambda: draft.export("duration_model", model.save),
-        )
-        draft.notes["duration_model"] = errors.get
-    log.info("held-out log error %(model_error)s, against %(baseline_error)s for the median", errors.get)
-    return stored
+        draft.notes["duration_model"] = errors
+    log.info("held-out error %(model_error)s, against %(baseline_error)s for the median", errors)
+    return predictions
 
 
 def load_duration_model(workspace: Workspace) -> PipelineModel:

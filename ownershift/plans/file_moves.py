@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ownershift.operators.manifest import outstanding_moves
@@ -14,13 +14,15 @@ from ownershift.operators.move_history import logged_progress
 from ownershift.operators.moves import is_done, record_progress, screen_moves
 from ownershift.schemas import LEDGER_TABLES
 from ownershift.sources.media_tree import judge_moves, perform_moves, require_media_root
-from ownershift.sources.scratch import stage
+from ownershift.sources.scratch import stage, store_and_measure
 from ownershift.sources.workspace import Draft, Workspace
 
 log = logging.getLogger(__name__)
 
 
-def run_moves(moves: DataFrame, media_dir: str, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def run_moves(
+    moves: DataFrame, media_dir: str, store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Carry out ``(kind, row_id, old_path, new_path)`` while ``store`` writes each one's status.
 
     Every move is judged, and the verdicts are stored, before any file is touched. A task that is
@@ -30,16 +32,14 @@ def run_moves(moves: DataFrame, media_dir: str, store: Callable[[DataFrame], Dat
     require_media_root(moves.sparkSession, media_dir)
     verdicts = stage(judge_moves(screen_moves(moves), media_dir))
     to_do = verdicts.withColumn("status", F.nullif("status", F.lit("moved")))
-    tally = Observation()
-    outcomes = perform_moves(to_do, media_dir).observe(
-        tally, F.count("*").alias("all"), F.count_if(~is_done()).alias("failed")
+    outcomes, tally = store_and_measure(
+        perform_moves(to_do, media_dir), store, all=F.count("*"), failed=F.count_if(~is_done())
     )
-    stored = store(outcomes)
-    if not tally.get["all"]:
+    if not tally["all"]:
         log.warning("there were no files to move")
-    elif tally.get["failed"]:
-        log.warning("%(failed)d of %(all)d moves failed; see the table move_outcome", tally.get)
-    return stored
+    elif tally["failed"]:
+        log.warning("%(failed)d of %(all)d moves failed; their status says why", tally)
+    return outcomes
 
 
 def _flag_moved_rows(draft: Draft, progress: DataFrame) -> list[DataFrame]:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,88 +13,113 @@ from ownershift.arguments import Migration
 from ownershift.errors import ApplyRefused
 from ownershift.operators import ledger
 from ownershift.operators.accounts import resolve_users
-from ownershift.operators.apply import refusal_causes
+from ownershift.operators.filters import columns_mentioned, filter_expression
+from ownershift.operators.guards import refusal_causes
 from ownershift.operators.manifest import move_manifest, outstanding_moves
 from ownershift.operators.moves import is_done, record_progress
 from ownershift.operators.planning import plan_asset_files, plan_assets
 from ownershift.operators.selection import join_children, select_assets
 from ownershift.plans.file_moves import run_moves
-from ownershift.schemas import ASSET_PATHS, LEDGER_TABLES, SCHEMAS, THUMB, WORK_TABLES, PathKind
-from ownershift.sources.database import Database, quote
-from ownershift.sources.scratch import stage
+from ownershift.schemas import (
+    ASSET,
+    ASSET_PATH_COLUMNS,
+    ASSET_PATHS,
+    LEDGER_TABLES,
+    SCHEMAS,
+    THUMB,
+    WORK_TABLES,
+    PathKind,
+)
+from ownershift.session import concurrently
+from ownershift.sources.database import Database, literal, quote
+from ownershift.sources.scratch import scratch_scope, stage
+from ownershift.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
+_PLANNED_COLUMNS = ("id", "ownerId", "isExternal", *ASSET_PATH_COLUMNS)
+_PENDING = 'NOT "is_db_migrated"'
+_UNMOVED = 'NOT "is_file_moved"'
+
 
 class DatabaseMigration:
     """One migration with its ledgers in the catalog's own database; each phase is one transaction.
 
-    The phases behave like those of ``MigrationJob``.
+    The phases behave like those of ``MigrationJob``. Only the rows of the two accounts and of the
+    ledgers are fetched, and only the columns that the phase needs.
     """
 
     def __init__(self, database: Database, migration: Migration):
         self.database = database
         self.migration = migration
-        self.handover = resolve_users(database.read("app_user"), migration.src_user, migration.dest_user)
+        app_user = database.read("app_user")
+        self.handover = resolve_users(app_user, migration.src_user, migration.dest_user)
+        self._owned_by_source = f'"ownerId" = {literal(self.handover.src.id)}'
         for name in WORK_TABLES:
             database.create_if_absent(name)
 
+    def matching(self) -> DataFrame:
+        """All assets of the source that match the filter, whether they can migrate or not."""
+        return filter_expression(self._source_assets(), self.migration.asset_filter)
+
+    def ledgers(self, where: str = "1=1") -> list[DataFrame]:
+        """The rows of the asset ledger and of the file ledger that meet a SQL condition."""
+        reads = (partial(self.database.read, name, where=where) for name in LEDGER_TABLES)
+        return concurrently(self.database.spark, *reads)
+
+    def moves(self) -> DataFrame:
+        """The file moves of all ledger rows that are not flagged as moved."""
+        return move_manifest(*self.ledgers(_UNMOVED))
+
+    @scratch_scope()
     def plan(self) -> None:
         """Add the next batch and its files to the ledgers, and save the arguments."""
         database, migration, handover = self.database, self.migration, self.handover
-        selected = select_assets(
-            database.read("asset"), handover.src, migration.asset_filter, migration.batch_size
+        asset, asset_file, continues = concurrently(
+            database.spark, self._source_assets, self._files_in_reach, self._continues
         )
-        stale = self._stale_ledgers()
-        assets, files = (
-            database.read(name).limit(0) if stale else database.read(name) for name in LEDGER_TABLES
-        )
-        new_assets = stage(ledger.absent_from(assets, plan_assets(selected, handover)))
-        children = join_children(database.read("asset_file"), assets.unionByName(new_assets))
+        selected = select_assets(asset, handover.src, migration.asset_filter, migration.batch_size)
+        if continues:
+            assets, files = self.ledgers()
+        else:
+            assets, files = (empty_table(database.spark, SCHEMAS[name]) for name in LEDGER_TABLES)
+        new_assets = stage(plan_assets(ledger.not_in_ledger(selected, assets), handover))
+        children = join_children(asset_file, assets.unionByName(new_assets))
         additions = {
             "asset_ledger": new_assets,
-            "file_ledger": ledger.absent_from(files, plan_asset_files(children, handover)),
+            "file_ledger": plan_asset_files(ledger.not_in_ledger(children, files), handover),
             "migration_state": ledger.state_row(database.spark, migration),
         }
         with self._uploaded(additions) as sent, database.transaction() as execute:
-            for name in (*stale, "migration_state"):
-                execute(f"DELETE FROM {database.table(name)}")
+            self._empty(execute, ["migration_state"] if continues else WORK_TABLES)
             for name, rows in additions.items():
                 columns = ", ".join(map(quote, rows.columns))
                 execute(f"INSERT INTO {database.table(name)} ({columns}) {sent[name]}")
 
+    @scratch_scope()
     def apply(self) -> None:
-        """Update the pending rows' assets and files and flag the ledgers, or raise ``ApplyRefused``."""
+        """Update the assets and files of the pending rows, or raise ``ApplyRefused``."""
         database = self.database
-        if stale := self._stale_ledgers():
+        if not self._continues():
             with database.transaction() as execute:
-                for name in stale:
-                    execute(f"DELETE FROM {database.table(name)}")
+                self._empty(execute, LEDGER_TABLES)
             return
-        tables = map(database.read, ("asset", "asset_file", *LEDGER_TABLES))
-        if causes := refusal_causes(*tables, self.handover.dest).groupBy("cause").count().collect():
-            raise ApplyRefused(dict(causes))
-        new_owner = f'"ownerId" = CAST(? AS {database.id_type})'
-        dest_id = database.spark.range(1, numPartitions=1).select(self.handover.dest.id).first()[0]
+        self._check_pending()
+        new_owner = f'"ownerId" = {literal(self.handover.dest.id)}'
         with database.transaction() as execute:
-            execute(self._update("asset", "asset_ledger", ASSET_PATHS, new_owner), dest_id)
-            execute(self._update("asset_file", "file_ledger", (THUMB,)))
-            for name in LEDGER_TABLES:
-                flag = quote("is_db_migrated")
-                execute(f"UPDATE {database.table(name)} SET {flag} = TRUE WHERE NOT {flag}")
-
-    def moves(self) -> DataFrame:
-        """The file moves of all ledger rows that are not flagged as moved."""
-        return move_manifest(*map(self.database.read, LEDGER_TABLES))
+            execute(self._update("asset", "asset_ledger", ASSET_PATHS, new_owner))
+            execute(self._update("asset_file", "file_ledger", [THUMB]))
+            for table in map(database.table, LEDGER_TABLES):
+                execute(f'UPDATE {table} SET "is_db_migrated" = TRUE WHERE {_PENDING}')
 
     def move_files(self, media_dir: str) -> DataFrame:
         """Move the files of applied rows, flag the rows that are done, and return each status."""
-        ledgers = {name: stage(ledger.filter_unmoved(self.database.read(name))) for name in LEDGER_TABLES}
-        outcomes = run_moves(outstanding_moves(*ledgers.values()), media_dir, stage)
+        ledgers = self.ledgers(_UNMOVED)
+        outcomes = run_moves(outstanding_moves(*ledgers), media_dir, stage)
         progress = outcomes.withColumn("is_done", is_done())
         finished = {
-            name: record_progress(rows, progress).where("is_file_moved").select(ledger.ledger_key(rows))
-            for name, rows in ledgers.items()
+            name: record_progress(rows, progress).where("is_file_moved").select(rows.columns[0])
+            for name, rows in zip(LEDGER_TABLES, ledgers)
         }
         with self._uploaded(finished) as sent, self.database.transaction() as execute:
             for name, keys in finished.items():
@@ -101,27 +127,66 @@ class DatabaseMigration:
                 execute(f"{flagged} WHERE {quote(keys.columns[0])} IN ({sent[name]})")
         return outcomes
 
-    @contextmanager
-    def _uploaded(self, tables: dict[str, DataFrame]) -> Iterator[dict[str, str]]:
-        with ExitStack() as uploads:
-            yield {name: uploads.enter_context(self.database.upload(tables[name])) for name in tables}
-
-    def _stale_ledgers(self) -> tuple[str, ...]:
-        """The ledgers to empty: both if they belong to another migration, else none."""
+    def _continues(self) -> bool:
+        """Whether the stored ledgers belong to this migration; if not, they are to be emptied."""
         saved = ledger.saved_migration(self.database.read("migration_state"))
-        if self.migration.continues(saved):
-            return ()
-        if saved:
+        if saved and not self.migration.continues(saved):
             log.warning("dropping the ledgers of %s to start %s", saved, self.migration)
-        return LEDGER_TABLES
+        return self.migration.continues(saved)
+
+    def _source_assets(self) -> DataFrame:
+        filtered_on = columns_mentioned(ASSET.names, self.migration.asset_filter or "")
+        columns = list(dict.fromkeys([*_PLANNED_COLUMNS, *filtered_on]))
+        return self.database.read("asset", columns, self._owned_by_source)
+
+    def _files_in_reach(self) -> DataFrame:
+        """The derived files of the source's assets and of those that were planned before."""
+        table = self.database.table
+        parents = (
+            f'SELECT "id" FROM {table("asset")} WHERE {self._owned_by_source} '
+            f'UNION SELECT "asset_id" FROM {table("asset_ledger")}'
+        )
+        columns = ["id", "assetId", "path"]
+        return self.database.read("asset_file", columns, f'"assetId" IN ({parents})')
+
+    def _check_pending(self) -> None:
+        read, dest = self.database.read, self.handover.dest
+        in_play = f'"ownerId" = {literal(dest.id)} OR "id" IN ({self._pending("asset_ledger")})'
+        losing_path = f'"id" IN ({self._pending("file_ledger")} AND "new_path" IS NULL)'
+        asset, asset_file, ledgers = concurrently(
+            self.database.spark,
+            lambda: read("asset", ["id", "ownerId", "checksum"], in_play),
+            lambda: read("asset_file", ["id"], losing_path),
+            lambda: self.ledgers(_PENDING),
+        )
+        refusal = refusal_causes(asset, asset_file, *ledgers, dest)
+        if causes := refusal.groupBy("cause").count().collect():
+            raise ApplyRefused(dict(causes))
 
-    def _update(self, table: str, ledger_name: str, kinds: tuple[PathKind, ...], *also: str) -> str:
+    def _pending(self, ledger_name: str) -> str:
+        """The query for the keys of a ledger's pending rows."""
+        key = quote(SCHEMAS[ledger_name].names[0])
+        return f"SELECT {key} FROM {self.database.table(ledger_name)} WHERE {_PENDING}"
+
+    def _update(self, name: str, ledger_name: str, kinds: Sequence[PathKind], *also: str) -> str:
         """The statement that copies the new paths of pending rows into a catalog table."""
-        target, key = self.database.table(table), quote(SCHEMAS[ledger_name].names[0])
-        planned = f"FROM {self.database.table(ledger_name)} planned WHERE"
+        target, planned = self.database.table(name), self.database.table(ledger_name)
+        own_row = f'{planned}.{quote(SCHEMAS[ledger_name].names[0])} = {target}."id"'
         paths = (
-            f'{quote(kind.column)} = (SELECT {quote(kind.new)} {planned} planned.{key} = {target}."id")'
+            f"{quote(kind.column)} = (SELECT {quote(kind.new)} FROM {planned} WHERE {own_row})"
             for kind in kinds
         )
-        pending = f'SELECT {key} {planned} NOT "is_db_migrated"'
-        return f'UPDATE {target} SET {", ".join([*also, *paths])} WHERE "id" IN ({pending})'
+        assignments = ", ".join([*also, *paths])
+        return f'UPDATE {target} SET {assignments} WHERE "id" IN ({self._pending(ledger_name)})'
+
+    def _empty(self, execute: Callable[[str], int], names: Sequence[str]) -> None:
+        for name in names:
+            execute(f"DELETE FROM {self.database.table(name)}")
+
+    @contextmanager
+    def _uploaded(self, tables: dict[str, DataFrame]) -> Iterator[dict[str, str]]:
+        with ExitStack() as uploads:
+            yield {
+                name: uploads.enter_context(self.database.upload(rows))
+                for name, rows in tables.items()
+            }

@@ -1,7 +1,8 @@
-"""The two phases of a migration: plan it into the ledgers, then apply the ledgers to the catalog."""
+"""The two phases of a migration: plan it into the ledgers, then apply those to the catalog."""
 
 from __future__ import annotations
 
+import copy
 import logging
 from dataclasses import replace
 from typing import NamedTuple
@@ -9,19 +10,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from ownershift.arguments import PLAN, Migration, parse_operation
-from ownershift.errors import ApplyRefused
-from ownershift.operators import apply, ledger
+from ownershift.operators import ledger
 from ownershift.operators.accounts import resolve_users
 from ownershift.operators.filters import filter_expression
 from ownershift.operators.links import widen_selection
 from ownershift.operators.manifest import move_manifest
 from ownershift.operators.planning import plan_asset_files, plan_assets, with_skip_reason
 from ownershift.operators.selection import filter_owner, join_children, next_batch, select_assets
-from ownershift.plans.steps import export_move_script
+from ownershift.plans.apply import apply_pending
 from ownershift.schemas import LEDGER_TABLES
 from ownershift.session import concurrently
-from ownershift.sources.scratch import stage
-from ownershift.sources.workspace import Draft, Workspace
+from ownershift.sources.workspace import Draft, Version, Workspace
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +40,8 @@ class MigrationJob:
     """One migration in one workspace. Creating the job fails on an unknown account.
 
     ``plan`` and ``apply`` each commit one version. The methods that take a draft are their steps,
-    for jobs that commit more in the same version.
+    for jobs that commit more in the same version. With ``library_sidecars``, a sidecar in the
+    library tree moves with its original instead of staying in the source's folder.
     """
 
     def __init__(self, workspace: Workspace, migration: Migration, library_sidecars: bool = False):
@@ -52,10 +52,16 @@ class MigrationJob:
         )
 
     @classmethod
-    def from_saved(cls, workspace: Workspace, **changes) -> MigrationJob:
-        """The migration that was last planned in the workspace, with some arguments changed."""
+    def from_saved(cls, workspace: Workspace, library_sidecars: bool = False) -> MigrationJob:
+        """The migration that was last planned in the workspace."""
         saved = ledger.require_saved_migration(workspace.read("migration_state"))
-        return cls(workspace, replace(saved, **changes))
+        return cls(workspace, saved, library_sidecars)
+
+    def with_batch_size(self, batch_size: int | None) -> MigrationJob:
+        """The same migration, which keeps its ledgers, with another batch size."""
+        resized = copy.copy(self)
+        resized.migration = replace(self.migration, batch_size=batch_size)
+        return resized
 
     def plan(self) -> Planned:
         """Dry run: add the next batch and its files to the ledgers. The catalog is not changed.
@@ -69,13 +75,16 @@ class MigrationJob:
     def plan_with_linked_assets(self) -> DataFrame:
         """Plan the next batch and every eligible asset of the source that is linked to it.
 
-        Returns ``(asset_id, hops)``, the fewest links between each such asset and the batch.
+        Returns the table ``linked_asset``: each such ``asset_id`` with ``hops``, the fewest links
+        between it and the batch.
         """
         with self.workspace.change() as draft:
             candidates = select_assets(draft.read("asset"), self.handover.src)
-            widened = stage(widen_selection(candidates, self.select(draft)).select("id", "hops"))
-            self.plan_into(draft, candidates.join(widened, "id", "left_semi"))
-        return widened.withColumnRenamed("id", "asset_id")
+            widened = widen_selection(candidates, self.select(draft))
+            linked = draft.replace("linked_asset", widened.withColumnRenamed("id", "asset_id"))
+            ids = linked.selectExpr("asset_id AS id")
+            self.plan_into(draft, candidates.join(ids, "id", "left_semi"))
+        return linked
 
     def plan_with_skips(self) -> Planned:
         """Plan the next batch without the duplicates and unsafe paths that would hold it up.
@@ -89,9 +98,13 @@ class MigrationJob:
             judged = plan_assets(with_skip_reason(matching, asset, handover.dest), handover)
             skipped = draft.replace("skipped_asset", judged.where("is_skipped"))
             children = join_children(draft.read("asset_file"), skipped, "skip_reason")
-            draft.replace("skipped_file", plan_asset_files(children, handover))
             rest = matching.join(skipped.selectExpr("asset_id AS id"), "id", "left_anti")
-            return self.plan_into(draft, next_batch(rest, self.migration.batch_size))
+            planned, _ = concurrently(
+                draft.spark,
+                lambda: self.plan_into(draft, next_batch(rest, self.migration.batch_size)),
+                lambda: draft.replace("skipped_file", plan_asset_files(children, handover)),
+            )
+        return planned
 
     def apply(self) -> None:
         """Write every pending ledger row to the catalog, flag the ledgers and list the file moves.
@@ -99,22 +112,21 @@ class MigrationJob:
         Raises ``ApplyRefused`` if any row forbids it; only the ``apply_refusal`` report is then
         stored. Arguments that differ from the saved ones empty the ledgers and apply nothing.
         """
-        causes = {}
         with self.workspace.change() as draft:
-            if not self.reset_if_changed(draft):
-                causes = self.apply_into(draft)
-        if causes:
-            raise ApplyRefused(causes)
+            was_reset = self.reset_if_changed(draft)
+            refusal = None if was_reset else apply_pending(draft, self.handover.dest)
+        if refusal:
+            raise refusal
 
-    def matching(self, draft: Draft) -> DataFrame:
+    def matching(self, version: Version) -> DataFrame:
         """All assets of the source that match the filter, whether they can migrate or not."""
-        matching = filter_expression(draft.read("asset"), self.migration.asset_filter)
+        matching = filter_expression(version.read("asset"), self.migration.asset_filter)
         return filter_owner(matching, self.handover.src)
 
-    def select(self, draft: Draft) -> DataFrame:
+    def select(self, version: Version) -> DataFrame:
         """The next batch. A broken filter or a negative size fails here, before any write."""
         asset_filter, batch_size = self.migration.asset_filter, self.migration.batch_size
-        return select_assets(draft.read("asset"), self.handover.src, asset_filter, batch_size)
+        return select_assets(version.read("asset"), self.handover.src, asset_filter, batch_size)
 
     def reset_if_changed(self, draft: Draft) -> bool:
         """Empty the ledgers unless they belong to this migration, and say whether it happened."""
@@ -142,61 +154,31 @@ class MigrationJob:
                 return Planned(assets, draft.read("file_ledger").limit(0))
             return Planned(assets, self.extend_files(draft, draft.read("asset_file")))
 
-        return concurrently(draft.spark, extend_ledgers, lambda: self.save_arguments(draft))[0]
+        planned, _ = concurrently(draft.spark, extend_ledgers, lambda: self.save_arguments(draft))
+        return planned
 
     def extend_assets(self, draft: Draft, selected: DataFrame) -> DataFrame:
         """Add the selected assets that the asset ledger lacks, and return the new rows."""
-        rows = ledger.absent_from(draft.read("asset_ledger"), plan_assets(selected, self.handover))
-        return draft.append("asset_ledger", rows)
+        unplanned = ledger.not_in_ledger(selected, draft.read("asset_ledger"))
+        return draft.append("asset_ledger", plan_assets(unplanned, self.handover))
 
     def extend_files(self, draft: Draft, asset_file: DataFrame) -> DataFrame:
         """Add the files of all ledger assets, applied ones too, that the file ledger lacks."""
         children = join_children(asset_file, draft.read("asset_ledger"))
-        planned = plan_asset_files(children, self.handover)
-        return draft.append("file_ledger", ledger.absent_from(draft.read("file_ledger"), planned))
+        unplanned = ledger.not_in_ledger(children, draft.read("file_ledger"))
+        return draft.append("file_ledger", plan_asset_files(unplanned, self.handover))
 
     def save_arguments(self, draft: Draft) -> None:
+        """Replace the saved arguments by one new row."""
         draft.replace("migration_state", ledger.state_row(draft.spark, self.migration))
 
-    def apply_into(self, draft: Draft) -> dict[str, int]:
-        """Apply the pending rows, or else return the number of rows per cause of the refusal."""
-        causes = self.check(draft)
-        if not causes:
-            assets, files = draft.ledgers()
-            flagged = {name: ledger.mark_migrated(draft.read(name)) for name in LEDGER_TABLES}
-            concurrently(
-                draft.spark,
-                lambda: self.write_assets(draft, assets),
-                lambda: self.write_files(draft, files),
-                lambda: draft.replace_all(**flagged),
-                lambda: export_move_script(draft, move_manifest(assets, files)),
-            )
-        return causes
-
-    def check(self, draft: Draft) -> dict[str, int]:
-        """Count the rows that forbid the apply by cause, and store them in ``apply_refusal``."""
-        tables = draft.read("asset"), draft.read("asset_file"), *draft.ledgers()
-        refusal = apply.refusal_causes(*tables, self.handover.dest)
-        if refusal.isEmpty():
-            draft.truncate("apply_refusal")
-            return {}
-        causes = dict(draft.replace("apply_refusal", refusal).groupBy("cause").count().collect())
-        log.warning("%s; the table apply_refusal lists the rows", ApplyRefused(causes))
-        return causes
-
-    def write_assets(self, draft: Draft, asset_ledger: DataFrame) -> None:
-        """The owner is the destination as it is now; the ledger's copy of its id is not used."""
-        ids = ledger.filter_pending(asset_ledger).selectExpr("asset_id AS id")
-        dest = self.handover.dest
-        draft.rewrite("asset", ids, lambda rows: apply.apply_assets(rows, asset_ledger, dest))
-
-    def write_files(self, draft: Draft, file_ledger: DataFrame) -> None:
-        ids = ledger.filter_pending(file_ledger).selectExpr("asset_file_id AS id")
-        draft.rewrite("asset_file", ids, lambda rows: apply.apply_asset_files(rows, file_ledger))
-
 
 def migrate(workspace: Workspace, migration: Migration, op: str | None = PLAN) -> DataFrame:
     """Run one phase, ``plan`` or ``apply``, and return the file moves that are outstanding."""
-    phase = MigrationJob.plan if parse_operation(op) == PLAN else MigrationJob.apply
-    phase(MigrationJob(workspace, migration))
+    operation = parse_operation(op)
+    job = MigrationJob(workspace, migration)
+    if operation == PLAN:
+        job.plan()
+    else:
+        job.apply()
     return move_manifest(*workspace.latest().ledgers())

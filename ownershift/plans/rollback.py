@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ownershift.operators import rollback
 from ownershift.operators.apply import with_current
-from ownershift.operators.ledger import absent_from, both_ledgers
+from ownershift.operators.ledger import both_ledgers, not_in_ledger
 from ownershift.plans.steps import export_move_script, update_table
 from ownershift.session import concurrently
 from ownershift.sources.workspace import Workspace
@@ -26,15 +26,16 @@ def roll_back(workspace: Workspace) -> DataFrame:
         assets = draft.replace("asset_rollback", judged_assets)
         judged_files = rollback.judge_files(draft.read("asset_file"), file_ledger, assets)
         files = draft.replace("file_rollback", judged_files)
-        moves = rollback.reverse_moves(assets, files)
+        restored_assets, restored_files = map(rollback.filter_restored, (assets, files))
+        moves = rollback.reverse_moves(restored_assets, restored_files)
         concurrently(
             draft.spark,
-            lambda: update_table(draft, "asset", rollback.restored_assets(assets)),
-            lambda: update_table(draft, "asset_file", rollback.restored_files(files)),
+            lambda: update_table(draft, "asset", rollback.old_assets(restored_assets)),
+            lambda: update_table(draft, "asset_file", rollback.old_files(restored_files)),
             lambda: export_move_script(draft, moves.where(F.isnotnull("command"))),
             lambda: draft.replace_all(
-                asset_ledger=absent_from(rollback.filter_restored(assets), asset_ledger),
-                file_ledger=absent_from(rollback.filter_restored(files), file_ledger),
+                asset_ledger=not_in_ledger(asset_ledger, restored_assets, "asset_id"),
+                file_ledger=not_in_ledger(file_ledger, restored_files, "asset_file_id"),
                 reverse_move=moves,
             ),
         )

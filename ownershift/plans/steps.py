@@ -24,18 +24,33 @@ def export_move_script(draft: Draft, moves: DataFrame) -> None:
     draft.export("move_script", partial(write_move_script, moves))
 
 
-def export_review(draft: Draft) -> None:
-    """Replace the exports ``asset_ledger_review`` and ``file_ledger_review`` by the pending rows."""
+def write_changes(
+    draft: Draft, assets: DataFrame, files: DataFrame, move_table: str, moves: DataFrame
+) -> None:
+    """Update both catalog tables, and store and export the file moves that must follow."""
+    concurrently(
+        draft.spark,
+        lambda: update_table(draft, "asset", assets),
+        lambda: update_table(draft, "asset_file", files),
+        lambda: export_move_script(draft, draft.replace(move_table, moves)),
+    )
 
-    def export(name: str) -> None:
-        pending = filter_pending(draft.read(name))
-        draft.export(f"{name}_review", partial(write_review, pending, [ledger_key(pending)]))
 
-    concurrently(draft.spark, *(partial(export, name) for name in LEDGER_TABLES))
+def export_review(draft: Draft, asset_ledger: DataFrame, file_ledger: DataFrame) -> None:
+    """Export the pending rows as ``asset_ledger_review`` and ``file_ledger_review``."""
+
+    def export(name: str, ledger: DataFrame) -> None:
+        draft.export(name, partial(write_review, filter_pending(ledger), [ledger_key(ledger)]))
+
+    concurrently(
+        draft.spark,
+        lambda: export("asset_ledger_review", asset_ledger),
+        lambda: export("file_ledger_review", file_ledger),
+    )
 
 
 def exported_review(version: Version) -> list[DataFrame]:
-    """The pending rows of the asset ledger and of the file ledger, as the review files have them."""
+    """The pending rows of both ledgers, as the review files have them."""
     return [
         read_review(version.spark, version.export_path(f"{name}_review"), version.read(name).schema)
         for name in LEDGER_TABLES

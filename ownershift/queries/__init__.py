@@ -1,6 +1,7 @@
 """Ready-to-run queries: each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 ``data_dir`` holds the tables as ``<name>.parquet`` and is never changed. A query that writes does
-so in a new workspace under ``spark.checkpoint.dir``. Further arguments default to the worked
-examples in ``examples``. Beside each module, ``<module>_sql`` states the same results in DuckDB SQL.
+so in a new workspace under ``spark.checkpoint.dir``, whose place it logs. Further arguments default
+to the worked examples in ``examples``. Beside each module, ``<module>_sql`` states the same results
+in DuckDB SQL.
 """

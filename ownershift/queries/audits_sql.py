@@ -9,7 +9,8 @@ changes AS (SELECT kind, row_id, old_path, new_path FROM pairs WHERE old_path <>
 TARGET_DIRECTORIES = f"""
 WITH {sql.accounts()}, {_CHANGES}
 SELECT *, target_dir IN (SELECT {sql.directory_of("path")} FROM media_file) AS has_files
-FROM (SELECT {sql.directory_of("new_path")} AS target_dir, count(*) AS moves FROM changes GROUP BY 1)"""
+FROM (SELECT {sql.directory_of("new_path")} AS target_dir, count(*) AS moves
+      FROM changes GROUP BY 1)"""
 
 TARGET_COLLISIONS = f"""
 WITH {sql.accounts(dest=FAMILY)}, {_CHANGES}, {sql.catalog_paths()}
@@ -35,7 +36,8 @@ REWRITE_HAZARDS = f"""
 WITH owned AS (
     SELECT asset.*, '/data/upload/' || ownerId AS upload,
            '(' || regexp_escape(upload) || '|'
-               || regexp_escape('/data/library/' || coalesce(storageLabel, ownerId)) || ')' AS folder
+               || regexp_escape('/data/library/' || coalesce(storageLabel, ownerId)) || ')'
+               AS folder
     FROM asset JOIN app_user ON app_user.id = ownerId WHERE {sql.ELIGIBLE}),
 tested AS (
     SELECT id AS asset_id, ownerId AS owner_id,

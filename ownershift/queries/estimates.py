@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ownershift.operators import estimates
+from ownershift.operators import duration_model, estimates
+from ownershift.operators.manifest import move_manifest
 from ownershift.operators.requests import standing_requests
 from ownershift.plans.durations import train_duration_model
 from ownershift.schemas import LEDGER_TABLES
@@ -35,7 +36,9 @@ def approx_directory_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.directory_counts(read_table(spark, data_dir, "media_file"))
 
 
-def plan_review_sample(spark: SparkSession, data_dir: str, size: int = 20, seed: int = 0) -> DataFrame:
+def plan_review_sample(
+    spark: SparkSession, data_dir: str, size: int = 20, seed: int = 0
+) -> DataFrame:
     """Draw a fair sample of each kind of pending move, for a plan that is too long to read."""
     return estimates.review_sample(*read_tables(spark, data_dir, *LEDGER_TABLES), size, seed)
 
@@ -44,3 +47,9 @@ def move_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from past moves how long a file takes to move, and predict the held-out attempts."""
     predicted = train_duration_model(Workspace.new(spark), read_table(spark, data_dir, "move_log"))
     return predicted.select("attempt_id", "duration_ms", "predicted_ms")
+
+
+def move_time_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate from past moves how long the outstanding moves of the stored ledgers will take."""
+    moves = move_manifest(*read_tables(spark, data_dir, *LEDGER_TABLES))
+    return duration_model.forecast(moves, *read_tables(spark, data_dir, "media_file", "move_log"))

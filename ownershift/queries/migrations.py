@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ownershift.arguments import Migration
+from ownershift.distributed.bloom import narrow
+from ownershift.distributed.sizes import reusable
 from ownershift.errors import ApplyRefused
-from ownershift.operators.apply import changed_values, duplicate_clashes
+from ownershift.operators.apply import changed_values
+from ownershift.operators.guards import duplicate_clashes
 from ownershift.operators.ledger import filter_applied
 from ownershift.operators.manifest import paths_of_assets
 from ownershift.operators.selection import filter_owner
 from ownershift.plans import batches
+from ownershift.plans.apply import write_assets
 from ownershift.plans.catalog import load_catalog
 from ownershift.plans.migration import MigrationJob
 from ownershift.plans.rollback import roll_back
@@ -28,9 +32,9 @@ from ownershift.sources.workspace import Workspace
 _ASSET_OUTCOME = ("id", "ownerId", *ASSET_PATH_COLUMNS, "updatedAt")
 
 
-def _saved_job(spark: SparkSession, data_dir: str, **changes) -> MigrationJob:
+def _saved_job(spark: SparkSession, data_dir: str) -> MigrationJob:
     workspace = Workspace.over(spark, data_dir, (*CATALOG_TABLES, *WORK_TABLES))
-    return MigrationJob.from_saved(workspace, **changes)
+    return MigrationJob.from_saved(workspace)
 
 
 def _try_apply(job: MigrationJob) -> Workspace:
@@ -64,7 +68,8 @@ def migrate_filtered(
     """Migrate the assets that a SQL condition selects, and show where their files now belong."""
     catalog = _run(spark, data_dir, migration).workspace.latest()
     ids = filter_applied(catalog.read("asset_ledger")).selectExpr("asset_id AS id")
-    migrated = catalog.read("asset").join(ids, "id", "left_semi")
+    asset = catalog.read("asset").select("id", "ownerId", *ASSET_PATH_COLUMNS)
+    migrated = reusable(narrow(asset, ids).join(ids, "id", "left_semi"))
     paths = paths_of_assets(migrated, catalog.read("asset_file"), "ownerId")
     return paths.select("kind", "row_id", "asset_id", F.col("ownerId").alias("owner_id"), "path")
 
@@ -78,11 +83,11 @@ def migrate_in_rounds(
 
 def migrate_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish a stopped migration from its saved arguments, and list the destination's paths."""
-    job = _saved_job(spark, data_dir, batch_size=None)
+    job = _saved_job(spark, data_dir).with_batch_size(None)
     job.plan()
     catalog = _try_apply(job).latest()
-    owned = filter_owner(catalog.read("asset"), job.handover.dest)
-    paths = paths_of_assets(owned, catalog.read("asset_file"))
+    owned = filter_owner(catalog.read("asset"), job.handover.dest).select("id", *ASSET_PATH_COLUMNS)
+    paths = paths_of_assets(reusable(owned), catalog.read("asset_file"))
     return paths.select("kind", "row_id", "asset_id", "path")
 
 
@@ -103,7 +108,8 @@ def apply_duplicate_guard(
     """Try a migration into an account that may hold the same content, and list the clashes."""
     job = _run(spark, data_dir, migration)
     with job.workspace.change() as draft:
-        clashes = duplicate_clashes(draft.read("asset"), draft.read("asset_ledger"), job.handover.dest)
+        asset, asset_ledger = draft.read("asset"), draft.read("asset_ledger")
+        clashes = duplicate_clashes(asset, asset_ledger, job.handover.dest)
         return draft.replace("duplicate_clash", clashes)
 
 
@@ -111,7 +117,7 @@ def apply_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop an apply after its first table, start anew, and list what changed."""
     stopped = _saved_job(spark, data_dir)
     abandoned = stopped.workspace.draft()
-    stopped.write_assets(abandoned, abandoned.read("asset_ledger"))
+    write_assets(abandoned, abandoned.read("asset_ledger"), stopped.handover.dest)
 
     restarted = _try_apply(MigrationJob.from_saved(Workspace(spark, stopped.workspace.root)))
     assets, files = (

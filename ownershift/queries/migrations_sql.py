@@ -49,7 +49,8 @@ batches AS (
     FROM batched GROUP BY ALL)
 SELECT round_no, batch_size,
        (sum(assets) OVER so_far - assets)::BIGINT AS asset_migrated,
-       (SELECT count(*) FROM asset WHERE ownerId = (SELECT id FROM src)) - asset_migrated AS num_assets,
+       (SELECT count(*) FROM asset WHERE ownerId = (SELECT id FROM src)) - asset_migrated
+           AS num_assets,
        assets AS asset_pending,
        (sum(file_count) OVER so_far - file_count)::BIGINT AS asset_file_migrated,
        file_count::BIGINT AS asset_file_pending,
@@ -59,9 +60,11 @@ WINDOW so_far AS (ORDER BY round_no)"""
 
 MIGRATE_RESUME = f"""
 WITH {sql.SAVED_ACCOUNTS}, {sql.asset_plan(sql.SAVED_FILTER)},
-assets AS (FROM asset_ledger UNION ALL BY NAME FROM asset_plan ANTI JOIN asset_ledger USING (asset_id)),
+assets AS (
+    FROM asset_ledger UNION ALL BY NAME FROM asset_plan ANTI JOIN asset_ledger USING (asset_id)),
 {sql.file_plan("assets")},
-files AS (FROM file_ledger UNION ALL BY NAME FROM file_plan ANTI JOIN file_ledger USING (asset_file_id)),
+files AS (
+    FROM file_ledger UNION ALL BY NAME FROM file_plan ANTI JOIN file_ledger USING (asset_file_id)),
 {sql.applied("assets", "files")}, {sql.catalog_paths("asset_after", "file_after")}
 SELECT paths.* FROM paths JOIN asset_after ON id = asset_id WHERE ownerId = (SELECT id FROM dest)"""
 
@@ -77,7 +80,8 @@ FROM (FROM asset WHERE ownerId = (SELECT id FROM src) AND {sql.ELIGIBLE}) a
 JOIN asset e USING (checksum) WHERE e.ownerId = (SELECT id FROM dest)"""
 
 _ASSET_VALUES = " UNION ALL ".join(
-    f"SELECT 'asset', id, '{column}', a.{column}, b.{column} FROM asset a JOIN asset_after b USING (id)"
+    f"SELECT 'asset', id, '{column}', a.{column}, b.{column} "
+    "FROM asset a JOIN asset_after b USING (id)"
     for column in ("ownerId", "originalPath", "encodedVideoPath", "sidecarPath")
 )
 
@@ -92,7 +96,8 @@ ROLLBACK_MIGRATION = """
 WITH assets AS (
     SELECT 'asset' AS ledger, asset_id AS row_id, CASE
         WHEN id IS NULL THEN 'gone'
-        WHEN old_owner_id IS NOT NULL AND ownerId = new_owner_id AND originalPath = new_original_path
+        WHEN old_owner_id IS NOT NULL AND ownerId = new_owner_id
+            AND originalPath = new_original_path
              AND encodedVideoPath IS NOT DISTINCT FROM new_encoded_video_path
              AND sidecarPath IS NOT DISTINCT FROM new_sidecar_path THEN 'restored'
         ELSE 'kept' END AS outcome,
@@ -106,5 +111,6 @@ SELECT 'asset_file', asset_file_id, CASE
     WHEN f.path = new_path AND a.outcome = 'restored' THEN 'restored'
     ELSE 'kept' END AS file_outcome,
     NULL, if(file_outcome = 'restored', old_path, f.path)
-FROM file_ledger LEFT JOIN asset_file f ON f.id = asset_file_id LEFT JOIN assets a ON a.row_id = f.assetId
+FROM file_ledger LEFT JOIN asset_file f ON f.id = asset_file_id
+LEFT JOIN assets a ON a.row_id = f.assetId
 WHERE is_db_migrated"""

@@ -13,8 +13,10 @@ progress AS (
                FROM move_log l
                WHERE l.old_path = m.old_path AND l.new_path = m.new_path AND exit_code = 0) AS done
     FROM moves m)
-SELECT ledger, row_id, count(kind)::INTEGER AS moves, (count(*) FILTER (done))::INTEGER AS moves_done,
-       bool_or(is_file_moved) OR bool_or(is_db_migrated) AND count(kind) = moves_done AS is_file_moved
+SELECT ledger, row_id, count(kind)::INTEGER AS moves,
+       (count(*) FILTER (done))::INTEGER AS moves_done,
+       bool_or(is_file_moved) OR bool_or(is_db_migrated) AND count(kind) = moves_done
+           AS is_file_moved
 FROM ledger_rows LEFT JOIN progress USING (ledger, row_id) GROUP BY ledger, row_id"""
 
 MOVE_RETRY_LIST = f"""

@@ -10,11 +10,9 @@ from ownershift.operators.ledger import both_ledgers, ledger_key
 from ownershift.plans.migration import MigrationJob, migrate
 from ownershift.plans.steps import export_review, exported_review
 from ownershift.queries import examples
-from ownershift.schemas import CATALOG_TABLES, LEDGER_TABLES, WORK_TABLES
+from ownershift.schemas import ASSET_PATHS, CATALOG_TABLES, LEDGER_TABLES, WORK_TABLES
 from ownershift.sources.workspace import Workspace
 
-_NEW_EXTRA_PATHS = ("new_encoded_video_path", "new_sidecar_path")
-
 
 def _marking_new(ledger: DataFrame, added: DataFrame) -> DataFrame:
     key = ledger_key(ledger)
@@ -75,11 +73,13 @@ def plan_move_commands(
 
 
 def plan_resume_assets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan the saved migration's next batch into its asset ledger, and mark the rows that are new."""
-    workspace = Workspace.over(spark, data_dir, ("app_user", "asset", "migration_state", "asset_ledger"))
+    """Plan the saved migration's next batch into its asset ledger, and mark the new rows."""
+    tables = ("app_user", "asset", "migration_state", "asset_ledger")
+    workspace = Workspace.over(spark, data_dir, tables)
     added = MigrationJob.from_saved(workspace).plan().assets
+    new_paths = (kind.new for kind in ASSET_PATHS)
     return _marking_new(workspace.read("asset_ledger"), added).select(
-        "asset_id", "old_original_path", "new_original_path", *_NEW_EXTRA_PATHS, "is_db_migrated", "is_new"
+        "asset_id", "old_original_path", *new_paths, "is_db_migrated", "is_new"
     )
 
 
@@ -120,13 +120,14 @@ def plan_with_linked_assets(
     """Widen a selection until no live photo, stack or look-alike group is torn, and plan it."""
     workspace = Workspace.over(spark, data_dir, ("app_user", "asset"))
     hops = MigrationJob(workspace, migration).plan_with_linked_assets()
-    return hops.join(workspace.read("asset_ledger").select("asset_id", "new_original_path"), "asset_id")
+    planned = workspace.read("asset_ledger").select("asset_id", "new_original_path")
+    return hops.join(planned, "asset_id")
 
 
 def plan_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pending rows of both ledgers to review files, and read them back."""
     workspace = Workspace.over(spark, data_dir, LEDGER_TABLES)
     with workspace.change() as draft:
-        export_review(draft)
+        export_review(draft, *draft.ledgers())
     shown = ("asset_id", "old_path", "new_path", "new_sidecar_path", "new_encoded_video_path")
     return both_ledgers(*exported_review(workspace.latest()), *shown)

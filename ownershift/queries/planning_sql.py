@@ -5,7 +5,8 @@ from ownershift.queries.examples import FAMILY, FIELD
 
 PLAN_ASSETS = f"WITH {sql.accounts()}, {sql.asset_plan()} FROM asset_commands"
 
-PLAN_ASSET_FILES = f"WITH {sql.accounts()}, {sql.asset_plan()}, {sql.file_plan()} FROM file_commands"
+PLAN_ASSET_FILES = f"""
+WITH {sql.accounts()}, {sql.asset_plan()}, {sql.file_plan()} FROM file_commands"""
 
 PLAN_MOVE_COMMANDS = f"""
 WITH {sql.accounts()}, {sql.asset_plan(sql.RECENT)}, {sql.file_plan()}, {sql.PLANNED_MOVES}
@@ -31,9 +32,11 @@ WITH {sql.SAVED}, {sql.accounts(FIELD, FAMILY)}, {sql.asset_plan()},
 same AS (FROM saved WHERE (src_user, dest_user, asset_filter) = ('{FIELD}', '{FAMILY}', '1=1')),
 kept_assets AS (FROM asset_ledger WHERE EXISTS (FROM same)),
 kept_files AS (FROM file_ledger WHERE EXISTS (FROM same)),
-assets AS (FROM kept_assets UNION ALL BY NAME FROM asset_plan ANTI JOIN kept_assets USING (asset_id)),
+assets AS (
+    FROM kept_assets UNION ALL BY NAME FROM asset_plan ANTI JOIN kept_assets USING (asset_id)),
 {sql.file_plan("assets")},
-files AS (FROM kept_files UNION ALL BY NAME FROM file_plan ANTI JOIN kept_files USING (asset_file_id)),
+files AS (
+    FROM kept_files UNION ALL BY NAME FROM file_plan ANTI JOIN kept_files USING (asset_file_id)),
 {sql.stacked_ledgers("assets", "files")}
 SELECT ledger, row_id, old_path, new_path, is_db_migrated FROM ledger_rows"""
 
@@ -43,10 +46,12 @@ judged AS (
     SELECT id AS asset_id, CASE
         WHEN checksum IN (SELECT checksum FROM asset WHERE ownerId = (SELECT id FROM dest))
             THEN 'duplicate'
-        WHEN regexp_matches(concat(originalPath, sidecarPath, encodedVideoPath), '[\x00-\x1f"$''\\`]')
+        WHEN regexp_matches(concat(originalPath, sidecarPath, encodedVideoPath),
+                            '[\x00-\x1f"$''\\`]')
             THEN 'unsafe_path' END AS skip_reason
     FROM asset WHERE ownerId = (SELECT id FROM src) AND {sql.ELIGIBLE})
-SELECT 'asset' AS ledger, asset_id AS row_id, asset_id, skip_reason IS NOT NULL AS is_skipped, skip_reason
+SELECT 'asset' AS ledger, asset_id AS row_id, asset_id,
+       skip_reason IS NOT NULL AS is_skipped, skip_reason
 FROM judged
 UNION ALL
 SELECT 'asset_file', id, asset_id, skip_reason IS NOT NULL, skip_reason

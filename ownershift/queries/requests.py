@@ -28,21 +28,22 @@ def _bulk_requests(spark: SparkSession, data_dir: str) -> tuple[bulk.BulkRequest
     return bulk.BulkRequests.from_queue(_queue(spark, data_dir), app_user, asset), asset
 
 
-def _selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage(bulk.select_batches(*_bulk_requests(spark, data_dir)))
+def _selection(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return stage(bulk.select_batches(*_bulk_requests(spark, data_dir), *columns))
 
 
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every queued call and resolve its two accounts before anything runs."""
     workspace = Workspace.over(spark, data_dir, ["app_user"])
     calls = bulk_jobs.triage_calls(workspace, _queue(spark, data_dir))
-    return calls.select("request_id", "op", "src_id", "dest_id", "src_label", "dest_label", "status")
+    accounts = ("src_id", "dest_id", "src_label", "dest_label")
+    return calls.select("request_id", "op", *accounts, "status")
 
 
 def request_resets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the calls that would empty the shared ledgers because their arguments differ."""
-    calls = requests.validate_calls(_queue(spark, data_dir), read_table(spark, data_dir, "app_user"))
-    return requests.ledger_resets(calls)
+    app_user = read_table(spark, data_dir, "app_user")
+    return requests.ledger_resets(requests.validate_calls(_queue(spark, data_dir), app_user))
 
 
 def transfer_final_owner(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,8 @@ def bulk_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bulk_duplicate_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find planned assets whose content the destination holds or gets from an earlier request."""
-    return bulk.duplicate_check(_selection(spark, data_dir), read_table(spark, data_dir, "asset"))
+    selected = _selection(spark, data_dir, "checksum")
+    return bulk.duplicate_check(selected, read_table(spark, data_dir, "asset"))
 
 
 def bulk_migrate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,15 +89,14 @@ def bulk_migrate(spark: SparkSession, data_dir: str) -> DataFrame:
 def bulk_owner_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile each account's asset count before and after a bulk migration."""
     asset, app_user = read_tables(spark, data_dir, "asset", "app_user")
-    selected = _selection(spark, data_dir)
-    judged = bulk.with_acceptance(selected, bulk.refused_requests(selected, asset))
-    return bulk.owner_balance(judged, asset, app_user)
+    return bulk.owner_balance(_selection(spark, data_dir, "checksum"), asset, app_user)
 
 
 def bulk_move_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the files and bytes that all requested migrations would bring to each destination."""
     asset_file, media_file = read_tables(spark, data_dir, "asset_file", "media_file")
-    return bulk.move_volume(_selection(spark, data_dir), asset_file, media_file)
+    selected = _selection(spark, data_dir, *ASSET_PATH_COLUMNS)
+    return bulk.move_volume(selected, asset_file, media_file)
 
 
 def migrate_in_waves(spark: SparkSession, data_dir: str) -> DataFrame:

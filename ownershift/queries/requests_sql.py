@@ -6,9 +6,11 @@ The bulk queries evaluate each request's filter text, which one SQL statement ca
 from ownershift.queries import shared_sql as sql
 
 _CALLS = """calls AS (
-    SELECT request_id, requested_at, src_user, dest_user, coalesce(asset_filter, '1=1') AS condition,
+    SELECT request_id, requested_at, src_user, dest_user,
+           coalesce(asset_filter, '1=1') AS condition,
            lower(trim(op, ' ')) AS phase, s.id AS src_id, d.id AS dest_id,
-           coalesce(s.storageLabel, s.id) AS src_label, coalesce(d.storageLabel, d.id) AS dest_label,
+           coalesce(s.storageLabel, s.id) AS src_label,
+           coalesce(d.storageLabel, d.id) AS dest_label,
            CASE WHEN coalesce(src_user, '') = '' OR coalesce(dest_user, '') = '' THEN 'missing_user'
                 WHEN coalesce(phase, '') NOT IN ('plan', 'apply') THEN 'invalid_op'
                 WHEN s.id IS NULL THEN 'unknown_source'
@@ -36,7 +38,8 @@ replayed AS (
               OVER (ORDER BY requested_at, request_id) AS saved_request_id
     FROM calls WHERE status = 'ok')
 SELECT c.request_id, c.phase AS op, saved_request_id,
-       (c.src_user, c.dest_user, c.condition) IS DISTINCT FROM (s.src_user, s.dest_user, s.condition)
+       (c.src_user, c.dest_user, c.condition)
+           IS DISTINCT FROM (s.src_user, s.dest_user, s.condition)
            AS resets
 FROM replayed c LEFT JOIN calls s ON s.request_id = saved_request_id"""
 

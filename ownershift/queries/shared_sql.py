@@ -23,7 +23,8 @@ STANDING = """standing AS (
     JOIN app_user s ON s.email = src_user
     JOIN app_user d ON d.email = dest_user
     WHERE lower(trim(op, ' ')) = 'plan' AND s.id <> d.id
-    QUALIFY row_number() OVER (PARTITION BY src_user ORDER BY requested_at DESC, request_id DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY src_user ORDER BY requested_at DESC, request_id DESC) = 1)"""
 
 LISTED = "listed AS (SELECT path, max(size_bytes) AS size_bytes FROM media_file GROUP BY path)"
 
@@ -32,6 +33,11 @@ def directory_of(path: str) -> str:
     return f"rtrim(regexp_extract({path}, '(?s)^(.*)/.', 1), '/')"
 
 
+def inside_tree(path: str) -> str:
+    climbs = f"list_contains(string_split({path}, '/'), '..')"
+    return f"(starts_with({path}, '/data/') AND NOT {climbs})"
+
+
 def command_for(old: str, new: str) -> str:
     def quoted(text: str) -> str:
         for special in '\\"$`':
@@ -62,7 +68,7 @@ def rewritten(path: str, *trees: str) -> str:
 
 
 def asset_plan(condition: str = "true", limit: str = "ALL") -> str:
-    """``asset_plan``: fresh ledger rows for the source's eligible assets that meet the condition."""
+    """``asset_plan``: fresh ledger rows for the source's eligible assets that match."""
     return f"""asset_plan AS (
     SELECT id AS asset_id, ownerId AS old_owner_id, (SELECT id FROM dest) AS new_owner_id,
            originalPath AS old_original_path,
@@ -128,7 +134,8 @@ def applied(assets: str = "asset_ledger", files: str = "file_ledger") -> str:
     return f"""obstacles AS (
     SELECT a.id FROM asset a JOIN {assets} p ON p.asset_id = a.id AND NOT is_db_migrated
     WHERE new_original_path IS NULL OR EXISTS (
-        FROM asset o WHERE o.ownerId = (SELECT id FROM dest) AND o.checksum = a.checksum AND o.id <> a.id)
+        FROM asset o
+        WHERE o.ownerId = (SELECT id FROM dest) AND o.checksum = a.checksum AND o.id <> a.id)
     UNION ALL
     SELECT id FROM asset_file JOIN {files} ON asset_file_id = id
     WHERE NOT is_db_migrated AND new_path IS NULL),
@@ -142,7 +149,8 @@ asset_after AS (
         ON p.asset_id = id),
 file_after AS (
     SELECT id, assetId, type, coalesce(new_path, path) AS path, updatedAt
-    FROM asset_file LEFT JOIN (FROM {files} WHERE NOT is_db_migrated AND NOT EXISTS (FROM obstacles))
+    FROM asset_file
+    LEFT JOIN (FROM {files} WHERE NOT is_db_migrated AND NOT EXISTS (FROM obstacles))
         ON asset_file_id = id)"""
 
 

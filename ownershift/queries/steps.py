@@ -17,8 +17,8 @@ from ownershift.errors import ApplyRefused
 from ownershift.functions import commands, folders, paths
 from ownershift.operators import (
     accounts,
-    apply,
     filters,
+    guards,
     ledger,
     manifest,
     planning,
@@ -47,8 +47,8 @@ def _saved(spark: SparkSession, data_dir: str) -> Migration:
 
 def _planned_assets(spark: SparkSession, data_dir: str, migration: Migration) -> DataFrame:
     asset, handover = read_table(spark, data_dir, "asset"), _handover(spark, data_dir, migration)
-    batch = selection.select_assets(asset, handover.src, migration.asset_filter, migration.batch_size)
-    return planning.plan_assets(batch, handover)
+    matching = selection.select_assets(asset, handover.src, migration.asset_filter)
+    return planning.plan_assets(selection.next_batch(matching, migration.batch_size), handover)
 
 
 def _on_both_ledgers(
@@ -82,12 +82,14 @@ def scan_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """All assets of the source account."""
     source = _handover(spark, data_dir, examples.WHOLE_ACCOUNT).src
-    return selection.filter_owner(read_table(spark, data_dir, "asset"), source).select(*_ASSET_SUMMARY)
+    owned = selection.filter_owner(read_table(spark, data_dir, "asset"), source)
+    return owned.select(*_ASSET_SUMMARY)
 
 
 def filter_expression(spark: SparkSession, data_dir: str, text: str = examples.RECENT) -> DataFrame:
     """The assets of any owner for which a filter is true."""
-    return filters.filter_expression(read_table(spark, data_dir, "asset"), text).select(*_ASSET_SUMMARY)
+    matching = filters.filter_expression(read_table(spark, data_dir, "asset"), text)
+    return matching.select(*_ASSET_SUMMARY)
 
 
 def filter_internal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,8 +200,8 @@ def mark_migrated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_children(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file ledger in the order in which it is exported."""
-    files = read_table(spark, data_dir, "file_ledger")
-    return files.select("asset_file_id", "asset_id", "old_path", "new_path").orderBy("asset_file_id")
+    files = read_table(spark, data_dir, "file_ledger").orderBy("asset_file_id")
+    return files.select("asset_file_id", "asset_id", "old_path", "new_path")
 
 
 def move_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,13 +221,14 @@ def duplicate_guard(
 ) -> DataFrame:
     """The rows for which a migration's apply would be refused, found without writing anything."""
     asset, asset_file = read_tables(spark, data_dir, "asset", "asset_file")
-    handover, assets = _handover(spark, data_dir, migration), _planned_assets(spark, data_dir, migration)
+    handover = _handover(spark, data_dir, migration)
+    assets = _planned_assets(spark, data_dir, migration)
     files = planning.plan_asset_files(selection.join_children(asset_file, assets), handover)
-    return apply.refusal_causes(asset, asset_file, assets, files, handover.dest)
+    return guards.refusal_causes(asset, asset_file, assets, files, handover.dest)
 
 
 def migrate(spark: SparkSession, data_dir: str, op: str = APPLY) -> DataFrame:
-    """Run one phase of the saved migration through the entry point, and list the moves after it."""
+    """Run one phase of the saved migration through the entry point, and list its moves."""
     workspace = Workspace.over(spark, data_dir, (*CATALOG_TABLES, *WORK_TABLES))
     with suppress(ApplyRefused):
         return phases.migrate(workspace, _saved(spark, data_dir), op)

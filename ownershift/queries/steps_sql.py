@@ -13,11 +13,13 @@ SELECT ledger, row_id, old_path, new_path, is_db_migrated, is_file_moved FROM le
 
 def _rewritten(table: str, column: str, *trees: str) -> str:
     new_path = sql.rewritten(column, *trees)
-    return f"WITH {sql.accounts()} SELECT id, {column} AS old_path, {new_path} AS new_path FROM {table}"
+    return f"""
+WITH {sql.accounts()} SELECT id, {column} AS old_path, {new_path} AS new_path FROM {table}"""
 
 
 SCAN_TABLES = " UNION ALL ".join(
-    f"""SELECT '{name}' AS table_name, count(*) AS row_count, min(id) AS first_id, max(id) AS last_id
+    f"""SELECT '{name}' AS table_name, count(*) AS row_count,
+              min(id) AS first_id, max(id) AS last_id
     FROM {name}"""
     for name in CATALOG_TABLES
 )

@@ -8,7 +8,8 @@ _PLACE = """regexp_extract(path, '(?s)^/data/(upload|library|encoded-video|thumb
 VERIFY_MIGRATION = f"""
 WITH {sql.moves()}, {sql.catalog_paths()}, {sql.LISTED}
 SELECT kind, row_id, new_path, CASE
-    WHEN NOT if(kind = 'thumb', row_id IN (SELECT id FROM asset_file), row_id IN (SELECT id FROM asset))
+    WHEN NOT if(kind = 'thumb', row_id IN (SELECT id FROM asset_file),
+                row_id IN (SELECT id FROM asset))
         THEN 'row_gone'
     WHEN paths.path IS DISTINCT FROM new_path THEN 'catalog_differs'
     WHEN n.path IS NOT NULL AND (o.path IS NULL OR old_path = new_path) THEN 'ok'
@@ -30,7 +31,8 @@ named(path) AS (
     SELECT unnest([originalPath, sidecarPath, encodedVideoPath]) FROM asset
     UNION ALL SELECT path FROM asset_file)
 SELECT path, size_bytes,
-       EXISTS (FROM pairs WHERE old_path = path AND is_db_migrated AND NOT is_file_moved) AS awaits_move
+       EXISTS (FROM pairs WHERE old_path = path AND is_db_migrated AND NOT is_file_moved)
+           AS awaits_move
 FROM listed ANTI JOIN named USING (path)"""
 
 LOST_FILE_CANDIDATES = f"""
@@ -56,5 +58,6 @@ STORAGE_BY_OWNER = f"""
 WITH {sql.catalog_paths()}, {sql.LISTED}
 SELECT ownerId AS owner_id, kind, count(*) AS paths, count(listed.path) AS files,
        coalesce(sum(size_bytes), 0)::BIGINT AS total_bytes
-FROM (SELECT DISTINCT ownerId, kind, path FROM paths JOIN asset ON id = asset_id WHERE NOT isExternal)
+FROM (SELECT DISTINCT ownerId, kind, path
+      FROM paths JOIN asset ON id = asset_id WHERE NOT isExternal)
 LEFT JOIN listed USING (path) GROUP BY 1, 2"""

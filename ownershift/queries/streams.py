@@ -37,7 +37,7 @@ def stream_plan_files(
 
 
 def stream_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge plan rows into the asset table as they arrive, setting aside those that cannot apply."""
+    """Merge arriving plan rows into the asset table, setting aside those that cannot apply."""
     workspace = Workspace.over(spark, data_dir, ["asset"])
     ledger_rows = read_arrivals(spark, data_dir, "asset_ledger")
     applying.apply_arriving_rows(workspace, ledger_rows).awaitTermination()

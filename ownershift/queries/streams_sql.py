@@ -46,7 +46,9 @@ WITH paused AS (
         PARTITION BY ownerId, deviceId ORDER BY createdAt)) > 1800000000 AS opens
     FROM asset WHERE NOT isExternal),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY ownerId, deviceId ORDER BY createdAt) AS number
+    SELECT *,
+           count(*) FILTER (opens) OVER (PARTITION BY ownerId, deviceId ORDER BY createdAt)
+               AS number
     FROM paused)
 SELECT ownerId AS owner_id, deviceId AS device_id, min(createdAt) AS first_at,
        max(createdAt) AS last_at, count(*) AS assets

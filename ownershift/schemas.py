@@ -130,6 +130,17 @@ MOVE_LOG = _table(
     logged_at="timestamp",
 )
 
+BATCH_REPORT = _table(
+    round_no="integer",
+    batch_size="long",
+    num_assets="long",
+    asset_migrated="long",
+    asset_pending="long",
+    asset_file_migrated="long",
+    asset_file_pending="long",
+    move_count="long",
+)
+
 SCHEMAS = {
     "app_user": APP_USER,
     "asset": ASSET,
@@ -174,3 +185,7 @@ THUMB = PathKind("thumb", "path", "old_path", "new_path", "mv_command_thumb")
 
 ASSET_PATHS = (ORIGINAL, ENCODED, SIDECAR)
 ASSET_PATH_COLUMNS = tuple(kind.column for kind in ASSET_PATHS)
+
+# The asset columns that a migration changes, each with the ledger column of its old or new value.
+OLD_ASSET_VALUES = {"ownerId": "old_owner_id", **{kind.column: kind.old for kind in ASSET_PATHS}}
+NEW_ASSET_VALUES = {"ownerId": "new_owner_id", **{kind.column: kind.new for kind in ASSET_PATHS}}

@@ -1,20 +1,25 @@
-"""A catalog that lives in a SQL database, reached over JDBC with standard SQL only."""
+"""A catalog that lives in a SQL database. Only standard SQL is sent to it.
+
+Rows travel between the database and the executors. The application's own connection sends only
+statements, which is how changes to several tables can share one transaction.
+"""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import dataclass, field
-from itertools import pairwise
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import KW_ONLY, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 from ownershift.schemas import SCHEMAS
+from ownershift.sources.scratch import stage
 
 _ID_COLUMNS = frozenset({"id", "asset_id", "asset_file_id", "old_owner_id", "new_owner_id"})
-_PLAIN_TYPES = {"boolean": "BOOLEAN", "int": "INTEGER", "timestamp": "TIMESTAMP"}
+_PLAIN_TYPES = {"boolean": "BOOLEAN", "int": "INTEGER", "timestamp": "TIMESTAMP", "binary": "BLOB"}
 
 
 def quote(name: str) -> str:
@@ -22,69 +27,73 @@ def quote(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
+def literal(text: str) -> str:
+    """A text value as a SQL string."""
+    return "'" + text.replace("'", "''") + "'"
+
+
 @dataclass(frozen=True)
-class Database:
-    """How to reach the database. The default types and table names are those for PostgreSQL.
+class Database(ABC):
+    """What a migration needs from a database. The defaults are those for PostgreSQL.
 
-    ``properties`` go to JDBC as they are, ``table_names`` maps the library's table names to the
-    database's, and ``connections`` bounds how many tasks read or write one table at a time.
+    ``table_names`` maps the library's table names to the database's, and ``connections`` bounds how
+    many tasks read or write one table at a time.
     """
 
     spark: SparkSession
-    url: str = field(repr=False)
-    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    _: KW_ONLY
     table_names: Mapping[str, str] = field(default_factory=lambda: {"app_user": "user"})
     id_type: str = "UUID"
     text_type: str = "TEXT"
     connections: int = 16
 
-    def table(self, name: str) -> str:
-        return quote(self.table_names.get(name, name))
-
-    def read(self, name: str) -> DataFrame:
-        """A table with its declared schema, read in parallel by ranges of its UUID key."""
-        schema, key = SCHEMAS[name], quote(SCHEMAS[name].names[0])
-        cuts = [uuid.UUID(int=2**128 * i // self.connections) for i in range(1, self.connections)]
-        ranges = [
-            " AND ".join([f"{key} >= '{low}'" if low else "1=1", f"{key} < '{high}'" if high else "1=1"])
-            for low, high in pairwise([None, *cuts, None])
-        ]
-        options = {"fetchsize": "10000", **self.properties}
-        rows = self.spark.read.jdbc(self.url, self.table(name), predicates=ranges, properties=options)
-        return rows.select(*(rows[column.name].cast(column.dataType) for column in schema))
+    @abstractmethod
+    def transaction(self) -> AbstractContextManager[Callable[[str], int]]:
+        """Yield ``execute(sql)``; all its statements commit together or not at all."""
 
+    @abstractmethod
     def append(self, name: str, rows: DataFrame) -> None:
-        """Insert rows from the executors. A task that is run twice inserts its rows twice."""
-        options = {"numPartitions": str(self.connections), "batchsize": "10000", **self.properties}
-        rows.write.jdbc(self.url, self.table(name), mode="append", properties=options)
+        """Insert rows from the executors, into a table that is created if it does not exist."""
 
-    @contextmanager
-    def transaction(self) -> Iterator[Callable[..., int]]:
-        """Yield ``execute(sql, *texts)``; all its statements commit together or not at all."""
-        with self._connection() as connection:
+    @abstractmethod
+    def has_table(self, name: str) -> bool:
+        """Whether the database has the table."""
+
+    @abstractmethod
+    def _fetch(self, name: str, schema: StructType, conditions: Sequence[str]) -> DataFrame:
+        """The columns of ``schema``, read by one task per condition."""
 
-            def execute(sql: str, *parameters: str) -> int:
-                statement = connection.prepareStatement(sql)
-                for position, value in enumerate(parameters, start=1):
-                    statement.setString(position, value)
-                return statement.executeUpdate()
+    def table(self, name: str) -> str:
+        """A table's name as a statement must spell it."""
+        return quote(self.table_names.get(name, name))
+
+    def read(self, name: str, columns: Sequence[str] = (), where: str = "1=1") -> DataFrame:
+        """A copy of a table, or of some of its columns and rows, with the declared types.
 
-            yield execute
-            connection.commit()
+        Tasks read ranges of the UUID key side by side. The copy is staged, so the database is asked
+        only once and a task that is run again sees the same rows.
+        """
+        declared = SCHEMAS[name]
+        key = quote(declared.names[0])
+        cuts = [uuid.UUID(int=2**128 * i // self.connections) for i in range(1, self.connections)]
+        lower_bounds = ["1=1", *(f"{key} >= '{cut}'" for cut in cuts)]
+        upper_bounds = [*(f"{key} < '{cut}'" for cut in cuts), "1=1"]
+        ranges = [f"({where}) AND {low} AND {up}" for low, up in zip(lower_bounds, upper_bounds)]
+        schema = StructType([declared[column] for column in columns or declared.names])
+        return stage(self._fetch(name, schema, ranges))
 
     def create_if_absent(self, name: str) -> None:
-        """Create a work table, keyed by its first column, unless the database has it."""
-        with self._connection() as connection:
-            stored_name = self.table_names.get(name, name)
-            if connection.getMetaData().getTables(None, connection.getSchema(), stored_name, None).next():
-                return
+        """Create a table with its declared schema and key, unless the database has it."""
+        if self.has_table(name):
+            return
         schema = SCHEMAS[name]
         columns = ", ".join(
             f"{quote(column.name)} {self._type(column)}{'' if column.nullable else ' NOT NULL'}"
             for column in schema
         )
+        key = quote(schema.names[0])
         with self.transaction() as execute:
-            execute(f"CREATE TABLE {self.table(name)} ({columns}, PRIMARY KEY ({quote(schema.names[0])}))")
+            execute(f"CREATE TABLE {self.table(name)} ({columns}, PRIMARY KEY ({key}))")
 
     @contextmanager
     def upload(self, rows: DataFrame) -> Iterator[str]:
@@ -95,30 +104,15 @@ class Database:
         """
         carrier = f"upload_{uuid.uuid4().hex}"
         values = (f"CAST({quote(column.name)} AS {self._type(column)})" for column in rows.schema)
-        self.append(carrier, rows.limit(0))
         try:
             self.append(carrier, rows)
             yield f"SELECT DISTINCT {', '.join(values)} FROM {quote(carrier)}"
         finally:
-            with self.transaction() as execute:
-                execute(f"DROP TABLE {quote(carrier)}")
+            if self.has_table(carrier):
+                with self.transaction() as execute:
+                    execute(f"DROP TABLE {quote(carrier)}")
 
     def _type(self, column: StructField) -> str:
         if column.name in _ID_COLUMNS:
             return self.id_type
         return _PLAIN_TYPES.get(column.dataType.simpleString(), self.text_type)
-
-    @contextmanager
-    def _connection(self) -> Iterator:
-        """A connection whose uncommitted work is rolled back when the block ends."""
-        jvm = self.spark._jvm
-        properties = jvm.java.util.Properties()
-        for key, value in self.properties.items():
-            properties.setProperty(key, value)
-        connection = jvm.java.sql.DriverManager.getConnection(self.url, properties)
-        try:
-            connection.setAutoCommit(False)
-            yield connection
-        finally:
-            connection.rollback()
-            connection.close()

@@ -5,10 +5,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ownershift.sources.scratch import store_and_measure
+
 log = logging.getLogger(__name__)
 
 _REVIEW_FORMAT = {
@@ -31,10 +33,10 @@ def read_review(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).options(mode="FAILFAST", **_REVIEW_FORMAT).json(path)
 
 
-def write_move_script(moves: DataFrame, path: str) -> int:
-    """Write each move's command as plain text, ended by a line break, and return their number."""
-    written = Observation()
-    moves.select("command").observe(written, F.count("*").alias("commands")).write.text(path)
-    if not written.get["commands"]:
+def write_move_script(moves: DataFrame, path: str) -> None:
+    """Write each move's command as plain text, ended by a line break; warn if there is none."""
+    _, written = store_and_measure(
+        moves.select("command"), lambda rows: rows.write.text(path), commands=F.count("*")
+    )
+    if not written["commands"]:
         log.warning("the move list is empty: no asset matched, or every file has moved already")
-    return written.get["commands"]

@@ -11,8 +11,9 @@ import os
 import posixpath
 import sys
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import lru_cache, partial
-from itertools import batched
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
@@ -20,6 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ownershift.distributed.sizes import shuffle_partitions
 from ownershift.errors import InvalidArgument
 from ownershift.functions.paths import MEDIA_ROOT, account_path
 from ownershift.schemas import MEDIA_FILE
@@ -30,9 +32,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _FAN_OUT_LEVELS = 3
 _ENTRIES_PER_BATCH = 10_000
 
+# A move mostly waits for the storage, so each task has several under way.
+_THREADS_PER_TASK = 8
+_MOVES_PER_TURN = 256
+
 
 class MediaTree:
-    """The media files as one task sees them. Paths are the catalog's, starting at the media root."""
+    """The media files as one task sees them. Paths are the catalog's, from the media root on."""
 
     def __init__(self, media_dir: str):
         self.storage, base = FileSystem.from_uri(media_dir)
@@ -71,7 +77,7 @@ class MediaTree:
         """Move a file unless its target exists. A second attempt at the same move also succeeds."""
         try:
             if self._type_at(new_path) != FileType.NotFound:
-                raise FileExistsError(new_path)
+                raise FileExistsError(errno.EEXIST, "the target exists", new_path)
             self.make_folder(posixpath.dirname(self.locate(new_path)))
             self.storage.move(self.locate(old_path), self.locate(new_path))
         except OSError:
@@ -86,14 +92,17 @@ class MediaTree:
             if info.type == FileType.File:
                 yield {"path": path, "size_bytes": info.size, "modified_at": info.mtime}
             elif info.type == FileType.Directory and self._is_inside(info.path):
-                yield from self.entries(path, True) if recursive else [{"path": path, "is_folder": True}]
+                if recursive:
+                    yield from self.entries(path, recursive)
+                else:
+                    yield {"path": path, "is_folder": True}
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """File work is slow per row, so use every core even for rows that are few bytes."""
     spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(min(shuffle_partitions, 4 * spark.sparkContext.defaultParallelism), *keys)
+    tasks = min(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys)
 
 
 def require_media_root(spark: SparkSession, media_dir: str) -> None:
@@ -112,30 +121,35 @@ def _set_statuses(
 ) -> Iterator[pa.RecordBatch]:
     tree = MediaTree(media_dir)
 
-    def attempt(old_path: str, new_path: str) -> str:
+    def attempt(move: dict) -> dict:
+        if move["status"] is not None:
+            return move
         try:
-            return step(tree, old_path, new_path)
-        except (OSError, ValueError):
-            return "error"
+            return move | {"status": step(tree, move["old_path"], move["new_path"])}
+        except (OSError, ValueError) as error:
+            return move | {"status": "error", "message": str(error)}
 
-    for batch in batches:
-        rows = zip(*(batch[name].to_pylist() for name in ("status", "old_path", "new_path")))
-        statuses = pa.array([status or attempt(old, new) for status, old, new in rows], pa.string())
-        yield batch.set_column(batch.schema.get_field_index("status"), "status", statuses)
+    with ThreadPoolExecutor(_THREADS_PER_TASK) as threads:
+        for batch in batches:
+            turns = batched(batch.to_pylist(), _MOVES_PER_TURN)
+            done = threads.map(lambda moves: [attempt(move) for move in moves], turns)
+            yield pa.RecordBatch.from_pylist(list(chain.from_iterable(done)), batch.schema)
 
 
 def _for_open_moves(moves: DataFrame, step: Callable, media_dir: str) -> DataFrame:
+    if "message" not in moves.columns:
+        moves = moves.withColumn("message", F.lit(None).cast("string"))
     schema = ", ".join(f"`{name}` {dtype}" for name, dtype in moves.dtypes)
     return spread(moves, "row_id").mapInArrow(partial(_set_statuses, step, media_dir), schema)
 
 
 def judge_moves(moves: DataFrame, media_dir: str) -> DataFrame:
-    """Fill each null ``status`` by looking at the files. Nothing is changed."""
+    """Fill each null ``status`` by looking at the files. An ``error`` comes with a ``message``."""
     return _for_open_moves(moves, MediaTree.judge, media_dir)
 
 
 def perform_moves(moves: DataFrame, media_dir: str) -> DataFrame:
-    """When computed, carry out each move with a null ``status``: it becomes ``moved`` or ``error``."""
+    """When computed, carry out each move with a null ``status``: ``moved``, or else ``error``."""
     return _for_open_moves(moves, MediaTree.move, media_dir)
 
 
@@ -167,7 +181,8 @@ def list_files(spark: SparkSession, media_dir: str) -> DataFrame:
         "timestamp(NULL) AS modified_at",
     )
     for _ in range(_FAN_OUT_LEVELS):
-        entries = spread(entries.mapInArrow(partial(_open_folders, media_dir, False), schema), "path")
+        one_level_down = entries.mapInArrow(partial(_open_folders, media_dir, False), schema)
+        entries = spread(one_level_down, "path")
     files = entries.mapInArrow(partial(_open_folders, media_dir, True), schema)
     place = account_path(F.col("path"))
     return files.withColumn("user_dir", F.when(place.fits, place.folder)).select(MEDIA_FILE.names)

@@ -9,8 +9,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,6 +19,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from ownershift.errors import InvalidArgument
 from ownershift.sources.files import Location
 
+_PARTS_PER_PILE = 16
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without naming one."""
@@ -36,32 +41,48 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/ownershift/{label}-{uuid.uuid4().hex}"
 
 
-def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what is staged within the block when it ends, so that long jobs do not pile it up."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
+
 
+def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once, and keep them until the scratch scope or the application ends.
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them until the application ends."""
-    spark = rows.sparkSession
+    The result belongs to ``spark``, by default the session of ``rows``.
+    """
+    spark = spark or rows.sparkSession
     path = scratch_path(spark, "stage")
-    stored = _write_and_read(spark, rows, path)
-    Location(spark, path).delete_on_exit()
-    return stored
+    rows.write.parquet(path)
+    written, cleanup = Location(spark, path), _scope.get()
+    if cleanup is None:
+        written.delete_on_exit()
+    else:
+        cleanup.callback(written.delete)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
-def stage_and_measure(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``stage``, and take the given aggregates during the same pass."""
+def store_and_measure(
+    rows: DataFrame, store: Callable[[DataFrame], Any] = stage, /, **metrics: Column
+) -> tuple[Any, dict[str, Any]]:
+    """Pass ``rows`` to ``store``, and take the given aggregates during the same pass."""
     observation = Observation()
     named = (metric.alias(name) for name, metric in metrics.items())
-    return stage(rows.observe(observation, *named)), observation.get
+    return store(rows.observe(observation, *named)), observation.get
 
 
-@contextmanager
-def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` once and keep them, as a table of ``spark``, for the length of a block."""
-    path = scratch_path(spark, "stage")
-    try:
-        yield _write_and_read(spark, rows, path)
-    finally:
-        Location(spark, path).delete()
+class Pile:
+    """The staged results of a loop as one table, ``rows``, whose plan stays short."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+        self._parts = 1
+
+    def add(self, rows: DataFrame) -> None:
+        self.rows = self.rows.unionByName(rows)
+        self._parts += 1
+        if self._parts > _PARTS_PER_PILE:
+            self.rows, self._parts = stage(self.rows), 1

@@ -14,15 +14,19 @@ from __future__ import annotations
 
 import copy
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ownershift.distributed.bloom import narrow
+from ownershift.distributed.skew import lookup
 from ownershift.errors import ConcurrentWrite, InvalidTable
 from ownershift.schemas import LEDGER_TABLES, SCHEMAS, WORK_TABLES
 from ownershift.session import concurrently
@@ -30,6 +34,8 @@ from ownershift.sources.files import Location
 from ownershift.sources.scratch import scratch_path
 from ownershift.sources.tables import empty_table, table_path
 
+log = logging.getLogger(__name__)
+
 
 class Version:
     """The tables and exports of a workspace as of one commit."""
@@ -46,11 +52,16 @@ class Version:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def is_attached(self, name: str) -> bool:
+        """Whether the table is still read from where it was given, outside the workspace."""
+        return "source" in self._tables.get(name, {})
+
     def read(self, name: str) -> DataFrame:
         """A table. A work table that nothing has written yet reads as empty."""
+        if self.is_attached(name):
+            return self._scan(name, [self._tables[name]["source"]])
         if name in self:
-            table = self._tables[name]
-            return self._scan(name, [table["source"]] if "source" in table else self._own(name))
+            return self._scan(name, [self._absolute(part) for part in self._parts(name)])
         if name in WORK_TABLES:
             return empty_table(self.spark, SCHEMAS[name])
         raise InvalidTable(f"the workspace at {self.workspace.root} has no table {name}")
@@ -63,8 +74,9 @@ class Version:
         """The folder that holds the current files of an export."""
         return self._absolute(self._exports[name])
 
-    def _own(self, name: str) -> list[str]:
-        return [self._absolute(part) for part in self._tables[name]["parts"]]
+    def _parts(self, name: str) -> list[str]:
+        """The folders and single files under ``data`` that make up a table."""
+        return self._tables.get(name, {}).get("parts", [])
 
     def _absolute(self, part: str) -> str:
         return f"{self.workspace.root}/data/{part}"
@@ -93,14 +105,14 @@ class Draft(Version):
 
     def replace_all(self, **tables: DataFrame) -> None:
         """Replace several tables, writing them side by side."""
-        writes = (lambda item=item: self.replace(*item) for item in tables.items())
+        writes = (partial(self.replace, name, rows) for name, rows in tables.items())
         concurrently(self.spark, *writes)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table, and return them as stored."""
-        if "source" in self._tables.get(name, {}):
+        if self.is_attached(name):
             self.replace(name, self.read(name))
-        return self._write(name, rows, beside=self._tables.get(name, {}).get("parts", []))
+        return self._write(name, rows, beside=self._parts(name))
 
     def truncate(self, name: str) -> None:
         """Empty a table. Earlier versions keep their rows."""
@@ -114,12 +126,13 @@ class Draft(Version):
         scan of the key column and a few files, however large the table is.
         """
         stored = self.read(name)
-        files = stored.inputFiles() if "parts" in self._tables.get(name, {}) else []
+        files = [] if self.is_attached(name) else stored.inputFiles()
         if len(files) <= 1:
             self.replace(name, change(stored))
             return
         part = F.substring_index("_metadata.file_path", "/", -2).alias("part")
-        holders = stored.select(part, *keys.columns).join(keys, keys.columns, "left_semi")
+        places = narrow(stored.select(part, "_metadata.row_index", *keys.columns), keys)
+        holders = lookup(places, keys, keys.columns, "left_semi")
         # At most one row per file, so no more than the listing that the scan itself holds.
         touched = {row.part for row in holders.select("part").distinct().collect()}
         untouched = {"/".join(file.split("/")[-2:]) for file in files} - touched
@@ -158,7 +171,9 @@ class Workspace:
     @classmethod
     def new(cls, spark: SparkSession) -> Workspace:
         """An empty workspace at a new place in the session's shared folder."""
-        return cls(spark, scratch_path(spark, "workspace"))
+        workspace = cls(spark, scratch_path(spark, "workspace"))
+        log.info("writing to the workspace %s", workspace.root)
+        return workspace
 
     @classmethod
     def over(
@@ -183,10 +198,13 @@ class Workspace:
         return Version(self, number, json.loads(text))
 
     def latest(self) -> Version:
-        """The newest committed version."""
-        number = self._newest_seen
-        while Location(self.spark, self.version_path(number + 1)).exists():
-            number += 1
+        """The newest committed version, found in few steps even after very many commits."""
+        number, stride = self._newest_seen, 1
+        while stride:
+            if Location(self.spark, self.version_path(number + stride)).exists():
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
         self._newest_seen = number
         return self.version(number)
 

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ownershift.operators.apply import asset_changes, judge_rows
+from ownershift.operators.apply import asset_changes
+from ownershift.operators.guards import judge_rows
 from ownershift.operators.ledger import filter_pending, mark_migrated
 from ownershift.plans.steps import update_table
 from ownershift.session import concurrently
-from ownershift.sources.scratch import staged
+from ownershift.sources.scratch import stage
 from ownershift.sources.workspace import Draft, Workspace
 from ownershift.streaming.sink import start_merging
 
@@ -27,13 +27,13 @@ def apply_arriving_rows(
 
     def merge(draft: Draft, batch: DataFrame) -> None:
         baseline = workspace.version(draft.notes.setdefault("apply_baseline", draft.number - 1))
-        with staged(draft.spark, judge_rows(baseline.read("asset"), batch)) as judged:
-            applied = judged.where("outcome = 'applied'")
-            concurrently(
-                draft.spark,
-                lambda: update_table(draft, "asset", asset_changes(applied, F.col("new_owner_id"))),
-                lambda: draft.append("applied_row", mark_migrated(applied)),
-                lambda: draft.append("quarantined_row", judged.where("outcome != 'applied'")),
-            )
+        judged = stage(judge_rows(baseline.read("asset"), batch))
+        applied = judged.where("outcome = 'applied'")
+        concurrently(
+            draft.spark,
+            lambda: update_table(draft, "asset", asset_changes(applied)),
+            lambda: draft.append("applied_row", mark_migrated(applied)),
+            lambda: draft.append("quarantined_row", judged.where("outcome != 'applied'")),
+        )
 
     return start_merging(filter_pending(ledger_rows), workspace, "apply", merge, every)

@@ -33,11 +33,12 @@ def track_saved_arguments(
 
     def merge(draft: Draft, batch: DataFrame) -> None:
         validated = validate_calls(batch, draft.read("app_user"))
-        plans = filter_handover_plans(validated).select(*batch.columns, F.lit(1).alias("plan_calls"))
+        plans = filter_handover_plans(validated).select(batch.columns)
+        counted = plans.drop("op").withColumn("plan_calls", F.lit(1))
         unusable = validated.where(~F.col("status").isin("ok", "invalid_batch"))
         concurrently(
             draft.spark,
-            lambda: upsert(draft, "source_arguments", plans.drop("op"), ["src_user"], keep_latest),
+            lambda: upsert(draft, "source_arguments", counted, ["src_user"], keep_latest),
             lambda: draft.append("quarantined_call", unusable),
         )
 
@@ -59,7 +60,8 @@ def track_move_progress(
         upsert(draft, "move_progress", progress_by_window(batch, width), key, add_up)
 
     attempts = move_log.select("attempt_id", "run_id", "started_at", "exit_code", "size_bytes")
-    return start_merging(attempts.dropDuplicates(["attempt_id"]), workspace, "move_progress", merge, every)
+    first_deliveries = attempts.dropDuplicates(["attempt_id"])
+    return start_merging(first_deliveries, workspace, "move_progress", merge, every)
 
 
 def track_upload_sessions(

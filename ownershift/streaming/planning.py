@@ -35,8 +35,10 @@ def _stream_name(job: MigrationJob, purpose: str) -> str:
     return f"{purpose}-{job.workspace.latest().notes.get(RESET_NOTE, 0)}"
 
 
-def plan_arriving_assets(job: MigrationJob, assets: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Add each arriving asset that the migration selects to the asset ledger, unless it is there."""
+def plan_arriving_assets(
+    job: MigrationJob, assets: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Add each arriving asset that the migration selects to the asset ledger, if it is new."""
     selected = _open(job, assets)
     name = _stream_name(job, "plan_assets")
     return start_merging(selected, job.workspace, name, job.extend_assets, every)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ownershift.session import scoped_settings
-from ownershift.sources.scratch import staged
+from ownershift.sources.scratch import scratch_scope, stage
 from ownershift.sources.workspace import Draft, Workspace
 
 # State that must last forever, such as the ids seen so far, belongs on disk and not on the heap.
@@ -34,13 +34,14 @@ def start_merging(
     """
     note = f"stream:{name}"
 
+    @scratch_scope()
     def commit(batch: DataFrame, batch_id: int) -> None:
         # Staged even on a replay, because Spark saves operator state as the batch is computed.
-        with staged(workspace.spark, batch) as rows:
-            if workspace.latest().notes.get(note) != batch_id:
-                with workspace.change() as draft:
-                    merge(draft, rows)
-                    draft.notes[note] = batch_id
+        rows = stage(batch, workspace.spark)
+        if workspace.latest().notes.get(note) != batch_id:
+            with workspace.change() as draft:
+                merge(draft, rows)
+                draft.notes[note] = batch_id
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = arrivals.writeStream.foreachBatch(commit).trigger(**trigger)

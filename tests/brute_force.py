@@ -21,13 +21,14 @@ def is_eligible(asset):
     return not asset["isExternal"] and asset["originalPath"].startswith("/data/")
 
 
+def folder(tree, user):
+    by_label = tree == "library" and user["storageLabel"] is not None
+    return f"/data/{tree}/{user['storageLabel'] if by_label else user['id']}"
+
+
 def rewrite(path, request, trees):
     for tree in trees if path else ():
-        src, dest = (
-            user["storageLabel"] if tree == "library" and user["storageLabel"] is not None else user["id"]
-            for user in (request["src"], request["dest"])
-        )
-        path = path.replace(f"/data/{tree}/{src}", f"/data/{tree}/{dest}")
+        path = path.replace(folder(tree, request["src"]), folder(tree, request["dest"]))
     return path
 
 
@@ -56,7 +57,7 @@ class Catalog:
         self.engine.register("asset", arrow_table("asset", [*own, {"id": "filler"}]))
         condition = "1=1" if request["asset_filter"] is None else request["asset_filter"]
         try:
-            ids = self.engine.execute(f"SELECT id FROM asset WHERE ({condition}) ORDER BY id").fetchall()
+            ids = sorted(self.engine.sql(f"SELECT id FROM asset WHERE ({condition})").fetchall())
         except duckdb.Error:
             return None
         return [self.assets[id] for (id,) in ids if id in self.assets]

@@ -7,7 +7,7 @@ import pytest
 from ownershift import build_session
 from ownershift.session import scoped_settings
 from tests import messy_catalog, small_catalog
-from tests.support import AS_IF_HUGE, write_tables
+from tests.support import AS_IF_HUGE, AS_IF_LARGE, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +30,18 @@ def as_if_huge(spark):
         yield
 
 
+@pytest.fixture
+def as_if_large(spark):
+    """A size in between: the sample ledgers no longer fit a broadcast, but Bloom filters do."""
+    with scoped_settings(spark, AS_IF_LARGE):
+        yield
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

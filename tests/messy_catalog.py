@@ -97,7 +97,9 @@ class _Builder:
             "id": id,
             "ownerId": user["id"],
             "deviceId": self.mostly(f"{name} phone", "studio phone", "Studio phone", ""),
-            "originalPath": self.mostly(self.path(user, "upload", "library"), "", "/data/shared.jpg"),
+            "originalPath": self.mostly(
+                self.path(user, "upload", "library"), "", "/data/shared.jpg"
+            ),
             "encodedVideoPath": self.one_of("", None, self.path(user, "encoded-video")),
             "sidecarPath": self.one_of("", None, self.path(user, "upload", "library")),
             "checksum": bytes([self.skewed(range(30))]) if shares else id.encode(),
@@ -109,13 +111,17 @@ class _Builder:
             "isFavorite": self.chance(0.3),
             "stackId": self.skewed(links) if self.chance(0.3) else None,
             "duplicateId": self.one_of(*links) if self.chance(0.2) else None,
-            "livePhotoVideoId": self.mostly(None, id, "gone", *self.random.sample(self.asset_ids, 6)),
+            "livePhotoVideoId": self.mostly(
+                None, id, "gone", *self.random.sample(self.asset_ids, 6)
+            ),
         }
 
     def asset_file(self, id, assets):
         parent = self.skewed(assets)
         path = self.path({"id": parent["ownerId"], "storageLabel": None}, "thumbs")
-        return {"id": id, "assetId": self.mostly(parent["id"], "gone"), "path": self.mostly(path, "")}
+        return {
+            "id": id, "assetId": self.mostly(parent["id"], "gone"), "path": self.mostly(path, "")
+        }
 
     def ledger_row(self, row, kinds):
         """Plan the row from field to gallery, and perhaps apply it or edit it afterwards."""
@@ -129,7 +135,9 @@ class _Builder:
                 row[kind.column] = new
             may_be_null = applied or self.obstacles or kind.name in ("sidecar", "encoded")
             entry[kind.old] = self.mostly(old, "", "/data/shared.jpg")
-            entry[kind.new] = self.mostly(new, new, "/data/shared.jpg", None if may_be_null else new)
+            entry[kind.new] = self.mostly(
+                new, new, "/data/shared.jpg", None if may_be_null else new
+            )
             entry[kind.command] = self.mostly(f'mv "{old}" "{new}"', None)
         return entry | {"is_skipped": self.chance(0.1)}
 
@@ -137,7 +145,9 @@ class _Builder:
         entry = self.ledger_row(asset, ASSET_PATHS) | {
             "asset_id": self.mostly(asset["id"], self.new_id()),
             "old_owner_id": self.mostly(asset["ownerId"], None),
-            "new_owner_id": self.mostly(self.users["gallery"]["id"], None, self.users["studio"]["id"]),
+            "new_owner_id": self.mostly(
+                self.users["gallery"]["id"], None, self.users["studio"]["id"]
+            ),
         }
         if entry["is_db_migrated"] != self.chance(0.1):
             asset["ownerId"] = self.users["gallery"]["id"]
@@ -181,15 +191,21 @@ class _Builder:
         return self.random.sample(repeated, len(repeated))
 
     def listing(self, paths):
-        files = [path for path in dict.fromkeys(paths) if path and "//" not in path and self.chance(0.7)]
+        files = [
+            path for path in dict.fromkeys(paths) if path and "//" not in path and self.chance(0.7)
+        ]
         return [
-            {"path": path, "user_dir": self.mostly(path.split("/")[-2], None), "size_bytes": self.size()}
+            {
+                "path": path,
+                "user_dir": self.mostly(path.split("/")[-2], None),
+                "size_bytes": self.size(),
+            }
             for path in self.with_copies(files)
         ]
 
 
 def tables(seed, obstacles=False):
-    """All nine tables. With ``obstacles``, the worked migrations meet rows that refuse their apply."""
+    """All nine tables. With ``obstacles``, some rows refuse the worked migrations' apply."""
     build = _Builder(seed, obstacles)
     assets = [build.asset(id) for id in build.asset_ids]
     file_ids = build.asset_ids[:100] + [build.new_id() for _ in range(300)]

@@ -9,15 +9,18 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ownershift.distributed.ordering import TOP_K_ROWS
-from ownershift.distributed.skew import HOT_KEY_ROWS
-from ownershift.schemas import SCHEMAS
-from ownershift.sources.tables import small_table, table_path
+from ownershift import SqliteDatabase
+from ownershift.distributed.sizes import HOT_KEY_ROWS
+from ownershift.schemas import CATALOG_TABLES, SCHEMAS
+from ownershift.sources.tables import read_table, small_table, table_path
 
-AS_IF_HUGE = {HOT_KEY_ROWS: "1", TOP_K_ROWS: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_IF_HUGE = {HOT_KEY_ROWS: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_IF_LARGE = {HOT_KEY_ROWS: "20", "spark.sql.autoBroadcastJoinThreshold": "2500"}
 
 NOON = datetime(2025, 9, 1, 12, tzinfo=UTC)
-_FILLERS = {"string": "x", "binary": b"x", "boolean": False, "timestamp": NOON, "int": 0, "bigint": 0}
+_FILLERS = {
+    "string": "x", "binary": b"x", "boolean": False, "timestamp": NOON, "int": 0, "bigint": 0
+}
 
 
 def complete(table, row):
@@ -35,7 +38,9 @@ def frame(spark, table, rows):
 
 
 def arrow_table(table, rows):
-    return pa.Table.from_pylist([complete(table, row) for row in rows], to_arrow_schema(SCHEMAS[table]))
+    return pa.Table.from_pylist(
+        [complete(table, row) for row in rows], to_arrow_schema(SCHEMAS[table])
+    )
 
 
 def write_tables(folder, tables):
@@ -45,6 +50,14 @@ def write_tables(folder, tables):
     return str(folder)
 
 
+def sqlite_catalog(spark, data_dir, file):
+    database = SqliteDatabase(spark, str(file), connections=3)
+    for name in CATALOG_TABLES:
+        database.create_if_absent(name)
+        database.append(name, read_table(spark, data_dir, name))
+    return database
+
+
 def stored_rows(data_dir, table):
     return pq.read_table(table_path(data_dir, table)).to_pylist()
 

@@ -86,7 +86,11 @@ def test_plan(spark, data_dir, catalog, workspaces):
 
 def test_duplicate_check(spark, data_dir, catalog):
     expected = [
-        {"asset_id": asset["id"], "request_id": request["request_id"], "dest_id": request["dest"]["id"]}
+        {
+            "asset_id": asset["id"],
+            "request_id": request["request_id"],
+            "dest_id": request["dest"]["id"],
+        }
         | {"held": held, "incoming": incoming}
         for request, asset, held, incoming in catalog.select(catalog.standing)
         if held or incoming
@@ -102,7 +106,8 @@ def test_migrate(spark, data_dir, catalog, workspaces):
     moved_by = {asset["id"]: request["request_id"] for request, asset in accepted}
     catalog.apply(accepted)
     expected = [
-        {name: asset[name] for name in ("id", "ownerId", *PATH_TREES)} | {"request_id": moved_by.get(id)}
+        {name: asset[name] for name in ("id", "ownerId", *PATH_TREES)}
+        | {"request_id": moved_by.get(id)}
         for id, asset in catalog.assets.items()
     ]
     assert bag(queries.bulk_migrate(spark, data_dir)) == bag(expected)
@@ -141,8 +146,12 @@ def test_move_volume(spark, data_dir, catalog):
     for file in stored_rows(data_dir, "media_file"):
         sizes[file["path"]] = max(sizes[file["path"]], file["size_bytes"] or 0)
     for request, asset, *_ in catalog.select(catalog.standing):
-        own = zip(("original", "encoded", "sidecar"), map(asset.get, PATH_TREES), PATH_TREES.values())
-        derived = [("thumb", f["path"], ["thumbs"]) for f in catalog.files if f["assetId"] == asset["id"]]
+        own = zip(
+            ("original", "encoded", "sidecar"), map(asset.get, PATH_TREES), PATH_TREES.values()
+        )
+        derived = [
+            ("thumb", f["path"], ["thumbs"]) for f in catalog.files if f["assetId"] == asset["id"]
+        ]
         for kind, path, trees in (*own, *derived):
             if rewrite(path, request, trees) != path:
                 moves[request["dest"]["id"], kind].append(path)
@@ -158,7 +167,9 @@ def test_waves(spark, data_dir, catalog, workspaces):
     first_owners = {id: asset["ownerId"] for id, asset in catalog.assets.items()}
     transfers, unordered = Counter(), {request["request_id"] for request in catalog.standing}
     for wave in catalog.waves():
-        moving = [(r, asset) for r, asset, held, incoming in catalog.select(wave) if not held + incoming]
+        moving = [
+            (r, asset) for r, asset, held, incoming in catalog.select(wave) if not held + incoming
+        ]
         catalog.apply(moving)
         transfers.update(asset["id"] for _, asset in moving)
         unordered -= {request["request_id"] for request in wave}

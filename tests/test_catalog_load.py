@@ -27,7 +27,10 @@ def test_every_row_and_value_is_stored(spark, messy_dir):
     [
         (lambda table: table.drop_columns("type"), "lacks the column type"),
         (lambda table: with_path(table, [1, 2, 3, 4]), "path is bigint, not string"),
-        (lambda table: with_path(table, ["a", None, "c", "d"]), "path is null in the row with id 'f2'"),
+        (
+            lambda table: with_path(table, ["a", None, "c", "d"]),
+            "path is null in the row with id 'f2'",
+        ),
         (lambda table: table.take([0, 1, 1]), "2 rows with the id 'f2'"),
     ],
 )

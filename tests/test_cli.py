@@ -1,12 +1,23 @@
 """The command line, from loading a catalog to undoing its migration."""
 
 import io
+import json
 
 import pytest
 
+from ownershift import Workspace
 from ownershift.cli import main
-from tests.small_catalog import ALICE, BOB
-from tests.support import fill_tree, tree_contents
+from ownershift.plans.reports import REPORTS, run_report
+from ownershift.schemas import SCHEMAS
+from tests.small_catalog import ALICE, BOB, CAROL
+from tests.support import (
+    column,
+    exported_text,
+    fill_tree,
+    sqlite_catalog,
+    tree_contents,
+    write_tables,
+)
 
 ACCOUNTS = ("--from", ALICE, "--to", BOB)
 
@@ -14,30 +25,88 @@ ACCOUNTS = ("--from", ALICE, "--to", BOB)
 @pytest.fixture
 def run(spark, small_dir, tmp_path, capsys):
     def run(*arguments, code=0):
-        assert main([str(tmp_path / "workspace"), *arguments], spark) == code
+        assert main([str(tmp_path / "workspace"), *map(str, arguments)], spark) == code
         return "".join(capsys.readouterr())
 
     run("load", small_dir)
     return run
 
 
-def test_plan_apply_move_and_roll_back(run, tmp_path):
-    media = ("--media-dir", fill_tree(tmp_path / "media", ["/data/upload/A/3.mov"]))
-    assert "asset_pending: 1\n" in run("plan", *ACCOUNTS, "--filter", "\"id\" = 'a3'", "--batch", "all")
+@pytest.fixture
+def media(tmp_path):
+    return "--media-dir", fill_tree(tmp_path / "media", ["/data/upload/A/3.mov"])
+
+
+def test_plan_apply_move_and_roll_back(run, media):
+    planned = run("plan", *ACCOUNTS, "--filter", "\"id\" = 'a3'", "--batch", "all")
+    assert "asset_pending: 1\n" in planned
+    assert "asset_pending: 1\n" in run("refresh")
     assert "asset_migrated: 1\n" in run("apply")
     assert "moved: 1\n" in run("move", *media)
     assert list(tree_contents(media[1])) == ["/data/upload/B/3.mov"]
+    run("compact")
     assert "restored: 2\n" in run("rollback")
     assert "moved: 1\n" in run("move", *media, "--table", "reverse_move")
     assert list(tree_contents(media[1])) == ["/data/upload/A/3.mov"]
 
 
-def test_migrate_applies_only_after_a_yes(run, tmp_path, monkeypatch):
+def test_migrate_applies_only_after_a_yes(run, media, monkeypatch):
     for answer, applied in (("", 0), ("y\n", 2)):
         monkeypatch.setattr("sys.stdin", io.StringIO(answer))
-        assert "num_assets: 7\n" in run("migrate", *ACCOUNTS, "--media-dir", str(tmp_path))
+        assert "num_assets: 7\n" in run("migrate", *ACCOUNTS, *media)
         assert f"asset_migrated: {applied}\n" in run("status")
 
 
-def test_an_unknown_account_is_reported_without_a_traceback(run):
+def test_migrate_in_a_database(run, media, spark, small_dir, tmp_path):
+    database = sqlite_catalog(spark, small_dir, tmp_path / "catalog.db")
+    shown = run("migrate", *ACCOUNTS, *media, "--batch", 3, "--yes", "--database", database.path)
+    assert "num_assets: 7\n" in shown and "asset_pending: 3\n" in shown
+    assert column(database.read("asset").where("ownerId = 'B'"), "id") == ["a1", "a2", "a3"]
+    assert list(tree_contents(media[1])) == ["/data/upload/B/3.mov"]
+
+
+def test_errors_are_reported_without_a_traceback(run):
     assert "error: no source account" in run("plan", "--from", "nobody", "--to", BOB, code=1)
+    assert "has no table media_file" in run("report", "storage", code=1)
+    run("plan", "--from", ALICE, "--to", CAROL, "--with-linked")
+    assert "duplicate: 1" in run("apply", code=1)
+
+
+def test_skipping_and_draining(run):
+    assert "duplicate: 1\n" in run("plan", "--from", ALICE, "--to", CAROL, "--with-skips")
+    assert "asset_migrated: 2\n" in run("apply")
+    run("drain", *ACCOUNTS)
+    assert "asset_migrated: 3\n" in run("status")
+
+
+def test_serving_a_queue(run, media, tmp_path):
+    call = {"src_user": ALICE, "dest_user": BOB, "op": "plan", "batch_size": 3}
+    broken = call | {"request_id": 1, "src_user": CAROL, "asset_filter": ""}
+    queue_dir = write_tables(tmp_path / "queue", {"migration_request": [call, broken]})
+    run("attach", queue_dir, "migration_request")
+    assert "invalid_filter: 1\n" in run("queue", "apply")
+    assert "moved: 1\n" in run("move", *media, "--table", "bulk_move")
+    run("stream", queue_dir, "requests")
+    assert CAROL in run("show", "source_arguments")
+
+
+def test_streaming_the_rest_of_a_plan(run, small_dir):
+    run("plan", *ACCOUNTS)
+    run("stream", small_dir, "plan")
+    assert "asset_pending: 5\n" in run("status")
+
+
+def test_scanning_reporting_and_repairing(run, tmp_path):
+    media = ("--media-dir", fill_tree(tmp_path / "media", ["/data/upload/C/3.mov"]))
+    assert "files: 1\n" in run("scan", *media)
+    run("report", "lost-files", "--format", "json", "--out", tmp_path / "lost")
+    assert json.loads(exported_text(str(tmp_path / "lost")))["row_id"] == "a3"
+    assert "not_on_disk: 1\n" in run("repair", "misplaced")
+    assert "original: 1\n" in run("repair", "lost")
+    run("move", *media, "--table", "repair_move")
+    assert list(tree_contents(media[1])) == ["/data/upload/A/3.mov"]
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_each_report_gets_the_tables_it_needs(spark, messy_dir, name):
+    assert not run_report(Workspace.over(spark, messy_dir, SCHEMAS), name).isEmpty()

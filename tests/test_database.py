@@ -1,40 +1,65 @@
-"""Migrating inside a SQL database, tried on Derby within Spark's own process."""
+"""Migrating inside a SQL database: a SQLite file, and Derby over JDBC in Spark's own process."""
 
+import sqlite3
 import uuid
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from ownershift import ApplyRefused, Database, DatabaseMigration, Migration, MigrationJob, Workspace
+from ownershift import (
+    ApplyRefused,
+    DatabaseMigration,
+    JdbcDatabase,
+    Migration,
+    MigrationJob,
+    Workspace,
+)
 from ownershift.operators.reports import plan_stats
 from ownershift.schemas import CATALOG_TABLES, LEDGER_TABLES, SCHEMAS
 from ownershift.sources.tables import read_table
 from tests.small_catalog import ALICE, CAROL, alice_to_bob
-from tests.support import bag, column, fill_tree, frame, stored_rows, tree_contents
+from tests.support import (
+    bag,
+    column,
+    fill_tree,
+    frame,
+    mapping,
+    sqlite_catalog,
+    stored_rows,
+    tree_contents,
+)
 
 TEXT = "VARCHAR(1000)"
 
 
-@pytest.fixture
-def database(spark, small_dir, tmp_path):
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+def derby_catalog(spark, data_dir, log_file):
+    spark._jvm.System.setProperty("derby.stream.error.file", str(log_file))
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    database = Database(spark, url, id_type=TEXT, text_type=TEXT, connections=3)
+    database = JdbcDatabase(spark, url, id_type=TEXT, text_type=TEXT, connections=3)
     for name in CATALOG_TABLES:
         # Derby cannot compare the CLOB columns that Spark would make for text.
         texts = (f for f in SCHEMAS[name] if f.dataType.typeName() == "string" and not f.nullable)
         types = ", ".join(f"{field.name} {TEXT}" for field in texts)
-        writer = read_table(spark, small_dir, name).write.option("createTableColumnTypes", types)
+        writer = read_table(spark, data_dir, name).write.option("createTableColumnTypes", types)
         writer.jdbc(url, database.table(name))
     return database
 
 
+@pytest.fixture(params=[derby_catalog, sqlite_catalog])
+def database(request, spark, small_dir, tmp_path):
+    return request.param(spark, small_dir, tmp_path / "database")
+
+
 def stats(database):
     return tuple(plan_stats(*map(database.read, LEDGER_TABLES)).first())
 
 
-def is_unchanged(database, small_dir):
-    return all(bag(database.read(name)) == bag(stored_rows(small_dir, name)) for name in CATALOG_TABLES)
+def is_unchanged(database, data_dir):
+    return all(bag(database.read(n)) == bag(stored_rows(data_dir, n)) for n in CATALOG_TABLES)
+
+
+def test_odd_values_come_back_from_sqlite_unchanged(spark, messy_dir, tmp_path):
+    assert is_unchanged(sqlite_catalog(spark, messy_dir, tmp_path / "database"), messy_dir)
 
 
 def test_batches_end_like_a_migration_on_parquet(spark, small_dir, database):
@@ -53,12 +78,25 @@ def test_batches_end_like_a_migration_on_parquet(spark, small_dir, database):
         assert bag(database.read(name)) == bag(on_parquet.workspace.read(name))
 
 
+def test_a_file_made_after_its_asset_migrated_follows_with_the_next_batch(spark, database):
+    job = DatabaseMigration(database, alice_to_bob(asset_filter="\"status\" = 'trashed'"))
+    late_file = {"id": "f9", "assetId": "a5", "path": "/data/thumbs/A/5.webp"}
+    for files in ([], [late_file]):
+        database.append("asset_file", frame(spark, "asset_file", files))
+        job.plan()
+        job.apply()
+    assert mapping(database.read("asset_file"), "id", "path")["f9"] == "/data/thumbs/B/5.webp"
+
+
 def test_a_failure_in_the_second_update_undoes_the_first(small_dir, database):
     with database.transaction() as execute:
-        execute("""ALTER TABLE "asset_file" ADD CHECK ("path" NOT LIKE '%/B/%')""")
+        if isinstance(database, JdbcDatabase):
+            execute("""ALTER TABLE "asset_file" ADD CHECK ("path" NOT LIKE '%/B/%')""")
+        else:
+            execute("""ALTER TABLE "asset_file" ADD guard CHECK ("path" NOT LIKE '%/B/%')""")
     job = DatabaseMigration(database, alice_to_bob())
     job.plan()
-    with pytest.raises(Py4JJavaError):
+    with pytest.raises((Py4JJavaError, sqlite3.IntegrityError)):
         job.apply()
     assert is_unchanged(database, small_dir) and stats(database) == (0, 5, 0, 3, 12)
 
@@ -73,7 +111,8 @@ def test_a_duplicate_or_other_arguments_change_nothing(small_dir, database):
 
 
 def test_moved_files_are_flagged_in_the_database(database, tmp_path):
-    media_dir = fill_tree(tmp_path / "media", ["/data/library/admin/my pic.jpg", "/data/thumbs/A/1.jpeg"])
+    files = ["/data/library/admin/my pic.jpg", "/data/thumbs/A/1.jpeg"]
+    media_dir = fill_tree(tmp_path / "media", files)
     job = DatabaseMigration(database, alice_to_bob(2))
     job.plan()
     job.apply()

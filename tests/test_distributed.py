@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ownershift.distributed import graphs, ordering
+from ownershift.distributed.bloom import BloomFilter, sift
+from ownershift.distributed.sizes import HOT_KEY_ROWS
 from ownershift.distributed.skew import hot_keys, join_many, lookup
 from ownershift.operators.overlap import shared_content_pairs
 from ownershift.queries.audits_sql import SHARED_CONTENT_PAIRS
 from ownershift.session import scoped_settings
+from ownershift.sources.scratch import stage
 from ownershift.sources.tables import read_table, small_table
-from tests.support import bag, column, mapping, run_sql
+from tests.support import bag, column, mapping, physical_plan, run_sql
 
 
 @pytest.fixture(autouse=True)
@@ -54,7 +57,8 @@ def test_lookup_equals_a_plain_join(spark, skewed, how):
 
 def test_lookup_spreads_a_hot_key(skewed):
     counts = skewed.groupBy("key").count()
-    assert largest_task(skewed.join(counts, "key")) >= 600 > largest_task(lookup(skewed, counts, "key", "inner"))
+    plain, salted = skewed.join(counts, "key"), lookup(skewed, counts, "key", "inner")
+    assert largest_task(plain) >= 600 > largest_task(salted)
 
 
 def test_join_many_equals_a_plain_join(skewed):
@@ -63,6 +67,38 @@ def test_join_many_equals_a_plain_join(skewed):
     assert largest_task(join_many(left, right, "key")) < largest_task(left.join(right, "key")) / 2
 
 
+@pytest.mark.parametrize(
+    ("broadcast_bytes", "most_false_matches"), [("1m", 0), ("4k", 30), ("2k", 19_000)]
+)
+def test_sifting_loses_no_row_and_shuffles_none(spark, broadcast_bytes, most_false_matches):
+    rows = stage(spark.range(20_000).selectExpr("md5(string(id)) AS key", "id"))
+    keys = stage(rows.where("id < 1000").select("key"))
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        parts = sift(rows, keys)
+        matching, others = (column(part, "id") for part in parts)
+        assert not any("hashpartitioning(key" in physical_plan(part) for part in parts)
+    assert sorted(matching + others) == list(range(20_000))
+    assert matching[:1000] == list(range(1000)) and len(matching) <= 1000 + most_false_matches
+
+
+def test_a_bloom_filter_too_large_to_broadcast_is_joined_like_a_table(skewed):
+    bloom = BloomFilter(skewed.where("key IN ('hot', 'cold1')").select("key"))
+    passing = bloom.flag(skewed, "passes").where("passes")
+    assert not bloom.can_be_broadcast and set(column(passing, "key")) == {"hot", "cold1"}
+
+
+@pytest.mark.parametrize("count", [0, 3, 1001])
+def test_first_per_group(spark, count):
+    rows = spark.range(3300, numPartitions=7).selectExpr("least(id % 3, 1) AS key", "-id AS rank")
+    expected = [
+        (key, rank, position)
+        for key in (0, 1)
+        for position, rank in enumerate(sorted(-n for n in range(3300) if min(n % 3, 1) == key), 1)
+        if position <= count
+    ]
+    assert sorted(ordering.first_per_group(rows, ["key"], ["rank"], count).collect()) == expected
+
+
 def test_running_total_splits_a_hot_group(skewed):
     totals = ordering.running_total(skewed.dropna(), ["key"], ["id"], F.col("id"), "total")
     groups = defaultdict(list)
@@ -103,15 +139,28 @@ def test_components_of_a_chain_a_hub_and_random_edges(spark):
         neighbours[a].add(b)
         neighbours[b].add(a)
     found = defaultdict(list)
-    for node, component in graphs.connected_components(table(spark, "a string, b string", edges)).collect():
+    components = graphs.connected_components(table(spark, "a string, b string", edges))
+    for node, component in components.collect():
         found[component].append(node)
     expected = {frozenset(distances(neighbours, [node])) for node in neighbours}
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
+    assert all(component in nodes for component, nodes in found.items())
+
+
+@pytest.mark.parametrize(("length", "rows_per_task"), [(400, 10_000), (11, 1)])
+def test_hops_along_a_chain_that_fits_a_task_or_not(spark, length, rows_per_task):
+    members = [(f"{n + end}", f"{n}", n + end == 0) for n in range(length) for end in (0, 1)]
+    members += [("10", "side", False), ("branch", "side", False), ("alone", "other", False)]
+    with scoped_settings(spark, {HOT_KEY_ROWS: str(rows_per_task)}):
+        hops = graphs.hops_from(table(spark, "node string, link string, is_start boolean", members))
+    expected = [(f"{n}", n) for n in range(1, length + 1)] + [("branch", 11)]
+    assert sorted(hops.collect()) == sorted(expected)
 
 
 def test_chains_rings_and_merges(spark):
     targets = {n: n + 1 for n in range(32)}
-    targets |= {100 + n: 100 + (n + 1) % 8 for n in range(8)} | {200 + n: 201 + n for n in range(16)}
+    targets |= {100 + n: 100 + (n + 1) % 8 for n in range(8)}
+    targets |= {200 + n: 201 + n for n in range(16)}
     targets |= {216: 103, 300: 300} | dict.fromkeys(range(400, 430), 20)
 
     def walk(node):
@@ -125,7 +174,8 @@ def test_chains_rings_and_merges(spark):
     for node, visited in walks.items():
         ends, on_ring = visited[-1] not in targets, node in visited[1:]
         height = None if on_ring else max(w.index(node) for w in walks.values() if node in w)
-        expected.add((node, *((visited[-1], len(visited) - 1) if ends else (None, None)), on_ring, height))
+        end, hops = (visited[-1], len(visited) - 1) if ends else (None, None)
+        expected.add((node, end, hops, on_ring, height))
     chains = graphs.follow_chains(table(spark, "node int, target int", targets.items()))
     assert {tuple(row) for row in chains.collect()} == expected
 
@@ -133,7 +183,8 @@ def test_chains_rings_and_merges(spark):
 def test_walks_over_no_edges(spark):
     assert graphs.connected_components(table(spark, "a string, b string", [])).isEmpty()
     assert graphs.follow_chains(table(spark, "node int, target int", [])).isEmpty()
-    assert graphs.hops_from(table(spark, "node int, link int, is_start boolean", [])).isEmpty()
+    no_members = table(spark, "node string, link string, is_start boolean", [])
+    assert graphs.hops_from(no_members).isEmpty()
 
 
 def test_widely_held_content_is_counted_across_tiles(spark, messy_dir):

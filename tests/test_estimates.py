@@ -8,10 +8,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from ownershift import Workspace
+from ownershift import InvalidTable, Workspace
 from ownershift.operators import duration_model, estimates
 from ownershift.operators.ledger import filter_pending
-from ownershift.operators.manifest import ledger_moves
+from ownershift.operators.manifest import ledger_moves, move_manifest
 from ownershift.plans.durations import load_duration_model, train_duration_model
 from ownershift.queries import estimates as queries
 from ownershift.schemas import LEDGER_TABLES
@@ -23,7 +23,9 @@ from tests.support import bag, column, frame, rows_of, stored_rows
 def check_boundaries(boundaries, ids_by_owner):
     large = {owner: sorted(ids) for owner, ids in ids_by_owner.items() if len(ids) >= 20}
     rows = sorted(boundaries.collect())
-    assert large and [row[:2] for row in rows] == [(o, cut) for o in sorted(large) for cut in range(1, 8)]
+    assert large and [row[:2] for row in rows] == [
+        (o, cut) for o in sorted(large) for cut in range(1, 8)
+    ]
     assert rows == sorted(rows, key=lambda row: (row.owner_id, row.boundary_id))
     for owner, cut, boundary, total in rows:
         assert total == len(large[owner])
@@ -40,9 +42,14 @@ def test_batch_boundaries(spark, data_dir):
 def test_batch_boundaries_of_a_huge_owner_whose_ids_begin_alike(spark):
     prefix = "00000000-0000-7000-8000-"
     asset = spark.range(400_000).selectExpr(
-        f"concat('{prefix}', id) AS id", "'A' AS ownerId", "false AS isExternal", "'/data/' AS originalPath"
+        f"concat('{prefix}', id) AS id",
+        "'A' AS ownerId",
+        "false AS isExternal",
+        "'/data/' AS originalPath",
+    )
+    check_boundaries(
+        estimates.batch_boundaries(asset), {"A": [f"{prefix}{n}" for n in range(400_000)]}
     )
-    check_boundaries(estimates.batch_boundaries(asset), {"A": [f"{prefix}{n}" for n in range(400_000)]})
 
 
 def test_duplicate_screen(spark, data_dir):
@@ -50,9 +57,9 @@ def test_duplicate_screen(spark, data_dir):
     destinations = {request["src"]["id"]: request["dest"]["id"] for request in catalog.standing}
     held = {(asset["ownerId"], asset["checksum"]) for asset in catalog.assets.values()}
     truth = {
-        (id, destinations[asset["ownerId"]]): (destinations[asset["ownerId"]], asset["checksum"]) in held
+        (id, dest_id): (dest_id, asset["checksum"]) in held
         for id, asset in catalog.assets.items()
-        if is_eligible(asset) and asset["ownerId"] in destinations
+        if is_eligible(asset) and (dest_id := destinations.get(asset["ownerId"]))
     }
     rows = queries.approx_duplicate_screen(spark, data_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted(truth)
@@ -70,7 +77,8 @@ def test_duplicate_screen_rarely_errs_on_many_assets(spark):
         "'/data/' AS originalPath",
     )
     standing = spark.sql("SELECT 'A' AS src_id, 'B' AS dest_id")
-    flagged = set(map(int, column(estimates.duplicate_screen(asset, standing).where("maybe_held"), "asset_id")))
+    screened = estimates.duplicate_screen(asset, standing)
+    flagged = set(map(int, column(screened.where("maybe_held"), "asset_id")))
     assert flagged >= set(range(99_000, 100_000)) and len(flagged) - 1000 < 0.002 * 99_000
 
 
@@ -81,9 +89,12 @@ def test_file_size_quantiles(spark, data_dir):
             largest[file["path"]] = max(largest[file["path"]], file["size_bytes"])
     for path, size in largest.items():
         trees = ("upload", "library", "encoded-video", "thumbs")
-        sizes[next((tree for tree in trees if path.startswith(f"/data/{tree}/")), "other")].append(size)
+        subtree = next((tree for tree in trees if path.startswith(f"/data/{tree}/")), "other")
+        sizes[subtree].append(size)
     rows = queries.approx_file_size_quantiles(spark, data_dir).collect()
-    assert sorted(row[:2] for row in rows) == sorted((tree, len(found)) for tree, found in sizes.items())
+    assert sorted(row[:2] for row in rows) == sorted(
+        (tree, len(found)) for tree, found in sizes.items()
+    )
     for subtree, files, *found in rows:
         ordered, slack = sorted(sizes[subtree]), 0.005 * files + 1
         for quantile, size in zip((0.5, 0.9, 0.99), found):
@@ -104,7 +115,9 @@ def test_directory_counts_are_exact_for_small_folders(spark, data_dir):
 
 
 def test_directory_counts_of_a_huge_folder_ignore_repeats(spark):
-    listing = spark.range(300_000).selectExpr("'A' AS user_dir", "concat(id % 50000, '/', id) AS path")
+    listing = spark.range(300_000).selectExpr(
+        "'A' AS user_dir", "concat(id % 50000, '/', id) AS path"
+    )
     once = estimates.directory_counts(listing).first()
     twice = estimates.directory_counts(listing.union(listing).repartition(3)).first()
     assert once[2:] == twice[2:] == pytest.approx((300_000, 50_000), rel=0.03)
@@ -116,7 +129,9 @@ def test_review_sample(spark, data_dir):
     totals = Counter(move["kind"] for move in moves)
     drawn = queries.plan_review_sample(spark, data_dir)
     assert bag(drawn) <= bag([move | {"kind_total": totals[move["kind"]]} for move in moves])
-    assert Counter(column(drawn, "kind")) == {kind: min(total, 20) for kind, total in totals.items()}
+    assert Counter(column(drawn, "kind")) == {
+        kind: min(total, 20) for kind, total in totals.items()
+    }
     reshuffled = (ledger.repartition(5) for ledger in ledgers)
     assert bag(estimates.review_sample(*reshuffled, size=20, seed=0)) == bag(drawn)
 
@@ -146,8 +161,12 @@ def test_duration_model_beats_the_median_and_can_be_loaded(spark, sample_dir):
     reported = workspace.latest().notes["duration_model"]
     assert reported == pytest.approx({"model_error": error, "baseline_error": baseline}, rel=0.01)
 
-    unseen = frame(spark, "move_log", [{"volume": "new", "size_bytes": 2**62}, {"size_bytes": -1}, {}])
-    predictions = column(duration_model.predict(load_duration_model(workspace), unseen), "predicted_ms")
+    unseen = frame(
+        spark, "move_log", [{"volume": "new", "size_bytes": 2**62}, {"size_bytes": -1}, {}]
+    )
+    predictions = column(
+        duration_model.predict(load_duration_model(workspace), unseen), "predicted_ms"
+    )
     assert len(predictions) == 3 and all(0 < value < math.inf for value in predictions)
 
 
@@ -160,7 +179,38 @@ def test_held_out_durations_never_influence_a_prediction(spark, training_rows):
             {"attempt_id": id, "exit_code": 0, "duration_ms": ms, "size_bytes": draw(10**8)}
             for id, ms in attempts
         ]
-        return column(train_duration_model(Workspace.new(spark), frame(spark, "move_log", rows)), "predicted_ms")
+        return column(
+            train_duration_model(Workspace.new(spark), frame(spark, "move_log", rows)),
+            "predicted_ms",
+        )
 
     (short,), (long,) = predictions(1), predictions(10**9)
     assert 0 < short == pytest.approx(long)
+
+
+def test_the_forecast_comes_close_to_the_time_that_unseen_moves_took(spark, large_sample_dir):
+    move_log = read_table(spark, large_sample_dir, "move_log").distinct()
+    later = move_log.where("attempt_id % 2 = 0 AND exit_code = 0 AND duration_ms > 0")
+    moves = later.selectExpr("'thumb' AS kind", "old_path", "new_path")
+    listing = later.selectExpr("old_path AS path", "size_bytes")
+    forecast = duration_model.forecast(moves, listing, move_log.where("attempt_id % 2 = 1")).first()
+    assert forecast.files == later.select("old_path").distinct().count()
+    assert forecast.expected_ms == pytest.approx(sum(column(later, "duration_ms")), rel=0.25)
+
+
+def test_the_forecast_covers_each_file_that_is_still_to_move(spark, data_dir):
+    listed = {file["path"] for file in stored_rows(data_dir, "media_file")}
+    due = {
+        (move["kind"], move["old_path"])
+        for move in rows_of(move_manifest(*read_tables(spark, data_dir, *LEDGER_TABLES)))
+        if move["old_path"] in listed and move["new_path"] not in (None, move["old_path"])
+    }
+    forecast = queries.move_time_forecast(spark, data_dir).collect()
+    assert {row.kind: row.files for row in forecast} == Counter(kind for kind, _ in due)
+    assert all(row.expected_ms >= row.files for row in forecast)
+
+
+def test_there_is_no_forecast_without_past_moves(spark):
+    moves = spark.sql("SELECT 'thumb' AS kind, '/data/a' AS old_path, '/data/b' AS new_path")
+    with pytest.raises(InvalidTable, match="no successful attempt"):
+        duration_model.forecast(moves, frame(spark, "media_file", []), frame(spark, "move_log", []))

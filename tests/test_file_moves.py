@@ -47,7 +47,9 @@ def workspace(spark, tmp_path):
         "asset_id": "half done",
         "is_db_migrated": True,
         **{"old_original_path": "", "new_original_path": "", "mv_command_original": "mv"},
-        **{"old_sidecar_path": "/data/x", "new_sidecar_path": "/data/y", "mv_command_sidecar": "mv"},
+        **{
+            "old_sidecar_path": "/data/x", "new_sidecar_path": "/data/y", "mv_command_sidecar": "mv"
+        },
     }
     assets = [half_done, half_done | {"asset_id": "pending", "is_db_migrated": False}]
     workspace = Workspace(spark, str(tmp_path / "workspace"))
@@ -69,6 +71,7 @@ def test_each_move_gets_its_status_and_a_second_run_moves_nothing(workspace, tmp
     expected_tree = {moved.get(path, path): path for path in FILES}
     assert tree_contents(media_dir) == expected_tree and not any(outside.iterdir())
     assert "moves failed" in caplog.text
+    assert "outside the media tree" in mapping(outcomes, "row_id", "message")["through a link"]
 
     assets, files = workspace.latest().ledgers()
     done = {name: status in ("moved", "already_moved", "noop") for name, status in statuses.items()}
@@ -106,5 +109,7 @@ def test_listing_finds_files_at_every_depth(spark, tmp_path):
         "/data/backups/A/1": None,
     }
     listed = list_files(spark, fill_tree(tmp_path, folders)).collect()
-    assert {row[:3] for row in listed} == {(path, user, len(path)) for path, user in folders.items()}
+    assert {row[:3] for row in listed} == {
+        (path, user, len(path)) for path, user in folders.items()
+    }
     assert len(listed) == len(folders) and all(row.modified_at for row in listed)

@@ -10,7 +10,9 @@ from ownershift.session import scoped_settings
 from tests.support import column, frame
 
 MIDNIGHT = datetime(2025, 8, 27, tzinfo=UTC)
-BROKEN = ["", " ", '"createdAt" >=', "'open", '"albumName" = 1', '"id"', "1=1 or", "1=1 x", "1=1) OR (1=1"]
+BROKEN = [
+    "", " ", '"createdAt" >=', "'open", '"albumName" = 1', '"id"', "1=1 or", "1=1 x", "1=1) OR (1=1"
+]
 
 
 @pytest.fixture

@@ -16,14 +16,14 @@ odd_paths = st.lists(st.text("/ab.\n\\ é\U0001f4f7", max_size=8), min_size=30,
 
 
 def evaluate(spark, expression, texts):
-    rows = small_table(spark, ({"text": text} for text in texts), StructType().add("text", "string"))
+    rows = small_table(
+        spark, ({"text": text} for text in texts), StructType().add("text", "string")
+    )
     return [row[0] for row in rows.select(expression(F.col("text"))).collect()]
 
 
 def handover(src_label="admin", dest_label="B", **options):
-    src, dest = (
-        folders.Owner(F.lit(id), F.lit(label)) for id, label in (("A", src_label), ("B", dest_label))
-    )
+    src, dest = folders.Owner("A", src_label), folders.Owner("B", dest_label)
     return folders.Handover(src, dest, **options)
 
 
@@ -47,7 +47,9 @@ def test_dirname_by_hand(spark):
 @given(texts=odd_paths)
 def test_path_tests_match_python(spark, texts):
     def all_three(path):
-        return F.struct(paths.dirname(path), paths.before_last_slash(path), paths.has_parent_segment(path))
+        return F.struct(
+            paths.dirname(path), paths.before_last_slash(path), paths.has_parent_segment(path)
+        )
 
     expected = [
         (
@@ -65,7 +67,11 @@ def test_path_tests_match_python(spark, texts):
     [
         (folders.rewrite_original, "/data/upload/A/1.jpg", "/data/upload/B/1.jpg"),
         (folders.rewrite_original, "/data/library/admin2/1", "/data/library/B2/1"),
-        (folders.rewrite_original, "/data/upload/A/data/library/admin", "/data/upload/B/data/library/B"),
+        (
+            folders.rewrite_original,
+            "/data/upload/A/data/library/admin",
+            "/data/upload/B/data/library/B",
+        ),
         (folders.rewrite_original, "/data/library/Admin/1", "/data/library/Admin/1"),
         (folders.rewrite_sidecar, "/data/library/admin/1.xmp", "/data/library/admin/1.xmp"),
         (folders.rewrite_sidecar, None, None),
@@ -87,7 +93,9 @@ def test_labels_are_not_patterns(spark):
 
 def test_library_sidecars_can_follow_their_original(spark):
     following = handover(library_sidecars=True)
-    moved = evaluate(spark, lambda p: folders.rewrite_sidecar(p, following), ["/data/library/admin/x"])
+    moved = evaluate(
+        spark, lambda p: folders.rewrite_sidecar(p, following), ["/data/library/admin/x"]
+    )
     assert moved == ["/data/library/B/x"]
 
 

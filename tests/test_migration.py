@@ -81,7 +81,10 @@ def test_a_whole_migration_by_hand(migrated):
     changes = {
         "a1": {"originalPath": "/data/upload/B/1.heic", "sidecarPath": "/data/upload/B/1.xmp"},
         "a2": {"originalPath": "/data/library/B/my pic.jpg"},
-        "a3": {"originalPath": "/data/upload/B/3.mov", "encodedVideoPath": "/data/encoded-video/B/3.mp4"},
+        "a3": {
+            "originalPath": "/data/upload/B/3.mov",
+            "encodedVideoPath": "/data/encoded-video/B/3.mp4",
+        },
         "a4": {"originalPath": "/data/library/B2/4.jpg"},
         "a5": {},
     }
@@ -99,7 +102,8 @@ def test_a_whole_migration_by_hand(migrated):
     assert stats(migrated) == (5, 0, 3, 0, 12)
     script = exported_text(migrated.latest().export_path("move_script")).splitlines()
     assert len(script) == 12
-    assert 'mkdir -p "/data/upload/B" && mv "/data/upload/A/1.heic" "/data/upload/B/1.heic"' in script
+    first_move = 'mkdir -p "/data/upload/B" && mv "/data/upload/A/1.heic" "/data/upload/B/1.heic"'
+    assert first_move in script
 
 
 def test_written_tables_have_their_declared_columns(migrated):
@@ -195,7 +199,9 @@ def test_nothing_can_be_resumed_before_the_first_plan(workspace):
 
 
 @pytest.mark.parametrize("table", ["asset", "asset_file", "file_ledger"])
-def test_a_stopped_apply_shows_nothing_and_can_be_rerun(spark, workspace, migrated, monkeypatch, table):
+def test_a_stopped_apply_shows_nothing_and_can_be_rerun(
+    spark, workspace, migrated, monkeypatch, table
+):
     migrate(workspace, alice_to_bob())
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stop_at_write(patch, table)

@@ -1,13 +1,14 @@
 """Every ready-to-run query that SQL can state returns exactly what its SQL does."""
 
+import re
 from importlib import import_module
 
 import pytest
 
 from tests import messy_catalog
-from tests.support import bag, run_sql, write_tables
+from tests.support import bag, physical_plan, run_sql, write_tables
 
-MODULES = "migrations planning moves reports requests audits storage streams steps".split()
+MODULES = "migrations planning moves reports requests audits storage repairs streams steps".split()
 
 
 def queries_with_sql():
@@ -19,6 +20,10 @@ def queries_with_sql():
 
 
 QUERIES = dict(queries_with_sql())
+NARROWING = (
+    "migrate_account migrate_resume apply_duplicate_guard rollback_migration target_collisions "
+    "verify_migration lost_file_candidates move_retry_list stream_apply emptied_directories"
+).split()
 
 
 @pytest.fixture(scope="module")
@@ -35,11 +40,21 @@ def test_query_matches_its_sql(spark, data_dir, name):
     query, statement = QUERIES[name]
     expected = run_sql(data_dir, statement)
     assert expected, "an empty result would prove nothing"
-    assert bag(query(spark, data_dir)) == bag(expected)
+    result = query(spark, data_dir)
+    assert bag(result) == bag(expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+
+
+@pytest.mark.parametrize("name", NARROWING)
+def test_query_matches_its_sql_behind_bloom_filters(spark, sample_dir, as_if_large, name):
+    query, statement = QUERIES[name]
+    assert bag(query(spark, sample_dir)) == bag(run_sql(sample_dir, statement))
 
 
 @pytest.mark.parametrize(
-    "name", ["migrate_account", "migrate_filtered", "migrate_in_rounds", "apply_assets", "apply_restart"]
+    "name", [
+        "migrate_account", "migrate_filtered", "migrate_in_rounds", "apply_assets", "apply_restart"
+    ]
 )
 def test_query_matches_its_sql_when_the_apply_is_refused(spark, refusing_dir, name, caplog):
     query, statement = QUERIES[name]

@@ -53,7 +53,9 @@ def stop_around_commit(monkeypatch, published):
 
 @pytest.mark.parametrize("name", ARRIVING)
 def test_cut_shuffled_and_interrupted(spark, messy_dir, tmp_path, monkeypatch, name):
-    fixed = {table: stored_rows(messy_dir, table) for table in {"app_user", "asset"} - {*ARRIVING[name]}}
+    fixed = {
+        table: stored_rows(messy_dir, table) for table in {"app_user", "asset"} - {*ARRIVING[name]}
+    }
     data_dir = write_tables(tmp_path / "data", fixed)
     root = Workspace.over(spark, data_dir, fixed).root
     for constructor in ("new", "over"):
@@ -77,8 +79,8 @@ def test_cut_shuffled_and_interrupted(spark, messy_dir, tmp_path, monkeypatch, n
 def test_only_files_without_an_asset_are_kept_waiting(spark, small_dir, tmp_path):
     job = MigrationJob(Workspace.over(spark, small_dir, ["app_user"]), alice_to_bob())
     waiting = []
-    stray = {"id": "f5", "assetId": "never"}
-    for assets, files in (([], [*small_catalog.TABLES["asset_file"], stray]), (small_catalog.TABLES["asset"], [])):
+    all_files = [*small_catalog.TABLES["asset_file"], {"id": "f5", "assetId": "never"}]
+    for assets, files in (([], all_files), (small_catalog.TABLES["asset"], [])):
         deliver(tmp_path, "asset", assets)
         deliver(tmp_path, "asset_file", files)
         arrivals = (read_arrivals(spark, str(tmp_path), table) for table in ("asset", "asset_file"))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from ownershift import ConcurrentWrite, InvalidArgument, InvalidTable, Workspace
 from ownershift.plans.steps import update_table
-from ownershift.sources.scratch import shared_folder, stage, staged
-from tests.support import column, mapping
+from ownershift.session import concurrently
+from ownershift.sources.scratch import Pile, scratch_scope, shared_folder, stage
+from tests.support import column, mapping, physical_plan
 
 
 @pytest.fixture
@@ -71,10 +72,32 @@ def test_an_update_rewrites_only_the_files_it_touches(spark, workspace):
 def test_staged_results_lie_in_the_shared_folder(spark):
     folder = shared_folder(spark).removeprefix("file:")
     assert all(folder in file for file in stage(spark.range(3)).inputFiles())
-    with staged(spark, spark.range(3)) as rows:
-        file = Path(rows.inputFiles()[0].removeprefix("file://"))
-        assert file.exists()
-    assert not file.parent.exists()
+
+
+def test_a_scratch_scope_removes_only_what_was_staged_within_it(spark):
+    def staged_folder():
+        return Path(stage(spark.range(3)).inputFiles()[0].removeprefix("file://")).parent
+
+    before = staged_folder()
+    with scratch_scope():
+        within = [staged_folder(), *concurrently(spark, staged_folder)]
+        assert all(folder.exists() for folder in within)
+    assert not any(folder.exists() for folder in within)
+    assert before.exists() and staged_folder().exists()
+
+
+def test_a_pile_keeps_every_row_and_a_short_plan(spark):
+    pile = Pile(spark.range(0))
+    for number in range(40):
+        pile.add(spark.range(number, number + 1, numPartitions=1))
+    assert column(pile.rows, "id") == list(range(40))
+    assert physical_plan(pile.rows).count("Range") <= 16
+
+
+def test_the_newest_of_many_versions_is_found(spark, workspace):
+    for number in range(1, 20):
+        workspace.draft().publish()
+        assert Workspace(spark, workspace.root).latest().number == number
 
 
 def test_a_cluster_must_name_its_shared_folder():
