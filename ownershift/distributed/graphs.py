@@ -7,6 +7,7 @@ at most. Each pass measures its own progress while it is written.
 from __future__ import annotations
 
 import itertools
+import math
 import sys
 from collections import defaultdict, deque
 from collections.abc import Iterator
@@ -69,10 +70,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     smaller graph. It shrinks by a constant factor on average, so even a long chain takes only
     logarithmically many passes. Edges are spread by both ends, so no hub lands in one task.
     """
-    levels = []
+    levels, edges = [], edges.distinct()
     for seed in itertools.count():
         a_rank, b_rank, root_rank = (F.xxhash64(F.lit(seed), end) for end in ("a", "b", "root"))
-        ranked = edges.distinct().withColumns({"a_rank": a_rank, "b_rank": b_rank})
+        ranked = edges.withColumns({"a_rank": a_rank, "b_rank": b_rank})
         stars = stage(ranked.mapInArrow(_collapse_chunks, "node string, root string"))
         parents, measured = store_and_measure(
             stars.groupBy("node").agg(
@@ -85,7 +86,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if not measured["ties"]:
             break
         tied = lookup(stars, parents.where("is_tie"), "node", "inner").select("root", "component")
-        edges = tied.toDF("a", "b").where(F.col("a") != F.col("b"))
+        # Fewer tasks as the graph shrinks, so that its last few edges meet in one chunk.
+        tasks = math.ceil(measured["ties"] / hot_key_rows(tied.sparkSession))
+        edges = tied.toDF("a", "b").where("a != b").distinct().coalesce(tasks)
     return reduce(_inherit_labels, reversed(levels))
 
 
@@ -102,20 +105,19 @@ def hops_from(members: DataFrame) -> DataFrame:
     and keeps only the frontier, whose ``hops`` are set, and the rows that are still unreached.
     """
     rows = members.select("node", "link", F.when(F.col("is_start"), 0).alias("hops"))
-    found = Pile(rows.select("node", "hops").limit(0))
+    passes = Pile(rows.sparkSession, rows.schema)
     next_shortcut = _HOPS_BEFORE_SHORTCUT
     for hops in itertools.count(1):
         rows, measured = store_and_measure(
-            _take_one_hop(rows, hops), rows=F.count("*"), reached=F.count("hops")
+            _take_one_hop(rows, hops), passes.add, rows=F.count("*"), reached=F.count("hops")
         )
-        found.add(rows.select("node", "hops").dropna())
         if measured["reached"] in (0, measured["rows"]):
             break
         if hops == next_shortcut:
             finished, rows = _finish_small_components(rows)
-            found.add(finished)
+            passes.add(finished)
             next_shortcut *= 2
-    return found.rows.distinct()
+    return passes.read().where(F.isnotnull("hops")).select("node", "hops").distinct()
 
 
 def _take_one_hop(rows: DataFrame, hops: int) -> DataFrame:
@@ -142,7 +144,7 @@ def _finish_small_components(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     walking = stage(lookup(labelled, active, "component", "inner"))
     small = walking.where("fits").groupBy("component")
-    finished = stage(small.applyInArrow(_walk_component, "node string, hops int"))
+    finished = small.applyInArrow(_walk_component, "node string, hops int")
     return finished, walking.where("NOT fits").select(rows.columns)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ownershift.sources.scratch import stage
@@ -9,7 +11,10 @@ from ownershift.sources.scratch import stage
 # The number of rows of one key, group or component that a single task may be given.
 HOT_KEY_ROWS = "spark.ownershift.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 50_000
-_STORED_BYTES_PER_ROW = 200
+
+# In a Parquet file: the usual size of a catalog row, and a low guess at the size of one value.
+_BYTES_PER_ROW = 200
+_BYTES_PER_VALUE = 4
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -25,15 +30,27 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
+def _inputs(rows: DataFrame) -> Iterator[tuple[int, int]]:
+    """The stored size and the number of columns of each table that ``rows`` reads."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    for table in map(leaves.apply, range(leaves.size())):
+        yield int(table.stats().sizeInBytes()), table.output().size()
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of everything that ``rows`` reads."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+    return sum(size for size, _ in _inputs(rows))
+
+
+def may_have_hot_key(rows: DataFrame) -> bool:
+    """Whether the input may have more rows than one task should get. Narrow rows pack densely."""
+    most_rows = sum(size / (_BYTES_PER_VALUE * max(width, 1)) for size, width in _inputs(rows))
+    return most_rows > hot_key_rows(rows.sparkSession)
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether ``rows`` read so little that an extra job would cost more than it could save."""
-    return input_bytes(rows) < hot_key_rows(rows.sparkSession) * _STORED_BYTES_PER_ROW
+    return input_bytes(rows) < hot_key_rows(rows.sparkSession) * _BYTES_PER_ROW
 
 
 def will_be_broadcast(table: DataFrame) -> bool:

@@ -28,7 +28,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     A key is hot if it has more than ``spark.ownershift.hotKeyRows`` rows and more than an even
     share of one shuffle partition. So there are fewer hot keys than partitions, at any data size.
     """
-    if sizes.is_small(rows):
+    if not sizes.may_have_hot_key(rows):
         return {}
     partitions = sizes.shuffle_partitions(rows.sparkSession)
     hot_rows = sizes.hot_key_rows(rows.sparkSession)
@@ -83,7 +83,7 @@ def lookup(
     """
     on = [on] if isinstance(on, str) else list(on)
     probed = rows if like is None else like
-    can_skew = not sizes.is_small(probed) and not sizes.will_be_broadcast(table)
+    can_skew = sizes.may_have_hot_key(probed) and not sizes.will_be_broadcast(table)
     hot = hot_keys(probed, on) if can_skew else {}
     if not hot:
         return rows.join(table, on, how)

@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ownershift.distributed.sizes import reusable
 from ownershift.distributed.skew import lookup
 from ownershift.functions.commands import move_command
 from ownershift.functions.folders import Handover, Owner, rewrite_thumb
@@ -60,18 +61,18 @@ def run_waves(requests: BulkRequests, asset: DataFrame) -> DataFrame:
     rows, measured = store_and_measure(
         lookup(requests.rows, onward, "dest_id", spread_by=["request_id"]), waves=F.max("wave")
     )
-    arrivals = Pile(in_play.limit(0))
+    arrivals = Pile(asset.sparkSession, in_play.schema)
     for wave in range(1, (measured["waves"] or 0) + 1):
         due = replace(requests, rows=rows.where(F.col("wave") == wave))
-        holdings = in_play.union(arrivals.rows).where(F.col("last_wave") >= wave)
+        holdings = in_play.union(arrivals.read()).where(F.col("last_wave") >= wave)
         on_offer = holdings.where(F.col("last_wave") == wave)
         selected = stage(select_batches(due, on_offer, *in_play.columns, "dest_last_wave"))
         moved = _hand_over(without_clashes(selected, holdings))
-        arrivals.add(stage(moved.select(in_play.columns)))
+        arrivals.add(moved.select(in_play.columns))
 
     first_paths = (kind.old for kind in ASSET_PATHS)
     final = F.struct("ownerId", *ASSET_PATH_COLUMNS, "route", *first_paths)
-    latest = arrivals.rows.groupBy("id").agg(F.max_by(final, F.size("route")).alias("final"))
+    latest = arrivals.read().groupBy("id").agg(F.max_by(final, F.size("route")).alias("final"))
     return latest.select("id", "final.*")
 
 

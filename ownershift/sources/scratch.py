@@ -15,11 +15,11 @@ from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 from ownershift.errors import InvalidArgument
 from ownershift.sources.files import Location
-
-_PARTS_PER_PILE = 16
+from ownershift.sources.tables import scan
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -49,12 +49,7 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once, and keep them until the scratch scope or the application ends.
-
-    The result belongs to ``spark``, by default the session of ``rows``.
-    """
-    spark = spark or rows.sparkSession
+def _write(spark: SparkSession, rows: DataFrame) -> str:
     path = scratch_path(spark, "stage")
     rows.write.parquet(path)
     written, cleanup = Location(spark, path), _scope.get()
@@ -62,7 +57,16 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
         written.delete_on_exit()
     else:
         cleanup.callback(written.delete)
-    return spark.read.schema(rows.schema).parquet(path)
+    return path
+
+
+def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once, and keep them until the scratch scope or the application ends.
+
+    The result belongs to ``spark``, by default the session of ``rows``.
+    """
+    spark = spark or rows.sparkSession
+    return scan(spark, rows.schema, [_write(spark, rows)])
 
 
 def store_and_measure(
@@ -75,14 +79,18 @@ def store_and_measure(
 
 
 class Pile:
-    """The staged results of a loop as one table, ``rows``, whose plan stays short."""
+    """What a loop stages pass by pass. All of it is read in one scan, so plans do not grow."""
+
+    def __init__(self, spark: SparkSession, schema: StructType):
+        self._spark = spark
+        self._schema = schema
+        self._paths: list[str] = []
 
-    def __init__(self, rows: DataFrame):
-        self.rows = rows
-        self._parts = 1
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Stage ``rows`` and return them as stored; a column that they lack reads as null."""
+        self._paths.append(_write(self._spark, rows))
+        return scan(self._spark, self._schema, self._paths[-1:])
 
-    def add(self, rows: DataFrame) -> None:
-        self.rows = self.rows.unionByName(rows)
-        self._parts += 1
-        if self._parts > _PARTS_PER_PILE:
-            self.rows, self._parts = stage(self.rows), 1
+    def read(self) -> DataFrame:
+        """Everything that was added so far."""
+        return scan(self._spark, self._schema, self._paths)

@@ -32,7 +32,7 @@ from ownershift.schemas import LEDGER_TABLES, SCHEMAS, WORK_TABLES
 from ownershift.session import concurrently
 from ownershift.sources.files import Location
 from ownershift.sources.scratch import scratch_path
-from ownershift.sources.tables import empty_table, table_path
+from ownershift.sources.tables import empty_table, scan, table_path
 
 log = logging.getLogger(__name__)
 
@@ -82,10 +82,7 @@ class Version:
         return f"{self.workspace.root}/data/{part}"
 
     def _scan(self, name: str, paths: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self._tables[name]["schema"])
-        if not paths:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return scan(self.spark, StructType.fromJson(self._tables[name]["schema"]), paths)
 
 
 class Draft(Version):

@@ -87,11 +87,12 @@ def test_a_scratch_scope_removes_only_what_was_staged_within_it(spark):
 
 
 def test_a_pile_keeps_every_row_and_a_short_plan(spark):
-    pile = Pile(spark.range(0))
+    pile = Pile(spark, spark.range(0).schema)
+    assert pile.read().isEmpty()
     for number in range(40):
         pile.add(spark.range(number, number + 1, numPartitions=1))
-    assert column(pile.rows, "id") == list(range(40))
-    assert physical_plan(pile.rows).count("Range") <= 16
+    assert column(pile.read(), "id") == list(range(40))
+    assert physical_plan(pile.read()).count("FileScan") == 1
 
 
 def test_the_newest_of_many_versions_is_found(spark, workspace):
