@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from ownershift.cli.options import build_parser
 from ownershift.errors import MigrationError
+from ownershift.functions.sql import register_sql_functions
 from ownershift.session import build_session
 from ownershift.sources.workspace import Workspace
 
@@ -18,8 +19,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command and return the exit code."""
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s: %(message)s")
+    spark = spark or build_session()
+    register_sql_functions(spark)
     try:
-        options.run(Workspace(spark or build_session(), options.workspace), options)
+        options.run(Workspace(spark, options.workspace), options)
     except MigrationError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1

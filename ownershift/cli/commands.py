@@ -23,6 +23,11 @@ from ownershift.sources.workspace import Workspace
 from ownershift.streaming import applying, monitoring, planning
 
 
+def _migration(options: Namespace, batch_size: int | None) -> Migration:
+    accounts = options.src_user, options.dest_user
+    return Migration(*accounts, options.filter, batch_size, options.library_sidecars)
+
+
 def _print_values(values: Mapping[str, object]) -> None:
     for name, value in values.items():
         print(f"{name}: {value}")
@@ -67,8 +72,7 @@ def scan(workspace: Workspace, options: Namespace) -> None:
 
 def plan(workspace: Workspace, options: Namespace) -> None:
     """Plan the next batch and write it out for review."""
-    migration = Migration(options.src_user, options.dest_user, options.filter, options.batch)
-    job = MigrationJob(workspace, migration, options.library_sidecars)
+    job = MigrationJob(workspace, _migration(options, options.batch))
     if options.with_linked:
         job.plan_with_linked_assets()
     elif options.with_skips:
@@ -95,7 +99,9 @@ def apply(workspace: Workspace, options: Namespace) -> None:
 def move(workspace: Workspace, options: Namespace) -> None:
     """Move the files of the applied rows, or those of another stored move list."""
     if options.table:
-        outcomes = file_moves.move_listed_files(workspace, options.table, options.media_dir)
+        outcomes = file_moves.move_listed_files(
+            workspace, options.table, options.media_dir, options.version
+        )
     else:
         outcomes = file_moves.move_files(workspace, options.media_dir)
     _print_counts(outcomes, "status")
@@ -111,7 +117,7 @@ def migrate(workspace: Workspace, options: Namespace) -> None:
         print("Apply this plan? [y/N]", flush=True)
         return sys.stdin.readline().strip().lower() in ("y", "yes")
 
-    migration = Migration(options.src_user, options.dest_user, options.filter, options.batch)
+    migration = _migration(options, options.batch)
     if options.database:
         kind = JdbcDatabase if options.database.startswith("jdbc:") else SqliteDatabase
         job = DatabaseMigration(kind(workspace.spark, options.database), migration)
@@ -126,7 +132,7 @@ def migrate(workspace: Workspace, options: Namespace) -> None:
 
 def drain(workspace: Workspace, options: Namespace) -> None:
     """Plan and apply growing batches until nothing is left; no file is moved."""
-    migration = Migration(options.src_user, options.dest_user, options.filter)
+    migration = _migration(options, batch_size=None)
     batches.migrate_in_rounds(workspace, migration).orderBy("round_no").show()
 
 
@@ -185,7 +191,7 @@ def report(workspace: Workspace, options: Namespace) -> None:
 
 def show(workspace: Workspace, options: Namespace) -> None:
     """Show or export a table of the workspace."""
-    _output(workspace.read(options.table), options)
+    _output(workspace.read(options.table, options.version), options)
 
 
 def compact(workspace: Workspace, options: Namespace) -> None:

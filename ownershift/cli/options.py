@@ -39,6 +39,10 @@ def _media_dir(parser: ArgumentParser) -> None:
     parser.add_argument("--media-dir", required=True, help="the media root as the executors see it")
 
 
+def _version(parser: ArgumentParser) -> None:
+    parser.add_argument("--version", type=int, help="take the table from this earlier version")
+
+
 def _output(parser: ArgumentParser) -> None:
     parser.add_argument("--out", help="write all rows to this new folder instead of showing a few")
     parser.add_argument("--format", choices=("parquet", "json", "csv"), default="parquet")
@@ -62,7 +66,7 @@ def build_parser() -> ArgumentParser:
     command(commands.attach, _data_dir).add_argument("tables", nargs="+", choices=SCHEMAS)
     command(commands.scan, _media_dir)
 
-    migrate = command(commands.migrate, _accounts, _batch, _media_dir)
+    migrate = command(commands.migrate, _accounts, _batch, _sidecars, _media_dir)
     migrate.add_argument("--yes", action="store_true", help="apply without asking")
     migrate.add_argument("--database", help="JDBC URL or SQLite file of a catalog to edit in place")
 
@@ -71,9 +75,9 @@ def build_parser() -> ArgumentParser:
     plan.add_argument("--with-skips", action="store_true", help="skip duplicates and unsafe paths")
     command(commands.refresh, _sidecars)
     command(commands.apply)
-    move = command(commands.move, _media_dir)
+    move = command(commands.move, _media_dir, _version)
     move.add_argument("--table", help="a stored move list, such as reverse_move or bulk_move")
-    command(commands.drain, _accounts)
+    command(commands.drain, _accounts, _sidecars)
     command(commands.rollback)
 
     command(commands.queue).add_argument("mode", choices=("plan", "apply", "waves"))
@@ -84,6 +88,6 @@ def build_parser() -> ArgumentParser:
 
     command(commands.status)
     command(commands.report, _output).add_argument("name", choices=REPORTS)
-    command(commands.show, _output).add_argument("table")
+    command(commands.show, _version, _output).add_argument("table")
     command(commands.compact)
     return parser

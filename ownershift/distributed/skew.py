@@ -82,6 +82,9 @@ def lookup(
     ``rows`` are costly to compute, ``like`` gives a stored table with the same hot keys.
     """
     on = [on] if isinstance(on, str) else list(on)
+    if how != "inner" and not sizes.is_small(table) and sizes.will_be_broadcast(rows.select(on)):
+        # Spark cannot broadcast the left side of such a join, so it would shuffle the whole table.
+        table = table.join(rows.select(on), on, "left_semi")
     probed = rows if like is None else like
     can_skew = sizes.may_have_hot_key(probed) and not sizes.will_be_broadcast(table)
     hot = hot_keys(probed, on) if can_skew else {}

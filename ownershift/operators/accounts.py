@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ownershift.arguments import Migration
 from ownershift.distributed.skew import lookup
 from ownershift.errors import InvalidArgument, UnknownAccount
 from ownershift.functions.folders import Handover, Owner, storage_label
@@ -23,17 +24,16 @@ def find_accounts(app_user: DataFrame, *emails: str) -> dict[str, Owner]:
     return {row.email: Owner(row.id, row.label) for row in found}
 
 
-def resolve_users(
-    app_user: DataFrame, src_user: str, dest_user: str, library_sidecars: bool = False
-) -> Handover:
-    """The handover between two emails. A missing or unknown one is an error, source first."""
+def resolve_users(app_user: DataFrame, migration: Migration) -> Handover:
+    """The handover that a migration names. A missing or unknown email fails, the source first."""
+    src_user, dest_user = migration.src_user, migration.dest_user
     found = find_accounts(app_user, src_user, dest_user)
     for role, email in (("source", src_user), ("destination", dest_user)):
         if not email:
             raise InvalidArgument(f"the {role} account must be given")
         if email not in found:
             raise UnknownAccount(f"no {role} account has the email {email!r}")
-    return Handover(found[src_user], found[dest_user], library_sidecars)
+    return Handover(found[src_user], found[dest_user], migration.library_sidecars)
 
 
 def join_owner(asset: DataFrame, app_user: DataFrame) -> DataFrame:

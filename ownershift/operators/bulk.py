@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 from itertools import batched, chain
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +26,7 @@ from ownershift.operators.reconcile import size_totals, with_listing
 from ownershift.operators.requests import ACCOUNT_COLUMNS, CALL_ORDER, standing_requests
 from ownershift.operators.selection import filter_eligible, is_eligible, join_children
 from ownershift.schemas import ASSET_PATH_COLUMNS
-from ownershift.sources.scratch import stage
+from ownershift.sources.scratch import Pile, stage
 
 FILTERS_PER_PASS = 128
 _MIGRATED_COLUMNS = ("id", "ownerId", "isExternal", "checksum", *ASSET_PATH_COLUMNS)
@@ -79,11 +78,11 @@ class BulkRequests:
             return filter_each_by_own(paired, self.filter_groups[0]).select(*columns)
         # Stored in the order of the filters, each pass reads little more than its own rows.
         paired = stage(paired.orderBy("asset_filter", "id"))
-        passes = (
-            filter_each_by_own(paired.where(F.col("asset_filter").isin(*texts)), texts)
-            for texts in self.filter_groups
-        )
-        return reduce(DataFrame.union, (stage(matched.select(*columns)) for matched in passes))
+        matches = Pile(asset.sparkSession, paired.select(*columns).schema)
+        for texts in self.filter_groups:
+            own_rows = paired.where(F.col("asset_filter").isin(*texts))
+            matches.add(filter_each_by_own(own_rows, texts).select(*columns))
+        return matches.read()
 
 
 def overview(requests: BulkRequests, asset: DataFrame) -> DataFrame:

@@ -77,13 +77,9 @@ def _errors_unlogged() -> Iterator[None]:
 
 def _where(asset: DataFrame, text: str) -> DataFrame:
     condition = _requote(text)
-    try:
-        # Alone, a stray last word would pass as an alias; in parentheses, a stray ")" would pass.
-        asset.where(condition)
-        return asset.where(f"({condition})")
-    except PySparkException as error:
-        reason = str(error).strip().partition("\n")[0]
-        raise InvalidFilter(f"cannot use the filter {text!r}: {reason}") from error
+    # Alone, a stray last word would pass as an alias; in parentheses, a stray ")" would pass.
+    asset.where(condition)
+    return asset.where(f"({condition})")
 
 
 def filter_expression(asset: DataFrame, text: str) -> DataFrame:
@@ -91,7 +87,13 @@ def filter_expression(asset: DataFrame, text: str) -> DataFrame:
     if text is None:
         raise InvalidFilter("a filter must be given; 1=1 matches every asset")
     with scoped_settings(asset.sparkSession, _STANDARD_SQL), _errors_unlogged():
-        return _where(asset.alias("asset"), text)
+        try:
+            # Asking for the files makes Spark fold the constants, which exposes a malformed date.
+            _where(_trial_row(asset, _TRIAL_VALUES), text).inputFiles()
+            return _where(asset.alias("asset"), text)
+        except PySparkException as error:
+            reason = str(error).strip().partition("\n")[0]
+            raise InvalidFilter(f"cannot use the filter {text!r}: {reason}") from error
 
 
 def columns_mentioned(columns: Iterable[str], *texts: str) -> list[str]:
@@ -127,7 +129,7 @@ def usable_filters(asset: DataFrame, texts: Iterable[str]) -> list[str]:
     def resolves(text: str) -> bool:
         try:
             _where(opaque_row, text)
-        except InvalidFilter:
+        except PySparkException:
             return False
         return True
 

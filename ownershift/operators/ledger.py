@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ownershift.arguments import Migration
+from ownershift.distributed.bloom import narrow
+from ownershift.distributed.sizes import is_small
 from ownershift.errors import InvalidTable
 
 # The state table needs a number, so its largest one stands for "no batch limit".
@@ -41,7 +43,10 @@ def ledger_key(ledger: DataFrame) -> str:
 
 def not_in_ledger(rows: DataFrame, ledger: DataFrame, key: str = "id") -> DataFrame:
     """The ``rows`` whose ``key`` has no row in the ledger. A stored row wins, even a stale one."""
-    return rows.join(ledger.select(F.col(ledger_key(ledger)).alias(key)), key, "left_anti")
+    planned = ledger.select(F.col(ledger_key(ledger)).alias(key))
+    if is_small(rows):
+        planned = narrow(planned, rows.select(key))
+    return rows.join(planned, key, "left_anti")
 
 
 def insert_if_absent(ledger: DataFrame, rows: DataFrame) -> DataFrame:

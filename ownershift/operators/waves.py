@@ -7,7 +7,6 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ownershift.distributed.sizes import reusable
 from ownershift.distributed.skew import lookup
 from ownershift.functions.commands import move_command
 from ownershift.functions.folders import Handover, Owner, rewrite_thumb

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ownershift.operators.manifest import outstanding_moves
 from ownershift.operators.move_history import logged_progress
 from ownershift.operators.moves import is_done, record_progress, screen_moves
+from ownershift.plans.steps import unmoved_note
 from ownershift.schemas import LEDGER_TABLES
 from ownershift.sources.media_tree import judge_moves, perform_moves, require_media_root
 from ownershift.sources.scratch import stage, store_and_measure
@@ -62,10 +63,17 @@ def move_files(workspace: Workspace, media_dir: str) -> DataFrame:
     return outcomes
 
 
-def move_listed_files(workspace: Workspace, table: str, media_dir: str) -> DataFrame:
-    """Carry out a stored move list, such as that of a rollback or a bulk job; safe to repeat."""
+def move_listed_files(
+    workspace: Workspace, table: str, media_dir: str, version: int | None = None
+) -> DataFrame:
+    """Carry out a stored move list, such as that of a rollback or a bulk job; safe to repeat.
+
+    ``version`` reaches a list that a later job has replaced.
+    """
+    moves = workspace.read(table, version).select("kind", "row_id", "old_path", "new_path")
     with workspace.change() as draft:
-        moves = draft.read(table).select("kind", "row_id", "old_path", "new_path")
+        if version is None:
+            draft.notes.pop(unmoved_note(table), None)
         return run_moves(moves, media_dir, partial(draft.replace, "move_outcome"))
 
 

@@ -52,8 +52,9 @@ class DatabaseMigration:
     def __init__(self, database: Database, migration: Migration):
         self.database = database
         self.migration = migration
-        app_user = database.read("app_user")
-        self.handover = resolve_users(app_user, migration.src_user, migration.dest_user)
+        src, dest = (literal(email or "") for email in (migration.src_user, migration.dest_user))
+        accounts = database.read("app_user", where=f'"email" IN ({src}, {dest})')
+        self.handover = resolve_users(accounts, migration)
         self._owned_by_source = f'"ownerId" = {literal(self.handover.src.id)}'
         for name in WORK_TABLES:
             database.create_if_absent(name)

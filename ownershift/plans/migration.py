@@ -40,22 +40,19 @@ class MigrationJob:
     """One migration in one workspace. Creating the job fails on an unknown account.
 
     ``plan`` and ``apply`` each commit one version. The methods that take a draft are their steps,
-    for jobs that commit more in the same version. With ``library_sidecars``, a sidecar in the
-    library tree moves with its original instead of staying in the source's folder.
+    for jobs that commit more in the same version.
     """
 
-    def __init__(self, workspace: Workspace, migration: Migration, library_sidecars: bool = False):
+    def __init__(self, workspace: Workspace, migration: Migration):
         self.workspace = workspace
         self.migration = migration
-        self.handover = resolve_users(
-            workspace.read("app_user"), migration.src_user, migration.dest_user, library_sidecars
-        )
+        self.handover = resolve_users(workspace.read("app_user"), migration)
 
     @classmethod
     def from_saved(cls, workspace: Workspace, library_sidecars: bool = False) -> MigrationJob:
         """The migration that was last planned in the workspace."""
         saved = ledger.require_saved_migration(workspace.read("migration_state"))
-        return cls(workspace, saved, library_sidecars)
+        return cls(workspace, replace(saved, library_sidecars=library_sidecars))
 
     def with_batch_size(self, batch_size: int | None) -> MigrationJob:
         """The same migration, which keeps its ledgers, with another batch size."""

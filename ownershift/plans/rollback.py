@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ownershift.operators import rollback
 from ownershift.operators.apply import with_current
 from ownershift.operators.ledger import both_ledgers, not_in_ledger
-from ownershift.plans.steps import export_move_script, update_table
+from ownershift.plans.steps import write_changes
 from ownershift.session import concurrently
-from ownershift.sources.workspace import Workspace
+from ownershift.sources.workspace import Version, Workspace
 
 
 def roll_back(workspace: Workspace) -> DataFrame:
@@ -27,20 +26,23 @@ def roll_back(workspace: Workspace) -> DataFrame:
         judged_files = rollback.judge_files(draft.read("asset_file"), file_ledger, assets)
         files = draft.replace("file_rollback", judged_files)
         restored_assets, restored_files = map(rollback.filter_restored, (assets, files))
+        old_values = rollback.old_assets(restored_assets), rollback.old_files(restored_files)
         moves = rollback.reverse_moves(restored_assets, restored_files)
         concurrently(
             draft.spark,
-            lambda: update_table(draft, "asset", rollback.old_assets(restored_assets)),
-            lambda: update_table(draft, "asset_file", rollback.old_files(restored_files)),
-            lambda: export_move_script(draft, moves.where(F.isnotnull("command"))),
+            lambda: write_changes(draft, *old_values, "reverse_move", moves),
             lambda: draft.replace_all(
                 asset_ledger=not_in_ledger(asset_ledger, restored_assets, "asset_id"),
                 file_ledger=not_in_ledger(file_ledger, restored_files, "asset_file_id"),
                 reverse_move=moves,
             ),
         )
-    asset = workspace.read("asset").selectExpr("id", "ownerId AS owner_id", "originalPath AS path")
+    return _present_values(workspace.latest(), assets, files)
+
+
+def _present_values(catalog: Version, assets: DataFrame, files: DataFrame) -> DataFrame:
+    asset = catalog.read("asset").selectExpr("id", "ownerId AS owner_id", "originalPath AS path")
     assets = with_current(assets, "asset_id", asset, "owner_id", "path")
-    files = with_current(files, "asset_file_id", workspace.read("asset_file"), "path")
+    files = with_current(files, "asset_file_id", catalog.read("asset_file"), "path")
     flat = (rows.select("*", "current.*").drop("current") for rows in (assets, files))
     return both_ledgers(*flat, "outcome", "owner_id", "path")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from ownershift.session import concurrently
 from ownershift.sources.exports import read_review, write_move_script, write_review
 from ownershift.sources.workspace import Draft, Version
 
+log = logging.getLogger(__name__)
+
 
 def update_table(draft: Draft, name: str, changes: DataFrame) -> None:
     """Write ``changes`` into the rows of a catalog table that have the same ``id``."""
@@ -24,10 +27,18 @@ def export_move_script(draft: Draft, moves: DataFrame) -> None:
     draft.export("move_script", partial(write_move_script, moves))
 
 
+def unmoved_note(move_table: str) -> str:
+    """The workspace note with the version that wrote a move list, until that is carried out."""
+    return f"unmoved:{move_table}"
+
+
 def write_changes(
     draft: Draft, assets: DataFrame, files: DataFrame, move_table: str, moves: DataFrame
 ) -> None:
     """Update both catalog tables, and store and export the file moves that must follow."""
+    if earlier := draft.notes.get(unmoved_note(move_table)):
+        log.warning("%s of version %d was not carried out; run it first", move_table, earlier)
+    draft.notes[unmoved_note(move_table)] = draft.number
     concurrently(
         draft.spark,
         lambda: update_table(draft, "asset", assets),

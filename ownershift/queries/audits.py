@@ -18,7 +18,7 @@ from ownershift.sources.tables import read_table, read_tables
 
 def _intended_moves(spark: SparkSession, data_dir: str, migration: Migration) -> DataFrame:
     app_user, asset, asset_file = read_tables(spark, data_dir, *CATALOG_TABLES)
-    handover = resolve_users(app_user, migration.src_user, migration.dest_user)
+    handover = resolve_users(app_user, migration)
     selected = select_assets(asset, handover.src, migration.asset_filter, migration.batch_size)
     assets = plan_assets(selected, handover)
     return changed_paths(assets, plan_asset_files(join_children(asset_file, assets), handover))

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from contextlib import suppress
+from dataclasses import asdict
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,8 +38,7 @@ _LEDGER_SUMMARY = ("old_path", "new_path", "is_db_migrated", "is_file_moved")
 
 
 def _handover(spark: SparkSession, data_dir: str, migration: Migration) -> folders.Handover:
-    app_user = read_table(spark, data_dir, "app_user")
-    return accounts.resolve_users(app_user, migration.src_user, migration.dest_user)
+    return accounts.resolve_users(read_table(spark, data_dir, "app_user"), migration)
 
 
 def _saved(spark: SparkSession, data_dir: str) -> Migration:
@@ -177,8 +177,8 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def args_changed(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each queued call, whether running it now would empty the stored ledgers."""
-    saved = _saved(spark, data_dir)
-    arguments = F.struct(*(F.lit(value).alias(name) for name, value in vars(saved).items()))
+    saved = asdict(_saved(spark, data_dir))
+    arguments = F.struct(*(F.lit(value).alias(name) for name, value in saved.items()))
     calls = requests.with_defaults(read_table(spark, data_dir, "migration_request"))
     return calls.select("request_id", requests.differs_from(arguments).alias("changed"))
 

@@ -35,8 +35,7 @@ def read_review(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 def write_move_script(moves: DataFrame, path: str) -> None:
     """Write each move's command as plain text, ended by a line break; warn if there is none."""
-    _, written = store_and_measure(
-        moves.select("command"), lambda rows: rows.write.text(path), commands=F.count("*")
-    )
-    if not written["commands"]:
+    commands = moves.select("command").dropna()
+    _, written = store_and_measure(commands, lambda rows: rows.write.text(path), lines=F.count("*"))
+    if not written["lines"]:
         log.warning("the move list is empty: no asset matched, or every file has moved already")

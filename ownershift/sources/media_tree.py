@@ -112,6 +112,8 @@ def require_media_root(spark: SparkSession, media_dir: str) -> None:
         storage, base = FileSystem.from_uri(media_dir)
         yield pa.record_batch({"found": [storage.get_file_info(base).type == FileType.Directory]})
 
+    if not posixpath.isabs(media_dir) and ":/" not in media_dir:
+        raise InvalidArgument(f"the media root must be an absolute path or a URI; got {media_dir}")
     if not spark.range(1, numPartitions=1).mapInArrow(look, "found boolean").collect()[0].found:
         raise InvalidArgument(f"the executors find no media root at {media_dir}")
 

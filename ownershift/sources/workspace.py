@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from ownershift.distributed.bloom import narrow
 from ownershift.distributed.skew import lookup
-from ownershift.errors import ConcurrentWrite, InvalidTable
+from ownershift.errors import ConcurrentWrite, InvalidArgument, InvalidTable
 from ownershift.schemas import LEDGER_TABLES, SCHEMAS, WORK_TABLES
 from ownershift.session import concurrently
 from ownershift.sources.files import Location
@@ -36,6 +36,8 @@ from ownershift.sources.tables import empty_table, scan, table_path
 
 log = logging.getLogger(__name__)
 
+_FOLDERS_BEFORE_MERGE = 32
+
 
 class Version:
     """The tables and exports of a workspace as of one commit."""
@@ -109,8 +111,14 @@ class Draft(Version):
         """Add ``rows`` to a table, and return them as stored."""
         if self.is_attached(name):
             self.replace(name, self.read(name))
+        self.merge_fragments(name)
         return self._write(name, rows, beside=self._parts(name))
 
+    def merge_fragments(self, name: str) -> None:
+        """Copy a table into one folder if it has grown from many small writes, as in a stream."""
+        if len({part.partition("/")[0] for part in self._parts(name)}) >= _FOLDERS_BEFORE_MERGE:
+            self.replace(name, self.read(name))
+
     def truncate(self, name: str) -> None:
         """Empty a table. Earlier versions keep their rows."""
         if name in self:
@@ -191,8 +199,12 @@ class Workspace:
 
     def version(self, number: int) -> Version:
         """A committed version. They count from 1; version 0 is the empty workspace."""
-        text = Location(self.spark, self.version_path(number)).read_text() if number else "{}"
-        return Version(self, number, json.loads(text))
+        if number == 0:
+            return Version(self, number, {})
+        listing = Location(self.spark, self.version_path(number))
+        if not listing.exists():
+            raise InvalidArgument(f"the workspace at {self.root} has no version {number}")
+        return Version(self, number, json.loads(listing.read_text()))
 
     def latest(self) -> Version:
         """The newest committed version, found in few steps even after very many commits."""
@@ -205,9 +217,9 @@ class Workspace:
         self._newest_seen = number
         return self.version(number)
 
-    def read(self, name: str) -> DataFrame:
-        """A table of the newest version."""
-        return self.latest().read(name)
+    def read(self, name: str, version: int | None = None) -> DataFrame:
+        """A table of the newest version, or of an earlier one."""
+        return (self.latest() if version is None else self.version(version)).read(name)
 
     def draft(self) -> Draft:
         """Begin the next version. Nothing of it is visible until it is published."""

@@ -14,6 +14,7 @@ from ownershift.operators.requests import filter_handover_plans, latest_call, va
 from ownershift.operators.sessions import SESSION_GAP, UPLOADER, merge_sessions, single_uploads
 from ownershift.session import concurrently
 from ownershift.sources.workspace import Draft, Workspace
+from ownershift.streaming.deliveries import first_deliveries
 from ownershift.streaming.sink import start_merging, upsert
 
 
@@ -42,8 +43,7 @@ def track_saved_arguments(
             lambda: draft.append("quarantined_call", unusable),
         )
 
-    first_deliveries = calls.dropDuplicates(["request_id"])
-    return start_merging(first_deliveries, workspace, "saved_arguments", merge, every)
+    return start_merging(first_deliveries(calls), workspace, "saved_arguments", merge, every)
 
 
 def track_move_progress(
@@ -60,8 +60,7 @@ def track_move_progress(
         upsert(draft, "move_progress", progress_by_window(batch, width), key, add_up)
 
     attempts = move_log.select("attempt_id", "run_id", "started_at", "exit_code", "size_bytes")
-    first_deliveries = attempts.dropDuplicates(["attempt_id"])
-    return start_merging(first_deliveries, workspace, "move_progress", merge, every)
+    return start_merging(first_deliveries(attempts), workspace, "move_progress", merge, every)
 
 
 def track_upload_sessions(

@@ -11,7 +11,7 @@ from ownershift.session import scoped_settings
 from ownershift.sources.scratch import scratch_scope, stage
 from ownershift.sources.workspace import Draft, Workspace
 
-# State that must last forever, such as the ids seen so far, belongs on disk and not on the heap.
+# State that must last forever, such as the rows seen so far, belongs on disk and not on the heap.
 _DISK_BACKED_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -44,7 +44,7 @@ def start_merging(
                 draft.notes[note] = batch_id
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = arrivals.writeStream.foreachBatch(commit).trigger(**trigger)
+    writer = arrivals.writeStream.outputMode("update").foreachBatch(commit).trigger(**trigger)
     with scoped_settings(workspace.spark, _DISK_BACKED_STATE):
         return writer.option("checkpointLocation", f"{workspace.root}/streams/{name}").start()
 
@@ -64,5 +64,6 @@ def upsert(
     if name not in draft:
         draft.replace(name, combine(rows).orderBy(*key))
     else:
+        draft.merge_fragments(name)
         keys = rows.select(*key).distinct()
         draft.rewrite(name, keys, lambda stored: combine(stored.unionByName(rows)).orderBy(*key))

@@ -8,11 +8,22 @@ from ownershift import Workspace
 from ownershift.operators.bulk import BulkRequests, overview
 from ownershift.operators.manifest import catalog_paths
 from ownershift.plans import bulk as jobs
+from ownershift.plans.file_moves import move_listed_files
 from ownershift.queries import requests as queries
 from ownershift.schemas import CATALOG_TABLES
 from ownershift.sources.tables import read_table, read_tables
 from tests.brute_force import PATH_TREES, Catalog, handed_over, is_eligible, rewrite
-from tests.support import bag, exported_text, frame, mapping, rows_of, stored_rows
+from tests.small_catalog import ALICE, BOB
+from tests.support import (
+    bag,
+    exported_text,
+    fill_tree,
+    frame,
+    mapping,
+    rows_of,
+    stored_rows,
+    tree_contents,
+)
 
 
 @pytest.fixture
@@ -203,3 +214,16 @@ def test_an_empty_queue_changes_nothing(spark, small_dir, job):
     workspace = Workspace.over(spark, small_dir, CATALOG_TABLES)
     job(workspace, frame(spark, "migration_request", []))
     assert bag(workspace.read("asset")) == bag(read_table(spark, small_dir, "asset"))
+
+
+def test_a_move_list_that_was_replaced_too_early_can_still_be_run(
+    spark, small_dir, tmp_path, caplog
+):
+    workspace = Workspace.over(spark, small_dir, CATALOG_TABLES)
+    queue = frame(spark, "migration_request", [{"src_user": ALICE, "dest_user": BOB, "op": "plan"}])
+    for _ in range(2):
+        jobs.migrate_all(workspace, queue)
+    assert "bulk_move of version 2 was not carried out" in caplog.text
+    media_dir = fill_tree(tmp_path, ["/data/upload/A/1.heic"])
+    move_listed_files(workspace, "bulk_move", media_dir, version=2)
+    assert list(tree_contents(media_dir)) == ["/data/upload/B/1.heic"]

@@ -5,6 +5,7 @@ from datetime import UTC, datetime, timedelta
 import pytest
 
 from ownershift import InvalidFilter
+from ownershift.functions.sql import register_sql_functions
 from ownershift.operators.filters import filter_each_by_own, filter_expression, usable_filters
 from ownershift.session import scoped_settings
 from tests.support import column, frame
@@ -60,7 +61,7 @@ def test_the_session_is_left_as_it_was(spark, asset):
         assert column(matching, "id") == ["after"]
 
 
-@pytest.mark.parametrize("text", [*BROKEN, None])
+@pytest.mark.parametrize("text", [*BROKEN, None, "\"createdAt\" >= 'some day'"])
 def test_broken_filter_fails_at_once(asset, text):
     with pytest.raises(InvalidFilter):
         filter_expression(asset, text)
@@ -84,3 +85,10 @@ def test_queued_filters_that_could_harm_others_are_not_usable(asset):
         "coalesce(\"sidecarPath\", '') = '' AND length(id) > 2 AND year(\"createdAt\") = 2025",
     ]
     assert usable_filters(asset, [*BROKEN, *harmful, *harmless]) == harmless
+
+
+def test_a_filter_can_call_the_registered_path_function(spark):
+    register_sql_functions(spark)
+    rows = [{"id": "in", "originalPath": "/a/b"}, {"id": "below", "originalPath": "/a/b/c"}]
+    matching = filter_expression(frame(spark, "asset", rows), """dirname("originalPath") = '/a'""")
+    assert column(matching, "id") == ["in"]

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from ownershift.functions import folders, paths
 from ownershift.functions.commands import move_command
+from ownershift.functions.sql import register_sql_functions
 from ownershift.sources.tables import small_table
 
 odd_paths = st.lists(st.text("/ab.\n\\ é\U0001f4f7", max_size=8), min_size=30, max_size=60)
@@ -40,7 +41,9 @@ def test_dirname_by_hand(spark):
         "": "",
         None: None,
     }
-    assert evaluate(spark, paths.dirname, cases) == list(cases.values())
+    register_sql_functions(spark)
+    for dirname in (paths.dirname, lambda path: F.call_function("dirname", path)):
+        assert evaluate(spark, dirname, cases) == list(cases.values())
 
 
 @settings(max_examples=15, deadline=None, database=None)

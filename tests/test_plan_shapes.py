@@ -17,8 +17,7 @@ from tests.support import physical_plan
 
 @pytest.fixture
 def handover(spark, sample_dir):
-    app_user = read_table(spark, sample_dir, "app_user")
-    return resolve_users(app_user, examples.STUDIO, examples.ARCHIVE)
+    return resolve_users(read_table(spark, sample_dir, "app_user"), examples.WHOLE_ACCOUNT)
 
 
 def test_planning_is_one_pruned_and_filtered_scan(spark, sample_dir, handover):

@@ -53,6 +53,15 @@ def test_earlier_versions_stay_readable(spark, workspace):
     assert [workspace.version(n).read("numbers").count() for n in (1, 2)] == [2, 0]
 
 
+def test_many_appends_do_not_leave_many_folders(spark, workspace):
+    with workspace.change() as draft:
+        for number in range(35):
+            draft.append("numbers", spark.range(number, number + 1, numPartitions=1))
+    numbers = workspace.read("numbers")
+    assert column(numbers, "id") == list(range(35))
+    assert len({Path(file).parent for file in numbers.inputFiles()}) == 4
+
+
 def test_an_update_rewrites_only_the_files_it_touches(spark, workspace):
     def set_value(id, value):
         before = set(workspace.read("numbers").inputFiles())
