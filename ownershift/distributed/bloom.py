@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ownershift.distributed import sizes
 from ownershift.distributed.skew import lookup
+from ownershift.sources.scratch import stage
 
 # Each key sets one bit in each word of one block. At this load about one absent key in two
 # thousand passes. The bytes per block include what a broadcast hash table adds to its words.
@@ -30,7 +31,8 @@ class BloomFilter:
 
     def __init__(self, keys: DataFrame):
         self._keys = keys
-        self._block_count = keys.count() // _KEYS_PER_BLOCK + 1
+        self.key_count = keys.count()
+        self._block_count = self.key_count // _KEYS_PER_BLOCK + 1
 
     @property
     def can_be_broadcast(self) -> bool:
@@ -55,24 +57,35 @@ class BloomFilter:
         return hashed.withColumn("_block", F.pmod(F.xxhash64("_hash"), F.lit(self._block_count)))
 
 
-def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+def sift(
+    rows: DataFrame, keys: DataFrame, likely: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Divide ``rows``, without a shuffle, into those that may match ``keys`` and those that cannot.
 
     The keys are broadcast if they fit the session's threshold, or else a Bloom filter of them if
-    that does. Beyond that size every row may match, and the join that follows shuffles them all.
+    that does. Beyond that size, ``likely`` can help where no key repeats in ``rows``: it is a
+    condition that nearly all matching rows meet, so only the keys not found among those need a
+    filter. Failing all that, every row may match, and the join that follows shuffles them all.
     """
-    if not sizes.is_small(rows):
-        if sizes.will_be_broadcast(keys):
-            matching, others = (rows.join(keys, keys.columns, how) for how in ("semi", "anti"))
-            return matching.select(rows.columns), others.select(rows.columns)
-        bloom = BloomFilter(keys)
-        if bloom.can_be_broadcast:
-            flagged = bloom.flag(rows, "_passes")
-            matching, others = flagged.where("_passes"), flagged.where("NOT _passes")
-            return matching.drop("_passes"), others.drop("_passes")
-    return rows, rows.limit(0)
-
-
-def narrow(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    if sizes.is_small(rows):
+        return rows, rows.limit(0)
+    if sizes.will_be_broadcast(keys):
+        matching, others = (rows.join(keys, keys.columns, how) for how in ("semi", "anti"))
+        return matching.select(rows.columns), others.select(rows.columns)
+    bloom = BloomFilter(keys)
+    if not bloom.key_count:
+        return rows.limit(0), rows
+    if bloom.can_be_broadcast:
+        flagged = bloom.flag(rows, "_passes")
+        matching, others = flagged.where("_passes"), flagged.where("NOT _passes")
+        return matching.drop("_passes"), others.drop("_passes")
+    if likely is None:
+        return rows, rows.limit(0)
+    near, far = rows.where(likely), rows.where(~likely.eqNullSafe(True))
+    matching, others = sift(far, stage(keys.join(near, keys.columns, "anti")))
+    return near.union(matching), others
+
+
+def narrow(rows: DataFrame, keys: DataFrame, likely: Column | None = None) -> DataFrame:
     """Every row that matches ``keys``, and as few others as is possible without a shuffle."""
-    return sift(rows, keys)[0]
+    return sift(rows, keys, likely)[0]

@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ownershift.distributed.bloom import narrow, sift
 from ownershift.distributed.sizes import will_be_broadcast
-from ownershift.functions.folders import Owner
+from ownershift.functions.folders import Handover, Owner
+from ownershift.functions.paths import THUMBS
 from ownershift.operators.ledger import filter_pending
+from ownershift.operators.selection import is_owned_by
 from ownershift.schemas import ASSET_PATHS
 
 
-def update_by_id(table: DataFrame, changes: DataFrame) -> DataFrame:
+def update_by_id(table: DataFrame, changes: DataFrame, likely: Column | None = None) -> DataFrame:
     """Set the columns of ``changes`` in the rows with the same ``id``, nulls included.
 
     Other rows and columns stay, and a change without a row does nothing. Where the changes are too
-    many to broadcast, rows that they cannot concern are led past the join's shuffle.
+    many to broadcast, rows that they cannot concern are led past the join's shuffle; ``likely``,
+    as for ``sift``, keeps that possible at any size and never affects the result.
     """
     if will_be_broadcast(changes):
         return _updated(table, changes)
-    concerned, others = sift(table, changes.select("id"))
+    concerned, others = sift(table, changes.select("id"), likely)
     return _updated(concerned, changes).union(others)
 
 
@@ -32,10 +35,13 @@ def _updated(table: DataFrame, changes: DataFrame) -> DataFrame:
     return joined.withColumns(values).select(*table.columns)
 
 
-def with_current(rows: DataFrame, key: str, table: DataFrame, *columns: str) -> DataFrame:
+def with_current(
+    rows: DataFrame, key: str, table: DataFrame, *columns: str, likely: Column | None = None
+) -> DataFrame:
     """Add ``current``: the ``columns`` of the catalog row whose id is ``key``, or null if gone."""
-    current = table.select(F.col("id").alias(key), F.struct(*columns).alias("current"))
-    return rows.join(narrow(current, rows.select(key)), key, "left")
+    wanted = narrow(table, rows.select(F.col(key).alias("id")), likely)
+    current = wanted.select(F.col("id").alias(key), F.struct(*columns).alias("current"))
+    return rows.join(current, key, "left")
 
 
 def asset_changes(ledger_rows: DataFrame, owner: Owner | None = None) -> DataFrame:
@@ -50,17 +56,21 @@ def file_changes(ledger_rows: DataFrame) -> DataFrame:
     return ledger_rows.select(F.col("asset_file_id").alias("id"), F.col("new_path").alias("path"))
 
 
-def apply_assets(asset: DataFrame, asset_ledger: DataFrame, dest: Owner) -> DataFrame:
+def apply_assets(asset: DataFrame, asset_ledger: DataFrame, handover: Handover) -> DataFrame:
     """The asset table with the pending rows applied. Edits made since the plan are overwritten.
 
     The new owner is the destination as it is now; the ledger's copy of its id is not used.
     """
-    return update_by_id(asset, asset_changes(filter_pending(asset_ledger), dest))
+    changes = asset_changes(filter_pending(asset_ledger), handover.dest)
+    return update_by_id(asset, changes, likely=is_owned_by(handover.src))
 
 
-def apply_asset_files(asset_file: DataFrame, file_ledger: DataFrame) -> DataFrame:
+def apply_asset_files(
+    asset_file: DataFrame, file_ledger: DataFrame, handover: Handover
+) -> DataFrame:
     """The table of derived files with the pending rows applied."""
-    return update_by_id(asset_file, file_changes(filter_pending(file_ledger)))
+    in_source_folder = F.col("path").startswith(handover.src.folder(THUMBS))
+    return update_by_id(asset_file, file_changes(filter_pending(file_ledger)), in_source_folder)
 
 
 def changed_values(before: DataFrame, after: DataFrame, table_name: str) -> DataFrame:

@@ -6,23 +6,23 @@ Parquet enforces neither, so both are checked before anything is written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ownershift.distributed.bloom import narrow
 from ownershift.distributed.sizes import reusable
 from ownershift.distributed.skew import join_many, lookup
-from ownershift.functions.folders import Owner
+from ownershift.functions.folders import Handover
 from ownershift.operators.apply import file_changes, with_current
 from ownershift.operators.ledger import filter_pending
-from ownershift.operators.selection import filter_owner
+from ownershift.operators.selection import filter_owner, is_owned_by
 
 DUPLICATE, NULL_PATH = REFUSAL_CAUSES = ("duplicate", "null_path")
 
 
-def _with_content(rows: DataFrame, asset: DataFrame) -> DataFrame:
+def _with_content(rows: DataFrame, asset: DataFrame, likely: Column | None = None) -> DataFrame:
     """Add the ``ownerId`` and ``checksum`` that each ledger row's asset has; null if it is gone."""
-    found = with_current(rows, "asset_id", asset, "ownerId", "checksum")
+    found = with_current(rows, "asset_id", asset, "ownerId", "checksum", likely=likely)
     return reusable(found.select(*rows.columns, "current.*"))
 
 
@@ -42,7 +42,7 @@ def refusal_causes(
     asset_file: DataFrame,
     asset_ledger: DataFrame,
     file_ledger: DataFrame,
-    dest: Owner,
+    handover: Handover,
 ) -> DataFrame:
     """``(table_name, row_id, cause)`` for each pending row that forbids the apply.
 
@@ -51,29 +51,29 @@ def refusal_causes(
     """
     pending = filter_pending(asset_ledger).select(
         "asset_id",
-        F.lit(dest.id).alias("new_owner_id"),
+        F.lit(handover.dest.id).alias("new_owner_id"),
         F.isnull("new_original_path").alias("lacks_path"),
     )
-    existing = _with_content(pending, asset).where(F.isnotnull("ownerId"))
+    existing = _with_content(pending, asset, is_owned_by(handover.src)).dropna(subset="ownerId")
     causes = F.array(
         F.when(F.col("is_duplicate"), DUPLICATE), F.when(F.col("lacks_path"), NULL_PATH)
     )
-    assets = _with_duplicate_flag(existing, filter_owner(asset, dest)).select(
+    assets = _with_duplicate_flag(existing, filter_owner(asset, handover.dest)).select(
         F.lit("asset").alias("table_name"),
         F.col("asset_id").alias("row_id"),
         F.explode(causes).alias("cause"),
     )
     pathless = file_changes(filter_pending(file_ledger)).where(F.isnull("path")).select("id")
-    files = pathless.join(narrow(asset_file.select("id"), pathless), "id").select(
-        F.lit("asset_file"), "id", F.lit(NULL_PATH)
-    )
+    candidates = narrow(asset_file.select("id"), pathless)
+    files = pathless.join(candidates, "id").select(F.lit("asset_file"), "id", F.lit(NULL_PATH))
     return assets.where(F.isnotnull("cause")).union(files)
 
 
-def duplicate_clashes(asset: DataFrame, asset_ledger: DataFrame, dest: Owner) -> DataFrame:
+def duplicate_clashes(asset: DataFrame, asset_ledger: DataFrame, handover: Handover) -> DataFrame:
     """Each pending asset beside each other asset of the destination that has its content."""
-    pending = _with_content(filter_pending(asset_ledger).select("asset_id"), asset)
-    existing = filter_owner(asset, dest).select(
+    ids = filter_pending(asset_ledger).select("asset_id")
+    pending = _with_content(ids, asset, is_owned_by(handover.src))
+    existing = filter_owner(asset, handover.dest).select(
         F.col("id").alias("existing_id"),
         "checksum",
         F.isnotnull("deletedAt").alias("existing_trashed"),

@@ -20,9 +20,14 @@ def is_eligible() -> Column:
     return ~F.col("isExternal") & is_under(F.col("originalPath"))
 
 
+def is_owned_by(owner: Owner) -> Column:
+    """Whether an asset belongs to the account."""
+    return F.col("ownerId") == owner.id
+
+
 def filter_owner(asset: DataFrame, owner: Owner) -> DataFrame:
     """The assets of one account."""
-    return asset.where(F.col("ownerId") == owner.id)
+    return asset.where(is_owned_by(owner))
 
 
 def filter_internal(asset: DataFrame) -> DataFrame:

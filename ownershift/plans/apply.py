@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ownershift.errors import ApplyRefused
-from ownershift.functions.folders import Owner
+from ownershift.functions.folders import Handover
 from ownershift.operators.apply import apply_asset_files, apply_assets
 from ownershift.operators.guards import REFUSAL_CAUSES, refusal_causes
 from ownershift.operators.ledger import filter_pending, mark_migrated
@@ -22,18 +22,18 @@ from ownershift.sources.workspace import Draft
 log = logging.getLogger(__name__)
 
 
-def apply_pending(draft: Draft, dest: Owner) -> ApplyRefused | None:
+def apply_pending(draft: Draft, handover: Handover) -> ApplyRefused | None:
     """Update both catalog tables, flag the ledgers and export the move list.
 
     A refusal is returned and not raised, so that the caller can still commit its report.
     """
-    if refusal := check_pending(draft, dest):
+    if refusal := check_pending(draft, handover):
         return refusal
     assets, files = draft.ledgers()
     concurrently(
         draft.spark,
-        lambda: write_assets(draft, assets, dest),
-        lambda: write_files(draft, files),
+        lambda: write_assets(draft, assets, handover),
+        lambda: write_files(draft, files, handover),
         lambda: draft.replace("asset_ledger", mark_migrated(assets)),
         lambda: draft.replace("file_ledger", mark_migrated(files)),
         lambda: export_move_script(draft, move_manifest(assets, files)),
@@ -41,9 +41,9 @@ def apply_pending(draft: Draft, dest: Owner) -> ApplyRefused | None:
     return None
 
 
-def check_pending(draft: Draft, dest: Owner) -> ApplyRefused | None:
+def check_pending(draft: Draft, handover: Handover) -> ApplyRefused | None:
     """Store the rows that forbid the apply in ``apply_refusal``, and sum them up if any do."""
-    rows = refusal_causes(draft.read("asset"), draft.read("asset_file"), *draft.ledgers(), dest)
+    rows = refusal_causes(draft.read("asset"), draft.read("asset_file"), *draft.ledgers(), handover)
     counts = {cause: F.count_if(F.col("cause") == cause) for cause in REFUSAL_CAUSES}
     _, found = store_and_measure(rows, partial(draft.replace, "apply_refusal"), **counts)
     if not any(found.values()):
@@ -53,13 +53,13 @@ def check_pending(draft: Draft, dest: Owner) -> ApplyRefused | None:
     return refusal
 
 
-def write_assets(draft: Draft, asset_ledger: DataFrame, dest: Owner) -> None:
+def write_assets(draft: Draft, asset_ledger: DataFrame, handover: Handover) -> None:
     """Rewrite the files of ``asset`` that hold a pending asset."""
     ids = filter_pending(asset_ledger).selectExpr("asset_id AS id")
-    draft.rewrite("asset", ids, lambda rows: apply_assets(rows, asset_ledger, dest))
+    draft.rewrite("asset", ids, lambda rows: apply_assets(rows, asset_ledger, handover))
 
 
-def write_files(draft: Draft, file_ledger: DataFrame) -> None:
+def write_files(draft: Draft, file_ledger: DataFrame, handover: Handover) -> None:
     """Rewrite the files of ``asset_file`` that hold a pending row."""
     ids = filter_pending(file_ledger).selectExpr("asset_file_id AS id")
-    draft.rewrite("asset_file", ids, lambda rows: apply_asset_files(rows, file_ledger))
+    draft.rewrite("asset_file", ids, lambda rows: apply_asset_files(rows, file_ledger, handover))

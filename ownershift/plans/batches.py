@@ -115,7 +115,7 @@ def migrate_in_rounds(
             job.reset_if_changed(draft)
             number = draft.notes.get(PROGRESS_NOTE, 0) + 1
             has_work = _plan_and_report(job.with_batch_size(batch_size(number)), draft, number)
-            if not has_work or apply_pending(draft, job.handover.dest) is not None:
+            if not has_work or apply_pending(draft, job.handover) is not None:
                 return draft.read("batch_report")
             draft.notes[PROGRESS_NOTE] = number
 

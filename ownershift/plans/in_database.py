@@ -160,7 +160,7 @@ class DatabaseMigration:
             lambda: read("asset_file", ["id"], losing_path),
             lambda: self.ledgers(_PENDING),
         )
-        refusal = refusal_causes(asset, asset_file, *ledgers, dest)
+        refusal = refusal_causes(asset, asset_file, *ledgers, self.handover)
         if causes := refusal.groupBy("cause").count().collect():
             raise ApplyRefused(dict(causes))
 

@@ -111,7 +111,7 @@ class MigrationJob:
         """
         with self.workspace.change() as draft:
             was_reset = self.reset_if_changed(draft)
-            refusal = None if was_reset else apply_pending(draft, self.handover.dest)
+            refusal = None if was_reset else apply_pending(draft, self.handover)
         if refusal:
             raise refusal
 

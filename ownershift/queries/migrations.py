@@ -109,7 +109,7 @@ def apply_duplicate_guard(
     job = _run(spark, data_dir, migration)
     with job.workspace.change() as draft:
         asset, asset_ledger = draft.read("asset"), draft.read("asset_ledger")
-        clashes = duplicate_clashes(asset, asset_ledger, job.handover.dest)
+        clashes = duplicate_clashes(asset, asset_ledger, job.handover)
         return draft.replace("duplicate_clash", clashes)
 
 
@@ -117,7 +117,7 @@ def apply_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop an apply after its first table, start anew, and list what changed."""
     stopped = _saved_job(spark, data_dir)
     abandoned = stopped.workspace.draft()
-    write_assets(abandoned, abandoned.read("asset_ledger"), stopped.handover.dest)
+    write_assets(abandoned, abandoned.read("asset_ledger"), stopped.handover)
 
     restarted = _try_apply(MigrationJob.from_saved(Workspace(spark, stopped.workspace.root)))
     assets, files = (

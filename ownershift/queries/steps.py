@@ -224,7 +224,7 @@ def duplicate_guard(
     handover = _handover(spark, data_dir, migration)
     assets = _planned_assets(spark, data_dir, migration)
     files = planning.plan_asset_files(selection.join_children(asset_file, assets), handover)
-    return guards.refusal_causes(asset, asset_file, assets, files, handover.dest)
+    return guards.refusal_causes(asset, asset_file, assets, files, handover)
 
 
 def migrate(spark: SparkSession, data_dir: str, op: str = APPLY) -> DataFrame:

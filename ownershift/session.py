@@ -25,7 +25,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-_settings_lock = threading.RLock()
+# Threads that change the same settings take turns, or one would restore the other's values.
+_settings_locks: dict[frozenset[str], threading.RLock] = {}
 
 
 def build_session(
@@ -40,7 +41,7 @@ def build_session(
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block, then put the caller's values back."""
-    with _settings_lock:
+    with _settings_locks.setdefault(frozenset(settings), threading.RLock()):
         before = {key: spark.conf.get(key, None) for key in settings}
         try:
             for key, value in settings.items():

@@ -81,6 +81,19 @@ def test_sifting_loses_no_row_and_shuffles_none(spark, broadcast_bytes, most_fal
     assert matching[:1000] == list(range(1000)) and len(matching) <= 1000 + most_false_matches
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["2k", "-1"])
+@pytest.mark.parametrize("strays", [[], [7, 19_999]])
+def test_a_likely_condition_spares_rows_but_misses_no_stray(spark, broadcast_bytes, strays):
+    rows = stage(spark.range(20_000).selectExpr("md5(string(id)) AS key", "id"))
+    likely = F.expr("nullif(id, 7) BETWEEN 1000 AND 3999")
+    keys = stage(rows.where(likely | F.col("id").isin(strays)).select("key"))
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        matching, others = (column(part, "id") for part in sift(rows, keys, likely))
+    assert sorted(matching + others) == list(range(20_000))
+    assert set(matching) >= {*range(1000, 4000), *strays}
+    assert len(matching) < 3050 or (strays and broadcast_bytes == "-1")
+
+
 def test_a_bloom_filter_too_large_to_broadcast_is_joined_like_a_table(skewed):
     bloom = BloomFilter(skewed.where("key IN ('hot', 'cold1')").select("key"))
     passing = bloom.flag(skewed, "passes").where("passes")

@@ -33,13 +33,13 @@ def test_planning_is_one_pruned_and_filtered_scan(spark, sample_dir, handover):
 
 def test_a_small_ledger_is_applied_in_one_scan_without_a_shuffle(spark, sample_dir, handover):
     tables = read_tables(spark, sample_dir, "asset", "asset_ledger")
-    plan = physical_plan(apply_assets(*tables, handover.dest))
+    plan = physical_plan(apply_assets(*tables, handover))
     assert "hashpartitioning" not in plan and plan.count("FileScan") == 2
 
 
 def test_nothing_of_a_huge_ledger_is_broadcast(spark, sample_dir, handover, as_if_huge):
     tables = read_tables(spark, sample_dir, "asset", "asset_ledger")
-    assert "Broadcast" not in physical_plan(apply_assets(*tables, handover.dest))
+    assert "Broadcast" not in physical_plan(apply_assets(*tables, handover))
 
 
 def test_a_batch_rewrites_few_files_of_a_loaded_catalog(spark, sample_dir):

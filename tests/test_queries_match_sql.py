@@ -1,15 +1,24 @@
 """Every ready-to-run query that SQL can state returns exactly what its SQL does."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
+from ownershift.session import scoped_settings
 from tests import messy_catalog
-from tests.support import bag, physical_plan, run_sql, write_tables
+from tests.support import AS_IF_HUGE, AS_IF_LARGE, bag, physical_plan, run_sql, write_tables
 
 MODULES = "migrations planning moves reports requests audits storage repairs streams steps".split()
 
+# The fixture with the tables, and the settings that decide which plans run.
+CASES = {
+    "sample": ("sample_dir", {}),
+    "sample behind bloom filters": ("sample_dir", AS_IF_LARGE),
+    "messy and huge": ("messy_dir", AS_IF_HUGE),
+}
+
 
 def queries_with_sql():
     for module in MODULES:
@@ -20,10 +29,33 @@ def queries_with_sql():
 
 
 QUERIES = dict(queries_with_sql())
-NARROWING = (
-    "migrate_account migrate_resume apply_duplicate_guard rollback_migration target_collisions "
-    "verify_migration lost_file_candidates move_retry_list stream_apply emptied_directories"
-).split()
+
+
+@pytest.fixture(scope="module", params=CASES)
+def runs(request, spark):
+    """The selected queries' outcomes. Small jobs mostly wait, so several run at a time."""
+    folder, settings = CASES[request.param]
+    data_dir = request.getfixturevalue(folder)
+    selected = [
+        test.callspec.params["name"]
+        for test in request.session.items
+        if "runs" in test.fixturenames and test.callspec.params["runs"] == request.param
+    ]
+
+    def run(query, statement):
+        result = query(spark, data_dir)
+        return bag(result), bag(run_sql(data_dir, statement)), physical_plan(result)
+
+    with scoped_settings(spark, settings), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, *QUERIES[name]) for name in selected}
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_sql(runs, name):
+    rows, expected, plan = runs[name].result()
+    assert expected, "an empty result would prove nothing"
+    assert rows == expected
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
 
 
 @pytest.fixture(scope="module")
@@ -35,26 +67,9 @@ def refusing_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("refusing"), tables)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, data_dir, name):
-    query, statement = QUERIES[name]
-    expected = run_sql(data_dir, statement)
-    assert expected, "an empty result would prove nothing"
-    result = query(spark, data_dir)
-    assert bag(result) == bag(expected)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
-
-
-@pytest.mark.parametrize("name", NARROWING)
-def test_query_matches_its_sql_behind_bloom_filters(spark, sample_dir, as_if_large, name):
-    query, statement = QUERIES[name]
-    assert bag(query(spark, sample_dir)) == bag(run_sql(sample_dir, statement))
-
-
 @pytest.mark.parametrize(
-    "name", [
-        "migrate_account", "migrate_filtered", "migrate_in_rounds", "apply_assets", "apply_restart"
-    ]
+    "name",
+    ["migrate_account", "migrate_filtered", "migrate_in_rounds", "apply_assets", "apply_restart"],
 )
 def test_query_matches_its_sql_when_the_apply_is_refused(spark, refusing_dir, name, caplog):
     query, statement = QUERIES[name]
