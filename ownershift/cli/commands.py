@@ -150,12 +150,16 @@ def queue(workspace: Workspace, options: Namespace) -> None:
 
 
 def repair(workspace: Workspace, options: Namespace) -> None:
-    """Deal with misplaced or lost files; "move --table repair_move" then moves them."""
+    """Rename the plan's taken targets, or list the moves for misplaced or lost files."""
     media_file = workspace.read("media_file")
-    if options.files == "misplaced":
+    if options.problem == "collisions":
+        _print_counts(repairs.free_taken_targets(workspace, media_file), "kind")
+    elif options.problem == "misplaced":
         _print_counts(repairs.relocate_misplaced_files(workspace, media_file), "outcome")
+        print('The catalog has changed; "move --table repair_move" lets the files follow.')
     else:
         _print_counts(repairs.plan_recovery(workspace, media_file), "kind")
+        print('"move --table recovery_move" puts these files back.')
 
 
 def stream(workspace: Workspace, options: Namespace) -> None:

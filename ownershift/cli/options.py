@@ -81,7 +81,7 @@ def build_parser() -> ArgumentParser:
     command(commands.rollback)
 
     command(commands.queue).add_argument("mode", choices=("plan", "apply", "waves"))
-    command(commands.repair).add_argument("files", choices=("misplaced", "lost"))
+    command(commands.repair).add_argument("problem", choices=("collisions", "misplaced", "lost"))
     stream = command(commands.stream, _data_dir)
     stream.add_argument("job", choices=("plan", "apply", "requests", "moves", "uploads"))
     stream.add_argument("--every", help='keep running at this interval, such as "1 minute"')

@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -94,15 +94,43 @@ def lookup(
     return rows.join(table, [*on, "_salt"], how).drop("_salt")
 
 
+def _heaviest_keys(left: DataFrame, right: DataFrame, on: Sequence[str], count: int) -> list[Row]:
+    """The ``count`` keys whose join is the most ``work``: the rows and their pairs."""
+    key_hash = F.xxhash64(*on)
+    sides = left.select(key_hash, F.lit(1.0)).union(right.select(key_hash, F.lit(0.0)))
+    return (
+        sides.toDF("key_hash", "is_left")
+        .groupBy("key_hash")
+        .agg(F.sum("is_left").alias("lefts"), F.sum(1 - F.col("is_left")).alias("rights"))
+        .withColumn("work", F.expr("lefts + rights + lefts * rights"))
+        .orderBy(F.desc("work"))
+        .take(count)
+    )
+
+
 def join_many(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Inner join in which a key may be hot on either side; its matches are cut into a grid."""
+    """Inner join in which a key may repeat on both sides; a heavy key is cut into a grid of tasks.
+
+    A few thousand rows on each side already give millions of matches, so keys are weighed by an
+    exact count and not by a sample.
+    """
     on = [on] if isinstance(on, str) else list(on)
-    hot_left, hot_right = hot_keys(left, on), hot_keys(right, on)
-    right_columns, salts = right.columns, []
-    if hot_left:
-        left, right = _salt(left, right, on, hot_left, left.columns, "_grid_row")
-        salts.append("_grid_row")
-    if hot_right:
-        right, left = _salt(right, left, on, hot_right, right_columns, "_grid_column")
-        salts.append("_grid_column")
-    return left.join(right, [*on, *salts]).drop(*salts)
+    partitions = sizes.shuffle_partitions(left.sparkSession)
+    heaviest = _heaviest_keys(left, right, on, partitions)
+    even_share = sum(key.work for key in heaviest) / partitions
+    fair_share = max(even_share, sizes.hot_key_rows(left.sparkSession))
+    grid_rows, grid_columns = {}, {}
+    for key in (key for key in heaviest if key.work > fair_share):
+        cells = 4 * key.work / fair_share
+        # Square cells need the fewest copies of rows.
+        rows = min(cells, math.sqrt(cells * (key.lefts + 1) / (key.rights + 1)))
+        grid_rows[key.key_hash] = math.ceil(rows)
+        grid_columns[key.key_hash] = math.ceil(cells / math.ceil(rows))
+    if not grid_rows:
+        return left.join(right, on)
+
+    cell, right_columns = [*on, "_grid_row", "_grid_column"], right.columns
+    left, right = _salt(left, right, on, grid_rows, left.columns, "_grid_row")
+    right, left = _salt(right, left, on, grid_columns, right_columns, "_grid_column")
+    # A fixed number of tasks: Spark would size them by their small input, not by their output.
+    return left.repartition(partitions, *cell).join(right.hint("merge"), cell).drop(*cell[-2:])

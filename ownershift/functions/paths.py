@@ -42,6 +42,13 @@ def dirname(path: Column) -> Column:
     return F.rtrim(before_last_slash(_without_last_bytes(path, 1)), F.lit("/"))
 
 
+def with_tag(path: Column, tag: Column) -> Column:
+    """The path with ``+<tag>`` before the extension of its file name, or at the end without one."""
+    extension = F.regexp_extract(path, r"[^/](\.[^./]+)\z", 1)
+    stem = _without_last_bytes(path, F.octet_length(extension))
+    return F.concat(stem, F.lit("+"), tag, extension)
+
+
 def canonical(path: Column) -> Column:
     """The path without the empty and ``.`` segments that a file system skips."""
     return F.regexp_replace(path, r"/(?:\.?/)++", "/")

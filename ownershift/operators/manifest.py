@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ownershift.functions.paths import is_present
-from ownershift.operators.ledger import filter_applied, filter_unmoved
+from ownershift.operators.ledger import filter_applied, filter_pending, filter_unmoved
 from ownershift.operators.selection import join_children
 from ownershift.schemas import ASSET_PATHS, THUMB, PathKind
 
@@ -83,6 +83,11 @@ def changed_paths(asset_ledger: DataFrame, file_ledger: DataFrame, *shared: str)
     return pairs.where(F.col("old_path") != F.col("new_path"))
 
 
+def pending_changes(asset_ledger: DataFrame, file_ledger: DataFrame) -> DataFrame:
+    """The ``changed_paths`` of the rows that the next apply would write."""
+    return changed_paths(filter_pending(asset_ledger), filter_pending(file_ledger))
+
+
 def move_manifest(asset_ledger: DataFrame, file_ledger: DataFrame) -> DataFrame:
     """The move list: every command of a row that is not flagged as moved, applied or pending.
 

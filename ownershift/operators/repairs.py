@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,16 +12,18 @@ from ownershift.distributed.sizes import reusable
 from ownershift.distributed.skew import lookup
 from ownershift.functions.commands import move_command
 from ownershift.functions.folders import Owner
-from ownershift.functions.paths import before_last_slash
+from ownershift.functions.paths import before_last_slash, with_tag
 from ownershift.operators.apply import with_current
 from ownershift.operators.hazards import taken_targets
-from ownershift.operators.ledger import filter_pending
+from ownershift.operators.ledger import filter_pending, ledger_key
 from ownershift.operators.manifest import catalog_paths
 from ownershift.operators.moves import stays_in_tree
 from ownershift.operators.selection import filter_eligible, filter_owner
 from ownershift.schemas import ASSET_PATH_COLUMNS, ASSET_PATHS, OLD_ASSET_VALUES, THUMB
 from ownershift.sources.scratch import stage
 
+_TAG_LENGTH = 12
+
 
 def _action(old_values: Mapping[str, str]) -> Column:
     """What to do about a ledger row beside its ``current`` catalog row; null if it is in order."""
@@ -96,13 +98,21 @@ def judge_relocations(
     return judged.select(*moves.columns, outcome.alias("outcome"))
 
 
+def _new_paths_per_row(moves: DataFrame, kinds: Sequence[PathKind]) -> DataFrame:
+    """``row_id`` and one column per kind, with the new path of that row's move or null."""
+    names = [kind.name for kind in kinds]
+    own_moves = moves.where(F.col("kind").isin(names))
+    return own_moves.groupBy("row_id").pivot("kind", names).agg(F.max("new_path"))
+
+
 def relocated_assets(asset: DataFrame, moves: DataFrame) -> DataFrame:
     """What the moves write into ``asset``: each moved path, beside the other paths as they are."""
-    kinds = [kind.name for kind in ASSET_PATHS]
-    own_moves = moves.where(F.col("kind").isin(kinds))
-    per_asset = own_moves.groupBy("row_id").pivot("kind", kinds).agg(F.max("new_path"))
+    per_asset = _new_paths_per_row(moves, ASSET_PATHS)
     rows = with_current(per_asset, "row_id", asset, *ASSET_PATH_COLUMNS)
-    paths = (F.coalesce(k.name, F.col("current")[k.column]).alias(k.column) for k in ASSET_PATHS)
+    paths = (
+        F.coalesce(kind.name, F.col("current")[kind.column]).alias(kind.column)
+        for kind in ASSET_PATHS
+    )
     return rows.select(F.col("row_id").alias("id"), *paths)
 
 
@@ -111,6 +121,41 @@ def relocated_files(moves: DataFrame) -> DataFrame:
     return moves.where(F.col("kind") == THUMB.name).selectExpr("row_id AS id", "new_path AS path")
 
 
+def renamed_targets(
+    moves: DataFrame, asset: DataFrame, asset_file: DataFrame, media_file: DataFrame
+) -> DataFrame:
+    """The moves whose target belongs to another file, with that ``taken_path`` and a free new one.
+
+    The new name gets a tag made from the old path, so files never have to be numbered against each
+    other, and rows that share one file keep sharing it.
+    """
+    is_contested = (F.min("old_path") != F.max("old_path")).alias("is_contested")
+    taken = (
+        taken_targets(moves, asset, asset_file, media_file)
+        .join(moves.groupBy("new_path").agg(is_contested), "new_path")
+        .where("on_disk OR in_catalog OR is_contested")
+    )
+    tag = F.left(F.md5("old_path"), F.lit(_TAG_LENGTH))
+    return lookup(moves, taken, "new_path", "left_semi").select(
+        "kind",
+        "row_id",
+        "old_path",
+        F.col("new_path").alias("taken_path"),
+        with_tag(F.col("new_path"), tag).alias("new_path"),
+    )
+
+
+def retargeted(ledger: DataFrame, moves: DataFrame, *kinds: PathKind) -> DataFrame:
+    """The ledger with the new paths of those ``moves`` that are of its ``kinds``."""
+    key, values = ledger_key(ledger), {}
+    for kind in kinds:
+        target = F.col(kind.name)
+        values[kind.new] = F.coalesce(target, kind.new)
+        values[kind.command] = F.coalesce(move_command(F.col(kind.old), target), kind.command)
+    targets = _new_paths_per_row(moves, kinds).withColumnRenamed("row_id", key)
+    return ledger.join(targets, key, "left").withColumns(values).select(ledger.columns)
+
+
 def recovery_moves(candidates: DataFrame) -> DataFrame:
     """The moves that put lost files back, from ``reconcile.lost_file_candidates``.
 

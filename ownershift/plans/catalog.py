@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ownershift.distributed.skew import lookup
 from ownershift.operators.catalog_checks import catalog_findings, check_columns, check_rows
 from ownershift.schemas import CATALOG_TABLES, LEDGER_TABLES, SCHEMAS
 from ownershift.session import concurrently
-from ownershift.sources.tables import read_table, read_tables, table_path
+from ownershift.sources.tables import scan, table_path
 from ownershift.sources.workspace import Draft, Workspace
 
 
@@ -28,20 +29,25 @@ def store_by_owner(draft: Draft, asset: DataFrame, asset_file: DataFrame) -> Non
     )
 
 
+def _read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    path, declared = table_path(data_dir, name), SCHEMAS[name]
+    stored = spark.read.parquet(path).schema
+    check_columns(name, stored, declared)
+    further = [field for field in stored if field.name not in declared.names]
+    rows = scan(spark, StructType([*declared, *further]), [path])
+    check_rows(name, rows, declared)
+    return rows
+
+
 def load_catalog(workspace: Workspace, data_dir: str) -> DataFrame:
     """Store the catalog of a data folder as one version, and return its ``catalog_finding`` table.
 
     A missing column, wrong type, repeated id or null in a required column stops the load. Findings
-    do not: every row is stored as it is.
+    do not: every row is stored as it is, with any columns that it has beyond the declared ones.
     """
     spark = workspace.spark
-
-    def check(name: str) -> None:
-        check_columns(name, spark.read.parquet(table_path(data_dir, name)).schema, SCHEMAS[name])
-        check_rows(name, read_table(spark, data_dir, name), SCHEMAS[name])
-
-    concurrently(spark, *(partial(check, name) for name in CATALOG_TABLES))
-    app_user, asset, asset_file = read_tables(spark, data_dir, *CATALOG_TABLES)
+    reads = (partial(_read_checked, spark, data_dir, name) for name in CATALOG_TABLES)
+    app_user, asset, asset_file = concurrently(spark, *reads)
     with workspace.change() as draft:
         concurrently(
             spark,

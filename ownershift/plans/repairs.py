@@ -1,4 +1,4 @@
-"""Jobs that put right what the audits find. None of them moves a file: each stores a move list."""
+"""Jobs that put right what the audits find. They change plans and the catalog, never a file."""
 
 from __future__ import annotations
 
@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from ownershift.distributed.sizes import reusable
 from ownershift.operators import reconcile, repairs
 from ownershift.operators.ledger import both_ledgers
+from ownershift.operators.manifest import pending_changes
 from ownershift.operators.planning import plan_asset_files, plan_assets
 from ownershift.plans.migration import MigrationJob
 from ownershift.plans.steps import export_move_script, write_changes
+from ownershift.schemas import ASSET_PATHS, THUMB
 from ownershift.sources.scratch import stage
 from ownershift.sources.workspace import Workspace
 
@@ -36,6 +38,24 @@ def refresh_plan(job: MigrationJob) -> DataFrame:
     return both_ledgers(assets, files, "action")
 
 
+def free_taken_targets(workspace: Workspace, media_file: DataFrame) -> DataFrame:
+    """Give each pending move whose target belongs to another file a free name instead.
+
+    Applied as it is, such a row would point at the wrong file, and its own could not move. Returns
+    the table ``renamed_target``.
+    """
+    with workspace.change() as draft:
+        asset_ledger, file_ledger = draft.ledgers()
+        moves = pending_changes(asset_ledger, file_ledger)
+        in_use = draft.read("asset"), draft.read("asset_file"), media_file
+        renamed = draft.replace("renamed_target", repairs.renamed_targets(moves, *in_use))
+        draft.replace_all(
+            asset_ledger=repairs.retargeted(asset_ledger, renamed, *ASSET_PATHS),
+            file_ledger=repairs.retargeted(file_ledger, renamed, THUMB),
+        )
+    return renamed
+
+
 def relocate_misplaced_files(workspace: Workspace, media_file: DataFrame) -> DataFrame:
     """Point the catalog at the owner's folder for each stray file that can safely go there.
 
@@ -54,10 +74,10 @@ def relocate_misplaced_files(workspace: Workspace, media_file: DataFrame) -> Dat
 
 
 def plan_recovery(workspace: Workspace, media_file: DataFrame) -> DataFrame:
-    """Store in ``repair_move``, and return, the moves that put lost files where they belong."""
+    """Store in ``recovery_move``, and return, the moves that put lost files where they belong."""
     with workspace.change() as draft:
         asset, asset_file = draft.read("asset"), draft.read("asset_file")
         candidates = reconcile.lost_file_candidates(asset, asset_file, media_file)
-        moves = draft.replace("repair_move", repairs.recovery_moves(candidates))
+        moves = draft.replace("recovery_move", repairs.recovery_moves(candidates))
         export_move_script(draft, moves)
     return moves

@@ -7,20 +7,26 @@ from pyspark.sql import DataFrame
 from ownershift.operators import (
     accounts,
     catalog_checks,
+    duration_model,
     estimates,
     hazards,
     links,
     move_history,
     overlap,
     reconcile,
+    repairs,
     reports,
     requests,
 )
+from ownershift.operators.manifest import move_manifest, pending_changes
 from ownershift.schemas import CATALOG_TABLES, LEDGER_TABLES
 from ownershift.sources.workspace import Workspace
 
 _ASSETS = ("asset", "asset_file")
 
+# Tables that are derived from the two ledgers.
+_VIEWS = {"pending_change": pending_changes, "listed_move": move_manifest}
+
 # Each report's operator, and the tables that it takes.
 REPORTS = {
     "folders": (accounts.user_folders, ["app_user"]),
@@ -34,6 +40,10 @@ REPORTS = {
     "unsafe-paths": (hazards.unsafe_paths, _ASSETS),
     "rewrite-hazards": (hazards.rewrite_hazards, CATALOG_TABLES),
     "stale-rows": (hazards.stale_plan_rows, [*_ASSETS, *LEDGER_TABLES]),
+    "collisions": (hazards.target_collisions, ["pending_change", *_ASSETS, "media_file"]),
+    "target-directories": (hazards.target_directories, ["pending_change", "media_file"]),
+    "emptied-directories": (repairs.emptied_directories, ["listed_move", "media_file"]),
+    "move-time": (duration_model.forecast, ["listed_move", "media_file", "move_log"]),
     "requests": (requests.validate_calls, ["migration_request", "app_user"]),
     "verify": (reconcile.verify_moves, [*_ASSETS, *LEDGER_TABLES, "media_file"]),
     "missing-files": (reconcile.missing_files, [*_ASSETS, "media_file"]),
@@ -51,4 +61,9 @@ REPORTS = {
 def run_report(workspace: Workspace, name: str) -> DataFrame:
     """One of ``REPORTS``, over one version of all the tables that it takes."""
     operator, tables = REPORTS[name]
-    return operator(*map(workspace.latest().read, tables))
+    version = workspace.latest()
+
+    def read(table: str) -> DataFrame:
+        return _VIEWS[table](*version.ledgers()) if table in _VIEWS else version.read(table)
+
+    return operator(*map(read, tables))

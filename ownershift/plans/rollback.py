@@ -34,7 +34,6 @@ def roll_back(workspace: Workspace) -> DataFrame:
             lambda: draft.replace_all(
                 asset_ledger=not_in_ledger(asset_ledger, restored_assets, "asset_id"),
                 file_ledger=not_in_ledger(file_ledger, restored_files, "asset_file_id"),
-                reverse_move=moves,
             ),
         )
     return _present_values(workspace.latest(), assets, files)

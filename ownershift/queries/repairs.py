@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ownershift.arguments import Migration
 from ownershift.operators import repairs
 from ownershift.operators.ledger import both_ledgers
 from ownershift.operators.manifest import move_manifest
+from ownershift.plans import repairs as jobs
 from ownershift.plans.migration import MigrationJob
-from ownershift.plans.repairs import plan_recovery, refresh_plan, relocate_misplaced_files
+from ownershift.queries import examples
 from ownershift.schemas import CATALOG_TABLES, LEDGER_TABLES, WORK_TABLES
 from ownershift.sources.tables import read_table, read_tables
 from ownershift.sources.workspace import Workspace
@@ -17,21 +19,30 @@ from ownershift.sources.workspace import Workspace
 def refresh_stale_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replan or drop the pending rows that an edit has overtaken, and show their new paths."""
     workspace = Workspace.over(spark, data_dir, (*CATALOG_TABLES, *WORK_TABLES))
-    actions = refresh_plan(MigrationJob.from_saved(workspace))
+    actions = jobs.refresh_plan(MigrationJob.from_saved(workspace))
     stored = both_ledgers(*workspace.latest().ledgers(), "old_path", "new_path")
     return actions.join(stored, ["ledger", "row_id"], "left")
 
 
+def plan_with_free_targets(
+    spark: SparkSession, data_dir: str, migration: Migration = examples.OVERLAPPING_ACCOUNTS
+) -> DataFrame:
+    """Plan a migration, and rename the files whose name is taken at the destination."""
+    workspace = Workspace.over(spark, data_dir, CATALOG_TABLES)
+    MigrationJob(workspace, migration).plan()
+    return jobs.free_taken_targets(workspace, read_table(spark, data_dir, "media_file"))
+
+
 def repair_misplaced_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give stray files a path in their owner's folder where that is safe, or say why it is not."""
     workspace = Workspace.over(spark, data_dir, CATALOG_TABLES)
-    return relocate_misplaced_files(workspace, read_table(spark, data_dir, "media_file"))
+    return jobs.relocate_misplaced_files(workspace, read_table(spark, data_dir, "media_file"))
 
 
 def recover_lost_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the moves that bring files, left behind by a failed move, to their catalog path."""
     workspace = Workspace.over(spark, data_dir, ("asset", "asset_file"))
-    return plan_recovery(workspace, read_table(spark, data_dir, "media_file"))
+    return jobs.plan_recovery(workspace, read_table(spark, data_dir, "media_file"))
 
 
 def emptied_directories(spark: SparkSession, data_dir: str) -> DataFrame:

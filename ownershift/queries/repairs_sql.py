@@ -1,7 +1,7 @@
 """What the repair jobs return, in DuckDB SQL."""
 
+from ownershift.queries import audits_sql, storage_sql
 from ownershift.queries import shared_sql as sql
-from ownershift.queries import storage_sql
 
 REFRESH_STALE_PLAN = f"""
 WITH {sql.SAVED_ACCOUNTS}, {sql.asset_plan()},
@@ -23,6 +23,14 @@ SELECT 'asset_file', asset_file_id, if(id IS NULL, 'dropped', 'replanned'),
 FROM file_ledger LEFT JOIN kept_files ON id = asset_file_id
 WHERE NOT is_db_migrated AND path IS DISTINCT FROM old_path"""
 
+PLAN_WITH_FREE_TARGETS = f"""
+SELECT kind, row_id, old_path, new_path AS taken_path,
+       left(new_path, length(new_path) - length(extension))
+           || '+' || left(md5(old_path), 12) || extension AS new_path
+FROM (SELECT *, regexp_extract(new_path, '[^/]([.][^./]+)$', 1) AS extension
+      FROM ({audits_sql.TARGET_COLLISIONS})
+      QUALIFY on_disk OR in_catalog OR count(DISTINCT old_path) OVER (PARTITION BY new_path) > 1)"""
+
 REPAIR_MISPLACED_FILES = f"""
 WITH {sql.catalog_paths()}, strays AS ({storage_sql.MISPLACED_FILE_PLAN})
 SELECT *, CASE

@@ -4,11 +4,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from ownershift import InvalidTable, Workspace, load_catalog
+from ownershift import InvalidTable, Workspace, load_catalog, migrate
 from ownershift.schemas import CATALOG_TABLES
 from ownershift.sources.tables import table_path
 from tests import small_catalog
-from tests.support import bag, stored_rows, write_tables
+from tests.support import bag, column, stored_rows, write_tables
 
 
 def with_path(table, values):
@@ -22,6 +22,16 @@ def test_every_row_and_value_is_stored(spark, messy_dir):
         assert bag(workspace.read(name)) == bag(stored_rows(messy_dir, name))
 
 
+def test_an_undeclared_column_survives_a_migration(spark, tmp_path):
+    data_dir, workspace = write_tables(tmp_path, small_catalog.TABLES), Workspace.new(spark)
+    file = table_path(data_dir, "asset_file")
+    pq.write_table(pq.read_table(file).append_column("width", pa.array([1, 2, 3, 4])), file)
+    load_catalog(workspace, data_dir)
+    for op in ("plan", "apply"):
+        migrate(workspace, small_catalog.alice_to_bob(), op)
+    assert column(workspace.read("asset_file").where("path LIKE '%/B/%'"), "width") == [1, 2]
+
+
 @pytest.mark.parametrize(
     ("damage", "message"),
     [

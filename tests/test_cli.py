@@ -103,7 +103,7 @@ def test_scanning_reporting_and_repairing(run, tmp_path):
     assert json.loads(exported_text(str(tmp_path / "lost")))["row_id"] == "a3"
     assert "not_on_disk: 1\n" in run("repair", "misplaced")
     assert "original: 1\n" in run("repair", "lost")
-    run("move", *media, "--table", "repair_move")
+    run("move", *media, "--table", "recovery_move")
     assert list(tree_contents(media[1])) == ["/data/upload/A/3.mov"]
 
 

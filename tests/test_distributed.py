@@ -67,6 +67,15 @@ def test_join_many_equals_a_plain_join(skewed):
     assert largest_task(join_many(left, right, "key")) < largest_task(left.join(right, "key")) / 2
 
 
+def test_join_many_spreads_a_key_with_few_rows_but_many_matches(spark):
+    left = stage(spark.range(600, numPartitions=1).selectExpr("greatest(id, 499) AS key", "id"))
+    usual = {HOT_KEY_ROWS: "50000", "spark.sql.autoBroadcastJoinThreshold": "10m"}
+    with scoped_settings(spark, usual | {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        pairs = join_many(left, left.toDF("key", "other"), "key")
+        assert pairs.distinct().count() == pairs.count() == 500 * 500 + 100
+        assert largest_task(pairs) < 500 * 500 / 3
+
+
 @pytest.mark.parametrize(
     ("broadcast_bytes", "most_false_matches"), [("1m", 0), ("4k", 30), ("2k", 19_000)]
 )

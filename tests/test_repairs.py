@@ -1,16 +1,18 @@
 """After a repair, the audit that called for it has nothing left to say about the repaired rows."""
 
-from ownershift import MigrationJob, Workspace
+import re
+
+from ownershift import MigrationJob, Workspace, move_files
 from ownershift.operators import hazards, reconcile, repairs
 from ownershift.operators.manifest import catalog_paths
 from ownershift.plans.file_moves import move_listed_files
-from ownershift.plans.repairs import refresh_plan, relocate_misplaced_files
+from ownershift.plans.repairs import free_taken_targets, refresh_plan, relocate_misplaced_files
 from ownershift.plans.steps import update_table
 from ownershift.schemas import CATALOG_TABLES, WORK_TABLES
 from ownershift.sources.media_tree import list_files
 from ownershift.sources.tables import read_table
 from tests.small_catalog import alice_to_bob
-from tests.support import bag, fill_tree, frame, mapping, tree_contents
+from tests.support import bag, exported_text, fill_tree, frame, mapping, tree_contents
 
 
 def paths_by_row(tables):
@@ -44,6 +46,22 @@ def test_an_apply_after_a_refresh_keeps_later_edits(spark, small_dir):
     assert mapping(workspace.read("asset"), "id", "ownerId")["a1"] == "C"
 
 
+def test_a_file_whose_name_is_taken_moves_under_a_free_one(spark, small_dir, tmp_path):
+    own, other = "/data/library/admin/my pic.jpg", "/data/library/B/my pic.jpg"
+    media_dir = fill_tree(tmp_path, [own, other])
+    workspace = Workspace.over(spark, small_dir, CATALOG_TABLES)
+    job = MigrationJob(workspace, alice_to_bob(2))
+    job.plan()
+    listing = list_files(spark, media_dir)
+    renamed = [free_taken_targets(workspace, listing).count() for _ in range(2)]
+    job.apply()
+    move_files(workspace, media_dir)
+    new_path = paths_by_row(workspace)["original", "a2"]
+    assert renamed == [1, 0] and re.fullmatch(r"/data/library/B/my pic\+\w{12}\.jpg", new_path)
+    assert tree_contents(media_dir) == {new_path: own, other: other}
+    assert new_path in exported_text(workspace.latest().export_path("move_script"))
+
+
 def test_relocating_changes_exactly_the_repaired_paths(spark, data_dir):
     workspace = Workspace.over(spark, data_dir, CATALOG_TABLES)
     before = paths_by_row(workspace)
