@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ownershift.errors import InvalidFilter
+from ownershift.functions.sql import register_sql_functions
 from ownershift.session import scoped_settings
 
 # Spark binds these into a condition at the moment it is applied, so they need not outlast that.
@@ -86,6 +87,8 @@ def filter_expression(asset: DataFrame, text: str) -> DataFrame:
     """The assets for which the filter is true. A broken filter fails here, before any job runs."""
     if text is None:
         raise InvalidFilter("a filter must be given; 1=1 matches every asset")
+    if "dirname" in text.lower():
+        register_sql_functions(asset.sparkSession)
     with scoped_settings(asset.sparkSession, _STANDARD_SQL), _errors_unlogged():
         try:
             # Asking for the files makes Spark fold the constants, which exposes a malformed date.

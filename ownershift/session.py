@@ -12,7 +12,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# These only affect speed and how times are displayed: every job is correct in any session.
+# These only affect speed and what is displayed: every job is correct in any session.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -20,6 +20,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.debug.maxToStringFields": "100",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -38,13 +39,19 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def _current(spark: SparkSession, key: str) -> str | None:
+    """The value in force, which for one of Spark's own settings may be its default."""
+    return spark.conf.get(key) if spark.conf.isModifiable(key) else spark.conf.get(key, None)
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block, then put the caller's values back."""
     with _settings_locks.setdefault(frozenset(settings), threading.RLock()):
-        before = {key: spark.conf.get(key, None) for key in settings}
+        changes = {key: value for key, value in settings.items() if _current(spark, key) != value}
+        before = {key: spark.conf.get(key, None) for key in changes}
         try:
-            for key, value in settings.items():
+            for key, value in changes.items():
                 spark.conf.set(key, value)
             yield
         finally:

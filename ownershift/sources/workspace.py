@@ -94,9 +94,15 @@ class Draft(Version):
         super().__init__(base.workspace, base.number + 1, copy.deepcopy(base._contents))
 
     def attach(self, name: str, path: str) -> None:
-        """Use a table where it lies. It is only ever read; the first change copies it."""
-        source = Location(self.spark, path).uri
-        self._tables[name] = {"schema": SCHEMAS[name].jsonValue(), "source": source}
+        """Use the declared columns of a table where it lies. The first change copies it.
+
+        A work table may be absent, as it is before the first plan.
+        """
+        source = Location(self.spark, path)
+        if source.exists():
+            self._tables[name] = {"schema": SCHEMAS[name].jsonValue(), "source": source.uri}
+        elif name not in WORK_TABLES:
+            raise InvalidTable(f"there is no table {name} at {path}")
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""

@@ -5,7 +5,6 @@ from datetime import UTC, datetime, timedelta
 import pytest
 
 from ownershift import InvalidFilter
-from ownershift.functions.sql import register_sql_functions
 from ownershift.operators.filters import filter_each_by_own, filter_expression, usable_filters
 from ownershift.session import scoped_settings
 from tests.support import column, frame
@@ -87,8 +86,7 @@ def test_queued_filters_that_could_harm_others_are_not_usable(asset):
     assert usable_filters(asset, [*BROKEN, *harmful, *harmless]) == harmless
 
 
-def test_a_filter_can_call_the_registered_path_function(spark):
-    register_sql_functions(spark)
+def test_a_filter_can_call_dirname(spark):
     rows = [{"id": "in", "originalPath": "/a/b"}, {"id": "below", "originalPath": "/a/b/c"}]
     matching = filter_expression(frame(spark, "asset", rows), """dirname("originalPath") = '/a'""")
     assert column(matching, "id") == ["in"]

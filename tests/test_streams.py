@@ -12,6 +12,7 @@ from ownershift import MigrationJob, Workspace
 from ownershift.queries import streams, streams_sql
 from ownershift.sources.tables import read_arrivals, table_path
 from ownershift.sources.workspace import Draft
+from ownershift.streaming.monitoring import track_move_progress
 from ownershift.streaming.planning import plan_arriving_assets, plan_arriving_files
 from tests import small_catalog
 from tests.small_catalog import alice_to_bob
@@ -32,9 +33,10 @@ def deliver(folder, table, rows):
     target = Path(table_path(str(folder), table))
     target.mkdir(exist_ok=True)
     number = len(list(target.iterdir()))
-    file = target / f"{number}.parquet"
+    file = target / "_unfinished"
     pq.write_table(arrow_table(table, rows), file)
     os.utime(file, (file.stat().st_mtime - number * 30 * 86400,) * 2)
+    file.rename(target / f"{number}.parquet")
 
 
 def stop_around_commit(monkeypatch, published):
@@ -103,3 +105,19 @@ def test_a_stream_shares_its_ledger_with_batch_jobs(spark, small_dir):
     first_batch.apply()
     assert stream(first_batch.migration) == [("a1", True), ("a2", False)]
     assert stream(alice_to_bob(1, "id > 'a3'")) == [("a4", False), ("a5", False)]
+
+
+def test_a_running_stream_counts_repeated_deliveries_once(spark, tmp_path):
+    workspace, succeeded = Workspace.new(spark), []
+    deliver(tmp_path, "move_log", [])
+    move_log = read_arrivals(spark, str(tmp_path), "move_log")
+    query = track_move_progress(workspace, move_log, every="100 milliseconds")
+    try:
+        for attempt_ids in ([1] * 500 + [2], [2, 3, 1]):
+            attempts = [{"attempt_id": id, "exit_code": 0} for id in attempt_ids]
+            deliver(tmp_path, "move_log", attempts)
+            query.processAllAvailable()
+            succeeded += column(workspace.read("move_progress"), "succeeded")
+    finally:
+        query.stop()
+    assert succeeded == [2, 3]

@@ -24,6 +24,12 @@ def test_work_tables_start_empty_and_others_are_errors(workspace):
         workspace.read("asset")
 
 
+def test_only_work_tables_may_be_absent_from_a_data_folder(spark, small_dir):
+    assert Workspace.over(spark, small_dir, ["asset_ledger"]).read("asset_ledger").isEmpty()
+    with pytest.raises(InvalidTable, match="move_log"):
+        Workspace.over(spark, small_dir, ["move_log"])
+
+
 def test_a_failed_change_is_invisible(spark, workspace):
     with workspace.change() as draft:
         draft.replace("numbers", spark.range(2))
