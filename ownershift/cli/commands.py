@@ -9,12 +9,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from ownershift.arguments import Migration
+from ownershift.errors import MigrationError
+from ownershift.operators.preflight import preflight_findings
 from ownershift.operators.reports import plan_stats
 from ownershift.plans import batches, bulk, catalog, file_moves, repairs
 from ownershift.plans.in_database import DatabaseMigration
 from ownershift.plans.migration import MigrationJob
 from ownershift.plans.reports import run_report
 from ownershift.plans.rollback import roll_back
+from ownershift.schemas import LEDGER_TABLES
 from ownershift.sources.jdbc import JdbcDatabase
 from ownershift.sources.media_tree import list_files, require_media_root
 from ownershift.sources.sqlite import SqliteDatabase
@@ -90,6 +93,17 @@ def refresh(workspace: Workspace, options: Namespace) -> None:
     _print_review(batches.review_plan(job))
 
 
+def check(workspace: Workspace, options: Namespace) -> None:
+    """Check the pending plan against the catalog and the last scan; fail if it has problems."""
+    handover = MigrationJob.from_saved(workspace).handover
+    with workspace.change() as draft:
+        tables = map(draft.read, ("asset", "asset_file", *LEDGER_TABLES, "media_file"))
+        findings = draft.replace("plan_finding", preflight_findings(*tables, handover))
+    _print_counts(findings, "problem")
+    if not findings.isEmpty():
+        raise MigrationError("the plan has problems; the table plan_finding lists the rows")
+
+
 def apply(workspace: Workspace, options: Namespace) -> None:
     """Apply the stored plan to the catalog."""
     MigrationJob.from_saved(workspace).apply()

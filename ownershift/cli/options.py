@@ -74,6 +74,7 @@ def build_parser() -> ArgumentParser:
     plan.add_argument("--with-linked", action="store_true", help="keep linked assets together")
     plan.add_argument("--with-skips", action="store_true", help="skip duplicates and unsafe paths")
     command(commands.refresh, _sidecars)
+    command(commands.check)
     command(commands.apply)
     move = command(commands.move, _media_dir, _version)
     move.add_argument("--table", help="a stored move list, such as reverse_move or bulk_move")

@@ -36,7 +36,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     probe = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(fraction, seed=0)
     # The rollup adds the total under the key None.
     counts = probe.rollup("key_hash").agg(F.count("*").alias("hits"))
-    hits = dict(counts.orderBy(F.desc("hits")).limit(partitions + 1).collect())
+    frequent = counts.where(F.col("hits") > hot_rows * fraction)
+    hits = dict(frequent.orderBy(F.desc("hits")).take(partitions + 1))
     fair_share = max(hits.pop(None, 0) / partitions, hot_rows * fraction)
     return {key: math.ceil(2 * n / fair_share) for key, n in hits.items() if n > fair_share}
 
@@ -95,7 +96,7 @@ def lookup(
 
 
 def _heaviest_keys(left: DataFrame, right: DataFrame, on: Sequence[str], count: int) -> list[Row]:
-    """The ``count`` keys whose join is the most ``work``: the rows and their pairs."""
+    """Up to ``count`` keys whose join is too much ``work`` for one task: rows plus pairs."""
     key_hash = F.xxhash64(*on)
     sides = left.select(key_hash, F.lit(1.0)).union(right.select(key_hash, F.lit(0.0)))
     return (
@@ -103,6 +104,7 @@ def _heaviest_keys(left: DataFrame, right: DataFrame, on: Sequence[str], count:
         .groupBy("key_hash")
         .agg(F.sum("is_left").alias("lefts"), F.sum(1 - F.col("is_left")).alias("rights"))
         .withColumn("work", F.expr("lefts + rights + lefts * rights"))
+        .where(F.col("work") > sizes.hot_key_rows(left.sparkSession))
         .orderBy(F.desc("work"))
         .take(count)
     )

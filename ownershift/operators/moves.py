@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ownershift.distributed.skew import lookup
 from ownershift.functions.paths import canonical, has_parent_segment, is_under
 from ownershift.operators.ledger import ledger_key
-from ownershift.schemas import THUMB
+from ownershift.schemas import MOVE_LOG, THUMB
 
 
 def is_done() -> Column:
@@ -16,9 +19,10 @@ def is_done() -> Column:
     return F.col("status").isin("noop", "moved", "already_moved")
 
 
-def stays_in_tree(path: Column) -> Column:
-    """True if the path cannot lead out of the media root."""
-    return is_under(path) & ~has_parent_segment(path)
+def stays_in_tree(*columns: str) -> Column:
+    """True if none of the paths in these columns can lead out of the media root."""
+    paths = map(F.col, columns)
+    return reduce(and_, (is_under(path) & ~has_parent_segment(path) for path in paths))
 
 
 def screen_moves(moves: DataFrame) -> DataFrame:
@@ -32,7 +36,7 @@ def screen_moves(moves: DataFrame) -> DataFrame:
     status = (
         F.when(old.isNull() | new.isNull(), "error")
         .when(old == new, "noop")
-        .when(~(stays_in_tree(old) & stays_in_tree(new)), "error")
+        .when(~stays_in_tree("old_path", "new_path"), "error")
     )
     screened = moves.withColumn("status", status)
     uses = screened.where(F.col("status").isNull()).select(
@@ -45,6 +49,20 @@ def screen_moves(moves: DataFrame) -> DataFrame:
     return judged.select(*moves.columns, F.coalesce("status", "clash").alias("status"))
 
 
+def as_log_rows(outcomes: DataFrame, run_id: int) -> DataFrame:
+    """``move_log`` rows for the moves of one run that had anything to do."""
+    values = {
+        "attempt_id": F.xxhash64(F.lit(run_id), "kind", "row_id"),
+        "run_id": F.lit(run_id).cast("long"),
+        "volume": F.lit(None).cast("string"),
+        "exit_code": (~is_done()).cast("int"),
+        "message": F.coalesce("message", "status"),
+        "started_at": F.coalesce("started_at", F.current_timestamp()),
+        "logged_at": F.current_timestamp(),
+    }
+    return outcomes.where(F.col("status") != "noop").withColumns(values).select(MOVE_LOG.names)
+
+
 def record_progress(ledger: DataFrame, moves: DataFrame) -> DataFrame:
     """Count each ledger row's ``moves`` and ``moves_done`` from ``(kind, row_id, is_done)``.
 

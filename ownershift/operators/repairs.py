@@ -58,10 +58,6 @@ def stale_files(asset_file: DataFrame, file_ledger: DataFrame, assets: DataFrame
     )
 
 
-def _stays_in_tree() -> Column:
-    return stays_in_tree(F.col("old_path")) & stays_in_tree(F.col("new_path"))
-
-
 def with_command(moves: DataFrame) -> DataFrame:
     """A move list: ``(kind, row_id, old_path, new_path, command)``."""
     command = move_command(F.col("old_path"), F.col("new_path")).alias("command")
@@ -88,7 +84,7 @@ def judge_relocations(
     )
     taken = taken_targets(moves, asset, asset_file, media_file)
     outcome = (
-        F.when(~_stays_in_tree(), "unsafe_path")
+        F.when(~stays_in_tree("old_path", "new_path"), "unsafe_path")
         .when(~F.col("exists"), "not_on_disk")
         .when(F.col("namings") > 1, "shared_file")
         .when(F.isnotnull("on_disk"), "target_taken")
@@ -169,7 +165,7 @@ def recovery_moves(candidates: DataFrame) -> DataFrame:
         .agg(F.min(claim).alias("claim"), (F.min("path") == F.max("path")).alias("is_certain"))
         .where("is_certain")
         .select("old_path", "claim.*")
-        .where(_stays_in_tree())
+        .where(stays_in_tree("old_path", "new_path"))
         .transform(with_command)
     )
 

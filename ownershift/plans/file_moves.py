@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable
 from functools import partial
 
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 
 from ownershift.operators.manifest import outstanding_moves
 from ownershift.operators.move_history import logged_progress
-from ownershift.operators.moves import is_done, record_progress, screen_moves
+from ownershift.operators.moves import as_log_rows, is_done, record_progress, screen_moves
 from ownershift.plans.steps import unmoved_note
 from ownershift.schemas import LEDGER_TABLES
+from ownershift.session import concurrently
 from ownershift.sources.media_tree import judge_moves, perform_moves, require_media_root
 from ownershift.sources.scratch import stage, store_and_measure
 from ownershift.sources.workspace import Draft, Workspace
@@ -50,16 +52,25 @@ def _flag_moved_rows(draft: Draft, progress: DataFrame) -> list[DataFrame]:
     return counted
 
 
+def _log_attempts(draft: Draft, outcomes: DataFrame) -> None:
+    """Runs are numbered by the clock, which keeps them apart from those of an attached log."""
+    draft.append("move_log", as_log_rows(outcomes, run_id=time.time_ns() // 10**6))
+
+
 def move_files(workspace: Workspace, media_dir: str) -> DataFrame:
     """Move the files that the committed catalog expects elsewhere, and return each move's status.
 
     It needs only the ledgers and the tree, so after a stop it can simply be run again: a file that
-    has reached its place counts as done.
+    has reached its place counts as done. Every attempt is added to the table ``move_log``.
     """
     with workspace.change() as draft:
         moves = outstanding_moves(*draft.ledgers())
         outcomes = run_moves(moves, media_dir, partial(draft.replace, "move_outcome"))
-        _flag_moved_rows(draft, outcomes.withColumn("is_done", is_done()))
+        concurrently(
+            draft.spark,
+            lambda: _flag_moved_rows(draft, outcomes.withColumn("is_done", is_done())),
+            lambda: _log_attempts(draft, outcomes),
+        )
     return outcomes
 
 
@@ -74,7 +85,9 @@ def move_listed_files(
     with workspace.change() as draft:
         if version is None:
             draft.notes.pop(unmoved_note(table), None)
-        return run_moves(moves, media_dir, partial(draft.replace, "move_outcome"))
+        outcomes = run_moves(moves, media_dir, partial(draft.replace, "move_outcome"))
+        _log_attempts(draft, outcomes)
+    return outcomes
 
 
 def record_logged_moves(workspace: Workspace, move_log: DataFrame) -> list[DataFrame]:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ownershift.arguments import Migration
-from ownershift.operators import catalog_checks, hazards, links, overlap
+from ownershift.operators import catalog_checks, hazards, links, overlap, preflight
 from ownershift.operators.accounts import resolve_users
+from ownershift.operators.ledger import require_saved_migration
 from ownershift.operators.manifest import changed_paths
 from ownershift.operators.planning import plan_asset_files, plan_assets
 from ownershift.operators.selection import join_children, select_assets
@@ -24,6 +25,14 @@ def _intended_moves(spark: SparkSession, data_dir: str, migration: Migration) ->
     return changed_paths(assets, plan_asset_files(join_children(asset_file, assets), handover))
 
 
+def plan_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every problem of the stored plan's pending rows, as a last check before the apply."""
+    app_user, state = read_tables(spark, data_dir, "app_user", "migration_state")
+    handover = resolve_users(app_user, require_saved_migration(state))
+    tables = read_tables(spark, data_dir, "asset", "asset_file", *LEDGER_TABLES, "media_file")
+    return preflight.preflight_findings(*tables, handover)
+
+
 def target_directories(
     spark: SparkSession, data_dir: str, migration: Migration = examples.WHOLE_ACCOUNT
 ) -> DataFrame:

@@ -116,3 +116,23 @@ SELECT deviceId AS device_id, ownerId AS owner_id,
        make_timestamp(epoch_us(createdAt))::DATE AS upload_day, home_id,
        count(*) AS assets, min(createdAt) AS first_at, max(createdAt) AS last_at
 FROM uploads JOIN homes USING (deviceId) WHERE ownerId <> home_id GROUP BY ALL"""
+
+PLAN_PREFLIGHT = f"""
+WITH {sql.SAVED_ACCOUNTS}, {sql.moves()}, {sql.catalog_paths()},
+pending AS (FROM asset_ledger JOIN asset ON id = asset_id WHERE NOT is_db_migrated),
+changes AS (
+    SELECT *, if(kind = 'thumb', 'asset_file', 'asset') AS ledger,
+           count(*) OVER (PARTITION BY new_path) AS claims
+    FROM pairs WHERE NOT is_db_migrated AND old_path <> new_path)
+SELECT ledger, row_id, 'stale' AS problem FROM ({STALE_PLAN_ROWS})
+UNION SELECT 'asset', asset_id, 'duplicate' FROM pending p JOIN asset o USING (checksum)
+      WHERE o.ownerId = (SELECT id FROM dest) AND o.id <> p.id
+UNION SELECT 'asset', asset_id, 'null_path' FROM pending WHERE new_original_path IS NULL
+UNION SELECT 'asset_file', id, 'null_path' FROM file_ledger JOIN asset_file ON id = asset_file_id
+      WHERE NOT is_db_migrated AND new_path IS NULL
+UNION SELECT ledger, row_id, 'target_taken' FROM changes
+      WHERE claims > 1 OR new_path IN (SELECT path FROM media_file UNION SELECT path FROM paths)
+UNION SELECT ledger, row_id, 'file_missing' FROM changes
+      WHERE old_path NOT IN (SELECT path FROM media_file)
+UNION SELECT ledger, row_id, 'leaves_tree' FROM changes
+      WHERE NOT ({sql.inside_tree("old_path")} AND {sql.inside_tree("new_path")})"""

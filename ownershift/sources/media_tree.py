@@ -7,11 +7,14 @@
 from __future__ import annotations
 
 import errno
+import math
 import os
 import posixpath
 import sys
+import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 from functools import lru_cache, partial
 from itertools import batched, chain
 
@@ -29,6 +32,14 @@ from ownershift.schemas import MEDIA_FILE
 # Tasks receive this module's functions with the job, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The columns that a move gains beside its status: why it failed, and what it took.
+MOVE_DETAILS = {
+    "message": "string",
+    "size_bytes": "long",
+    "started_at": "timestamp",
+    "duration_ms": "long",
+}
+
 _FAN_OUT_LEVELS = 3
 _ENTRIES_PER_BATCH = 10_000
 
@@ -66,6 +77,10 @@ class MediaTree:
                 return FileType.NotFound
             raise
 
+    def size(self, path: str) -> int | None:
+        """The number of bytes of a file, or ``None`` if there is no such file."""
+        return self.storage.get_file_info(self.locate(path)).size
+
     def judge(self, old_path: str, new_path: str) -> str:
         """The status that a move would get, from which of its two files exist."""
         at_old, at_new = (self._type_at(path) == FileType.File for path in (old_path, new_path))
@@ -118,8 +133,19 @@ def require_media_root(spark: SparkSession, media_dir: str) -> None:
         raise InvalidArgument(f"the executors find no media root at {media_dir}")
 
 
+def _judge(tree: MediaTree, old_path: str, new_path: str) -> dict:
+    return {"status": tree.judge(old_path, new_path)}
+
+
+def _perform(tree: MediaTree, old_path: str, new_path: str) -> dict:
+    size, started_at, start = tree.size(old_path), datetime.now(UTC), time.perf_counter()
+    status = tree.move(old_path, new_path)
+    took_ms = math.ceil(1000 * (time.perf_counter() - start))
+    return {"status": status, "size_bytes": size, "started_at": started_at, "duration_ms": took_ms}
+
+
 def _set_statuses(
-    step: Callable[[MediaTree, str, str], str], media_dir: str, batches: Iterator[pa.RecordBatch]
+    step: Callable[[MediaTree, str, str], dict], media_dir: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     tree = MediaTree(media_dir)
 
@@ -127,7 +153,7 @@ def _set_statuses(
         if move["status"] is not None:
             return move
         try:
-            return move | {"status": step(tree, move["old_path"], move["new_path"])}
+            return move | step(tree, move["old_path"], move["new_path"])
         except (OSError, ValueError) as error:
             return move | {"status": "error", "message": str(error)}
 
@@ -139,20 +165,20 @@ def _set_statuses(
 
 
 def _for_open_moves(moves: DataFrame, step: Callable, media_dir: str) -> DataFrame:
-    if "message" not in moves.columns:
-        moves = moves.withColumn("message", F.lit(None).cast("string"))
+    absent = {name: dtype for name, dtype in MOVE_DETAILS.items() if name not in moves.columns}
+    moves = moves.withColumns({name: F.lit(None).cast(dtype) for name, dtype in absent.items()})
     schema = ", ".join(f"`{name}` {dtype}" for name, dtype in moves.dtypes)
     return spread(moves, "row_id").mapInArrow(partial(_set_statuses, step, media_dir), schema)
 
 
 def judge_moves(moves: DataFrame, media_dir: str) -> DataFrame:
-    """Fill each null ``status`` by looking at the files. An ``error`` comes with a ``message``."""
-    return _for_open_moves(moves, MediaTree.judge, media_dir)
+    """Fill each null ``status`` by looking at the files. Nothing is changed."""
+    return _for_open_moves(moves, _judge, media_dir)
 
 
 def perform_moves(moves: DataFrame, media_dir: str) -> DataFrame:
     """When computed, carry out each move with a null ``status``: ``moved``, or else ``error``."""
-    return _for_open_moves(moves, MediaTree.move, media_dir)
+    return _for_open_moves(moves, _perform, media_dir)
 
 
 def _open_folders(

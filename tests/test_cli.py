@@ -41,8 +41,12 @@ def test_plan_apply_move_and_roll_back(run, media):
     planned = run("plan", *ACCOUNTS, "--filter", "\"id\" = 'a3'", "--batch", "all")
     assert "asset_pending: 1\n" in planned
     assert "asset_pending: 1\n" in run("refresh")
+    run("scan", *media)
+    assert "file_missing: 1\n" in run("check", code=1)
     assert "asset_migrated: 1\n" in run("apply")
+    run("check")
     assert "moved: 1\n" in run("move", *media)
+    assert "/data/encoded-video/A/3.mp4" in run("report", "move-retries")
     assert list(tree_contents(media[1])) == ["/data/upload/B/3.mov"]
     run("compact")
     assert "restored: 2\n" in run("rollback")

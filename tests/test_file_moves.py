@@ -1,8 +1,11 @@
 """Moving files never overwrites, loses or escapes, and can be repeated."""
 
+from datetime import timedelta
+
 import pytest
 
 from ownershift import InvalidArgument, Workspace, move_files
+from ownershift.operators.move_history import run_summary
 from ownershift.sources.media_tree import MediaTree, list_files
 from tests.support import fill_tree, frame, mapping, tree_contents
 
@@ -81,6 +84,13 @@ def test_each_move_gets_its_status_and_a_second_run_moves_nothing(workspace, tmp
     assert move_files(workspace, media_dir).where("status = 'moved'").isEmpty()
     assert tree_contents(media_dir) == expected_tree
 
+    runs = run_summary(workspace.read("move_log")).orderBy("run_id").collect()
+    failures = sum(not is_done for is_done in done.values()) + 1
+    moved_bytes = sum(len(path.encode()) for path in moved)
+    totals = [(run.succeeded, run.failed, run.bytes_moved) for run in runs]
+    assert totals == [(3, failures, moved_bytes), (0, failures, 0)]
+    assert runs[1].last_at - runs[0].first_at < timedelta(minutes=10)
+
 
 def test_a_media_root_that_is_not_there_stops_the_job(workspace, tmp_path):
     with pytest.raises(InvalidArgument, match="media"):
