@@ -18,10 +18,12 @@ _BYTES_PER_VALUE = 4
 
 
 def hot_key_rows(spark: SparkSession) -> int:
+    """The session's ``spark.ownershift.hotKeyRows``."""
     return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's ``spark.sql.shuffle.partitions``."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

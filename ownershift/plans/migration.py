@@ -146,25 +146,29 @@ class MigrationJob:
         """Add the ``selected`` assets and any derived files to the ledgers; save the arguments."""
 
         def extend_ledgers() -> Planned:
-            assets = self.extend_assets(draft, selected)
+            assets = self.add_assets(draft, selected)
             if "asset_file" not in draft:
                 return Planned(assets, draft.read("file_ledger").limit(0))
-            return Planned(assets, self.extend_files(draft, draft.read("asset_file")))
+            return Planned(assets, self.add_ledger_files(draft))
 
         planned, _ = concurrently(draft.spark, extend_ledgers, lambda: self.save_arguments(draft))
         return planned
 
-    def extend_assets(self, draft: Draft, selected: DataFrame) -> DataFrame:
+    def add_assets(self, draft: Draft, selected: DataFrame) -> DataFrame:
         """Add the selected assets that the asset ledger lacks, and return the new rows."""
         unplanned = ledger.not_in_ledger(selected, draft.read("asset_ledger"))
         return draft.append("asset_ledger", plan_assets(unplanned, self.handover))
 
-    def extend_files(self, draft: Draft, asset_file: DataFrame) -> DataFrame:
-        """Add the files of all ledger assets, applied ones too, that the file ledger lacks."""
-        children = join_children(asset_file, draft.read("asset_ledger"))
+    def add_files(self, draft: Draft, children: DataFrame) -> DataFrame:
+        """Add the derived files that the file ledger lacks, and return the new rows."""
         unplanned = ledger.not_in_ledger(children, draft.read("file_ledger"))
         return draft.append("file_ledger", plan_asset_files(unplanned, self.handover))
 
+    def add_ledger_files(self, draft: Draft) -> DataFrame:
+        """``add_files`` for all assets in the ledger, also those that have migrated already."""
+        children = join_children(draft.read("asset_file"), draft.read("asset_ledger"))
+        return self.add_files(draft, children)
+
     def save_arguments(self, draft: Draft) -> None:
         """Replace the saved arguments by one new row."""
         draft.replace("migration_state", ledger.state_row(draft.spark, self.migration))

@@ -88,7 +88,7 @@ def plan_resume_files(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.over(spark, data_dir, ("app_user", "asset_file", *WORK_TABLES))
     job = MigrationJob.from_saved(workspace)
     with workspace.change() as draft:
-        added = job.extend_files(draft, draft.read("asset_file"))
+        added = job.add_ledger_files(draft)
     return _marking_new(workspace.read("file_ledger"), added).select(
         "asset_file_id", "asset_id", "old_path", "new_path", "is_db_migrated", "is_new"
     )

@@ -1,6 +1,6 @@
 """Pieces of DuckDB SQL that the statements of several queries share.
 
-Each function returns common table expressions, to be joined with commas after ``WITH``.
+Most functions return common table expressions, to be joined with commas after ``WITH``.
 """
 
 from ownershift.queries.examples import ARCHIVE, STUDIO
@@ -30,15 +30,19 @@ LISTED = "listed AS (SELECT path, max(size_bytes) AS size_bytes FROM media_file
 
 
 def directory_of(path: str) -> str:
+    """An expression: the directory of a path."""
     return f"rtrim(regexp_extract({path}, '(?s)^(.*)/.', 1), '/')"
 
 
 def inside_tree(path: str) -> str:
+    """An expression: whether a path cannot lead out of the media root."""
     climbs = f"list_contains(string_split({path}, '/'), '..')"
     return f"(starts_with({path}, '/data/') AND NOT {climbs})"
 
 
 def command_for(old: str, new: str) -> str:
+    """An expression: the escaped shell command for a move."""
+
     def quoted(text: str) -> str:
         for special in '\\"$`':
             text = f"replace({text}, '{special}', '\\{special}')"

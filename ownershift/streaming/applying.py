@@ -27,7 +27,7 @@ def apply_arriving_rows(
 
     def merge(draft: Draft, batch: DataFrame) -> None:
         baseline = workspace.version(draft.notes.setdefault("apply_baseline", draft.number - 1))
-        judged = stage(judge_rows(baseline.read("asset"), batch))
+        judged = stage(judge_rows(baseline.read("asset"), batch.dropDuplicates(["asset_id"])))
         applied = judged.where("outcome = 'applied'")
         concurrently(
             draft.spark,

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ownershift.distributed.skew import lookup
-from ownershift.operators.selection import select_assets
+from ownershift.operators.selection import join_children, select_assets
 from ownershift.plans.migration import RESET_NOTE, MigrationJob
 from ownershift.schemas import ASSET_PATH_COLUMNS
 from ownershift.session import concurrently
 from ownershift.sources.workspace import Draft
-from ownershift.streaming.sink import start_merging
+from ownershift.streaming.sink import has_merged, start_merging
 
 _FILE_COLUMNS = ("id", "assetId", "path")
 
@@ -39,9 +39,12 @@ def plan_arriving_assets(
     job: MigrationJob, assets: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Add each arriving asset that the migration selects to the asset ledger, if it is new."""
+
+    def merge(draft: Draft, batch: DataFrame) -> None:
+        job.add_assets(draft, batch.dropDuplicates(["id"]))
+
     selected = _open(job, assets)
-    name = _stream_name(job, "plan_assets")
-    return start_merging(selected, job.workspace, name, job.extend_assets, every)
+    return start_merging(selected, job.workspace, _stream_name(job, "plan_assets"), merge, every)
 
 
 def plan_arriving_files(
@@ -49,9 +52,9 @@ def plan_arriving_files(
 ) -> StreamingQuery:
     """Plan arriving assets and their derived files, whichever comes first and however long before.
 
-    A join of the two streams would keep every file in its state forever. Here a file is settled as
-    soon as its asset is in the ledger or in the same micro-batch. Only the others are stored, in
-    ``waiting_file``, which they leave when their asset arrives.
+    A join of the two streams would keep every file in its state forever. Here only the ids of the
+    assets are kept, in ``seen_asset``. A file that comes before its asset is stored in
+    ``waiting_file``, and leaves that table when the asset arrives.
     """
 
     def tagged(rows: DataFrame, role: str) -> DataFrame:
@@ -62,23 +65,29 @@ def plan_arriving_files(
         .unionByName(tagged(assets.selectExpr("id AS assetId"), "asset"), allowMissingColumns=True)
         .unionByName(tagged(files.select(*_FILE_COLUMNS), "file"), allowMissingColumns=True)
     )
+    name = _stream_name(job, "plan_files")
 
     def merge(draft: Draft, batch: DataFrame) -> None:
-        job.extend_assets(draft, batch.where("role = 'selected'"))
+        job.add_assets(draft, batch.where("role = 'selected'").dropDuplicates(["id"]))
         new_files = batch.where("role = 'file'").select(*_FILE_COLUMNS)
         new_assets = batch.where("role = 'asset'").select("assetId")
-        candidates = new_files
-        if "waiting_file" in draft:
-            candidates = new_files.union(draft.read("waiting_file"))
+        ledger = draft.read("asset_ledger")
+        candidates, known = new_files, new_assets.union(ledger.select("asset_id"))
+        if has_merged(draft, name):
+            candidates = candidates.union(draft.read("waiting_file"))
+            known = known.union(draft.read("seen_asset"))
             draft.rewrite("waiting_file", new_assets, lambda rows: _without(rows, new_assets))
-        known = new_assets.union(draft.read("asset_ledger").select("asset_id"))
+        else:
+            draft.truncate("waiting_file")
+            draft.truncate("seen_asset")
         concurrently(
             draft.spark,
-            lambda: job.extend_files(draft, candidates),
+            lambda: job.add_files(draft, join_children(candidates, ledger).dropDuplicates(["id"])),
             lambda: draft.append("waiting_file", _without(new_files, known)),
+            lambda: draft.append("seen_asset", new_assets),
         )
 
-    return start_merging(arrivals, job.workspace, _stream_name(job, "plan_files"), merge, every)
+    return start_merging(arrivals, job.workspace, name, merge, every)
 
 
 def _without(files: DataFrame, asset_ids: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ownershift.session import scoped_settings
 from ownershift.sources.scratch import scratch_scope, stage
-from ownershift.sources.workspace import Draft, Workspace
+from ownershift.sources.workspace import Draft, Version, Workspace
 
 # State that must last forever, such as the rows seen so far, belongs on disk and not on the heap.
 _DISK_BACKED_STATE = {
@@ -20,6 +20,16 @@ _DISK_BACKED_STATE = {
 }
 
 
+def _note(name: str) -> str:
+    """The workspace note with the number of the stream's last committed micro-batch."""
+    return f"stream:{name}"
+
+
+def has_merged(version: Version, name: str) -> bool:
+    """Whether the stream with this name has committed a micro-batch before."""
+    return _note(name) in version.notes
+
+
 def start_merging(
     arrivals: DataFrame,
     workspace: Workspace,
@@ -32,7 +42,7 @@ def start_merging(
     The batch number is part of that commit, so a batch that Spark replays after a stop is not
     merged twice. With ``every``, such as ``"1 minute"``, the stream keeps running.
     """
-    note = f"stream:{name}"
+    note = _note(name)
 
     @scratch_scope()
     def commit(batch: DataFrame, batch_id: int) -> None:

@@ -12,11 +12,12 @@ from ownershift import MigrationJob, Workspace
 from ownershift.queries import streams, streams_sql
 from ownershift.sources.tables import read_arrivals, table_path
 from ownershift.sources.workspace import Draft
+from ownershift.streaming.applying import apply_arriving_rows
 from ownershift.streaming.monitoring import track_move_progress
 from ownershift.streaming.planning import plan_arriving_assets, plan_arriving_files
 from tests import small_catalog
 from tests.small_catalog import alice_to_bob
-from tests.support import arrow_table, bag, column, run_sql, stored_rows, write_tables
+from tests.support import arrow_table, bag, column, rows_of, run_sql, stored_rows, write_tables
 
 ARRIVING = {
     "stream_plan_assets": ["asset"],
@@ -39,6 +40,14 @@ def deliver(folder, table, rows):
     file.rename(target / f"{number}.parquet")
 
 
+def plan_delivery(job, folder, assets, files):
+    deliver(folder, "asset", assets)
+    deliver(folder, "asset_file", files)
+    spark = job.workspace.spark
+    arrivals = (read_arrivals(spark, str(folder), table) for table in ("asset", "asset_file"))
+    plan_arriving_files(job, *arrivals).awaitTermination()
+
+
 def stop_around_commit(monkeypatch, published):
     """Make a stream die just before or just after it commits a micro-batch to the workspace."""
     publish = Draft.publish
@@ -83,15 +92,43 @@ def test_only_files_without_an_asset_are_kept_waiting(spark, small_dir, tmp_path
     waiting = []
     all_files = [*small_catalog.TABLES["asset_file"], {"id": "f5", "assetId": "never"}]
     for assets, files in (([], all_files), (small_catalog.TABLES["asset"], [])):
-        deliver(tmp_path, "asset", assets)
-        deliver(tmp_path, "asset_file", files)
-        arrivals = (read_arrivals(spark, str(tmp_path), table) for table in ("asset", "asset_file"))
-        plan_arriving_files(job, *arrivals).awaitTermination()
+        plan_delivery(job, tmp_path, assets, files)
         waiting.append(column(job.workspace.read("waiting_file"), "id"))
     assert waiting == [["f1", "f2", "f3", "f4", "f5"], ["f5"]]
     assert column(job.workspace.read("file_ledger"), "asset_file_id") == ["f1", "f2", "f3"]
 
 
+def test_a_file_does_not_wait_for_another_accounts_asset_that_came_earlier(
+    spark, small_dir, tmp_path
+):
+    job = MigrationJob(Workspace.over(spark, small_dir, ["app_user"]), alice_to_bob())
+    for assets, files in ((small_catalog.TABLES["asset"], []), ([], [{"assetId": "a8"}])):
+        plan_delivery(job, tmp_path, assets, files)
+    assert job.workspace.read("waiting_file").isEmpty()
+
+
+def test_a_new_migration_plans_the_files_that_waited_for_the_old_one_once(
+    spark, small_dir, tmp_path
+):
+    workspace = Workspace.over(spark, small_dir, ["app_user"])
+    old, new = (MigrationJob(workspace, alice_to_bob(None, text)) for text in ("1=1", "id = 'a1'"))
+    plan_delivery(old, tmp_path, [], small_catalog.TABLES["asset_file"])
+    plan_delivery(new, tmp_path, small_catalog.TABLES["asset"], [])
+    assert column(workspace.read("file_ledger"), "asset_file_id") == ["f1", "f2"]
+
+
+def test_rows_that_come_twice_in_one_delivery_count_once(spark, small_dir, tmp_path):
+    workspace = Workspace.over(spark, small_dir, ("app_user", "asset"))
+    assets, files = (small_catalog.TABLES[name] for name in ("asset", "asset_file"))
+    plan_delivery(MigrationJob(workspace, alice_to_bob()), tmp_path, assets * 2, files * 2)
+    assert [ledger.count() for ledger in workspace.latest().ledgers()] == [5, 3]
+
+    deliver(tmp_path, "asset_ledger", rows_of(workspace.read("asset_ledger")) * 2)
+    ledger_rows = read_arrivals(spark, str(tmp_path), "asset_ledger")
+    apply_arriving_rows(workspace, ledger_rows).awaitTermination()
+    assert column(workspace.read("asset"), "ownerId") == list("AABBBBBC")
+
+
 def test_a_stream_shares_its_ledger_with_batch_jobs(spark, small_dir):
     workspace = Workspace.over(spark, small_dir, ("app_user", "asset", "asset_file"))
 
