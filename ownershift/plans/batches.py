@@ -20,6 +20,7 @@ from ownershift.plans.migration import PROGRESS_NOTE, MigrationJob
 from ownershift.plans.steps import export_move_script, export_review
 from ownershift.schemas import BATCH_REPORT
 from ownershift.session import concurrently
+from ownershift.sources.media_tree import require_media_root
 from ownershift.sources.scratch import scratch_scope
 from ownershift.sources.tables import small_table
 from ownershift.sources.workspace import Draft, Workspace
@@ -66,10 +67,11 @@ def migrate_batch(
     """Plan one batch and, if ``confirm`` agrees, apply it and then move its files.
 
     Returns the status of each move, or ``None`` if the plan was declined and stays pending. Calling
-    it again takes the next batch. A refused apply raises before any file moves.
+    it again takes the next batch. A refused apply raises before any file moves, and a media root
+    that is not there raises before the apply.
     """
     job = MigrationJob(workspace, migration)
-    job.plan()
+    concurrently(workspace.spark, job.plan, lambda: require_media_root(workspace.spark, media_dir))
     if not confirm(review_plan(job)):
         return None
     job.apply()
@@ -80,7 +82,7 @@ def migrate_database_batch(
     job: DatabaseMigration, workspace: Workspace, media_dir: str, confirm: Confirm
 ) -> DataFrame | None:
     """``migrate_batch`` for a catalog in a database; the workspace only takes the review files."""
-    job.plan()
+    concurrently(workspace.spark, job.plan, lambda: require_media_root(workspace.spark, media_dir))
     with workspace.change() as draft:
         review = _write_review(draft, job.matching().count(), job.ledgers())
     if not confirm(review):

@@ -21,11 +21,11 @@ def store_by_owner(draft: Draft, asset: DataFrame, asset_file: DataFrame) -> Non
     A batch is a range in that order. So planning reads only the source account's files, and
     applying rewrites only those of the batch. A large account simply spans many files.
     """
-    owners = asset.selectExpr("id AS assetId", "ownerId")
+    owners = asset.selectExpr("id AS assetId", "ownerId AS _owner")
     files = lookup(asset_file, owners, "assetId", spread_by=["id"])
     draft.replace_all(
         asset=asset.orderBy("ownerId", "id"),
-        asset_file=files.orderBy("ownerId", "assetId", "id").select(asset_file.columns),
+        asset_file=files.orderBy("_owner", "assetId", "id").select(asset_file.columns),
     )
 
 

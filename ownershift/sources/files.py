@@ -21,6 +21,11 @@ class Location:
     def exists(self) -> bool:
         return self._storage.exists(self._path)
 
+    def last_match(self) -> str | None:
+        """With the path read as a pattern, the last name in sorted order that matches it."""
+        matches = self._storage.globStatus(self._path)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def read_text(self) -> str:
         stream = self._storage.open(self._path)
         try:

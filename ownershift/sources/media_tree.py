@@ -62,6 +62,9 @@ class MediaTree:
         resolved = os.path.realpath(folder) if self._is_local else posixpath.normpath(folder)
         return f"{resolved}/".startswith(f"{self._base}/")
 
+    def _is_link(self, location: str) -> bool:
+        return self._is_local and os.path.islink(location)
+
     def locate(self, path: str) -> str:
         """Where a catalog path lies in the storage; a link that leads out of it is an error."""
         location = self._base + path.removeprefix(MEDIA_ROOT)
@@ -101,12 +104,12 @@ class MediaTree:
         return "moved"
 
     def entries(self, folder: str, recursive: bool) -> Iterator[dict]:
-        """The files of a folder and its subfolders, which are entered only if ``recursive``."""
+        """A folder's files and subfolders, which are entered if ``recursive``; links never are."""
         for info in self.storage.get_file_info(FileSelector(self.locate(f"{folder}/"))):
             path = f"{folder}/{info.base_name}"
             if info.type == FileType.File:
                 yield {"path": path, "size_bytes": info.size, "modified_at": info.mtime}
-            elif info.type == FileType.Directory and self._is_inside(info.path):
+            elif info.type == FileType.Directory and not self._is_link(info.path):
                 if recursive:
                     yield from self.entries(path, recursive)
                 else:

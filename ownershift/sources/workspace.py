@@ -201,6 +201,7 @@ class Workspace:
         return workspace
 
     def version_path(self, number: int) -> str:
+        """The file that lists the tables of a version."""
         return f"{self.root}/versions/{number:08d}.json"
 
     def version(self, number: int) -> Version:
@@ -213,13 +214,13 @@ class Workspace:
         return Version(self, number, json.loads(listing.read_text()))
 
     def latest(self) -> Version:
-        """The newest committed version, found in few steps even after very many commits."""
-        number, stride = self._newest_seen, 1
-        while stride:
-            if Location(self.spark, self.version_path(number + stride)).exists():
-                number, stride = number + stride, stride * 2
-            else:
-                stride //= 2
+        """The newest committed version. Earlier ones need not exist any more."""
+        number = self._newest_seen
+        if not number:
+            name = Location(self.spark, f"{self.root}/versions/*.json").last_match()
+            number = int(name.removesuffix(".json")) if name else 0
+        while Location(self.spark, self.version_path(number + 1)).exists():
+            number += 1
         self._newest_seen = number
         return self.version(number)
 

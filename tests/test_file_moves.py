@@ -118,6 +118,7 @@ def test_listing_finds_files_at_every_depth(spark, tmp_path):
         "/data/library/a b/1/2/3/4/.x:\n": "a b",
         "/data/backups/A/1": None,
     }
+    (tmp_path / "loop").symlink_to(tmp_path)
     listed = list_files(spark, fill_tree(tmp_path, folders)).collect()
     assert {row[:3] for row in listed} == {
         (path, user, len(path)) for path, user in folders.items()

@@ -233,6 +233,12 @@ def test_a_declined_batch_stays_pending_with_its_review_files(workspace, media_d
     assert list(map(bag, exported_review(planned))) == list(map(bag, planned.ledgers()))
 
 
+def test_nothing_is_applied_if_the_files_could_not_follow(workspace, tmp_path):
+    with pytest.raises(InvalidArgument, match="media root"):
+        migrate_batch(workspace, alice_to_bob(), str(tmp_path / "not mounted"), lambda review: True)
+    assert is_unchanged(workspace)
+
+
 def test_finished_moves_are_not_listed_again(workspace, media_dir):
     outcomes = migrate_batch(workspace, alice_to_bob(2), media_dir, lambda review: True)
     assert column(outcomes, "status") == ["moved"] * 5 + ["noop"]

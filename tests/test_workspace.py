@@ -110,10 +110,15 @@ def test_a_pile_keeps_every_row_and_a_short_plan(spark):
     assert physical_plan(pile.read()).count("FileScan") == 1
 
 
-def test_the_newest_of_many_versions_is_found(spark, workspace):
+def test_the_newest_version_is_found_even_after_old_ones_are_cleared(spark, workspace):
     for number in range(1, 20):
         workspace.draft().publish()
         assert Workspace(spark, workspace.root).latest().number == number
+    for number in range(1, 19):
+        Path(workspace.version_path(number)).unlink()
+    assert Workspace(spark, workspace.root).latest().number == 19
+    with pytest.raises(InvalidArgument, match="no version 3"):
+        workspace.version(3)
 
 
 def test_a_cluster_must_name_its_shared_folder():
