@@ -14,12 +14,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ownershift.distributed import sizes
-from ownershift.distributed.skew import hot_keys
+from ownershift.distributed.skew import HotKeys, hot_keys
 from ownershift.sources.scratch import stage
 from ownershift.sources.tables import small_table
 
 _BYTES_PER_SCAN_TASK = 128 * 2**20
 
+# Slices with random borders vary in size, so they are made smaller than a task could take.
+_SLICES_PER_PART = 4
+
 
 def _scan_tasks(rows: DataFrame) -> int:
     return max(1, math.ceil(sizes.input_bytes(rows) / _BYTES_PER_SCAN_TASK))
@@ -39,6 +42,34 @@ def _rows_up_to(by: Sequence[str], order: Sequence[str], last: int = 0) -> Windo
     return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
 
 
+def _is_hot(by: Sequence[str], hot: HotKeys) -> Column:
+    return F.xxhash64(*by).isin(list(hot.parts))
+
+
+def _hot_groups_sliced(
+    rows: DataFrame, like: DataFrame, by: Sequence[str], order: Sequence[str], hot: HotKeys
+) -> DataFrame:
+    """Add ``_slice``, which rises with ``order`` in a hot group and is 0 in the others.
+
+    The borders are rows of ``like`` that are chosen by hash, so every task and every retry sees the
+    same ones. There are a few for each shuffle partition, however large the groups are.
+    """
+    group, place = F.xxhash64(*by).alias("_group"), F.struct(*order)
+    is_border = F.xxhash64(*order) % math.ceil(hot.rows_per_part / _SLICES_PER_PART) == 0
+    chosen = like.where(_is_hot(by, hot) & is_border)
+    borders = chosen.groupBy(group).agg(F.sort_array(F.collect_set(place)).alias("_borders"))
+
+    # A binary search, with one step for each bit of the slice number.
+    sliced = rows.select("*", group, F.lit(0).alias("_slice"))
+    sliced = sliced.join(F.broadcast(borders), "_group", "left")
+    most_borders = 4 * _SLICES_PER_PART * max(hot.parts.values())
+    for bit in reversed(range(most_borders.bit_length())):
+        further = F.col("_slice") + 2**bit
+        is_past = F.get("_borders", further - 1) <= place
+        sliced = sliced.withColumn("_slice", F.when(is_past, further).otherwise(F.col("_slice")))
+    return sliced.select(*rows.columns, "_slice")
+
+
 def running_total(
     rows: DataFrame,
     by: Sequence[str],
@@ -49,18 +80,19 @@ def running_total(
 ) -> DataFrame:
     """Add the sum of ``weight`` over each row and those before it in its group (keys not null).
 
-    ``like`` is a stored table with the same hot groups, for ``rows`` that are costly to compute.
+    ``like`` is a stored table with the same hot groups and a similar spread of ``order`` in them,
+    for ``rows`` that are costly to compute.
     """
-    if not hot_keys(rows if like is None else like, by):
+    like = rows if like is None else like
+    hot = hot_keys(like, by)
+    if not hot.parts:
         return rows.withColumn(name, F.sum(weight).over(_rows_up_to(by, order)))
-    # Slice borders differ from run to run, so they are stored before being used twice.
-    sliced = stage(_sliced(rows, [*by, *order]))
-    piece = [*by, "_slice"]
-    totals = sliced.groupBy(*piece).agg(F.sum(weight).alias("_total"))
-    before = F.sum("_total").over(_rows_up_to(by, ["_slice"])) - F.col("_total")
-    total = F.col("_before") + F.sum(weight).over(_rows_up_to(piece, order))
-    offsets = totals.select(*piece, before.alias("_before"))
-    return sliced.join(offsets, piece).select(*rows.columns, total.alias(name))
+    sliced, piece = _hot_groups_sliced(rows, like, by, order, hot), [*by, "_slice"]
+    totals = sliced.where(_is_hot(by, hot)).groupBy(*piece).agg(F.sum(weight).alias("_total"))
+    before = F.sum("_total").over(_rows_up_to(by, ["_slice"], last=-1))
+    one_per_slice = F.broadcast(totals.select(*piece, before.alias("_before")))
+    total = F.coalesce("_before", F.lit(0)) + F.sum(weight).over(_rows_up_to(piece, order))
+    return sliced.join(one_per_slice, piece, "left").select(*rows.columns, total.alias(name))
 
 
 def number_rows(

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -22,14 +23,21 @@ _PROBE_HITS_PER_HOT_KEY = 100
 _HOT_KEY_SCHEMA = StructType().add("_key_hash", "long").add("_parts", "long")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Map the hash of each hot key to the number of parts that it should be split into.
+class HotKeys(NamedTuple):
+    """By hash, the number of ``parts`` to split each hot key into, and the size of such a part."""
+
+    parts: dict[int, int]
+    rows_per_part: int
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """Find the hot keys in a sample of the rows.
 
     A key is hot if it has more than ``spark.ownershift.hotKeyRows`` rows and more than an even
     share of one shuffle partition. So there are fewer hot keys than partitions, at any data size.
     """
     if not sizes.may_have_hot_key(rows):
-        return {}
+        return HotKeys({}, 0)
     partitions = sizes.shuffle_partitions(rows.sparkSession)
     hot_rows = sizes.hot_key_rows(rows.sparkSession)
     fraction = min(1.0, _PROBE_HITS_PER_HOT_KEY / hot_rows)
@@ -39,7 +47,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     frequent = counts.where(F.col("hits") > hot_rows * fraction)
     hits = dict(frequent.orderBy(F.desc("hits")).take(partitions + 1))
     fair_share = max(hits.pop(None, 0) / partitions, hot_rows * fraction)
-    return {key: math.ceil(2 * n / fair_share) for key, n in hits.items() if n > fair_share}
+    parts = {key: math.ceil(2 * n / fair_share) for key, n in hits.items() if n > fair_share}
+    return HotKeys(parts, math.ceil(fair_share / 2 / fraction))
 
 
 def _salt(
@@ -88,7 +97,7 @@ def lookup(
         table = table.join(rows.select(on), on, "left_semi")
     probed = rows if like is None else like
     can_skew = sizes.may_have_hot_key(probed) and not sizes.will_be_broadcast(table)
-    hot = hot_keys(probed, on) if can_skew else {}
+    hot = hot_keys(probed, on).parts if can_skew else {}
     if not hot:
         return rows.join(table, on, how)
     rows, table = _salt(rows, table, on, hot, spread_by or rows.columns, "_salt")

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ownershift.distributed.bloom import BloomFilter, narrow
-from ownershift.distributed.ordering import first_per_group
+from ownershift.distributed.ordering import first_per_group, number_rows
 from ownershift.distributed.sizes import reusable
 from ownershift.distributed.skew import lookup
 from ownershift.functions.paths import before_last_slash, tree_of
@@ -26,22 +26,23 @@ def batch_boundaries(
 ) -> DataFrame:
     """The ids that cut each large owner's eligible assets into ``ranges`` nearly equal parts.
 
-    Ids are text, which Spark's quantile sketches do not take. Each owner's ids are summarised by a
-    hash-chosen subset instead, sized by the Dvoretzky-Kiefer-Wolfowitz bound so that a cut is off
-    by more than ``rank_error`` of the assets with a chance below one in a billion. That size does
-    not grow with the owner, and smaller owners get exact cuts.
+    Ids are text, which Spark's quantile sketches do not take. So a hash-chosen subset of each
+    owner's ids is ranked instead, sized by the Chernoff bound so that a cut is off by more than
+    ``rank_error`` of the assets with a chance below one in a billion. That size does not grow with
+    the owner, and smaller owners get exact cuts.
     """
-    summary_size = math.log(2 / 1e-9) / (2 * rank_error**2)
     ids = filter_eligible(asset).select(F.col("ownerId").alias("owner_id"), "id")
+    total = F.col("eligible_assets")
     totals = ids.groupBy("owner_id").agg(F.count("*").alias("eligible_assets"))
-    total, draw = F.col("eligible_assets"), F.shiftrightunsigned(F.xxhash64("id"), 11) / 2**53
-    summary = lookup(ids, totals.where(total >= min_assets), "owner_id", "inner")
-    owner = Window.partitionBy("owner_id")
-    ranked = summary.where(draw < summary_size / total).withColumns(
-        {"rank": F.row_number().over(owner.orderBy("id")), "size": F.count("*").over(owner)}
-    )
-    first_cut = F.floor((F.col("rank") - 1) * ranges / F.col("size")) + 1
-    last_cut = F.least(F.floor(F.col("rank") * ranges / F.col("size")), F.lit(ranges - 1))
+    of_large_owners = lookup(ids, totals.where(total >= min_assets), "owner_id", "inner")
+
+    subset_size = F.least(total, F.lit(math.ceil(2 * math.log(2 / 1e-9) / rank_error**2)))
+    draw = F.shiftrightunsigned(F.xxhash64("id"), 11) / 2**53
+    subset = of_large_owners.where(draw < subset_size / total)
+    ranked = number_rows(subset, ["owner_id"], ["id"], like=ids)
+
+    first_cut = F.floor((F.col("position") - 1) * ranges / subset_size) + 1
+    last_cut = F.least(F.floor(F.col("position") * ranges / subset_size), F.lit(ranges - 1))
     cuts = F.explode(F.sequence(first_cut, last_cut).cast("array<int>")).alias("cut_no")
     boundary = F.col("id").alias("boundary_id")
     return ranked.where(first_cut <= last_cut).select("owner_id", cuts, boundary, total)
@@ -50,8 +51,8 @@ def batch_boundaries(
 def duplicate_screen(asset: DataFrame, standing: DataFrame) -> DataFrame:
     """Whether the destination may hold each requested asset's content; never a false "no".
 
-    What the destinations hold is folded into a Bloom filter of a few bytes per asset, so that
-    their assets are never shuffled. About one "yes" in two thousand assets is a false alarm.
+    What the destinations hold is folded into a Bloom filter of a few bytes per asset, which
+    stands in for their assets in the join. It lets about one in two thousand other assets pass.
     """
     holdings = asset.select(F.col("ownerId").alias("dest_id"), "checksum")
     held = BloomFilter(narrow(holdings, standing.select("dest_id")))

@@ -45,8 +45,8 @@ def largest_task(rows):
 
 
 def test_only_keys_above_a_fair_share_are_hot(skewed):
-    assert len(hot_keys(skewed, ["key"])) == 1
-    assert not hot_keys(skewed, ["id"])
+    assert len(hot_keys(skewed, ["key"]).parts) == 1
+    assert not hot_keys(skewed, ["id"]).parts
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -128,6 +128,7 @@ def test_running_total_splits_a_hot_group(skewed):
         groups[key_of(number)].append(number)
     expected = {id: total for ids in groups.values() for id, total in zip(ids, accumulate(ids))}
     assert mapping(totals, "id", "total") == expected
+    assert largest_task(totals.where("total >= 0")) < len(groups["hot"])
 
 
 @pytest.mark.parametrize("count", [0, 1, 2, 226, 1799, 1800, 10**12])

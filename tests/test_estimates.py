@@ -41,14 +41,14 @@ def test_batch_boundaries(spark, data_dir):
 
 def test_batch_boundaries_of_a_huge_owner_whose_ids_begin_alike(spark):
     prefix = "00000000-0000-7000-8000-"
-    asset = spark.range(400_000).selectExpr(
+    asset = spark.range(1_200_000).selectExpr(
         f"concat('{prefix}', id) AS id",
         "'A' AS ownerId",
         "false AS isExternal",
         "'/data/' AS originalPath",
     )
     check_boundaries(
-        estimates.batch_boundaries(asset), {"A": [f"{prefix}{n}" for n in range(400_000)]}
+        estimates.batch_boundaries(asset), {"A": [f"{prefix}{n}" for n in range(1_200_000)]}
     )
 
 
