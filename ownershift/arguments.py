@@ -18,7 +18,7 @@ class Migration:
     Accounts are named by their exact email. The filter is a SQL condition on the asset table. Each
     plan takes the ``batch_size`` matching assets with the smallest ids; ``None`` takes them all.
     With ``library_sidecars``, a sidecar in the library tree moves with its original instead of
-    staying in the source's folder; this choice is not among the saved arguments.
+    staying in the source's folder.
     """
 
     src_user: str

@@ -73,7 +73,7 @@ def build_parser() -> ArgumentParser:
     plan = command(commands.plan, _accounts, _batch, _sidecars).add_mutually_exclusive_group()
     plan.add_argument("--with-linked", action="store_true", help="keep linked assets together")
     plan.add_argument("--with-skips", action="store_true", help="skip duplicates and unsafe paths")
-    command(commands.refresh, _sidecars)
+    command(commands.refresh)
     command(commands.check)
     command(commands.apply)
     move = command(commands.move, _media_dir, _version)

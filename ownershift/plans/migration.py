@@ -24,9 +24,11 @@ from ownershift.sources.workspace import Draft, Version, Workspace
 
 log = logging.getLogger(__name__)
 
-# Workspace notes: the version that last emptied the ledgers, and the batches applied since.
+# Workspace notes: the version that last emptied the ledgers, the batches applied since, and the one
+# argument that the state table has no column for.
 RESET_NOTE = "ledgers_emptied_in"
 PROGRESS_NOTE = "applied_batches"
+_SIDECAR_NOTE = "library_sidecars"
 
 
 class Planned(NamedTuple):
@@ -49,9 +51,11 @@ class MigrationJob:
         self.handover = resolve_users(workspace.read("app_user"), migration)
 
     @classmethod
-    def from_saved(cls, workspace: Workspace, library_sidecars: bool = False) -> MigrationJob:
+    def from_saved(cls, workspace: Workspace) -> MigrationJob:
         """The migration that was last planned in the workspace."""
-        saved = ledger.require_saved_migration(workspace.read("migration_state"))
+        version = workspace.latest()
+        saved = ledger.require_saved_migration(version.read("migration_state"))
+        library_sidecars = version.notes.get(_SIDECAR_NOTE, False)
         return cls(workspace, replace(saved, library_sidecars=library_sidecars))
 
     def with_batch_size(self, batch_size: int | None) -> MigrationJob:
@@ -172,6 +176,7 @@ class MigrationJob:
     def save_arguments(self, draft: Draft) -> None:
         """Replace the saved arguments by one new row."""
         draft.replace("migration_state", ledger.state_row(draft.spark, self.migration))
+        draft.notes[_SIDECAR_NOTE] = self.migration.library_sidecars
 
 
 def migrate(workspace: Workspace, migration: Migration, op: str | None = PLAN) -> DataFrame:

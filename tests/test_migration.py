@@ -193,6 +193,13 @@ def test_bad_arguments_fail_before_any_write(workspace, changes, op, error, mess
     assert workspace.latest().number == 1 and not Path(workspace.root, "data").exists()
 
 
+def test_a_resumed_migration_has_all_its_arguments(workspace):
+    migration = replace(alice_to_bob(3, "id > 'a1'"), library_sidecars=True)
+    moves = migrate(workspace, migration).where("kind = 'sidecar' AND row_id = 'a2'")
+    assert column(moves, "new_path") == ["/data/library/B/2.xmp"]
+    assert MigrationJob.from_saved(workspace).migration == migration
+
+
 def test_nothing_can_be_resumed_before_the_first_plan(workspace):
     with pytest.raises(InvalidTable):
         MigrationJob.from_saved(workspace)
