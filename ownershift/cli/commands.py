@@ -5,11 +5,13 @@ from __future__ import annotations
 import sys
 from argparse import Namespace
 from collections.abc import Mapping
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
 from ownershift.arguments import Migration
 from ownershift.errors import MigrationError
+from ownershift.operators.ledger import saved_migration
 from ownershift.operators.preflight import preflight_findings
 from ownershift.operators.reports import plan_stats
 from ownershift.plans import batches, bulk, catalog, file_moves, repairs
@@ -148,6 +150,9 @@ def drain(workspace: Workspace, options: Namespace) -> None:
     """Plan and apply growing batches until nothing is left; no file is moved."""
     migration = _migration(options, batch_size=None)
     batches.migrate_in_rounds(workspace, migration).orderBy("round_no").show()
+    left = plan_stats(*workspace.latest().ledgers()).first()
+    if left.asset_pending or left.asset_file_pending:
+        raise MigrationError("the last batch was refused; the table apply_refusal lists the rows")
 
 
 def rollback(workspace: Workspace, options: Namespace) -> None:
@@ -198,8 +203,12 @@ def stream(workspace: Workspace, options: Namespace) -> None:
 
 
 def status(workspace: Workspace, options: Namespace) -> None:
-    """Show how many rows are applied and pending, and how many moves are outstanding."""
-    _print_values(plan_stats(*workspace.latest().ledgers()).first().asDict())
+    """Show the saved migration, its applied and pending rows and its outstanding moves."""
+    version = workspace.latest()
+    print(f"version: {version.number}")
+    if saved := saved_migration(version.read("migration_state")):
+        _print_values(asdict(saved))
+    _print_values(plan_stats(*version.ledgers()).first().asDict())
 
 
 def report(workspace: Workspace, options: Namespace) -> None:

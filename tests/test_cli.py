@@ -74,6 +74,8 @@ def test_errors_are_reported_without_a_traceback(run):
     assert "has no table media_file" in run("report", "storage", code=1)
     run("plan", "--from", ALICE, "--to", CAROL, "--with-linked")
     assert "duplicate: 1" in run("apply", code=1)
+    assert "was refused" in run("drain", "--from", ALICE, "--to", CAROL, code=1)
+    assert f"dest_user: {CAROL}\n" in run("status")
 
 
 def test_skipping_and_draining(run):
