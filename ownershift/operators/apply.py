@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from ownershift.distributed.bloom import narrow, sift
 from ownershift.distributed.sizes import will_be_broadcast
 from ownershift.functions.folders import Handover, Owner
-from ownershift.functions.paths import THUMBS
 from ownershift.operators.ledger import filter_pending
-from ownershift.operators.selection import is_owned_by
+from ownershift.operators.selection import is_owned_by, lies_with
 from ownershift.schemas import ASSET_PATHS
 
 
@@ -69,8 +68,8 @@ def apply_asset_files(
     asset_file: DataFrame, file_ledger: DataFrame, handover: Handover
 ) -> DataFrame:
     """The table of derived files with the pending rows applied."""
-    in_source_folder = F.col("path").startswith(handover.src.folder(THUMBS))
-    return update_by_id(asset_file, file_changes(filter_pending(file_ledger)), in_source_folder)
+    changes = file_changes(filter_pending(file_ledger))
+    return update_by_id(asset_file, changes, likely=lies_with(handover.src))
 
 
 def changed_values(before: DataFrame, after: DataFrame, table_name: str) -> DataFrame:

@@ -11,7 +11,7 @@ from ownershift.distributed.ordering import smallest
 from ownershift.distributed.skew import lookup
 from ownershift.errors import InvalidArgument
 from ownershift.functions.folders import Owner
-from ownershift.functions.paths import MEDIA_ROOT, is_under
+from ownershift.functions.paths import MEDIA_ROOT, THUMBS, is_under
 from ownershift.operators.filters import filter_expression
 
 
@@ -25,6 +25,11 @@ def is_owned_by(owner: Owner) -> Column:
     return F.col("ownerId") == owner.id
 
 
+def lies_with(owner: Owner) -> Column:
+    """Whether a derived file's path begins with the account's folder."""
+    return F.col("path").startswith(owner.folder(THUMBS))
+
+
 def filter_owner(asset: DataFrame, owner: Owner) -> DataFrame:
     """The assets of one account."""
     return asset.where(is_owned_by(owner))

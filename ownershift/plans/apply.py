@@ -14,6 +14,7 @@ from ownershift.operators.apply import apply_asset_files, apply_assets
 from ownershift.operators.guards import REFUSAL_CAUSES, refusal_causes
 from ownershift.operators.ledger import filter_pending, mark_migrated
 from ownershift.operators.manifest import move_manifest
+from ownershift.operators.selection import is_owned_by, lies_with
 from ownershift.plans.steps import export_move_script
 from ownershift.session import concurrently
 from ownershift.sources.scratch import store_and_measure
@@ -56,10 +57,12 @@ def check_pending(draft: Draft, handover: Handover) -> ApplyRefused | None:
 def write_assets(draft: Draft, asset_ledger: DataFrame, handover: Handover) -> None:
     """Rewrite the files of ``asset`` that hold a pending asset."""
     ids = filter_pending(asset_ledger).selectExpr("asset_id AS id")
-    draft.rewrite("asset", ids, lambda rows: apply_assets(rows, asset_ledger, handover))
+    change = partial(apply_assets, asset_ledger=asset_ledger, handover=handover)
+    draft.rewrite("asset", ids, change, likely=is_owned_by(handover.src))
 
 
 def write_files(draft: Draft, file_ledger: DataFrame, handover: Handover) -> None:
     """Rewrite the files of ``asset_file`` that hold a pending row."""
     ids = filter_pending(file_ledger).selectExpr("asset_file_id AS id")
-    draft.rewrite("asset_file", ids, lambda rows: apply_asset_files(rows, file_ledger, handover))
+    change = partial(apply_asset_files, file_ledger=file_ledger, handover=handover)
+    draft.rewrite("asset_file", ids, change, likely=lies_with(handover.src))

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ownershift.arguments import Migration
-from ownershift.distributed.bloom import narrow
 from ownershift.distributed.sizes import reusable
 from ownershift.errors import ApplyRefused
 from ownershift.operators.apply import changed_values
@@ -66,10 +65,11 @@ def migrate_filtered(
     spark: SparkSession, data_dir: str, migration: Migration = examples.SCREENSHOTS
 ) -> DataFrame:
     """Migrate the assets that a SQL condition selects, and show where their files now belong."""
-    catalog = _run(spark, data_dir, migration).workspace.latest()
+    job = _run(spark, data_dir, migration)
+    catalog = job.workspace.latest()
     ids = filter_applied(catalog.read("asset_ledger")).selectExpr("asset_id AS id")
-    asset = catalog.read("asset").select("id", "ownerId", *ASSET_PATH_COLUMNS)
-    migrated = reusable(narrow(asset, ids).join(ids, "id", "left_semi"))
+    owned = filter_owner(catalog.read("asset"), job.handover.dest)
+    migrated = reusable(owned.select("id", "ownerId", *ASSET_PATH_COLUMNS).join(ids, "id", "semi"))
     paths = paths_of_assets(migrated, catalog.read("asset_file"), "ownerId")
     return paths.select("kind", "row_id", "asset_id", F.col("ownerId").alias("owner_id"), "path")
 

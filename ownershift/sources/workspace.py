@@ -21,7 +21,7 @@ from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -130,22 +130,29 @@ class Draft(Version):
         if name in self:
             self._tables[name] = {"schema": self._tables[name]["schema"], "parts": []}
 
-    def rewrite(self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(
+        self,
+        name: str,
+        keys: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        likely: Column | None = None,
+    ) -> None:
         """Pass the files that hold any of ``keys`` through ``change``, and keep the other files.
 
         ``change`` must return the rows it does not concern as they are. A small batch then costs a
-        scan of the key column and a few files, however large the table is.
+        scan of the key column and a few files, however large the table is. ``likely`` is as for
+        ``narrow``.
         """
         stored = self.read(name)
         files = [] if self.is_attached(name) else stored.inputFiles()
         if len(files) <= 1:
             self.replace(name, change(stored))
             return
-        part = F.substring_index("_metadata.file_path", "/", -2).alias("part")
-        places = narrow(stored.select(part, "_metadata.row_index", *keys.columns), keys)
-        holders = lookup(places, keys, keys.columns, "left_semi")
+        part = F.substring_index("_metadata.file_path", "/", -2).alias("_part")
+        places = narrow(stored.select("*", part, "_metadata.row_index"), keys, likely)
+        holders = lookup(places, keys, keys.columns, "left_semi", spread_by=["_part", "row_index"])
         # At most one row per file, so no more than the listing that the scan itself holds.
-        touched = {row.part for row in holders.select("part").distinct().collect()}
+        touched = {row[0] for row in holders.select("_part").distinct().collect()}
         untouched = {"/".join(file.split("/")[-2:]) for file in files} - touched
         rows = self._scan(name, [self._absolute(part) for part in sorted(touched)])
         self._write(name, change(rows), beside=sorted(untouched))

@@ -10,9 +10,10 @@ from ownershift.operators.apply import apply_assets
 from ownershift.operators.planning import plan_assets
 from ownershift.operators.selection import select_assets
 from ownershift.queries import examples
+from ownershift.schemas import CATALOG_TABLES, WORK_TABLES
 from ownershift.session import scoped_settings
 from ownershift.sources.tables import read_table, read_tables
-from tests.support import physical_plan
+from tests.support import bag, physical_plan
 
 
 @pytest.fixture
@@ -52,3 +53,18 @@ def test_a_batch_rewrites_few_files_of_a_loaded_catalog(spark, sample_dir):
     for name in ("asset", "asset_file"):
         loaded = set(workspace.version(1).read(name).inputFiles())
         assert len(loaded) == 8 and len(loaded - set(workspace.read(name).inputFiles())) in (1, 2)
+
+
+def test_a_huge_stale_plan_finds_its_rows_in_any_file(spark, messy_dir, as_if_huge):
+    loaded, attached = (
+        Workspace.over(spark, messy_dir, (*CATALOG_TABLES, *WORK_TABLES)) for _ in range(2)
+    )
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        load_catalog(loaded, messy_dir)
+    for workspace in (loaded, attached):
+        MigrationJob.from_saved(workspace).apply()
+        whole_account = MigrationJob(workspace, examples.WHOLE_ACCOUNT)
+        whole_account.plan()
+        whole_account.apply()
+    for name in ("asset", "asset_file"):
+        assert bag(loaded.read(name)) == bag(attached.read(name)) != bag(attached.read(name, 1))
