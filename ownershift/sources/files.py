@@ -41,6 +41,9 @@ class Location:
         finally:
             stream.close()
 
+    def create_folder(self) -> None:
+        self._storage.mkdirs(self._path)
+
     def rename_if_free(self, target: Location) -> bool:
         """Rename to ``target`` unless that exists, and say whether it happened."""
         return not target.exists() and self._storage.rename(self._path, target._path)

@@ -49,14 +49,21 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def _write(spark: SparkSession, rows: DataFrame) -> str:
+def _temporary_path(spark: SparkSession) -> str:
+    """A new path whose contents last until the scratch scope or the application ends."""
     path = scratch_path(spark, "stage")
-    rows.write.parquet(path)
-    written, cleanup = Location(spark, path), _scope.get()
+    folder, cleanup = Location(spark, path), _scope.get()
+    folder.create_folder()
     if cleanup is None:
-        written.delete_on_exit()
+        folder.delete_on_exit()
     else:
-        cleanup.callback(written.delete)
+        cleanup.callback(folder.delete)
+    return path
+
+
+def _write(spark: SparkSession, rows: DataFrame) -> str:
+    path = _temporary_path(spark)
+    rows.write.mode("append").parquet(path)
     return path
 
 
@@ -69,6 +76,15 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return scan(spark, rows.schema, [_write(spark, rows)])
 
 
+def stage_alone(spark: SparkSession, compute: Callable[..., DataFrame], *args: Any) -> DataFrame:
+    """Stage the result of ``compute(*args)``, and remove whatever it has staged on the way."""
+    path = _temporary_path(spark)
+    with scratch_scope():
+        rows = compute(*args)
+        rows.write.mode("append").parquet(path)
+    return scan(spark, rows.schema, [path])
+
+
 def store_and_measure(
     rows: DataFrame, store: Callable[[DataFrame], Any] = stage, /, **metrics: Column
 ) -> tuple[Any, dict[str, Any]]:
