@@ -80,9 +80,9 @@ def mapping(result, key, value):
     return dict(result.select(key, value).collect())
 
 
-def run_sql(data_dir, statement):
+def run_sql(data_dir, statement, tables=SCHEMAS):
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in tables:
             connection.read_parquet(table_path(data_dir, name)).create_view(name)
         return connection.sql(statement).to_arrow_table().to_pylist()
 
