@@ -91,6 +91,8 @@ NAMES = {
     "public-domain": ("CC0 1.0 Universal", "the Unlicense"),
 }
 
+SPDX_TAG = "SPDX-License-Identifier:"
+
 # Sentences that cite a licence by name.
 CITATIONS = (
     "Licensed under {}.",

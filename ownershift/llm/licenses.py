@@ -26,7 +26,7 @@ from ownershift.llm.arrays import (
     run_hashes,
 )
 from ownershift.llm.documents import annotate, text_or_empty
-from ownershift.llm.license_notices import CITATIONS, LOOK_ALIKES, NAMES, NOTICES
+from ownershift.llm.license_notices import CITATIONS, LOOK_ALIKES, NAMES, NOTICES, SPDX_TAG
 from ownershift.llm.logistic import fit_logistic, softmax
 
 NO_LICENSE, UNKNOWN = "none", "unknown"
@@ -141,7 +141,7 @@ class LicenseModel:
             if probability < min_probability or finding.similarity < min_similarity:
                 similarity = _similarity(pairs, self.templates[UNKNOWN])
                 finding = _Finding(UNKNOWN, 1 - float(probabilities[0]), similarity)
-            if finding.similarity >= min_similarity / 2:
+            if finding.similarity >= min_similarity:
                 own = found[text_of[paragraph]]
                 rivals = finding, own.get(finding.license, finding)
                 own[finding.license] = max(rivals, key=_Finding.weight)
@@ -181,6 +181,7 @@ def _examples(background: Sequence[str]) -> Iterator[tuple[str, str]]:
         for kind in ("License", "Public License", "Software License, Version 1.0"):
             made_up = "".join(chance.choices("bdfgklmnprstaeiou", k=7))
             yield varied(chance.choice(CITATIONS).format(f"the {made_up} {kind}")), UNKNOWN
+        yield varied(f"{SPDX_TAG} {made_up}-1.0"), UNKNOWN
         for family, choices in wordings.items():
             yield varied(chance.choice(choices)), family
 
@@ -192,7 +193,8 @@ def train_license_model(docs: DataFrame, max_paragraphs: int = 4000) -> LicenseM
     notice are left out. Citations of made-up licences teach the class ``unknown``.
     """
     templates = {family: _pair_sets(_wordings(family)) for family in NOTICES}
-    templates[UNKNOWN] = [template for own in templates.values() for template in own]
+    nameless = _pair_sets([*(citation.format("") for citation in CITATIONS), SPDX_TAG])
+    templates[UNKNOWN] = [*nameless, *(template for own in templates.values() for template in own)]
     excerpts, telling = _background(docs, max_paragraphs), frozenset().union(*templates[UNKNOWN])
     background = [
         excerpt
@@ -221,7 +223,7 @@ def scan_licenses(
 
     A paragraph names a family if the classifier gives that ``min_probability``, and it has the
     share ``min_similarity`` of the word pairs of one of the family's templates. Any other paragraph
-    that is likely a notice, and has half that share of any template, is ``unknown``.
+    that is likely a notice is ``unknown``, if it has that share of any template or bare citation.
 
     Adds the ``families`` found, and the ``license``, ``probability`` and ``similarity`` of the best
     finding; a tie goes to the last name. A text without any, such as a null or empty one, has the
