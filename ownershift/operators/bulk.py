@@ -7,16 +7,17 @@ them; they are taken a bounded number at a time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import batched, chain
+from itertools import batched, chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ownershift.distributed.bloom import narrow
-from ownershift.distributed.ordering import number_rows, running_total
-from ownershift.distributed.sizes import reusable
+from ownershift.distributed.ordering import first_per_group, number_rows, running_total
+from ownershift.distributed.sizes import is_small, reusable
 from ownershift.distributed.skew import lookup
 from ownershift.functions.folders import Handover
 from ownershift.operators.filters import columns_mentioned, filter_each_by_own, usable_filters
@@ -27,18 +28,24 @@ from ownershift.operators.requests import ACCOUNT_COLUMNS, CALL_ORDER, standing_
 from ownershift.operators.selection import filter_eligible, is_eligible, join_children
 from ownershift.schemas import ASSET_PATH_COLUMNS
 from ownershift.sources.scratch import Pile, stage
+from ownershift.sources.tables import small_table
+
+FILTERS_PER_PASS = 2048
+_USABLE_FILTER = StructType().add("asset_filter", "string")
+
+# Batches up to each of these sizes are ranked together, and trimmed to it before the shuffle.
+_SIZE_CLASSES = (0, 16, 1000)
 
-FILTERS_PER_PASS = 128
 _MIGRATED_COLUMNS = ("id", "ownerId", "isExternal", "checksum", *ASSET_PATH_COLUMNS)
 _CONTENT = ("dest_id", "checksum")
 
 
 @dataclass(frozen=True, eq=False)
 class BulkRequests:
-    """Standing requests with a ``filter_valid`` flag, and their usable filters in groups."""
+    """Standing requests with a ``filter_valid`` flag, and a stored table of filters per pass."""
 
     rows: DataFrame
-    filter_groups: Sequence[Sequence[str]]
+    filter_groups: Sequence[DataFrame]
 
     @classmethod
     def from_queue(
@@ -50,18 +57,26 @@ class BulkRequests:
     ) -> BulkRequests:
         """Find each source's standing request, and check every distinct filter once."""
         standing = stage(standing_requests(migration_request, app_user))
-        texts = (row[0] for row in standing.select("asset_filter").distinct().toLocalIterator())
-        groups = [usable_filters(asset, sorted(part)) for part in batched(texts, filters_per_pass)]
-        valid = F.col("asset_filter").isin(*chain.from_iterable(groups))
-        return cls(standing.withColumn("filter_valid", valid), groups or [[]])
+        distinct = standing.select("asset_filter").distinct().orderBy("asset_filter")
+        usable, groups = Pile(asset.sparkSession, _USABLE_FILTER), []
+        for part in batched((row[0] for row in distinct.toLocalIterator()), filters_per_pass):
+            found = ({"asset_filter": text} for text in usable_filters(asset, part))
+            table = small_table(asset.sparkSession, found, _USABLE_FILTER)
+            groups.append(usable.add(table.coalesce(1)))
+        flags = usable.read().withColumn("filter_valid", F.lit(True))
+        judged = lookup(standing, flags, "asset_filter", spread_by=["request_id"])
+        return cls(judged.select(*standing.columns, "filter_valid").fillna(False), groups)
+
+    def _texts_per_pass(self) -> Iterator[list[str]]:
+        return ([row[0] for row in group.collect()] for group in self.filter_groups)
 
     def where(self, condition: Column) -> BulkRequests:
         return replace(self, rows=self.rows.where(condition))
 
     def columns_used(self, asset: DataFrame) -> list[str]:
         """The asset columns that a migration needs, and any that a filter may name."""
-        mentioned = columns_mentioned(asset.columns, *chain.from_iterable(self.filter_groups))
-        return list(dict.fromkeys([*_MIGRATED_COLUMNS, *mentioned]))
+        mentioned = (columns_mentioned(asset.columns, *texts) for texts in self._texts_per_pass())
+        return list(dict.fromkeys(chain(_MIGRATED_COLUMNS, *mentioned)))
 
     def rejected(self) -> DataFrame:
         """The requests that cannot run, with their ``cause``."""
@@ -75,13 +90,12 @@ class BulkRequests:
         requests = self.rows.where("filter_valid").withColumn("ownerId", F.col("src_id"))
         paired = lookup(asset, requests, "ownerId", "inner", spread_by=["id"])
         if len(self.filter_groups) == 1:
-            return filter_each_by_own(paired, self.filter_groups[0]).select(*columns)
+            return filter_each_by_own(paired, next(self._texts_per_pass())).select(*columns)
         # Stored in the order of the filters, each pass reads little more than its own rows.
         paired = stage(paired.orderBy("asset_filter", "id"))
         matches = Pile(asset.sparkSession, paired.select(*columns).schema)
-        for texts in self.filter_groups:
-            own_rows = paired.where(F.col("asset_filter").isin(*texts))
-            matches.add(filter_each_by_own(own_rows, texts).select(*columns))
+        for texts in self._texts_per_pass():
+            matches.add(filter_each_by_own(paired, texts).select(*columns))
         return matches.read()
 
 
@@ -100,6 +114,16 @@ def overview(requests: BulkRequests, asset: DataFrame) -> DataFrame:
     return sized.select("request_id", "src_user", "dest_user", "filter_valid", *totals)
 
 
+def batch_ids(candidates: DataFrame) -> DataFrame:
+    """From stored ``(ownerId, id, batch_size)``, each owner's ``batch_size`` smallest ``id``."""
+    size, ranking = F.col("batch_size"), (["ownerId"], ["id"])
+    numbered = number_rows(candidates.where(size > _SIZE_CLASSES[-1]), *ranking)
+    for low, high in pairwise(_SIZE_CLASSES):
+        in_class = candidates.where(size.between(low + 1, high))
+        numbered = numbered.union(first_per_group(in_class, *ranking, high))
+    return numbered.where(F.col("position") <= size).select("id")
+
+
 def select_batches(requests: BulkRequests, asset: DataFrame, *columns: str) -> DataFrame:
     """The next batch of every request: one row per asset, with its request and accounts.
 
@@ -107,9 +131,12 @@ def select_batches(requests: BulkRequests, asset: DataFrame, *columns: str) -> D
     """
     kept = dict.fromkeys(("id", "ownerId", *columns, *CALL_ORDER, *ACCOUNT_COLUMNS))
     wanting = requests.where(F.col("batch_size") > 0)
-    candidates = wanting.matching(filter_eligible(asset), *kept, "batch_size")
-    numbered = number_rows(candidates, ["ownerId"], ["id"], like=asset)
-    return numbered.where(F.col("position") <= F.col("batch_size")).select(*kept)
+    candidates = stage(wanting.matching(filter_eligible(asset), "ownerId", "id", "batch_size"))
+    ids = batch_ids(candidates) if is_small(asset) else stage(batch_ids(candidates))
+    chosen = narrow(asset, ids).join(ids, "id", "left_semi")
+    by_owner = wanting.rows.withColumn("ownerId", F.col("src_id"))
+    paired = lookup(chosen, by_owner, "ownerId", "inner", spread_by=["id"], like=candidates)
+    return paired.select(*kept)
 
 
 def asset_ledger(selected: DataFrame) -> DataFrame:

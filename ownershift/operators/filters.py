@@ -8,17 +8,20 @@ backslash, and a bare date means midnight UTC.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import reduce
+from itertools import batched
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, ParseException, PySparkException
 from pyspark.logger import PySparkLogger
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ownershift.errors import InvalidFilter
 from ownershift.functions.sql import register_sql_functions
+from ownershift.schemas import CATALOG_TABLES
 from ownershift.session import scoped_settings
 
 # Spark binds these into a condition at the moment it is applied, so they need not outlast that.
@@ -35,13 +38,14 @@ _QUOTED_OR_COMMENT = re.compile(
       | --[^\r\n]* | /\*.*?\*/""",
     re.DOTALL | re.VERBOSE,
 )
-_CALL = re.compile(r"(\w+|`)\s*\(")
 _SUBQUERY = re.compile(r"\(\s*(?:select|from|with|table|values)\b", re.IGNORECASE)
+_RAISING_CALL = re.compile(r"\b(?:raise_error|assert_true)`?\s*\(", re.IGNORECASE)
 
-# The words that may stand before a parenthesis in a queued filter.
-_SAFE_CALLS = frozenset(
-    "and or not in like ilike between lower upper length trim coalesce date year month day".split()
-)
+# Spark compiles this many filters into one expression without falling back to slow code.
+_FILTERS_PER_EXPRESSION = 128
+
+# Gives a whole catalog table by its name.
+ReadTable = Callable[[str], DataFrame]
 
 # One value per column type that Spark cannot fold away, so that a trial evaluates it for real.
 _TRIAL_VALUES = {
@@ -76,24 +80,49 @@ def _errors_unlogged() -> Iterator[None]:
         logger.disabled = was_disabled
 
 
-def _where(asset: DataFrame, text: str) -> DataFrame:
+def _code(text: str) -> str:
+    """The filter without its strings and comments."""
+    return _QUOTED_OR_COMMENT.sub(lambda match: match["spark_name"] or "''", _requote(text))
+
+
+def _where(asset: DataFrame, text: str, tables: Mapping[str, DataFrame] | None = None) -> DataFrame:
     condition = _requote(text)
     # Alone, a stray last word would pass as an alias; in parentheses, a stray ")" would pass.
-    asset.where(condition)
-    return asset.where(f"({condition})")
+    try:
+        asset.where(condition)
+    except AnalysisException as error:
+        if not tables or isinstance(error, ParseException):
+            raise
+    if not tables:
+        return asset.where(f"({condition})")
+    named = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+    condition = condition.replace("{", "{{").replace("}", "}}")
+    statement = f"WITH {named} SELECT * FROM {{rows}} asset WHERE ({condition})"
+    return asset.sparkSession.sql(statement, rows=asset, **tables)
+
+
+def _check(asset: DataFrame, text: str, tables: Mapping[str, DataFrame] | None = None) -> None:
+    """Raise unless the filter is a well-formed condition. No job runs."""
+    if "dirname" in text.lower():
+        register_sql_functions(asset.sparkSession)
+    # Asking for the files makes Spark fold the constants, which exposes a malformed date.
+    _where(_trial_row(asset), text, tables).inputFiles()
+
 
+def filter_expression(asset: DataFrame, text: str, read: ReadTable | None = None) -> DataFrame:
+    """The assets for which the filter is true. A broken filter fails here, before any job runs.
 
-def filter_expression(asset: DataFrame, text: str) -> DataFrame:
-    """The assets for which the filter is true. A broken filter fails here, before any job runs."""
+    With ``read``, subqueries may name the catalog tables, and they see all of their rows.
+    """
     if text is None:
         raise InvalidFilter("a filter must be given; 1=1 matches every asset")
-    if "dirname" in text.lower():
-        register_sql_functions(asset.sparkSession)
+    code = _code(text).lower()
+    words = re.findall(r"\w+", code) if read and _SUBQUERY.search(code) else ()
+    tables = {name: read(name) for name in CATALOG_TABLES if name in words}
     with scoped_settings(asset.sparkSession, _STANDARD_SQL), _errors_unlogged():
         try:
-            # Asking for the files makes Spark fold the constants, which exposes a malformed date.
-            _where(_trial_row(asset, _TRIAL_VALUES), text).inputFiles()
-            return _where(asset.alias("asset"), text)
+            _check(asset, text, tables)
+            return _where(asset.alias("asset"), text, tables)
         except PySparkException as error:
             reason = str(error).strip().partition("\n")[0]
             raise InvalidFilter(f"cannot use the filter {text!r}: {reason}") from error
@@ -105,55 +134,69 @@ def columns_mentioned(columns: Iterable[str], *texts: str) -> list[str]:
     return [name for name in columns if name.lower() in words or "*" in words]
 
 
-def _is_plain_condition(text: str) -> bool:
-    code = _QUOTED_OR_COMMENT.sub(lambda match: "``" if match.lastgroup else " ", text)
-    calls = {word.lower() for word in _CALL.findall(code)}
-    return calls <= _SAFE_CALLS and not _SUBQUERY.search(code)
-
-
-def _trial_row(asset: DataFrame, values: dict[str, str]) -> DataFrame:
+def _trial_row(asset: DataFrame) -> DataFrame:
     columns = (
-        f"{values.get(dtype, f'CAST(NULL AS {dtype})')} AS `{name}`" for name, dtype in asset.dtypes
+        f"{_TRIAL_VALUES.get(dtype, f'CAST(NULL AS {dtype})')} AS `{name.replace('`', '``')}`"
+        for name, dtype in asset.dtypes
     )
     return asset.sparkSession.range(1, numPartitions=1).selectExpr(*columns).alias("asset")
 
 
+def _is_true(text: str) -> Column:
+    """Whether a filter is true for a row; an error on that row, such as a bad cast, makes it false.
+
+    For an interval, ``try_multiply`` gives null on any error, also one in its arguments.
+    """
+    return F.expr(f"try_multiply(INTERVAL 1 DAY, int(({_requote(text)}))) <=> INTERVAL 1 DAY")
+
+
 def usable_filters(asset: DataFrame, texts: Iterable[str]) -> list[str]:
     """Those filters from a request queue that are well-formed and safe to run beside the others.
 
-    Queued text comes from other people, so it may hold no subquery and call only a few harmless
-    functions. It may not treat a text column as a number or a time, which would fail on some rows.
-    Last, it is tried on one row, which exposes a malformed date or pattern.
+    Queued text comes from other people. It may call any deterministic scalar function, but it may
+    hold no subquery, reach into the JVM or raise an error on purpose.
     """
-    trial_row = _trial_row(asset, _TRIAL_VALUES)
-    # Spark compares and matches binary values like text, but never converts them to other types.
-    opaque_row = _trial_row(asset, _TRIAL_VALUES | {"string": _TRIAL_VALUES["binary"]})
+    trial_row = _trial_row(asset)
 
-    def resolves(text: str) -> bool:
+    def is_well_formed(text: str) -> bool:
+        if _SUBQUERY.search(_code(text)) or _RAISING_CALL.search(_code(text)):
+            return False
         try:
-            _where(opaque_row, text)
-        except PySparkException:
+            _check(asset, text)
+            # Inside an aggregate, Spark accepts only deterministic scalar expressions.
+            trial_row.agg(F.count_if(F.expr(_requote(text))))
+        except (PySparkException, Py4JJavaError):
             return False
         return True
 
-    def those_that_run(candidates: Sequence[str]) -> list[str]:
+    def those_that_compile(candidates: Sequence[str]) -> list[str]:
+        """A malformed pattern shows only when Spark generates the code for it."""
         try:
-            trial_row.selectExpr(*map(_requote, candidates)).collect()
+            trial_row.select(*map(_is_true, candidates)).collect()
         except (PySparkException, Py4JJavaError):
             half = len(candidates) // 2
             halves = (candidates[:half], candidates[half:]) if half else ()
-            return [text for part in halves for text in those_that_run(part)]
+            return [text for part in halves for text in those_that_compile(part)]
         return list(candidates)
 
     with scoped_settings(asset.sparkSession, _STANDARD_SQL), _errors_unlogged():
-        well_formed = [text for text in texts if _is_plain_condition(text) and resolves(text)]
-        return those_that_run(well_formed)
+        groups = batched(filter(is_well_formed, texts), _FILTERS_PER_EXPRESSION)
+        return [text for group in groups for text in those_that_compile(group)]
 
 
 def filter_each_by_own(asset: DataFrame, texts: Sequence[str]) -> DataFrame:
-    """Keep each row whose own ``asset_filter`` is among the usable ``texts`` and is true for it."""
-    matches = F.when(F.lit(False), False)
-    for text in texts:
-        matches = matches.when(F.col("asset_filter") == text, F.expr(_requote(text)))
+    """Keep each row whose own ``asset_filter`` is among the usable ``texts`` and is true for it.
+
+    A filter that fails on a row does not match that row, so it never stops the others.
+    """
+
+    def matching(group: Sequence[str]) -> DataFrame:
+        matches = F.when(F.lit(False), False)
+        for text in group:
+            matches = matches.when(F.col("asset_filter") == text, _is_true(text))
+        in_range = F.col("asset_filter").between(group[0], group[-1])
+        return asset.alias("asset").where(in_range & matches)
+
     with scoped_settings(asset.sparkSession, _STANDARD_SQL):
-        return asset.alias("asset").where(matches)
+        parts = [matching(group) for group in batched(sorted(texts), _FILTERS_PER_EXPRESSION)]
+    return reduce(DataFrame.union, parts) if parts else asset.limit(0)

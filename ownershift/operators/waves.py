@@ -60,14 +60,17 @@ def run_waves(requests: BulkRequests, asset: DataFrame) -> DataFrame:
     rows, measured = store_and_measure(
         lookup(requests.rows, onward, "dest_id", spread_by=["request_id"]), waves=F.max("wave")
     )
-    arrivals = Pile(asset.sparkSession, in_play.schema)
+    arrivals, needed_until = Pile(asset.sparkSession, in_play.schema), []
     for wave in range(1, (measured["waves"] or 0) + 1):
         due = replace(requests, rows=rows.where(F.col("wave") == wave))
-        holdings = in_play.union(arrivals.read()).where(F.col("last_wave") >= wave)
+        arrived = arrivals.read(last >= wave for last in needed_until)
+        holdings = in_play.union(arrived).where(F.col("last_wave") >= wave)
         on_offer = holdings.where(F.col("last_wave") == wave)
         selected = stage(select_batches(due, on_offer, *in_play.columns, "dest_last_wave"))
         moved = _hand_over(without_clashes(selected, holdings))
-        arrivals.add(moved.select(in_play.columns))
+        moved = moved.select(in_play.columns).sortWithinPartitions("last_wave")
+        _, added = store_and_measure(moved, arrivals.add, last=F.max("last_wave"))
+        needed_until.append(added["last"] or 0)
 
     first_paths = (kind.old for kind in ASSET_PATHS)
     final = F.struct("ownerId", *ASSET_PATH_COLUMNS, "route", *first_paths)

@@ -9,9 +9,11 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache
+from itertools import compress
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -25,15 +27,22 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may go without naming one."""
+    """The session's checkpoint folder. Only a single-machine session may go without naming one.
+
+    That one gets a temporary folder, and none of its settings is changed.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise InvalidArgument("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ownershift-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='ownershift-')}"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -107,6 +116,7 @@ class Pile:
         self._paths.append(_write(self._spark, rows))
         return scan(self._spark, self._schema, self._paths[-1:])
 
-    def read(self) -> DataFrame:
-        """Everything that was added so far."""
-        return scan(self._spark, self._schema, self._paths)
+    def read(self, wanted: Iterable[bool] | None = None) -> DataFrame:
+        """Everything that was added so far, or only the additions that ``wanted`` marks."""
+        paths = self._paths if wanted is None else list(compress(self._paths, wanted))
+        return scan(self._spark, self._schema, paths)

@@ -5,24 +5,27 @@ from collections import Counter, defaultdict
 import pytest
 
 from ownershift import Workspace
-from ownershift.operators.bulk import BulkRequests, overview
+from ownershift.operators.bulk import BulkRequests, batch_ids, overview
 from ownershift.operators.manifest import catalog_paths
 from ownershift.plans import bulk as jobs
 from ownershift.plans.file_moves import move_listed_files
 from ownershift.queries import requests as queries
 from ownershift.schemas import CATALOG_TABLES
+from ownershift.sources.scratch import stage
 from ownershift.sources.tables import read_table, read_tables
 from tests.brute_force import PATH_TREES, Catalog, handed_over, is_eligible, rewrite
-from tests.small_catalog import ALICE, BOB
+from tests.small_catalog import ALICE, BOB, CAROL, TABLES
 from tests.support import (
     bag,
     exported_text,
     fill_tree,
     frame,
     mapping,
+    physical_plan,
     rows_of,
     stored_rows,
     tree_contents,
+    write_tables,
 )
 
 
@@ -227,3 +230,39 @@ def test_a_move_list_that_was_replaced_too_early_can_still_be_run(
     media_dir = fill_tree(tmp_path, ["/data/upload/A/1.heic"])
     move_listed_files(workspace, "bulk_move", media_dir, version=2)
     assert list(tree_contents(media_dir)) == ["/data/upload/B/1.heic"]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.bulk_overview,
+        queries.bulk_plan,
+        queries.bulk_duplicate_check,
+        queries.bulk_migrate,
+        queries.bulk_owner_balance,
+        queries.bulk_move_volume,
+        queries.migrate_in_waves,
+    ],
+)
+def test_functions_are_served_and_a_failing_filter_harms_nobody(spark, tmp_path, query):
+    def result(name, of_alice, of_carol):
+        dest = CAROL if query is queries.bulk_duplicate_check else BOB
+        calls = [
+            {"request_id": 1, "src_user": ALICE, "dest_user": dest, "asset_filter": of_alice},
+            {"request_id": 2, "src_user": CAROL, "dest_user": BOB, "asset_filter": of_carol},
+        ]
+        queue = {"migration_request": [call | {"op": "plan"} for call in calls], "media_file": []}
+        return bag(query(spark, write_tables(tmp_path / name, TABLES | queue)))
+
+    on_that_day = """CAST("createdAt" AS date) = '2025-09-01'"""
+    failing = 'lower("originalFileName") > 5 OR 100 / (length("originalFileName") - 1) > 1'
+    expected = result("plain", "1=1", "1=0")
+    assert expected and result("tricky", on_that_day, failing) == expected
+
+
+def test_small_batches_are_trimmed_before_the_shuffle(spark):
+    sizes = "array(2, 17, 1001)[int(id % 3)] AS batch_size"
+    ids = batch_ids(stage(spark.range(6000).selectExpr("id % 3 AS ownerId", "id", sizes)))
+    assert physical_plan(ids).count(", Partial\n") == 2
+    expected = [0, 3, *range(1, 51, 3), *range(2, 3003, 3)]
+    assert sorted(row.id for row in ids.collect()) == sorted(expected)

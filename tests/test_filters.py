@@ -1,12 +1,16 @@
 """Filter text means the same in every session, and bad text is caught before any work."""
 
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from ownershift import InvalidFilter
 from ownershift.operators.filters import filter_each_by_own, filter_expression, usable_filters
 from ownershift.session import scoped_settings
+from ownershift.sources.scratch import stage
+from ownershift.sources.tables import read_table
 from tests.support import column, frame
 
 MIDNIGHT = datetime(2025, 8, 27, tzinfo=UTC)
@@ -42,6 +46,9 @@ def asset(spark):
         ("\"originalFileName\" = 'it''s'", ["before"]),
         ("\"originalFileName\" = 'a\\n \"b\" -- c'", ["after"]),
         ("NOT \"sidecarPath\" = 'x' -- null isn't a match", ["empty"]),
+        ("CAST(\"createdAt\" AS date) = '2025-09-01'", ["empty"]),
+        ("substring(id, 1, 1) = 'a' AND extract(DAY FROM \"createdAt\") = 27", ["after", "at"]),
+        ("dirname('/x/' || id || '/y') = '/x/at'", ["at"]),
     ],
 )
 def test_filter_selects(asset, text, ids):
@@ -70,12 +77,15 @@ def test_queued_filters_that_could_harm_others_are_not_usable(asset):
     # Attacks made up for the test.
     harmful = [
         "\"createdAt\" >= 'some day'",
-        "id = 'at' AND \"originalFileName\" > 5",
         "\"id\" LIKE 'a\\'",
         "raise_error('stop') IS NULL",
         "\"reflect\" /* hidden */ ('java.lang.System', 'getProperty', 'user.name') = ''",
         "id IN (SELECT 'at')",
         "count(*) > 0",
+        "row_number() OVER (ORDER BY id) = 1",
+        "rand() < 0.5",
+        "IDENTIFIER('java_' || 'method')('java.lang.System', 'getProperty', 'user.name') = ''",
+        "try_reflect('java.lang.System', 'getProperty', 'user.name') = ''",
     ]
     harmless = [
         "lower(id) = 'raise_error(1)'",
@@ -90,3 +100,34 @@ def test_a_filter_can_call_dirname(spark):
     rows = [{"id": "in", "originalPath": "/a/b"}, {"id": "below", "originalPath": "/a/b/c"}]
     matching = filter_expression(frame(spark, "asset", rows), """dirname("originalPath") = '/a'""")
     assert column(matching, "id") == ["in"]
+
+
+@pytest.mark.parametrize("whole_stage", ["true", "false"])
+def test_a_filter_that_fails_on_a_row_skips_only_that_row(spark, asset, whole_stage):
+    expected = {
+        "1=1": ["after", "at", "before", "empty"],
+        "id = 'at' AND \"originalFileName\" > 5": [],
+        "100 / (length(id) - 2) BETWEEN 1 AND 100 / (length(id) - 2)": ["after", "before", "empty"],
+        "id RLIKE if(id = 'at', '(', 'e')": ["after", "before", "empty"],
+    }
+    assert usable_filters(asset, expected) == list(expected)
+    queued = stage(asset.withColumn("asset_filter", F.explode(F.lit(list(expected)))))
+    with scoped_settings(spark, {"spark.sql.codegen.wholeStage": whole_stage}):
+        together = filter_each_by_own(queued, list(expected))
+        for text, ids in expected.items():
+            assert column(together.where(F.col("asset_filter") == text), "id") == ids
+            assert column(filter_each_by_own(queued, [text]), "id") == ids
+
+
+def test_subqueries_see_the_whole_catalog_tables(spark, small_dir):
+    read = partial(read_table, spark, small_dir)
+    own = read("asset").where("ownerId = 'A'")
+    with_files = """id IN (SELECT "assetId" FROM asset_file WHERE path <> '{x}')"""
+    shared = """EXISTS (SELECT 1 FROM asset held JOIN app_user u ON u.id = held."ownerId"
+        WHERE "storageLabel" = 'carol' AND held.checksum = asset.checksum)"""
+    assert column(filter_expression(own, with_files, read), "id") == ["a1", "a3", "a6"]
+    assert column(filter_expression(own, shared, read), "id") == ["a1"]
+    unknown = ["id IN (SELECT id FROM album)", 'id IN (SELECT "size" FROM asset_file)']
+    for text in (*unknown, f"{with_files}) OR (1=1"):
+        with pytest.raises(InvalidFilter):
+            filter_expression(own, text, read)
