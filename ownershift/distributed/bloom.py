@@ -10,6 +10,8 @@ It is read more than once, so it should be a stored table or cheap to compute.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +27,9 @@ _BITS = [f"shiftleft(1L, int(_hash >>> {6 * number} & 63))" for number in range(
 _KEYS_PER_BLOCK = 28
 _BYTES_PER_BLOCK = 104
 
+# Up to so many keys are handed to the scan as values, so that it can skip the rows of others.
+_FEW_KEYS = 256
+
 
 class BloomFilter:
     """A split-block Bloom filter held as a table of blocks, so it need not fit one machine."""
@@ -57,19 +62,33 @@ class BloomFilter:
         return hashed.withColumn("_block", F.pmod(F.xxhash64("_hash"), F.lit(self._block_count)))
 
 
+def _among_few(keys: DataFrame) -> Column | None:
+    """A condition that every matching row meets, if there are few enough keys to list them."""
+    if any(dtype not in ("string", "binary", "bigint") for _, dtype in keys.dtypes):
+        return None
+    found = keys.take(_FEW_KEYS + 1)
+    if len(found) > _FEW_KEYS:
+        return None
+    values = ({row[name] for row in found} - {None} for name in keys.columns)
+    return reduce(and_, (F.col(name).isin(*own) for name, own in zip(keys.columns, values)))
+
+
 def sift(
     rows: DataFrame, keys: DataFrame, likely: Column | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Divide ``rows``, without a shuffle, into those that may match ``keys`` and those that cannot.
 
-    The keys are broadcast if they fit the session's threshold, or else a Bloom filter of them if
-    that does. Beyond that size, ``likely`` can help where no key repeats in ``rows``: it is a
-    condition that nearly all matching rows meet, so only the keys not found among those need a
-    filter. Failing all that, every row may match, and the join that follows shuffles them all.
+    A few keys become a filter on the scan. More are broadcast if they fit the session's threshold,
+    or else a Bloom filter of them if that does. Beyond that size, ``likely`` can help where no key
+    repeats in ``rows``: it is a condition that nearly all matching rows meet, so only the keys not
+    found among those need a filter. Failing all that, every row may match, and the join that
+    follows shuffles them all.
     """
     if sizes.is_small(rows):
         return rows, rows.limit(0)
     if sizes.will_be_broadcast(keys):
+        if (listed := _among_few(keys)) is not None:
+            return rows.where(listed), rows.where(~listed.eqNullSafe(True))
         matching, others = (rows.join(keys, keys.columns, how) for how in ("semi", "anti"))
         return matching.select(rows.columns), others.select(rows.columns)
     bloom = BloomFilter(keys)

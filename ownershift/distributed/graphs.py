@@ -1,4 +1,4 @@
-"""Walks over graphs of any size and depth: components, distances and chains.
+"""Walks over graphs of any size and depth: components and chains.
 
 Every pass is staged in the shared folder, so plans stay short and a lost executor costs one pass
 at most. Each pass measures its own progress while it is written.
@@ -9,7 +9,6 @@ from __future__ import annotations
 import itertools
 import math
 import sys
-from collections import defaultdict, deque
 from collections.abc import Iterator
 from functools import reduce
 
@@ -21,13 +20,12 @@ from pyspark.sql import functions as F
 
 from ownershift.distributed.sizes import hot_key_rows
 from ownershift.distributed.skew import lookup
-from ownershift.sources.scratch import Pile, stage, store_and_measure
+from ownershift.sources.scratch import stage, store_and_measure
 
 # Tasks receive this module's functions with the job, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _EDGES_PER_CHUNK = 500_000
-_HOPS_BEFORE_SHORTCUT = 8
 
 
 def _collapse(edges: pa.Table) -> pa.RecordBatch:
@@ -97,75 +95,6 @@ def _inherit_labels(coarse: DataFrame, fine: DataFrame) -> DataFrame:
     return stage(relabelled.select("node", F.coalesce("merged", "component").alias("component")))
 
 
-def hops_from(members: DataFrame) -> DataFrame:
-    """Breadth-first distances over stored rows ``(node, link, is_start)``; a shared link is a hop.
-
-    Returns ``(node, hops)`` for each reachable node that is not a start. The walk goes from nodes
-    to links to nodes, so a link with many members never turns into pairs. Each pass takes one hop
-    and keeps only the frontier, whose ``hops`` are set, and the rows that are still unreached.
-    """
-    rows = members.select("node", "link", F.when(F.col("is_start"), 0).alias("hops"))
-    passes = Pile(rows.sparkSession, rows.schema)
-    next_shortcut = _HOPS_BEFORE_SHORTCUT
-    for hops in itertools.count(1):
-        rows, measured = store_and_measure(
-            _take_one_hop(rows, hops), passes.add, rows=F.count("*"), reached=F.count("hops")
-        )
-        if measured["reached"] in (0, measured["rows"]):
-            break
-        if hops == next_shortcut:
-            finished, rows = _finish_small_components(rows)
-            passes.add(finished)
-            next_shortcut *= 2
-    return passes.read().where(F.isnotnull("hops")).select("node", "hops").distinct()
-
-
-def _take_one_hop(rows: DataFrame, hops: int) -> DataFrame:
-    frontier_links = rows.where(F.isnotnull("hops")).select("link").distinct()
-    unreached = rows.where(F.isnull("hops")).select("node", "link")
-    touched = lookup(unreached, frontier_links, "link", "left_semi")
-    return lookup(unreached, touched.select("node", F.lit(hops).alias("hops")).distinct(), "node")
-
-
-def _finish_small_components(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Walk each component of bounded size to its end in one task, so that a chain costs one pass.
-
-    Returns the distances found, and the rows of the larger components that still have a frontier.
-    """
-    edges = rows.select(F.concat(F.lit("node "), "node"), F.concat(F.lit("link "), "link"))
-    components = connected_components(edges.toDF("a", "b")).toDF("end", "component")
-    by_link = rows.withColumn("end", F.concat(F.lit("link "), "link"))
-    labelled = stage(lookup(by_link, components, "end").drop("end"))
-    fits_one_task = F.count("*") <= hot_key_rows(rows.sparkSession)
-    active = (
-        labelled.groupBy("component")
-        .agg(fits_one_task.alias("fits"), F.count("hops").alias("frontier"))
-        .where(F.col("frontier") > 0)
-    )
-    walking = stage(lookup(labelled, active, "component", "inner"))
-    small = walking.where("fits").groupBy("component")
-    finished = small.applyInArrow(_walk_component, "node string, hops int")
-    return finished, walking.where("NOT fits").select(rows.columns)
-
-
-def _walk_component(rows: pa.Table) -> pa.Table:
-    links_of, nodes_of, distance = defaultdict(list), defaultdict(list), {}
-    for row in rows.to_pylist():
-        links_of[row["node"]].append(row["link"])
-        nodes_of[row["link"]].append(row["node"])
-        if row["hops"] is not None:
-            distance[row["node"]] = row["hops"]
-    waiting = deque(distance)
-    while waiting:
-        node = waiting.popleft()
-        for link in links_of[node]:
-            for other in nodes_of.pop(link, ()):
-                if other not in distance:
-                    distance[other] = distance[node] + 1
-                    waiting.append(other)
-    return pa.table({"node": list(distance), "hops": pa.array(distance.values(), pa.int32())})
-
-
 def follow_chains(edges: DataFrame) -> DataFrame:
     """Follow ``(node, target)`` edges, at most one per node, to where they end.
 

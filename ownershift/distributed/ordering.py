@@ -108,36 +108,69 @@ def _top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], count: i
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
+def _can_trim(rows: DataFrame, count: int) -> bool:
+    return count <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
+def _lanes(rows: DataFrame) -> int:
+    return math.isqrt(_scan_tasks(rows)) + 1
+
+
+def _top_in_lanes(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], count: int
+) -> DataFrame:
+    """The first level of a merge in two, each of which hears from the square root of the tasks."""
+    in_lanes = rows.withColumn("_lane", F.spark_partition_id() % _lanes(rows))
+    return _top_rows(in_lanes, [*by, "_lane"], order, count).drop("_lane", "position")
+
+
 def first_per_group(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], count: int
 ) -> DataFrame:
     """The first ``count`` rows of each group of a scanned table, with their ``position``."""
-    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    if not _can_trim(rows, count):
         return number_rows(rows, by, order).where(F.col("position") <= count)
     if not _top_k_fits_one_task(rows, count):
-        # Merged in two levels, each of which hears from the square root of the scan's tasks.
-        lane = F.spark_partition_id() % (math.isqrt(_scan_tasks(rows)) + 1)
-        in_lanes = _top_rows(rows.withColumn("_lane", lane), [*by, "_lane"], order, count)
-        rows = in_lanes.drop("_lane", "position")
+        rows = _top_in_lanes(rows, by, order, count)
     return _top_rows(rows, by, order, count)
 
 
+def _slice_with(keys: DataFrame, key: str, place: int) -> tuple[DataFrame, int] | None:
+    """A range of keys that fits one task and holds the one at ``place``, and its place there."""
+    spark = keys.sparkSession
+    while True:
+        ranges = keys.repartitionByRange(max(sizes.shuffle_partitions(spark), 2), key)
+        slices = ranges.withColumn("_slice", F.spark_partition_id()).groupBy("_slice")
+        summaries = slices.agg(F.count("*"), F.min(key), F.max(key)).collect()
+        for _, size, low, high in sorted(summaries):
+            if place <= size:
+                break
+            place -= size
+        else:
+            return None
+        keys = keys.where(F.col(key).between(low, high))
+        if size <= sizes.hot_key_rows(spark) or low == high:
+            return keys, place
+        keys = stage(keys)
+
+
 def smallest(rows: DataFrame, key: str, count: int) -> DataFrame:
     """The ``count`` rows with the smallest values of a unique ``key``.
 
-    A large selection becomes a range filter on the key, so it reaches the scan and the rows stay
-    spread over the cluster. Only the key column is shuffled to find where the range ends.
+    Where one task cannot merge the selection, it becomes a range filter on the key, so it reaches
+    the scan and the rows stay spread over the cluster. Only keys are shuffled to find where the
+    range ends: each task's first few for a small count, or else all, in ever finer slices.
     """
     if _top_k_fits_one_task(rows, count):
         return rows.orderBy(key).limit(count)
     keys = rows.select(key)
-    slices = _sliced(keys, [key]).groupBy("_slice").agg(F.count("*"), F.min(key), F.max(key))
-    for _, size, low, high in sorted(slices.collect()):
-        if count <= size:
-            head = keys.where(F.col(key).between(low, high)).orderBy(key).limit(count)
-            return rows.where(F.col(key) <= head.agg(F.max(key)).first()[0])
-        count -= size
-    return rows
+    if _can_trim(rows, count) and count * _lanes(rows) <= sizes.hot_key_rows(rows.sparkSession):
+        keys = _top_in_lanes(keys, [], [key], count)
+    elif found := _slice_with(keys, key, count):
+        keys, count = found
+    else:
+        return rows
+    return rows.where(F.col(key) <= keys.orderBy(key).limit(count).agg(F.max(key)).first()[0])
 
 
 def carry_forward(rows: DataFrame, order: Sequence[str], value: Column, name: str) -> DataFrame:

@@ -8,19 +8,18 @@ Which keys count as hot changes the plan, never the result.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ownershift.distributed import sizes
-from ownershift.sources.tables import small_table
 
 _PROBE_HITS_PER_HOT_KEY = 100
-_HOT_KEY_SCHEMA = StructType().add("_key_hash", "long").add("_parts", "long")
+_HOT_KEY_ENTRIES = "array<struct<_key_hash: long, _parts: long>>"
 
 
 class HotKeys(NamedTuple):
@@ -60,8 +59,9 @@ def _salt(
     salt: str,
 ) -> tuple[DataFrame, DataFrame]:
     """Send each hot row of ``split`` to one part, and each matching row of ``copied`` to all."""
-    entries = ({"_key_hash": key, "_parts": parts} for key, parts in hot.items())
-    hot_table = F.broadcast(small_table(split.sparkSession, entries, _HOT_KEY_SCHEMA))
+    entries = json.dumps([{"_key_hash": key, "_parts": parts} for key, parts in hot.items()])
+    one_row = split.sparkSession.range(1, numPartitions=1)
+    hot_table = F.broadcast(one_row.select(F.inline(F.from_json(F.lit(entries), _HOT_KEY_ENTRIES))))
     parts = F.coalesce("_parts", F.lit(1))
 
     def with_salt(side: DataFrame, value: Column) -> DataFrame:

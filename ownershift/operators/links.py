@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ownershift.distributed.graphs import connected_components, hops_from
+from ownershift.distributed.distances import hops_from
+from ownershift.distributed.graphs import connected_components
 from ownershift.distributed.skew import lookup
 from ownershift.operators.ledger import filter_pending
 from ownershift.sources.scratch import stage

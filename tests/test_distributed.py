@@ -10,11 +10,13 @@ from pyspark.sql.types import StructType
 
 from ownershift.distributed import graphs, ordering
 from ownershift.distributed.bloom import BloomFilter, sift
+from ownershift.distributed.distances import hops_from
 from ownershift.distributed.sizes import HOT_KEY_ROWS
 from ownershift.distributed.skew import hot_keys, join_many, lookup
 from ownershift.operators.overlap import shared_content_pairs
 from ownershift.queries.audits_sql import SHARED_CONTENT_PAIRS
 from ownershift.session import scoped_settings
+from ownershift.sources import scratch
 from ownershift.sources.scratch import stage
 from ownershift.sources.tables import read_table, small_table
 from tests.support import bag, column, mapping, physical_plan, run_sql
@@ -136,6 +138,29 @@ def test_smallest(skewed, count):
     assert column(ordering.smallest(skewed, "id", count), "id") == list(range(min(count, 1800)))
 
 
+def test_the_end_of_a_large_batch_is_found_in_a_slice_that_fits_a_task(spark, skewed):
+    with scoped_settings(spark, {HOT_KEY_ROWS: "20"}):
+        keys, place = ordering._slice_with(skewed.select("id"), "id", 1234)
+    assert keys.count() <= 20 and column(keys, "id")[place - 1] == 1233
+
+
+def test_a_small_batch_of_a_huge_table_is_trimmed_before_any_shuffle(spark, skewed, monkeypatch):
+    monkeypatch.setattr(ordering, "_scan_tasks", lambda rows: 10**6)
+    monkeypatch.delattr(ordering, "_slice_with")
+    with scoped_settings(spark, {HOT_KEY_ROWS: "50000"}):
+        assert column(ordering.smallest(skewed, "id", 10), "id") == list(range(10))
+    assert "10, Partial" in physical_plan(ordering._top_in_lanes(stage(skewed), [], ["id"], 10))
+
+
+def test_a_few_keys_reach_the_scan(spark):
+    rows = stage(spark.range(20_000).selectExpr("nullif(md5(string(id)), md5('9')) AS key", "id"))
+    keys = stage(rows.where("id IN (7, 8, 9)").select("key"))
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        matching, others = sift(rows, keys)
+    assert "PushedFilters: [In(key" in physical_plan(matching)
+    assert column(matching, "id") == [7, 8] and others.count() == 19_998
+
+
 def test_carry_forward_crosses_slices_without_a_value(skewed):
     marks = (5, 6, 1500)
     value = F.when(F.col("id").isin(*marks), F.col("id"))
@@ -175,11 +200,31 @@ def test_hops_along_a_chain_that_fits_a_task_or_not(spark, length, rows_per_task
     members = [(f"{n + end}", f"{n}", n + end == 0) for n in range(length) for end in (0, 1)]
     members += [("10", "side", False), ("branch", "side", False), ("alone", "other", False)]
     with scoped_settings(spark, {HOT_KEY_ROWS: str(rows_per_task)}):
-        hops = graphs.hops_from(table(spark, "node string, link string, is_start boolean", members))
+        hops = hops_from(table(spark, "node string, link string, is_start boolean", members))
     expected = [(f"{n}", n) for n in range(1, length + 1)] + [("branch", 11)]
     assert sorted(hops.collect()) == sorted(expected)
 
 
+def test_a_long_chain_beyond_one_task_takes_far_fewer_passes_than_hops(spark, monkeypatch):
+    draw = random.Random(1).randrange
+    links = [(n, n + 1) for n in range(1500)] + [(n, n + 4, -n) for n in range(1, 1400, 50)]
+    links += [(start := draw(1400), start + draw(2, 30)) for _ in range(20)]
+    neighbours = defaultdict(set)
+    for link in links:
+        for node in link:
+            neighbours[node].update(link)
+    expected = {f"{node}": hops for node, hops in distances(neighbours, [0, 400]).items() if hops}
+    members = [(f"{node}", f"{link}", node in (0, 400)) for link in links for node in link]
+
+    writes, write = [], scratch._write
+    monkeypatch.setattr(scratch, "_write", lambda *args: writes.append(1) or write(*args))
+    usual = {"spark.sql.autoBroadcastJoinThreshold": "10m", "spark.sql.shuffle.partitions": "2"}
+    with scoped_settings(spark, usual | {HOT_KEY_ROWS: "1000"}):
+        hops = hops_from(table(spark, "node string, link string, is_start boolean", members))
+    assert sorted(hops.collect()) == sorted(expected.items())
+    assert len(writes) < max(expected.values()) / 10
+
+
 def test_chains_rings_and_merges(spark):
     targets = {n: n + 1 for n in range(32)}
     targets |= {100 + n: 100 + (n + 1) % 8 for n in range(8)}
@@ -207,7 +252,7 @@ def test_walks_over_no_edges(spark):
     assert graphs.connected_components(table(spark, "a string, b string", [])).isEmpty()
     assert graphs.follow_chains(table(spark, "node int, target int", [])).isEmpty()
     no_members = table(spark, "node string, link string, is_start boolean", [])
-    assert graphs.hops_from(no_members).isEmpty()
+    assert hops_from(no_members).isEmpty()
 
 
 def test_widely_held_content_is_counted_across_tiles(spark, messy_dir):
