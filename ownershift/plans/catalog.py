@@ -5,13 +5,12 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from ownershift.distributed.skew import lookup
 from ownershift.operators.catalog_checks import catalog_findings, check_columns, check_rows
 from ownershift.schemas import CATALOG_TABLES, LEDGER_TABLES, SCHEMAS
 from ownershift.session import concurrently
-from ownershift.sources.tables import scan, table_path
+from ownershift.sources.tables import scan, table_path, with_stored_columns
 from ownershift.sources.workspace import Draft, Workspace
 
 
@@ -33,8 +32,7 @@ def _read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path, declared = table_path(data_dir, name), SCHEMAS[name]
     stored = spark.read.parquet(path).schema
     check_columns(name, stored, declared)
-    further = [field for field in stored if field.name not in declared.names]
-    rows = scan(spark, StructType([*declared, *further]), [path])
+    rows = scan(spark, with_stored_columns(declared, stored), [path])
     check_rows(name, rows, declared)
     return rows
 

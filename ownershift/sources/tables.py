@@ -25,6 +25,12 @@ def scan(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataF
     return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
 
 
+def with_stored_columns(declared: StructType, stored: StructType) -> StructType:
+    """The declared columns, followed by any others that a stored table has."""
+    known = {name.lower() for name in declared.names}
+    return StructType([*declared, *(field for field in stored if field.name.lower() not in known)])
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder, with its declared schema."""
     return scan(spark, SCHEMAS[name], [table_path(data_dir, name)])

@@ -15,29 +15,40 @@ from __future__ import annotations
 import copy
 import json
 import logging
+import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ownershift.distributed.bloom import narrow
+from ownershift.distributed.sizes import input_bytes
 from ownershift.distributed.skew import lookup
 from ownershift.errors import ConcurrentWrite, InvalidArgument, InvalidTable
 from ownershift.schemas import LEDGER_TABLES, SCHEMAS, WORK_TABLES
 from ownershift.session import concurrently
 from ownershift.sources.files import Location
 from ownershift.sources.scratch import scratch_path
-from ownershift.sources.tables import empty_table, scan, table_path
+from ownershift.sources.tables import empty_table, scan, table_path, with_stored_columns
 
 log = logging.getLogger(__name__)
 
 _FOLDERS_BEFORE_MERGE = 32
 
+# Jobs rewrite these tables, but their columns are the media server's, which may have added some.
+_OPEN_SCHEMAS = ("asset", "asset_file")
+
+
+def _folder_and_name(file: str) -> str:
+    return "/".join(file.split("/")[-2:])
+
 
 class Version:
     """The tables and exports of a workspace as of one commit."""
@@ -77,10 +88,12 @@ class Version:
         return self._absolute(self._exports[name])
 
     def _parts(self, name: str) -> list[str]:
-        """The folders and single files under ``data`` that make up a table."""
+        """The folders and single files that make up a table, under ``data`` or as URIs."""
         return self._tables.get(name, {}).get("parts", [])
 
     def _absolute(self, part: str) -> str:
+        if ":/" in part:
+            return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(part))
         return f"{self.workspace.root}/data/{part}"
 
     def _scan(self, name: str, paths: list[str]) -> DataFrame:
@@ -94,13 +107,15 @@ class Draft(Version):
         super().__init__(base.workspace, base.number + 1, copy.deepcopy(base._contents))
 
     def attach(self, name: str, path: str) -> None:
-        """Use the declared columns of a table where it lies. The first change copies it.
+        """Use a table where it lies. Its files must stay there until jobs have replaced them all.
 
         A work table may be absent, as it is before the first plan.
         """
-        source = Location(self.spark, path)
+        source, schema = Location(self.spark, path), SCHEMAS[name]
         if source.exists():
-            self._tables[name] = {"schema": SCHEMAS[name].jsonValue(), "source": source.uri}
+            if name in _OPEN_SCHEMAS:
+                schema = with_stored_columns(schema, self.spark.read.parquet(path).schema)
+            self._tables[name] = {"schema": schema.jsonValue(), "source": source.uri}
         elif name not in WORK_TABLES:
             raise InvalidTable(f"there is no table {name} at {path}")
 
@@ -113,17 +128,38 @@ class Draft(Version):
         writes = (partial(self.replace, name, rows) for name, rows in tables.items())
         concurrently(self.spark, *writes)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to a table, and return them as stored."""
+    def append(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+        """Add ``rows`` to a table, and return them as stored.
+
+        Kept in an ``order``, a table lets a search for a few such keys skip nearly all its rows.
+        """
         if self.is_attached(name):
             self.replace(name, self.read(name))
-        self.merge_fragments(name)
-        return self._write(name, rows, beside=self._parts(name))
+        self.merge_fragments(name, order)
+        return self._write(name, rows.orderBy(*order) if order else rows, self._parts(name))
 
-    def merge_fragments(self, name: str) -> None:
-        """Copy a table into one folder if it has grown from many small writes, as in a stream."""
-        if len({part.partition("/")[0] for part in self._parts(name)}) >= _FOLDERS_BEFORE_MERGE:
-            self.replace(name, self.read(name))
+    def merge_fragments(self, name: str, order: Sequence[str] = ()) -> None:
+        """Merge the small folders of a table that has grown from many writes, as in a stream.
+
+        Beyond the smaller half, a folder joins in only if that at least doubles it. So a row is
+        copied a logarithmic number of times, however long the stream runs.
+        """
+        by_folder = defaultdict(list)
+        for part in self._parts(name):
+            by_folder[part.partition("/")[0]].append(part)
+        if len(by_folder) < _FOLDERS_BEFORE_MERGE:
+            return
+        folders = by_folder.values()
+        sized = sorted((input_bytes(self._read_parts(name, parts)), parts) for parts in folders)
+        small, total = set(), 0
+        for number, (size, parts) in enumerate(sized):
+            if number >= len(sized) // 2 and size > total:
+                break
+            small.update(parts)
+            total += size
+        rows = self._read_parts(name, small)
+        others = [part for part in self._parts(name) if part not in small]
+        self._write(name, rows.orderBy(*order) if order else rows, others)
 
     def truncate(self, name: str) -> None:
         """Empty a table. Earlier versions keep their rows."""
@@ -144,7 +180,7 @@ class Draft(Version):
         ``narrow``.
         """
         stored = self.read(name)
-        files = [] if self.is_attached(name) else stored.inputFiles()
+        files = self._files(name)
         if len(files) <= 1:
             self.replace(name, change(stored))
             return
@@ -153,9 +189,8 @@ class Draft(Version):
         holders = lookup(places, keys, keys.columns, "left_semi", spread_by=["_part", "row_index"])
         # At most one row per file, so no more than the listing that the scan itself holds.
         touched = {row[0] for row in holders.select("_part").distinct().collect()}
-        untouched = {"/".join(file.split("/")[-2:]) for file in files} - touched
-        rows = self._scan(name, [self._absolute(part) for part in sorted(touched)])
-        self._write(name, change(rows), beside=sorted(untouched))
+        rows = self._read_parts(name, [files.pop(file) for file in touched])
+        self._write(name, change(rows), beside=sorted(files.values()))
 
     def export(self, name: str, write: Callable[[str], Any]) -> None:
         """Let ``write`` fill a new folder, which takes the place of the previous export."""
@@ -171,6 +206,21 @@ class Draft(Version):
         if not written.rename_if_free(Location(self.spark, final)):
             raise ConcurrentWrite(f"another job has published {final}")
 
+    def _files(self, name: str) -> dict[str, str]:
+        """The part that names each file of a table, by the file's folder and name.
+
+        A partitioned source has none, because its files lack the columns that their folders hold.
+        """
+        files = self.read(name).inputFiles()
+        if self.is_attached(name):
+            is_flat = not any("=" in file.split("/")[-2] for file in files)
+            return {_folder_and_name(file): file for file in files if is_flat}
+        of_source = {_folder_and_name(part): part for part in self._parts(name) if ":/" in part}
+        return {key: of_source.get(key, key) for key in map(_folder_and_name, files)}
+
+    def _read_parts(self, name: str, parts: Iterable[str]) -> DataFrame:
+        return self._scan(name, [self._absolute(part) for part in sorted(parts)])
+
     def _write(self, name: str, rows: DataFrame, beside: list[str]) -> DataFrame:
         part = f"{name}-{uuid.uuid4().hex}"
         rows.write.parquet(self._absolute(part))

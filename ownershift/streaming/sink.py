@@ -74,6 +74,6 @@ def upsert(
     if name not in draft:
         draft.replace(name, combine(rows).orderBy(*key))
     else:
-        draft.merge_fragments(name)
+        draft.merge_fragments(name, key)
         keys = rows.select(*key).distinct()
         draft.rewrite(name, keys, lambda stored: combine(stored.unionByName(rows)).orderBy(*key))

@@ -68,6 +68,16 @@ def test_many_appends_do_not_leave_many_folders(spark, workspace):
     assert len({Path(file).parent for file in numbers.inputFiles()}) == 4
 
 
+def test_small_appends_never_copy_a_large_folder(spark, workspace):
+    with workspace.change() as draft:
+        large = draft.replace("numbers", spark.range(100_000).select(F.xxhash64("id").alias("id")))
+        for number in range(33):
+            draft.append("numbers", spark.range(number, number + 1, numPartitions=1))
+    files = workspace.read("numbers").inputFiles()
+    assert set(large.inputFiles()) < set(files) and len({Path(file).parent for file in files}) == 4
+    assert workspace.read("numbers").count() == 100_033
+
+
 def test_an_update_rewrites_only_the_files_it_touches(spark, workspace):
     def set_value(id, value):
         before = set(workspace.read("numbers").inputFiles())
