@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from ownershift.errors import InvalidArgument
+from ownershift.functions.paths import MEDIA_ROOT
+from ownershift.schemas import DUPLICATE_KEY
 
 MATCH_ALL = "1=1"
 DEFAULT_BATCH_SIZE = 2
@@ -18,7 +20,8 @@ class Migration:
     Accounts are named by their exact email. The filter is a SQL condition on the asset table. Each
     plan takes the ``batch_size`` matching assets with the smallest ids; ``None`` takes them all.
     With ``library_sidecars``, a sidecar in the library tree moves with its original instead of
-    staying in the source's folder.
+    staying in the source's folder. Only assets under ``media_root`` migrate, and the accounts'
+    folders lie there. Two assets are duplicates if they agree in the columns ``duplicate_key``.
     """
 
     src_user: str
@@ -26,6 +29,8 @@ class Migration:
     asset_filter: str = MATCH_ALL
     batch_size: int | None = DEFAULT_BATCH_SIZE
     library_sidecars: bool = False
+    media_root: str = MEDIA_ROOT
+    duplicate_key: tuple[str, ...] = DUPLICATE_KEY
 
     def continues(self, saved: Migration | None) -> bool:
         """Whether this is the migration that ``saved`` began, so that its ledgers still hold.
@@ -37,6 +42,7 @@ class Migration:
             and self.src_user == saved.src_user
             and self.dest_user == saved.dest_user
             and self.asset_filter == saved.asset_filter
+            and self.media_root == saved.media_root
         )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ownershift.functions.paths import ENCODED_VIDEO, LIBRARY, MEDIA_ROOT, THUMBS, UPLOAD
+from ownershift.schemas import DUPLICATE_KEY
 
 
 def storage_label() -> Column:
@@ -26,20 +27,22 @@ class Owner:
 
     id: str | Column
     label: str | Column
+    media_root: str = MEDIA_ROOT
 
     def folder(self, tree: str) -> Column:
         """The account's folder in a tree. The library goes by label, the other trees by id."""
         name = self.label if tree == LIBRARY else self.id
-        return F.concat(F.lit(f"{MEDIA_ROOT}/{tree}/"), F.lit(name))
+        return F.concat(F.lit(f"{self.media_root}/{tree}/"), F.lit(name))
 
 
 @dataclass(frozen=True, eq=False)
 class Handover:
-    """A change of owner. With ``library_sidecars``, sidecars in the library tree move too."""
+    """A change of owner, with the options that ``Migration`` explains."""
 
     src: Owner
     dest: Owner
     library_sidecars: bool = False
+    duplicate_key: tuple[str, ...] = DUPLICATE_KEY
 
     @classmethod
     def per_row(cls) -> Handover:

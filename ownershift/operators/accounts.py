@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +35,9 @@ def resolve_users(app_user: DataFrame, migration: Migration) -> Handover:
             raise InvalidArgument(f"the {role} account must be given")
         if email not in found:
             raise UnknownAccount(f"no {role} account has the email {email!r}")
-    return Handover(found[src_user], found[dest_user], migration.library_sidecars)
+    root = migration.media_root.rstrip("/")
+    src, dest = (replace(found[email], media_root=root) for email in (src_user, dest_user))
+    return Handover(src, dest, migration.library_sidecars, migration.duplicate_key)
 
 
 def join_owner(asset: DataFrame, app_user: DataFrame) -> DataFrame:

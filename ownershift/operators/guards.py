@@ -6,35 +6,65 @@ Parquet enforces neither, so both are checked before anything is written.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ownershift.distributed.bloom import narrow
 from ownershift.distributed.sizes import reusable
 from ownershift.distributed.skew import join_many, lookup
+from ownershift.errors import InvalidArgument
 from ownershift.functions.folders import Handover
 from ownershift.operators.apply import file_changes, with_current
 from ownershift.operators.ledger import filter_pending
 from ownershift.operators.selection import filter_owner, is_owned_by
+from ownershift.schemas import DUPLICATE_KEY
 
 DUPLICATE, NULL_PATH = REFUSAL_CAUSES = ("duplicate", "null_path")
 
 
-def _with_content(rows: DataFrame, asset: DataFrame, likely: Column | None = None) -> DataFrame:
-    """Add the ``ownerId`` and ``checksum`` that each ledger row's asset has; null if it is gone."""
-    found = with_current(rows, "asset_id", asset, "ownerId", "checksum", likely=likely)
+def check_duplicate_key(key: Sequence[str], columns: Sequence[str]) -> None:
+    """Fail unless the key names at least one column, and only those that assets have."""
+    if not key or not set(key) <= set(columns):
+        raise InvalidArgument(f"the duplicate key must be columns of asset; got {key!r}")
+
+
+def _content(key: Sequence[str]) -> Column:
+    """The duplicate key as one value. As in a unique index, a key with a null equals no other."""
+    if len(key) == 1:
+        return F.col(key[0]).alias("content")
+    return F.when(F.least(*map(F.isnotnull, key)), F.struct(*key)).alias("content")
+
+
+def _with_content(
+    rows: DataFrame, asset: DataFrame, key: Sequence[str], likely: Column | None = None
+) -> DataFrame:
+    """Add the ``ownerId`` and ``content`` that each ledger row's asset has; null if it is gone."""
+    contents = asset.select("id", "ownerId", _content(key))
+    found = with_current(rows, "asset_id", contents, "ownerId", "content", likely=likely)
     return reusable(found.select(*rows.columns, "current.*"))
 
 
-def _with_duplicate_flag(rows: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Add ``is_duplicate``: among ``holdings``, the new owner has the content in another asset."""
-    content = ["new_owner_id", "checksum"]
-    held = narrow(holdings.select("ownerId", "checksum").toDF(*content), rows.select(content))
+def _with_held(rows: DataFrame, holdings: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``held``: in how many other assets among ``holdings`` the new owner has the content."""
+    content = ["new_owner_id", "content"]
+    held = narrow(holdings.select("ownerId", _content(key)).toDF(*content), rows.select(content))
     copies = held.groupBy(content).agg(F.count("*").alias("copies"))
     own_copy = (F.col("ownerId") == F.col("new_owner_id")).cast("int")
-    is_duplicate = F.coalesce(F.col("copies") > own_copy, F.lit(False))
     counted = lookup(rows, copies, content, spread_by=["asset_id"])
-    return counted.withColumn("is_duplicate", is_duplicate)
+    return counted.withColumn("held", F.coalesce(F.col("copies") - own_copy, F.lit(0)))
+
+
+def held_copies(
+    asset: DataFrame, asset_ledger: DataFrame, handover: Handover, *columns: Column | str
+) -> DataFrame:
+    """``(asset_id, *columns, held)``: the destination's duplicates of each pending asset."""
+    key, new_owner = handover.duplicate_key, F.lit(handover.dest.id).alias("new_owner_id")
+    pending = filter_pending(asset_ledger).select("asset_id", *columns)
+    found = _with_content(pending.select("*", new_owner), asset, key, is_owned_by(handover.src))
+    counted = _with_held(found.dropna(subset="ownerId"), filter_owner(asset, handover.dest), key)
+    return counted.select(*pending.columns, "held")
 
 
 def refusal_causes(
@@ -46,19 +76,12 @@ def refusal_causes(
 ) -> DataFrame:
     """``(table_name, row_id, cause)`` for each pending row that forbids the apply.
 
-    ``duplicate``: the destination owns another asset with the same checksum. ``null_path``: the row
+    ``duplicate``: the destination owns another asset with the same key. ``null_path``: the row
     would put null into a required path. A row whose catalog row is gone forbids nothing.
     """
-    pending = filter_pending(asset_ledger).select(
-        "asset_id",
-        F.lit(handover.dest.id).alias("new_owner_id"),
-        F.isnull("new_original_path").alias("lacks_path"),
-    )
-    existing = _with_content(pending, asset, is_owned_by(handover.src)).dropna(subset="ownerId")
-    causes = F.array(
-        F.when(F.col("is_duplicate"), DUPLICATE), F.when(F.col("lacks_path"), NULL_PATH)
-    )
-    assets = _with_duplicate_flag(existing, filter_owner(asset, handover.dest)).select(
+    lacks_path = F.isnull("new_original_path").alias("lacks_path")
+    causes = F.array(F.when(F.col("held") > 0, DUPLICATE), F.when(F.col("lacks_path"), NULL_PATH))
+    assets = held_copies(asset, asset_ledger, handover, lacks_path).select(
         F.lit("asset").alias("table_name"),
         F.col("asset_id").alias("row_id"),
         F.explode(causes).alias("cause"),
@@ -69,35 +92,36 @@ def refusal_causes(
     return assets.where(F.isnotnull("cause")).union(files)
 
 
-def duplicate_clashes(asset: DataFrame, asset_ledger: DataFrame, handover: Handover) -> DataFrame:
-    """Each pending asset beside each other asset of the destination that has its content."""
-    ids = filter_pending(asset_ledger).select("asset_id")
-    pending = _with_content(ids, asset, is_owned_by(handover.src))
+def duplicate_clashes(asset: DataFrame, refusals: DataFrame, handover: Handover) -> DataFrame:
+    """Each duplicate among the ``refusal_causes`` beside each asset that it clashes with."""
+    ids = refusals.where(F.col("cause") == DUPLICATE).select(F.col("row_id").alias("asset_id"))
+    refused = _with_content(ids, asset, handover.duplicate_key, is_owned_by(handover.src))
     existing = filter_owner(asset, handover.dest).select(
         F.col("id").alias("existing_id"),
-        "checksum",
+        _content(handover.duplicate_key),
+        F.lower(F.hex("checksum")).alias("checksum_hex"),
         F.isnotnull("deletedAt").alias("existing_trashed"),
     )
     return (
-        join_many(pending.select("asset_id", "checksum"), existing, "checksum")
+        join_many(refused.select("asset_id", "content"), existing, "content")
         .where(F.col("asset_id") != F.col("existing_id"))
-        .withColumn("checksum_hex", F.lower(F.hex("checksum")))
         .select("asset_id", "existing_id", "checksum_hex", "existing_trashed")
     )
 
 
-def judge_rows(asset: DataFrame, asset_ledger: DataFrame) -> DataFrame:
+def judge_rows(asset: DataFrame, asset_ledger: DataFrame, holdings: DataFrame) -> DataFrame:
     """The pending rows, each with its own ``outcome``, for merges that go ahead row by row.
 
     It is ``gone`` without an asset, ``invalid`` without a new owner or original, ``duplicate`` if
-    the row's new owner has the content already, and otherwise ``applied``.
+    the row's new owner has the content already, and otherwise ``applied``. Assets are looked up by
+    id in ``asset``, and by owner and checksum in ``holdings``.
     """
-    rows = _with_content(filter_pending(asset_ledger), asset)
+    rows = _with_content(filter_pending(asset_ledger), asset, DUPLICATE_KEY)
     outcome = (
         F.when(F.isnull("ownerId"), "gone")
         .when(F.isnull("new_owner_id") | F.isnull("new_original_path"), "invalid")
-        .when(F.col("is_duplicate"), DUPLICATE)
+        .when(F.col("held") > 0, DUPLICATE)
         .otherwise("applied")
     )
-    judged = _with_duplicate_flag(rows, asset)
+    judged = _with_held(rows, holdings, DUPLICATE_KEY)
     return judged.select(*asset_ledger.columns, outcome.alias("outcome"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ownershift.arguments import Migration
 from ownershift.distributed.bloom import narrow
 from ownershift.distributed.sizes import is_small
-from ownershift.errors import InvalidTable
+from ownershift.errors import InvalidArgument, InvalidTable
 
 # The state table needs a number, so its largest one stands for "no batch limit".
 _NO_LIMIT = 2**31 - 1
@@ -89,9 +89,16 @@ def require_saved_migration(state: DataFrame) -> Migration:
     return saved
 
 
+def fits_state_table(batch_size: int | None) -> bool:
+    """Whether the state table's 32-bit column can hold the batch size."""
+    return batch_size is None or batch_size < _NO_LIMIT
+
+
 def state_row(spark: SparkSession, migration: Migration) -> DataFrame:
     """The one row that replaces the saved arguments after a plan."""
-    batch_size = _NO_LIMIT if migration.batch_size is None else min(migration.batch_size, _NO_LIMIT)
+    if not fits_state_table(migration.batch_size):
+        raise InvalidArgument(f"migration_state holds only batch sizes below {_NO_LIMIT}")
+    batch_size = _NO_LIMIT if migration.batch_size is None else migration.batch_size
     return spark.range(1, numPartitions=1).select(
         F.lit(str(uuid.uuid4())).alias("id"),
         F.lit(migration.src_user).alias("src_user"),

@@ -12,7 +12,7 @@ from ownershift.distributed.skew import lookup
 from ownershift.errors import InvalidArgument
 from ownershift.functions.folders import Owner
 from ownershift.functions.paths import MEDIA_ROOT, THUMBS, is_under
-from ownershift.operators.filters import filter_expression
+from ownershift.operators.filters import ReadTable, filter_expression
 
 
 def is_eligible() -> Column:
@@ -45,9 +45,9 @@ def filter_media_root(asset: DataFrame, root: str = MEDIA_ROOT) -> DataFrame:
     return asset.where(is_under(F.col("originalPath"), root))
 
 
-def filter_eligible(asset: DataFrame) -> DataFrame:
+def filter_eligible(asset: DataFrame, root: str = MEDIA_ROOT) -> DataFrame:
     """The assets that can migrate."""
-    return filter_media_root(filter_internal(asset))
+    return filter_media_root(filter_internal(asset), root)
 
 
 def next_batch(asset: DataFrame, batch_size: int | None) -> DataFrame:
@@ -60,11 +60,15 @@ def next_batch(asset: DataFrame, batch_size: int | None) -> DataFrame:
 
 
 def select_assets(
-    asset: DataFrame, owner: Owner, asset_filter: str = MATCH_ALL, batch_size: int | None = None
+    asset: DataFrame,
+    owner: Owner,
+    asset_filter: str = MATCH_ALL,
+    batch_size: int | None = None,
+    read: ReadTable | None = None,
 ) -> DataFrame:
     """The next batch of an account's eligible assets that match the filter."""
-    matching = filter_expression(asset, asset_filter)
-    return next_batch(filter_eligible(filter_owner(matching, owner)), batch_size)
+    matching = filter_expression(asset, asset_filter, read)
+    return next_batch(filter_eligible(filter_owner(matching, owner), owner.media_root), batch_size)
 
 
 def join_children(

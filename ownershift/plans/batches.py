@@ -9,7 +9,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from ownershift.arguments import DEFAULT_BATCH_SIZE, Migration
-from ownershift.distributed.sizes import is_small
 from ownershift.operators.manifest import move_manifest
 from ownershift.operators.reports import plan_stats
 from ownershift.plans.apply import apply_pending
@@ -61,6 +60,12 @@ def review_plan(job: MigrationJob) -> BatchReview:
         return _write_review(draft, job.matching(draft).count(), draft.ledgers())
 
 
+def review_database_plan(job: DatabaseMigration, workspace: Workspace) -> BatchReview:
+    """``review_plan`` for ledgers in a database; the workspace only takes the review files."""
+    with workspace.change() as draft:
+        return _write_review(draft, job.matching().count(), job.ledgers())
+
+
 def migrate_batch(
     workspace: Workspace, migration: Migration, media_dir: str, confirm: Confirm
 ) -> DataFrame | None:
@@ -81,11 +86,9 @@ def migrate_batch(
 def migrate_database_batch(
     job: DatabaseMigration, workspace: Workspace, media_dir: str, confirm: Confirm
 ) -> DataFrame | None:
-    """``migrate_batch`` for a catalog in a database; the workspace only takes the review files."""
+    """``migrate_batch`` for a catalog in a database."""
     concurrently(workspace.spark, job.plan, lambda: require_media_root(workspace.spark, media_dir))
-    with workspace.change() as draft:
-        review = _write_review(draft, job.matching().count(), job.ledgers())
-    if not confirm(review):
+    if not confirm(review_database_plan(job, workspace)):
         return None
     job.apply()
     return job.move_files(media_dir)
@@ -107,8 +110,8 @@ def migrate_in_rounds(
     plan leaves nothing pending, or with a refused batch, which is reported and left pending.
     """
     job = MigrationJob(workspace, migration)
-    current = workspace.latest()
-    if current.is_attached("asset") and not is_small(job.matching(current)):
+    job.check_filter()
+    if workspace.latest().is_attached("asset"):
         # Sorted once, or else every batch would rewrite the whole catalog.
         with workspace.change() as draft:
             store_by_owner(draft, draft.read("asset"), draft.read("asset_file"))

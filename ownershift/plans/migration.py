@@ -4,31 +4,44 @@ from __future__ import annotations
 
 import copy
 import logging
+from collections.abc import Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from ownershift.arguments import PLAN, Migration, parse_operation
+from ownershift.errors import InvalidTable
 from ownershift.operators import ledger
 from ownershift.operators.accounts import resolve_users
 from ownershift.operators.filters import filter_expression
+from ownershift.operators.guards import check_duplicate_key
 from ownershift.operators.links import widen_selection
 from ownershift.operators.manifest import move_manifest
 from ownershift.operators.planning import plan_asset_files, plan_assets, with_skip_reason
 from ownershift.operators.selection import filter_owner, join_children, next_batch, select_assets
 from ownershift.plans.apply import apply_pending
-from ownershift.schemas import LEDGER_TABLES
+from ownershift.schemas import ASSET, LEDGER_TABLES
 from ownershift.session import concurrently
 from ownershift.sources.workspace import Draft, Version, Workspace
 
 log = logging.getLogger(__name__)
 
-# Workspace notes: the version that last emptied the ledgers, the batches applied since, and the one
-# argument that the state table has no column for.
+# Workspace notes: the version that last emptied the ledgers, the batches applied since, and the
+# arguments for which the state table has no column, or none that is wide enough.
 RESET_NOTE = "ledgers_emptied_in"
 PROGRESS_NOTE = "applied_batches"
-_SIDECAR_NOTE = "library_sidecars"
+_NOTED_ARGUMENTS = ("batch_size", "library_sidecars", "media_root", "duplicate_key")
+
+
+def saved_arguments(version: Version) -> Migration | None:
+    """All arguments of the last plan in a workspace, or ``None`` before the first."""
+    saved = ledger.saved_migration(version.read("migration_state"))
+    if saved is None or version.is_attached("migration_state"):
+        return saved
+    noted = {name: version.notes[name] for name in _NOTED_ARGUMENTS if name in version.notes}
+    saved = replace(saved, **noted)
+    return replace(saved, duplicate_key=tuple(saved.duplicate_key))
 
 
 class Planned(NamedTuple):
@@ -39,7 +52,7 @@ class Planned(NamedTuple):
 
 
 class MigrationJob:
-    """One migration in one workspace. Creating the job fails on an unknown account.
+    """One migration in one workspace. Creating the job fails on an unknown account or column.
 
     ``plan`` and ``apply`` each commit one version. The methods that take a draft are their steps,
     for jobs that commit more in the same version.
@@ -48,15 +61,18 @@ class MigrationJob:
     def __init__(self, workspace: Workspace, migration: Migration):
         self.workspace = workspace
         self.migration = migration
-        self.handover = resolve_users(workspace.read("app_user"), migration)
+        version = workspace.latest()
+        self.handover = resolve_users(version.read("app_user"), migration)
+        columns = version.read("asset").columns if "asset" in version else ASSET.names
+        check_duplicate_key(migration.duplicate_key, columns)
 
     @classmethod
     def from_saved(cls, workspace: Workspace) -> MigrationJob:
         """The migration that was last planned in the workspace."""
-        version = workspace.latest()
-        saved = ledger.require_saved_migration(version.read("migration_state"))
-        library_sidecars = version.notes.get(_SIDECAR_NOTE, False)
-        return cls(workspace, replace(saved, library_sidecars=library_sidecars))
+        saved = saved_arguments(workspace.latest())
+        if saved is None:
+            raise InvalidTable("migration_state is empty: no migration has been planned yet")
+        return cls(workspace, saved)
 
     def with_batch_size(self, batch_size: int | None) -> MigrationJob:
         """The same migration, which keeps its ledgers, with another batch size."""
@@ -95,7 +111,7 @@ class MigrationJob:
         """
         with self.workspace.change() as draft:
             asset, handover = draft.read("asset"), self.handover
-            matching = select_assets(asset, handover.src, self.migration.asset_filter)
+            matching = self.with_batch_size(None).select(draft)
             judged = plan_assets(with_skip_reason(matching, asset, handover.dest), handover)
             skipped = draft.replace("skipped_asset", judged.where("is_skipped"))
             children = join_children(draft.read("asset_file"), skipped, "skip_reason")
@@ -119,19 +135,24 @@ class MigrationJob:
         if refusal:
             raise refusal
 
+    def check_filter(self) -> None:
+        """Fail on a broken filter, for jobs that write something before they select."""
+        self.matching(self.workspace.latest())
+
     def matching(self, version: Version) -> DataFrame:
         """All assets of the source that match the filter, whether they can migrate or not."""
-        matching = filter_expression(version.read("asset"), self.migration.asset_filter)
-        return filter_owner(matching, self.handover.src)
+        owned = filter_owner(version.read("asset"), self.handover.src)
+        return filter_expression(owned, self.migration.asset_filter, version.read)
 
     def select(self, version: Version) -> DataFrame:
         """The next batch. A broken filter or a negative size fails here, before any write."""
         asset_filter, batch_size = self.migration.asset_filter, self.migration.batch_size
-        return select_assets(version.read("asset"), self.handover.src, asset_filter, batch_size)
+        asset = version.read("asset")
+        return select_assets(asset, self.handover.src, asset_filter, batch_size, version.read)
 
     def reset_if_changed(self, draft: Draft) -> bool:
         """Empty the ledgers unless they belong to this migration, and say whether it happened."""
-        saved = ledger.saved_migration(draft.read("migration_state"))
+        saved = saved_arguments(draft)
         if self.migration.continues(saved):
             return False
         if any(name in draft for name in LEDGER_TABLES):
@@ -158,15 +179,15 @@ class MigrationJob:
         planned, _ = concurrently(draft.spark, extend_ledgers, lambda: self.save_arguments(draft))
         return planned
 
-    def add_assets(self, draft: Draft, selected: DataFrame) -> DataFrame:
+    def add_assets(self, draft: Draft, selected: DataFrame, order: Sequence[str] = ()) -> DataFrame:
         """Add the selected assets that the asset ledger lacks, and return the new rows."""
         unplanned = ledger.not_in_ledger(selected, draft.read("asset_ledger"))
-        return draft.append("asset_ledger", plan_assets(unplanned, self.handover))
+        return draft.append("asset_ledger", plan_assets(unplanned, self.handover), order)
 
-    def add_files(self, draft: Draft, children: DataFrame) -> DataFrame:
+    def add_files(self, draft: Draft, children: DataFrame, order: Sequence[str] = ()) -> DataFrame:
         """Add the derived files that the file ledger lacks, and return the new rows."""
         unplanned = ledger.not_in_ledger(children, draft.read("file_ledger"))
-        return draft.append("file_ledger", plan_asset_files(unplanned, self.handover))
+        return draft.append("file_ledger", plan_asset_files(unplanned, self.handover), order)
 
     def add_ledger_files(self, draft: Draft) -> DataFrame:
         """``add_files`` for all assets in the ledger, also those that have migrated already."""
@@ -175,8 +196,10 @@ class MigrationJob:
 
     def save_arguments(self, draft: Draft) -> None:
         """Replace the saved arguments by one new row."""
-        draft.replace("migration_state", ledger.state_row(draft.spark, self.migration))
-        draft.notes[_SIDECAR_NOTE] = self.migration.library_sidecars
+        fits = ledger.fits_state_table(self.migration.batch_size)
+        in_table = self.migration if fits else replace(self.migration, batch_size=None)
+        draft.replace("migration_state", ledger.state_row(draft.spark, in_table))
+        draft.notes.update({name: getattr(self.migration, name) for name in _NOTED_ARGUMENTS})
 
 
 def migrate(workspace: Workspace, migration: Migration, op: str | None = PLAN) -> DataFrame:

@@ -5,6 +5,7 @@ A refused apply is logged and stored in the workspace; the query then shows the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,12 @@ from pyspark.sql import functions as F
 from ownershift.arguments import Migration
 from ownershift.distributed.sizes import reusable
 from ownershift.errors import ApplyRefused
-from ownershift.operators.apply import changed_values
+from ownershift.operators.apply import changed_values, with_current
 from ownershift.operators.guards import duplicate_clashes
 from ownershift.operators.ledger import filter_applied
 from ownershift.operators.manifest import paths_of_assets
 from ownershift.operators.selection import filter_owner
-from ownershift.plans import batches
+from ownershift.plans import batches, media_roots
 from ownershift.plans.apply import write_assets
 from ownershift.plans.catalog import load_catalog
 from ownershift.plans.migration import MigrationJob
@@ -74,6 +75,40 @@ def migrate_filtered(
     return paths.select("kind", "row_id", "asset_id", F.col("ownerId").alias("owner_id"), "path")
 
 
+def migrate_by_related_tables(
+    spark: SparkSession, data_dir: str, migration: Migration = examples.NEW_TO_FAMILY
+) -> DataFrame:
+    """Migrate with a filter that looks into other catalog tables, and show the migrated assets.
+
+    The plan is reviewed on the way, which logs how many of the source's assets match the filter.
+    """
+    job = MigrationJob(Workspace.over(spark, data_dir, CATALOG_TABLES), migration)
+    job.plan()
+    batches.review_plan(job)
+    catalog = _try_apply(job).latest()
+    assets, files = map(filter_applied, catalog.ledgers())
+    changed = files.where("old_path != new_path").groupBy("asset_id").count()
+    rows = with_current(assets, "asset_id", catalog.read("asset"), "ownerId", *ASSET_PATH_COLUMNS)
+    return rows.join(changed, "asset_id", "left").selectExpr(
+        "asset_id AS id", "current.*", "coalesce(count, 0) AS files_changed"
+    )
+
+
+def migrate_media_roots(
+    spark: SparkSession,
+    data_dir: str,
+    migration: Migration = examples.WITHOUT_SAME_SHOTS,
+    roots: Sequence[str] = examples.MEDIA_ROOTS,
+) -> DataFrame:
+    """Migrate an account root by root, and show each planned asset as the last run leaves it."""
+    workspace = Workspace.over(spark, data_dir, CATALOG_TABLES)
+    planned = media_roots.migrate_media_roots(workspace, migration, roots)
+    asset = workspace.read("asset")
+    return with_current(planned, "asset_id", asset, "ownerId", *ASSET_PATH_COLUMNS).selectExpr(
+        "asset_id AS id", "media_root", "new_original_path", "held", "current.*"
+    )
+
+
 def migrate_in_rounds(
     spark: SparkSession, data_dir: str, migration: Migration = examples.WHOLE_ACCOUNT
 ) -> DataFrame:
@@ -108,8 +143,7 @@ def apply_duplicate_guard(
     """Try a migration into an account that may hold the same content, and list the clashes."""
     job = _run(spark, data_dir, migration)
     with job.workspace.change() as draft:
-        asset, asset_ledger = draft.read("asset"), draft.read("asset_ledger")
-        clashes = duplicate_clashes(asset, asset_ledger, job.handover)
+        clashes = duplicate_clashes(draft.read("asset"), draft.read("apply_refusal"), job.handover)
         return draft.replace("duplicate_clash", clashes)
 
 

@@ -1,7 +1,8 @@
 """What the jobs that change the catalog return, in DuckDB SQL."""
 
+from ownershift.queries import examples
 from ownershift.queries import shared_sql as sql
-from ownershift.queries.examples import FAMILY
+from ownershift.queries.examples import FAMILY, NEW_WITH_PREVIEW
 
 _FRESH_APPLY = f"{sql.file_plan()}, {sql.applied('asset_plan', 'file_plan')}"
 _STORED_APPLY = f"{sql.SAVED_ACCOUNTS}, {sql.applied()}"
@@ -58,16 +59,58 @@ SELECT round_no, batch_size,
 FROM batches b WHERE NOT EXISTS (FROM batches e WHERE e.refused AND e.round_no < b.round_no)
 WINDOW so_far AS (ORDER BY round_no)"""
 
-MIGRATE_RESUME = f"""
-WITH {sql.SAVED_ACCOUNTS}, {sql.asset_plan(sql.SAVED_FILTER)},
+RESUMED_APPLY = f"""{sql.SAVED_ACCOUNTS}, {sql.asset_plan(sql.SAVED_FILTER)},
 assets AS (
     FROM asset_ledger UNION ALL BY NAME FROM asset_plan ANTI JOIN asset_ledger USING (asset_id)),
 {sql.file_plan("assets")},
 files AS (
     FROM file_ledger UNION ALL BY NAME FROM file_plan ANTI JOIN file_ledger USING (asset_file_id)),
-{sql.applied("assets", "files")}, {sql.catalog_paths("asset_after", "file_after")}
+{sql.applied("assets", "files")}"""
+
+MIGRATE_RESUME = f"""
+WITH {RESUMED_APPLY}, {sql.catalog_paths("asset_after", "file_after")}
 SELECT paths.* FROM paths JOIN asset_after ON id = asset_id WHERE ownerId = (SELECT id FROM dest)"""
 
+MIGRATE_BY_RELATED_TABLES = f"""
+WITH {sql.accounts(dest=FAMILY)}, {sql.asset_plan(NEW_WITH_PREVIEW)}, {_FRESH_APPLY}
+SELECT * EXCLUDE (migrated, updatedAt),
+       (SELECT count(*) FROM file_plan WHERE asset_id = id AND old_path <> new_path)
+           AS files_changed
+FROM asset_after WHERE migrated"""
+
+
+def _root_run(number: int, root: str) -> str:
+    """``plan<number>`` on ``asset<number - 1>``, and ``asset<number>``: the table after it."""
+    before = f"asset{number - 1}"
+    return f"""plan{number} AS (
+    SELECT id, '{root}' AS media_root,
+           {sql.rewritten("originalPath", "upload", "library", root=root)} AS new_original_path,
+           {sql.rewritten("encodedVideoPath", "encoded-video", root=root)} AS new_encoded,
+           {sql.rewritten("sidecarPath", "upload", root=root)} AS new_sidecar,
+           (SELECT count(*) FROM {before} d WHERE d.ownerId = (SELECT id FROM dest)
+               AND d.originalFileName = a.originalFileName AND d.fileCreatedAt = a.fileCreatedAt)
+               AS held
+    FROM {before} a
+    WHERE ownerId = (SELECT id FROM src) AND NOT isExternal
+        AND starts_with(originalPath, '{root}/')),
+asset{number} AS (
+    SELECT a.* REPLACE (
+        if(p.id IS NULL, ownerId, (SELECT id FROM dest)) AS ownerId,
+        coalesce(new_original_path, originalPath) AS originalPath,
+        coalesce(new_encoded, encodedVideoPath) AS encodedVideoPath,
+        coalesce(new_sidecar, sidecarPath) AS sidecarPath)
+    FROM {before} a
+    LEFT JOIN (FROM plan{number} QUALIFY max(held) OVER () = 0) p ON p.id = a.id)"""
+
+
+_RUNS = dict(enumerate(examples.MEDIA_ROOTS, 1))
+
+MIGRATE_MEDIA_ROOTS = f"""
+WITH {sql.accounts()}, asset0 AS (FROM asset), {", ".join(_root_run(*run) for run in _RUNS.items())}
+SELECT id, media_root, new_original_path, held, ownerId, originalPath, encodedVideoPath, sidecarPath
+FROM ({" UNION ALL ".join(f"FROM plan{number}" for number in _RUNS)})
+JOIN asset{len(_RUNS)} USING (id)"""
+
 APPLY_ASSETS = f"WITH {_STORED_APPLY} SELECT * EXCLUDE (migrated) FROM asset_after"
 
 APPLY_ASSET_FILES = f"WITH {_STORED_APPLY} FROM file_after"

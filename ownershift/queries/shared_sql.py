@@ -62,11 +62,11 @@ def accounts(src: str | None = STUDIO, dest: str | None = ARCHIVE) -> str:
     )
 
 
-def rewritten(path: str, *trees: str) -> str:
+def rewritten(path: str, *trees: str, root: str = "/data") -> str:
     """The path with the folders of ``src`` in these trees replaced by those of ``dest``."""
     for tree in trees:
         name = "label" if tree == "library" else "id"
-        old, new = (f"'/data/{tree}/' || (SELECT {name} FROM {side})" for side in ("src", "dest"))
+        old, new = (f"'{root}/{tree}/' || (SELECT {name} FROM {side})" for side in ("src", "dest"))
         path = f"replace({path}, {old}, {new})"
     return path
 

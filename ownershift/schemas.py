@@ -130,6 +130,10 @@ MOVE_LOG = _table(
     logged_at="timestamp",
 )
 
+MOVE_QUEUE = _table(move_id="long", old_path="string", new_path="string?")
+
+CHAIN_PROGRESS = _table(chain_id="long", reached="integer", message="string?")
+
 BATCH_REPORT = _table(
     round_no="integer",
     batch_size="long",
@@ -151,12 +155,16 @@ SCHEMAS = {
     "migration_request": MIGRATION_REQUEST,
     "media_file": MEDIA_FILE,
     "move_log": MOVE_LOG,
+    "move_queue": MOVE_QUEUE,
 }
 
 CATALOG_TABLES = ("app_user", "asset", "asset_file")
 LEDGER_TABLES = ("asset_ledger", "file_ledger")
 WORK_TABLES = ("migration_state", *LEDGER_TABLES)
 
+# By default, an account may not hold two assets that agree in these columns.
+DUPLICATE_KEY = ("checksum",)
+
 
 class PathKind(NamedTuple):
     """One kind of file: its catalog column and the ledger columns that describe its move."""

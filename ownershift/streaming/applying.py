@@ -22,12 +22,19 @@ def apply_arriving_rows(
 
     Applied rows are added to ``applied_row`` and the others, with their outcome, to
     ``quarantined_row``. Rows are judged against the catalog as it was when the stream first ran, so
-    the outcome does not depend on the order in which they arrive.
+    the outcome does not depend on the order in which they arrive. For that, its owners and
+    checksums are stored once by id and once by content, so a small delivery reads little of them.
     """
 
     def merge(draft: Draft, batch: DataFrame) -> None:
-        baseline = workspace.version(draft.notes.setdefault("apply_baseline", draft.number - 1))
-        judged = stage(judge_rows(baseline.read("asset"), batch.dropDuplicates(["asset_id"])))
+        if "baseline_by_id" not in draft:
+            baseline = draft.read("asset").select("id", "ownerId", "checksum")
+            draft.replace_all(
+                baseline_by_id=baseline.orderBy("id"),
+                baseline_by_content=baseline.orderBy("ownerId", "checksum", "id").drop("id"),
+            )
+        by_id, by_content = draft.read("baseline_by_id"), draft.read("baseline_by_content")
+        judged = stage(judge_rows(by_id, batch.dropDuplicates(["asset_id"]), by_content))
         applied = judged.where("outcome = 'applied'")
         concurrently(
             draft.spark,

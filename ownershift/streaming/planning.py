@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ownershift.distributed.bloom import narrow
 from ownershift.distributed.skew import lookup
 from ownershift.operators.selection import join_children, select_assets
 from ownershift.plans.migration import RESET_NOTE, MigrationJob
@@ -41,7 +42,7 @@ def plan_arriving_assets(
     """Add each arriving asset that the migration selects to the asset ledger, if it is new."""
 
     def merge(draft: Draft, batch: DataFrame) -> None:
-        job.add_assets(draft, batch.dropDuplicates(["id"]))
+        job.add_assets(draft, batch.dropDuplicates(["id"]), order=["asset_id"])
 
     selected = _open(job, assets)
     return start_merging(selected, job.workspace, _stream_name(job, "plan_assets"), merge, every)
@@ -54,7 +55,8 @@ def plan_arriving_files(
 
     A join of the two streams would keep every file in its state forever. Here only the ids of the
     assets are kept, in ``seen_asset``. A file that comes before its asset is stored in
-    ``waiting_file``, and leaves that table when the asset arrives.
+    ``waiting_file``, and leaves that table when the asset arrives. Both tables and the ledgers are
+    kept in key order, so a small delivery reads only the pages that may hold its keys.
     """
 
     def tagged(rows: DataFrame, role: str) -> DataFrame:
@@ -68,23 +70,26 @@ def plan_arriving_files(
     name = _stream_name(job, "plan_files")
 
     def merge(draft: Draft, batch: DataFrame) -> None:
-        job.add_assets(draft, batch.where("role = 'selected'").dropDuplicates(["id"]))
+        selected = batch.where("role = 'selected'").dropDuplicates(["id"])
+        job.add_assets(draft, selected, order=["asset_id"])
         new_files = batch.where("role = 'file'").select(*_FILE_COLUMNS)
         new_assets = batch.where("role = 'asset'").select("assetId")
-        ledger = draft.read("asset_ledger")
+        concerned = batch.where("role != 'selected'").select("assetId")
+        ledger = narrow(draft.read("asset_ledger"), concerned.toDF("asset_id"))
         candidates, known = new_files, new_assets.union(ledger.select("asset_id"))
         if has_merged(draft, name):
-            candidates = candidates.union(draft.read("waiting_file"))
-            known = known.union(draft.read("seen_asset"))
+            candidates = candidates.union(narrow(draft.read("waiting_file"), new_assets))
+            known = known.union(narrow(draft.read("seen_asset"), new_files.select("assetId")))
             draft.rewrite("waiting_file", new_assets, lambda rows: _without(rows, new_assets))
         else:
             draft.truncate("waiting_file")
             draft.truncate("seen_asset")
+        children = join_children(candidates, ledger).dropDuplicates(["id"])
         concurrently(
             draft.spark,
-            lambda: job.add_files(draft, join_children(candidates, ledger).dropDuplicates(["id"])),
-            lambda: draft.append("waiting_file", _without(new_files, known)),
-            lambda: draft.append("seen_asset", new_assets),
+            lambda: job.add_files(draft, children, order=["asset_file_id"]),
+            lambda: draft.append("waiting_file", _without(new_files, known), order=["assetId"]),
+            lambda: draft.append("seen_asset", new_assets, order=["assetId"]),
         )
 
     return start_merging(arrivals, job.workspace, name, merge, every)

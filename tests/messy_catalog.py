@@ -7,7 +7,7 @@ import random
 import uuid
 from datetime import UTC, datetime, timedelta
 
-from ownershift.schemas import ASSET_PATHS, THUMB
+from ownershift.schemas import ASSET_PATHS, MOVE_QUEUE, THUMB
 
 _LABELS = {
     "studio": "studio",
@@ -120,7 +120,10 @@ class _Builder:
         parent = self.skewed(assets)
         path = self.path({"id": parent["ownerId"], "storageLabel": None}, "thumbs")
         return {
-            "id": id, "assetId": self.mostly(parent["id"], "gone"), "path": self.mostly(path, "")
+            "id": id,
+            "assetId": self.mostly(parent["id"], "gone"),
+            "path": self.mostly(path, ""),
+            "type": "preview" if id < "8" else "thumbnail",
         }
 
     def ledger_row(self, row, kinds):
@@ -190,6 +193,21 @@ class _Builder:
         repeated = rows + [self.skewed(rows) for _ in range(len(rows) // 2)]
         return self.random.sample(repeated, len(repeated))
 
+    def move_queue(self, files):
+        """Chains and rings of listed files, then faulty moves that often share their paths."""
+        paths = dict.fromkeys(file["path"] for file in files)
+        plain = [path for path in paths if path.startswith("/data/") and "/../" not in path]
+        pairs = []
+        for length in (1, 2, 2, 3, 4, 5, 8, 8, 9, 16, 17, 37):
+            own, plain = plain[:length], plain[length:]
+            end = self.one_of(own[0], own[0], f"{own[0]} free", f"{own[0]} free", plain.pop())
+            pairs += zip(own, [*own[1:], end])
+        olds = [*plain[:12], pairs[9][0], "/data/absent", "", "/data2/x"]
+        news = ["/data/wanted", None, "", "/data/a//b", "/data/./b", "/data/a/", "/data/..", *olds]
+        pairs += [(self.skewed(olds), self.skewed(news)) for _ in range(70)] + pairs[:4]
+        ids = self.random.sample(range(-50, 500), len(pairs))
+        return [dict(zip(MOVE_QUEUE.names, (id, *pair))) for id, pair in zip(ids, pairs)]
+
     def listing(self, paths):
         files = [
             path for path in dict.fromkeys(paths) if path and "//" not in path and self.chance(0.7)
@@ -205,7 +223,7 @@ class _Builder:
 
 
 def tables(seed, obstacles=False):
-    """All nine tables. With ``obstacles``, some rows refuse the worked migrations' apply."""
+    """All tables. With ``obstacles``, some rows refuse the worked migrations' apply."""
     build = _Builder(seed, obstacles)
     assets = [build.asset(id) for id in build.asset_ids]
     file_ids = build.asset_ids[:100] + [build.new_id() for _ in range(300)]
@@ -229,7 +247,7 @@ def tables(seed, obstacles=False):
     ]
     named = [row.get(kind.column) for row in assets + files for kind in (*ASSET_PATHS, THUMB)]
     saved = {"src_user": field["email"], "asset_filter": "\"createdAt\" >= '2025-08-26'"}
-    return {
+    built = {
         "app_user": list(build.users.values()),
         "asset": assets,
         "asset_file": files,
@@ -243,3 +261,4 @@ def tables(seed, obstacles=False):
         "media_file": build.listing(named + [path for pair in pairs for path in pair]),
         "move_log": build.with_copies([build.attempt(number, pairs) for number in range(240)]),
     }
+    return built | {"move_queue": build.move_queue(built["media_file"])}
