@@ -14,10 +14,13 @@ from ownershift.plans.batches import BatchReview, migrate_batch, migrate_in_roun
 from ownershift.plans.catalog import load_catalog
 from ownershift.plans.file_moves import move_files
 from ownershift.plans.in_database import DatabaseMigration
+from ownershift.plans.media_roots import migrate_media_roots
 from ownershift.plans.migration import MigrationJob, migrate
+from ownershift.plans.ordered_moves import move_in_phases, plan_move_order
 from ownershift.plans.rollback import roll_back
 from ownershift.session import build_session
 from ownershift.sources.jdbc import JdbcDatabase
+from ownershift.sources.media_tree import MediaTree
 from ownershift.sources.sqlite import SqliteDatabase
 from ownershift.sources.workspace import Workspace
 
@@ -30,6 +33,7 @@ __all__ = [
     "InvalidFilter",
     "InvalidTable",
     "JdbcDatabase",
+    "MediaTree",
     "Migration",
     "MigrationError",
     "MigrationJob",
@@ -41,7 +45,10 @@ __all__ = [
     "migrate",
     "migrate_batch",
     "migrate_in_rounds",
+    "migrate_media_roots",
     "move_files",
+    "move_in_phases",
+    "plan_move_order",
     "review_plan",
     "roll_back",
 ]

@@ -54,6 +54,11 @@ def canonical(path: Column) -> Column:
     return F.regexp_replace(path, r"/(?:\.?/)++", "/")
 
 
+def is_plain_path(path: Column) -> Column:
+    """True if the path lies under the media root, with no empty, ``.`` or ``..`` segment."""
+    return path.isNotNull() & is_under(path) & ~path.rlike(r"/\.{0,2}(?:/|\z)")
+
+
 def has_parent_segment(path: Column) -> Column:
     """True if one of the slash-separated segments is exactly ``..``."""
     return F.concat(F.lit("/"), path, F.lit("/")).contains("/../")

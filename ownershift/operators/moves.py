@@ -9,38 +9,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ownershift.distributed.skew import lookup
-from ownershift.functions.paths import canonical, has_parent_segment, is_under
+from ownershift.functions.paths import MEDIA_ROOT, canonical, has_parent_segment, is_under
 from ownershift.operators.ledger import ledger_key
 from ownershift.schemas import MOVE_LOG, THUMB
 
 
 def is_done() -> Column:
     """Whether a move's ``status`` means that the file is where the catalog expects it."""
-    return F.col("status").isin("noop", "moved", "already_moved")
+    return F.col("status").isin("noop", "moved", "copied", "already_moved")
 
 
-def stays_in_tree(*columns: str) -> Column:
+def stays_in_tree(*columns: str, root: str = MEDIA_ROOT) -> Column:
     """True if none of the paths in these columns can lead out of the media root."""
     paths = map(F.col, columns)
-    return reduce(and_, (is_under(path) & ~has_parent_segment(path) for path in paths))
+    return reduce(and_, (is_under(path, root) & ~has_parent_segment(path) for path in paths))
 
 
-def screen_moves(moves: DataFrame) -> DataFrame:
+def screen_moves(moves: DataFrame, root: str = MEDIA_ROOT) -> DataFrame:
     """Add the ``status`` that the paths alone decide; null means that the files must be looked at.
 
     ``error``: a path is null or leaves the media root. ``noop``: both are equal. ``conflict``:
-    another move uses one of the two files. What remains touches disjoint files, so tasks can carry
-    it out in any order without locks.
+    another move uses one of the two paths, compared exactly.
     """
     old, new = F.col("old_path"), F.col("new_path")
     status = (
         F.when(old.isNull() | new.isNull(), "error")
         .when(old == new, "noop")
-        .when(~stays_in_tree("old_path", "new_path"), "error")
+        .when(~stays_in_tree("old_path", "new_path", root=root), "error")
     )
     screened = moves.withColumn("status", status)
     uses = screened.where(F.col("status").isNull()).select(
-        "kind", "row_id", F.explode(F.array(canonical(old), canonical(new))).alias("path")
+        "kind", "row_id", F.explode(F.array(old, new)).alias("path")
     )
     shared = uses.groupBy("path").count().where(F.col("count") > 1).select("path")
     contested = lookup(uses, shared, "path", "left_semi").select("kind", "row_id").distinct()
@@ -49,6 +48,30 @@ def screen_moves(moves: DataFrame) -> DataFrame:
     return judged.select(*moves.columns, F.coalesce("status", "clash").alias("status"))
 
 
+def has_odd_spelling() -> Column:
+    """Whether a path of the move has an empty or ``.`` segment, which a file system skips."""
+    old, new = F.col("old_path"), F.col("new_path")
+    return (canonical(old) != old) | (canonical(new) != new)
+
+
+def settle_spellings(verdicts: DataFrame) -> DataFrame:
+    """Where moves that are to run reach one file by different spellings, only the first may run.
+
+    The others get the status ``error``. What remains touches disjoint files, so tasks can carry it
+    out in any order without locks.
+    """
+    move = F.struct("kind", "row_id").alias("move")
+    files = F.explode(F.array(canonical(F.col("old_path")), canonical(F.col("new_path"))))
+    uses = verdicts.where(F.col("status") == "moved").select(move, files.alias("file"))
+    firsts = uses.groupBy("file").agg(F.min("move").alias("first"))
+    losers = lookup(uses, firsts, "file").where("move != first").select("move.*").distinct()
+    reason = F.lit("another move uses this file under a different spelling")
+    judged = verdicts.join(losers.withColumn("reason", reason), ["kind", "row_id"], "left")
+    status = F.when(F.isnull("reason"), F.col("status")).otherwise("error")
+    settled = judged.withColumns({"status": status, "message": F.coalesce("reason", "message")})
+    return settled.select(verdicts.columns)
+
+
 def as_log_rows(outcomes: DataFrame, run_id: int) -> DataFrame:
     """``move_log`` rows for the moves of one run that had anything to do."""
     values = {

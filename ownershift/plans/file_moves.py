@@ -10,13 +10,27 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ownershift.functions.paths import MEDIA_ROOT
 from ownershift.operators.manifest import outstanding_moves
 from ownershift.operators.move_history import logged_progress
-from ownershift.operators.moves import as_log_rows, is_done, record_progress, screen_moves
+from ownershift.operators.moves import (
+    as_log_rows,
+    has_odd_spelling,
+    is_done,
+    record_progress,
+    screen_moves,
+    settle_spellings,
+)
 from ownershift.plans.steps import unmoved_note
 from ownershift.schemas import LEDGER_TABLES
 from ownershift.session import concurrently
-from ownershift.sources.media_tree import judge_moves, perform_moves, require_media_root
+from ownershift.sources.media_tree import (
+    MediaTree,
+    TreeKind,
+    judge_moves,
+    perform_moves,
+    require_media_root,
+)
 from ownershift.sources.scratch import stage, store_and_measure
 from ownershift.sources.workspace import Draft, Workspace
 
@@ -24,7 +38,11 @@ log = logging.getLogger(__name__)
 
 
 def run_moves(
-    moves: DataFrame, media_dir: str, store: Callable[[DataFrame], DataFrame]
+    moves: DataFrame,
+    media_dir: str,
+    store: Callable[[DataFrame], DataFrame],
+    media_root: str = MEDIA_ROOT,
+    tree: TreeKind = MediaTree,
 ) -> DataFrame:
     """Carry out ``(kind, row_id, old_path, new_path)`` while ``store`` writes each one's status.
 
@@ -33,10 +51,20 @@ def run_moves(
     and a failed move does not stop the others.
     """
     require_media_root(moves.sparkSession, media_dir)
-    verdicts = stage(judge_moves(screen_moves(moves), media_dir))
-    to_do = verdicts.withColumn("status", F.nullif("status", F.lit("moved")))
+    media_root = media_root.rstrip("/")
+    open_tree, is_to_run = partial(tree, media_dir, media_root), F.col("status") == "moved"
+    verdicts, measured = store_and_measure(
+        judge_moves(screen_moves(moves, media_root), open_tree),
+        odd=F.count_if(is_to_run & has_odd_spelling()),
+    )
+    if measured["odd"]:
+        verdicts = stage(settle_spellings(verdicts))
+    to_do = verdicts.where(is_to_run).withColumn("status", F.lit(None).cast("string"))
     outcomes, tally = store_and_measure(
-        perform_moves(to_do, media_dir), store, all=F.count("*"), failed=F.count_if(~is_done())
+        perform_moves(to_do, open_tree).union(verdicts.where(~is_to_run)),
+        store,
+        all=F.count("*"),
+        failed=F.count_if(~is_done()),
     )
     if not tally["all"]:
         log.warning("there were no files to move")
@@ -57,15 +85,17 @@ def _log_attempts(draft: Draft, outcomes: DataFrame) -> None:
     draft.append("move_log", as_log_rows(outcomes, run_id=time.time_ns() // 10**6))
 
 
-def move_files(workspace: Workspace, media_dir: str) -> DataFrame:
+def move_files(workspace: Workspace, media_dir: str, tree: TreeKind = MediaTree) -> DataFrame:
     """Move the files that the committed catalog expects elsewhere, and return each move's status.
 
     It needs only the ledgers and the tree, so after a stop it can simply be run again: a file that
     has reached its place counts as done. Every attempt is added to the table ``move_log``.
+    ``tree`` opens the files in each task; see ``MediaTree`` for moves between file systems.
     """
     with workspace.change() as draft:
         moves = outstanding_moves(*draft.ledgers())
-        outcomes = run_moves(moves, media_dir, partial(draft.replace, "move_outcome"))
+        root = draft.notes.get("media_root", MEDIA_ROOT)
+        outcomes = run_moves(moves, media_dir, partial(draft.replace, "move_outcome"), root, tree)
         concurrently(
             draft.spark,
             lambda: _flag_moved_rows(draft, outcomes.withColumn("is_done", is_done())),
@@ -75,17 +105,27 @@ def move_files(workspace: Workspace, media_dir: str) -> DataFrame:
 
 
 def move_listed_files(
-    workspace: Workspace, table: str, media_dir: str, version: int | None = None
+    workspace: Workspace,
+    table: str,
+    media_dir: str,
+    version: int | None = None,
+    media_root: str = MEDIA_ROOT,
+    tree: TreeKind = MediaTree,
 ) -> DataFrame:
     """Carry out a stored move list, such as that of a rollback or a bulk job; safe to repeat.
 
-    ``version`` reaches a list that a later job has replaced.
+    ``version`` reaches a list that a later job has replaced. Of a list for several media roots,
+    only the moves of ``media_root`` are taken.
     """
-    moves = workspace.read(table, version).select("kind", "row_id", "old_path", "new_path")
+    listed = workspace.read(table, version)
+    if "media_root" in listed.columns:
+        listed = listed.where(F.col("media_root") == media_root)
+    moves = listed.select("kind", "row_id", "old_path", "new_path")
     with workspace.change() as draft:
         if version is None:
             draft.notes.pop(unmoved_note(table), None)
-        outcomes = run_moves(moves, media_dir, partial(draft.replace, "move_outcome"))
+        store = partial(draft.replace, "move_outcome")
+        outcomes = run_moves(moves, media_dir, store, media_root, tree)
         _log_attempts(draft, outcomes)
     return outcomes
 

@@ -8,6 +8,7 @@ from ownershift.operators import move_history
 from ownershift.operators.ledger import both_ledgers
 from ownershift.operators.manifest import move_manifest
 from ownershift.plans.file_moves import record_logged_moves
+from ownershift.plans.ordered_moves import plan_move_order
 from ownershift.plans.steps import export_move_script
 from ownershift.schemas import LEDGER_TABLES
 from ownershift.sources.tables import read_table, read_tables
@@ -22,6 +23,13 @@ def move_script_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return moves.select("kind", "row_id", "command")
 
 
+def move_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order queued moves that form chains, swaps or rings into phases, and store the renames."""
+    tables = read_tables(spark, data_dir, "move_queue", "media_file")
+    ordered = plan_move_order(Workspace.new(spark), *tables)
+    return ordered.select("move_id", "status", "phase", "parked")
+
+
 def record_moved_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the mover's log into the ledgers, so that finished moves are not listed again."""
     workspace = Workspace.over(spark, data_dir, LEDGER_TABLES)

@@ -42,3 +42,38 @@ SELECT run_id, count(*) AS attempts, count(*) FILTER (exit_code = 0) AS succeede
        coalesce(sum(size_bytes) FILTER (exit_code = 0), 0)::BIGINT AS bytes_moved,
        min(started_at) AS first_at, max(started_at) AS last_at
 FROM attempts GROUP BY run_id"""
+
+
+def _is_plain(path: str) -> str:
+    has_odd_segment = f"list_has_any(string_split({path}, '/')[2:], ['', '.', '..'])"
+    return f"starts_with({path}, '/data/') AND NOT {has_odd_segment}"
+
+
+MOVE_ORDER = f"""
+WITH RECURSIVE screened AS (
+    SELECT *, CASE
+        WHEN ({_is_plain("old_path")} AND {_is_plain("new_path")}) IS NOT true THEN 'invalid'
+        WHEN old_path = new_path THEN 'noop'
+        WHEN move_id > min(move_id) OVER (PARTITION BY old_path, new_path) THEN 'repeat'
+        WHEN old_path NOT IN (SELECT path FROM media_file) THEN 'missing' END AS settled
+    FROM move_queue),
+alone AS (
+    FROM screened WHERE settled IS NULL
+    QUALIFY count(*) OVER (PARTITION BY old_path) + count(*) OVER (PARTITION BY new_path) = 2),
+waits AS (
+    SELECT m.move_id, a.move_id AS ahead, m.new_path IN (SELECT path FROM media_file) AS is_held
+    FROM alone m LEFT JOIN alone a ON a.old_path = m.new_path),
+over_larger_ids AS (
+    SELECT move_id AS origin, ahead FROM waits
+    UNION ALL SELECT origin, w.ahead FROM over_larger_ids o
+    JOIN waits w ON w.move_id = o.ahead AND o.ahead > origin),
+parked AS (SELECT origin FROM over_larger_ids WHERE ahead = origin),
+phased AS (
+    SELECT move_id, 1 AS phase FROM waits WHERE NOT is_held OR ahead IN (FROM parked)
+    UNION ALL SELECT w.move_id, phase + 1 FROM phased p
+    JOIN waits w ON w.ahead = p.move_id WHERE p.move_id NOT IN (FROM parked))
+SELECT move_id, coalesce(settled, CASE
+           WHEN is_held IS NULL THEN 'conflict' WHEN phase IS NULL THEN 'blocked' ELSE 'ready' END)
+           AS status,
+       phase, move_id IN (FROM parked) AS parked
+FROM screened LEFT JOIN waits USING (move_id) LEFT JOIN phased USING (move_id)"""

@@ -1,15 +1,20 @@
 """List, inspect and move the media files themselves, on the executors.
 
 ``media_dir`` is where the executors see the media root: a shared mount, or a URI that
-``pyarrow.fs`` can open. Files are only ever renamed, and no shell is involved.
+``pyarrow.fs`` can open. Files are renamed or, between two file systems, copied. The library deletes
+none of them, and no shell is involved.
 """
 
 from __future__ import annotations
 
 import errno
+import fcntl
+import filecmp
+import hashlib
 import math
 import os
 import posixpath
+import shutil
 import sys
 import time
 from collections.abc import Callable, Iterator
@@ -48,10 +53,56 @@ _THREADS_PER_TASK = 8
 _MOVES_PER_TURN = 256
 
 
+def _sync(location: str) -> None:
+    descriptor = os.open(location, os.O_RDONLY)
+    try:
+        os.fsync(descriptor)
+    finally:
+        os.close(descriptor)
+
+
+def _copy_whole(old: str, new: str) -> None:
+    """Copy a file with its permissions and times, so that it appears complete or not at all.
+
+    It is written under a hidden name, which the next attempt takes over if this one is cut short.
+    """
+    folder, name = posixpath.split(new)
+    hidden = f"{folder}/.{hashlib.sha256(os.fsencode(name)).hexdigest()}.part"
+    flags = os.O_WRONLY | os.O_CREAT | os.O_NOFOLLOW
+    with open(old, "rb") as source, open(os.open(hidden, flags, 0o600), "wb") as copy:
+        fcntl.flock(copy, fcntl.LOCK_EX)
+        if not os.path.samestat(os.fstat(copy.fileno()), os.stat(hidden)):
+            raise FileExistsError(errno.EEXIST, "another attempt has made the copy", new)
+        try:
+            copy.truncate()
+            shutil.copyfileobj(source, copy)
+            copy.flush()
+            shutil.copystat(old, hidden)
+            os.fsync(copy.fileno())
+            if os.path.lexists(new):
+                raise FileExistsError(errno.EEXIST, "the target exists", new)
+            os.rename(hidden, new)
+        except OSError:
+            os.remove(hidden)
+            raise
+    _sync(folder)
+
+
 class MediaTree:
-    """The media files as one task sees them. Paths are the catalog's, from the media root on."""
+    """The media files as one task sees them. Paths are the catalog's, from ``media_root`` on.
+
+    A file cannot be renamed onto another file system. It is then ``copied``, and its original stays
+    unless the owner of the files passes ``remove_original``, such as ``os.remove``. That is called
+    with the original's location once the copy is complete, and makes the move end as ``moved``.
+    """
 
-    def __init__(self, media_dir: str):
+    def __init__(
+        self,
+        media_dir: str,
+        media_root: str = MEDIA_ROOT,
+        remove_original: Callable[[str], None] | None = None,
+    ):
+        self._media_root, self._remove_original = media_root, remove_original
         self.storage, base = FileSystem.from_uri(media_dir)
         self._is_local = isinstance(self.storage, LocalFileSystem)
         self._base = (os.path.realpath(base) if self._is_local else base).rstrip("/")
@@ -67,7 +118,7 @@ class MediaTree:
 
     def locate(self, path: str) -> str:
         """Where a catalog path lies in the storage; a link that leads out of it is an error."""
-        location = self._base + path.removeprefix(MEDIA_ROOT)
+        location = self._base + path.removeprefix(self._media_root)
         if not self._is_inside(posixpath.dirname(location)):
             raise PermissionError(errno.EACCES, "outside the media tree", path)
         return location
@@ -84,25 +135,65 @@ class MediaTree:
         """The number of bytes of a file, or ``None`` if there is no such file."""
         return self.storage.get_file_info(self.locate(path)).size
 
+    def is_free(self, path: str) -> bool:
+        """Whether nothing lies at the path, not even a folder or a broken link."""
+        return self._type_at(path) == FileType.NotFound and not self._is_link(self.locate(path))
+
+    def has_file(self, path: str) -> bool:
+        return self._type_at(path) == FileType.File
+
+    def rename(self, old: str, new: str) -> None:
+        """Rename between two locations in the storage."""
+        self.storage.move(old, new)
+
+    def volume(self, location: str) -> object:
+        """What tells the file system of an existing file from the others."""
+        return os.stat(location).st_dev if self._is_local else None
+
+    def _was_copied(self, old: str, new: str) -> bool:
+        """Whether a move between file systems has stopped after its copy was complete."""
+        if self.volume(old) == self.volume(new) or os.path.samefile(old, new):
+            return False
+        same_time = os.stat(old).st_mtime_ns == os.stat(new).st_mtime_ns
+        return same_time and filecmp.cmp(old, new, shallow=False)
+
     def judge(self, old_path: str, new_path: str) -> str:
         """The status that a move would get, from which of its two files exist."""
-        at_old, at_new = (self._type_at(path) == FileType.File for path in (old_path, new_path))
-        if at_old:
-            return "conflict" if at_new else "moved"
-        return "already_moved" if at_new else "missing"
+        at_old, at_new = self.has_file(old_path), self.has_file(new_path)
+        if not (at_old and at_new):
+            return "moved" if at_old else "already_moved" if at_new else "missing"
+        old, new = (posixpath.normpath(self.locate(path)) for path in (old_path, new_path))
+        if old == new:
+            return "already_moved"
+        return "moved" if self._was_copied(old, new) else "conflict"
 
     def move(self, old_path: str, new_path: str) -> str:
         """Move a file unless its target exists. A second attempt at the same move also succeeds."""
         try:
-            if self._type_at(new_path) != FileType.NotFound:
-                raise FileExistsError(errno.EEXIST, "the target exists", new_path)
-            self.make_folder(posixpath.dirname(self.locate(new_path)))
-            self.storage.move(self.locate(old_path), self.locate(new_path))
+            return self._move(old_path, new_path)
         except OSError:
             if self.judge(old_path, new_path) != "already_moved":
                 raise
         return "moved"
 
+    def _move(self, old_path: str, new_path: str) -> str:
+        old, new = self.locate(old_path), self.locate(new_path)
+        if self.is_free(new_path):
+            self.make_folder(posixpath.dirname(new))
+            try:
+                self.rename(old, new)
+                return "moved"
+            except OSError as error:
+                if error.errno != errno.EXDEV:
+                    raise
+            _copy_whole(old, new)
+        elif not self._was_copied(old, new):
+            raise FileExistsError(errno.EEXIST, "the target exists", new_path)
+        if self._remove_original is None:
+            return "copied"
+        self._remove_original(old)
+        return "moved"
+
     def entries(self, folder: str, recursive: bool) -> Iterator[dict]:
         """A folder's files and subfolders, which are entered if ``recursive``; links never are."""
         for info in self.storage.get_file_info(FileSelector(self.locate(f"{folder}/"))):
@@ -116,6 +207,11 @@ class MediaTree:
                     yield {"path": path, "is_folder": True}
 
 
+# Opens the tree in a task, given the media folder and the media root.
+TreeKind = Callable[[str, str], MediaTree]
+OpenTree = Callable[[], MediaTree]
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """File work is slow per row, so use every core even for rows that are few bytes."""
     spark = rows.sparkSession
@@ -148,9 +244,11 @@ def _perform(tree: MediaTree, old_path: str, new_path: str) -> dict:
 
 
 def _set_statuses(
-    step: Callable[[MediaTree, str, str], dict], media_dir: str, batches: Iterator[pa.RecordBatch]
+    step: Callable[[MediaTree, str, str], dict],
+    open_tree: OpenTree,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    tree = MediaTree(media_dir)
+    tree = open_tree()
 
     def attempt(move: dict) -> dict:
         if move["status"] is not None:
@@ -167,21 +265,21 @@ def _set_statuses(
             yield pa.RecordBatch.from_pylist(list(chain.from_iterable(done)), batch.schema)
 
 
-def _for_open_moves(moves: DataFrame, step: Callable, media_dir: str) -> DataFrame:
+def _for_open_moves(moves: DataFrame, step: Callable, open_tree: OpenTree) -> DataFrame:
     absent = {name: dtype for name, dtype in MOVE_DETAILS.items() if name not in moves.columns}
     moves = moves.withColumns({name: F.lit(None).cast(dtype) for name, dtype in absent.items()})
     schema = ", ".join(f"`{name}` {dtype}" for name, dtype in moves.dtypes)
-    return spread(moves, "row_id").mapInArrow(partial(_set_statuses, step, media_dir), schema)
+    return spread(moves, "row_id").mapInArrow(partial(_set_statuses, step, open_tree), schema)
 
 
-def judge_moves(moves: DataFrame, media_dir: str) -> DataFrame:
+def judge_moves(moves: DataFrame, open_tree: OpenTree) -> DataFrame:
     """Fill each null ``status`` by looking at the files. Nothing is changed."""
-    return _for_open_moves(moves, _judge, media_dir)
+    return _for_open_moves(moves, _judge, open_tree)
 
 
-def perform_moves(moves: DataFrame, media_dir: str) -> DataFrame:
+def perform_moves(moves: DataFrame, open_tree: OpenTree) -> DataFrame:
     """When computed, carry out each move with a null ``status``: ``moved``, or else ``error``."""
-    return _for_open_moves(moves, _perform, media_dir)
+    return _for_open_moves(moves, _perform, open_tree)
 
 
 def _open_folders(

@@ -1,6 +1,10 @@
 """Moving files never overwrites, loses or escapes, and can be repeated."""
 
+import errno
+import os
+import shutil
 from datetime import timedelta
+from functools import partial
 
 import pytest
 
@@ -17,7 +21,12 @@ MOVES = {
     "both there": ("/data/a/3", "/data/b/3", "conflict"),
     "neither there": ("/data/a/4", "/data/b/4", "missing"),
     "same target": ("/data/a/5", "/data/b/same", "conflict"),
-    "same target, other spelling": ("/data/a/6", "/data/b/.//same", "conflict"),
+    "same target too": ("/data/a/6", "/data/b/same", "conflict"),
+    "spelling 1": ("/data/a/15", "/data/b/twice", "moved"),
+    "spelling 2": ("/data/a/16", "/data/b/.//twice", "error"),
+    "spelling 0, without a file": ("/data/a/17", "/data/b//twice", "missing"),
+    "respelled, without a file": ("/data/d//y", "/data/d/y", "missing"),
+    "respelled": ("/data/a//18", "/data/a/18", "already_moved"),
     "chain start": ("/data/a/7", "/data/a/8", "conflict"),
     "chain end": ("/data/a/8", "/data/a/9", "conflict"),
     "onto itself": ("/data/a/1", "/data/a/1", "noop"),
@@ -32,7 +41,7 @@ MOVES = {
     "a folder is no file": ("/data/a", "/data/c", "missing"),
 }
 FILES = [
-    *(f"/data/a/{number}" for number in (1, 3, 5, 6, 7, 8, 10, 11, 12, 13, 14)),
+    *(f"/data/a/{number}" for number in (1, 3, 5, 6, 7, 8, 10, 11, 12, 13, 14, 15, 16, 18)),
     "/data/b/2",
     "/data/b/3",
     MOVES["odd name"][0],
@@ -88,7 +97,8 @@ def test_each_move_gets_its_status_and_a_second_run_moves_nothing(workspace, tmp
     failures = sum(not is_done for is_done in done.values()) + 1
     moved_bytes = sum(len(path.encode()) for path in moved)
     totals = [(run.succeeded, run.failed, run.bytes_moved) for run in runs]
-    assert totals == [(3, failures, moved_bytes), (0, failures, 0)]
+    # The second time, the other spelling of a filled target finds a file there.
+    assert totals == [(5, failures, moved_bytes), (1, failures - 1, 0)]
     assert runs[1].last_at - runs[0].first_at < timedelta(minutes=10)
 
 
@@ -110,6 +120,71 @@ def test_a_target_that_appears_after_the_verdict_is_not_overwritten(tmp_path):
     assert tree_contents(tmp_path) == {"/data/a": "/data/a", "/data/b": "/data/b"}
 
 
+@pytest.fixture
+def two_volumes():
+    """A kind of tree in which the folder ``a`` acts as a file system of its own."""
+
+    class TwoVolumes(MediaTree):
+        def volume(self, location):
+            return location.startswith(self.locate("/data/a/"))
+
+        def rename(self, old, new):
+            if self.volume(old) != self.volume(new):
+                raise OSError(errno.EXDEV, "made up for the test")
+            super().rename(old, new)
+
+    return TwoVolumes
+
+
+@pytest.mark.parametrize(("remove", "status"), [(os.remove, "moved"), (None, "copied")])
+def test_a_file_crosses_volumes_and_goes_only_if_its_owner_removes_it(
+    workspace, tmp_path, two_volumes, remove, status
+):
+    media_dir, old = fill_tree(tmp_path / "media", ["/data/a/1"]), tmp_path / "media/a/1"
+    old.chmod(0o640)
+    os.utime(old, ns=(5, 123_456_789))
+    outcomes = move_files(workspace, media_dir, partial(two_volumes, remove_original=remove))
+    assert mapping(outcomes, "row_id", "status")["plain"] == status
+    assert mapping(workspace.read("file_ledger"), "asset_file_id", "is_file_moved")["plain"]
+    places = ["/data/new/deep/1"] if remove else ["/data/new/deep/1", "/data/a/1"]
+    assert tree_contents(media_dir) == dict.fromkeys(places, "/data/a/1")
+    new = (tmp_path / "media/new/deep/1").stat()
+    assert (new.st_mode & 0o777, new.st_mtime_ns) == (0o640, 123_456_789)
+
+
+@pytest.mark.parametrize("failure", [OSError, KeyboardInterrupt])
+def test_a_retry_finishes_a_crossing_that_was_cut_short(tmp_path, two_volumes, failure):
+    def fail(*_):
+        raise failure
+
+    def write_too_much_and_fail(source, copy):
+        copy.write(b"x" * 100)
+        fail()
+
+    media_dir, paths = fill_tree(tmp_path, ["/data/a/1"]), ("/data/a/1", "/data/b/1")
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(failure):
+        patch.setattr(shutil, "copyfileobj", write_too_much_and_fail)
+        two_volumes(media_dir, remove_original=os.remove).move(*paths)
+    assert "/data/b/1" not in tree_contents(media_dir)
+    with pytest.raises(failure):
+        two_volumes(media_dir, remove_original=fail).move(*paths)
+    assert tree_contents(media_dir) == dict.fromkeys(paths, "/data/a/1")
+
+    tree = two_volumes(media_dir, remove_original=os.remove)
+    assert [tree.judge(*paths), tree.move(*paths), tree.move(*paths)] == ["moved"] * 3
+    assert tree_contents(media_dir) == {"/data/b/1": "/data/a/1"}
+
+
+def test_another_file_on_the_other_volume_is_no_finished_copy(tmp_path, two_volumes):
+    paths = "/data/a/1", "/data/b/1"
+    tree = two_volumes(fill_tree(tmp_path, paths), remove_original=os.remove)
+    for path in paths:
+        os.utime(tree.locate(path), ns=(0, 0))
+    with pytest.raises(FileExistsError):
+        tree.move(*paths)
+    assert tree.judge(*paths) == "conflict" and tree_contents(tmp_path) == dict(zip(paths, paths))
+
+
 def test_listing_finds_files_at_every_depth(spark, tmp_path):
     folders = {
         "/data/top": None,
