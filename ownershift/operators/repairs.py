@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,18 +13,22 @@ from ownershift.distributed.sizes import reusable
 from ownershift.distributed.skew import lookup
 from ownershift.functions.commands import move_command
 from ownershift.functions.folders import Owner
-from ownershift.functions.paths import before_last_slash, with_tag
+from ownershift.functions.paths import LIBRARY, account_path, before_last_slash, canonical, with_tag
 from ownershift.operators.apply import with_current
 from ownershift.operators.hazards import taken_targets
 from ownershift.operators.ledger import filter_pending, ledger_key
 from ownershift.operators.manifest import catalog_paths
-from ownershift.operators.moves import stays_in_tree
+from ownershift.operators.moves import has_odd_spelling, screen_moves, stays_in_tree
+from ownershift.operators.reconcile import listed_among
 from ownershift.operators.selection import filter_eligible, filter_owner
-from ownershift.schemas import ASSET_PATH_COLUMNS, ASSET_PATHS, OLD_ASSET_VALUES, THUMB
-from ownershift.sources.scratch import stage
+from ownershift.schemas import ASSET_PATH_COLUMNS, ASSET_PATHS, OLD_ASSET_VALUES, THUMB, PathKind
+from ownershift.sources.scratch import stage, store_and_measure
 
 _TAG_LENGTH = 12
 
+# The longest file name, in bytes, that common file systems accept.
+_LONGEST_NAME = 255
+
 
 def _action(old_values: Mapping[str, str]) -> Column:
     """What to do about a ledger row beside its ``current`` catalog row; null if it is in order."""
@@ -38,7 +43,7 @@ def stale_assets(asset: DataFrame, asset_ledger: DataFrame, src: Owner) -> DataF
     It is ``dropped`` if the asset is no longer an eligible asset of the source, and ``replanned``
     if it differs from the ledger's old values.
     """
-    candidates = filter_eligible(filter_owner(asset, src))
+    candidates = filter_eligible(filter_owner(asset, src), src.media_root)
     pending = filter_pending(asset_ledger)
     rows = with_current(pending, "asset_id", candidates, *OLD_ASSET_VALUES)
     action = _action(OLD_ASSET_VALUES).alias("action")
@@ -117,28 +122,43 @@ def relocated_files(moves: DataFrame) -> DataFrame:
     return moves.where(F.col("kind") == THUMB.name).selectExpr("row_id AS id", "new_path AS path")
 
 
+def _not_free(claims: DataFrame, *in_use: DataFrame) -> DataFrame:
+    """Each ``new_path`` that is on disk, in the catalog, or claimed for two different files."""
+    is_contested = (F.min("old_path") != F.max("old_path")).alias("is_contested")
+    return (
+        taken_targets(claims, *in_use)
+        .join(claims.groupBy("new_path").agg(is_contested), "new_path")
+        .where("on_disk OR in_catalog OR is_contested")
+        .select("new_path", F.lit(True).alias("is_taken"))
+    )
+
+
+def _tagged_name(attempt: int) -> Column:
+    seed = F.concat("old_path", F.lit("/" * attempt))
+    return with_tag(F.col("taken_path"), F.left(F.md5(seed), F.lit(_TAG_LENGTH)))
+
+
 def renamed_targets(
     moves: DataFrame, asset: DataFrame, asset_file: DataFrame, media_file: DataFrame
 ) -> DataFrame:
     """The moves whose target belongs to another file, with that ``taken_path`` and a free new one.
 
     The new name gets a tag made from the old path, so files never have to be numbered against each
-    other, and rows that share one file keep sharing it.
+    other, and rows that share one file keep sharing it. If that name is taken too, it gets another
+    tag, until it is free.
     """
-    is_contested = (F.min("old_path") != F.max("old_path")).alias("is_contested")
-    taken = (
-        taken_targets(moves, asset, asset_file, media_file)
-        .join(moves.groupBy("new_path").agg(is_contested), "new_path")
-        .where("on_disk OR in_catalog OR is_contested")
-    )
-    tag = F.left(F.md5("old_path"), F.lit(_TAG_LENGTH))
-    return lookup(moves, taken, "new_path", "left_semi").select(
-        "kind",
-        "row_id",
-        "old_path",
-        F.col("new_path").alias("taken_path"),
-        with_tag(F.col("new_path"), tag).alias("new_path"),
-    )
+    in_use, claims = (asset, asset_file, media_file), moves.select("old_path", "new_path")
+    taken = lookup(moves, _not_free(claims, *in_use), "new_path", "left_semi")
+    taken = taken.selectExpr("kind", "row_id", "old_path", "new_path AS taken_path")
+    renamed = stage(taken.withColumn("new_path", _tagged_name(0)))
+    for attempt in itertools.count(1):
+        not_free = _not_free(claims.union(renamed.select(claims.columns)), *in_use)
+        checked = lookup(renamed, not_free, "new_path")
+        checked, measured = store_and_measure(checked, taken=F.count("is_taken"))
+        if not measured["taken"]:
+            return renamed
+        next_name = F.when(F.col("is_taken"), _tagged_name(attempt)).otherwise(F.col("new_path"))
+        renamed = checked.withColumn("new_path", next_name).select(renamed.columns)
 
 
 def retargeted(ledger: DataFrame, moves: DataFrame, *kinds: PathKind) -> DataFrame:
@@ -152,32 +172,56 @@ def retargeted(ledger: DataFrame, moves: DataFrame, *kinds: PathKind) -> DataFra
     return ledger.join(targets, key, "left").withColumns(values).select(ledger.columns)
 
 
-def recovery_moves(candidates: DataFrame) -> DataFrame:
-    """The moves that put lost files back, from ``reconcile.lost_file_candidates``.
+def _folders_of_move() -> list[Column]:
+    return [account_path(F.col(f"{end}_path")).folder.alias(end) for end in ("old", "new")]
+
+
+def judge_recoveries(candidates: DataFrame, known_moves: DataFrame) -> DataFrame:
+    """A move for each of ``reconcile.lost_file_candidates``, with a ``doubt`` unless it is certain.
 
-    Only certain matches count: the missing path has one candidate, and no other path has that one.
-    A path that several rows name gets a single move, under the first of them.
+    It is ``ambiguous`` unless the missing path has one candidate, and no other path has that one.
+    Cameras repeat their file names, so in the library the folders are ``unrelated`` unless one of
+    the ``known_moves`` leads from the one to the other. A path that several rows name gets a single
+    move, under the first of them.
     """
     claim = F.struct("kind", "row_id", F.col("path").alias("new_path"))
-    return (
-        candidates.where(F.col("candidates") == 1)
-        .groupBy(F.col("found_path").alias("old_path"))
-        .agg(F.min(claim).alias("claim"), (F.min("path") == F.max("path")).alias("is_certain"))
-        .where("is_certain")
-        .select("old_path", "claim.*")
-        .where(stays_in_tree("old_path", "new_path"))
-        .transform(with_command)
+    is_unique = (F.min("path") == F.max("path")) & (F.max("candidates") == 1)
+    moves = stage(
+        candidates.groupBy(F.col("found_path").alias("old_path"))
+        .agg(F.min(claim).alias("claim"), is_unique.alias("is_unique"))
+        .select("old_path", "claim.*", "is_unique")
+    )
+    old, new = (account_path(F.col(end)) for end in ("old_path", "new_path"))
+    in_library = old.fits & new.fits & (old.tree == LIBRARY) & (new.tree == LIBRARY)
+    links = known_moves.where(in_library).select(*_folders_of_move(), F.lit(True).alias("linked"))
+    doubt = (
+        F.when(~stays_in_tree("old_path", "new_path"), "unsafe_path")
+        .when(~F.col("is_unique"), "ambiguous")
+        .when(in_library & F.isnull("linked"), "unrelated")
     )
+    judged = lookup(moves.select("*", *_folders_of_move()), links.distinct(), ["old", "new"])
+    return judged.select("kind", "row_id", "old_path", "new_path", doubt.alias("doubt"))
+
+
+def _certain_sources(moves: DataFrame, media_file: DataFrame) -> DataFrame:
+    """The old paths of those screened moves whose target is free and a name that can exist."""
+    too_long = F.exists(F.split("new_path", "/"), lambda name: F.octet_length(name) > _LONGEST_NAME)
+    can_exist = ~too_long & ~F.col("new_path").endswith("/") & ~has_odd_spelling()
+    taken = listed_among(moves.select("new_path"), media_file).toDF("new_path")
+    return moves.where(can_exist).join(taken, "new_path", "left_anti").select("old_path")
 
 
 def emptied_directories(moves: DataFrame, media_file: DataFrame) -> DataFrame:
     """``(directory, files_leaving)`` for the topmost directories that the moves leave empty.
 
-    Files are first summed up per directory, so only directories are expanded into their ancestors.
+    A file counts as leaving only if the mover would not refuse its move. Files are first summed up
+    per directory, so only directories are expanded into their ancestors.
     """
-    real = moves.where("old_path != new_path")
-    ends = real.selectExpr("stack(2, old_path, 'from', new_path, 'to') AS (path, role)")
-    involved, others = sift(media_file.select("path"), ends.select("path"))
+    allowed = stage(screen_moves(moves).where(F.isnull("status")))
+    sources = _certain_sources(allowed, media_file).withColumn("role", F.lit("from"))
+    targets = allowed.select(canonical(F.col("new_path")), F.lit("to"))
+    ends = sources.union(targets).toDF("path", "role")
+    involved, others = sift(media_file.select("path"), allowed.selectExpr("old_path AS path"))
 
     def has(role: str) -> Column:
         return F.bool_or(F.col("role") == role)

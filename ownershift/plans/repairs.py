@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from ownershift.distributed.sizes import reusable
 from ownershift.operators import reconcile, repairs
 from ownershift.operators.ledger import both_ledgers
-from ownershift.operators.manifest import pending_changes
+from ownershift.operators.manifest import changed_paths, pending_changes
 from ownershift.operators.planning import plan_asset_files, plan_assets
 from ownershift.plans.migration import MigrationJob
 from ownershift.plans.steps import export_move_script, write_changes
@@ -74,10 +74,19 @@ def relocate_misplaced_files(workspace: Workspace, media_file: DataFrame) -> Dat
 
 
 def plan_recovery(workspace: Workspace, media_file: DataFrame) -> DataFrame:
-    """Store in ``recovery_move``, and return, the moves that put lost files where they belong."""
+    """Store in ``recovery_move``, and return, the moves that put lost files where they belong.
+
+    The ledgers and any ``move_log`` tell which accounts have exchanged files. Matches that are not
+    certain are set aside for a person in ``doubtful_recovery``.
+    """
     with workspace.change() as draft:
         asset, asset_file = draft.read("asset"), draft.read("asset_file")
+        known = changed_paths(*draft.ledgers()).select("old_path", "new_path")
+        if "move_log" in draft:
+            known = known.union(draft.read("move_log").select(known.columns))
         candidates = reconcile.lost_file_candidates(asset, asset_file, media_file)
-        moves = draft.replace("recovery_move", repairs.recovery_moves(candidates))
+        judged = stage(repairs.judge_recoveries(candidates, known))
+        draft.replace("doubtful_recovery", judged.where("doubt IS NOT NULL"))
+        moves = draft.replace("recovery_move", repairs.with_command(judged.where("doubt IS NULL")))
         export_move_script(draft, moves)
     return moves

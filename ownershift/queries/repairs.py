@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ownershift.arguments import Migration
 from ownershift.operators import repairs
 from ownershift.operators.ledger import both_ledgers
-from ownershift.operators.manifest import move_manifest
+from ownershift.operators.manifest import outstanding_moves
 from ownershift.plans import repairs as jobs
 from ownershift.plans.migration import MigrationJob
 from ownershift.queries import examples
@@ -41,11 +41,11 @@ def repair_misplaced_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recover_lost_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the moves that bring files, left behind by a failed move, to their catalog path."""
-    workspace = Workspace.over(spark, data_dir, ("asset", "asset_file"))
+    workspace = Workspace.over(spark, data_dir, ("asset", "asset_file", *LEDGER_TABLES, "move_log"))
     return jobs.plan_recovery(workspace, read_table(spark, data_dir, "media_file"))
 
 
 def emptied_directories(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the topmost directories that hold no file once all outstanding moves are done."""
-    moves = move_manifest(*read_tables(spark, data_dir, *LEDGER_TABLES))
+    moves = outstanding_moves(*read_tables(spark, data_dir, *LEDGER_TABLES))
     return repairs.emptied_directories(moves, read_table(spark, data_dir, "media_file"))

@@ -23,6 +23,7 @@ SELECT 'asset_file', asset_file_id, if(id IS NULL, 'dropped', 'replanned'),
 FROM file_ledger LEFT JOIN kept_files ON id = asset_file_id
 WHERE NOT is_db_migrated AND path IS DISTINCT FROM old_path"""
 
+# This states the first tag, which is the result wherever that name is free.
 PLAN_WITH_FREE_TARGETS = f"""
 SELECT kind, row_id, old_path, new_path AS taken_path,
        left(new_path, length(new_path) - length(extension))
@@ -42,19 +43,39 @@ SELECT *, CASE
     ELSE 'repaired' END AS outcome
 FROM strays"""
 
+
+def _library_folder(path: str) -> str:
+    return f"regexp_extract({path}, '(?s)^/data/library/([^/]+)/.', 1)"
+
+
 RECOVER_LOST_FILES = f"""
+WITH {sql.moves()},
+known AS (SELECT old_path, new_path FROM pairs UNION SELECT old_path, new_path FROM move_log),
+links AS (SELECT {_library_folder("old_path")} || '/' || {_library_folder("new_path")} FROM known)
 SELECT kind, row_id, found_path AS old_path, path AS new_path,
        {sql.command_for("found_path", "path")} AS command
 FROM ({storage_sql.LOST_FILE_CANDIDATES})
-WHERE candidates = 1
 QUALIFY count(DISTINCT path) OVER (PARTITION BY found_path) = 1
+    AND max(candidates) OVER (PARTITION BY found_path) = 1
+    AND (NOT starts_with(path, '/data/library/')
+        OR {_library_folder("found_path")} || '/' || {_library_folder("path")} IN (FROM links))
     AND row_number() OVER (PARTITION BY found_path ORDER BY kind, row_id) = 1
     AND {sql.inside_tree("found_path")} AND {sql.inside_tree("path")}"""
 
 EMPTIED_DIRECTORIES = f"""
 WITH {sql.moves()},
-due AS (FROM moves WHERE NOT is_file_moved AND old_path <> new_path),
-leaving AS (SELECT path FROM media_file INTERSECT SELECT old_path FROM due),
+inside AS (
+    FROM moves WHERE is_db_migrated AND NOT is_file_moved AND old_path <> new_path
+        AND {sql.inside_tree("old_path")} AND {sql.inside_tree("new_path")}),
+contested AS (
+    SELECT path FROM (SELECT unnest([old_path, new_path]) AS path FROM inside)
+    GROUP BY path HAVING count(*) > 1),
+due AS (FROM inside WHERE old_path NOT IN (FROM contested) AND new_path NOT IN (FROM contested)),
+leaving AS (
+    SELECT path FROM media_file INTERSECT SELECT old_path FROM due
+    WHERE new_path NOT IN (SELECT path FROM media_file)
+        AND NOT regexp_matches(old_path, '/[.]?/') AND NOT regexp_matches(new_path, '/[.]?/|/$')
+        AND list_max([strlen(name) FOR name IN string_split(new_path, '/')]) <= 255),
 staying AS ((SELECT path FROM media_file EXCEPT FROM leaving) UNION SELECT new_path FROM due),
 files AS (SELECT path, true AS leaves FROM leaving UNION ALL SELECT path, false FROM staying),
 levels AS (

@@ -1,15 +1,24 @@
 """After a repair, the audit that called for it has nothing left to say about the repaired rows."""
 
+import hashlib
 import re
 
+import pytest
+
 from ownershift import MigrationJob, Workspace, move_files
 from ownershift.operators import hazards, reconcile, repairs
 from ownershift.operators.manifest import catalog_paths
-from ownershift.plans.file_moves import move_listed_files
-from ownershift.plans.repairs import free_taken_targets, refresh_plan, relocate_misplaced_files
+from ownershift.plans.file_moves import move_listed_files, run_moves
+from ownershift.plans.repairs import (
+    free_taken_targets,
+    plan_recovery,
+    refresh_plan,
+    relocate_misplaced_files,
+)
 from ownershift.plans.steps import update_table
 from ownershift.schemas import CATALOG_TABLES, WORK_TABLES
 from ownershift.sources.media_tree import list_files
+from ownershift.sources.scratch import stage
 from ownershift.sources.tables import read_table
 from tests.small_catalog import alice_to_bob
 from tests.support import bag, exported_text, fill_tree, frame, mapping, tree_contents
@@ -20,6 +29,11 @@ def paths_by_row(tables):
     return {(row.kind, row.row_id): row.path for row in paths.collect()}
 
 
+def moves_of(spark, pairs):
+    rows = [("thumb", str(number), *pair) for number, pair in enumerate(pairs)]
+    return stage(spark.createDataFrame(rows, ["kind", "row_id", "old_path", "new_path"]))
+
+
 def test_a_refreshed_plan_is_not_stale_and_keeps_its_applied_rows(spark, messy_dir):
     workspace = Workspace.over(spark, messy_dir, (*CATALOG_TABLES, *WORK_TABLES))
     job = MigrationJob.from_saved(workspace)
@@ -83,11 +97,41 @@ def test_a_stranded_sidecar_rejoins_its_original(spark, small_dir, tmp_path):
     assert strays.where("row_id = 'a2'").isEmpty()
 
 
-def test_only_the_topmost_emptied_directories_are_listed(spark):
-    pairs = [("/a/x/1", "/b/1"), ("/a/y/z/2", "/b/2"), ("/c/d/3", "/c/e/3"), ("/f/g/4", "/b/4")]
-    files = [old for old, _ in pairs] * 2 + ["/f/g/h/stays", "/i/5"]
-    pairs += [("/i/5", "/i/5"), ("/never/there", "/b/6")]
-    rows = [{"old_path": old, "new_path": new} for old, new in pairs]
+def test_a_new_name_is_checked_until_it_is_free(spark):
+    def tagged(attempt):
+        return f"/b/IMG+{hashlib.md5(b'/a/IMG.jpg' + b'/' * attempt).hexdigest()[:12]}.jpg"
+
+    moves = moves_of(spark, [("/a/IMG.jpg", "/b/IMG.jpg"), ("/a/other.jpg", tagged(2))])
+    asset = frame(spark, "asset", [{"originalPath": tagged(1)}])
+    listing = frame(spark, "media_file", [{"path": "/b/IMG.jpg"}, {"path": tagged(0)}])
+    renamed = repairs.renamed_targets(moves, asset, frame(spark, "asset_file", []), listing)
+    assert mapping(renamed, "old_path", "new_path") == {"/a/IMG.jpg": tagged(3)}
+
+
+@pytest.mark.parametrize(
+    ("folders", "doubts"), [(("carol", "admin"), []), (("admin", "carol"), ["unrelated"])]
+)
+def test_a_library_file_is_recovered_only_from_a_folder_that_files_came_from(
+    spark, small_dir, folders, doubts
+):
+    workspace = Workspace.over(spark, small_dir, CATALOG_TABLES)
+    attempt = dict(zip(("old_path", "new_path"), (f"/data/library/{name}/x" for name in folders)))
+    with workspace.change() as draft:
+        draft.replace("move_log", frame(spark, "move_log", [attempt]))
+    listing = frame(spark, "media_file", [{"path": "/data/library/carol/my pic.jpg"}])
+    assert plan_recovery(workspace, listing).count() == 1 - len(doubts)
+    assert [row.doubt for row in workspace.read("doubtful_recovery").collect()] == doubts
+
+
+def test_only_the_topmost_directories_that_really_end_up_empty_are_listed(spark, tmp_path):
+    pairs = [("a/x/1", "b/1"), ("a/y/z/2", "b/2"), ("c/d/3", "c/e/3"), ("f/g/4", "b/4")]
+    pairs += [("taken/5", "f/g/h/stays"), ("one/6", "b/6"), ("two/6", "b/6"), ("i/7", "i/7")]
+    pairs += [("escaping/8", "../8"), ("too long/9", "b/" + "é" * 128)]
+    files = [f"/data/{old}" for old, _ in pairs] * 2 + ["/data/f/g/h/stays"]
+    pairs += [("never/there", "b/10")]
+    moves = moves_of(spark, [(f"/data/{old}", f"/data/{new}") for old, new in pairs])
     listing = frame(spark, "media_file", [{"path": path} for path in files])
-    emptied = repairs.emptied_directories(frame(spark, "file_ledger", rows), listing)
-    assert mapping(emptied, "directory", "files_leaving") == {"/a": 2, "/c/d": 1}
+    emptied = mapping(repairs.emptied_directories(moves, listing), "directory", "files_leaving")
+    assert emptied == {"/data/a": 2, "/data/c/d": 1}
+    run_moves(moves, fill_tree(tmp_path, files), stage)
+    assert not any(path.startswith(tuple(emptied)) for path in tree_contents(tmp_path))
