@@ -5,21 +5,24 @@ from __future__ import annotations
 import sys
 from argparse import Namespace
 from collections.abc import Mapping
-from dataclasses import asdict
+from dataclasses import asdict, fields, replace
 
 from pyspark.sql import DataFrame
 
-from ownershift.arguments import Migration
+from ownershift.arguments import APPLY, Migration
 from ownershift.errors import MigrationError
-from ownershift.operators.ledger import saved_migration
+from ownershift.functions.paths import MEDIA_ROOT
+from ownershift.operators.ledger import require_saved_migration
 from ownershift.operators.preflight import preflight_findings
 from ownershift.operators.reports import plan_stats
-from ownershift.plans import batches, bulk, catalog, file_moves, repairs
+from ownershift.plans import batches, bulk, catalog, file_moves, media_roots, ordered_moves, repairs
 from ownershift.plans.in_database import DatabaseMigration
-from ownershift.plans.migration import MigrationJob
+from ownershift.plans.migration import MigrationJob, saved_arguments
 from ownershift.plans.reports import run_report
 from ownershift.plans.rollback import roll_back
+from ownershift.plans.steps import export_move_script
 from ownershift.schemas import LEDGER_TABLES
+from ownershift.sources.database import Database
 from ownershift.sources.jdbc import JdbcDatabase
 from ownershift.sources.media_tree import list_files, require_media_root
 from ownershift.sources.sqlite import SqliteDatabase
@@ -28,9 +31,24 @@ from ownershift.sources.workspace import Workspace
 from ownershift.streaming import applying, monitoring, planning
 
 
-def _migration(options: Namespace, batch_size: int | None) -> Migration:
-    accounts = options.src_user, options.dest_user
-    return Migration(*accounts, options.filter, batch_size, options.library_sidecars)
+def _given(options: Namespace) -> dict[str, object]:
+    """The arguments of a migration that the command line names."""
+    return {f.name: getattr(options, f.name) for f in fields(Migration) if f.name in options}
+
+
+def _migration(options: Namespace) -> Migration:
+    return Migration(**_given(options))
+
+
+def _database(workspace: Workspace, options: Namespace) -> Database:
+    kind = JdbcDatabase if options.database.startswith("jdbc:") else SqliteDatabase
+    return kind(workspace.spark, options.database)
+
+
+def _saved_database_job(workspace: Workspace, options: Namespace) -> DatabaseMigration:
+    database = _database(workspace, options)
+    saved = require_saved_migration(database.read("migration_state"))
+    return DatabaseMigration(database, replace(saved, **_given(options)))
 
 
 def _print_values(values: Mapping[str, object]) -> None:
@@ -77,7 +95,12 @@ def scan(workspace: Workspace, options: Namespace) -> None:
 
 def plan(workspace: Workspace, options: Namespace) -> None:
     """Plan the next batch and write it out for review."""
-    job = MigrationJob(workspace, _migration(options, options.batch))
+    if options.database:
+        in_database = DatabaseMigration(_database(workspace, options), _migration(options))
+        in_database.plan()
+        _print_review(batches.review_database_plan(in_database, workspace))
+        return
+    job = MigrationJob(workspace, _migration(options))
     if options.with_linked:
         job.plan_with_linked_assets()
     elif options.with_skips:
@@ -108,21 +131,51 @@ def check(workspace: Workspace, options: Namespace) -> None:
 
 def apply(workspace: Workspace, options: Namespace) -> None:
     """Apply the stored plan to the catalog."""
-    MigrationJob.from_saved(workspace).apply()
+    if options.database:
+        job = _saved_database_job(workspace, options)
+        with workspace.change() as draft:
+            export_move_script(draft, job.run(APPLY))
+        _print_values(plan_stats(*job.ledgers()).first().asDict())
+        print(f"move list: {draft.export_path('move_script')}")
+        return
+    saved = MigrationJob.from_saved(workspace).migration
+    MigrationJob(workspace, replace(saved, **_given(options))).apply()
     status(workspace, options)
 
 
 def move(workspace: Workspace, options: Namespace) -> None:
     """Move the files of the applied rows, or those of another stored move list."""
     if options.table:
+        root = getattr(options, "media_root", MEDIA_ROOT)
         outcomes = file_moves.move_listed_files(
-            workspace, options.table, options.media_dir, options.version
+            workspace, options.table, options.media_dir, options.version, root
         )
+    elif options.database:
+        outcomes = _saved_database_job(workspace, options).move_files(options.media_dir)
     else:
         outcomes = file_moves.move_files(workspace, options.media_dir)
     _print_counts(outcomes, "status")
 
 
+def reorder(workspace: Workspace, options: Namespace) -> None:
+    """Order the moves of move_queue that form chains, swaps or rings, or carry that order out."""
+    if options.media_dir:
+        outcomes = ordered_moves.move_in_phases(workspace, options.media_dir)
+    else:
+        tables = map(workspace.read, ("move_queue", "media_file"))
+        outcomes = ordered_moves.plan_move_order(workspace, *tables)
+    _print_counts(outcomes, "status")
+
+
+def roots(workspace: Workspace, options: Namespace) -> None:
+    """Plan and apply once per media root; "move --table root_move" then moves the files."""
+    migration = replace(_migration(options), batch_size=None)
+    planned = media_roots.migrate_media_roots(workspace, migration, options.roots)
+    _print_counts(planned, "media_root")
+    if not planned.where("held > 0").isEmpty():
+        raise MigrationError("a run was refused; the table root_clash lists the duplicates")
+
+
 def migrate(workspace: Workspace, options: Namespace) -> None:
     """Plan one batch, ask for confirmation, apply it and move its files."""
 
@@ -133,10 +186,9 @@ def migrate(workspace: Workspace, options: Namespace) -> None:
         print("Apply this plan? [y/N]", flush=True)
         return sys.stdin.readline().strip().lower() in ("y", "yes")
 
-    migration = _migration(options, options.batch)
+    migration = _migration(options)
     if options.database:
-        kind = JdbcDatabase if options.database.startswith("jdbc:") else SqliteDatabase
-        job = DatabaseMigration(kind(workspace.spark, options.database), migration)
+        job = DatabaseMigration(_database(workspace, options), migration)
         outcomes = batches.migrate_database_batch(job, workspace, options.media_dir, confirm)
     else:
         outcomes = batches.migrate_batch(workspace, migration, options.media_dir, confirm)
@@ -148,7 +200,7 @@ def migrate(workspace: Workspace, options: Namespace) -> None:
 
 def drain(workspace: Workspace, options: Namespace) -> None:
     """Plan and apply growing batches until nothing is left; no file is moved."""
-    migration = _migration(options, batch_size=None)
+    migration = _migration(options)
     batches.migrate_in_rounds(workspace, migration).orderBy("round_no").show()
     left = plan_stats(*workspace.latest().ledgers()).first()
     if left.asset_pending or left.asset_file_pending:
@@ -206,7 +258,7 @@ def status(workspace: Workspace, options: Namespace) -> None:
     """Show the saved migration, its applied and pending rows and its outstanding moves."""
     version = workspace.latest()
     print(f"version: {version.number}")
-    if saved := saved_migration(version.read("migration_state")):
+    if saved := saved_arguments(version):
         _print_values(asdict(saved))
     _print_values(plan_stats(*version.ledgers()).first().asDict())
 

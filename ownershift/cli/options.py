@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from argparse import ArgumentParser
+from argparse import SUPPRESS, ArgumentParser
 from collections.abc import Callable
+from typing import Any
 
-from ownershift.arguments import DEFAULT_BATCH_SIZE, MATCH_ALL
+from ownershift.arguments import DEFAULT_BATCH_SIZE
 from ownershift.cli import commands
+from ownershift.functions.paths import MEDIA_ROOT
 from ownershift.plans.reports import REPORTS
-from ownershift.schemas import SCHEMAS
+from ownershift.schemas import DUPLICATE_KEY, SCHEMAS
 
 
 def _batch_size(text: str) -> int | None:
@@ -19,20 +21,36 @@ def _data_dir(parser: ArgumentParser) -> None:
     parser.add_argument("data_dir", help="folder that holds each table as <name>.parquet")
 
 
-def _accounts(parser: ArgumentParser) -> None:
-    parser.add_argument("--from", dest="src_user", required=True, help="email of the source")
-    parser.add_argument("--to", dest="dest_user", required=True, help="email of the destination")
-    parser.add_argument("--filter", default=MATCH_ALL, help="SQL condition on the asset table")
+def _argument(parser: ArgumentParser, flag: str, **details: Any) -> None:
+    """An argument of ``Migration``. Left out, it keeps its default or its saved value."""
+    parser.add_argument(flag, default=SUPPRESS, **details)
+
+
+def _accounts(parser: ArgumentParser, required: bool = True) -> None:
+    _argument(parser, "--from", dest="src_user", required=required, help="email of the source")
+    _argument(parser, "--to", dest="dest_user", required=required, help="email of the destination")
+    _argument(parser, "--filter", dest="asset_filter", help="SQL condition on the asset table")
+    text = f"comma-separated columns in which duplicates agree (default: {','.join(DUPLICATE_KEY)})"
+    _argument(parser, "--duplicate-key", type=lambda names: tuple(names.split(",")), help=text)
 
 
 def _batch(parser: ArgumentParser) -> None:
-    text = 'number of assets, or "all" (default: %(default)s)'
-    parser.add_argument("--batch", type=_batch_size, default=DEFAULT_BATCH_SIZE, help=text)
+    text = f'number of assets, or "all" (default: {DEFAULT_BATCH_SIZE})'
+    _argument(parser, "--batch", dest="batch_size", type=_batch_size, help=text)
 
 
 def _sidecars(parser: ArgumentParser) -> None:
     text = "let sidecars in the library tree follow their originals"
-    parser.add_argument("--library-sidecars", action="store_true", help=text)
+    _argument(parser, "--library-sidecars", action="store_true", help=text)
+
+
+def _media_root(parser: ArgumentParser) -> None:
+    text = f"the media root as the catalog's paths have it (default: {MEDIA_ROOT})"
+    _argument(parser, "--media-root", help=text)
+
+
+def _database(parser: ArgumentParser) -> None:
+    parser.add_argument("--database", help="JDBC URL or SQLite file of a catalog to edit in place")
 
 
 def _media_dir(parser: ArgumentParser) -> None:
@@ -66,19 +84,24 @@ def build_parser() -> ArgumentParser:
     command(commands.attach, _data_dir).add_argument("tables", nargs="+", choices=SCHEMAS)
     command(commands.scan, _media_dir)
 
-    migrate = command(commands.migrate, _accounts, _batch, _sidecars, _media_dir)
+    one_batch = _accounts, _batch, _sidecars, _media_root
+    migrate = command(commands.migrate, *one_batch, _media_dir, _database)
     migrate.add_argument("--yes", action="store_true", help="apply without asking")
-    migrate.add_argument("--database", help="JDBC URL or SQLite file of a catalog to edit in place")
 
-    plan = command(commands.plan, _accounts, _batch, _sidecars).add_mutually_exclusive_group()
+    plan = command(commands.plan, *one_batch).add_mutually_exclusive_group()
     plan.add_argument("--with-linked", action="store_true", help="keep linked assets together")
     plan.add_argument("--with-skips", action="store_true", help="skip duplicates and unsafe paths")
+    _database(plan)
     command(commands.refresh)
     command(commands.check)
-    command(commands.apply)
-    move = command(commands.move, _media_dir, _version)
+    _accounts(command(commands.apply, _database), required=False)
+    move = command(commands.move, _media_dir, _media_root, _version).add_mutually_exclusive_group()
     move.add_argument("--table", help="a stored move list, such as reverse_move or bulk_move")
-    command(commands.drain, _accounts, _sidecars)
+    _database(move)
+    text = "carry out the stored order in this media root, as the executors see it"
+    command(commands.reorder).add_argument("--media-dir", help=text)
+    command(commands.roots, _accounts, _sidecars).add_argument("roots", nargs="+")
+    command(commands.drain, _accounts, _sidecars, _media_root)
     command(commands.rollback)
 
     command(commands.queue).add_argument("mode", choices=("plan", "apply", "waves"))

@@ -5,16 +5,17 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from ownershift.arguments import Migration
+from ownershift.arguments import PLAN, Migration, parse_operation
 from ownershift.errors import ApplyRefused
 from ownershift.operators import ledger
 from ownershift.operators.accounts import resolve_users
 from ownershift.operators.filters import columns_mentioned, filter_expression
-from ownershift.operators.guards import refusal_causes
+from ownershift.operators.guards import check_duplicate_key, refusal_causes
 from ownershift.operators.manifest import move_manifest, outstanding_moves
 from ownershift.operators.moves import is_done, record_progress
 from ownershift.operators.planning import plan_asset_files, plan_assets
@@ -32,6 +33,7 @@ from ownershift.schemas import (
 )
 from ownershift.session import concurrently
 from ownershift.sources.database import Database, literal, quote
+from ownershift.sources.media_tree import MediaTree, TreeKind
 from ownershift.sources.scratch import scratch_scope, stage
 from ownershift.sources.tables import empty_table
 
@@ -46,12 +48,14 @@ class DatabaseMigration:
     """One migration with its ledgers in the catalog's own database; each phase is one transaction.
 
     The phases behave like those of ``MigrationJob``. Only the rows of the two accounts and of the
-    ledgers are fetched, and only the columns that the phase needs.
+    ledgers are fetched, and only the columns that the phase needs. The database saves the accounts,
+    the filter and the batch size, so any other argument must be given to each phase.
     """
 
     def __init__(self, database: Database, migration: Migration):
         self.database = database
         self.migration = migration
+        check_duplicate_key(migration.duplicate_key, ASSET.names)
         src, dest = (literal(email or "") for email in (migration.src_user, migration.dest_user))
         accounts = database.read("app_user", where=f'"email" IN ({src}, {dest})')
         self.handover = resolve_users(accounts, migration)
@@ -59,9 +63,21 @@ class DatabaseMigration:
         for name in WORK_TABLES:
             database.create_if_absent(name)
 
+    def run(self, op: str | None = PLAN) -> DataFrame:
+        """Run one phase, ``plan`` or ``apply``, and return the file moves that are outstanding.
+
+        The phases share nothing but the database, so the plan can be reviewed there for any time.
+        """
+        if parse_operation(op) == PLAN:
+            self.plan()
+        else:
+            self.apply()
+        return self.moves()
+
     def matching(self) -> DataFrame:
         """All assets of the source that match the filter, whether they can migrate or not."""
-        return filter_expression(self._source_assets(), self.migration.asset_filter)
+        asset_filter = self.migration.asset_filter
+        return filter_expression(self._source_assets(), asset_filter, self._for_subquery)
 
     def ledgers(self, where: str = "1=1") -> list[DataFrame]:
         """The rows of the asset ledger and of the file ledger that meet a SQL condition."""
@@ -79,7 +95,9 @@ class DatabaseMigration:
         asset, asset_file, continues = concurrently(
             database.spark, self._source_assets, self._files_in_reach, self._continues
         )
-        selected = select_assets(asset, handover.src, migration.asset_filter, migration.batch_size)
+        selected = select_assets(
+            asset, handover.src, migration.asset_filter, migration.batch_size, self._for_subquery
+        )
         if continues:
             assets, files = self.ledgers()
         else:
@@ -113,10 +131,11 @@ class DatabaseMigration:
             for table in map(database.table, LEDGER_TABLES):
                 execute(f'UPDATE {table} SET "is_db_migrated" = TRUE WHERE {_PENDING}')
 
-    def move_files(self, media_dir: str) -> DataFrame:
+    def move_files(self, media_dir: str, tree: TreeKind = MediaTree) -> DataFrame:
         """Move the files of applied rows, flag the rows that are done, and return each status."""
         ledgers = self.ledgers(_UNMOVED)
-        outcomes = run_moves(outstanding_moves(*ledgers), media_dir, stage)
+        root = self.migration.media_root
+        outcomes = run_moves(outstanding_moves(*ledgers), media_dir, stage, root, tree)
         progress = outcomes.withColumn("is_done", is_done())
         finished = {
             name: record_progress(rows, progress).where("is_file_moved").select(rows.columns[0])
@@ -131,6 +150,7 @@ class DatabaseMigration:
     def _continues(self) -> bool:
         """Whether the stored ledgers belong to this migration; if not, they are to be emptied."""
         saved = ledger.saved_migration(self.database.read("migration_state"))
+        saved = saved and replace(saved, media_root=self.migration.media_root)
         if saved and not self.migration.continues(saved):
             log.warning("dropping the ledgers of %s to start %s", saved, self.migration)
         return self.migration.continues(saved)
@@ -140,6 +160,12 @@ class DatabaseMigration:
         columns = list(dict.fromkeys([*_PLANNED_COLUMNS, *filtered_on]))
         return self.database.read("asset", columns, self._owned_by_source)
 
+    def _for_subquery(self, name: str) -> DataFrame:
+        """All rows of a table that the filter names, with the key and the columns it may use."""
+        key, *others = SCHEMAS[name].names
+        mentioned = columns_mentioned(others, self.migration.asset_filter)
+        return self.database.read(name, [key, *mentioned])
+
     def _files_in_reach(self) -> DataFrame:
         """The derived files of the source's assets and of those that were planned before."""
         table = self.database.table
@@ -154,9 +180,10 @@ class DatabaseMigration:
         read, dest = self.database.read, self.handover.dest
         in_play = f'"ownerId" = {literal(dest.id)} OR "id" IN ({self._pending("asset_ledger")})'
         losing_path = f'"id" IN ({self._pending("file_ledger")} AND "new_path" IS NULL)'
+        compared = list(dict.fromkeys(["id", "ownerId", *self.handover.duplicate_key]))
         asset, asset_file, ledgers = concurrently(
             self.database.spark,
-            lambda: read("asset", ["id", "ownerId", "checksum"], in_play),
+            lambda: read("asset", compared, in_play),
             lambda: read("asset_file", ["id"], losing_path),
             lambda: self.ledgers(_PENDING),
         )

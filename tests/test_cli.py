@@ -69,6 +69,34 @@ def test_migrate_in_a_database(run, media, spark, small_dir, tmp_path):
     assert list(tree_contents(media[1])) == ["/data/upload/B/3.mov"]
 
 
+def test_plan_apply_and_move_in_a_database_as_separate_commands(
+    run, media, spark, small_dir, tmp_path
+):
+    database = sqlite_catalog(spark, small_dir, tmp_path / "catalog.db")
+    target = "--database", database.path
+    with_files = "--filter", 'id IN (SELECT "assetId" FROM asset_file)'
+    assert "asset_pending: 2\n" in run("plan", *ACCOUNTS, *with_files, *target)
+    assert "asset_pending: 0\n" in run("apply", "--to", CAROL, *target)
+    assert "num_assets: 3\n" in run("plan", *ACCOUNTS, *with_files, *target)
+    assert database.read("asset").where("ownerId = 'B'").isEmpty()
+    assert "asset_migrated: 2\n" in run("apply", *target)
+    assert column(database.read("asset").where("ownerId = 'B'"), "id") == ["a1", "a3"]
+    assert "moved: 1\n" in run("move", *media, *target)
+
+
+def test_several_media_roots(run, media):
+    assert "root_clash" in run("roots", "--from", ALICE, "--to", CAROL, "/data", "/data2", code=1)
+    assert "/data: 5\n" in run("roots", *ACCOUNTS, "--duplicate-key", "id,type", "/data", "/data2")
+    assert "moved: 1\n" in run("move", *media, "--table", "root_move")
+
+
+def test_reordering_files(run, media, tmp_path):
+    move = {"old_path": "/data/upload/A/3.mov", "new_path": "/data/upload/A/4.mov"}
+    run("attach", write_tables(tmp_path / "queue", {"move_queue": [move]}), "move_queue")
+    run("scan", *media)
+    assert "ready: 1\n" in run("reorder") and "moved: 1\n" in run("reorder", *media)
+
+
 def test_errors_are_reported_without_a_traceback(run):
     assert "error: no source account" in run("plan", "--from", "nobody", "--to", BOB, code=1)
     assert "has no table media_file" in run("report", "storage", code=1)
