@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ownershift.arguments import DEFAULT_BATCH_SIZE, MATCH_ALL, OPERATIONS, PLAN
+from ownershift.arguments import DEFAULT_BATCH_SIZE, MATCH_ALL, OPERATIONS, PLAN, Migration
 from ownershift.distributed.graphs import follow_chains
 from ownershift.distributed.ordering import carry_forward
 from ownershift.distributed.skew import lookup
@@ -13,6 +13,7 @@ from ownershift.operators.accounts import accounts_by_email
 
 CALL_ORDER = ("requested_at", "request_id")
 ACCOUNT_COLUMNS = ("src_id", "src_label", "dest_id", "dest_label")
+_IDENTITY = ("src_user", "dest_user", "asset_filter")
 
 
 def with_defaults(migration_request: DataFrame) -> DataFrame:
@@ -77,17 +78,25 @@ def standing_requests(migration_request: DataFrame, app_user: DataFrame) -> Data
 def differs_from(saved: Column) -> Column:
     """Whether a call would empty the ledgers, given a struct of the saved arguments or null."""
     same = F.lit(True)
-    for name in ("src_user", "dest_user", "asset_filter"):
+    for name in _IDENTITY:
         same &= F.col(name).eqNullSafe(saved[name])
     return saved.isNull() | ~same
 
 
+def would_reset(saved: Migration | None) -> Column:
+    """Whether a validated call would run and empty the ledgers of the ``saved`` migration."""
+    runs = F.col("status") == "ok"
+    if saved is None:
+        return runs
+    return runs & differs_from(F.struct(*(F.lit(getattr(saved, n)).alias(n) for n in _IDENTITY)))
+
+
 def ledger_resets(calls: DataFrame) -> DataFrame:
     """Replay the accepted calls against one shared state, and flag those that empty the ledgers.
 
     Only a plan saves its arguments, so each call is compared with the nearest plan before it.
     """
-    arguments = ("request_id", "src_user", "dest_user", "asset_filter")
+    arguments = ("request_id", *_IDENTITY)
     accepted = filter_accepted(calls).select("requested_at", "op", *arguments)
     saves = F.when(F.col("op") == PLAN, F.struct(*arguments))
     return carry_forward(accepted, CALL_ORDER, saves, "saved").select(

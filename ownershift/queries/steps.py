@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from contextlib import suppress
-from dataclasses import asdict
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -176,11 +175,14 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def args_changed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each queued call, whether running it now would empty the stored ledgers."""
-    saved = asdict(_saved(spark, data_dir))
-    arguments = F.struct(*(F.lit(value).alias(name) for name, value in saved.items()))
-    calls = requests.with_defaults(read_table(spark, data_dir, "migration_request"))
-    return calls.select("request_id", requests.differs_from(arguments).alias("changed"))
+    """For each queued call, whether running it now would empty the stored ledgers.
+
+    A call that fails validation empties nothing. Before the first plan, every other call does.
+    """
+    queue, app_user = read_tables(spark, data_dir, "migration_request", "app_user")
+    saved = ledger.saved_migration(read_table(spark, data_dir, "migration_state"))
+    calls = requests.validate_calls(queue, app_user)
+    return calls.select("request_id", requests.would_reset(saved).alias("changed"))
 
 
 def filter_pending(spark: SparkSession, data_dir: str) -> DataFrame:

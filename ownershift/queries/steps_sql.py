@@ -3,6 +3,7 @@
 from ownershift.queries import shared_sql as sql
 from ownershift.queries.examples import FAMILY, STUDIO
 from ownershift.queries.reports_sql import MIGRATION_OVERVIEW, PLAN_STATS
+from ownershift.queries.requests_sql import REQUEST_VALIDATION
 from ownershift.schemas import CATALOG_TABLES
 
 _ASSETS = "SELECT id, ownerId, originalPath FROM asset"
@@ -66,10 +67,10 @@ SELECT *, false AS is_skipped FROM asset_commands ANTI JOIN asset_ledger USING (
 
 ARGS_CHANGED = f"""
 WITH {sql.SAVED}
-SELECT DISTINCT request_id, NOT EXISTS (
+SELECT DISTINCT request_id, status = 'ok' AND NOT EXISTS (
     FROM saved s WHERE s.src_user = r.src_user AND s.dest_user = r.dest_user
         AND s.asset_filter = coalesce(r.asset_filter, '1=1')) AS changed
-FROM migration_request r"""
+FROM migration_request r JOIN ({REQUEST_VALIDATION}) USING (request_id)"""
 
 FILTER_PENDING = f"{_LEDGER_ROWS} WHERE NOT is_db_migrated"
 FILTER_UNMOVED = f"{_LEDGER_ROWS} WHERE NOT is_file_moved"
