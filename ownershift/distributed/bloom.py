@@ -62,7 +62,7 @@ class BloomFilter:
         return hashed.withColumn("_block", F.pmod(F.xxhash64("_hash"), F.lit(self._block_count)))
 
 
-def _among_few(keys: DataFrame) -> Column | None:
+def among_few(keys: DataFrame) -> Column | None:
     """A condition that every matching row meets, if there are few enough keys to list them."""
     if any(dtype not in ("string", "binary", "bigint") for _, dtype in keys.dtypes):
         return None
@@ -73,21 +73,29 @@ def _among_few(keys: DataFrame) -> Column | None:
     return reduce(and_, (F.col(name).isin(*own) for name, own in zip(keys.columns, values)))
 
 
+def _has_all(rows: DataFrame, keys: DataFrame) -> bool:
+    return keys.join(rows, keys.columns, "anti").isEmpty()
+
+
 def sift(
     rows: DataFrame, keys: DataFrame, likely: Column | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Divide ``rows``, without a shuffle, into those that may match ``keys`` and those that cannot.
 
     A few keys become a filter on the scan. More are broadcast if they fit the session's threshold,
-    or else a Bloom filter of them if that does. Beyond that size, ``likely`` can help where no key
-    repeats in ``rows``: it is a condition that nearly all matching rows meet, so only the keys not
-    found among those need a filter. Failing all that, every row may match, and the join that
-    follows shuffles them all.
+    or else a Bloom filter of them if that does. Failing that, every row may match, and the join
+    that follows shuffles them all.
+
+    Where no key repeats in ``rows``, ``likely`` can give a condition that nearly all matching rows
+    meet. If it finds all of a few keys, the scan skips the rest of the table. Of very many keys,
+    only those that it does not find need a filter.
     """
     if sizes.is_small(rows):
         return rows, rows.limit(0)
     if sizes.will_be_broadcast(keys):
-        if (listed := _among_few(keys)) is not None:
+        if (listed := among_few(keys)) is not None:
+            if likely is not None and _has_all(rows.where(listed & likely), keys):
+                listed &= likely
             return rows.where(listed), rows.where(~listed.eqNullSafe(True))
         matching, others = (rows.join(keys, keys.columns, how) for how in ("semi", "anti"))
         return matching.select(rows.columns), others.select(rows.columns)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if it is off."""
-    return spark._jconf.autoBroadcastJoinThreshold()
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit)
 
 
 def _inputs(rows: DataFrame) -> Iterator[tuple[int, int]]:

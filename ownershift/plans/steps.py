@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from ownershift.operators.apply import update_by_id
 from ownershift.operators.ledger import filter_pending, ledger_key
@@ -17,9 +17,12 @@ from ownershift.sources.workspace import Draft, Version
 log = logging.getLogger(__name__)
 
 
-def update_table(draft: Draft, name: str, changes: DataFrame) -> None:
-    """Write ``changes`` into the rows of a catalog table that have the same ``id``."""
-    draft.rewrite(name, changes.select("id"), lambda rows: update_by_id(rows, changes))
+def update_table(draft: Draft, name: str, changes: DataFrame, likely: Column | None = None) -> None:
+    """Write ``changes`` into the rows of a catalog table that have the same ``id``.
+
+    ``likely`` is as for ``narrow``.
+    """
+    draft.rewrite(name, changes.select("id"), lambda rows: update_by_id(rows, changes), likely)
 
 
 def export_move_script(draft: Draft, moves: DataFrame) -> None:

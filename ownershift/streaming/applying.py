@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ownershift.distributed.bloom import among_few
 from ownershift.operators.apply import asset_changes
 from ownershift.operators.guards import judge_rows
 from ownershift.operators.ledger import filter_pending, mark_migrated
@@ -36,9 +37,10 @@ def apply_arriving_rows(
         by_id, by_content = draft.read("baseline_by_id"), draft.read("baseline_by_content")
         judged = stage(judge_rows(by_id, batch.dropDuplicates(["asset_id"]), by_content))
         applied = judged.where("outcome = 'applied'")
+        with_old_owner = among_few(applied.selectExpr("old_owner_id AS ownerId").distinct())
         concurrently(
             draft.spark,
-            lambda: update_table(draft, "asset", asset_changes(applied)),
+            lambda: update_table(draft, "asset", asset_changes(applied), with_old_owner),
             lambda: draft.append("applied_row", mark_migrated(applied)),
             lambda: draft.append("quarantined_row", judged.where("outcome != 'applied'")),
         )

@@ -157,7 +157,9 @@ def test_a_few_keys_reach_the_scan(spark):
     keys = stage(rows.where("id IN (7, 8, 9)").select("key"))
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
         matching, others = sift(rows, keys)
+        guessed, misled = (sift(rows, keys.dropna(), F.col("id") < end)[0] for end in (10, 8))
     assert "PushedFilters: [In(key" in physical_plan(matching)
+    assert "< 10" in physical_plan(guessed) and column(misled, "id") == [7, 8]
     assert column(matching, "id") == [7, 8] and others.count() == 19_998
 
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+import uuid
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,7 +10,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ownershift import MigrationJob, Workspace
+from ownershift.distributed.bloom import narrow
+from ownershift.distributed.sizes import HOT_KEY_ROWS
 from ownershift.queries import streams, streams_sql
+from ownershift.session import scoped_settings
 from ownershift.sources.tables import read_arrivals, table_path
 from ownershift.sources.workspace import Draft
 from ownershift.streaming.applying import apply_arriving_rows
@@ -107,6 +111,21 @@ def test_a_file_does_not_wait_for_another_accounts_asset_that_came_earlier(
     assert job.workspace.read("waiting_file").isEmpty()
 
 
+def test_a_small_late_delivery_reads_a_small_share_of_the_stored_ids(spark, small_dir, tmp_path):
+    job = MigrationJob(Workspace.over(spark, small_dir, ["app_user"]), alice_to_bob())
+    ids = [str(uuid.uuid5(uuid.NAMESPACE_OID, str(number))) for number in range(4000)]
+    many_files = {HOT_KEY_ROWS: "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with scoped_settings(spark, many_files):
+        plan_delivery(job, tmp_path, [small_catalog.asset(id, "/data/x") for id in ids], [])
+        plan_delivery(job, tmp_path, [], [{"assetId": ids[7]}])
+        late = job.workspace.read("file_ledger").select("asset_id")
+        for table, key in (("seen_asset", "assetId"), ("asset_ledger", "asset_id")):
+            found = narrow(job.workspace.read(table), late.toDF(key))
+            assert [row[key] for row in found.collect()] == [ids[7]]
+            scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+            assert scan.metrics().apply("numOutputRows").value() < len(ids) / 4
+
+
 def test_a_new_migration_plans_the_files_that_waited_for_the_old_one_once(
     spark, small_dir, tmp_path
 ):
