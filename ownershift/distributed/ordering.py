@@ -78,7 +78,7 @@ def running_total(
     name: str,
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the sum of ``weight`` over each row and those before it in its group (keys not null).
+    """Add the sum of ``weight`` over each row and those before it in its group.
 
     ``like`` is a stored table with the same hot groups and a similar spread of ``order`` in them,
     for ``rows`` that are costly to compute.
@@ -90,9 +90,12 @@ def running_total(
     sliced, piece = _hot_groups_sliced(rows, like, by, order, hot), [*by, "_slice"]
     totals = sliced.where(_is_hot(by, hot)).groupBy(*piece).agg(F.sum(weight).alias("_total"))
     before = F.sum("_total").over(_rows_up_to(by, ["_slice"], last=-1))
-    one_per_slice = F.broadcast(totals.select(*piece, before.alias("_before")))
+    # Within a struct, a null key equals a null key.
+    key = F.struct(*piece).alias("_piece")
+    one_per_slice = F.broadcast(totals.select(key, before.alias("_before")))
     total = F.coalesce("_before", F.lit(0)) + F.sum(weight).over(_rows_up_to(piece, order))
-    return sliced.join(one_per_slice, piece, "left").select(*rows.columns, total.alias(name))
+    placed = sliced.select("*", key).join(one_per_slice, "_piece", "left")
+    return placed.select(*rows.columns, total.alias(name))
 
 
 def number_rows(
