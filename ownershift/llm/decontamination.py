@@ -18,7 +18,7 @@ from ownershift.llm.documents import KEY, document_key, unwrap, wrap
 from ownershift.llm.qgrams import PassageIndex, normalised
 from ownershift.sources.scratch import Pile, stage
 
-_MATCHES = "doc long, variant int, item_id long, edits long"
+_MATCHES = "doc long, variant long, item_id long, edits long"
 _BYTES_PER_SEARCH = 2**22
 
 

@@ -39,7 +39,7 @@ def words_of(text: Column) -> Column:
 def document_key() -> list[Column]:
     """The columns ``KEY``. They sort by id, are never null, and tell two texts of one id apart."""
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_AFTER_ALL_IDS))
-    return [doc.alias("doc"), F.hash("text").alias("variant")]
+    return [doc.alias("doc"), F.xxhash64("text").alias("variant")]
 
 
 def wrap(docs: DataFrame, *columns: Column) -> DataFrame:

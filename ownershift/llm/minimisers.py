@@ -34,8 +34,8 @@ _MAX_REMEMBERED = 50_000
 _CODEBOOK_BYTES = 2**16
 _CODEBOOK_EXAMPLES = 4000
 
-_SHIPPED = "bucket long, doc long, variant int, start int, length int, anchor int, packed binary"
-_SPANS = "doc long, variant int, start int, end int, is_first boolean"
+_SHIPPED = "bucket long, doc long, variant long, start int, length int, anchor int, packed binary"
+_SPANS = "doc long, variant long, start int, end int, is_first boolean"
 
 # Given the super-k-mers of some whole buckets in corpus order, the word at which the minimiser of
 # each starts, and the window length: the first word of every repeated window, and whether no equal

@@ -79,7 +79,7 @@ def test_odd_rows_keep_their_texts_and_columns(spark, remove):
 
 def test_a_task_sends_only_two_copies_of_a_text():
     def sent(copies):
-        keys = {"doc": range(copies), "variant": pa.array([0] * copies, pa.int32())}
+        keys = {"doc": range(copies), "variant": [0] * copies}
         batch = pa.record_batch(keys | {"text": [prose(1, 500)] * copies})
         rows = minimisers._Sender(minimisers._Scheme(35, 5)).rows(batch)
         return len(rows["packed"].drop_null()), rows["packed"].null_count
