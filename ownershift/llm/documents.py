@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ownershift.distributed.sizes import input_bytes
 from ownershift.session import scoped_settings
 from ownershift.sources.scratch import stage
 from ownershift.sources.tables import table_path
@@ -19,15 +20,26 @@ CORPUS_SCHEMAS = {
 WHITE_SPACE = r"\x20\x09-\x0D"
 
 KEY = ["doc", "variant"]
+_LEAST_BYTES_PER_TASK = 2**20
+_SMALL_CORPUS_BYTES = 2**27
 _AFTER_ALL_IDS = 2**63 - 1
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the corpus tables of a data folder, with its declared schema."""
     return spark.read.schema(CORPUS_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``documents``. A small one in too few files is dealt out, so no core stays idle."""
+    docs = read_corpus(spark, data_dir, "documents")
+    size = input_bytes(docs)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_TASK)
+    is_cramped = size <= _SMALL_CORPUS_BYTES and len(docs.inputFiles()) < tasks
+    return docs.repartition(tasks, "doc_id") if is_cramped else docs
+
+
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(column, F.lit(""))
 

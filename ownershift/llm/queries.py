@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ownershift.llm.decontamination import flag_contaminated
-from ownershift.llm.documents import read_corpus, text_or_empty, words_of
+from ownershift.llm.documents import read_corpus, read_documents, text_or_empty, words_of
 from ownershift.llm.language import identify_languages, train_language_model
 from ownershift.llm.licenses import scan_licenses, train_license_model
 from ownershift.llm.packing import pack_documents
@@ -28,12 +28,12 @@ def is_held_out() -> Column:
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_corpus(spark, data_dir).select("doc_id", "text")
+    return read_documents(spark, data_dir).select("doc_id", "text")
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether it is within the limits of its language and source."""
-    return judge_quality(read_corpus(spark, data_dir))
+    return judge_quality(read_documents(spark, data_dir))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the held-out ones."""
-    docs = read_corpus(spark, data_dir)
+    docs = read_documents(spark, data_dir)
     predicted = identify_languages(docs, train_language_model(docs.where(~is_held_out())))
     return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
