@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ownershift.llm.decontamination import drop_contaminated
-from ownershift.llm.documents import read_corpus, unwrap, wrap
+from ownershift.llm.documents import read_corpus, read_documents, unwrap, wrap
 from ownershift.llm.language import keep_identified, train_language_model
 from ownershift.llm.packing import pack_documents
 from ownershift.llm.queries import PACKING_END_ID, PACKING_TOKENIZER, is_held_out
@@ -59,7 +59,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
-    docs = read_corpus(spark, sf_dir)
+    docs = read_documents(spark, sf_dir)
     for _, step in STAGES:
         docs = stage_alone(spark, step, spark, docs, sf_dir)
     return docs
