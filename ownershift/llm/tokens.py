@@ -5,21 +5,22 @@ from __future__ import annotations
 import os
 import string
 from collections.abc import Callable
-from itertools import batched, islice
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from ownershift.llm.arrays import as_bytes, binary_array, bounds_of, flat_bytes
+from ownershift.llm.arrays import as_bytes, binary_array, bounds_of, byte_lengths, flat_bytes
 
 # Large enough that most words repeat within one call, and small enough to need little memory.
-TEXT_BYTES_PER_CALL = 2**21
+TEXT_BYTES_PER_CALL = 2**22
 
-_MAX_CACHED_WORDS = 700_000
-_MAX_CACHED_BYTES = 48
+_MAX_CACHED_WORDS = 800_000
+_MAX_WORD_BYTES = 48
 _WORDS_PER_CALL = 256
 
 # The last byte but one of every white space character outside ASCII, in UTF-8.
@@ -30,6 +31,10 @@ def _byte_set(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
+_LETTER, _MARK = _byte_set(string.ascii_letters.encode()), _byte_set(string.punctuation.encode())
+_VISIBLE, _SPACE = _byte_set(bytes([*range(33, 127), *range(128, 256)])), _byte_set(b" \n")
+
+
 class Encoder:
     """Gives exactly the ids of the tokenizer, several times faster.
 
@@ -43,16 +48,15 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.record_batch(dict.fromkeys(("part", "ids"), pa.array([], pa.binary())))
         self._cuts = self._certain_splits()
         if not self._splits_as_expected():
             self._cuts[:] = False
+        self._splits_at_spaces = self._cuts[np.outer(_VISIBLE, _SPACE).ravel()].all()
 
     def _certain_splits(self) -> np.ndarray:
         """By the bytes before and after a place, whether a word ends there."""
-        letter, mark = (_byte_set(s.encode()) for s in (string.ascii_letters, string.punctuation))
-        visible, space = _byte_set(bytes([*range(33, 127), *range(128, 256)])), _byte_set(b" \n")
-        cuts = np.outer(letter, mark) | np.outer(visible, space)
+        cuts = np.outer(_LETTER, _MARK) | np.outer(_VISIBLE, _SPACE)
         for token in self._tokenizer.get_added_tokens_decoder().values():
             content = np.frombuffer(token.content.encode(), np.uint8)
             cuts[content[:-1], content[1:]] = False
@@ -75,41 +79,57 @@ class Encoder:
         """The parts of all texts, and the bounds of each text among them."""
         data, bounds = flat_bytes(texts)
         opens = np.zeros(len(data) + 1, bool)
-        opens[1:-1] = self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-        after_wide = np.flatnonzero(opens[1:] & (data >= 128)) + 1
-        opens[after_wide] = ~_byte_set(_BEFORE_END_OF_SPACE)[data[after_wide - 2]]
+        no_letter = np.flatnonzero((data[1:] | 32) - ord("a") >= 26) + 1
+        before = data.take(no_letter - 1)
+        opens[no_letter] = self._cuts.take(before.astype(np.uint16) << 8 | data.take(no_letter))
+        after_wide = no_letter[before >= 128]
+        opens[after_wide] &= ~_byte_set(_BEFORE_END_OF_SPACE)[data[after_wide - 2]]
         opens[bounds] = True
         borders = np.flatnonzero(opens)
         return binary_array(data, borders), np.searchsorted(borders, bounds)
 
-    def _tokenize(self, parts: list[bytes]) -> np.ndarray:
-        texts = [part.decode(errors="replace") for part in parts]
-        found = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _tokenize_each(self, parts: list[str]) -> pa.Array:
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
         lists = pa.array(found, pa.list_(pa.uint32()))
-        return as_bytes(binary_array(lists.values.to_numpy(), lists.offsets.to_numpy()))
-
-    def _ids_of(self, parts: list[bytes]) -> pa.Array:
-        known = self._known
-        if len(known) > _MAX_CACHED_WORDS:
+        return binary_array(lists.values.to_numpy(), lists.offsets.to_numpy())
+
+    def _tokenize_together(self, words: list[str]) -> pa.Array:
+        """Words that start with white space form one text, which takes half the time."""
+        encoding = self._tokenizer.encode("".join(words), add_special_tokens=False)
+        token_starts = [start for start, _ in encoding.offsets]
+        bounds = np.searchsorted(token_starts, bounds_of(np.fromiter(map(len, words), np.int64)))
+        return binary_array(np.array(encoding.ids, "<u4"), bounds)
+
+    def _tokenize(self, parts: pa.Array) -> pa.Array:
+        texts = [part.decode(errors="replace") for part in as_bytes(parts)]
+        is_word = np.array([text[0] in " \n" and text[-1].isalpha() for text in texts], bool)
+        is_word &= self._splits_at_spaces
+        words, others = np.flatnonzero(is_word).tolist(), np.flatnonzero(~is_word).tolist()
+        found = [pa.array([], pa.binary())]
+        for numbers, tokenize in ((words, self._tokenize_together), (others, self._tokenize_each)):
+            for some in batched(numbers, _WORDS_PER_CALL):
+                found.append(tokenize([texts[n] for n in some]))
+        return pa.concat_arrays(found).take(np.argsort(words + others))
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        # The smaller side goes into the hash table.
+        places = pc.index_in(self._known["part"], distinct)
+        known_ids, known = self._known["ids"].filter(places.is_valid()), places.drop_null()
+        unknown = np.delete(np.arange(len(distinct)), known.to_numpy())
+        new_parts = distinct.take(unknown)
+        new = pa.record_batch({"part": new_parts, "ids": self._tokenize(new_parts)})
+        is_short = byte_lengths(new_parts) <= _MAX_WORD_BYTES
+        self._known = pa.concat_batches([self._known, new.filter(is_short)])
+        if len(self._known) > _MAX_CACHED_WORDS:
             # Frequent words come early, so the newest entries are the least useful.
-            for part in list(islice(reversed(known), len(known) - _MAX_CACHED_WORDS * 3 // 4)):
-                del known[part]
-        ids = list(map(known.get, parts))
-        unknown = [n for n, found in enumerate(ids) if found is None]
-        for missing in batched(unknown, _WORDS_PER_CALL):
-            new = [parts[n] for n in missing]
-            for n, part, found in zip(missing, new, self._tokenize(new)):
-                ids[n] = found
-                if len(part) <= _MAX_CACHED_BYTES:
-                    known[part] = found
-        return pa.array(ids, pa.large_binary())
+            self._known = self._known[: _MAX_CACHED_WORDS * 3 // 4]
+        return pa.concat_arrays([known_ids, new["ids"]]).take(np.argsort(np.append(known, unknown)))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each followed by ``end_id``, and the bounds of each text's ids."""
         parts, part_bounds = self._parts(texts)
         distinct = parts.dictionary_encode()
-        of_distinct = self._ids_of(as_bytes(distinct.dictionary).tolist())
-        data, id_bounds = flat_bytes(of_distinct.take(distinct.indices))
+        data, id_bounds = flat_bytes(self._ids_of(distinct.dictionary).take(distinct.indices))
         ids, bounds = data.view("<u4"), id_bounds[part_bounds] // 4
         return np.insert(ids, bounds[1:], end_id), bounds_of(np.diff(bounds) + 1)
 
