@@ -221,7 +221,8 @@ def test_a_stopped_apply_shows_nothing_and_can_be_rerun(
 
 def test_growing_batches_survive_a_stop_and_end_like_one(spark, workspace, migrated, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_at_write(patch, "asset", after=1)
+        # The catalog is sorted, the first batch is applied, and the second one stops.
+        stop_at_write(patch, "asset", after=2)
         migrate_in_rounds(workspace, alice_to_bob())
     assert stats(workspace) == (2, 0, 2, 0, 6)
     report = migrate_in_rounds(Workspace(spark, workspace.root), alice_to_bob())
