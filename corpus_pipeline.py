@@ -21,7 +21,7 @@ from ownershift.sources.scratch import stage_alone
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the languages that the corpus is labelled with."""
+    """Drop the documents that are not clearly in one of the languages of the corpus's labels."""
     return keep_identified(docs, train_language_model(docs.where(~is_held_out())))
 
 
