@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, field, replace
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -125,27 +126,32 @@ class _Sender:
     def __init__(self, scheme: _Scheme):
         self._scheme = scheme
         self._pack = scheme.packer()
-        self._places: dict[bytes, tuple] = {}
-
-    def _packed_unless_known(self, text: bytes, place: tuple) -> bytes | None:
-        if len(self._places) >= _MAX_REMEMBERED:
-            repeated = [entry for entry in self._places.items() if len(entry[1]) > 1]
-            self._places = dict(repeated[-_MAX_REMEMBERED // 2 :])
-        places = self._places.get(text, ())
-        if place not in places:
-            if len(places) > 1:
-                return None
-            self._places[text] = (*places, place)
+        self._copies_sent: dict[bytes, int] = {}
+        self._last_key: tuple[int, int] | None = None
+
+    def _without_repeated_rows(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        keys = [self._last_key, *zip(*(batch[name].to_pylist() for name in KEY))]
+        self._last_key = keys[-1]
+        return batch.filter([before != key for before, key in pairwise(keys)])
+
+    def _packed_unless_known(self, text: bytes) -> bytes | None:
+        if len(self._copies_sent) >= _MAX_REMEMBERED:
+            repeated = [entry for entry in self._copies_sent.items() if entry[1] > 1]
+            self._copies_sent = dict(repeated[-_MAX_REMEMBERED // 2 :])
+        copies = self._copies_sent.get(text, 0)
+        if copies > 1:
+            return None
+        self._copies_sent[text] = copies + 1
         return self._pack(text)
 
     def rows(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """One row per super-k-mer. A run of known repeats is one row with no ``packed`` text."""
+        batch = self._without_repeated_rows(batch)
         words = Words(batch["text"])
         found = self._scheme.super_kmers(words)
         row, start = words.locate(found.first)
         doc, variant = (batch[name].to_numpy()[row] for name in KEY)
-        places = zip(doc.tolist(), variant.tolist(), start.tolist())
-        packed = pa.array(map(self._packed_unless_known, found.texts(words), places), pa.binary())
+        packed = pa.array(map(self._packed_unless_known, found.texts(words)), pa.binary())
 
         is_known = packed.is_null().to_numpy(zero_copy_only=False)
         continues = is_known & np.roll(is_known, 1) & (start > 0)

@@ -78,14 +78,14 @@ def test_odd_rows_keep_their_texts_and_columns(spark, remove):
 
 
 def test_a_task_sends_only_two_copies_of_a_text():
-    def sent(copies):
-        keys = {"doc": range(copies), "variant": [0] * copies}
-        batch = pa.record_batch(keys | {"text": [prose(1, 500)] * copies})
+    def sent(ids):
+        batch = pa.record_batch({"doc": ids, "variant": ids, "text": [prose(1, 500)] * len(ids)})
         rows = minimisers._Sender(minimisers._Scheme(35, 5)).rows(batch)
         return len(rows["packed"].drop_null()), rows["packed"].null_count
 
-    super_kmers, _ = sent(1)
-    assert super_kmers < 500 / 10 and sent(100) == (2 * super_kmers, 98)
+    super_kmers, _ = sent([0])
+    assert super_kmers < 500 / 10 and sent(range(100)) == (2 * super_kmers, 98)
+    assert sent([7] * 100) == (super_kmers, 0)
 
 
 def test_substring_query_matches_its_sql(spark, sample_dir):
