@@ -17,7 +17,7 @@ from ownershift.distributed.ordering import first_per_group
 from ownershift.errors import InvalidArgument
 from ownershift.llm.arrays import GOLDEN
 from ownershift.llm.documents import annotate, text_or_empty
-from ownershift.llm.svm import OneVersusOne, SparseVector
+from ownershift.llm.svm import OneVersusOne, OneVersusRest, SparseVector
 from ownershift.sources.scratch import stage
 
 UNDETERMINED = "und"
@@ -60,7 +60,7 @@ def _features(text: str) -> SparseVector:
 class LanguageModel:
     """Support vector machines that tell families apart, and for each family its languages."""
 
-    families: OneVersusOne
+    families: OneVersusRest
     languages: dict[str, OneVersusOne]
 
     def predict(self, text: str) -> tuple[str, float]:
@@ -127,7 +127,7 @@ def train_language_model(
         members = [languages[n] for n in rows]
         return OneVersusOne.fit([vectors[n] for n in rows], members, 2**_FEATURE_BITS)
 
-    top = OneVersusOne.fit(vectors, labels, 2**_FEATURE_BITS)
+    top = OneVersusRest.fit(vectors, labels, 2**_FEATURE_BITS)
     return LanguageModel(top, {family: within(family) for family in top.classes})
 
 

@@ -1,4 +1,4 @@
-"""Linear support vector machines on sparse vectors, one for each pair of classes."""
+"""Linear support vector machines on sparse vectors, for several classes."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ _MAX_EPOCHS = 12
 _TOLERANCE = 0.1
 
 
-def _fit_pair(vectors: Sequence[SparseVector], signs: Sequence[int], size: int) -> np.ndarray:
+def _fit(vectors: Sequence[SparseVector], signs: Sequence[int], size: int) -> np.ndarray:
     """Minimise the squared hinge loss by dual coordinate descent (Hsieh et al., ICML 2008).
 
     There is no bias, so a vector that is unlike both classes gets a margin near zero.
@@ -54,7 +54,7 @@ class OneVersusOne:
         for column, pair in enumerate(pairs):
             rows = [n for n, label in enumerate(labels) if label in pair]
             signs = [1 if labels[n] == pair[0] else -1 for n in rows]
-            weights[:, column] = _fit_pair([vectors[n] for n in rows], signs, size)
+            weights[:, column] = _fit([vectors[n] for n in rows], signs, size)
         return cls(classes, weights)
 
     def predict(self, vector: SparseVector) -> tuple[str, float]:
@@ -65,3 +65,27 @@ class OneVersusOne:
         for (first, second), margin in zip(combinations(self.classes, 2), margins):
             worst[first], worst[second] = min(worst[first], margin), min(worst[second], -margin)
         return max(worst.items(), key=lambda entry: entry[1])
+
+
+@dataclass(frozen=True)
+class OneVersusRest:
+    """Column ``n`` of ``weights`` is positive for the ``n``-th class, and negative otherwise."""
+
+    classes: list[str]
+    weights: np.ndarray
+
+    @classmethod
+    def fit(
+        cls, vectors: Sequence[SparseVector], labels: Sequence[str], size: int
+    ) -> OneVersusRest:
+        classes = sorted(set(labels))
+        weights = np.zeros((size, len(classes)), np.float32)
+        for column, own in enumerate(classes):
+            weights[:, column] = _fit(vectors, [1 if name == own else -1 for name in labels], size)
+        return cls(classes, weights)
+
+    def predict(self, vector: SparseVector) -> tuple[str, float]:
+        """The class with the largest margin, the first on a tie, and that margin."""
+        slots, values = vector
+        margins = values @ self.weights.take(slots, axis=0)
+        return self.classes[margins.argmax()], float(margins.max())
