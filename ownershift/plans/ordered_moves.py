@@ -76,7 +76,8 @@ def move_in_phases(workspace: Workspace, media_dir: str) -> DataFrame:
 
     A ready move ends as ``moved``, as ``error`` with a ``message``, or as ``held_back`` if it waits
     for one that failed; the others keep their status. After a stop or a failure, the job can be run
-    again. It goes on where it was, and once it has finished it moves nothing.
+    again. It goes on where it was, and once it has finished it moves nothing. Until then, a ring's
+    parked file stays at the temporary path that ``move_step`` names.
     """
     park_files(workspace, media_dir)
     with workspace.change() as draft:

@@ -68,7 +68,7 @@ def _copy_whole(old: str, new: str) -> None:
     """
     folder, name = posixpath.split(new)
     hidden = f"{folder}/.{hashlib.sha256(os.fsencode(name)).hexdigest()}.part"
-    flags = os.O_WRONLY | os.O_CREAT | os.O_NOFOLLOW
+    flags, is_own = os.O_WRONLY | os.O_CREAT | os.O_NOFOLLOW, not os.path.lexists(hidden)
     with open(old, "rb") as source, open(os.open(hidden, flags, 0o600), "wb") as copy:
         fcntl.flock(copy, fcntl.LOCK_EX)
         if not os.path.samestat(os.fstat(copy.fileno()), os.stat(hidden)):
@@ -83,7 +83,8 @@ def _copy_whole(old: str, new: str) -> None:
                 raise FileExistsError(errno.EEXIST, "the target exists", new)
             os.rename(hidden, new)
         except OSError:
-            os.remove(hidden)
+            if is_own:
+                os.remove(hidden)
             raise
     _sync(folder)
 

@@ -113,7 +113,7 @@ class Draft(Version):
         """
         source, schema = Location(self.spark, path), SCHEMAS[name]
         if source.exists():
-            if name in _OPEN_SCHEMAS:
+            if name in _OPEN_SCHEMAS and scan(self.spark, schema, [path]).inputFiles():
                 schema = with_stored_columns(schema, self.spark.read.parquet(path).schema)
             self._tables[name] = {"schema": schema.jsonValue(), "source": source.uri}
         elif name not in WORK_TABLES:
