@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ownershift.distributed.skew import lookup
+from ownershift.llm import ddsketch
 from ownershift.llm.documents import WHITE_SPACE, text_or_empty, words_of
 from ownershift.sources.scratch import stage
 
@@ -99,8 +100,21 @@ def _group() -> Column:
     return F.struct("lang", "source").alias("group")
 
 
+def _sketches(counts: DataFrame, rules: Sequence[Rule], error: float) -> DataFrame:
+    """A sketch per ``rule`` for each group (``level`` 0), each language (1) and the corpus (2)."""
+    entries = (
+        F.struct(F.lit(rule.name).alias("rule"), ddsketch.bucket_of(rule.signal(), error))
+        for rule in rules
+    )
+    signals = counts.select("lang", "source", "base_failed", F.inline(F.array(*entries)))
+    key = ["rule", "bucket", "lang", "source"]
+    of_groups = signals.groupBy(key).agg(F.count_if(~F.col("base_failed")).alias("n"))
+    level = (F.grouping("lang") + F.grouping("source")).alias("level")
+    return of_groups.groupingSets([key, key[:3], key[:2]], *key).agg(level, F.sum("n").alias("n"))
+
+
 def adaptive_limits(
-    counts: DataFrame, rules: Sequence[Rule], fence: float, min_peers: int, accuracy: int
+    counts: DataFrame, rules: Sequence[Rule], fence: float, min_peers: int, error: float
 ) -> DataFrame:
     """The ``limits`` of every rule for each ``group`` of language and source.
 
@@ -108,27 +122,24 @@ def adaptive_limits(
     are shuffled and merged, so a huge source costs no more than a small one. A limit lies ``fence``
     times the distance between the quartiles beyond them. Unlike a cut at a fixed quantile, that
     drops nothing from a group without outliers. A group with fewer than ``min_peers`` documents
-    takes the limits of its language or, if that is as small, of the whole corpus.
+    takes the limits of its language or, if that is as small, of the whole corpus. Quartiles are
+    right to within the relative ``error``.
     """
-
-    def quartiles(rule: Rule) -> Column:
-        signal = F.when(~F.col("base_failed"), rule.signal())
-        return F.percentile_approx(signal, [0.25, 0.75], accuracy).alias(rule.name)
+    scope = ["level", "lang", "source"]
+    sketches = _sketches(counts, rules, error)
+    quartiles = ddsketch.quantiles(sketches, [*scope, "rule"], error, low=0.25, high=0.75)
 
     def fences(rule: Rule) -> Column:
-        low, high = F.col(rule.name)[0], F.col(rule.name)[1]
+        is_own = F.col("rule") == rule.name
+        low, high = (F.max(F.when(is_own, F.col(name))) for name in ("low", "high"))
         reach = fence * F.greatest(high - low, F.lit(rule.min_spread))
         lowest = low - reach if rule.has_lower_limit else F.lit(0.0)
         return F.struct(lowest.alias("low"), (high + reach).alias("high")).alias(rule.name)
 
-    sketched = counts.rollup("lang", "source").agg(
-        (F.grouping("lang") + F.grouping("source")).alias("level"),
-        F.count_if(~F.col("base_failed")).alias("peers"),
-        *map(quartiles, rules),
-    )
-    is_usable = (F.col("peers") >= min_peers) | (F.col("level") == 2)
+    is_usable = (F.max("total") >= min_peers) | (F.col("level") == 2)
     limits = F.when(is_usable, F.struct(*map(fences, rules))).alias("limits")
-    levels = stage(sketched.select("level", _group(), F.struct("lang").alias("language"), limits))
+    levels = quartiles.groupBy(scope).agg(limits)
+    levels = stage(levels.select("level", _group(), F.struct("lang").alias("language"), "limits"))
     groups, languages, corpus = (levels.where(F.col("level") == level) for level in range(3))
     of_language = languages.select("language", F.col("limits").alias("of_language"))
     chosen = F.coalesce("limits", "of_language", corpus.select("limits").scalar())
@@ -140,7 +151,7 @@ def judge_quality(
     rules: Sequence[Rule] = RULES,
     fence: float = 3.0,
     min_peers: int = 50,
-    accuracy: int = 10_000,
+    error: float = 0.005,
 ) -> DataFrame:
     """One row per row of ``docs``: its counts, ``base_failed``, ``kept`` and ``broken_rules``.
 
@@ -150,7 +161,7 @@ def judge_quality(
     ``adaptive_limits`` explains the parameters.
     """
     counts = stage(text_counts(docs))
-    limits = stage(adaptive_limits(counts, rules, fence, min_peers, accuracy))
+    limits = stage(adaptive_limits(counts, rules, fence, min_peers, error))
 
     def name_if_broken(rule: Rule) -> Column:
         limit = F.col("limits")[rule.name]

@@ -3,7 +3,10 @@
 import re
 from collections import Counter
 
-from ownershift.llm import queries
+import pytest
+from pyspark.sql import functions as F
+
+from ownershift.llm import ddsketch, queries
 from ownershift.llm.quality import judge_quality, text_counts
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
@@ -33,6 +36,13 @@ def test_the_base_rules_are_exact_at_their_borders(spark):
     assert failed == {1: True, 2: False, 3: False, 4: True}
 
 
+def test_sketched_quantiles_are_within_the_relative_error(spark):
+    cubes = spark.range(10_000).select(ddsketch.bucket_of(F.pow("id", 3), 0.01))
+    sketch = cubes.groupBy(F.lit("key").alias("k"), "bucket").agg(F.count("*").alias("n"))
+    found = ddsketch.quantiles(sketch, ["k"], 0.01, least=0, low=0.25, most=1).first()
+    assert found[1:] == pytest.approx((10_000, 0, 2499**3, 9999**3), rel=0.01)
+
+
 def test_what_is_usual_in_one_source_is_an_outlier_in_another(spark):
     def table(seed):
         return prose(seed, 80).replace(" ", "| ")
