@@ -6,7 +6,7 @@ import random
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -192,9 +192,10 @@ def train_license_model(docs: DataFrame, max_paragraphs: int = 4000) -> LicenseM
     At most ``max_paragraphs`` short excerpts of ``docs`` are collected, and those that resemble a
     notice are left out. Citations of made-up licences teach the class ``unknown``.
     """
-    templates = {family: _pair_sets(_wordings(family)) for family in NOTICES}
-    nameless = _pair_sets([*(citation.format("") for citation in CITATIONS), SPDX_TAG])
-    templates[UNKNOWN] = [*nameless, *(template for own in templates.values() for template in own)]
+    # Only what is a family's own can confirm it, and not the sentence in which it is cited.
+    templates = {name: _pair_sets([*NOTICES[name], *NAMES.get(name, ())]) for name in NOTICES}
+    nameless = [*(citation.format("") for citation in CITATIONS), SPDX_TAG]
+    templates[UNKNOWN] = _pair_sets([*nameless, *chain.from_iterable(map(_wordings, NOTICES))])
     excerpts, telling = _background(docs, max_paragraphs), frozenset().union(*templates[UNKNOWN])
     background = [
         excerpt

@@ -1,12 +1,14 @@
 """Licence families are recognised in wordings that the classifier was not trained on."""
 
 import re
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ownershift.llm import queries
-from ownershift.llm.licenses import scan_licenses, train_license_model
+from ownershift.llm.licenses import CLASSES, scan_licenses, train_license_model
 from ownershift.llm.logistic import fit_logistic, softmax
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
 from tests.support import mapping, rows_of, stored_rows
@@ -48,6 +50,13 @@ def test_a_notice_is_found_anywhere_in_a_long_paragraph(spark, model):
     assert {tuple(row.families) for row in found.collect()} == {("mit",)}
 
 
+def test_a_prediction_needs_a_template_to_confirm_it(model):
+    sure_of_mit = replace(model, bias=model.bias + 1000 * (np.array(CLASSES) == "mit"))
+    cited = (f"This work is licensed under the {name} License." for name in ("MIT", "Frob"))
+    found = sure_of_mit.findings(pa.array([*cited, "Nothing legal here."]), 0.6, 0.6)
+    assert list(map(list, found)) == [["mit"], ["unknown"], []]
+
+
 def test_a_grant_beats_the_reservation_of_rights_beside_it(spark, model):
     text = "All rights reserved.\nDistributed under the BSD License."
     row = scan_licenses(documents(spark, [(1, text)]), model).first()
