@@ -63,7 +63,7 @@ def _mark(kind: Column | int, move_id: str) -> Column:
 def _double_stride(walking: DataFrame, ended: DataFrame) -> DataFrame:
     """Join each walk to the one that starts where it stands, and keep the smaller ``mark``.
 
-    Two stretches with the same mark have gone all the way round a ring. If the move ahead has no
+    Two stretches with the same mark have gone all the way around a ring. If the move ahead has no
     walk, it cannot run, and so its file stays.
     """
     states = walking.union(narrow(ended, walking.selectExpr("ahead AS move_id")))
@@ -130,16 +130,19 @@ def order_moves(move_queue: DataFrame, media_file: DataFrame) -> DataFrame:
     )
 
 
-def move_steps(ordered: DataFrame, tag: str) -> DataFrame:
-    """``(chain_id, phase, move_id, old_path, new_path)`` for each rename that the ready moves need.
+def move_steps(ordered: DataFrame, tag: str, stretch_length: int) -> DataFrame:
+    """``(chain_id, stretch, phase, move_id, old_path, new_path)`` for each rename that is needed.
 
     A parked file takes two: to a temporary path in phase 0, and from there to its target. That path
-    lies beside the file and holds ``tag``, which must be in no other path.
+    lies beside the file and holds ``tag``, which must be in no other path. A very long chain also
+    parks a file after every ``stretch_length`` moves, so that its stretches can run side by side.
     """
-    folder = before_last_slash(F.col("old_path"))
+    folder, phase = before_last_slash(F.col("old_path")), F.col("phase")
     temporary = F.concat(folder, F.lit(f"/.parked-{tag}-"), F.col("move_id").cast("string"))
+    is_parked = F.col("parked") | (phase % stretch_length == 0)
     steps = ordered.where(F.col("status") == READY)
-    parking = steps.where("parked").withColumns({"new_path": temporary, "phase": F.lit(0)})
-    source = F.when(F.col("parked"), temporary).otherwise(F.col("old_path"))
+    steps = steps.withColumn("stretch", F.floor((phase - 1) / stretch_length))
+    parking = steps.where(is_parked).withColumns({"new_path": temporary, "phase": F.lit(0)})
+    source = F.when(is_parked, temporary).otherwise(F.col("old_path"))
     every_step = steps.withColumn("old_path", source).union(parking)
-    return every_step.select("chain_id", "phase", "move_id", "old_path", "new_path")
+    return every_step.select("chain_id", "stretch", "phase", "move_id", "old_path", "new_path")

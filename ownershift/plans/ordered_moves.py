@@ -9,12 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ownershift.distributed.sizes import hot_key_rows
 from ownershift.distributed.skew import lookup
 from ownershift.errors import InvalidTable
 from ownershift.operators.move_order import READY, move_steps, order_moves
 from ownershift.schemas import CHAIN_PROGRESS
 from ownershift.sources.media_tree import MediaTree, require_media_root
-from ownershift.sources.move_chains import run_chains
+from ownershift.sources.move_chains import STRETCH, run_chains
 from ownershift.sources.scratch import scratch_scope, stage, store_and_measure
 from ownershift.sources.tables import empty_table
 from ownershift.sources.workspace import Draft, Workspace
@@ -40,7 +41,7 @@ def plan_move_order(
         ordered = draft.replace("ordered_move", order_moves(move_queue, media_file))
         others = ordered.where(F.col("status") != READY)
         draft.replace_all(
-            move_step=move_steps(ordered, uuid.uuid4().hex),
+            move_step=move_steps(ordered, uuid.uuid4().hex, hot_key_rows(draft.spark)),
             set_aside_move=others.select("move_id", "old_path", "new_path", "status"),
             chain_progress=empty_table(draft.spark, CHAIN_PROGRESS),
         )
@@ -48,17 +49,16 @@ def plan_move_order(
 
 
 def _advance(draft: Draft, steps: DataFrame, media_dir: str) -> None:
-    """Run those ``steps`` that their chain has not reached yet, and store how far it gets."""
+    """Run those ``steps`` that their stretch has not reached yet, and store how far it gets."""
     progress = draft.read("chain_progress")
-    known = lookup(steps, progress, "chain_id", like=draft.read("move_step"))
-    due = known.where("reached IS NULL OR phase > reached")
+    due = steps.join(progress, STRETCH, "left").where("reached IS NULL OR phase > reached")
     reports = stage(run_chains(due, partial(MediaTree, media_dir)))
-    draft.replace("chain_progress", progress.join(reports, "chain_id", "left_anti").union(reports))
+    draft.replace("chain_progress", progress.join(reports, STRETCH, "left_anti").union(reports))
 
 
 @scratch_scope()
 def park_files(workspace: Workspace, media_dir: str) -> None:
-    """Phase 0: open every ring by moving one of its files to a temporary path.
+    """Phase 0: open every ring, and cut very long chains, by moving files to temporary paths.
 
     It has a commit of its own, because the tree cannot tell a finished ring from an untouched one.
     """
@@ -70,32 +70,38 @@ def park_files(workspace: Workspace, media_dir: str) -> None:
         _advance(draft, parking, media_dir)
 
 
+def _outcomes(steps: DataFrame, progress: DataFrame) -> DataFrame:
+    """``(move_id, status, message)`` for the ready moves, from their one or two steps."""
+    phase, reached = F.col("phase"), F.col("reached")
+    message = F.max(F.when(phase == reached + 1, F.col("message")))
+    status = (
+        F.when(message.isNotNull(), "error")
+        .when(F.bool_and(phase <= reached), "moved")
+        .otherwise("held_back")
+    )
+    by_move = steps.join(progress, STRETCH, "left").groupBy("move_id")
+    return by_move.agg(status.alias("status"), message.alias("message"))
+
+
 @scratch_scope()
 def move_in_phases(workspace: Workspace, media_dir: str) -> DataFrame:
     """Carry out the stored order, and return the table ``ordered_move_outcome``.
 
     A ready move ends as ``moved``, as ``error`` with a ``message``, or as ``held_back`` if it waits
     for one that failed; the others keep their status. After a stop or a failure, the job can be run
-    again. It goes on where it was, and once it has finished it moves nothing. Until then, a ring's
+    again. It goes on where it was, and once it has finished it moves nothing. Until then, a
     parked file stays at the temporary path that ``move_step`` names.
     """
     park_files(workspace, media_dir)
     with workspace.change() as draft:
         steps = draft.read("move_step").where("phase > 0")
-        still_closed = draft.read("chain_progress").where("reached < 0")
-        _advance(draft, lookup(steps, still_closed, "chain_id", "left_anti"), media_dir)
-        phase, reached = F.col("phase"), F.col("reached")
-        has_failed = (phase == reached + 1) | (F.col("parked") & (reached < 0))
-        status = (
-            F.when(F.col("status") != READY, F.col("status"))
-            .when(phase <= reached, "moved")
-            .when(has_failed, "error")
-            .otherwise("held_back")
-        )
-        moves = lookup(draft.read("ordered_move"), draft.read("chain_progress"), "chain_id")
-        message = F.when(has_failed, F.col("message")).alias("message")
+        not_parked = draft.read("chain_progress").where("reached < 0").select("chain_id").distinct()
+        _advance(draft, lookup(steps, not_parked, "chain_id", "left_anti"), media_dir)
+        ran = _outcomes(draft.read("move_step"), draft.read("chain_progress"))
+        paths = draft.read("ordered_move").select("move_id", "old_path", "new_path")
+        set_aside = draft.read("set_aside_move")
         outcomes, tally = store_and_measure(
-            moves.select("move_id", "old_path", "new_path", status.alias("status"), message),
+            paths.join(ran, "move_id").unionByName(set_aside, allowMissingColumns=True),
             partial(draft.replace, "ordered_move_outcome"),
             failed=F.count_if(F.col("status") == "error"),
         )

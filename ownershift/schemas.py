@@ -132,7 +132,7 @@ MOVE_LOG = _table(
 
 MOVE_QUEUE = _table(move_id="long", old_path="string", new_path="string?")
 
-CHAIN_PROGRESS = _table(chain_id="long", reached="integer", message="string?")
+CHAIN_PROGRESS = _table(chain_id="long", stretch="long", reached="integer", message="string?")
 
 BATCH_REPORT = _table(
     round_no="integer",

@@ -19,16 +19,18 @@ from ownershift.sources.media_tree import MediaTree, OpenTree, spread
 # Tasks receive this module's functions with the job, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_CHAINS_PER_BATCH = 10_000
+STRETCH = ["chain_id", "stretch"]
+_REPORTS_PER_BATCH = 10_000
 
 
-def _run_chain(tree: MediaTree, steps: Iterator[dict]) -> dict:
-    """Run the steps of one chain in order, and report the phase ``reached`` and any failure.
+def _run_stretch(tree: MediaTree, steps: Iterator[dict]) -> dict:
+    """Run the steps of one stretch in order, and report the phase ``reached`` and any failure.
 
-    One path of a chain is always free, and each step moves that gap one on. So the first free
+    One path of a stretch is always free, and each step moves that gap one on. So the first free
     target shows where an earlier attempt stopped, and no step is made twice.
     """
     first = step = next(steps)
+    report = {name: first[name] for name in STRETCH}
     try:
         is_past_gap = False
         for step in chain([first], steps):
@@ -39,22 +41,21 @@ def _run_chain(tree: MediaTree, steps: Iterator[dict]) -> dict:
             step = first
             raise FileExistsError(f"the target exists: {first['new_path']}")
     except (OSError, ValueError) as error:
-        return {"chain_id": step["chain_id"], "reached": step["phase"] - 1, "message": str(error)}
-    return {"chain_id": step["chain_id"], "reached": step["phase"]}
+        return report | {"reached": step["phase"] - 1, "message": str(error)}
+    return report | {"reached": step["phase"]}
 
 
 def _run_sorted(open_tree: OpenTree, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tree, steps = open_tree(), chain.from_iterable(batch.to_pylist() for batch in batches)
-    reports = (_run_chain(tree, own) for _, own in groupby(steps, itemgetter("chain_id")))
-    for rows in batched(reports, _CHAINS_PER_BATCH):
+    reports = (_run_stretch(tree, own) for _, own in groupby(steps, itemgetter(*STRETCH)))
+    for rows in batched(reports, _REPORTS_PER_BATCH):
         yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(CHAIN_PROGRESS))
 
 
 def run_chains(steps: DataFrame, open_tree: OpenTree) -> DataFrame:
-    """When computed, carry out ``move_steps`` and give each chain's progress.
+    """When computed, carry out ``move_steps`` and give the progress of each stretch of a chain.
 
-    Chains run side by side, with no barrier between phases. The steps of one chain must follow each
-    other, so they stream through one task, which never holds more than a batch of them.
+    Stretches run side by side, with no barrier between phases; the steps of one follow each other.
     """
-    in_order = spread(steps, "chain_id").sortWithinPartitions("chain_id", "phase")
+    in_order = spread(steps, *STRETCH).sortWithinPartitions(*STRETCH, "phase")
     return in_order.mapInArrow(partial(_run_sorted, open_tree), CHAIN_PROGRESS)

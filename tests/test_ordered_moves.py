@@ -5,7 +5,9 @@ from functools import partial
 import pytest
 
 from ownershift import InvalidTable, MediaTree, Workspace, move_in_phases, plan_move_order
+from ownershift.distributed.sizes import HOT_KEY_ROWS
 from ownershift.plans.ordered_moves import park_files
+from ownershift.session import scoped_settings
 from ownershift.sources.move_chains import run_chains
 from tests.support import fill_tree, frame, mapping, tree_contents
 
@@ -76,6 +78,16 @@ def test_a_stopped_job_is_finished_and_a_repeat_undoes_no_swap(
     assert outcomes.where("status = 'moved'").count() == len(TARGETS)
 
 
+def test_long_chains_and_rings_run_in_stretches(spark, tables, tmp_path):
+    workspace = Workspace.new(spark)
+    with scoped_settings(spark, {HOT_KEY_ROWS: "2"}):
+        plan_move_order(workspace, *tables)
+    steps = workspace.read("move_step").where("phase > 0")
+    assert steps.groupBy("chain_id", "stretch").count().agg({"count": "max"}).first()[0] == 2
+    move_in_phases(workspace, fill_tree(tmp_path, FILES))
+    assert tree_contents(tmp_path) == FINAL_TREE
+
+
 def test_a_failed_move_holds_back_only_those_that_wait_for_it(workspace, tmp_path):
     media_dir = fill_tree(tmp_path, [*FILES, "/data/new/c4"])
     statuses = mapping(move_in_phases(workspace, media_dir), "move_id", "status")
