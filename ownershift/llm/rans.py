@@ -36,19 +36,18 @@ class Coder:
         self._symbol_at = np.repeat(symbols, frequencies)
 
     def encode(self, symbols: np.ndarray) -> bytes:
-        frequencies, first_slots = self._frequency.take(symbols), self._first_slot.take(symbols)
-        if not frequencies.all():
-            raise ValueError("a symbol is missing from the frequency table")
         lanes = min(len(symbols) // _SYMBOLS_PER_LANE + 1, _MAX_LANES)
         states, words = np.full(lanes, _LOWEST_STATE, "<u8"), []
         for start in reversed(range(0, len(symbols), lanes)):
-            frequency = frequencies[start : start + lanes]
-            state = states[: len(frequency)]
+            symbol = symbols[start : start + lanes].astype(np.intp)
+            state, frequency = states[: len(symbol)], self._frequency.take(symbol)
+            if not frequency.all():
+                raise ValueError("a symbol is missing from the frequency table")
             full = (state >= frequency << (63 - self._bits)).nonzero()[0]
             words.append(state[full].astype("<u4"))
             state[full] >>= _WORD_BITS
             quotient, remainder = np.divmod(state, frequency)
-            state[:] = (quotient << self._bits) + remainder + first_slots[start : start + lanes]
+            state[:] = (quotient << self._bits) + remainder + self._first_slot.take(symbol)
         return b"".join([lanes.to_bytes(4, "little"), states, *reversed(words)])
 
     def decode(self, block: bytes | memoryview, count: int) -> np.ndarray:
