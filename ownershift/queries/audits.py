@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ownershift.arguments import Migration
@@ -20,7 +22,8 @@ from ownershift.sources.tables import read_table, read_tables
 def _intended_moves(spark: SparkSession, data_dir: str, migration: Migration) -> DataFrame:
     app_user, asset, asset_file = read_tables(spark, data_dir, *CATALOG_TABLES)
     handover = resolve_users(app_user, migration)
-    selected = select_assets(asset, handover.src, migration.asset_filter, migration.batch_size)
+    src, read = handover.src, partial(read_table, spark, data_dir)
+    selected = select_assets(asset, src, migration.asset_filter, migration.batch_size, read)
     assets = plan_assets(selected, handover)
     return changed_paths(assets, plan_asset_files(join_children(asset_file, assets), handover))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,8 +25,8 @@ def migration_overview(
     src_user: str | None = None,
 ) -> DataFrame:
     """Count each account's assets that match a filter, or only those of ``src_user``."""
-    asset, app_user = read_tables(spark, data_dir, "asset", "app_user")
-    return reports.owner_overview(asset, app_user, asset_filter, src_user)
+    read = partial(read_table, spark, data_dir)
+    return reports.owner_overview(read("asset"), read("app_user"), asset_filter, src_user, read)
 
 
 def plan_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +46,9 @@ def filter_assets(
     spark: SparkSession, data_dir: str, asset_filter: str = examples.RECENT_SCREENSHOTS
 ) -> DataFrame:
     """Try a filter on the whole catalog, and list the matching assets with their owners."""
-    asset, app_user = read_tables(spark, data_dir, "asset", "app_user")
-    return accounts.join_owner(filter_expression(asset, asset_filter), app_user).select(
+    read = partial(read_table, spark, data_dir)
+    matching = filter_expression(read("asset"), asset_filter, read)
+    return accounts.join_owner(matching, read("app_user")).select(
         "id", "email", "originalFileName", "createdAt", is_eligible().alias("eligible")
     )
 

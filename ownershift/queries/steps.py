@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from contextlib import suppress
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,9 +45,11 @@ def _saved(spark: SparkSession, data_dir: str) -> Migration:
 
 
 def _planned_assets(spark: SparkSession, data_dir: str, migration: Migration) -> DataFrame:
-    asset, handover = read_table(spark, data_dir, "asset"), _handover(spark, data_dir, migration)
-    matching = selection.select_assets(asset, handover.src, migration.asset_filter)
-    return planning.plan_assets(selection.next_batch(matching, migration.batch_size), handover)
+    read, handover = partial(read_table, spark, data_dir), _handover(spark, data_dir, migration)
+    selected = selection.select_assets(
+        read("asset"), handover.src, migration.asset_filter, migration.batch_size, read
+    )
+    return planning.plan_assets(selected, handover)
 
 
 def _on_both_ledgers(
@@ -87,7 +89,8 @@ def filter_owner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_expression(spark: SparkSession, data_dir: str, text: str = examples.RECENT) -> DataFrame:
     """The assets of any owner for which a filter is true."""
-    matching = filters.filter_expression(read_table(spark, data_dir, "asset"), text)
+    read = partial(read_table, spark, data_dir)
+    matching = filters.filter_expression(read("asset"), text, read)
     return matching.select(*_ASSET_SUMMARY)
 
 
