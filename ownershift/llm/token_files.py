@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from ownershift.distributed.sizes import shuffle_partitions
@@ -44,6 +45,16 @@ _INDEX = (
     " first_doc_id long, last_doc_id long"
 )
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
+_TOKENIZED = pa.schema(
+    {"part": pa.int32()}
+    | dict.fromkeys(("doc_id", "start", "n_tokens"), pa.int64())
+    | {"ids": pa.binary()}
+    | dict.fromkeys(("used", "counts"), pa.list_(pa.int64()))
+)
+
+
+def _id_type(vocabulary: int) -> np.dtype:
+    return np.min_scalar_type(vocabulary - 1)
 
 
 def _header(body: bytes | memoryview) -> bytes:
@@ -77,52 +88,51 @@ def _unpack_block(block: bytes, start: int, coder: Coder) -> pa.RecordBatch:
 
 
 def _tokenized_in_order(
-    docs: DataFrame, tokenizer_path: str, end_id: int, id_type: np.dtype
+    docs: DataFrame, tokenizer_path: str, end_id: int, vocabulary: int
 ) -> DataFrame:
-    """Each document's ``ids`` and ``start``, tokenized once and kept in the shared folder.
+    """Tokenize each range of ids, a ``part``, once and keep it in the shared folder.
 
-    Each range of ids counts its own tokens, and only one total per range is collected.
+    A part has a row per document, with its ``ids`` and its ``start`` there. One more row has the
+    ids that the part has ``used`` and their ``counts``, so no pass is needed to count them.
     """
-    spark, encoder = docs.sparkSession, shared_encoder(docs.sparkSession, tokenizer_path)
+    encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = 0
+        counts = np.zeros(vocabulary, np.int64)
         for batch in text_slices(batches, TEXT_BYTES_PER_CALL):
             ids, bounds = encoder().encode(batch["text"], end_id)
-            columns = {
-                "doc_id": batch["doc_id"],
-                "start": before + bounds[:-1],
-                "n_tokens": np.diff(bounds),
-                "ids": binary_array(ids.astype(id_type), bounds),
-                "part": batch["part"],
-            }
-            yield pa.record_batch(columns)
-            before += len(ids)
+            packed = binary_array(ids.astype(_id_type(vocabulary)), bounds)
+            own = batch["doc_id"], counts.sum() + bounds[:-1], np.diff(bounds), packed
+            no_summary = [pa.nulls(len(batch), pa.list_(pa.int64()))] * 2
+            yield pa.record_batch([batch["part"], *own, *no_summary], _TOKENIZED)
+            np.add.at(counts, ids, 1)
+        if len(used := np.flatnonzero(counts)):
+            summary = {"part": batch["part"][0].as_py(), "used": used, "counts": counts[used]}
+            yield pa.RecordBatch.from_pylist([summary], _TOKENIZED)
 
     order = ["doc_id", F.hash("text")]
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     ranged = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     parts = ranged.withColumn("part", F.spark_partition_id())
-    tokens = stage_and_free(parts.mapInArrow(tokenize, f"{_DOCUMENTS}, part int"))
-    totals = tokens.groupBy("part").agg(F.sum("n_tokens").alias("n")).toArrow().sort_by("part")
-    before = pa.table({"part": totals["part"], "before": bounds_of(totals["n"].to_numpy())[:-1]})
-    placed = tokens.join(F.broadcast(spark.createDataFrame(before)), "part")
-    return placed.selectExpr("doc_id", "before + start AS start", "n_tokens", "ids")
+    return stage_and_free(parts.mapInArrow(tokenize, from_arrow_schema(_TOKENIZED)))
 
 
-def _count_ids(tokens: DataFrame, id_type: np.dtype, vocabulary: int) -> np.ndarray:
-    """How often each id occurs in the whole corpus."""
+def _placed(tokenized: DataFrame) -> DataFrame:
+    """The documents with their ``start`` in the corpus. Only one total per part is collected."""
+    total = F.aggregate("counts", F.lit(0).cast("long"), lambda so_far, count: so_far + count)
+    totals = tokenized.dropna(subset="counts").select("part", total).toArrow().sort_by("part")
+    before = pa.table({"part": totals["part"], "before": bounds_of(totals[1].to_numpy())[:-1]})
+    one_per_part = F.broadcast(tokenized.sparkSession.createDataFrame(before))
+    placed = tokenized.dropna(subset="start").join(one_per_part, "part")
+    return placed.selectExpr("doc_id", "before + start AS start", "n_tokens", "ids")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(vocabulary, np.int64)
-        for batch in batches:
-            np.add.at(counts, flat_bytes(batch["ids"])[0].view(id_type), 1)
-        yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    by_task = tokens.select("ids").mapInArrow(count, "id long, n long")
-    found = by_task.groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+def _count_ids(tokenized: DataFrame, vocabulary: int) -> np.ndarray:
+    """How often each id occurs in the whole corpus."""
+    by_part = tokenized.select(F.inline(F.arrays_zip("used", "counts")))
+    found = by_part.groupBy("used").agg(F.sum("counts")).toArrow()
     counts = np.zeros(vocabulary, np.int64)
-    counts[found["id"].to_numpy()] = found["n"].to_numpy()
+    counts[found[0].to_numpy()] = found[1].to_numpy()
     return counts
 
 
@@ -192,18 +202,17 @@ def write_token_files(
         raise InvalidArgument(f"{folder} exists already")
     uri = target.uri
     vocabulary = max(end_id, *Tokenizer.from_file(tokenizer_path).get_vocab().values()) + 1
-    id_type = np.min_scalar_type(vocabulary - 1)
-    tokens = _tokenized_in_order(docs, tokenizer_path, end_id, id_type)
-    frequencies = normalise(_count_ids(tokens, id_type, vocabulary))
+    tokenized = _tokenized_in_order(docs, tokenizer_path, end_id, vocabulary)
+    frequencies = normalise(_count_ids(tokenized, vocabulary))
     table = pa.table({"id": np.arange(vocabulary), "frequency": frequencies})
     spark.createDataFrame(table).coalesce(1).write.parquet(f"{uri}/frequencies.parquet")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = Coder(frequencies)
         for _, run in groupby(_blocks(batches, block_tokens), key=lambda block: block[0]):
-            yield _write_file(uri, (block for _, block in run), id_type, coder)
+            yield _write_file(uri, (block for _, block in run), _id_type(vocabulary), coder)
 
-    tokens.mapInArrow(write, _INDEX).write.parquet(f"{uri}/index.parquet")
+    _placed(tokenized).mapInArrow(write, _INDEX).write.parquet(f"{uri}/index.parquet")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
