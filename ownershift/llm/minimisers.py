@@ -218,11 +218,11 @@ def _receive(
         starts, is_first = match(words, anchors, scheme.window)
         order = np.argsort(starts)
         starts, is_first = starts[order], is_first[order]
-        opens = (np.diff(starts, prepend=-2) != 1) | np.diff(is_first, prepend=False)
+        row, skip = words.locate(starts)
+        opens = (np.diff(starts, prepend=-2) != 1) | (skip == 0) | np.diff(is_first, prepend=False)
         heads = np.flatnonzero(opens)
-        row, skip = words.locate(starts[heads])
         length = np.diff(heads, append=len(starts)) + scheme.window - 1
-        yield _spans(rows.take(row), skip, length, is_first[heads])
+        yield _spans(rows.take(row[heads]), skip[heads], length, is_first[heads])
 
 
 def repeated_spans(docs: DataFrame, window: int, minimiser_words: int, match: Matcher) -> DataFrame:

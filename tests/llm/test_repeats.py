@@ -1,12 +1,16 @@
 """Window counting and the sparse suffix array both remove exactly the repeated words."""
 
 import random
+from collections import defaultdict
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from ownershift.distributed.sizes import HOT_KEY_ROWS
-from ownershift.llm import minimisers, queries, queries_sql
+from ownershift.llm import minimisers, queries, queries_sql, spans, substrings, suffix_array
 from ownershift.llm.substrings import remove_repeated_windows
 from ownershift.llm.suffix_array import remove_repeated_passages
 from ownershift.session import scoped_settings
@@ -24,7 +28,7 @@ def patchwork(seed, length):
     chance = random.Random(seed)
     passages = [prose(n, 3 * length).split() for n in range(4)]
 
-    def patch():
+    def piece():
         start = chance.randrange(length)
         return chance.choice(
             [
@@ -36,7 +40,7 @@ def patchwork(seed, length):
         )
 
     def text():
-        words = [word for _ in range(chance.randint(0, 5)) for word in patch()]
+        words = [word for _ in range(chance.randint(0, 5)) for word in piece()]
         return "".join(word + chance.choice([" ", " ", "\n", "\t "]) for word in words)
 
     texts = {n: text() for n in chance.sample(range(-50, 500), 120)}
@@ -53,8 +57,8 @@ def outcome(result):
 )
 def test_removal_matches_brute_force(spark, remove, length, keep_first, hot_rows):
     texts = patchwork(hot_rows, length)
-    settings = {HOT_KEY_ROWS: str(hot_rows), "spark.sql.execution.arrow.maxRecordsPerBatch": "37"}
-    with scoped_settings(spark, settings):
+    small = {HOT_KEY_ROWS: str(hot_rows), "spark.sql.execution.arrow.maxRecordsPerBatch": "37"}
+    with scoped_settings(spark, small):
         cut = remove(documents(spark, texts.items()), length, keep_first, minimiser_words=3)
         assert outcome(cut) == brute_force.repeats(texts, length, keep_first)
 
@@ -88,6 +92,29 @@ def test_a_task_sends_only_two_copies_of_a_text():
     assert sent([7] * 100) == (super_kmers, 0)
 
 
+@pytest.mark.parametrize("match", [substrings._count_windows, suffix_array._extend_matches])
+@settings(deadline=None, max_examples=300, database=None)
+@given(
+    texts=st.lists(st.none() | st.text("ab  \n", max_size=80), min_size=2, max_size=8),
+    window=st.integers(1, 6),
+    minimiser_words=st.integers(1, 3),
+)
+def test_two_forgetful_tasks_match_brute_force(match, texts, window, minimiser_words):
+    scheme, ids = minimisers._Scheme(window, min(minimiser_words, window)), range(len(texts))
+    docs = pa.record_batch({"doc": ids, "variant": ids, "text": pa.array(texts, pa.string())})
+    with patch.object(minimisers, "_MAX_REMEMBERED", 6):
+        sent = [minimisers._Sender(scheme).rows(docs.take(list(ids[task::2]))) for task in (0, 1)]
+    order = [(name, "ascending") for name in ("bucket", "doc", "start")]
+    shuffled = pa.Table.from_batches(sent).sort_by(order).to_batches(max_chunksize=5)
+    found = defaultdict(list)
+    for batch in minimisers._receive(filter(len, shuffled), scheme, match):
+        for span in batch.to_pylist():
+            found[span["doc"]].append(span)
+    cut = [spans._cut((texts[n] or "").encode(), found[n], keep_first=True) for n in ids]
+    kept = [(row["n_repeated"], row["text"].decode().split()) for row in cut]
+    assert dict(enumerate(kept)) == brute_force.repeats(dict(enumerate(texts)), window, True)
+
+
 def test_substring_query_matches_its_sql(spark, sample_dir):
     expected = run_sql(sample_dir, queries_sql.SUBSTRING_DEDUP, tables=["documents"])
     assert bag(queries.substring_dedup(spark, sample_dir)) == bag(expected)
