@@ -63,3 +63,10 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, empty_dir):
 def test_an_empty_table_gives_an_empty_result(spark, empty_dir, query):
     result = query(spark, empty_dir)
     assert result.collect() == [] and "doc_id" in result.columns
+
+
+@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+def test_a_table_without_any_word_gives_one_row_per_document(spark, empty_dir, query):
+    rows = [{"doc_id": number, "text": text} for number, text in enumerate([None, "", "\n"])]
+    pq.write_table(pa.Table.from_pylist(rows, DOCUMENTS), f"{empty_dir}/documents.parquet")
+    assert sorted(row.doc_id for row in query(spark, empty_dir).collect()) == [0, 1, 2]
