@@ -95,10 +95,15 @@ def _balanced_sample(labelled: DataFrame, max_documents: int) -> DataFrame:
     usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     ranked = usable.select("lang", F.xxhash64("text").alias("rank"), F.col("text").cast("binary"))
     ranks = stage(ranked.select("lang", "rank").distinct())
-    languages = ranks.select("lang").distinct().count()
+    sizes = stage(ranks.groupBy("lang").count())
+    languages = sizes.count()
     if languages > max_documents:
         raise InvalidArgument(f"{max_documents} documents cannot teach {languages} languages")
-    chosen = first_per_group(ranks, ["lang"], ["rank"], max_documents // max(languages, 1))
+    quota = max_documents // max(languages, 1)
+    # Each language is thinned to a few times its quota first, so that none is a hot key.
+    is_drawn = F.col("rank") / 2.0**64 + 0.5 <= (2 * quota + 100) / F.col("count")
+    drawn = ranks.join(F.broadcast(sizes), "lang").where(is_drawn)
+    chosen = first_per_group(drawn, ["lang"], ["rank"], quota)
     return ranked.join(F.broadcast(chosen), ["lang", "rank"], "left_semi").distinct()
 
 
