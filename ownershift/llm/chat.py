@@ -87,21 +87,21 @@ def format_conversations(
     if turns_per_segment < 1:
         raise InvalidArgument("turns_per_segment must be at least 1")
     rows = turns.select(
-        F.struct("conv_id").alias("conversation"),
+        "conv_id",
         F.isnull("turn").alias("is_unnumbered"),
         "turn",
         text_or_empty("role").alias("role"),
         text_or_empty().alias("text"),
     )
-    numbered = number_rows(rows, ["conversation"], ["is_unnumbered", "turn", "role", "text"])
+    numbered = number_rows(rows, ["conv_id"], ["is_unnumbered", "turn", "role", "text"])
     segment = F.floor((F.col("position") - 1) / turns_per_segment).alias("segment")
     turn = F.struct("position", *(escape(F.col(name)).alias(name) for name in ("role", "text")))
     blocks = _merged(F.sort_array(F.collect_list(turn))).alias("blocks")
     return (
-        numbered.groupBy("conversation", segment)
+        numbered.groupBy("conv_id", segment)
         .agg(blocks)
         .select(
-            "conversation.conv_id",
+            "conv_id",
             "segment",
             F.array_join(F.transform("blocks", _rendered), "").alias("text"),
             _loss_spans(F.col("blocks"), loss_role).alias("loss_spans"),

@@ -39,7 +39,8 @@ def test_a_conversation_worked_out_by_hand(spark):
     assert [row.text[start:][:length] for start, length in row.loss_spans] == ["é<\\/turn>", "yes"]
     assert row.turns == said
     plan = physical_plan(formatted)
-    assert not re.search("EvalPython|InArrow|InPandas", plan) and plan.count("Exchange") == 1
+    assert not re.search("EvalPython|InArrow|InPandas", plan)
+    assert physical_plan(digest_conversations(formatted)).count("Exchange") == 1
 
 
 @pytest.mark.parametrize(("per_segment", "settings"), [(1024, {}), (7, AS_IF_HUGE)])
