@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 import string
 from collections.abc import Callable
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +21,10 @@ TEXT_BYTES_PER_CALL = 2**22
 
 _MAX_CACHED_WORDS = 800_000
 _MAX_WORD_BYTES = 48
-_WORDS_PER_CALL = 256
+
+# The letters of Latin-1, and a word of those with the white space before it.
+_LATIN = "".join(filter(str.isalpha, map(chr, [*range(128), *range(192, 256)])))
+_PLAIN_WORD = re.compile(f"[ \n]?[{_LATIN}]+")
 
 # The last byte but one of every white space character outside ASCII, in UTF-8.
 _BEFORE_END_OF_SPACE = b"\xc2\x80\x81\x9a\xa0"
@@ -31,10 +34,6 @@ def _byte_set(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
-_LETTER, _MARK = _byte_set(string.ascii_letters.encode()), _byte_set(string.punctuation.encode())
-_VISIBLE, _SPACE = _byte_set(bytes([*range(33, 127), *range(128, 256)])), _byte_set(b" \n")
-
-
 class Encoder:
     """Gives exactly the ids of the tokenizer, several times faster.
 
@@ -52,28 +51,44 @@ class Encoder:
         self._cuts = self._certain_splits()
         if not self._splits_as_expected():
             self._cuts[:] = False
-        self._splits_at_spaces = self._cuts[np.outer(_VISIBLE, _SPACE).ravel()].all()
+        self._spelling, self._merge = self._learn_spelling(), self._tokenizer.model.tokenize
 
     def _certain_splits(self) -> np.ndarray:
         """By the bytes before and after a place, whether a word ends there."""
-        cuts = np.outer(_LETTER, _MARK) | np.outer(_VISIBLE, _SPACE)
+        letter, mark = (_byte_set(s.encode()) for s in (string.ascii_letters, string.punctuation))
+        visible, space = _byte_set(bytes([*range(33, 127), *range(128, 256)])), _byte_set(b" \n")
+        cuts = np.outer(letter, mark) | np.outer(visible, space)
         for token in self._tokenizer.get_added_tokens_decoder().values():
             content = np.frombuffer(token.content.encode(), np.uint8)
             cuts[content[:-1], content[1:]] = False
             cuts &= not (token.lstrip or token.rstrip or token.single_word or token.normalized)
         return cuts.ravel()
 
-    def _splits_as_expected(self) -> bool:
+    def _split(self, text: str) -> list[str]:
+        """The words of a text, as the tokenizer hands them to its model."""
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [word for word, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
 
-        def split(text: str) -> list[str]:
-            text = normalizer.normalize_str(text) if normalizer else text
-            return [word for word, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
-
+    def _splits_as_expected(self) -> bool:
         pairs = (a + b for a in f"aZ7é{string.punctuation}" for b in f" \n{string.punctuation}")
         probe = "s".join(pairs)
         parts = as_bytes(self._parts(pa.array([probe]))[0])
-        return split(probe) == [word for part in parts for word in split(part.decode())]
+        return self._split(probe) == [word for part in parts for word in self._split(part.decode())]
+
+    def _learn_spelling(self) -> dict[int, str] | None:
+        """What ``_split`` makes of each character of a plain word, if that is always the same.
+
+        With it, such a word can go straight to the tokenizer's model, in a third of the time.
+        """
+        spelling = {ord(letter): "".join(self._split(letter)) for letter in _LATIN}
+        for space in " \n":
+            spelling[ord(space)] = " ".join(self._split(f"{space}a")).removesuffix("a")
+        probes = (space + _LATIN + _LATIN[::-1] for space in ("", " ", "\n"))
+        holds = all(self._split(probe) == probe.translate(spelling).split(" ") for probe in probes)
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        is_shadowed = any(_PLAIN_WORD.fullmatch(f"{token.content}a") for token in added)
+        return spelling if holds and not is_shadowed else None
 
     def _parts(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The parts of all texts, and the bounds of each text among them."""
@@ -88,28 +103,18 @@ class Encoder:
         borders = np.flatnonzero(opens)
         return binary_array(data, borders), np.searchsorted(borders, bounds)
 
-    def _tokenize_each(self, parts: list[str]) -> pa.Array:
-        found = [e.ids for e in self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-        lists = pa.array(found, pa.list_(pa.uint32()))
-        return binary_array(lists.values.to_numpy(), lists.offsets.to_numpy())
-
-    def _tokenize_together(self, words: list[str]) -> pa.Array:
-        """Words that start with white space form one text, which takes half the time."""
-        encoding = self._tokenizer.encode("".join(words), add_special_tokens=False)
-        token_starts = [start for start, _ in encoding.offsets]
-        bounds = np.searchsorted(token_starts, bounds_of(np.fromiter(map(len, words), np.int64)))
-        return binary_array(np.array(encoding.ids, "<u4"), bounds)
+    def _tokenize_part(self, part: str) -> list[int]:
+        if self._spelling and _PLAIN_WORD.fullmatch(part):
+            words = part.translate(self._spelling).split(" ")
+            return [token.id for word in words for token in self._merge(word)]
+        return self._tokenizer.encode(part, add_special_tokens=False).ids
 
     def _tokenize(self, parts: pa.Array) -> pa.Array:
-        texts = [part.decode(errors="replace") for part in as_bytes(parts)]
-        is_word = np.array([text[0] in " \n" and text[-1].isalpha() for text in texts], bool)
-        is_word &= self._splits_at_spaces
-        words, others = np.flatnonzero(is_word).tolist(), np.flatnonzero(~is_word).tolist()
-        found = [pa.array([], pa.binary())]
-        for numbers, tokenize in ((words, self._tokenize_together), (others, self._tokenize_each)):
-            for some in batched(numbers, _WORDS_PER_CALL):
-                found.append(tokenize([texts[n] for n in some]))
-        return pa.concat_arrays(found).take(np.argsort(words + others))
+        ids, bounds = [], [0]
+        for part in as_bytes(parts):
+            ids += self._tokenize_part(part.decode(errors="replace"))
+            bounds.append(len(ids))
+        return binary_array(np.array(ids, "<u4"), np.array(bounds))
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
         # The smaller side goes into the hash table.

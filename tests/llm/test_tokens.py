@@ -43,10 +43,16 @@ def test_words_are_remembered_up_to_a_bound(name, monkeypatch):
     encoder, tokenizer = encoder_and_tokenizer(name)
     for seed in range(20):
         assert_same_ids(encoder, tokenizer, [prose(seed, 50, "fr")])
-    assert 50 < len(encoder._known) <= 150
+    assert 50 < len(encoder._known) <= 150 and encoder._spelling
 
 
 def test_a_tokenizer_that_splits_differently_gets_whole_texts():
     tokenizer = Tokenizer.from_file(tokens.tokenizer_file(FILE_TOKENIZER))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
     assert_same_ids(tokens.Encoder(tokenizer.to_str()), tokenizer, ["One, two.\nThree!"])
+
+
+def test_added_tokens_are_found_inside_words():
+    tokenizer = Tokenizer.from_file(tokens.tokenizer_file(FILE_TOKENIZER))
+    tokenizer.add_special_tokens(["MASK", "a.b"])
+    assert_same_ids(tokens.Encoder(tokenizer.to_str()), tokenizer, ["one unMASKed data.base"])
