@@ -5,9 +5,9 @@ same one, and so do most neighbouring windows. Such neighbours form a super-k-me
 the minimiser's bucket as one packed string. That moves each word about three times, and not once
 per window.
 
-Two things keep a bucket from growing with the corpus. A task sends only two copies of a
-super-k-mer, as it knows that any further one is a repeat. And the windows of a hot minimiser
-travel one by one, each to the bucket of its own hash.
+Two things keep a bucket from growing with the corpus. A task sends, and a bucket holds, only two
+copies of a super-k-mer, as any further one is known to be a repeat. And the windows of a hot
+minimiser travel one by one, each to the bucket of its own hash.
 """
 
 from __future__ import annotations
@@ -169,26 +169,50 @@ class _Sender:
         return pa.record_batch(columns)
 
 
+def _known_and_open(rows: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """Split sorted rows into known repeats and super-k-mers to compare, one for each place."""
+    known, rows = rows.filter(rows["packed"].is_null()), rows.filter(rows["packed"].is_valid())
+    is_new = np.arange(len(rows)) == 0
+    for name in ("bucket", *KEY, "start"):
+        is_new[1:] |= np.diff(rows[name].to_numpy()) != 0
+    return known, rows.filter(is_new)
+
+
+def _thinned(rows: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """Like ``_known_and_open``, with all but the first two copies of a super-k-mer as known."""
+    known, rows = _known_and_open(rows)
+    kinds = rows["packed"].dictionary_encode().indices.to_numpy()
+    order = np.argsort(kinds, kind="stable")
+    is_surplus = np.zeros(len(rows), bool)
+    is_surplus[order[2:]] = kinds[order[2:]] == kinds[order[:-2]]
+    surplus = rows.filter(is_surplus).drop_columns("packed")
+    no_texts = pa.nulls(len(surplus), rows["packed"].type)
+    known = pa.concat_batches([known, surplus.append_column("packed", no_texts)])
+    return known, rows.filter(~is_surplus)
+
+
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Move the borders of sorted batches so that none runs through a bucket."""
+    """Move the borders of sorted batches so that none parts the super-k-mers of a bucket.
+
+    A bucket that fills a batch is thinned as it arrives, however many tasks have sent to it.
+    """
     held: list[pa.RecordBatch] = []
     for batch in batches:
         buckets = batch["bucket"].to_numpy()
         last_bucket = int(np.searchsorted(buckets, buckets[-1]))
         if last_bucket:
             yield pa.concat_batches([*held, batch[:last_bucket]])
-            held = []
-        held.append(batch[last_bucket:])
+            held = [batch[last_bucket:]]
+        else:
+            known, still_open = _thinned(pa.concat_batches([*held, batch]))
+            yield known
+            held = [still_open]
     if held:
         yield pa.concat_batches(held)
 
 
 def _with_company(rows: pa.RecordBatch) -> pa.RecordBatch:
-    """The sorted super-k-mers that share their bucket with one from another place, each once."""
-    is_new = np.arange(len(rows)) == 0
-    for name in ("bucket", *KEY, "start"):
-        is_new[1:] |= np.diff(rows[name].to_numpy()) != 0
-    rows = rows.filter(is_new)
+    """The sorted super-k-mers that share their bucket with another."""
     _, sizes = np.unique(rows["bucket"].to_numpy(), return_counts=True)
     return rows.filter(np.repeat(sizes > 1, sizes))
 
@@ -206,10 +230,10 @@ def _receive(
 ) -> Iterator[pa.RecordBatch]:
     unpack = scheme.unpacker()
     for rows in _whole_buckets(batches):
-        known = rows.filter(rows["packed"].is_null())
+        known, rows = _known_and_open(rows)
         yield _spans(known, 0, known["length"].to_numpy(), np.zeros(len(known), bool))
 
-        rows = _with_company(rows.filter(rows["packed"].is_valid()))
+        rows = _with_company(rows)
         if not len(rows):
             continue
         texts = pa.array(map(unpack, as_bytes(rows["packed"])), pa.binary())

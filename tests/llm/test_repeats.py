@@ -124,3 +124,26 @@ def test_suffix_array_query_matches_brute_force(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in stored_rows(sample_dir, "documents")}
     expected = brute_force.repeats(texts, 50, keep_first=True)
     assert outcome(queries.suffix_array_dedup(spark, sample_dir)) == expected
+
+
+def test_a_bucket_holds_two_copies_however_many_tasks_send_one():
+    def sent(doc):
+        place = {"bucket": 7, "doc": doc, "variant": 0, "start": 0, "length": 9, "anchor": 0}
+        return place | {"packed": b"odd" if doc % 2 else b"even"}
+
+    rows = [sent(doc) for doc in range(500) for _ in range(3)]
+    batches = pa.Table.from_pylist(rows).to_batches(max_chunksize=50)
+    *passed_on, held = minimisers._whole_buckets(iter(batches))
+    known = pa.concat_batches(passed_on)
+    assert held["doc"].to_pylist() == [0, 1, 2, 3] and known["packed"].null_count == len(known)
+    assert set(known["doc"].to_pylist()) == set(range(4, 500))
+
+
+@both_methods
+def test_buckets_that_are_thinned_give_the_same_cuts(spark, remove):
+    texts = {n: f"{prose(n, n % 3)} {prose(99, 30)} {prose(n % 5, 12)}" for n in range(40)}
+    docs = documents(spark, [*texts.items(), (0, texts[0]), (0, texts[0])]).repartition(8)
+    with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        cut = remove(docs, 10, keep_first=True, minimiser_words=3).collect()
+    found = {row.doc_id: (row.n_repeated, row.text.split()) for row in cut}
+    assert found == brute_force.repeats(texts, 10, keep_first=True)
