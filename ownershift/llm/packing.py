@@ -18,6 +18,9 @@ from ownershift.llm.tokens import TEXT_BYTES_PER_CALL, shared_encoder
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
+# The share of a shard that the rows of one id may take before they are spread by place.
+_MAX_SHARE_OF_ONE_ID = 1 / 8
+
 
 @dataclass(frozen=True)
 class Capacity:
@@ -87,6 +90,19 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, longest: int)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES)
 
 
+def _dealt(pieces: DataFrame, docs: DataFrame, longest: int, size: int) -> tuple[DataFrame, int]:
+    """The pieces of ``docs``, each with a ``shard`` of about ``size``, and the number of shards."""
+    # A text has no more tokens than bytes.
+    most_pieces = 1 + F.coalesce(F.floor(F.octet_length("text") / longest), F.lit(0))
+    ids = docs.groupBy("doc_id").agg(F.sum(most_pieces).alias("pieces"), F.count("*").alias("rows"))
+    total, most_rows = (n or 0 for n in ids.agg(F.sum("pieces"), F.max("rows")).first())
+    shards, identity = total // size + 1, ["doc_id", "piece", "ids"]
+    if most_rows > max(size * _MAX_SHARE_OF_ONE_ID, 1):
+        # Only their places tell equal pieces apart. Sorted, a retried task gives the same places.
+        pieces, identity = pieces.sortWithinPartitions(identity), [F.monotonically_increasing_id()]
+    return pieces.withColumn("shard", F.pmod(F.xxhash64(*identity), F.lit(shards))), shards
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_path: str,
@@ -101,14 +117,13 @@ def pack_documents(
     is cut. Pieces are dealt by hash into shards of about ``pieces_per_shard`` at most, and each
     shard is packed longest first, ties by id; that wastes about half a sequence per shard.
 
-    A null or empty text is just ``end_id``. Each repeated row is packed. Other columns are not
-    returned.
+    A null or empty text is just ``end_id``. Each repeated row is packed, and very many copies of
+    one row are spread over the shards like any others. Other columns are not returned.
     """
     if capacity.vector().min() < 1:
         raise InvalidArgument("a sequence must have room for at least one token")
-    # A text has no more tokens than bytes.
-    most_pieces = 1 + F.coalesce(F.floor(F.octet_length("text") / capacity.longest_piece), F.lit(0))
-    shards = (docs.agg(F.sum(most_pieces)).first()[0] or 0) // pieces_per_shard + 1
+    cut = cut_pieces(docs, tokenizer_path, end_id, capacity.longest_piece)
+    dealt, shards = _dealt(cut, docs, capacity.longest_piece, pieces_per_shard)
 
     def pack(shard: tuple[pa.Scalar], pieces: pa.Table) -> pa.Table:
         ties = [(name, "ascending") for name in ("doc_id", "piece", "ids")]
@@ -123,10 +138,7 @@ def pack_documents(
         placed = placed.append_column("sequence_id", [sequence * shards + shard[0].as_py()])
         return placed.append_column("offset", [offset])
 
-    pieces = cut_pieces(docs, tokenizer_path, end_id, capacity.longest_piece)
-    shard = F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(shards))
-    by_shard = pieces.withColumn("shard", shard).groupBy("shard")
-    return by_shard.applyInArrow(pack, f"{_PIECES}, sequence_id long, offset long")
+    return dealt.groupBy("shard").applyInArrow(pack, f"{_PIECES}, sequence_id long, offset long")
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

@@ -71,3 +71,12 @@ def test_the_query_needs_hardly_more_sequences_than_the_tokens_do(spark, sample_
     pieces = rows_of(queries.best_fit_packing(spark, sample_dir))
     fewest = math.ceil(sum(piece["length"] for piece in pieces) / 4096)
     assert fewest <= len(sequences(pieces, Capacity())) <= fewest + 1
+
+
+def test_the_copies_of_one_row_do_not_crowd_a_shard(spark):
+    docs = spark.range(2000, numPartitions=2).selectExpr("bigint(NULL) AS doc_id", "'' AS text")
+    roomy = Capacity(documents=4096)
+    packed = pack_documents(docs, tokenizer_file(queries.PACKING_TOKENIZER), 1, roomy, 100)
+    # Each shard fits one sequence.
+    sizes = [row["count"] for row in packed.groupBy("sequence_id").count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 150
