@@ -111,9 +111,10 @@ def _tokenized_in_order(
             yield pa.RecordBatch.from_pylist([summary], _TOKENIZED)
 
     order = ["doc_id", F.hash("text")]
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    ranged = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    parts = ranged.withColumn("part", F.spark_partition_id())
+    # The task that a row comes from lets a range end among the copies of one row.
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id().alias("task"))
+    ranged = texts.repartitionByRange(*order, "task").sortWithinPartitions(*order)
+    parts = ranged.select("doc_id", "text", F.spark_partition_id().alias("part"))
     return stage_and_free(parts.mapInArrow(tokenize, from_arrow_schema(_TOKENIZED)))
 
 

@@ -67,6 +67,16 @@ def test_odd_rows_come_back_in_id_order_from_many_files(spark, tokenizer_path, t
     assert 1 < len(list(folder.glob("data/*.rans"))) < index.count()
 
 
+def test_the_copies_of_one_row_are_written_by_several_tasks(spark, tokenizer_path, tmp_path):
+    docs = spark.range(600, numPartitions=6).selectExpr("1 AS doc_id", "'the same' AS text")
+    folder, (ids,) = tmp_path / "tokens", ids_of(["the same"], tokenizer_path)
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_token_files(docs, str(folder), tokenizer_path, 2)
+    expected = [(1, n * len(ids) // 4, len(ids) // 4, ids) for n in range(600)]
+    assert sorted(read_token_files(spark, str(folder)).collect()) == expected
+    assert len(list(folder.glob("data/*.rans"))) > 1
+
+
 def test_a_damaged_block_fails_the_read_and_a_folder_is_never_reused(
     spark, tokenizer_path, tmp_path
 ):
