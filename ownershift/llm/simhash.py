@@ -138,7 +138,14 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
-    """Keep one row of each of the ``near_duplicate_groups``: that with the smallest id."""
+    """Keep one row of each of the ``near_duplicate_groups``: that with the smallest id.
+
+    Among rows of one id the text with the smallest hash wins, and then the row whose other columns
+    come first when read as one text.
+    """
     grouped = _grouped(docs, shingle_words, max_distance)
     leaders = stage(grouped.select("leader.doc", "leader.variant").distinct())
-    return unwrap(wrap(docs, *document_key()).join(leaders, KEY, "left_semi").dropDuplicates(KEY))
+    # Each task merges its repeated rows before the shuffle, which the join then reuses.
+    first = F.min_by("row", F.col("row").dropFields("text").cast("string")).alias("row")
+    distinct = wrap(docs, *document_key()).groupBy(KEY).agg(first)
+    return unwrap(distinct.join(leaders, KEY, "left_semi"))

@@ -69,6 +69,12 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert bag(drop_near_duplicates(docs)) == bag(expected)
 
 
+@pytest.mark.parametrize("sources", ["abc", "cba"])
+def test_the_same_row_of_a_repeated_document_stays_in_any_order(spark, as_if_huge, sources):
+    docs = documents(spark, [(1, prose(1, 20), "en", source) for source in sources])
+    assert [row.source for row in drop_near_duplicates(docs).collect()] == ["a"]
+
+
 def test_a_distance_beyond_the_reach_of_the_code_is_refused(spark):
     with pytest.raises(InvalidArgument):
         close_pairs(spark.range(1).toDF("bits"), max_distance=3)
