@@ -30,7 +30,7 @@ def check_duplicate_key(key: Sequence[str], columns: Sequence[str]) -> None:
         raise InvalidArgument(f"the duplicate key must be columns of asset; got {key!r}")
 
 
-def _content(key: Sequence[str]) -> Column:
+def content_of(key: Sequence[str]) -> Column:
     """The duplicate key as one value. As in a unique index, a key with a null equals no other."""
     if len(key) == 1:
         return F.col(key[0]).alias("content")
@@ -41,7 +41,7 @@ def _with_content(
     rows: DataFrame, asset: DataFrame, key: Sequence[str], likely: Column | None = None
 ) -> DataFrame:
     """Add the ``ownerId`` and ``content`` that each ledger row's asset has; null if it is gone."""
-    contents = asset.select("id", "ownerId", _content(key))
+    contents = asset.select("id", "ownerId", content_of(key))
     found = with_current(rows, "asset_id", contents, "ownerId", "content", likely=likely)
     return reusable(found.select(*rows.columns, "current.*"))
 
@@ -49,7 +49,7 @@ def _with_content(
 def _with_held(rows: DataFrame, holdings: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add ``held``: in how many other assets among ``holdings`` the new owner has the content."""
     content = ["new_owner_id", "content"]
-    held = narrow(holdings.select("ownerId", _content(key)).toDF(*content), rows.select(content))
+    held = narrow(holdings.select("ownerId", content_of(key)).toDF(*content), rows.select(content))
     copies = held.groupBy(content).agg(F.count("*").alias("copies"))
     own_copy = (F.col("ownerId") == F.col("new_owner_id")).cast("int")
     counted = lookup(rows, copies, content, spread_by=["asset_id"])
@@ -98,7 +98,7 @@ def duplicate_clashes(asset: DataFrame, refusals: DataFrame, handover: Handover)
     refused = _with_content(ids, asset, handover.duplicate_key, is_owned_by(handover.src))
     existing = filter_owner(asset, handover.dest).select(
         F.col("id").alias("existing_id"),
-        _content(handover.duplicate_key),
+        content_of(handover.duplicate_key),
         F.lower(F.hex("checksum")).alias("checksum_hex"),
         F.isnotnull("deletedAt").alias("existing_trashed"),
     )

@@ -9,13 +9,13 @@ from ownershift.distributed.skew import lookup
 from ownershift.functions.commands import move_command
 from ownershift.functions.folders import (
     Handover,
-    Owner,
     rewrite_encoded,
     rewrite_original,
     rewrite_sidecar,
     rewrite_thumb,
 )
 from ownershift.functions.paths import has_control_char, has_shell_special, is_present
+from ownershift.operators.guards import content_of
 from ownershift.operators.selection import filter_owner
 from ownershift.schemas import (
     ASSET_LEDGER,
@@ -83,15 +83,16 @@ def plan_asset_files(children: DataFrame, handover: Handover, *extra: str) -> Da
     return planned.select(*FILE_LEDGER.names, *extra)
 
 
-def with_skip_reason(selected: DataFrame, asset: DataFrame, dest: Owner) -> DataFrame:
+def with_skip_reason(selected: DataFrame, asset: DataFrame, handover: Handover) -> DataFrame:
     """Add why an asset should stay behind: ``duplicate``, else ``unsafe_path``, else null.
 
     A duplicate would make the whole apply fail; an unsafe path would break other tools' scripts.
     """
-    held = filter_owner(asset, dest).select("checksum", F.lit(True).alias("is_held")).distinct()
+    content, is_held = content_of(handover.duplicate_key), F.lit(True).alias("is_held")
+    held = filter_owner(asset, handover.dest).select(content, is_held).distinct()
     paths = F.concat_ws("", *ASSET_PATH_COLUMNS)
     reason = F.when(F.col("is_held"), "duplicate").when(
         has_shell_special(paths) | has_control_char(paths), "unsafe_path"
     )
-    checked = lookup(selected, held, "checksum", spread_by=["id"])
+    checked = lookup(selected.select("*", content), held, "content", spread_by=["id"])
     return checked.select(*selected.columns, reason.alias("skip_reason"))

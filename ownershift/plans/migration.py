@@ -112,7 +112,7 @@ class MigrationJob:
         with self.workspace.change() as draft:
             asset, handover = draft.read("asset"), self.handover
             matching = self.with_batch_size(None).select(draft)
-            judged = plan_assets(with_skip_reason(matching, asset, handover.dest), handover)
+            judged = plan_assets(with_skip_reason(matching, asset, handover), handover)
             skipped = draft.replace("skipped_asset", judged.where("is_skipped"))
             children = join_children(draft.read("asset_file"), skipped, "skip_reason")
             rest = matching.join(skipped.selectExpr("asset_id AS id"), "id", "left_anti")

@@ -53,6 +53,21 @@ def test_the_caller_defines_a_duplicate(spark, small_dir):
     assert column(of_carol, "id") == ["a1", "a2", "a8"]
 
 
+@pytest.mark.parametrize(
+    ("key", "duplicates"),
+    [(("checksum", "stackId"), []), (("type", "fileCreatedAt"), ["a1", "a2", "a3", "a4", "a5"])],
+)
+def test_a_plan_skips_exactly_the_duplicates_that_the_apply_would_refuse(
+    spark, small_dir, key, duplicates
+):
+    workspace = Workspace.over(spark, small_dir, CATALOG_TABLES)
+    job = MigrationJob(workspace, Migration(ALICE, CAROL, duplicate_key=key))
+    job.plan_with_skips()
+    skipped = workspace.read("skipped_asset").where("skip_reason = 'duplicate'")
+    assert column(skipped, "asset_id") == duplicates
+    job.apply()
+
+
 def test_a_refused_root_changes_nothing_and_the_next_goes_on(spark, small_dir):
     workspace = Workspace.over(spark, small_dir, CATALOG_TABLES)
     planned = migrate_media_roots(workspace, Migration(ALICE, CAROL), ["/data", "/data2"])
