@@ -1,6 +1,6 @@
 """Hand the photos and videos of a media catalog from one account to another, on Spark."""
 
-from ownershift.arguments import Migration
+from ownershift.arguments import Migration, QueueOptions
 from ownershift.errors import (
     ApplyRefused,
     ConcurrentWrite,
@@ -37,6 +37,7 @@ __all__ = [
     "Migration",
     "MigrationError",
     "MigrationJob",
+    "QueueOptions",
     "SqliteDatabase",
     "UnknownAccount",
     "Workspace",

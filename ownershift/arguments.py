@@ -46,6 +46,15 @@ class Migration:
         )
 
 
+@dataclass(frozen=True)
+class QueueOptions:
+    """What holds alike for all requests of a queue. ``Migration`` explains each option."""
+
+    library_sidecars: bool = False
+    media_root: str = MEDIA_ROOT
+    duplicate_key: tuple[str, ...] = DUPLICATE_KEY
+
+
 def parse_operation(op: str | None) -> str:
     """Return ``plan`` or ``apply``, ignoring case and outer spaces."""
     name = (op or "").strip(" ").lower()

@@ -9,7 +9,7 @@ from dataclasses import asdict, fields, replace
 
 from pyspark.sql import DataFrame
 
-from ownershift.arguments import APPLY, Migration
+from ownershift.arguments import APPLY, Migration, QueueOptions
 from ownershift.errors import MigrationError
 from ownershift.functions.paths import MEDIA_ROOT
 from ownershift.operators.ledger import require_saved_migration
@@ -215,7 +215,8 @@ def rollback(workspace: Workspace, options: Namespace) -> None:
 def queue(workspace: Workspace, options: Namespace) -> None:
     """Serve all standing requests of the queue; "move --table bulk_move" then moves the files."""
     jobs = {"plan": bulk.plan_all, "apply": bulk.migrate_all, "waves": bulk.migrate_in_waves}
-    jobs[options.mode](workspace, workspace.read("migration_request"))
+    requests = workspace.read("migration_request")
+    jobs[options.mode](workspace, requests, QueueOptions(**_given(options)))
     print("quarantined requests")
     _print_counts(workspace.read("quarantined_request"), "cause")
 

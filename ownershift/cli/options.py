@@ -30,6 +30,10 @@ def _accounts(parser: ArgumentParser, required: bool = True) -> None:
     _argument(parser, "--from", dest="src_user", required=required, help="email of the source")
     _argument(parser, "--to", dest="dest_user", required=required, help="email of the destination")
     _argument(parser, "--filter", dest="asset_filter", help="SQL condition on the asset table")
+    _duplicate_key(parser)
+
+
+def _duplicate_key(parser: ArgumentParser) -> None:
     text = f"comma-separated columns in which duplicates agree (default: {','.join(DUPLICATE_KEY)})"
     _argument(parser, "--duplicate-key", type=lambda names: tuple(names.split(",")), help=text)
 
@@ -104,7 +108,8 @@ def build_parser() -> ArgumentParser:
     command(commands.drain, _accounts, _sidecars, _media_root)
     command(commands.rollback)
 
-    command(commands.queue).add_argument("mode", choices=("plan", "apply", "waves"))
+    queue = command(commands.queue, _sidecars, _media_root, _duplicate_key)
+    queue.add_argument("mode", choices=("plan", "apply", "waves"))
     command(commands.repair).add_argument("problem", choices=("collisions", "misplaced", "lost"))
     stream = command(commands.stream, _data_dir)
     stream.add_argument("job", choices=("plan", "apply", "requests", "moves", "uploads"))

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ownershift.arguments import QueueOptions
 from ownershift.functions.paths import ENCODED_VIDEO, LIBRARY, MEDIA_ROOT, THUMBS, UPLOAD
 from ownershift.schemas import DUPLICATE_KEY
 
@@ -45,11 +46,11 @@ class Handover:
     duplicate_key: tuple[str, ...] = DUPLICATE_KEY
 
     @classmethod
-    def per_row(cls) -> Handover:
+    def per_row(cls, options: QueueOptions = QueueOptions()) -> Handover:
         """The handover in each row's ``src_id``, ``src_label``, ``dest_id`` and ``dest_label``."""
-        return cls(
-            Owner(F.col("src_id"), F.col("src_label")), Owner(F.col("dest_id"), F.col("dest_label"))
-        )
+        src = Owner(F.col("src_id"), F.col("src_label"), options.media_root)
+        dest = Owner(F.col("dest_id"), F.col("dest_label"), options.media_root)
+        return cls(src, dest, options.library_sidecars, options.duplicate_key)
 
 
 def _rewrite(path: Column, handover: Handover, *trees: str) -> Column:

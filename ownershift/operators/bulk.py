@@ -15,18 +15,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ownershift.arguments import QueueOptions
 from ownershift.distributed.bloom import narrow
 from ownershift.distributed.ordering import first_per_group, number_rows, running_total
 from ownershift.distributed.sizes import is_small, reusable
 from ownershift.distributed.skew import lookup
 from ownershift.functions.folders import Handover
 from ownershift.operators.filters import columns_mentioned, filter_each_by_own, usable_filters
+from ownershift.operators.guards import check_duplicate_key, content_of
 from ownershift.operators.manifest import changed_paths
 from ownershift.operators.planning import plan_asset_files, plan_assets
 from ownershift.operators.reconcile import size_totals, with_listing
 from ownershift.operators.requests import ACCOUNT_COLUMNS, CALL_ORDER, standing_requests
 from ownershift.operators.selection import filter_eligible, is_eligible, join_children
-from ownershift.schemas import ASSET_PATH_COLUMNS
+from ownershift.schemas import ASSET_PATH_COLUMNS, DUPLICATE_KEY
 from ownershift.sources.scratch import Pile, stage
 from ownershift.sources.tables import small_table
 
@@ -36,8 +38,8 @@ _USABLE_FILTER = StructType().add("asset_filter", "string")
 # Batches up to each of these sizes are ranked together, and trimmed to it before the shuffle.
 _SIZE_CLASSES = (0, 16, 1000)
 
-_MIGRATED_COLUMNS = ("id", "ownerId", "isExternal", "checksum", *ASSET_PATH_COLUMNS)
-_CONTENT = ("dest_id", "checksum")
+_MIGRATED_COLUMNS = ("id", "ownerId", "isExternal", *ASSET_PATH_COLUMNS)
+_CONTENT = ("dest_id", "content")
 
 
 @dataclass(frozen=True, eq=False)
@@ -46,6 +48,7 @@ class BulkRequests:
 
     rows: DataFrame
     filter_groups: Sequence[DataFrame]
+    options: QueueOptions
 
     @classmethod
     def from_queue(
@@ -53,9 +56,11 @@ class BulkRequests:
         migration_request: DataFrame,
         app_user: DataFrame,
         asset: DataFrame,
+        options: QueueOptions = QueueOptions(),
         filters_per_pass: int = FILTERS_PER_PASS,
     ) -> BulkRequests:
         """Find each source's standing request, and check every distinct filter once."""
+        check_duplicate_key(options.duplicate_key, asset.columns)
         standing = stage(standing_requests(migration_request, app_user))
         distinct = standing.select("asset_filter").distinct().orderBy("asset_filter")
         usable, groups = Pile(asset.sparkSession, _USABLE_FILTER), []
@@ -65,7 +70,7 @@ class BulkRequests:
             groups.append(usable.add(table.coalesce(1)))
         flags = usable.read().withColumn("filter_valid", F.lit(True))
         judged = lookup(standing, flags, "asset_filter", spread_by=["request_id"])
-        return cls(judged.select(*standing.columns, "filter_valid").fillna(False), groups)
+        return cls(judged.select(*standing.columns, "filter_valid").fillna(False), groups, options)
 
     def _texts_per_pass(self) -> Iterator[list[str]]:
         return ([row[0] for row in group.collect()] for group in self.filter_groups)
@@ -76,7 +81,7 @@ class BulkRequests:
     def columns_used(self, asset: DataFrame) -> list[str]:
         """The asset columns that a migration needs, and any that a filter may name."""
         mentioned = (columns_mentioned(asset.columns, *texts) for texts in self._texts_per_pass())
-        return list(dict.fromkeys(chain(_MIGRATED_COLUMNS, *mentioned)))
+        return list(dict.fromkeys(chain(_MIGRATED_COLUMNS, self.options.duplicate_key, *mentioned)))
 
     def rejected(self) -> DataFrame:
         """The requests that cannot run, with their ``cause``."""
@@ -101,8 +106,9 @@ class BulkRequests:
 
 def overview(requests: BulkRequests, asset: DataFrame) -> DataFrame:
     """Each request's matching and eligible assets; both counts are null for a bad filter."""
+    eligible = is_eligible(requests.options.media_root).alias("eligible")
     counts = (
-        requests.matching(asset, "request_id", is_eligible().alias("eligible"))
+        requests.matching(asset, "request_id", eligible)
         .groupBy("request_id")
         .agg(F.count("*").alias("num_assets"), F.count_if("eligible").alias("eligible_assets"))
     )
@@ -131,7 +137,8 @@ def select_batches(requests: BulkRequests, asset: DataFrame, *columns: str) -> D
     """
     kept = dict.fromkeys(("id", "ownerId", *columns, *CALL_ORDER, *ACCOUNT_COLUMNS))
     wanting = requests.where(F.col("batch_size") > 0)
-    candidates = stage(wanting.matching(filter_eligible(asset), "ownerId", "id", "batch_size"))
+    eligible = filter_eligible(asset, requests.options.media_root)
+    candidates = stage(wanting.matching(eligible, "ownerId", "id", "batch_size"))
     ids = batch_ids(candidates) if is_small(asset) else stage(batch_ids(candidates))
     chosen = narrow(asset, ids).join(ids, "id", "left_semi")
     by_owner = wanting.rows.withColumn("ownerId", F.col("src_id"))
@@ -139,24 +146,26 @@ def select_batches(requests: BulkRequests, asset: DataFrame, *columns: str) -> D
     return paired.select(*kept)
 
 
-def asset_ledger(selected: DataFrame) -> DataFrame:
+def asset_ledger(selected: DataFrame, options: QueueOptions = QueueOptions()) -> DataFrame:
     """Asset ledger rows for a selection, each naming its request."""
-    return plan_assets(selected, Handover.per_row(), "request_id")
+    return plan_assets(selected, Handover.per_row(options), "request_id")
 
 
-def file_ledger(selected: DataFrame, asset_file: DataFrame, *extra: str) -> DataFrame:
+def file_ledger(
+    selected: DataFrame, asset_file: DataFrame, *extra: str, options: QueueOptions = QueueOptions()
+) -> DataFrame:
     """File ledger rows for the derived files of a selection, each naming its request."""
     parents = selected.withColumnRenamed("id", "asset_id")
     children = join_children(asset_file, parents, "request_id", *ACCOUNT_COLUMNS)
-    return plan_asset_files(children, Handover.per_row(), "request_id", *extra)
+    return plan_asset_files(children, Handover.per_row(options), "request_id", *extra)
 
 
-def _contested(selected: DataFrame, asset: DataFrame) -> DataFrame:
+def _contested(selected: DataFrame, asset: DataFrame, key: Sequence[str]) -> DataFrame:
     """The content that a destination holds already, or would get from several requests.
 
     ``held`` counts its own copies, and ``first_arrival`` is the earliest request that brings one.
     """
-    holdings = asset.select("ownerId", "checksum").toDF(*_CONTENT)
+    holdings = asset.select("ownerId", content_of(key)).toDF(*_CONTENT)
     held = narrow(holdings, selected.select(*_CONTENT))
     return (
         selected.select(*_CONTENT, F.struct(*CALL_ORDER).alias("arrival"))
@@ -177,30 +186,35 @@ def _is_clash() -> Column:
     return F.coalesce((F.col("held") > 0) | comes_late, F.lit(False))
 
 
-def _with_contest(selected: DataFrame, asset: DataFrame, how: str) -> DataFrame:
-    return lookup(selected, _contested(selected, asset), _CONTENT, how, spread_by=["id"])
+def _with_contest(selected: DataFrame, asset: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    claims = selected.select("*", content_of(key))
+    return lookup(claims, _contested(claims, asset, key), _CONTENT, how, spread_by=["id"])
 
 
-def without_clashes(selected: DataFrame, asset: DataFrame) -> DataFrame:
+def without_clashes(
+    selected: DataFrame, asset: DataFrame, key: Sequence[str] = DUPLICATE_KEY
+) -> DataFrame:
     """The selected assets whose content the destination neither holds nor gets earlier."""
-    return _with_contest(selected, asset, "left").where(~_is_clash()).select(selected.columns)
+    return _with_contest(selected, asset, key, "left").where(~_is_clash()).select(selected.columns)
 
 
 def duplicate_check(selected: DataFrame, asset: DataFrame) -> DataFrame:
     """The clashing assets, with how many copies are ``held`` and how many ``incoming`` first."""
-    claims = selected.select("id", *_CONTENT, *CALL_ORDER)
-    contenders = reusable(_with_contest(claims, asset, "inner"))
+    claims = selected.select("id", "dest_id", *DUPLICATE_KEY, *CALL_ORDER)
+    contenders = reusable(_with_contest(claims, asset, DUPLICATE_KEY, "inner"))
     lots = contenders.groupBy(*_CONTENT, *CALL_ORDER).agg(F.count("*").alias("copies"))
     totals = running_total(lots, _CONTENT, CALL_ORDER, F.col("copies"), "so_far")
-    incoming = totals.selectExpr("request_id", "checksum", "so_far - copies AS incoming")
+    incoming = totals.selectExpr("request_id", "content", "so_far - copies AS incoming")
     clashing = contenders.where(_is_clash()).withColumnRenamed("id", "asset_id")
-    counted = lookup(clashing, incoming, ["request_id", "checksum"], spread_by=["asset_id"])
+    counted = lookup(clashing, incoming, ["request_id", "content"], spread_by=["asset_id"])
     return counted.select("asset_id", "request_id", "dest_id", "held", "incoming")
 
 
-def refused_requests(selected: DataFrame, asset: DataFrame) -> DataFrame:
+def refused_requests(
+    selected: DataFrame, asset: DataFrame, key: Sequence[str] = DUPLICATE_KEY
+) -> DataFrame:
     """``(request_id, clashes)`` for the requests that are refused whole because of a clash."""
-    clashing = _with_contest(selected, asset, "inner").where(_is_clash())
+    clashing = _with_contest(selected, asset, key, "inner").where(_is_clash())
     return clashing.groupBy("request_id").agg(F.count("*").alias("clashes"))
 
 

@@ -15,9 +15,9 @@ from ownershift.functions.paths import MEDIA_ROOT, THUMBS, is_under
 from ownershift.operators.filters import ReadTable, filter_expression
 
 
-def is_eligible() -> Column:
+def is_eligible(root: str = MEDIA_ROOT) -> Column:
     """Whether an asset can migrate at all. Trashed and offline assets can."""
-    return ~F.col("isExternal") & is_under(F.col("originalPath"))
+    return ~F.col("isExternal") & is_under(F.col("originalPath"), root)
 
 
 def is_owned_by(owner: Owner) -> Column:

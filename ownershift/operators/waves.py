@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ownershift.distributed.skew import lookup
 from ownershift.functions.commands import move_command
 from ownershift.functions.folders import Handover, Owner, rewrite_thumb
+from ownershift.functions.paths import MEDIA_ROOT
 from ownershift.operators.bulk import BulkRequests, select_batches, without_clashes
 from ownershift.operators.manifest import changed_paths
 from ownershift.operators.planning import rewritten_paths
@@ -33,8 +34,8 @@ def _assets_in_play(requests: BulkRequests, asset: DataFrame) -> DataFrame:
     return stored.withColumns({"route": F.array("ownerId"), **first_paths})
 
 
-def _hand_over(selected: DataFrame) -> DataFrame:
-    paths = rewritten_paths(Handover.per_row())
+def _hand_over(selected: DataFrame, handover: Handover) -> DataFrame:
+    paths = rewritten_paths(handover)
     return selected.withColumns(
         {
             "ownerId": F.col("dest_id"),
@@ -55,7 +56,7 @@ def run_waves(requests: BulkRequests, asset: DataFrame) -> DataFrame:
     left it yet, and its assets are simply its own plus all arrivals so far. No wave rewrites the
     catalog: each reads the accounts still in play and stores only the assets that it moved.
     """
-    in_play = _assets_in_play(requests, asset)
+    in_play, handover = _assets_in_play(requests, asset), Handover.per_row(requests.options)
     onward = _last_waves(requests.rows).toDF("dest_id", "dest_last_wave")
     rows, measured = store_and_measure(
         lookup(requests.rows, onward, "dest_id", spread_by=["request_id"]), waves=F.max("wave")
@@ -67,7 +68,7 @@ def run_waves(requests: BulkRequests, asset: DataFrame) -> DataFrame:
         holdings = in_play.union(arrived).where(F.col("last_wave") >= wave)
         on_offer = holdings.where(F.col("last_wave") == wave)
         selected = stage(select_batches(due, on_offer, *in_play.columns, "dest_last_wave"))
-        moved = _hand_over(without_clashes(selected, holdings))
+        moved = _hand_over(without_clashes(selected, holdings, handover.duplicate_key), handover)
         moved = moved.select(in_play.columns).sortWithinPartitions("last_wave")
         _, added = store_and_measure(moved, arrivals.add, last=F.max("last_wave"))
         needed_until.append(added["last"] or 0)
@@ -78,13 +79,13 @@ def run_waves(requests: BulkRequests, asset: DataFrame) -> DataFrame:
     return latest.select("id", "final.*")
 
 
-def follow_routes(asset_file: DataFrame, moved: DataFrame) -> DataFrame:
+def follow_routes(asset_file: DataFrame, moved: DataFrame, root: str = MEDIA_ROOT) -> DataFrame:
     """The derived files of moved assets: old and new path, rewritten once per transfer."""
     route = F.col("route")
 
     def transfer(path: Column, step: Column) -> Column:
         src, dest = route[step - 1], route[step]
-        return rewrite_thumb(path, Handover(Owner(src, src), Owner(dest, dest)))
+        return rewrite_thumb(path, Handover(Owner(src, src, root), Owner(dest, dest, root)))
 
     final_path = F.aggregate(F.sequence(F.lit(1), F.size(route) - 1), F.col("path"), transfer)
     children = join_children(asset_file, moved.withColumnRenamed("id", "asset_id"), "route")

@@ -11,6 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ownershift.arguments import QueueOptions
 from ownershift.distributed.sizes import reusable
 from ownershift.operators import bulk, waves
 from ownershift.operators.apply import asset_changes, file_changes
@@ -33,41 +34,47 @@ def triage_calls(workspace: Workspace, migration_request: DataFrame) -> DataFram
     return draft.read("accepted_call").union(draft.read("quarantined_call"))
 
 
-def _standing(draft: Draft, migration_request: DataFrame) -> bulk.BulkRequests:
+def _standing(draft: Draft, queue: DataFrame, options: QueueOptions) -> bulk.BulkRequests:
     app_user, asset = draft.read("app_user"), draft.read("asset")
-    return bulk.BulkRequests.from_queue(migration_request, app_user, asset)
+    return bulk.BulkRequests.from_queue(queue, app_user, asset, options)
 
 
-def plan_all(workspace: Workspace, migration_request: DataFrame) -> DataFrame:
+def plan_all(
+    workspace: Workspace, migration_request: DataFrame, options: QueueOptions = QueueOptions()
+) -> DataFrame:
     """Dry run of the next batch of every standing request; returns the stored asset ledger.
 
     Requests with a bad filter or a negative size go to ``quarantined_request``.
     """
     with workspace.change() as draft:
-        requests = _standing(draft, migration_request)
+        requests = _standing(draft, migration_request, options)
         selected = bulk.select_batches(requests, draft.read("asset"), *ASSET_PATH_COLUMNS)
         draft.replace_all(
-            bulk_asset_ledger=bulk.asset_ledger(selected), quarantined_request=requests.rejected()
+            bulk_asset_ledger=bulk.asset_ledger(selected, options),
+            quarantined_request=requests.rejected(),
         )
         draft.truncate("bulk_file_ledger")
     return draft.read("bulk_asset_ledger")
 
 
-def migrate_all(workspace: Workspace, migration_request: DataFrame) -> None:
+def migrate_all(
+    workspace: Workspace, migration_request: DataFrame, options: QueueOptions = QueueOptions()
+) -> None:
     """Plan and apply one batch of every standing request, all at the same moment.
 
     An asset changes hands at most once. A request that would bring its destination a duplicate is
     refused whole and goes to ``quarantined_request``. The file moves are stored in ``bulk_move``.
     """
     with workspace.change() as draft:
-        asset, requests = draft.read("asset"), _standing(draft, migration_request)
-        selected = stage(bulk.select_batches(requests, asset, "checksum", *ASSET_PATH_COLUMNS))
-        refused = stage(bulk.refused_requests(selected, asset))
+        asset, requests = draft.read("asset"), _standing(draft, migration_request, options)
+        asset_file, key = draft.read("asset_file"), options.duplicate_key
+        selected = stage(bulk.select_batches(requests, asset, *key, *ASSET_PATH_COLUMNS))
+        refused = stage(bulk.refused_requests(selected, asset, key))
         accepted = bulk.accepted_assets(selected, refused)
         duplicates = requests.rows.join(refused, "request_id", "left_semi")
         draft.replace_all(
-            bulk_asset_ledger=mark_migrated(bulk.asset_ledger(accepted)),
-            bulk_file_ledger=mark_migrated(bulk.file_ledger(accepted, draft.read("asset_file"))),
+            bulk_asset_ledger=mark_migrated(bulk.asset_ledger(accepted, options)),
+            bulk_file_ledger=mark_migrated(bulk.file_ledger(accepted, asset_file, options=options)),
             quarantined_request=requests.rejected().unionByName(
                 duplicates.withColumn("cause", F.lit("duplicate"))
             ),
@@ -77,7 +84,9 @@ def migrate_all(workspace: Workspace, migration_request: DataFrame) -> None:
         write_changes(draft, asset_changes(assets), file_changes(files), "bulk_move", moves)
 
 
-def migrate_in_waves(workspace: Workspace, migration_request: DataFrame) -> DataFrame:
+def migrate_in_waves(
+    workspace: Workspace, migration_request: DataFrame, options: QueueOptions = QueueOptions()
+) -> DataFrame:
     """Merge accounts along chains of requests; returns the stored table ``wave_transfer``.
 
     The catalog is rewritten once, after the last wave, and each file has one move in ``bulk_move``
@@ -85,7 +94,7 @@ def migrate_in_waves(workspace: Workspace, migration_request: DataFrame) -> Data
     ``quarantined_request`` with the cause ``ring``.
     """
     with workspace.change() as draft:
-        requests = _standing(draft, migration_request)
+        requests = _standing(draft, migration_request, options)
         order = transfer_chains(requests.rows).select("src_user", "wave")
         ordered = replace(requests, rows=stage(requests.rows.join(order, "src_user")))
         on_rings = ordered.rows.where(F.isnull("wave")).withColumn("cause", F.lit("ring"))
@@ -95,7 +104,7 @@ def migrate_in_waves(workspace: Workspace, migration_request: DataFrame) -> Data
             quarantined_request=runnable.rejected().unionByName(on_rings).drop("wave"),
         )
         moved = draft.read("wave_transfer")
-        files = stage(waves.follow_routes(draft.read("asset_file"), moved))
+        files = stage(waves.follow_routes(draft.read("asset_file"), moved, options.media_root))
         assets = moved.select("id", "ownerId", *ASSET_PATH_COLUMNS)
         moves = waves.direct_moves(moved, files)
         write_changes(draft, assets, file_changes(files), "bulk_move", moves)
