@@ -1,8 +1,7 @@
-"""Find the documents that hold a benchmark item, exactly or with a few edits."""
+"""Find the documents that hold a benchmark item or a long part of one, exactly or with a few edits."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,11 +25,15 @@ _BYTES_PER_SEARCH = 2**22
 class LeakSearch:
     """What counts as a leak. Case and the kind of white space never matter.
 
-    An item is cut into equal passages of at most ``passage_chars``, so that a long part of it is
-    found too. A passage matches with up to ``edit_rate`` edits per character, but never with so
-    many that no q-gram need survive: that keeps the rate under ``1 / q``. An item of fewer than
-    ``min_chars`` would match by chance and is not looked for. At most ``block_chars`` of the
-    benchmark are broadcast at a time, and the corpus is scanned once for each such block.
+    Every passage of an item that has ``min_passage_chars`` or more is looked for, wherever it
+    starts, and a shorter item as a whole. A passage matches with up to ``edit_rate`` edits per
+    character, but never with so many that no q-gram need survive: that keeps the rate under
+    ``1 / q``. At most ``passage_chars`` are aligned at once, since one half of a longer copy is
+    within the rate too; the least length is lowered to such a half if need be.
+
+    An item of fewer than ``min_chars`` would match by chance and is not looked for. At most
+    ``block_chars`` of the benchmark are broadcast at a time, and the corpus is scanned once for
+    each such block.
     """
 
     edit_rate: float = 0.1
@@ -38,25 +41,34 @@ class LeakSearch:
     min_chars: int = 32
     passage_chars: int = 200
     block_chars: int = 4_000_000
+    min_passage_chars: int = 80
+
+    @property
+    def part_chars(self) -> tuple[int, int]:
+        return min(self.min_passage_chars, self.passage_chars // 2), self.passage_chars
 
-    def passages(self, text: str | None) -> list[str]:
+    def sections(self, text: str | None) -> list[str]:
+        """An item as it is indexed: whole, or beyond a block in sections that share a passage."""
         text = normalised(text)
-        count = math.ceil(len(text) / self.passage_chars) if len(text) >= self.min_chars else 0
-        return [text[n * len(text) // count : (n + 1) * len(text) // count] for n in range(count)]
+        if len(text) < self.min_chars:
+            return []
+        size = max(self.block_chars, 2 * self.passage_chars)
+        starts = range(0, max(len(text) - self.passage_chars, 1), size - self.passage_chars)
+        return [text[start : start + size] for start in starts]
 
 
 def _blocks(benchmark: DataFrame, search: LeakSearch) -> Iterator[list[tuple[int | None, str]]]:
-    """The benchmark's item ids and passages, in lists of bounded size."""
+    """The benchmark's item ids and sections, in lists of bounded size."""
     items = benchmark.select("item_id", "text")
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     block, size = [], 0
     for item in items.repartition(total // search.block_chars + 1).toLocalIterator():
-        for passage in search.passages(item.text):
-            if block and size + len(passage) > search.block_chars:
+        for section in search.sections(item.text):
+            if block and size + len(section) > search.block_chars:
                 yield block
                 block, size = [], 0
-            block.append((item.item_id, passage))
-            size += len(passage)
+            block.append((item.item_id, section))
+            size += len(section)
     if block:
         yield block
 
@@ -65,9 +77,9 @@ def _scan(texts: DataFrame, block: list[tuple[int | None, str]], search: LeakSea
     shared = texts.sparkSession.sparkContext.broadcast(block)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item_ids, passages = zip(*shared.value)
+        item_ids, sections = zip(*shared.value)
         item_ids = pa.array(item_ids, pa.int64())
-        index = PassageIndex(passages, search.q, search.edit_rate)
+        index = PassageIndex(sections, search.q, search.edit_rate, search.part_chars)
         for batch in batches:
             for rows in cuts(byte_lengths(batch["text"]) + index.gap, _BYTES_PER_SEARCH):
                 raw, keys = as_bytes(batch["text"][rows]), batch.select(KEY)[rows]
@@ -81,7 +93,7 @@ def _scan(texts: DataFrame, block: list[tuple[int | None, str]], search: LeakSea
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     """By ``KEY``, the ``item_ids`` and ``min_edits`` of each document that holds any item."""
-    shortest_passage = min(search.min_chars, search.passage_chars // 2)
+    shortest_passage = min(search.min_chars, *search.part_chars)
     if not 1 <= search.q <= shortest_passage or search.edit_rate < 0:
         raise InvalidArgument("every passage must hold a q-gram, and edit_rate cannot be negative")
     texts = docs.select(*document_key(), "text")
@@ -97,9 +109,11 @@ def flag_contaminated(
 ) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``contaminated``, ``item_ids`` and ``min_edits``.
 
-    ``benchmark`` has ``item_id`` and ``text``. ``min_edits`` is the distance of the closest
-    passage, and null for a clean document. Null and empty texts match nothing, on either side. An
-    item with a null id contaminates but is not listed, and a repeated one is listed once.
+    ``benchmark`` has ``item_id`` and ``text``. ``min_edits`` is the distance of the closest item,
+    and null for a clean document. That is the distance of all of the item if it matches and has at
+    most ``passage_chars``, and else of its closest passage. Null and empty texts match nothing, on
+    either side. An item with a null id contaminates but is not listed, and a repeated one is listed
+    once.
     """
     leaks = _leaks(docs, benchmark, search)
     return (

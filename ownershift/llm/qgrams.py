@@ -1,8 +1,9 @@
 """Approximate search for passages in texts: a q-gram filter, then a banded alignment.
 
-An edit destroys at most ``q`` of a passage's q-grams. So a copy of ``n`` characters with ``k``
-edits still shares ``n - q + 1 - q * k`` q-grams with the passage, all on ``k + 1`` neighbouring
-diagonals. Only the bands of diagonals that reach this count are aligned, and no match is lost.
+An edit destroys at most ``q`` q-grams. So a copy of any ``n`` characters of a passage with ``k``
+edits still shares ``n - q + 1 - q * k`` of their q-grams, all on ``k + 1`` neighbouring diagonals.
+A window slides along each band of diagonals. Only the windows that reach this count are aligned,
+and no match is lost.
 """
 
 from __future__ import annotations
@@ -11,13 +12,15 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from ownershift.llm.arrays import bounds_of, ranges, run_hashes
+from ownershift.llm.arrays import bounds_of, cuts, ranges, run_hashes
 
 # Fills the space between texts. Passages are normalised, so they hold none.
 _GAP = "\n"
 _CHARS_PER_PASS = 2**17
 _MAX_HITS_PER_PASS = 2**21
-_BANDS_PER_PASS = 2048
+_WINDOWS_PER_PASS = 4096
+_ROWS_PER_STEP = 8
+_NO_MATCH = 2**30
 
 
 def normalised(text: str | None) -> str:
@@ -29,24 +32,45 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
+def _closest(matches: np.ndarray) -> np.ndarray:
+    """Of the columns that agree in the first two rows, the one that sorts first by the others."""
+    matches = matches[:, np.lexsort(matches[::-1])]
+    return matches[:, np.diff(matches[:2], prepend=-1).any(axis=0)]
+
+
 class PassageIndex:
     """The q-grams of normalised passages of at least ``q`` characters, in a hash table.
 
-    Q-grams that collide only add to a band's count, so they cost an alignment at worst.
+    A passage is looked for as a whole or, with ``part_chars``, by all its parts from the first to
+    the second of these lengths, wherever they start. One that is too short for that is its own
+    only part. Q-grams that collide only add to a count, so they cost an alignment at worst.
     """
 
-    def __init__(self, passages: Sequence[str], q: int, edit_rate: float):
+    def __init__(
+        self,
+        passages: Sequence[str],
+        q: int,
+        edit_rate: float,
+        part_chars: tuple[int, int] | None = None,
+    ):
         self._q = q
         self._lengths = np.array([len(passage) for passage in passages])
         self._starts = bounds_of(self._lengths)[:-1]
         self._points = _code_points("".join(passages))
-        self._budgets = np.minimum(self._lengths * edit_rate + 1e-9, self._lengths / q - 1)
-        self._budgets = self._budgets.astype(np.int64)
-        qgrams = self._lengths - q + 1
-        self._needed = qgrams - q * self._budgets
+        limits = part_chars or (self._lengths, self._lengths)
+        self._shortest, self._longest = (np.minimum(self._lengths, limit) for limit in limits)
+
+        # By the length of a part: its edit budget, and the q-grams that are sure to survive.
+        chars = np.arange(self._longest.max() + 1)
+        self._budgets = np.minimum(chars * edit_rate + 1e-9, chars / q - 1).astype(np.int64)
+        self._needed = chars - q + 1 - q * self._budgets
+        self._least_needed = np.minimum.accumulate(self._needed[::-1])[::-1][self._shortest]
         self._slack = max(int(self._budgets.max()), 1)
-        self._reach = int(self._lengths.max()) + 3 * self._slack
+        self._reach = int(self._longest.max()) + 3 * self._slack
+        # Added to every diagonal, so that none is negative.
+        self._shift = int(self._lengths.max())
 
+        qgrams = self._lengths - q + 1
         self._bits = min(int(qgrams.sum()).bit_length() + 5, 24)
         slots = self._slots(self._points)[ranges(self._starts, qgrams)]
         order = np.argsort(slots)
@@ -65,8 +89,11 @@ class PassageIndex:
     def _slots(self, points: np.ndarray) -> np.ndarray:
         return run_hashes(points, self._q) >> (32 - self._bits)
 
-    def _bands(self, points: np.ndarray, start: int, end: int) -> Iterator[np.ndarray]:
-        """Passages and first diagonals of the bands that may hold a match that starts in a range.
+    def _bands(self, points: np.ndarray, start: int, end: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """The bands that may hold a match that starts in a range, and their hits.
+
+        A band is a passage and a cell, and a hit is the number of a band and an offset in its
+        passage. Each is packed into one number, and they are sorted.
 
         Diagonals are counted in cells as wide as the largest edit budget. A band is a cell with
         the next one, so bands overlap and one of them has all the q-grams of a match.
@@ -80,42 +107,105 @@ class PassageIndex:
             yield from self._bands(points, (start + end) // 2, end)
             return
         entries = ranges(firsts, sizes)
-        diagonals = np.repeat(places + start, sizes) - self._offset[entries]
+        offsets = self._offset[entries]
+        diagonals = np.repeat(places + start + self._shift, sizes) - offsets
         hits = self._passage[entries].astype(np.int64) << 32 | diagonals // self._slack
         cells, counts = np.unique(hits, return_counts=True)
         counts[:-1] += np.where(np.diff(cells) == 1, counts[1:], 0)
-        cells = cells[counts >= self._needed[cells >> 32]]
-        yield np.stack([cells >> 32, ((cells & 0xFFFFFFFF) - 1) * self._slack])
-
-    def _align(self, points: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """The fewest edits that turn each passage into any text inside its band, all at once."""
-        width, lengths = 3 * self._slack, self._lengths[passages]
-        lane = np.arange(width, dtype=np.int32)[:, None]
-        rows = np.arange(lengths.max() + width)[:, None]
-        text = points.take(diagonals + rows, mode="clip")
-        wanted = self._points.take(self._starts[passages] + rows, mode="clip")
-        costs, edits = np.zeros((width, len(passages)), np.int32), np.empty_like(lengths)
-        for row in range(lengths.max()):
-            skipping = costs[1:] + 1
-            costs += text[row : row + width] != wanted[row]
-            np.minimum(costs[:-1], skipping, out=costs[:-1])
-            costs = np.minimum.accumulate(costs - lane, axis=0) + lane
-            ending = lengths == row + 1
-            edits[ending] = costs[:, ending].min(axis=0)
-        return edits
+        cells = cells[counts >= self._least_needed[cells >> 32]]
+        if len(cells):
+            inside = []
+            for cell in (hits, hits - 1):
+                band = np.searchsorted(cells, cell)
+                is_inside = cells.take(band, mode="clip") == cell
+                inside.append(band[is_inside] << 32 | offsets[is_inside])
+            yield cells, np.unique(np.concatenate(inside))
+
+    def _windows(self, bands: np.ndarray, hits: np.ndarray) -> Iterator[np.ndarray]:
+        """Passage, start, first diagonal and most edits of each window that has enough hits."""
+        band, offsets = hits >> 32, hits & 0xFFFFFFFF
+        passages = bands[band] >> 32
+        diagonals = ((bands[band] & 0xFFFFFFFF) - 1) * self._slack - self._shift
+
+        # Each hit stands for the windows in which it is the first.
+        last = np.arange(len(hits)) + self._least_needed[passages] - 1
+        spare = self._longest[passages] - self._q - (hits.take(last, mode="clip") - hits)
+        lowest = np.maximum(offsets - np.minimum(spare, np.diff(hits, prepend=-1) - 1), 0)
+        highest = np.minimum(offsets, self._lengths[passages] - self._shortest[passages])
+        counts = np.maximum(highest - lowest + 1, 0) * (last < len(hits))
+
+        # Of the lengths with one budget, the shortest lacks the fewest q-grams.
+        steps = np.flatnonzero(np.diff(self._budgets)) + 1
+        for rows in cuts(counts, _WINDOWS_PER_PASS):
+            first = np.repeat(np.arange(rows.start, rows.stop), counts[rows])
+            passage, starts = passages[first], ranges(lowest[rows], counts[rows])
+            room = np.minimum(self._longest[passage], self._lengths[passage] - starts)
+            chars = np.clip(steps[:, None], self._shortest[passage], room)
+            shared = np.searchsorted(hits, band[first] << 32 | starts + chars - self._q, "right")
+            is_reached = shared - first >= self._needed[chars]
+            most = np.where(is_reached, self._budgets[chars], -1).max(axis=0)
+            yield np.stack([passage, starts, diagonals[first], most])[:, most >= 0]
+
+    def _candidates(self, points: np.ndarray) -> Iterator[np.ndarray]:
+        """All windows that are worth an alignment, in arrays of bounded size."""
+        waiting = np.empty((4, 0), np.int64)
+        for at in range(0, len(points), _CHARS_PER_PASS):
+            for bands, hits in self._bands(points, at, at + _CHARS_PER_PASS):
+                for windows in self._windows(bands, hits):
+                    waiting = np.concatenate([waiting, windows], axis=1)
+                    if waiting.shape[1] >= _WINDOWS_PER_PASS // 2:
+                        yield waiting
+                        waiting = waiting[:, :0]
+        yield waiting
+
+    def _align(self, points: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each window, the edits of the whole passage and of the closest part that starts it.
+
+        They turn it into any text inside its band, and are ``_NO_MATCH`` beyond the budget.
+        """
+        passages, starts, diagonals, most = windows
+        lengths, shortest = self._lengths[passages], self._shortest[passages]
+        room = np.minimum(self._longest[passages], lengths - starts)
+        whole, part = np.full((2, len(passages)), _NO_MATCH)
+        width, live, done = 3 * self._slack, np.arange(len(passages)), 0
+        costs = np.zeros((width, len(live)), np.min_scalar_type(self._reach + _ROWS_PER_STEP))
+        while len(live):
+            rows = starts[live] + np.arange(done, done + _ROWS_PER_STEP + width)[:, None]
+            text = points.take(diagonals[live] + rows, mode="clip")
+            places = self._starts[passages[live]] + rows[:_ROWS_PER_STEP]
+            edits = np.empty(places.shape, np.int64)
+            for row, wanted in enumerate(self._points.take(places, mode="clip")):
+                skipping = costs[1:] + 1
+                costs += text[row : row + width] != wanted
+                np.minimum(costs[:-1], skipping, out=costs[:-1])
+                for run in (2**bit for bit in range(self._slack.bit_length())):
+                    np.minimum(costs[run:], costs[:-run] + run, out=costs[run:])
+                edits[row] = costs.min(axis=0)
+            chars = done + 1 + np.arange(_ROWS_PER_STEP)[:, None]
+            is_part = (chars >= shortest[live]) & (chars <= room[live])
+            is_match = is_part & (edits <= self._budgets.take(chars, mode="clip"))
+            for best, counts in ((part, is_match), (whole, is_match & (chars == lengths[live]))):
+                best[live] = np.minimum(best[live], np.where(counts, edits, _NO_MATCH).min(axis=0))
+            done += _ROWS_PER_STEP
+            # Edits only grow with the length, so after a match only the whole is still of interest.
+            is_open = (part[live] == _NO_MATCH) | (room[live] == lengths[live])
+            goes_on = is_open & (edits[-1] <= most[live]) & (done < room[live])
+            live, costs = live[goes_on], costs.compress(goes_on, axis=1)
+        return whole, part
 
     def search(self, texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Arrays of text numbers, passage numbers and edits for the matches in normalised texts.
 
-        A pair can occur more than once; its smallest number of edits is the true distance.
+        A pair occurs once. Its edits are those of the whole passage if that is among the parts
+        that match, and else those of the closest part.
         """
         points = _code_points((_GAP * self.gap).join(["", *texts, ""]))
         ends = np.cumsum([self.gap + len(text) for text in texts])
-        starts = range(0, len(points), _CHARS_PER_PASS)
-        found = [band for at in starts for band in self._bands(points, at, at + _CHARS_PER_PASS)]
-        bands = np.concatenate(found, axis=1)
-        for first in range(0, bands.shape[1], _BANDS_PER_PASS):
-            passages, diagonals = bands[:, first : first + _BANDS_PER_PASS]
-            edits = self._align(points, passages, diagonals)
-            matched = edits <= self._budgets[passages]
-            yield np.searchsorted(ends, diagonals[matched]), passages[matched], edits[matched]
+        found = []
+        for windows in self._candidates(points):
+            passages, starts, diagonals, _ = windows
+            whole, part = self._align(points, windows)
+            matches = np.stack([np.searchsorted(ends, diagonals + starts), passages, whole, part])
+            found.append(_closest(matches[:, part < _NO_MATCH]))
+        text, passages, whole, part = _closest(np.concatenate(found, axis=1))
+        yield text, passages, np.where(whole < _NO_MATCH, whole, part)

@@ -83,3 +83,15 @@ def distance_within(passage, text):
         row = np.append(row[0] + 1, np.minimum(row[1:] + 1, row[:-1] + (points != ord(char))))
         row = np.minimum.accumulate(row - steps) + steps
     return int(row.min())
+
+
+def part_distances(passage, text, shortest):
+    """The length and the ``distance_within`` of every part of ``shortest`` characters or more."""
+    points, steps = np.array([ord(char) for char in text], int), np.arange(len(text) + 1)
+    for start in range(len(passage) - shortest + 1):
+        row = np.zeros(len(text) + 1, int)
+        for length, char in enumerate(passage[start:], 1):
+            row = np.append(row[0] + 1, np.minimum(row[1:] + 1, row[:-1] + (points != ord(char))))
+            row = np.minimum.accumulate(row - steps) + steps
+            if length >= shortest:
+                yield length, int(row.min())

@@ -79,6 +79,45 @@ def test_exact_edited_and_partial_leaks_are_flagged(spark, block_chars):
     }
 
 
+@pytest.mark.parametrize("block_chars", [300, 10**6])
+def test_an_excerpt_is_flagged_at_every_offset(spark, block_chars):
+    items = {1: prose(1, 25).replace(" ", "-"), 2: prose(2, 110).replace(" ", "-")}
+    excerpts = [
+        (item_id, f"{prose(at, 9, 'fr')} {item[at : at + chars]} {prose(-at, 9, 'es')}")
+        for item_id, item in items.items()
+        for chars in (80, 110, 285)
+        for at in range(len(item) - chars + 1)
+    ]
+    docs = documents(spark, enumerate(text for _, text in excerpts))
+    arguments = docs, benchmark(spark, list(items.items())), LeakSearch(block_chars=block_chars)
+    flagged = flag_contaminated(*arguments).orderBy("doc_id").collect()
+    assert [row[1:] for row in flagged] == [(True, [item_id], 0) for item_id, _ in excerpts]
+    assert drop_contaminated(*arguments).isEmpty()
+
+
+@pytest.mark.parametrize(("q", "edit_rate"), [(8, 0.1), (4, 0.2), (3, 0.0)])
+def test_the_search_for_parts_matches_the_full_alignment(q, edit_rate, monkeypatch):
+    monkeypatch.setattr(qgrams, "_CHARS_PER_PASS", 1000)
+    monkeypatch.setattr(qgrams, "_MAX_HITS_PER_PASS", 300)
+    monkeypatch.setattr(qgrams, "_WINDOWS_PER_PASS", 200)
+    chance = random.Random(q)
+    passages, texts = [prose(1, 40, "fr")[:120], prose(2, 40, "fr")[:70], "ab" * 25], []
+    for n in range(10, 55):
+        passage = chance.choice(passages)
+        part = passage[chance.randrange(len(passage) - 40) :][: chance.randint(30, 120)]
+        copy = edited(part, chance.randint(0, int(80 * edit_rate) + 1), chance)
+        texts.append(prose(n, chance.randint(0, 4), "fr") + copy + prose(-n, n % 3, "fr"))
+    expected = {}
+    for t, text in enumerate(texts):
+        for p, passage in enumerate(passages):
+            parts = brute_force.part_distances(passage, text, 40)
+            if close := [(n < len(passage), k) for n, k in parts if k <= edit_rate * n + 1e-9]:
+                expected[t, p] = min(close)[1] if len(passage) <= 80 else min(k for _, k in close)
+    searched = qgrams.PassageIndex(passages, q, edit_rate, (40, 80)).search(texts)
+    found = {(t, p): edits for arrays in searched for t, p, edits in zip(*arrays)}
+    assert found == expected and 10 < len(expected) < len(texts)
+
+
 def test_odd_rows_stay_unless_they_leak(spark):
     docs = odd_documents(spark)
     items = benchmark(spark, [(1, ODD_ROWS[5][1][-150:]), (2, ODD_ROWS[-1][1]), (3, "x" * 100)])
