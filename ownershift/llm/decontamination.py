@@ -14,10 +14,11 @@ from pyspark.sql.types import StructType
 from ownershift.errors import InvalidArgument
 from ownershift.llm.arrays import as_bytes, byte_lengths, cuts
 from ownershift.llm.documents import KEY, document_key, unwrap, wrap
+from ownershift.llm.phrases import PhraseIndex
 from ownershift.llm.qgrams import PassageIndex, normalised
 from ownershift.sources.scratch import Pile, stage
 
-_MATCHES = "doc long, variant long, item_id long, edits long"
+_MATCHES = "doc long, variant long, item_id long, edits long, is_short boolean"
 _BYTES_PER_SEARCH = 2**22
 
 
@@ -31,9 +32,9 @@ class LeakSearch:
     ``1 / q``. At most ``passage_chars`` are aligned at once, since one half of a longer copy is
     within the rate too; the least length is lowered to such a half if need be.
 
-    An item of fewer than ``min_chars`` would match by chance and is not looked for. At most
-    ``block_chars`` of the benchmark are broadcast at a time, and the corpus is scanned once for
-    each such block.
+    An item of fewer than ``min_chars`` can match by chance. It is looked for without edits and on
+    word boundaries, and its matches are kept apart from the others. At most ``block_chars`` of the
+    benchmark are broadcast at a time, and the corpus is scanned once for each such block.
     """
 
     edit_rate: float = 0.1
@@ -50,7 +51,7 @@ class LeakSearch:
     def sections(self, text: str | None) -> list[str]:
         """An item as it is indexed: whole, or beyond a block in sections that share a passage."""
         text = normalised(text)
-        if len(text) < self.min_chars:
+        if not text:
             return []
         size = max(self.block_chars, 2 * self.passage_chars)
         starts = range(0, max(len(text) - self.passage_chars, 1), size - self.passage_chars)
@@ -73,26 +74,41 @@ def _blocks(benchmark: DataFrame, search: LeakSearch) -> Iterator[list[tuple[int
         yield block
 
 
+def _indexes(
+    block: list[tuple[int | None, str]], search: LeakSearch
+) -> Iterator[tuple[bool, pa.Array, PassageIndex | PhraseIndex]]:
+    """The item ids and an index of a block's long items and of its short ones, if it has any."""
+    for is_short in (False, True):
+        if own := [entry for entry in block if (len(entry[1]) < search.min_chars) == is_short]:
+            item_ids, sections = zip(*own)
+            if is_short:
+                index = PhraseIndex(sections)
+            else:
+                index = PassageIndex(sections, search.q, search.edit_rate, search.part_chars)
+            yield is_short, pa.array(item_ids, pa.int64()), index
+
+
 def _scan(texts: DataFrame, block: list[tuple[int | None, str]], search: LeakSearch) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(block)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item_ids, sections = zip(*shared.value)
-        item_ids = pa.array(item_ids, pa.int64())
-        index = PassageIndex(sections, search.q, search.edit_rate, search.part_chars)
+        indexes = list(_indexes(shared.value, search))
+        gap = max(index.gap for *_, index in indexes)
         for batch in batches:
-            for rows in cuts(byte_lengths(batch["text"]) + index.gap, _BYTES_PER_SEARCH):
+            for rows in cuts(byte_lengths(batch["text"]) + gap, _BYTES_PER_SEARCH):
                 raw, keys = as_bytes(batch["text"][rows]), batch.select(KEY)[rows]
                 cleaned = [normalised(text.decode(errors="replace")) for text in raw]
-                for row, passage, edits in index.search(cleaned):
-                    found = keys.take(row).append_column("item_id", item_ids.take(passage))
-                    yield found.append_column("edits", pa.array(edits.astype(np.int64)))
+                for is_short, item_ids, index in indexes:
+                    for row, section, edits in index.search(cleaned):
+                        found = keys.take(row).append_column("item_id", item_ids.take(section))
+                        found = found.append_column("edits", pa.array(edits.astype(np.int64)))
+                        yield found.append_column("is_short", pa.repeat(is_short, len(row)))
 
     return texts.mapInArrow(find, _MATCHES)
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    """By ``KEY``, the ``item_ids`` and ``min_edits`` of each document that holds any item."""
+    """By ``KEY``, ``item_ids``, ``min_edits`` and ``short_item_ids`` of each text with any item."""
     shortest_passage = min(search.min_chars, *search.part_chars)
     if not 1 <= search.q <= shortest_passage or search.edit_rate < 0:
         raise InvalidArgument("every passage must hold a q-gram, and edit_rate cannot be negative")
@@ -100,12 +116,20 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
     matches = Pile(docs.sparkSession, StructType.fromDDL(_MATCHES))
     for block in _blocks(benchmark, search):
         matches.add(_scan(texts, block, search))
-    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
-    return stage(matches.read().groupBy(*KEY).agg(item_ids, F.min("edits").alias("min_edits")))
+    is_short, item_id = F.col("is_short"), F.col("item_id")
+    summary = (
+        F.sort_array(F.collect_set(F.when(~is_short, item_id))).alias("item_ids"),
+        F.min(F.when(~is_short, F.col("edits"))).alias("min_edits"),
+        F.sort_array(F.collect_set(F.when(is_short, item_id))).alias("short_item_ids"),
+    )
+    return stage(matches.read().groupBy(*KEY).agg(*summary))
 
 
 def flag_contaminated(
-    docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    search: LeakSearch = LeakSearch(),
+    list_short: bool = False,
 ) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``contaminated``, ``item_ids`` and ``min_edits``.
 
@@ -114,8 +138,11 @@ def flag_contaminated(
     most ``passage_chars``, and else of its closest passage. Null and empty texts match nothing, on
     either side. An item with a null id contaminates but is not listed, and a repeated one is listed
     once.
+
+    Items under ``min_chars`` do not contaminate; ``list_short`` adds them as ``short_item_ids``.
     """
     leaks = _leaks(docs, benchmark, search)
+    short = [F.coalesce("short_item_ids", F.array()).alias("short_item_ids")] if list_short else []
     return (
         docs.select("doc_id", *document_key())
         .join(leaks, KEY, "left")
@@ -124,13 +151,21 @@ def flag_contaminated(
             F.isnotnull("min_edits").alias("contaminated"),
             F.coalesce("item_ids", F.array()).alias("item_ids"),
             "min_edits",
+            *short,
         )
     )
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    search: LeakSearch = LeakSearch(),
+    drop_short: bool = False,
 ) -> DataFrame:
-    """The rows of ``docs`` that ``flag_contaminated`` finds clean."""
-    leaks = _leaks(docs, benchmark, search).select(*KEY)
-    return unwrap(wrap(docs, *document_key()).join(leaks, KEY, "left_anti"))
+    """The rows of ``docs`` that ``flag_contaminated`` finds clean.
+
+    With ``drop_short``, those that hold an item under ``min_chars`` are dropped too.
+    """
+    leaks = _leaks(docs, benchmark, search)
+    leaks = leaks if drop_short else leaks.where(F.isnotnull("min_edits"))
+    return unwrap(wrap(docs, *document_key()).join(leaks.select(*KEY), KEY, "left_anti"))

@@ -49,8 +49,9 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds a benchmark item, and which."""
-    return flag_contaminated(_texts(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
+    """Whether each document holds a benchmark item, and which; very short ones are listed apart."""
+    benchmark = read_corpus(spark, data_dir, "benchmark")
+    return flag_contaminated(_texts(spark, data_dir), benchmark, list_short=True)
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,6 +118,22 @@ def test_the_search_for_parts_matches_the_full_alignment(q, edit_rate, monkeypat
     assert found == expected and 10 < len(expected) < len(texts)
 
 
+def test_short_items_are_found_exactly_and_listed_apart(spark):
+    long = prose(1, 25)
+    items = benchmark(spark, [(1, "What is 2+2?"), (2, "cat"), (3, " "), (4, long), (5, "CAT")])
+    expected = {
+        "Quiz (WHAT is\n2+2?)": (False, [], None, [1]),
+        "somewhat is 2+2? what is 2+3? cats écat": (False, [], None, []),
+        f"{long} cat, cat.": (True, [4], 0, [2, 5]),
+        "cat": (False, [], None, [2, 5]),
+    }
+    docs = documents(spark, enumerate(expected))
+    flagged = flag_contaminated(docs, items, list_short=True).orderBy("doc_id").collect()
+    assert dict(zip(expected, (row[1:] for row in flagged))) == expected
+    assert {row.doc_id for row in drop_contaminated(docs, items).collect()} == {0, 1, 3}
+    assert {row.doc_id for row in drop_contaminated(docs, items, drop_short=True).collect()} == {1}
+
+
 def test_odd_rows_stay_unless_they_leak(spark):
     docs = odd_documents(spark)
     items = benchmark(spark, [(1, ODD_ROWS[5][1][-150:]), (2, ODD_ROWS[-1][1]), (3, "x" * 100)])
