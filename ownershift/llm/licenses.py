@@ -6,7 +6,7 @@ import random
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import chain, groupby, pairwise
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -36,6 +36,7 @@ _FEATURE_BITS = 17
 _HALF_WINDOW = 20
 _EXAMPLES_PER_CLASS = 240
 _BACKGROUND_CHARS = 400
+_BLANK_LINE = r"\n\s*\n"
 
 # Letters in lower case, every digit as 0, and a space for anything else in ASCII.
 _PLAIN = np.frombuffer(
@@ -85,6 +86,13 @@ def _similarity(pairs: frozenset[int], templates: Sequence[frozenset[int]]) -> f
     return max(len(pairs & template) / len(template) for template in templates)
 
 
+def _places(pairs: Sequence[int], wanted: frozenset[int]) -> list[int]:
+    """Where the ``wanted`` pairs are. One that repeats counts where it is in the longest run."""
+    runs = groupby(range(len(pairs)), lambda at: pairs[at] in wanted)
+    shortest_first = sorted((list(run) for is_wanted, run in runs if is_wanted), key=len)
+    return list({pairs[at]: at for run in shortest_first for at in run}.values())
+
+
 def _wordings(family: str) -> list[str]:
     cited = [citation.format(name) for name in NAMES.get(family, ()) for citation in CITATIONS]
     return [*NOTICES[family], *cited]
@@ -109,8 +117,8 @@ class LicenseModel:
     bias: np.ndarray
     templates: dict[str, list[frozenset[int]]]
 
-    def _suspects(self, grams: _Grams) -> Iterator[tuple[int, np.ndarray, frozenset[int]]]:
-        """The paragraph, class probabilities and word pairs of each window that is likely a notice.
+    def _suspects(self, grams: _Grams) -> Iterator[tuple[int, np.ndarray, int, int]]:
+        """The paragraph, class probabilities, start and end of each window that is likely a notice.
 
         A long paragraph is judged in windows that overlap by half, so that it hides no notice.
         """
@@ -125,26 +133,57 @@ class LicenseModel:
         probabilities = softmax(logits + self.bias)
         is_window = (number == 0) | (ends - starts > _HALF_WINDOW)
         for n in np.flatnonzero(is_window & (probabilities[:, 0] < 0.5)):
-            yield paragraph[n], probabilities[n], grams.pair_set(starts[n], ends[n])
-
-    def findings(
-        self, texts: pa.Array, min_probability: float, min_similarity: float
-    ) -> list[dict[str, _Finding]]:
-        """For each text, the best finding of every family in it."""
-        lines = pc.split_pattern(texts, "\n")
-        text_of = pc.list_parent_indices(lines).to_numpy()
-        found: list[dict[str, _Finding]] = [{} for _ in range(len(texts))]
-        for paragraph, probabilities, pairs in self._suspects(_Grams.of(lines.values)):
-            best = 2 + int(probabilities[2:].argmax())
+            yield paragraph[n], probabilities[n], starts[n], ends[n]
+
+    def _is_outdone(self, family: str, pairs: frozenset[int]) -> bool:
+        """Whether another family's template has all pairs that speak for it, and fits better."""
+        own = max(self.templates[family], key=lambda template: _similarity(pairs, [template]))
+        rivals = [one for name in NOTICES for one in self.templates[name] if pairs & own <= one]
+        return _similarity(pairs, rivals) > _similarity(pairs, [own])
+
+    def _confirmed(
+        self, paragraphs: pa.ListArray, min_probability: float, min_similarity: float
+    ) -> Iterator[tuple[int, _Finding, list[int]]]:
+        """The text and the finding of each confirmed window, and where the confirming pairs are."""
+        text_of, grams = pc.list_parent_indices(paragraphs).to_numpy(), _Grams.of(paragraphs.values)
+        for paragraph, probabilities, start, end in self._suspects(grams):
+            best, pairs = 2 + int(probabilities[2:].argmax()), grams.pair_set(start, end)
             family, probability = CLASSES[best], float(probabilities[best])
             finding = _Finding(family, probability, _similarity(pairs, self.templates[family]))
-            if probability < min_probability or finding.similarity < min_similarity:
+            is_weak = probability < min_probability or finding.similarity < min_similarity
+            if is_weak or self._is_outdone(family, pairs):
                 similarity = _similarity(pairs, self.templates[UNKNOWN])
                 finding = _Finding(UNKNOWN, 1 - float(probabilities[0]), similarity)
             if finding.similarity >= min_similarity:
-                own = found[text_of[paragraph]]
-                rivals = finding, own.get(finding.license, finding)
-                own[finding.license] = max(rivals, key=_Finding.weight)
+                templates = self.templates[finding.license]
+                met = (one for one in templates if _similarity(pairs, [one]) >= min_similarity)
+                telling, placed = frozenset().union(*met), grams.pairs[start:end].tolist()
+                yield text_of[paragraph], finding, [start + at for at in _places(placed, telling)]
+
+    def findings(
+        self, texts: pa.Array, min_probability: float, min_similarity: float
+    ) -> list[dict[str, _Finding]]:
+        """For each text, the best finding of every family in it.
+
+        A notice that a line break or a window cuts can read like that of a related family. So a
+        finding is left out if most of its evidence belongs to a more similar one of another.
+        """
+        confirmed = [
+            window
+            for split in (pc.split_pattern(texts, "\n"), pc.split_pattern_regex(texts, _BLANK_LINE))
+            for window in self._confirmed(split, min_probability, min_similarity)
+        ]
+        confirmed.sort(key=lambda window: -window[1].similarity)
+        found: list[dict[str, _Finding]] = [{} for _ in range(len(texts))]
+        best_at: dict[int, _Finding] = {}
+        for text, finding, places in confirmed:
+            family, own = finding.license, found[text]
+            if family != UNKNOWN:
+                others = (one for one in map(best_at.get, places) if one and one.license != family)
+                if 2 * sum(one.similarity > finding.similarity for one in others) > len(places):
+                    continue
+                best_at |= {at: finding for at in places if at not in best_at}
+            own[family] = max(finding, own.get(family, finding), key=_Finding.weight)
         return found
 
 
@@ -220,7 +259,10 @@ def _summary(findings: dict[str, _Finding]) -> dict[str, Any]:
 def scan_licenses(
     docs: DataFrame, model: LicenseModel, min_probability: float = 0.6, min_similarity: float = 0.6
 ) -> DataFrame:
-    """Classify every line of every text as a paragraph, without a shuffle.
+    """Classify every paragraph of every text, without a shuffle.
+
+    A paragraph ends at a blank line, so a hard-wrapped notice is read across its line breaks. Each
+    line is also judged as a paragraph of its own, so that its neighbours cannot drown it out.
 
     A paragraph names a family if the classifier gives that ``min_probability``, and it has the
     share ``min_similarity`` of the word pairs of one of the family's templates. Any other paragraph

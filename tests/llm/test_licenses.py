@@ -1,6 +1,7 @@
 """Licence families are recognised in wordings that the classifier was not trained on."""
 
 import re
+import textwrap
 from dataclasses import replace
 
 import numpy as np
@@ -8,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from ownershift.llm import queries
+from ownershift.llm.license_notices import NOTICES
 from ownershift.llm.licenses import CLASSES, scan_licenses, train_license_model
 from ownershift.llm.logistic import fit_logistic, softmax
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
@@ -50,6 +52,39 @@ def test_a_notice_is_found_anywhere_in_a_long_paragraph(spark, model):
     assert {tuple(row.families) for row in found.collect()} == {("mit",)}
 
 
+@pytest.mark.parametrize("family", ["bsd", "mit", "isc", "gpl", "lgpl", "agpl"])
+def test_a_hard_wrapped_notice_is_found(model, family):
+    # The headers and their copyright holder are made up for the test.
+    texts = [
+        end.join([prose(n, n), "Copyright 2031 Example Ltd.", *lines, prose(-n, 50)])
+        for width, end in ((25, "\n"), (40, "\r\n"), (55, "\n * "), (70, "\n# "))
+        for lines in [textwrap.wrap(NOTICES[family][-1], width)]
+        for n in range(40)
+    ]
+    found = model.findings(pa.array(texts), 0.6, 0.6)
+    assert [own.keys() - {"unknown"} for own in found] == [{family}] * len(texts)
+
+
+def test_a_blank_line_ends_a_paragraph(model):
+    lines = textwrap.wrap(NOTICES["bsd"][-1], 50)
+    found = model.findings(pa.array([end.join(lines) for end in ("\n", "\r\n \r\n")]), 0.6, 0.6)
+    assert list(map(list, found)) == [["bsd"], []]
+
+
+def test_a_window_that_cuts_a_notice_names_no_related_family(model):
+    notices = {
+        "It is licensed under the GNU Lesser General Public License, version 3.": {"lgpl"},
+        "https://creativecommons.org/licenses/by-sa/4.0/": {"cc-by-sa"},
+        "Released under the MIT License.\nLicensed under the Apache License.": {"apache", "mit"},
+        "The tool is distributed under the GNU General Public License, version 2.\n"
+        "It is licensed under the GNU Lesser General Public License, version 2.1.": {"gpl", "lgpl"},
+    }
+    for notice, families in notices.items():
+        texts = pa.array([f"{prose(n, n)}\n{notice}\n{prose(-n, 50)}" for n in range(60)])
+        found = model.findings(texts, 0.6, 0.6)
+        assert [own.keys() - {"unknown"} for own in found] == [families] * len(texts)
+
+
 def test_a_prediction_needs_a_template_to_confirm_it(model):
     sure_of_mit = replace(model, bias=model.bias + 1000 * (np.array(CLASSES) == "mit"))
     cited = (f"This work is licensed under the {name} License." for name in ("MIT", "Frob"))
@@ -57,6 +92,13 @@ def test_a_prediction_needs_a_template_to_confirm_it(model):
     assert list(map(list, found)) == [["mit"], ["unknown"], []]
 
 
+def test_the_name_of_a_related_family_confirms_nothing(model):
+    sure_of_agpl = replace(model, bias=model.bias + 1000 * (np.array(CLASSES) == "agpl"))
+    cited = [f"The {name} General Public License, version 3" for name in ("GNU Affero", "GNU")]
+    found = sure_of_agpl.findings(pa.array(cited), 0.6, 0.6)
+    assert list(map(list, found)) == [["agpl"], ["unknown"]]
+
+
 def test_a_grant_beats_the_reservation_of_rights_beside_it(spark, model):
     text = "All rights reserved.\nDistributed under the BSD License."
     row = scan_licenses(documents(spark, [(1, text)]), model).first()
