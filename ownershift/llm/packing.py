@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,9 @@ _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 # The share of a shard that the rows of one id may take before they are spread by place.
 _MAX_SHARE_OF_ONE_ID = 1 / 8
 
+# The most shards whose underfilled sequences are packed again together.
+_MAX_POOLED = 8
+
 
 @dataclass(frozen=True)
 class Capacity:
@@ -103,6 +107,46 @@ def _dealt(pieces: DataFrame, docs: DataFrame, longest: int, size: int) -> tuple
     return pieces.withColumn("shard", F.pmod(F.xxhash64(*identity), F.lit(shards))), shards
 
 
+def _placed(pieces: pa.Table, capacity: Capacity) -> tuple[np.ndarray, np.ndarray]:
+    """The sequence and offset of each piece. Earlier sequences stay unless one is saved."""
+    ties = [(name, "ascending") for name in ("doc_id", "piece", "ids")]
+    order = pc.sort_indices(pieces, [("length", "descending"), *ties]).to_numpy()
+    lengths = pieces["length"].to_numpy()
+    sequence, offset = np.empty((2, len(lengths)), np.int64)
+    sequence[order] = best_fit(lengths[order], capacity)
+    if "sequence_id" in pieces.column_names:
+        earlier = np.unique(pieces["sequence_id"].to_numpy(), return_inverse=True)[1]
+        sequence = min(earlier, sequence, key=np.max)
+    order = order[np.argsort(sequence[order], kind="stable")]
+    before = bounds_of(lengths[order])[:-1]
+    offset[order] = before - before[np.searchsorted(sequence[order], sequence[order])]
+    return sequence, offset
+
+
+def _loose(lengths: np.ndarray, sequence: np.ndarray, capacity: Capacity, most: int) -> np.ndarray:
+    """Mark up to ``most`` pieces: those of the emptiest sequences that have room for another."""
+    used = np.stack([np.bincount(sequence, lengths**power) for power in (1, 0, 2)])
+    fill = (used / capacity.vector()[:, None]).max(axis=0)
+    order = np.argsort(fill, kind="stable")
+    return np.isin(sequence, order[(fill[order] < 1) & (used[1, order].cumsum() <= most)])
+
+
+def _packed(dealt: DataFrame, capacity: Capacity, first: int, step: int, loose: int) -> DataFrame:
+    """Pack each shard. Its sequences are numbered from ``first + shard`` in steps of ``step``."""
+
+    def pack(shard: tuple[pa.Scalar], pieces: pa.Table) -> pa.Table:
+        sequence, offset = _placed(pieces, capacity)
+        placed = {
+            "sequence_id": sequence * step + first + shard[0].as_py(),
+            "offset": offset,
+            "is_loose": _loose(pieces["length"].to_numpy(), sequence, capacity, loose),
+        }
+        return pa.table(dict(zip(pieces.column_names, pieces.columns)) | placed)
+
+    schema = f"{_PIECES}, shard long, sequence_id long, offset long, is_loose boolean"
+    return dealt.groupBy("shard").applyInArrow(pack, schema)
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_path: str,
@@ -115,7 +159,11 @@ def pack_documents(
     A piece has ``doc_id``, its number ``piece``, ``start`` in the document, ``length`` and ``ids``,
     which are little-endian unsigned 32-bit integers. Only a document that fits no empty sequence
     is cut. Pieces are dealt by hash into shards of about ``pieces_per_shard`` at most, and each
-    shard is packed longest first, ties by id; that wastes about half a sequence per shard.
+    shard is packed longest first, ties by id.
+
+    Neighbouring shards then pool the pieces of their emptiest sequences in equal shares of a new
+    shard of that size, which is packed again, and so on until one shard is left. A share has room
+    for any one sequence if ``pieces_per_shard`` is at least twice ``capacity.documents``.
 
     A null or empty text is just ``end_id``. Each repeated row is packed, and very many copies of
     one row are spread over the shards like any others. Other columns are not returned.
@@ -124,21 +172,17 @@ def pack_documents(
         raise InvalidArgument("a sequence must have room for at least one token")
     cut = cut_pieces(docs, tokenizer_path, end_id, capacity.longest_piece)
     dealt, shards = _dealt(cut, docs, capacity.longest_piece, pieces_per_shard)
-
-    def pack(shard: tuple[pa.Scalar], pieces: pa.Table) -> pa.Table:
-        ties = [(name, "ascending") for name in ("doc_id", "piece", "ids")]
-        order = pc.sort_indices(pieces, [("length", "descending"), *ties]).to_numpy()
-        lengths = pieces["length"].to_numpy()
-        sequence, offset = np.empty((2, len(lengths)), np.int64)
-        sequence[order] = best_fit(lengths[order], capacity)
-        order = order[np.argsort(sequence[order], kind="stable")]
-        before = bounds_of(lengths[order])[:-1]
-        offset[order] = before - before[np.searchsorted(sequence[order], sequence[order])]
-        placed = pieces.drop_columns("shard")
-        placed = placed.append_column("sequence_id", [sequence * shards + shard[0].as_py()])
-        return placed.append_column("offset", [offset])
-
-    return dealt.groupBy("shard").applyInArrow(pack, f"{_PIECES}, sequence_id long, offset long")
+    pooled, levels = min(max(pieces_per_shard // capacity.documents, 2), _MAX_POOLED), [shards]
+    while levels[-1] > 1:
+        levels.append(math.ceil(levels[-1] / pooled))
+
+    # Both halves of a level read one shuffle, so no text is tokenized twice and nothing is staged.
+    settled, share = [], pieces_per_shard // pooled
+    for level, count in enumerate(levels):
+        packed = _packed(dealt, capacity, sum(levels[:level]), sum(levels), share)
+        settled.append(packed.where("NOT is_loose") if count > 1 else packed)
+        dealt = packed.where("is_loose").withColumn("shard", F.floor(F.col("shard") / pooled))
+    return reduce(DataFrame.union, settled).drop("shard", "is_loose")
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

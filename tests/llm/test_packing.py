@@ -73,6 +73,15 @@ def test_the_query_needs_hardly_more_sequences_than_the_tokens_do(spark, sample_
     assert fewest <= len(sequences(pieces, Capacity())) <= fewest + 1
 
 
+def test_underfilled_sequences_of_different_shards_are_combined(spark):
+    rows, capacity = [(n, prose(n, n % 9)) for n in range(1500)], Capacity(64, documents=64)
+    path = tokenizer_file(queries.PACKING_TOKENIZER)
+    pieces = rows_of(pack_documents(documents(spark, rows), path, 1, capacity, 192))
+    assert sorted(piece["doc_id"] for piece in pieces) == list(range(1500))
+    fewest = math.ceil(sum(piece["length"] for piece in pieces) / 64)
+    assert fewest <= len(sequences(pieces, capacity)) <= fewest + 1
+
+
 def test_the_copies_of_one_row_do_not_crowd_a_shard(spark):
     docs = spark.range(2000, numPartitions=2).selectExpr("bigint(NULL) AS doc_id", "'' AS text")
     roomy = Capacity(documents=4096)
