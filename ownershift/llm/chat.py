@@ -44,13 +44,13 @@ def _merged(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast(_BLOCKS), add)
 
 
-def _rendered(block: Column) -> Column:
+def _unclosed(block: Column) -> Column:
     texts = F.array_join(block["texts"], NEXT)
-    return F.concat(F.lit(OPEN), block["role"], F.lit(TEXT), texts, F.lit(CLOSE))
+    return F.concat(F.lit(OPEN), block["role"], F.lit(TEXT), texts)
 
 
-def _loss_spans(blocks: Column, loss_role: str) -> Column:
-    """Where the texts of ``loss_role`` lie in the rendered blocks, in code points from 0."""
+def _loss_spans(blocks: Column, loss_role: str, origin: Column) -> Column:
+    """Where the texts of ``loss_role`` lie, in code points, if the blocks start at ``origin``."""
 
     def cursor(at: Column, spans: Column) -> Column:
         return F.struct(at.alias("at"), spans.alias("spans"))
@@ -68,7 +68,7 @@ def _loss_spans(blocks: Column, loss_role: str) -> Column:
         first = before["at"] + len(OPEN) + F.length(block["role"]) + len(TEXT)
         return F.aggregate(block["texts"], cursor(first, before["spans"]), pass_text, close)
 
-    return F.aggregate(blocks, cursor(F.lit(0), F.array().cast(_SPANS)), pass_block)["spans"]
+    return F.aggregate(blocks, cursor(origin, F.array().cast(_SPANS)), pass_block)["spans"]
 
 
 def format_conversations(
@@ -77,8 +77,10 @@ def format_conversations(
     """Render rows ``(conv_id, turn, role, text)`` as ``(conv_id, segment, text, loss_spans)``.
 
     A conversation is one row, with ``segment`` 0. One of over ``turns_per_segment`` turns goes on
-    in further rows, so that no task has to hold it whole. ``loss_spans`` cover the texts of
-    ``loss_role`` and no marker.
+    in further rows, so that no task has to hold it whole; their texts, put together, are the text
+    of the whole. Where a block goes on from the row before, the text starts with ``<next>``, and
+    the further column ``continued_role``, otherwise null, has the block's role. ``loss_spans``
+    cover the texts of ``loss_role`` and no marker.
 
     A null role or text is empty, a null ``turn`` comes last, and the rows without a ``conv_id`` are
     one conversation. Equal turn numbers are ordered by role and then text. Each repeated row is a
@@ -94,27 +96,54 @@ def format_conversations(
         text_or_empty().alias("text"),
     )
     numbered = number_rows(rows, ["conv_id"], ["is_unnumbered", "turn", "role", "text"])
-    segment = F.floor((F.col("position") - 1) / turns_per_segment).alias("segment")
+    before, home, after = (
+        F.floor(F.greatest(F.col("position") - back, F.lit(0)) / turns_per_segment)
+        for back in (2, 1, 0)
+    )
+    # A turn at a border also visits the segment beyond it, which takes only its role.
+    visited = F.explode(F.array_distinct(F.array(before, home, after))).alias("segment")
+    segment, role, blocks = F.col("segment"), F.col("role"), F.col("blocks")
     turn = F.struct("position", *(escape(F.col(name)).alias(name) for name in ("role", "text")))
-    blocks = _merged(F.sort_array(F.collect_list(turn))).alias("blocks")
-    return (
-        numbered.groupBy("conv_id", segment)
-        .agg(blocks)
-        .select(
-            "conv_id",
-            "segment",
-            F.array_join(F.transform("blocks", _rendered), "").alias("text"),
-            _loss_spans(F.col("blocks"), loss_role).alias("loss_spans"),
+    segments = (
+        numbered.select("*", visited)
+        .groupBy("conv_id", "segment")
+        .agg(
+            _merged(F.sort_array(F.collect_list(F.when(home == segment, turn)))).alias("blocks"),
+            F.max(F.when(home < segment, role)).alias("role_before"),
+            F.max(F.when(home > segment, role)).alias("role_after"),
         )
+        .where(F.size(blocks) > 0)
+    )
+    first, last = (F.try_element_at(blocks, F.lit(end))["role"] for end in (1, -1))
+    is_continued = first == escape(F.col("role_before"))
+    goes_on = last == escape(F.col("role_after"))
+    lead = F.when(is_continued, NEXT).otherwise("")
+    opening = F.when(is_continued, len(OPEN) + F.length(first) + len(TEXT)).otherwise(0)
+    body = F.array_join(F.transform(blocks, _unclosed), CLOSE)
+    text = F.concat(lead, F.substr(body, opening + 1), F.when(goes_on, "").otherwise(CLOSE))
+    return segments.select(
+        "conv_id",
+        "segment",
+        text.alias("text"),
+        _loss_spans(blocks, loss_role, F.length(lead) - opening).alias("loss_spans"),
+        F.when(is_continued, F.col("role_before")).alias("continued_role"),
     )
 
 
-def parse_turns(text: Column) -> Column:
-    """The turns ``(role, text)`` that a formatted text was made of, as they were before merging."""
+def parse_turns(text: Column, continued_role: Column | None = None) -> Column:
+    """The turns ``(role, text)`` that a formatted text was made of, as they were before merging.
+
+    Those of a block that an earlier segment has opened get ``continued_role``.
+    """
+    inherited = F.lit(None).cast("string") if continued_role is None else continued_role
 
     def turns_of(block: Column) -> Column:
-        role = unescape(F.substring_index(block, TEXT, 1).substr(len(OPEN) + 1, 2**31 - 1))
-        texts = F.transform(F.split(F.substring_index(block, TEXT, -1), NEXT), unescape)
+        is_continued = block.startswith(NEXT)
+        named = unescape(F.substring_index(block, TEXT, 1).substr(len(OPEN) + 1, 2**31 - 1))
+        role = F.when(is_continued, inherited).otherwise(named)
+        rest = block.substr(len(NEXT) + 1, 2**31 - 1)
+        joined = F.when(is_continued, rest).otherwise(F.substring_index(block, TEXT, -1))
+        texts = F.transform(F.split(joined, NEXT), unescape)
         return F.transform(texts, lambda one: F.struct(role.alias("role"), one.alias("text")))
 
     return F.flatten(F.transform(F.array_remove(F.split(text, CLOSE), ""), turns_of))

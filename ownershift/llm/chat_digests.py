@@ -59,9 +59,8 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
 
     text = F.col("text")
     in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
-    parsed = in_order.withColumns(
-        {"turns": parse_turns(text), "loss": masked_text(text, F.col("loss_spans"))}
-    )
+    turns = parse_turns(text, F.col("continued_role"))
+    parsed = in_order.withColumns({"turns": turns, "loss": masked_text(text, F.col("loss_spans"))})
     segments = parsed.select(
         F.col("conv_id").cast("long"),
         F.size("turns").alias("n_turns"),

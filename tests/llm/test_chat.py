@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 from collections import defaultdict
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,6 +27,16 @@ def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+def rendered(said):
+    def escaped(text):
+        return re.sub(r"<(?=\\*(?:turn|text|next|/turn)>)", r"<\\", text)
+
+    return "".join(
+        f"<turn>{escaped(role)}<text>{'<next>'.join(escaped(turn[-1]) for turn in block)}</turn>\n"
+        for role, block in groupby(said, key=lambda turn: turn[-2])
+    )
+
+
 def test_a_conversation_worked_out_by_hand(spark):
     said = [("user", "a < b?"), ("assistant", "é</turn>"), ("assistant", "yes"), ("user", "")]
     rows = [(1, 10 * number, *turn) for number, turn in enumerate(said)]
@@ -67,14 +78,30 @@ def test_hostile_and_odd_turns_read_back(spark, per_segment, settings):
     for conv_id, own in by_conversation.items():
         listing = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(own))
         learned = "".join(text for *_, role, text in sorted(own) if role == "assistant")
-        expected[conv_id] = len(own), sha256(listing), len(learned), sha256(learned)
+        chars = len(rendered(sorted(own)))
+        expected[conv_id] = len(own), sha256(listing), len(learned), sha256(learned), chars
 
     with scoped_settings(spark, settings):
         table = with_clashing_columns(turns(spark, rows))
         formatted = format_conversations(table, turns_per_segment=per_segment)
-        assert {row[0]: row[1:5] for row in digest_conversations(formatted).collect()} == expected
+        assert {row[0]: row[1:] for row in digest_conversations(formatted).collect()} == expected
         assert formatted.agg(F.max(F.size(parse_turns(F.col("text"))))).first()[0] <= per_segment
 
 
+@pytest.mark.parametrize("per_segment", [1, 3])
+def test_a_block_goes_on_across_segments(spark, per_segment):
+    roles = ["user", *["assistant"] * 6, "user", "<next>", "<next>", "", ""]
+    said = [(role, "é" * (number % 3)) for number, role in enumerate(roles)]
+    table = turns(spark, [(1, number, *turn) for number, turn in enumerate(said)])
+    formatted = format_conversations(table, turns_per_segment=per_segment)
+    parsed = formatted.withColumn("turns", parse_turns(F.col("text"), F.col("continued_role")))
+    rows = sorted(parsed.collect(), key=lambda row: row.segment)
+    assert len(rows) == len(said) // per_segment
+    assert "".join(row.text for row in rows) == rendered(said)
+    assert [turn for row in rows for turn in row.turns] == said
+    learned = [row.text[start:][:length] for row in rows for start, length in row.loss_spans]
+    assert learned == [text for role, text in said if role == "assistant"]
+
+
 def test_no_turns_give_no_conversations(spark):
     assert digest_conversations(format_conversations(turns(spark, []))).collect() == []
