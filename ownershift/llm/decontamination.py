@@ -1,4 +1,4 @@
-"""Find the documents that hold a benchmark item or a long part of one, exactly or with a few edits."""
+"""Find the documents that hold a benchmark item or a long part of one, allowing a few edits."""
 
 from __future__ import annotations
 
