migrate_media_roots: stop repeating catalog work for each root

Symptom: Every media root counted the destination's duplicates twice, and every applied root copied all of asset and asset_file to change a few hundred rows.
Evidence: On 0.10 GB it read 17,111,200 rows in 163 scans and 253 stages, wrote 2,563,976 rows, shuffled 22 MB and took 0.48 GB of disk and 496 CPU seconds a GB.
Fix: A root reuses what is stored: the refusal check reads the counts in root_plan, the source's rows get files of their own for the later roots, and asset_file is kept where no path would change.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 551 -> 531 s, shuffle 0.17 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 9.81 -> 6.07 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 202 -> 168 MB; at 6 GB of input CPU 1697 -> 1198 s, shuffle 1.48 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 59.43 -> 36.87 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 113 -> 113 MB; with hot keys, at 1 GB of input CPU 644 -> 422 s, shuffle 0.14 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 9.73 -> 5.99 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 185 -> 84 MB.

@@ -9,21 +9,32 @@ from ownershift.distributed.bloom import narrow, sift
 from ownershift.distributed.sizes import will_be_broadcast
 from ownershift.functions.folders import Handover, Owner
 from ownershift.operators.ledger import filter_pending
-from ownershift.operators.selection import is_owned_by, lies_with
+from ownershift.operators.selection import is_owned_by, lies_with, lies_with_under_any_root
 from ownershift.schemas import ASSET_PATHS
 
 
-def update_by_id(table: DataFrame, changes: DataFrame, likely: Column | None = None) -> DataFrame:
+def update_by_id(
+    table: DataFrame, changes: DataFrame, likely: Column | None = None, apart: Column | None = None
+) -> DataFrame:
     """Set the columns of ``changes`` in the rows with the same ``id``, nulls included.
 
     Other rows and columns stay, and a change without a row does nothing. Where the changes are too
     many to broadcast, rows that they cannot concern are led past the join's shuffle; ``likely``,
     as for ``sift``, keeps that possible at any size and never affects the result.
+
+    For one more scan, the rows that meet ``apart`` get partitions of their own, and so files of
+    their own. A later update of such rows then leaves the rest of the table alone.
     """
     if will_be_broadcast(changes):
-        return _updated(table, changes)
+        return _updated(_set_apart(table, apart), changes)
     concerned, others = sift(table, changes.select("id"), likely)
-    return _updated(concerned, changes).union(others)
+    return _updated(concerned, changes).union(_set_apart(others, apart))
+
+
+def _set_apart(rows: DataFrame, condition: Column | None) -> DataFrame:
+    if condition is None:
+        return rows
+    return rows.where(condition).union(rows.where(~condition.eqNullSafe(True)))
 
 
 def _updated(table: DataFrame, changes: DataFrame) -> DataFrame:
@@ -55,21 +66,42 @@ def file_changes(ledger_rows: DataFrame) -> DataFrame:
     return ledger_rows.select(F.col("asset_file_id").alias("id"), F.col("new_path").alias("path"))
 
 
-def apply_assets(asset: DataFrame, asset_ledger: DataFrame, handover: Handover) -> DataFrame:
+def apply_assets(
+    asset: DataFrame, asset_ledger: DataFrame, handover: Handover, source_apart: bool = False
+) -> DataFrame:
     """The asset table with the pending rows applied. Edits made since the plan are overwritten.
 
-    The new owner is the destination as it is now; the ledger's copy of its id is not used.
+    The new owner is the destination as it is now; the ledger's copy of its id is not used. With
+    ``source_apart``, the source's rows are set apart as in ``update_by_id``.
     """
     changes = asset_changes(filter_pending(asset_ledger), handover.dest)
-    return update_by_id(asset, changes, likely=is_owned_by(handover.src))
+    owned = is_owned_by(handover.src)
+    return update_by_id(asset, changes, likely=owned, apart=owned if source_apart else None)
 
 
 def apply_asset_files(
-    asset_file: DataFrame, file_ledger: DataFrame, handover: Handover
+    asset_file: DataFrame, file_ledger: DataFrame, handover: Handover, source_apart: bool = False
 ) -> DataFrame:
     """The table of derived files with the pending rows applied."""
     changes = file_changes(filter_pending(file_ledger))
-    return update_by_id(asset_file, changes, likely=lies_with(handover.src))
+    apart = lies_with_under_any_root(handover.src) if source_apart else None
+    return update_by_id(asset_file, changes, likely=lies_with(handover.src), apart=apart)
+
+
+def may_change_files(asset_file: DataFrame, file_ledger: DataFrame) -> bool:
+    """False if each pending derived file is planned once and has its planned path already.
+
+    That happens when the files lie under another media root than their originals. The catalog is
+    read only if the plan itself changes no path.
+    """
+    pending = filter_pending(file_ledger)
+    if not pending.where("NOT old_path <=> new_path").isEmpty():
+        return True
+    changes = file_changes(pending)
+    repeated = changes.groupBy("id").count().where("count > 1")
+    stored = narrow(asset_file.selectExpr("id", "path AS stored_path"), changes.select("id"))
+    edited = stored.join(changes, "id").where("NOT path <=> stored_path")
+    return not (repeated.isEmpty() and edited.isEmpty())
 
 
 def changed_values(before: DataFrame, after: DataFrame, table_name: str) -> DataFrame:

@@ -73,15 +73,22 @@ def refusal_causes(
     asset_ledger: DataFrame,
     file_ledger: DataFrame,
     handover: Handover,
+    held: DataFrame | None = None,
 ) -> DataFrame:
     """``(table_name, row_id, cause)`` for each pending row that forbids the apply.
 
     ``duplicate``: the destination owns another asset with the same key. ``null_path``: the row
     would put null into a required path. A row whose catalog row is gone forbids nothing.
+
+    A caller that has the ``held_copies`` with their ``new_original_path`` passes them as ``held``.
     """
     lacks_path = F.isnull("new_original_path").alias("lacks_path")
     causes = F.array(F.when(F.col("held") > 0, DUPLICATE), F.when(F.col("lacks_path"), NULL_PATH))
-    assets = held_copies(asset, asset_ledger, handover, lacks_path).select(
+    if held is None:
+        counted = held_copies(asset, asset_ledger, handover, lacks_path)
+    else:
+        counted = held.select("asset_id", lacks_path, "held")
+    assets = counted.select(
         F.lit("asset").alias("table_name"),
         F.col("asset_id").alias("row_id"),
         F.explode(causes).alias("cause"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,11 @@ def lies_with(owner: Owner) -> Column:
     return F.col("path").startswith(owner.folder(THUMBS))
 
 
+def lies_with_under_any_root(owner: Owner) -> Column:
+    """Whether a derived file's path leads through the account's folder, whatever the media root."""
+    return F.col("path").contains(replace(owner, media_root="").folder(THUMBS))
+
+
 def filter_owner(asset: DataFrame, owner: Owner) -> DataFrame:
     """The assets of one account."""
     return asset.where(is_owned_by(owner))

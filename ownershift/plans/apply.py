@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ownershift.errors import ApplyRefused
 from ownershift.functions.folders import Handover
-from ownershift.operators.apply import apply_asset_files, apply_assets
+from ownershift.operators.apply import apply_asset_files, apply_assets, may_change_files
 from ownershift.operators.guards import REFUSAL_CAUSES, refusal_causes
 from ownershift.operators.ledger import filter_pending, mark_migrated
 from ownershift.operators.manifest import move_manifest
@@ -23,18 +23,22 @@ from ownershift.sources.workspace import Draft
 log = logging.getLogger(__name__)
 
 
-def apply_pending(draft: Draft, handover: Handover) -> ApplyRefused | None:
+def apply_pending(
+    draft: Draft, handover: Handover, held: DataFrame | None = None, source_apart: bool = False
+) -> ApplyRefused | None:
     """Update both catalog tables, flag the ledgers and export the move list.
 
-    A refusal is returned and not raised, so that the caller can still commit its report.
+    A refusal is returned and not raised, so that the caller can still commit its report. ``held``
+    is as for ``refusal_causes``. Where more applies for the same source follow, ``source_apart``
+    gives its rows files of their own, so that those applies do not copy other accounts' rows again.
     """
-    if refusal := check_pending(draft, handover):
+    if refusal := check_pending(draft, handover, held):
         return refusal
     assets, files = draft.ledgers()
     concurrently(
         draft.spark,
-        lambda: write_assets(draft, assets, handover),
-        lambda: write_files(draft, files, handover),
+        lambda: write_assets(draft, assets, handover, source_apart),
+        lambda: write_files(draft, files, handover, source_apart),
         lambda: draft.replace("asset_ledger", mark_migrated(assets)),
         lambda: draft.replace("file_ledger", mark_migrated(files)),
         lambda: export_move_script(draft, move_manifest(assets, files)),
@@ -42,9 +46,12 @@ def apply_pending(draft: Draft, handover: Handover) -> ApplyRefused | None:
     return None
 
 
-def check_pending(draft: Draft, handover: Handover) -> ApplyRefused | None:
+def check_pending(
+    draft: Draft, handover: Handover, held: DataFrame | None = None
+) -> ApplyRefused | None:
     """Store the rows that forbid the apply in ``apply_refusal``, and sum them up if any do."""
-    rows = refusal_causes(draft.read("asset"), draft.read("asset_file"), *draft.ledgers(), handover)
+    catalog = draft.read("asset"), draft.read("asset_file")
+    rows = refusal_causes(*catalog, *draft.ledgers(), handover, held)
     counts = {cause: F.count_if(F.col("cause") == cause) for cause in REFUSAL_CAUSES}
     _, found = store_and_measure(rows, partial(draft.replace, "apply_refusal"), **counts)
     if not any(found.values()):
@@ -54,15 +61,25 @@ def check_pending(draft: Draft, handover: Handover) -> ApplyRefused | None:
     return refusal
 
 
-def write_assets(draft: Draft, asset_ledger: DataFrame, handover: Handover) -> None:
+def write_assets(
+    draft: Draft, asset_ledger: DataFrame, handover: Handover, source_apart: bool = False
+) -> None:
     """Rewrite the files of ``asset`` that hold a pending asset."""
     ids = filter_pending(asset_ledger).selectExpr("asset_id AS id")
-    change = partial(apply_assets, asset_ledger=asset_ledger, handover=handover)
+    change = partial(
+        apply_assets, asset_ledger=asset_ledger, handover=handover, source_apart=source_apart
+    )
     draft.rewrite("asset", ids, change, likely=is_owned_by(handover.src))
 
 
-def write_files(draft: Draft, file_ledger: DataFrame, handover: Handover) -> None:
-    """Rewrite the files of ``asset_file`` that hold a pending row."""
+def write_files(
+    draft: Draft, file_ledger: DataFrame, handover: Handover, source_apart: bool = False
+) -> None:
+    """Rewrite the files of ``asset_file`` that hold a pending row, unless no row would change."""
     ids = filter_pending(file_ledger).selectExpr("asset_file_id AS id")
-    change = partial(apply_asset_files, file_ledger=file_ledger, handover=handover)
+    if not may_change_files(draft.read("asset_file"), file_ledger):
+        ids = ids.limit(0)
+    change = partial(
+        apply_asset_files, file_ledger=file_ledger, handover=handover, source_apart=source_apart
+    )
     draft.rewrite("asset_file", ids, change, likely=lies_with(handover.src))

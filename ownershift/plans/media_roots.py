@@ -14,7 +14,7 @@ from ownershift.operators.manifest import move_manifest
 from ownershift.plans.apply import apply_pending
 from ownershift.plans.migration import MigrationJob
 from ownershift.sources.scratch import scratch_scope
-from ownershift.sources.workspace import Workspace
+from ownershift.sources.workspace import Draft, Workspace
 
 _REPORTS = ("root_plan", "root_clash", "root_move")
 
@@ -29,7 +29,8 @@ def migrate_media_roots(
     and its clashes go to ``root_clash``; the later runs go on. The ledgers belong to one run at a
     time, so the moves of all applied runs are gathered in ``root_move``.
     """
-    for number, root in enumerate(media_roots):
+    roots = list(media_roots)
+    for number, root in enumerate(roots):
         job = MigrationJob(workspace, replace(migration, media_root=root))
         with scratch_scope(), workspace.change() as draft:
             for name in () if number else _REPORTS:
@@ -37,12 +38,15 @@ def migrate_media_roots(
             job.plan_into(draft, job.select(draft))
             asset, ledgers = draft.read("asset"), draft.ledgers()
             planned = held_copies(asset, ledgers[0], job.handover, "new_original_path")
-            reports = {"root_plan": planned}
-            if apply_pending(draft, job.handover):
-                refusals = draft.read("apply_refusal")
-                reports["root_clash"] = duplicate_clashes(asset, refusals, job.handover)
+            held = _report(draft, "root_plan", planned, root)
+            if apply_pending(draft, job.handover, held, source_apart=number + 1 < len(roots)):
+                clashes = duplicate_clashes(asset, draft.read("apply_refusal"), job.handover)
+                _report(draft, "root_clash", clashes, root)
             else:
-                reports["root_move"] = move_manifest(*draft.ledgers())
-            for name, rows in reports.items():
-                draft.append(name, rows.withColumn("media_root", F.lit(root)))
+                _report(draft, "root_move", move_manifest(*draft.ledgers()), root)
     return workspace.read("root_plan")
+
+
+def _report(draft: Draft, name: str, rows: DataFrame, root: str) -> DataFrame:
+    """Add one root's rows to a report, and return them as stored."""
+    return draft.append(name, rows.withColumn("media_root", F.lit(root)))

@@ -50,6 +50,18 @@ def write_tables(folder, tables):
     return str(folder)
 
 
+def write_spread_tables(folder, tables, files=2):
+    """Like ``write_tables``, with each table dealt over several files. Any value may be null."""
+    for name, rows in tables.items():
+        path = Path(table_path(str(folder), name))
+        path.mkdir(parents=True)
+        schema = pa.schema(field.with_nullable(True) for field in to_arrow_schema(SCHEMAS[name]))
+        for number in range(files):
+            share = [complete(name, row) for row in rows[number::files]]
+            pq.write_table(pa.Table.from_pylist(share, schema), path / f"{number}.parquet")
+    return str(folder)
+
+
 def sqlite_catalog(spark, data_dir, file):
     database = SqliteDatabase(spark, str(file), connections=3)
     for name in CATALOG_TABLES:
