@@ -27,7 +27,7 @@ from ownershift.operators.manifest import changed_paths
 from ownershift.operators.planning import plan_asset_files, plan_assets
 from ownershift.operators.reconcile import size_totals, with_listing
 from ownershift.operators.requests import ACCOUNT_COLUMNS, CALL_ORDER, standing_requests
-from ownershift.operators.selection import filter_eligible, is_eligible, join_children
+from ownershift.operators.selection import filter_eligible, is_eligible, join_child_paths
 from ownershift.schemas import ASSET_PATH_COLUMNS, DUPLICATE_KEY
 from ownershift.sources.scratch import Pile, stage
 from ownershift.sources.tables import small_table
@@ -156,7 +156,7 @@ def file_ledger(
 ) -> DataFrame:
     """File ledger rows for the derived files of a selection, each naming its request."""
     parents = selected.withColumnRenamed("id", "asset_id")
-    children = join_children(asset_file, parents, "request_id", *ACCOUNT_COLUMNS)
+    children = join_child_paths(asset_file, parents, "request_id", *ACCOUNT_COLUMNS)
     return plan_asset_files(children, Handover.per_row(options), "request_id", *extra)
 
 

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from ownershift.arguments import MATCH_ALL
 from ownershift.distributed.bloom import narrow
 from ownershift.distributed.ordering import smallest
+from ownershift.distributed.sizes import will_be_broadcast
 from ownershift.distributed.skew import lookup
 from ownershift.errors import InvalidArgument
 from ownershift.functions.folders import Owner
 from ownershift.functions.paths import MEDIA_ROOT, THUMBS, is_under
 from ownershift.operators.filters import ReadTable, filter_expression
+from ownershift.sources.scratch import stage
 
 
 def is_eligible(root: str = MEDIA_ROOT) -> Column:
@@ -91,3 +93,20 @@ def join_children(
     how = "inner" if columns else "left_semi"
     joined = lookup(files, keyed, "assetId", how, spread_by=["id"])
     return joined.select(*asset_file.columns, *columns)
+
+
+def join_child_paths(
+    asset_file: DataFrame, parents: DataFrame, *columns: str, selective: bool = True
+) -> DataFrame:
+    """``join_children`` for jobs that need only each file's ``id``, ``assetId`` and ``path``.
+
+    A shuffle join reads the files twice, first to find its hot keys. Where a filter can pick out
+    the parents' files, those are staged, so that the table is scanned and filtered only once.
+    """
+    files = paths = asset_file.select("id", "assetId", "path")
+    keyed = parents.select(F.col("asset_id").alias("assetId"), *columns)
+    if selective:
+        files = narrow(paths, keyed.select("assetId"))
+    if files is not paths and not will_be_broadcast(keyed):
+        files = stage(files)
+    return join_children(files, parents, *columns, selective=False)

@@ -22,7 +22,8 @@ def update_table(draft: Draft, name: str, changes: DataFrame, likely: Column | N
 
     ``likely`` is as for ``narrow``.
     """
-    draft.rewrite(name, changes.select("id"), lambda rows: update_by_id(rows, changes), likely)
+    change = partial(update_by_id, changes=changes)
+    draft.rewrite(name, changes.select("id"), change, likely, unique=True)
 
 
 def export_move_script(draft: Draft, moves: DataFrame) -> None:

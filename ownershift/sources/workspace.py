@@ -172,12 +172,13 @@ class Draft(Version):
         keys: DataFrame,
         change: Callable[[DataFrame], DataFrame],
         likely: Column | None = None,
+        unique: bool = False,
     ) -> None:
         """Pass the files that hold any of ``keys`` through ``change``, and keep the other files.
 
         ``change`` must return the rows it does not concern as they are. A small batch then costs a
         scan of the key column and a few files, however large the table is. ``likely`` is as for
-        ``narrow``.
+        ``narrow``. A ``unique`` key cannot be hot, which spares the scan that looks for hot ones.
         """
         stored = self.read(name)
         files = self._files(name)
@@ -186,7 +187,11 @@ class Draft(Version):
             return
         part = F.substring_index("_metadata.file_path", "/", -2).alias("_part")
         places = narrow(stored.select("*", part, "_metadata.row_index"), keys, likely)
-        holders = lookup(places, keys, keys.columns, "left_semi", spread_by=["_part", "row_index"])
+        on = keys.columns
+        if unique:
+            holders = places.join(keys, on, "left_semi")
+        else:
+            holders = lookup(places, keys, on, "left_semi", spread_by=["_part", "row_index"])
         # At most one row per file, so no more than the listing that the scan itself holds.
         touched = {row[0] for row in holders.select("_part").distinct().collect()}
         rows = self._read_parts(name, [files.pop(file) for file in touched])

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from ownershift import build_session
+from ownershift.distributed import skew
 from ownershift.session import scoped_settings
 from tests import messy_catalog, small_catalog
 from tests.support import AS_IF_HUGE, write_tables
@@ -30,6 +31,19 @@ def as_if_huge(spark):
         yield
 
 
+@pytest.fixture
+def sampled(monkeypatch):
+    """The key columns and the input files of every search for a join's hot keys."""
+    searches, search = [], skew.hot_keys
+
+    def recorded(rows, keys):
+        searches.append((list(keys), " ".join(rows.inputFiles())))
+        return search(rows, keys)
+
+    monkeypatch.setattr(skew, "hot_keys", recorded)
+    return searches
+
+
 @pytest.fixture(scope="session")
 def large_sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
