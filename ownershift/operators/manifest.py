@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ownershift.functions.paths import is_present
 from ownershift.operators.ledger import filter_applied, filter_pending, filter_unmoved
-from ownershift.operators.selection import join_children
+from ownershift.operators.selection import join_child_paths
 from ownershift.schemas import ASSET_PATHS, THUMB, PathKind
 
 
@@ -52,7 +52,7 @@ def paths_of_assets(
     ``selective`` is as for ``join_children``.
     """
     parents = assets.withColumn("asset_id", F.col("id"))
-    files = join_children(asset_file, parents, *columns, selective=selective)
+    files = join_child_paths(asset_file, parents, *columns, selective=selective)
     children = files.withColumnRenamed("assetId", "asset_id")
     return catalog_paths(parents, children, "asset_id", *columns)
 

@@ -69,7 +69,7 @@ def write_assets(
     change = partial(
         apply_assets, asset_ledger=asset_ledger, handover=handover, source_apart=source_apart
     )
-    draft.rewrite("asset", ids, change, likely=is_owned_by(handover.src))
+    draft.rewrite("asset", ids, change, likely=is_owned_by(handover.src), unique=True)
 
 
 def write_files(
@@ -82,4 +82,4 @@ def write_files(
     change = partial(
         apply_asset_files, file_ledger=file_ledger, handover=handover, source_apart=source_apart
     )
-    draft.rewrite("asset_file", ids, change, likely=lies_with(handover.src))
+    draft.rewrite("asset_file", ids, change, likely=lies_with(handover.src), unique=True)

@@ -19,7 +19,13 @@ from ownershift.operators.guards import check_duplicate_key
 from ownershift.operators.links import widen_selection
 from ownershift.operators.manifest import move_manifest
 from ownershift.operators.planning import plan_asset_files, plan_assets, with_skip_reason
-from ownershift.operators.selection import filter_owner, join_children, next_batch, select_assets
+from ownershift.operators.selection import (
+    filter_owner,
+    join_child_paths,
+    join_children,
+    next_batch,
+    select_assets,
+)
 from ownershift.plans.apply import apply_pending
 from ownershift.schemas import ASSET, LEDGER_TABLES
 from ownershift.session import concurrently
@@ -191,7 +197,7 @@ class MigrationJob:
 
     def add_ledger_files(self, draft: Draft) -> DataFrame:
         """``add_files`` for all assets in the ledger, also those that have migrated already."""
-        children = join_children(draft.read("asset_file"), draft.read("asset_ledger"))
+        children = join_child_paths(draft.read("asset_file"), draft.read("asset_ledger"))
         return self.add_files(draft, children)
 
     def save_arguments(self, draft: Draft) -> None:

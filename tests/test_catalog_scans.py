@@ -1,12 +1,19 @@
 """Jobs do not scan the catalog again for what they have read already. All rows are made up."""
 
+import re
+
 from ownershift import Workspace
 from ownershift.operators import bulk
+from ownershift.operators.manifest import paths_of_assets
 from ownershift.operators.selection import join_child_paths, join_children
 from ownershift.plans.steps import update_table
+from ownershift.queries.migrations import migrate_resume
+from ownershift.queries.migrations_sql import MIGRATE_RESUME
+from ownershift.schemas import ASSET_PATH_COLUMNS, CATALOG_TABLES, WORK_TABLES
 from ownershift.session import scoped_settings
 from ownershift.sources.scratch import stage
-from tests.support import AS_IF_LARGE, bag, physical_plan
+from ownershift.sources.tables import read_table, table_path
+from tests.support import AS_IF_LARGE, bag, physical_plan, run_sql
 
 
 def family(spark):
@@ -50,6 +57,26 @@ def test_staged_children_keep_odd_rows_and_split_a_hot_parent(spark):
         assert join_child_paths(files, parents.where("request_id < 0")).isEmpty()
 
 
+def test_a_resumed_migration_never_samples_a_catalog_table(spark, sample_dir, tmp_path, sampled):
+    for name in (*CATALOG_TABLES, *WORK_TABLES):
+        rows = read_table(spark, sample_dir, name)
+        rows.write.option("maxRecordsPerFile", 2000).parquet(table_path(str(tmp_path), name))
+    with scoped_settings(spark, AS_IF_LARGE | {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        paths = bag(migrate_resume(spark, str(tmp_path)))
+    assert paths == bag(run_sql(sample_dir, MIGRATE_RESUME))
+    assert [keys for keys, _ in sampled].count(["assetId"]) == 2
+    assert not [keys for keys, inputs in sampled if re.search("/asset(_file)?[.-]", inputs)]
+
+
+def test_listed_paths_are_the_same_when_odd_children_are_staged(spark):
+    files, parents = family(spark)
+    assets = parents.selectExpr("asset_id AS id", *(f"'' AS {name}" for name in ASSET_PATH_COLUMNS))
+    children = files.join(assets.selectExpr("id AS assetId"), "assetId", "semi").where("path != ''")
+    expected = children.selectExpr("'thumb' AS kind", "id AS row_id", "path", "assetId AS asset_id")
+    with scoped_settings(spark, AS_IF_LARGE):
+        assert bag(paths_of_assets(assets, files)) == bag(expected)
+
+
 def test_children_that_no_filter_can_pick_out_are_not_staged(spark, as_if_huge):
     files, parents = family(spark)
     assert set(files.inputFiles()) <= set(join_child_paths(files, parents).inputFiles())
